@@ -1,3 +1,3 @@
-"""Sales reporting, statistics and churn modelling on Apache Spark."""
+"""Sales\u0020reporting,\u0020statistics\u0020and\u0020churn\u0020modelling\u0020on\u0020Apache\u0020Spark."""
 
-__version__ = "0.1.0"
+__version__\u0020=\u0020"0.1.0"

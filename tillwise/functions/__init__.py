@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM; none is a Python UDF."""
+"""Column\u0020expressions.\u0020All\u0020of\u0020them\u0020run\u0020inside\u0020the\u0020JVM;\u0020none\u0020is\u0020a\u0020Python\u0020UDF."""

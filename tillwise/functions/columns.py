@@ -1,38 +1,38 @@
-"""Referring to columns and checking that they exist."""
+"""Referring\u0020to\u0020columns\u0020and\u0020checking\u0020that\u0020they\u0020exist."""
 
-from collections.abc import Iterable
+from\u0020collections.abc\u0020import\u0020Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-ColumnOrName = Column | str
+ColumnOrName\u0020=\u0020Column\u0020|\u0020str
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job needs."""
+class\u0020MissingColumnsError(ValueError):
+\u0020\u0020\u0020\u0020"""A\u0020table\u0020lacks\u0020columns\u0020that\u0020a\u0020job\u0020needs."""
 
-    def __init__(self, missing: Iterable[str]):
-        self.missing = sorted(missing)
-        super().__init__(f"missing required columns: {', '.join(self.missing)}")
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020missing:\u0020Iterable[str]):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.missing\u0020=\u0020sorted(missing)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020super().__init__(f"missing\u0020required\u0020columns:\u0020{',\u0020'.join(self.missing)}")
 
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the top-level column of that name, even if the name holds dots."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+def\u0020as_column(column:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020column\u0020itself,\u0020or\u0020the\u0020top-level\u0020column\u0020of\u0020that\u0020name,\u0020even\u0020if\u0020the\u0020name\u0020holds\u0020dots."""
+\u0020\u0020\u0020\u0020if\u0020isinstance(column,\u0020str):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.col("`"\u0020+\u0020column.replace("`",\u0020"``")\u0020+\u0020"`")
+\u0020\u0020\u0020\u0020return\u0020column
 
 
-def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Return ``df`` if it has all the names, spelt exactly; otherwise raise."""
-    missing = set(names) - set(df.columns)
-    if missing:
-        raise MissingColumnsError(missing)
-    return df
+def\u0020require_columns(df:\u0020DataFrame,\u0020names:\u0020Iterable[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Return\u0020``df``\u0020if\u0020it\u0020has\u0020all\u0020the\u0020names,\u0020spelt\u0020exactly;\u0020otherwise\u0020raise."""
+\u0020\u0020\u0020\u0020missing\u0020=\u0020set(names)\u0020-\u0020set(df.columns)
+\u0020\u0020\u0020\u0020if\u0020missing:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020MissingColumnsError(missing)
+\u0020\u0020\u0020\u0020return\u0020df
 
 
-def with_known(df: DataFrame, *names: str) -> DataFrame:
-    """The rows in which none of the columns is null, as filters that reach the scan."""
-    for name in names:
-        df = df.where(F.isnotnull(as_column(name)))
-    return df
+def\u0020with_known(df:\u0020DataFrame,\u0020*names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020in\u0020which\u0020none\u0020of\u0020the\u0020columns\u0020is\u0020null,\u0020as\u0020filters\u0020that\u0020reach\u0020the\u0020scan."""
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020names:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020df\u0020=\u0020df.where(F.isnotnull(as_column(name)))
+\u0020\u0020\u0020\u0020return\u0020df

@@ -1,71 +1,71 @@
-"""Splitting CSV text (RFC 4180) that is held in a column, one whole file per row.
+"""Splitting\u0020CSV\u0020text\u0020(RFC\u00204180)\u0020that\u0020is\u0020held\u0020in\u0020a\u0020column,\u0020one\u0020whole\u0020file\u0020per\u0020row.
 
-Spark's CSV readers apply one schema to all files, by position. Here every file brings its own
-header, so its text is split into arrays that can be bound by name. A quote opens a quoted field
-only at the field's start, and a backslash is ordinary text. The patterns never backtrack, so they
-take linear time and constant stack on fields of any length.
+Spark's\u0020CSV\u0020readers\u0020apply\u0020one\u0020schema\u0020to\u0020all\u0020files,\u0020by\u0020position.\u0020Here\u0020every\u0020file\u0020brings\u0020its\u0020own
+header,\u0020so\u0020its\u0020text\u0020is\u0020split\u0020into\u0020arrays\u0020that\u0020can\u0020be\u0020bound\u0020by\u0020name.\u0020A\u0020quote\u0020opens\u0020a\u0020quoted\u0020field
+only\u0020at\u0020the\u0020field's\u0020start,\u0020and\u0020a\u0020backslash\u0020is\u0020ordinary\u0020text.\u0020The\u0020patterns\u0020never\u0020backtrack,\u0020so\u0020they
+take\u0020linear\u0020time\u0020and\u0020constant\u0020stack\u0020on\u0020fields\u0020of\u0020any\u0020length.
 """
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName, as_column
-from tillwise.functions.parsing import null_if_missing
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column
+from\u0020tillwise.functions.parsing\u0020import\u0020null_if_missing
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_SKIPPED = r"(?:\A\uFEFF)?+(?:[ \t]*+(?:[\r\n]|\z))*+"
-_RECORD = rf"\G{_SKIPPED}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_QUOTED_TEXT\u0020=\u0020r'(?:[^"]++|"")*+'
+_FIELD\u0020=\u0020rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
+_SKIPPED\u0020=\u0020r"(?:\A\uFEFF)?+(?:[\u0020\t]*+(?:[\r\n]|\z))*+"
+_RECORD\u0020=\u0020rf"\G{_SKIPPED}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
-def records(text: ColumnOrName) -> Column:
-    """A file's records, header first, without byte-order mark and blank lines."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 1)
+def\u0020records(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020file's\u0020records,\u0020header\u0020first,\u0020without\u0020byte-order\u0020mark\u0020and\u0020blank\u0020lines."""
+\u0020\u0020\u0020\u0020return\u0020F.regexp_extract_all(F.coalesce(text,\u0020F.lit("")),\u0020F.lit(_RECORD),\u00201)
 
 
-def data_records(text: ColumnOrName) -> Column:
-    """A file's records after the header."""
-    return F.filter(records(text), lambda _, index: index > 0)
+def\u0020data_records(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020file's\u0020records\u0020after\u0020the\u0020header."""
+\u0020\u0020\u0020\u0020return\u0020F.filter(records(text),\u0020lambda\u0020_,\u0020index:\u0020index\u0020>\u00200)
 
 
-def fields(record: ColumnOrName) -> Column:
-    """A record's fields, unquoted."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    has_quote = F.contains(record, F.lit('"'))
-    return F.when(has_quote, F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+def\u0020fields(record:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020record's\u0020fields,\u0020unquoted."""
+\u0020\u0020\u0020\u0020raw\u0020=\u0020F.regexp_extract_all(F.concat(F.lit(","),\u0020record),\u0020F.lit(f",({_FIELD})"),\u00201)
+\u0020\u0020\u0020\u0020has_quote\u0020=\u0020F.contains(record,\u0020F.lit('"'))
+\u0020\u0020\u0020\u0020return\u0020F.when(has_quote,\u0020F.transform(raw,\u0020_unquote)).otherwise(F.split(record,\u0020","))
 
 
-def header(text: ColumnOrName) -> Column:
-    """A file's column names; none for null or blank text. The rest of the file is not split."""
-    first = F.regexp_extract(text, _RECORD, 1)
-    return F.when(first != "", fields(first)).otherwise(F.array())
+def\u0020header(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020file's\u0020column\u0020names;\u0020none\u0020for\u0020null\u0020or\u0020blank\u0020text.\u0020The\u0020rest\u0020of\u0020the\u0020file\u0020is\u0020not\u0020split."""
+\u0020\u0020\u0020\u0020first\u0020=\u0020F.regexp_extract(text,\u0020_RECORD,\u00201)
+\u0020\u0020\u0020\u0020return\u0020F.when(first\u0020!=\u0020"",\u0020fields(first)).otherwise(F.array())
 
 
-def has_unclosed_quote(record: ColumnOrName) -> Column:
-    """Whether the record ends inside a quoted field, as the last one of a cut-off file may."""
-    unclosed = as_column(record).rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
-    return F.contains(record, F.lit('"')) & unclosed
+def\u0020has_unclosed_quote(record:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020the\u0020record\u0020ends\u0020inside\u0020a\u0020quoted\u0020field,\u0020as\u0020the\u0020last\u0020one\u0020of\u0020a\u0020cut-off\u0020file\u0020may."""
+\u0020\u0020\u0020\u0020unclosed\u0020=\u0020as_column(record).rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+\u0020\u0020\u0020\u0020return\u0020F.contains(record,\u0020F.lit('"'))\u0020&\u0020unclosed
 
 
-def header_has_unclosed_quote(text: ColumnOrName) -> Column:
-    """Whether a quote in the header swallows the rest of the file."""
-    return has_unclosed_quote(F.regexp_extract(text, _RECORD, 1))
+def\u0020header_has_unclosed_quote(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whether\u0020a\u0020quote\u0020in\u0020the\u0020header\u0020swallows\u0020the\u0020rest\u0020of\u0020the\u0020file."""
+\u0020\u0020\u0020\u0020return\u0020has_unclosed_quote(F.regexp_extract(text,\u0020_RECORD,\u00201))
 
 
-def positions(names: ColumnOrName, wanted: Sequence[str] | Column) -> Column:
-    """Where each wanted name first stands in a header, from 0; -1 for one that it lacks."""
-    wanted = wanted if isinstance(wanted, Column) else F.lit(list(wanted))
-    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+def\u0020positions(names:\u0020ColumnOrName,\u0020wanted:\u0020Sequence[str]\u0020|\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Where\u0020each\u0020wanted\u0020name\u0020first\u0020stands\u0020in\u0020a\u0020header,\u0020from\u00200;\u0020-1\u0020for\u0020one\u0020that\u0020it\u0020lacks."""
+\u0020\u0020\u0020\u0020wanted\u0020=\u0020wanted\u0020if\u0020isinstance(wanted,\u0020Column)\u0020else\u0020F.lit(list(wanted))
+\u0020\u0020\u0020\u0020return\u0020F.transform(wanted,\u0020lambda\u0020name:\u0020F.array_position(names,\u0020name).cast("int")\u0020-\u00201)
 
 
-def field_at(values: ColumnOrName, position: Column) -> Column:
-    """The field at a position; null if the record has none there or it stands for a gap."""
-    return null_if_missing(F.get(values, position))
+def\u0020field_at(values:\u0020ColumnOrName,\u0020position:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020field\u0020at\u0020a\u0020position;\u0020null\u0020if\u0020the\u0020record\u0020has\u0020none\u0020there\u0020or\u0020it\u0020stands\u0020for\u0020a\u0020gap."""
+\u0020\u0020\u0020\u0020return\u0020null_if_missing(F.get(values,\u0020position))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), unescaped).otherwise(field)
+def\u0020_unquote(field:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020inner\u0020=\u0020F.regexp_replace(field,\u0020rf'\A"({_QUOTED_TEXT})"?',\u0020"$1")
+\u0020\u0020\u0020\u0020unescaped\u0020=\u0020F.replace(inner,\u0020F.lit('""'),\u0020F.lit('"'))
+\u0020\u0020\u0020\u0020return\u0020F.when(F.startswith(field,\u0020F.lit('"')),\u0020unescaped).otherwise(field)

@@ -1,47 +1,47 @@
-"""Calendar expressions on timestamps without zone. None depends on the session's time zone."""
+"""Calendar\u0020expressions\u0020on\u0020timestamps\u0020without\u0020zone.\u0020None\u0020depends\u0020on\u0020the\u0020session's\u0020time\u0020zone."""
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName, as_column
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column
 
-SECONDS_PER_DAY = 86_400
-_EPOCH = "1970-01-01"
+SECONDS_PER_DAY\u0020=\u002086_400
+_EPOCH\u0020=\u0020"1970-01-01"
 
 
-def moment(value: str | date) -> Column:
-    """A date, datetime or ISO text as a timestamp literal without zone."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+def\u0020moment(value:\u0020str\u0020|\u0020date)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020date,\u0020datetime\u0020or\u0020ISO\u0020text\u0020as\u0020a\u0020timestamp\u0020literal\u0020without\u0020zone."""
+\u0020\u0020\u0020\u0020return\u0020F.lit(str(value)).cast("timestamp_ntz")
 
 
-def day_start(timestamp: ColumnOrName) -> Column:
-    """The midnight that starts the timestamp's day."""
-    return F.to_date(timestamp).cast("timestamp_ntz")
+def\u0020day_start(timestamp:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020midnight\u0020that\u0020starts\u0020the\u0020timestamp's\u0020day."""
+\u0020\u0020\u0020\u0020return\u0020F.to_date(timestamp).cast("timestamp_ntz")
 
 
-def month_key(timestamp: ColumnOrName) -> Column:
-    """The year and month as ``yyyy-MM``."""
-    return F.date_format(F.trunc(F.to_date(timestamp), "month"), "yyyy-MM")
+def\u0020month_key(timestamp:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020year\u0020and\u0020month\u0020as\u0020``yyyy-MM``."""
+\u0020\u0020\u0020\u0020return\u0020F.date_format(F.trunc(F.to_date(timestamp),\u0020"month"),\u0020"yyyy-MM")
 
 
-def epoch_seconds(timestamp: ColumnOrName) -> Column:
-    """Whole seconds since 1970-01-01, rounded down, with the timestamp read as UTC."""
-    into_day = (as_column(timestamp) - day_start(timestamp)).cast("bigint")
-    return F.unix_date(F.to_date(timestamp)).cast("bigint") * SECONDS_PER_DAY + into_day
+def\u0020epoch_seconds(timestamp:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whole\u0020seconds\u0020since\u00201970-01-01,\u0020rounded\u0020down,\u0020with\u0020the\u0020timestamp\u0020read\u0020as\u0020UTC."""
+\u0020\u0020\u0020\u0020into_day\u0020=\u0020(as_column(timestamp)\u0020-\u0020day_start(timestamp)).cast("bigint")
+\u0020\u0020\u0020\u0020return\u0020F.unix_date(F.to_date(timestamp)).cast("bigint")\u0020*\u0020SECONDS_PER_DAY\u0020+\u0020into_day
 
 
-def day_of_epoch(seconds: ColumnOrName) -> Column:
-    """The UTC midnight at or before a count of seconds since 1970-01-01."""
-    days = F.floor(as_column(seconds) / SECONDS_PER_DAY).cast("int")
-    return F.date_from_unix_date(days).cast("timestamp_ntz")
+def\u0020day_of_epoch(seconds:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020UTC\u0020midnight\u0020at\u0020or\u0020before\u0020a\u0020count\u0020of\u0020seconds\u0020since\u00201970-01-01."""
+\u0020\u0020\u0020\u0020days\u0020=\u0020F.floor(as_column(seconds)\u0020/\u0020SECONDS_PER_DAY).cast("int")
+\u0020\u0020\u0020\u0020return\u0020F.date_from_unix_date(days).cast("timestamp_ntz")
 
 
-def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The 24-hour periods from ``start`` to ``end``, rounded down.
+def\u0020whole_days(start:\u0020ColumnOrName,\u0020end:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u002024-hour\u0020periods\u0020from\u0020``start``\u0020to\u0020``end``,\u0020rounded\u0020down.
 
-    ``datediff`` would count midnights passed, and ``timestamp_diff`` rounds toward zero.
-    """
-    elapsed = as_column(end) - as_column(start)
-    return F.unix_date(F.to_date(moment(_EPOCH) + elapsed)).cast("bigint")
+\u0020\u0020\u0020\u0020``datediff``\u0020would\u0020count\u0020midnights\u0020passed,\u0020and\u0020``timestamp_diff``\u0020rounds\u0020toward\u0020zero.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020elapsed\u0020=\u0020as_column(end)\u0020-\u0020as_column(start)
+\u0020\u0020\u0020\u0020return\u0020F.unix_date(F.to_date(moment(_EPOCH)\u0020+\u0020elapsed)).cast("bigint")

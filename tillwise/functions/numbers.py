@@ -1,46 +1,46 @@
-"""Arithmetic that treats NaN as missing and never fails on a zero denominator."""
+"""Arithmetic\u0020that\u0020treats\u0020NaN\u0020as\u0020missing\u0020and\u0020never\u0020fails\u0020on\u0020a\u0020zero\u0020denominator."""
 
-from collections.abc import Iterable
+from\u0020collections.abc\u0020import\u0020Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName, as_column
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column
 
 
-def nan_to_null(value: ColumnOrName) -> Column:
-    """Null in place of NaN, which Spark would otherwise treat as the largest number."""
-    value = as_column(value)
-    return F.when(~F.isnan(value), value)
+def\u0020nan_to_null(value:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Null\u0020in\u0020place\u0020of\u0020NaN,\u0020which\u0020Spark\u0020would\u0020otherwise\u0020treat\u0020as\u0020the\u0020largest\u0020number."""
+\u0020\u0020\u0020\u0020value\u0020=\u0020as_column(value)
+\u0020\u0020\u0020\u0020return\u0020F.when(~F.isnan(value),\u0020value)
 
 
-def sum_or_zero(value: ColumnOrName) -> Column:
-    """The aggregate sum, which is 0 when there are no values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def\u0020sum_or_zero(value:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020sum,\u0020which\u0020is\u00200\u0020when\u0020there\u0020are\u0020no\u0020values."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(F.sum(value),\u0020F.lit(0))
 
 
-def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient, which is 0 when the denominator is."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+def\u0020ratio_or_zero(numerator:\u0020ColumnOrName,\u0020denominator:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020quotient,\u0020which\u0020is\u00200\u0020when\u0020the\u0020denominator\u0020is."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(F.try_divide(numerator,\u0020denominator),\u0020F.lit(0.0))
 
 
-def clip(value: ColumnOrName, low: float, high: float) -> Column:
-    """Clamp to ``[low, high]``. Null and NaN give null."""
-    value = nan_to_null(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def\u0020clip(value:\u0020ColumnOrName,\u0020low:\u0020float,\u0020high:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Clamp\u0020to\u0020``[low,\u0020high]``.\u0020Null\u0020and\u0020NaN\u0020give\u0020null."""
+\u0020\u0020\u0020\u0020value\u0020=\u0020nan_to_null(value)
+\u0020\u0020\u0020\u0020return\u0020F.when(value\u0020<\u0020low,\u0020low).when(value\u0020>\u0020high,\u0020high).otherwise(value)
 
 
-def indicator(value: ColumnOrName, expected: object) -> Column:
-    """1 where the value equals ``expected`` and 0 elsewhere, nulls included."""
-    return F.equal_null(as_column(value), F.lit(expected)).cast("int")
+def\u0020indicator(value:\u0020ColumnOrName,\u0020expected:\u0020object)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""1\u0020where\u0020the\u0020value\u0020equals\u0020``expected``\u0020and\u00200\u0020elsewhere,\u0020nulls\u0020included."""
+\u0020\u0020\u0020\u0020return\u0020F.equal_null(as_column(value),\u0020F.lit(expected)).cast("int")
 
 
-def sigmoid(log_odds: Column) -> Column:
-    """The probability that has these log-odds."""
-    return 1 / (1 + F.exp(-log_odds))
+def\u0020sigmoid(log_odds:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020probability\u0020that\u0020has\u0020these\u0020log-odds."""
+\u0020\u0020\u0020\u0020return\u00201\u0020/\u0020(1\u0020+\u0020F.exp(-log_odds))
 
 
-def logistic_score(terms: Iterable[tuple[float, ColumnOrName]], bias: float) -> Column:
-    """The sigmoid of ``bias`` plus the ``(weight, value)`` terms; null if a value is missing."""
-    log_odds = sum((weight * nan_to_null(value) for weight, value in terms), F.lit(0.0))
-    return sigmoid(log_odds + bias)
+def\u0020logistic_score(terms:\u0020Iterable[tuple[float,\u0020ColumnOrName]],\u0020bias:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020sigmoid\u0020of\u0020``bias``\u0020plus\u0020the\u0020``(weight,\u0020value)``\u0020terms;\u0020null\u0020if\u0020a\u0020value\u0020is\u0020missing."""
+\u0020\u0020\u0020\u0020log_odds\u0020=\u0020sum((weight\u0020*\u0020nan_to_null(value)\u0020for\u0020weight,\u0020value\u0020in\u0020terms),\u0020F.lit(0.0))
+\u0020\u0020\u0020\u0020return\u0020sigmoid(log_odds\u0020+\u0020bias)

@@ -1,58 +1,58 @@
-"""Strict conversions from text. Each gives null for text that it does not accept.
+"""Strict\u0020conversions\u0020from\u0020text.\u0020Each\u0020gives\u0020null\u0020for\u0020text\u0020that\u0020it\u0020does\u0020not\u0020accept.
 
-Spark's own casts are too lenient for validation: they take ``85d`` and ``0x1p3`` for numbers and
-``2024`` for a date, so a pattern guards each cast.
+Spark's\u0020own\u0020casts\u0020are\u0020too\u0020lenient\u0020for\u0020validation:\u0020they\u0020take\u0020``85d``\u0020and\u0020``0x1p3``\u0020for\u0020numbers\u0020and
+``2024``\u0020for\u0020a\u0020date,\u0020so\u0020a\u0020pattern\u0020guards\u0020each\u0020cast.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName, as_column
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column
 
-# The CSV fields that stand for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
+#\u0020The\u0020CSV\u0020fields\u0020that\u0020stand\u0020for\u0020a\u0020missing\u0020value.
+MISSING_TOKENS\u0020=\u0020("",\u0020"NA",\u0020"N/A",\u0020"null",\u0020"NaN")
 
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-BOOLEAN = r"\A(?i:true|false)\z"
-TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-PRECISE_TIMESTAMP = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?\z"
+INTEGER\u0020=\u0020r"\A[+-]?[0-9]++\z"
+DECIMAL\u0020=\u0020r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+BOOLEAN\u0020=\u0020r"\A(?i:true|false)\z"
+TIMESTAMP\u0020=\u0020r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\u0020[0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+PRECISE_TIMESTAMP\u0020=\u0020(
+\u0020\u0020\u0020\u0020r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[\u0020T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?\z"
 )
 
 
-def null_if_missing(text: ColumnOrName) -> Column:
-    """Null in place of the tokens that stand for a missing value."""
-    text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def\u0020null_if_missing(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Null\u0020in\u0020place\u0020of\u0020the\u0020tokens\u0020that\u0020stand\u0020for\u0020a\u0020missing\u0020value."""
+\u0020\u0020\u0020\u0020text\u0020=\u0020as_column(text)
+\u0020\u0020\u0020\u0020return\u0020F.when(~text.isin(*MISSING_TOKENS),\u0020text)
 
 
-def parse_integer(text: ColumnOrName) -> Column:
-    """ASCII digits with an optional sign, as a 64-bit integer."""
-    return _cast_if(text, INTEGER, "bigint")
+def\u0020parse_integer(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""ASCII\u0020digits\u0020with\u0020an\u0020optional\u0020sign,\u0020as\u0020a\u002064-bit\u0020integer."""
+\u0020\u0020\u0020\u0020return\u0020_cast_if(text,\u0020INTEGER,\u0020"bigint")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
-    """ASCII digits with an optional sign, point and exponent, as a double."""
-    return _cast_if(text, DECIMAL, "double")
+def\u0020parse_decimal(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""ASCII\u0020digits\u0020with\u0020an\u0020optional\u0020sign,\u0020point\u0020and\u0020exponent,\u0020as\u0020a\u0020double."""
+\u0020\u0020\u0020\u0020return\u0020_cast_if(text,\u0020DECIMAL,\u0020"double")
 
 
-def parse_timestamp(text: ColumnOrName, precise: bool = False) -> Column:
-    """A real ``yyyy-MM-dd[ HH:mm:ss]`` as a timestamp without zone; a date alone means midnight.
+def\u0020parse_timestamp(text:\u0020ColumnOrName,\u0020precise:\u0020bool\u0020=\u0020False)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020real\u0020``yyyy-MM-dd[\u0020HH:mm:ss]``\u0020as\u0020a\u0020timestamp\u0020without\u0020zone;\u0020a\u0020date\u0020alone\u0020means\u0020midnight.
 
-    ``precise`` also admits fractions of a second and the ISO ``T``, as machine exports have them.
-    """
-    return _cast_if(text, PRECISE_TIMESTAMP if precise else TIMESTAMP, "timestamp_ntz")
+\u0020\u0020\u0020\u0020``precise``\u0020also\u0020admits\u0020fractions\u0020of\u0020a\u0020second\u0020and\u0020the\u0020ISO\u0020``T``,\u0020as\u0020machine\u0020exports\u0020have\u0020them.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020_cast_if(text,\u0020PRECISE_TIMESTAMP\u0020if\u0020precise\u0020else\u0020TIMESTAMP,\u0020"timestamp_ntz")
 
 
-def inferred_type(text: ColumnOrName) -> Column:
-    """The aggregate first type that all non-null fields fit: empty, integer, float, boolean, text."""
-    inferred = F.when(F.count(text) == 0, "empty")
-    for name, pattern in (("integer", INTEGER), ("float", DECIMAL), ("boolean", BOOLEAN)):
-        inferred = inferred.when(F.every(F.rlike(text, F.lit(pattern))), name)
-    return inferred.otherwise("text")
+def\u0020inferred_type(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020first\u0020type\u0020that\u0020all\u0020non-null\u0020fields\u0020fit:\u0020empty,\u0020integer,\u0020float,\u0020boolean,\u0020text."""
+\u0020\u0020\u0020\u0020inferred\u0020=\u0020F.when(F.count(text)\u0020==\u00200,\u0020"empty")
+\u0020\u0020\u0020\u0020for\u0020name,\u0020pattern\u0020in\u0020(("integer",\u0020INTEGER),\u0020("float",\u0020DECIMAL),\u0020("boolean",\u0020BOOLEAN)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inferred\u0020=\u0020inferred.when(F.every(F.rlike(text,\u0020F.lit(pattern))),\u0020name)
+\u0020\u0020\u0020\u0020return\u0020inferred.otherwise("text")
 
 
-def _cast_if(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def\u0020_cast_if(text:\u0020ColumnOrName,\u0020pattern:\u0020str,\u0020data_type:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020text\u0020=\u0020as_column(text)
+\u0020\u0020\u0020\u0020return\u0020F.when(text.rlike(pattern),\u0020text.try_cast(data_type))

@@ -1,31 +1,31 @@
-"""Tail probabilities of Student's t, through the Commons Math library that ships with Spark."""
+"""Tail\u0020probabilities\u0020of\u0020Student's\u0020t,\u0020through\u0020the\u0020Commons\u0020Math\u0020library\u0020that\u0020ships\u0020with\u0020Spark."""
 
-import math
+import\u0020math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+_SPECIAL_FUNCTIONS\u0020=\u0020"org.apache.commons.math3.special"
 
-# Beyond this many degrees of freedom the beta function's argument is too close to 1 to be held in
-# a double, while the corrected normal limit is accurate to more digits than that loses.
-_NORMAL_FROM = 1_000_000
+#\u0020Beyond\u0020this\u0020many\u0020degrees\u0020of\u0020freedom\u0020the\u0020beta\u0020function's\u0020argument\u0020is\u0020too\u0020close\u0020to\u00201\u0020to\u0020be\u0020held\u0020in
+#\u0020a\u0020double,\u0020while\u0020the\u0020corrected\u0020normal\u0020limit\u0020is\u0020accurate\u0020to\u0020more\u0020digits\u0020than\u0020that\u0020loses.
+_NORMAL_FROM\u0020=\u00201_000_000
 
 
-def two_sided_p_value(t: Column, degrees: Column) -> Column:
-    """The probability of a statistic at least as far from 0 as ``t``; null if ``t`` is."""
-    square, half = t * t, F.lit(0.5)
-    z = F.abs(t) * (1 - 0.25 / degrees) / F.sqrt(1 + square / (2 * degrees))
-    centre = _special("Beta", "regularizedBeta", square / (degrees + square), half, degrees / 2)
-    tails = _special("Beta", "regularizedBeta", degrees / (degrees + square), degrees / 2, half)
-    return (
-        F.when(F.isnull(t), None)
-        .when(degrees > _NORMAL_FROM, _special("Erf", "erfc", z / math.sqrt(2)))
-        .when(square < 1, 1 - centre)
-        .otherwise(tails)
-    )
+def\u0020two_sided_p_value(t:\u0020Column,\u0020degrees:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020probability\u0020of\u0020a\u0020statistic\u0020at\u0020least\u0020as\u0020far\u0020from\u00200\u0020as\u0020``t``;\u0020null\u0020if\u0020``t``\u0020is."""
+\u0020\u0020\u0020\u0020square,\u0020half\u0020=\u0020t\u0020*\u0020t,\u0020F.lit(0.5)
+\u0020\u0020\u0020\u0020z\u0020=\u0020F.abs(t)\u0020*\u0020(1\u0020-\u00200.25\u0020/\u0020degrees)\u0020/\u0020F.sqrt(1\u0020+\u0020square\u0020/\u0020(2\u0020*\u0020degrees))
+\u0020\u0020\u0020\u0020centre\u0020=\u0020_special("Beta",\u0020"regularizedBeta",\u0020square\u0020/\u0020(degrees\u0020+\u0020square),\u0020half,\u0020degrees\u0020/\u00202)
+\u0020\u0020\u0020\u0020tails\u0020=\u0020_special("Beta",\u0020"regularizedBeta",\u0020degrees\u0020/\u0020(degrees\u0020+\u0020square),\u0020degrees\u0020/\u00202,\u0020half)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.isnull(t),\u0020None)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(degrees\u0020>\u0020_NORMAL_FROM,\u0020_special("Erf",\u0020"erfc",\u0020z\u0020/\u0020math.sqrt(2)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.when(square\u0020<\u00201,\u00201\u0020-\u0020centre)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(tails)
+\u0020\u0020\u0020\u0020)
 
 
-def _special(owner: str, method: str, *arguments: Column) -> Column:
-    call = F.reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), *arguments)
-    return call.cast("double")
+def\u0020_special(owner:\u0020str,\u0020method:\u0020str,\u0020*arguments:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020call\u0020=\u0020F.reflect(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"),\u0020F.lit(method),\u0020*arguments)
+\u0020\u0020\u0020\u0020return\u0020call.cast("double")

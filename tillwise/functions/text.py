@@ -1,27 +1,27 @@
-"""Text expressions. White space means any Unicode white space, the no-break space included."""
+"""Text\u0020expressions.\u0020White\u0020space\u0020means\u0020any\u0020Unicode\u0020white\u0020space,\u0020the\u0020no-break\u0020space\u0020included."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName
 
 
-def first_word(text: ColumnOrName) -> Column:
-    """The first word, or null if there is none."""
-    return F.regexp_substr(text, F.lit(r"(?U)\S+"))
+def\u0020first_word(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020word,\u0020or\u0020null\u0020if\u0020there\u0020is\u0020none."""
+\u0020\u0020\u0020\u0020return\u0020F.regexp_substr(text,\u0020F.lit(r"(?U)\S+"))
 
 
-def strip_space(text: ColumnOrName) -> Column:
-    """The text without surrounding white space."""
-    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+def\u0020strip_space(text:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020text\u0020without\u0020surrounding\u0020white\u0020space."""
+\u0020\u0020\u0020\u0020return\u0020F.regexp_extract(text,\u0020r"(?sU)\S(?:.*\S)?",\u00200)
 
 
-def option_label(name: ColumnOrName, identifier: ColumnOrName) -> Column:
-    """A drop-down label such as ``Desk Oak (P001)``."""
-    return F.concat(name, F.lit(" ("), identifier, F.lit(")"))
+def\u0020option_label(name:\u0020ColumnOrName,\u0020identifier:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020drop-down\u0020label\u0020such\u0020as\u0020``Desk\u0020Oak\u0020(P001)``."""
+\u0020\u0020\u0020\u0020return\u0020F.concat(name,\u0020F.lit("\u0020("),\u0020identifier,\u0020F.lit(")"))
 
 
-def format_id(number: ColumnOrName, prefix: str, width: int = 1) -> Column:
-    """A code such as ``CUST_0007``: zero-padded to at least ``width`` characters, never cut."""
-    code = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number))
-    return F.when(F.isnotnull(number), code)
+def\u0020format_id(number:\u0020ColumnOrName,\u0020prefix:\u0020str,\u0020width:\u0020int\u0020=\u00201)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020code\u0020such\u0020as\u0020``CUST_0007``:\u0020zero-padded\u0020to\u0020at\u0020least\u0020``width``\u0020characters,\u0020never\u0020cut."""
+\u0020\u0020\u0020\u0020code\u0020=\u0020F.concat(F.lit(prefix),\u0020F.format_string(f"%0{width}d",\u0020number))
+\u0020\u0020\u0020\u0020return\u0020F.when(F.isnotnull(number),\u0020code)

@@ -1 +1 @@
-"""Batch jobs. Each ``run`` takes its input tables and publishes a version of an output folder."""
+"""Batch\u0020jobs.\u0020Each\u0020``run``\u0020takes\u0020its\u0020input\u0020tables\u0020and\u0020publishes\u0020a\u0020version\u0020of\u0020an\u0020output\u0020folder."""

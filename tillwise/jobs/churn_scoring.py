@@ -1,21 +1,21 @@
-"""Score new accounts with a saved churn model."""
+"""Score\u0020new\u0020accounts\u0020with\u0020a\u0020saved\u0020churn\u0020model."""
 
-from pyspark.sql import DataFrame
+from\u0020pyspark.sql\u0020import\u0020DataFrame
 
-from tillwise.ml.model import Model
-from tillwise.operators.evaluation import Campaign
-from tillwise.sources.outputs import OutputFolder, Version
+from\u0020tillwise.ml.model\u0020import\u0020Model
+from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
 
 
-def run(
-    intake: DataFrame, output_dir: str, model_dir: str, campaign: Campaign = Campaign()
-) -> Version:
-    """Write the ``scores`` of all snapshots, with the decision whether to contact each."""
-    decided = scores(intake, model_dir).withColumn("contact", campaign.contact("probability"))
-    return OutputFolder(intake.sparkSession, output_dir).publish({"scores": decided})
+def\u0020run(
+\u0020\u0020\u0020\u0020intake:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020model_dir:\u0020str,\u0020campaign:\u0020Campaign\u0020=\u0020Campaign()
+)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020``scores``\u0020of\u0020all\u0020snapshots,\u0020with\u0020the\u0020decision\u0020whether\u0020to\u0020contact\u0020each."""
+\u0020\u0020\u0020\u0020decided\u0020=\u0020scores(intake,\u0020model_dir).withColumn("contact",\u0020campaign.contact("probability"))
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(intake.sparkSession,\u0020output_dir).publish({"scores":\u0020decided})
 
 
-def scores(intake: DataFrame, model_dir: str) -> DataFrame:
-    """Each snapshot's churn probability and predicted label, from the saved files alone."""
-    scored = Model.load(intake.sparkSession, model_dir).score(intake)
-    return scored.select("intake_id", "customer_id", "probability", "predicted")
+def\u0020scores(intake:\u0020DataFrame,\u0020model_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020snapshot's\u0020churn\u0020probability\u0020and\u0020predicted\u0020label,\u0020from\u0020the\u0020saved\u0020files\u0020alone."""
+\u0020\u0020\u0020\u0020scored\u0020=\u0020Model.load(intake.sparkSession,\u0020model_dir).score(intake)
+\u0020\u0020\u0020\u0020return\u0020scored.select("intake_id",\u0020"customer_id",\u0020"probability",\u0020"predicted")

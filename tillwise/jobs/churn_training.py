@@ -1,107 +1,107 @@
-"""From raw subscribers to a calibrated, evaluated and saved churn model, with contact decisions."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions.draws import SEED
-from tillwise.ml.forest import ForestSettings
-from tillwise.ml.model import Model, new_stamp, train_calibrated, train_tuned
-from tillwise.ml.search import draw_settings
-from tillwise.operators import evaluation
-from tillwise.operators.evaluation import Campaign
-from tillwise.operators.features import TARGET, labelled
-from tillwise.operators.profiling import preview, profile, value_shares
-from tillwise.operators.sampling import with_split
-from tillwise.session import concurrently, small_table
-from tillwise.sources.outputs import OutputFolder, Version
-
-KEY = "customer_id"
-
-_SUMMARY_SCHEMA = """
-    stamp string, dataset_rows bigint, dataset_columns int, predictor_columns int,
-    train_rows bigint, test_rows bigint, churn_rate_train double, churn_rate_test double,
-    accuracy double, precision double, recall double, f1 double, roc_auc double,
-    business_threshold double"""
-
-
-def run(
-    subscribers: DataFrame,
-    output_dir: str,
-    candidates: Sequence[ForestSettings] | None = None,
-    campaign: Campaign = Campaign(),
-    seed: int = SEED,
-) -> Version:
-    """Train on four fifths of the labelled subscribers and evaluate on the rest.
-
-    The forest's settings are the best of the ``candidates``, by default six random ones; a single
-    candidate needs no search. Nothing is learned from the test rows, not even a median.
-
-    Besides the ``scores`` and the reports on data and model, the version holds the model as
-    ``churn_model_<stamp>`` and the ``summary`` again as ``run_summary_<stamp>.json``.
-    """
-    spark, stamp = subscribers.sparkSession, new_stamp()
-    candidates = candidates or draw_settings(seed=seed)
-    rows = with_split(labelled(subscribers), "label", KEY, seed=seed)
-    training = rows.where(F.col("split") == "train").drop("split")
-    reports = _data_reports(subscribers)
-    if len(candidates) == 1:
-        model = train_calibrated(training, KEY, candidates[0], seed)
-    else:
-        model, search = train_tuned(training, KEY, candidates, seed)
-        reports["trials"] = search.report()
-
-    with OutputFolder(spark, output_dir).new_version() as version:
-        scored = model.score(rows).select(KEY, "label", "split", "probability", "predicted")
-        scores = version.write("scores", scored.withColumn("contact", campaign.contact("probability")))
-        model.save(spark, version.path, stamp)
-        test = evaluation.outcomes(scores.where(F.col("split") == "test"), "label", "probability")
-        reports |= _test_reports(test, campaign) | {"top_features": model.top_features(spark)}
-        version.write_all(reports)
-        summary = _summary(version, model, stamp, campaign)
-        version.write_note(f"run_summary_{stamp}", summary)
-        version.write("summary", small_table(spark, [tuple(summary.values())], _SUMMARY_SCHEMA))
-    return version
-
-
-def _data_reports(subscribers: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "first_rows": preview(subscribers, [KEY]),
-        "columns": profile(subscribers),
-        "churn_shares": value_shares(subscribers, [TARGET]),
-    }
-
-
-def _test_reports(test: DataFrame, campaign: Campaign) -> dict[str, DataFrame]:
-    counts = evaluation.confusion_counts(test, F.col("predicted"))
-    auc = evaluation.roc_auc(test).select("auc").scalar()
-    return {
-        "test_metrics": evaluation.with_metrics(counts).withColumn("roc_auc", auc),
-        "class_report": evaluation.classification_report(counts),
-        "confusion": evaluation.confusion_matrix(counts),
-        "roc_curve": evaluation.roc_curve(test),
-        "threshold_metrics": evaluation.threshold_metrics(test, campaign),
-    }
-
-
-def _summary(version: Version, model: Model, stamp: str, campaign: Campaign) -> dict:
-    per_side = version.read("scores").groupBy("split").agg(F.struct(F.count("*"), F.avg("label")))
-    columns, sides, metrics = concurrently(
-        version.spark,
-        [version.read("columns").collect, per_side.collect, version.read("test_metrics").first],
-    )
-    train, test = (dict(sides).get(side, (0, None)) for side in ("train", "test"))
-    inputs = model.preparation.numeric_columns + model.preparation.categorical_columns
-    return {
-        "stamp": stamp,
-        "dataset_rows": columns[0]["row_count"],
-        "dataset_columns": len(columns),
-        "predictor_columns": len(inputs),
-        "train_rows": train[0],
-        "test_rows": test[0],
-        "churn_rate_train": train[1],
-        "churn_rate_test": test[1],
-        **{name: metrics[name] for name in ("accuracy", "precision", "recall", "f1", "roc_auc")},
-        "business_threshold": campaign.threshold,
-    }
+"""From\u0020raw\u0020subscribers\u0020to\u0020a\u0020calibrated,\u0020evaluated\u0020and\u0020saved\u0020churn\u0020model,\u0020with\u0020contact\u0020decisions."""
+
+from\u0020collections.abc\u0020import\u0020Sequence
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.draws\u0020import\u0020SEED
+from\u0020tillwise.ml.forest\u0020import\u0020ForestSettings
+from\u0020tillwise.ml.model\u0020import\u0020Model,\u0020new_stamp,\u0020train_calibrated,\u0020train_tuned
+from\u0020tillwise.ml.search\u0020import\u0020draw_settings
+from\u0020tillwise.operators\u0020import\u0020evaluation
+from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
+from\u0020tillwise.operators.features\u0020import\u0020TARGET,\u0020labelled
+from\u0020tillwise.operators.profiling\u0020import\u0020preview,\u0020profile,\u0020value_shares
+from\u0020tillwise.operators.sampling\u0020import\u0020with_split
+from\u0020tillwise.session\u0020import\u0020concurrently,\u0020small_table
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+
+KEY\u0020=\u0020"customer_id"
+
+_SUMMARY_SCHEMA\u0020=\u0020"""
+\u0020\u0020\u0020\u0020stamp\u0020string,\u0020dataset_rows\u0020bigint,\u0020dataset_columns\u0020int,\u0020predictor_columns\u0020int,
+\u0020\u0020\u0020\u0020train_rows\u0020bigint,\u0020test_rows\u0020bigint,\u0020churn_rate_train\u0020double,\u0020churn_rate_test\u0020double,
+\u0020\u0020\u0020\u0020accuracy\u0020double,\u0020precision\u0020double,\u0020recall\u0020double,\u0020f1\u0020double,\u0020roc_auc\u0020double,
+\u0020\u0020\u0020\u0020business_threshold\u0020double"""
+
+
+def\u0020run(
+\u0020\u0020\u0020\u0020subscribers:\u0020DataFrame,
+\u0020\u0020\u0020\u0020output_dir:\u0020str,
+\u0020\u0020\u0020\u0020candidates:\u0020Sequence[ForestSettings]\u0020|\u0020None\u0020=\u0020None,
+\u0020\u0020\u0020\u0020campaign:\u0020Campaign\u0020=\u0020Campaign(),
+\u0020\u0020\u0020\u0020seed:\u0020int\u0020=\u0020SEED,
+)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Train\u0020on\u0020four\u0020fifths\u0020of\u0020the\u0020labelled\u0020subscribers\u0020and\u0020evaluate\u0020on\u0020the\u0020rest.
+
+\u0020\u0020\u0020\u0020The\u0020forest's\u0020settings\u0020are\u0020the\u0020best\u0020of\u0020the\u0020``candidates``,\u0020by\u0020default\u0020six\u0020random\u0020ones;\u0020a\u0020single
+\u0020\u0020\u0020\u0020candidate\u0020needs\u0020no\u0020search.\u0020Nothing\u0020is\u0020learned\u0020from\u0020the\u0020test\u0020rows,\u0020not\u0020even\u0020a\u0020median.
+
+\u0020\u0020\u0020\u0020Besides\u0020the\u0020``scores``\u0020and\u0020the\u0020reports\u0020on\u0020data\u0020and\u0020model,\u0020the\u0020version\u0020holds\u0020the\u0020model\u0020as
+\u0020\u0020\u0020\u0020``churn_model_<stamp>``\u0020and\u0020the\u0020``summary``\u0020again\u0020as\u0020``run_summary_<stamp>.json``.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spark,\u0020stamp\u0020=\u0020subscribers.sparkSession,\u0020new_stamp()
+\u0020\u0020\u0020\u0020candidates\u0020=\u0020candidates\u0020or\u0020draw_settings(seed=seed)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020with_split(labelled(subscribers),\u0020"label",\u0020KEY,\u0020seed=seed)
+\u0020\u0020\u0020\u0020training\u0020=\u0020rows.where(F.col("split")\u0020==\u0020"train").drop("split")
+\u0020\u0020\u0020\u0020reports\u0020=\u0020_data_reports(subscribers)
+\u0020\u0020\u0020\u0020if\u0020len(candidates)\u0020==\u00201:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020model\u0020=\u0020train_calibrated(training,\u0020KEY,\u0020candidates[0],\u0020seed)
+\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020model,\u0020search\u0020=\u0020train_tuned(training,\u0020KEY,\u0020candidates,\u0020seed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reports["trials"]\u0020=\u0020search.report()
+
+\u0020\u0020\u0020\u0020with\u0020OutputFolder(spark,\u0020output_dir).new_version()\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scored\u0020=\u0020model.score(rows).select(KEY,\u0020"label",\u0020"split",\u0020"probability",\u0020"predicted")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scores\u0020=\u0020version.write("scores",\u0020scored.withColumn("contact",\u0020campaign.contact("probability")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020model.save(spark,\u0020version.path,\u0020stamp)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020test\u0020=\u0020evaluation.outcomes(scores.where(F.col("split")\u0020==\u0020"test"),\u0020"label",\u0020"probability")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reports\u0020|=\u0020_test_reports(test,\u0020campaign)\u0020|\u0020{"top_features":\u0020model.top_features(spark)}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(reports)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summary\u0020=\u0020_summary(version,\u0020model,\u0020stamp,\u0020campaign)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_note(f"run_summary_{stamp}",\u0020summary)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write("summary",\u0020small_table(spark,\u0020[tuple(summary.values())],\u0020_SUMMARY_SCHEMA))
+\u0020\u0020\u0020\u0020return\u0020version
+
+
+def\u0020_data_reports(subscribers:\u0020DataFrame)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"first_rows":\u0020preview(subscribers,\u0020[KEY]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"columns":\u0020profile(subscribers),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"churn_shares":\u0020value_shares(subscribers,\u0020[TARGET]),
+\u0020\u0020\u0020\u0020}
+
+
+def\u0020_test_reports(test:\u0020DataFrame,\u0020campaign:\u0020Campaign)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020counts\u0020=\u0020evaluation.confusion_counts(test,\u0020F.col("predicted"))
+\u0020\u0020\u0020\u0020auc\u0020=\u0020evaluation.roc_auc(test).select("auc").scalar()
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"test_metrics":\u0020evaluation.with_metrics(counts).withColumn("roc_auc",\u0020auc),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"class_report":\u0020evaluation.classification_report(counts),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"confusion":\u0020evaluation.confusion_matrix(counts),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"roc_curve":\u0020evaluation.roc_curve(test),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"threshold_metrics":\u0020evaluation.threshold_metrics(test,\u0020campaign),
+\u0020\u0020\u0020\u0020}
+
+
+def\u0020_summary(version:\u0020Version,\u0020model:\u0020Model,\u0020stamp:\u0020str,\u0020campaign:\u0020Campaign)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020per_side\u0020=\u0020version.read("scores").groupBy("split").agg(F.struct(F.count("*"),\u0020F.avg("label")))
+\u0020\u0020\u0020\u0020columns,\u0020sides,\u0020metrics\u0020=\u0020concurrently(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.spark,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[version.read("columns").collect,\u0020per_side.collect,\u0020version.read("test_metrics").first],
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020train,\u0020test\u0020=\u0020(dict(sides).get(side,\u0020(0,\u0020None))\u0020for\u0020side\u0020in\u0020("train",\u0020"test"))
+\u0020\u0020\u0020\u0020inputs\u0020=\u0020model.preparation.numeric_columns\u0020+\u0020model.preparation.categorical_columns
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"stamp":\u0020stamp,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"dataset_rows":\u0020columns[0]["row_count"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"dataset_columns":\u0020len(columns),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"predictor_columns":\u0020len(inputs),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"train_rows":\u0020train[0],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"test_rows":\u0020test[0],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"churn_rate_train":\u0020train[1],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"churn_rate_test":\u0020test[1],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020**{name:\u0020metrics[name]\u0020for\u0020name\u0020in\u0020("accuracy",\u0020"precision",\u0020"recall",\u0020"f1",\u0020"roc_auc")},
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"business_threshold":\u0020campaign.threshold,
+\u0020\u0020\u0020\u0020}

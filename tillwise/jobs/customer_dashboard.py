@@ -1,32 +1,32 @@
-"""Build the customer dashboard's data from purchases."""
+"""Build\u0020the\u0020customer\u0020dashboard's\u0020data\u0020from\u0020purchases."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.operators import purchases as reports
-from tillwise.operators.joins import stack_tables
-from tillwise.sources.outputs import OutputFolder, Version
+from\u0020tillwise.operators\u0020import\u0020purchases\u0020as\u0020reports
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
 
-# The column that names the items of each panel.
-_ITEMS = {"top_customers": "customer_name", "monthly": "month_key", "products": "product"}
+#\u0020The\u0020column\u0020that\u0020names\u0020the\u0020items\u0020of\u0020each\u0020panel.
+_ITEMS\u0020=\u0020{"top_customers":\u0020"customer_name",\u0020"monthly":\u0020"month_key",\u0020"products":\u0020"product"}
 
 
-def run(purchases: DataFrame, output_dir: str, top: int = reports.TOP_CUSTOMERS) -> Version:
-    """Write the panels ``top_customers``, ``monthly`` and ``products``, and ``purchase_points``."""
-    return OutputFolder(purchases.sparkSession, output_dir).publish(
-        {
-            "top_customers": reports.top_customers(purchases, top),
-            "monthly": reports.monthly_sales(purchases),
-            "products": reports.product_shares(purchases),
-            "purchase_points": reports.purchase_points(purchases),
-        }
-    )
+def\u0020run(purchases:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020top:\u0020int\u0020=\u0020reports.TOP_CUSTOMERS)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020panels\u0020``top_customers``,\u0020``monthly``\u0020and\u0020``products``,\u0020and\u0020``purchase_points``."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(purchases.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"top_customers":\u0020reports.top_customers(purchases,\u0020top),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"monthly":\u0020reports.monthly_sales(purchases),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"products":\u0020reports.product_shares(purchases),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"purchase_points":\u0020reports.purchase_points(purchases),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
 
 
-def panel_rows(version: Version) -> DataFrame:
-    """The three panels of a run as one table of ``panel`` and ``item``."""
-    panels = [
-        version.read(panel).withColumnRenamed(item, "item").select(F.lit(panel).alias("panel"), "*")
-        for panel, item in _ITEMS.items()
-    ]
-    return stack_tables(panels)
+def\u0020panel_rows(version:\u0020Version)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020three\u0020panels\u0020of\u0020a\u0020run\u0020as\u0020one\u0020table\u0020of\u0020``panel``\u0020and\u0020``item``."""
+\u0020\u0020\u0020\u0020panels\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.read(panel).withColumnRenamed(item,\u0020"item").select(F.lit(panel).alias("panel"),\u0020"*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020panel,\u0020item\u0020in\u0020_ITEMS.items()
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020stack_tables(panels)

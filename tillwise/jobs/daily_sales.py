@@ -1,58 +1,58 @@
-"""Keep a stored table of daily sales current as batches of order lines arrive, however late.
+"""Keep\u0020a\u0020stored\u0020table\u0020of\u0020daily\u0020sales\u0020current\u0020as\u0020batches\u0020of\u0020order\u0020lines\u0020arrive,\u0020however\u0020late.
 
-Each batch publishes, in one step, the table of days and the orders that it was the first to show on
-a day. Earlier lines are never read again, and an order that spans batches still counts once a day.
+Each\u0020batch\u0020publishes,\u0020in\u0020one\u0020step,\u0020the\u0020table\u0020of\u0020days\u0020and\u0020the\u0020orders\u0020that\u0020it\u0020was\u0020the\u0020first\u0020to\u0020show\u0020on
+a\u0020day.\u0020Earlier\u0020lines\u0020are\u0020never\u0020read\u0020again,\u0020and\u0020an\u0020order\u0020that\u0020spans\u0020batches\u0020still\u0020counts\u0020once\u0020a\u0020day.
 """
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import with_known
-from tillwise.functions.money import from_cents, line_cents
-from tillwise.functions.numbers import sum_or_zero
-from tillwise.operators.joins import stack_tables
-from tillwise.sources.outputs import OutputFolder
-
-BACKFILL_BATCHES = 3
-_DAY_ORDER = ["order_day", "order_id"]
-
-
-def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
-    """Merge the batch with this number. Numbers must rise; replaying one changes nothing."""
-    folder = OutputFolder(lines.sparkSession, output_dir)
-    merged = folder.versions()
-    if any(version.number == batch for version in merged):
-        return
-    if merged and batch < merged[-1].number:
-        raise ValueError(f"batch {batch} comes after batch {merged[-1].number} was merged")
-
-    dated = with_known(lines, "order_date").withColumn("order_day", F.to_date("order_date"))
-    orders = with_known(dated, "order_id").select(_DAY_ORDER).distinct()
-    parts = [dated.select("order_day", F.lit(1).alias("line_count"), line_cents().alias("cents"))]
-    if merged:
-        # The long history is filtered by the batch first, so a small batch need not shuffle it.
-        counted = folder.read_log("new_orders").join(orders, _DAY_ORDER, "left_semi")
-        orders = orders.join(counted, _DAY_ORDER, "left_anti")
-        parts.append(merged[-1].read("days"))
-    with folder.new_version(batch) as version:
-        new_orders = version.write("new_orders", orders)
-        parts.append(new_orders.select("order_day", F.lit(1).alias("orders")))
-        totals = (sum_or_zero(name).alias(name) for name in ("line_count", "orders", "cents"))
-        version.write("days", stack_tables(parts).groupBy("order_day").agg(*totals))
-
-
-def backfill(lines: DataFrame, output_dir: str, batches: int = BACKFILL_BATCHES) -> None:
-    """Load existing lines in ranges of ``line_id``. Run again after a stop, it does the rest."""
-    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    first, end = first or 0, (last or 0) + 1
-    cuts = [first + (end - first) * step // batches for step in range(batches + 1)]
-    for batch, (start, stop) in enumerate(pairwise(cuts)):
-        merge_batch(lines.where(F.col("line_id").between(start, stop - 1)), output_dir, batch)
-
-
-def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Lines, distinct orders and revenue per day, over all batches merged so far."""
-    days = OutputFolder(spark, output_dir).read("days")
-    return days.select("order_day", "line_count", "orders", from_cents("cents").alias("revenue"))
+from\u0020itertools\u0020import\u0020pairwise
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.money\u0020import\u0020from_cents,\u0020line_cents
+from\u0020tillwise.functions.numbers\u0020import\u0020sum_or_zero
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+
+BACKFILL_BATCHES\u0020=\u00203
+_DAY_ORDER\u0020=\u0020["order_day",\u0020"order_id"]
+
+
+def\u0020merge_batch(lines:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020batch:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Merge\u0020the\u0020batch\u0020with\u0020this\u0020number.\u0020Numbers\u0020must\u0020rise;\u0020replaying\u0020one\u0020changes\u0020nothing."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020OutputFolder(lines.sparkSession,\u0020output_dir)
+\u0020\u0020\u0020\u0020merged\u0020=\u0020folder.versions()
+\u0020\u0020\u0020\u0020if\u0020any(version.number\u0020==\u0020batch\u0020for\u0020version\u0020in\u0020merged):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
+\u0020\u0020\u0020\u0020if\u0020merged\u0020and\u0020batch\u0020<\u0020merged[-1].number:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"batch\u0020{batch}\u0020comes\u0020after\u0020batch\u0020{merged[-1].number}\u0020was\u0020merged")
+
+\u0020\u0020\u0020\u0020dated\u0020=\u0020with_known(lines,\u0020"order_date").withColumn("order_day",\u0020F.to_date("order_date"))
+\u0020\u0020\u0020\u0020orders\u0020=\u0020with_known(dated,\u0020"order_id").select(_DAY_ORDER).distinct()
+\u0020\u0020\u0020\u0020parts\u0020=\u0020[dated.select("order_day",\u0020F.lit(1).alias("line_count"),\u0020line_cents().alias("cents"))]
+\u0020\u0020\u0020\u0020if\u0020merged:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020The\u0020long\u0020history\u0020is\u0020filtered\u0020by\u0020the\u0020batch\u0020first,\u0020so\u0020a\u0020small\u0020batch\u0020need\u0020not\u0020shuffle\u0020it.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counted\u0020=\u0020folder.read_log("new_orders").join(orders,\u0020_DAY_ORDER,\u0020"left_semi")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020orders\u0020=\u0020orders.join(counted,\u0020_DAY_ORDER,\u0020"left_anti")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parts.append(merged[-1].read("days"))
+\u0020\u0020\u0020\u0020with\u0020folder.new_version(batch)\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020new_orders\u0020=\u0020version.write("new_orders",\u0020orders)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parts.append(new_orders.select("order_day",\u0020F.lit(1).alias("orders")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals\u0020=\u0020(sum_or_zero(name).alias(name)\u0020for\u0020name\u0020in\u0020("line_count",\u0020"orders",\u0020"cents"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write("days",\u0020stack_tables(parts).groupBy("order_day").agg(*totals))
+
+
+def\u0020backfill(lines:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020batches:\u0020int\u0020=\u0020BACKFILL_BATCHES)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Load\u0020existing\u0020lines\u0020in\u0020ranges\u0020of\u0020``line_id``.\u0020Run\u0020again\u0020after\u0020a\u0020stop,\u0020it\u0020does\u0020the\u0020rest."""
+\u0020\u0020\u0020\u0020first,\u0020last\u0020=\u0020lines.agg(F.min("line_id"),\u0020F.max("line_id")).first()
+\u0020\u0020\u0020\u0020first,\u0020end\u0020=\u0020first\u0020or\u00200,\u0020(last\u0020or\u00200)\u0020+\u00201
+\u0020\u0020\u0020\u0020cuts\u0020=\u0020[first\u0020+\u0020(end\u0020-\u0020first)\u0020*\u0020step\u0020//\u0020batches\u0020for\u0020step\u0020in\u0020range(batches\u0020+\u00201)]
+\u0020\u0020\u0020\u0020for\u0020batch,\u0020(start,\u0020stop)\u0020in\u0020enumerate(pairwise(cuts)):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020merge_batch(lines.where(F.col("line_id").between(start,\u0020stop\u0020-\u00201)),\u0020output_dir,\u0020batch)
+
+
+def\u0020read(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Lines,\u0020distinct\u0020orders\u0020and\u0020revenue\u0020per\u0020day,\u0020over\u0020all\u0020batches\u0020merged\u0020so\u0020far."""
+\u0020\u0020\u0020\u0020days\u0020=\u0020OutputFolder(spark,\u0020output_dir).read("days")
+\u0020\u0020\u0020\u0020return\u0020days.select("order_day",\u0020"line_count",\u0020"orders",\u0020from_cents("cents").alias("revenue"))

@@ -1,90 +1,90 @@
-"""The data side of a running sales dashboard: start it, take uploads, serve choices and panels."""
-
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import require_columns
-from tillwise.jobs import order_dataset, sales_dashboard
-from tillwise.operators import sales
-from tillwise.operators.joins import stack_tables
-from tillwise.operators.selection import Selection
-from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.tables import ORDER_COLUMNS
-from tillwise.sources.uploads import ACCEPTED, order_records, statuses
-
-# How each table of choices maps onto the text keys that the panels share.
-_CHOICE_KEYS = {
-    "date_bounds": ("string(first_date) AS key1", "string(last_date) AS key2"),
-    "product_options": ("product_id AS key1", "product_name AS key2", "label AS key3"),
-    "dimension_values": ("dimension AS key1", "choice AS key2"),
+"""The\u0020data\u0020side\u0020of\u0020a\u0020running\u0020sales\u0020dashboard:\u0020start\u0020it,\u0020take\u0020uploads,\u0020serve\u0020choices\u0020and\u0020panels."""
+
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020replace
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020require_columns
+from\u0020tillwise.jobs\u0020import\u0020order_dataset,\u0020sales_dashboard
+from\u0020tillwise.operators\u0020import\u0020sales
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.operators.selection\u0020import\u0020Selection
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
+from\u0020tillwise.sources.uploads\u0020import\u0020ACCEPTED,\u0020order_records,\u0020statuses
+
+#\u0020How\u0020each\u0020table\u0020of\u0020choices\u0020maps\u0020onto\u0020the\u0020text\u0020keys\u0020that\u0020the\u0020panels\u0020share.
+_CHOICE_KEYS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"date_bounds":\u0020("string(first_date)\u0020AS\u0020key1",\u0020"string(last_date)\u0020AS\u0020key2"),
+\u0020\u0020\u0020\u0020"product_options":\u0020("product_id\u0020AS\u0020key1",\u0020"product_name\u0020AS\u0020key2",\u0020"label\u0020AS\u0020key3"),
+\u0020\u0020\u0020\u0020"dimension_values":\u0020("dimension\u0020AS\u0020key1",\u0020"choice\u0020AS\u0020key2"),
 }
 
 
 @dataclass(frozen=True)
-class Dataset:
-    """One stored edition of the dataset. It stays readable while uploads replace it."""
-
-    version: Version
-
-    def origin(self) -> dict:
-        """The ``source`` of the lines (file, fallback or upload), with a reason or an upload id."""
-        return self.version.read_note("origin")
-
-    def choices(self) -> dict[str, DataFrame]:
-        """What the filters offer, by table name."""
-        return {name: self.version.read(name) for name in _CHOICE_KEYS}
-
-    def panels(
-        self, selection: Selection = Selection(), top: int = sales.TOP_PRODUCTS
-    ) -> dict[str, DataFrame]:
-        """The panels by name. A date bound that is not set opens at the dataset's own."""
-        first, last = self.version.read("date_bounds").first()
-        bounded = replace(selection, start=selection.start or first, end=selection.end or last)
-        return sales_dashboard.panels(self.version.read("orders"), bounded, top)
-
-    def screen(self, selection: Selection = Selection()) -> DataFrame:
-        """All panels and filter choices as one table, with the dataset's ``source`` on each row."""
-        choices = [
-            table.selectExpr(f"'{name}' AS panel", *_CHOICE_KEYS[name])
-            for name, table in self.choices().items()
-        ]
-        rows = stack_tables([sales_dashboard.panel_rows(self.panels(selection)), *choices])
-        source = F.lit(self.origin()["source"]).alias("source")
-        return rows.select(source, "*").fillna("", ["key3"])
+class\u0020Dataset:
+\u0020\u0020\u0020\u0020"""One\u0020stored\u0020edition\u0020of\u0020the\u0020dataset.\u0020It\u0020stays\u0020readable\u0020while\u0020uploads\u0020replace\u0020it."""
+
+\u0020\u0020\u0020\u0020version:\u0020Version
+
+\u0020\u0020\u0020\u0020def\u0020origin(self)\u0020->\u0020dict:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020``source``\u0020of\u0020the\u0020lines\u0020(file,\u0020fallback\u0020or\u0020upload),\u0020with\u0020a\u0020reason\u0020or\u0020an\u0020upload\u0020id."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.version.read_note("origin")
+
+\u0020\u0020\u0020\u0020def\u0020choices(self)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""What\u0020the\u0020filters\u0020offer,\u0020by\u0020table\u0020name."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{name:\u0020self.version.read(name)\u0020for\u0020name\u0020in\u0020_CHOICE_KEYS}
+
+\u0020\u0020\u0020\u0020def\u0020panels(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self,\u0020selection:\u0020Selection\u0020=\u0020Selection(),\u0020top:\u0020int\u0020=\u0020sales.TOP_PRODUCTS
+\u0020\u0020\u0020\u0020)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020panels\u0020by\u0020name.\u0020A\u0020date\u0020bound\u0020that\u0020is\u0020not\u0020set\u0020opens\u0020at\u0020the\u0020dataset's\u0020own."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020first,\u0020last\u0020=\u0020self.version.read("date_bounds").first()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020bounded\u0020=\u0020replace(selection,\u0020start=selection.start\u0020or\u0020first,\u0020end=selection.end\u0020or\u0020last)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020sales_dashboard.panels(self.version.read("orders"),\u0020bounded,\u0020top)
+
+\u0020\u0020\u0020\u0020def\u0020screen(self,\u0020selection:\u0020Selection\u0020=\u0020Selection())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""All\u0020panels\u0020and\u0020filter\u0020choices\u0020as\u0020one\u0020table,\u0020with\u0020the\u0020dataset's\u0020``source``\u0020on\u0020each\u0020row."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020choices\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.selectExpr(f"'{name}'\u0020AS\u0020panel",\u0020*_CHOICE_KEYS[name])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020table\u0020in\u0020self.choices().items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020stack_tables([sales_dashboard.panel_rows(self.panels(selection)),\u0020*choices])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020source\u0020=\u0020F.lit(self.origin()["source"]).alias("source")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020rows.select(source,\u0020"*").fillna("",\u0020["key3"])
 
 
 @dataclass(frozen=True)
-class DashboardSession:
-    """A dashboard whose whole state is an output folder, so any process can take it over."""
-
-    spark: SparkSession
-    output_dir: str
-
-    def start(self, start_up_file: DataFrame, fallback: DataFrame) -> Dataset:
-        """Serve the start-up file, a table of at most one upload, or else the fallback lines."""
-        verdicts = statuses(start_up_file).take(2)
-        if len(verdicts) > 1:
-            raise ValueError("there can be only one start-up file")
-        if verdicts and verdicts[0]["status"] == ACCEPTED:
-            lines, origin = order_records(start_up_file), {"source": "file"}
-        else:
-            lines = sales.with_revenue(require_columns(fallback, ORDER_COLUMNS))
-            reason = verdicts[0]["reason"] if verdicts else "there is no start-up file"
-            origin = {"source": "fallback", "reason": reason}
-        with OutputFolder(self.spark, self.output_dir).new_version() as version:
-            version.write_all({"orders": lines, **sales.filter_choices(lines)})
-            version.write_note("origin", origin)
-        return Dataset(version)
-
-    def upload(self, uploads: DataFrame) -> DataFrame:
-        """Apply uploads in order of arrival and return each one's status."""
-        return order_dataset.replace_from_uploads(uploads, self.output_dir).read("status")
-
-    def current(self) -> Dataset:
-        """The dataset now in force."""
-        version = OutputFolder(self.spark, self.output_dir).latest(having="orders")
-        if version is None:
-            raise FileNotFoundError(f"no dashboard has been started in {self.output_dir}")
-        return Dataset(version)
+class\u0020DashboardSession:
+\u0020\u0020\u0020\u0020"""A\u0020dashboard\u0020whose\u0020whole\u0020state\u0020is\u0020an\u0020output\u0020folder,\u0020so\u0020any\u0020process\u0020can\u0020take\u0020it\u0020over."""
+
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession
+\u0020\u0020\u0020\u0020output_dir:\u0020str
+
+\u0020\u0020\u0020\u0020def\u0020start(self,\u0020start_up_file:\u0020DataFrame,\u0020fallback:\u0020DataFrame)\u0020->\u0020Dataset:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Serve\u0020the\u0020start-up\u0020file,\u0020a\u0020table\u0020of\u0020at\u0020most\u0020one\u0020upload,\u0020or\u0020else\u0020the\u0020fallback\u0020lines."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020verdicts\u0020=\u0020statuses(start_up_file).take(2)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020len(verdicts)\u0020>\u00201:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError("there\u0020can\u0020be\u0020only\u0020one\u0020start-up\u0020file")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020verdicts\u0020and\u0020verdicts[0]["status"]\u0020==\u0020ACCEPTED:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines,\u0020origin\u0020=\u0020order_records(start_up_file),\u0020{"source":\u0020"file"}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines\u0020=\u0020sales.with_revenue(require_columns(fallback,\u0020ORDER_COLUMNS))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reason\u0020=\u0020verdicts[0]["reason"]\u0020if\u0020verdicts\u0020else\u0020"there\u0020is\u0020no\u0020start-up\u0020file"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020origin\u0020=\u0020{"source":\u0020"fallback",\u0020"reason":\u0020reason}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020OutputFolder(self.spark,\u0020self.output_dir).new_version()\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all({"orders":\u0020lines,\u0020**sales.filter_choices(lines)})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_note("origin",\u0020origin)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Dataset(version)
+
+\u0020\u0020\u0020\u0020def\u0020upload(self,\u0020uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Apply\u0020uploads\u0020in\u0020order\u0020of\u0020arrival\u0020and\u0020return\u0020each\u0020one's\u0020status."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020order_dataset.replace_from_uploads(uploads,\u0020self.output_dir).read("status")
+
+\u0020\u0020\u0020\u0020def\u0020current(self)\u0020->\u0020Dataset:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020dataset\u0020now\u0020in\u0020force."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version\u0020=\u0020OutputFolder(self.spark,\u0020self.output_dir).latest(having="orders")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020version\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"no\u0020dashboard\u0020has\u0020been\u0020started\u0020in\u0020{self.output_dir}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Dataset(version)

@@ -1,16 +1,16 @@
-"""Grade typed marks, setting the invalid ones aside instead of failing."""
+"""Grade\u0020typed\u0020marks,\u0020setting\u0020the\u0020invalid\u0020ones\u0020aside\u0020instead\u0020of\u0020failing."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.operators.grading import VALID, distinct_entries, graded, with_mark
-from tillwise.sources.outputs import OutputFolder, Version
+from\u0020tillwise.operators.grading\u0020import\u0020VALID,\u0020distinct_entries,\u0020graded,\u0020with_mark
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
 
 
-def run(entries: DataFrame, output_dir: str) -> Version:
-    """Write every entry's ``grades``, and the ``invalid_entries`` with their text and reason."""
-    invalid = with_mark(entries).where(F.col("status") != VALID)
-    invalid = invalid.select("entry_id", "student_id", "marks", F.col("status").alias("reason"))
-    return OutputFolder(entries.sparkSession, output_dir).publish(
-        {"grades": graded(distinct_entries(entries)), "invalid_entries": invalid.distinct()}
-    )
+def\u0020run(entries:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020every\u0020entry's\u0020``grades``,\u0020and\u0020the\u0020``invalid_entries``\u0020with\u0020their\u0020text\u0020and\u0020reason."""
+\u0020\u0020\u0020\u0020invalid\u0020=\u0020with_mark(entries).where(F.col("status")\u0020!=\u0020VALID)
+\u0020\u0020\u0020\u0020invalid\u0020=\u0020invalid.select("entry_id",\u0020"student_id",\u0020"marks",\u0020F.col("status").alias("reason"))
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(entries.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"grades":\u0020graded(distinct_entries(entries)),\u0020"invalid_entries":\u0020invalid.distinct()}
+\u0020\u0020\u0020\u0020)

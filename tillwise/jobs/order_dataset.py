@@ -1,106 +1,106 @@
-"""Keep the dashboard's stored order dataset: sort it, replace it or merge uploads into it.
+"""Keep\u0020the\u0020dashboard's\u0020stored\u0020order\u0020dataset:\u0020sort\u0020it,\u0020replace\u0020it\u0020or\u0020merge\u0020uploads\u0020into\u0020it.
 
-Every job publishes a whole new version of the table ``orders``, so readers see the old dataset or
-the new one and never a mix.
+Every\u0020job\u0020publishes\u0020a\u0020whole\u0020new\u0020version\u0020of\u0020the\u0020table\u0020``orders``,\u0020so\u0020readers\u0020see\u0020the\u0020old\u0020dataset\u0020or
+the\u0020new\u0020one\u0020and\u0020never\u0020a\u0020mix.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import require_columns, with_known
-from tillwise.functions.dates import moment
-from tillwise.functions.money import total_revenue
-from tillwise.operators import sales
-from tillwise.operators.joins import stack_tables
-from tillwise.operators.ordering import SLICE, range_slices, with_running_max
-from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.scratch import checkpoint
-from tillwise.sources.tables import ORDER_COLUMNS
-from tillwise.sources.uploads import ACCEPTED, ARRIVAL, order_records, statuses
-
-
-def store_sorted(lines: DataFrame, output_dir: str) -> Version:
-    """Store all lines in date order, each with its revenue and position."""
-    priced = sales.with_revenue(require_columns(lines, ORDER_COLUMNS))
-    ordered = sales.in_date_order(priced, ["line_id"])
-    return OutputFolder(lines.sparkSession, output_dir).publish({"orders": ordered})
-
-
-def replace_from_uploads(uploads: DataFrame, output_dir: str, number: int | None = None) -> Version:
-    """Apply uploads in order of arrival: a valid one replaces the dataset, any other leaves it.
-
-    Only the last valid upload can outlast the others, so all are validated in parallel and just
-    that one is stored, with fresh filter choices, unless the folder already serves a later one.
-    The table ``status`` tells for each upload which one was in force after it.
-    """
-    folder = OutputFolder(uploads.sparkSession, output_dir)
-    serving = _arrival_in_force(folder)
-    verdicts = checkpoint(statuses(uploads))
-    accepted = F.when(F.col("status") == ACCEPTED, F.struct(*ARRIVAL))
-    history = with_running_max(range_slices(verdicts, ARRIVAL), ARRIVAL, accepted, "in_force")
-    in_force = F.greatest("in_force", serving)["upload_id"]
-    tables = {"status": history.withColumn("active_upload_id", in_force).drop("in_force", SLICE)}
-
-    newer = F.isnull(serving) | (accepted > serving)
-    winner = verdicts.agg(F.max(F.when(newer, accepted))).first()[0]
-    with folder.new_version(number) as version:
-        if winner:
-            chosen = uploads.where(F.col("upload_id") == winner["upload_id"])
-            records = checkpoint(order_records(chosen))
-            tables["orders"] = records.orderBy(F.asc_nulls_last("order_date"), "record_no")
-            tables |= sales.filter_choices(records)
-            origin = {"upload_id": winner["upload_id"], "uploaded_at": str(winner["uploaded_at"])}
-            version.write_note("origin", {"source": "upload", **origin})
-        version.write_all(tables)
-    return version
-
-
-def _arrival_in_force(folder: OutputFolder) -> Column:
-    """When the upload now being served arrived; null if the dataset is not from an upload."""
-    current = folder.latest(having="origin.json")
-    origin = current.read_note("origin") if current else {}
-    if "upload_id" not in origin:
-        return F.lit(None).cast("struct<uploaded_at: timestamp_ntz, upload_id: bigint>")
-    return F.struct(
-        moment(origin["uploaded_at"]).alias("uploaded_at"),
-        F.lit(origin["upload_id"]).cast("bigint").alias("upload_id"),
-    )
-
-
-def merge_uploads(lines: DataFrame, uploads: DataFrame, output_dir: str) -> Version:
-    """Store the lines with each uploaded order restated by the last valid upload that holds it."""
-    merged = merged_lines(require_columns(lines, ORDER_COLUMNS), uploads)
-    return OutputFolder(lines.sparkSession, output_dir).publish({"orders": merged})
-
-
-def merged_lines(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Replace or add whole orders. Uploaded lines without an order id are skipped.
-
-    Merged lines remember their upload, so the result can be merged into again: neither the same
-    uploads nor older ones change it.
-    """
-    restated = checkpoint(with_known(order_records(uploads), "order_id"))
-    candidates = stack_tables(
-        [
-            sales.with_revenue(stored).withColumn("_new", F.lit(False)),
-            restated.withColumn("_new", F.lit(True)),
-        ]
-    )
-    edition = F.struct(*ARRIVAL, "_new")
-    latest = (
-        with_known(candidates, "upload_id").groupBy("order_id").agg(F.max(edition).alias("_latest"))
-    )
-    return (
-        candidates.join(latest, "order_id", "left")
-        .where(F.isnull("_latest") | (edition == F.col("_latest")))
-        .select(*candidates.drop("_new").columns)
-    )
-
-
-def order_totals(merged: DataFrame) -> DataFrame:
-    """Each order of a merged dataset with the upload it came from, its lines and its revenue."""
-    return (
-        with_known(merged, "order_id")
-        .groupBy("order_id", "upload_id")
-        .agg(F.count("*").alias("line_count"), total_revenue().alias("revenue"))
-    )
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020require_columns,\u0020with_known
+from\u0020tillwise.functions.dates\u0020import\u0020moment
+from\u0020tillwise.functions.money\u0020import\u0020total_revenue
+from\u0020tillwise.operators\u0020import\u0020sales
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.operators.ordering\u0020import\u0020SLICE,\u0020range_slices,\u0020with_running_max
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+from\u0020tillwise.sources.scratch\u0020import\u0020checkpoint
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
+from\u0020tillwise.sources.uploads\u0020import\u0020ACCEPTED,\u0020ARRIVAL,\u0020order_records,\u0020statuses
+
+
+def\u0020store_sorted(lines:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Store\u0020all\u0020lines\u0020in\u0020date\u0020order,\u0020each\u0020with\u0020its\u0020revenue\u0020and\u0020position."""
+\u0020\u0020\u0020\u0020priced\u0020=\u0020sales.with_revenue(require_columns(lines,\u0020ORDER_COLUMNS))
+\u0020\u0020\u0020\u0020ordered\u0020=\u0020sales.in_date_order(priced,\u0020["line_id"])
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(lines.sparkSession,\u0020output_dir).publish({"orders":\u0020ordered})
+
+
+def\u0020replace_from_uploads(uploads:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020number:\u0020int\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Apply\u0020uploads\u0020in\u0020order\u0020of\u0020arrival:\u0020a\u0020valid\u0020one\u0020replaces\u0020the\u0020dataset,\u0020any\u0020other\u0020leaves\u0020it.
+
+\u0020\u0020\u0020\u0020Only\u0020the\u0020last\u0020valid\u0020upload\u0020can\u0020outlast\u0020the\u0020others,\u0020so\u0020all\u0020are\u0020validated\u0020in\u0020parallel\u0020and\u0020just
+\u0020\u0020\u0020\u0020that\u0020one\u0020is\u0020stored,\u0020with\u0020fresh\u0020filter\u0020choices,\u0020unless\u0020the\u0020folder\u0020already\u0020serves\u0020a\u0020later\u0020one.
+\u0020\u0020\u0020\u0020The\u0020table\u0020``status``\u0020tells\u0020for\u0020each\u0020upload\u0020which\u0020one\u0020was\u0020in\u0020force\u0020after\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020OutputFolder(uploads.sparkSession,\u0020output_dir)
+\u0020\u0020\u0020\u0020serving\u0020=\u0020_arrival_in_force(folder)
+\u0020\u0020\u0020\u0020verdicts\u0020=\u0020checkpoint(statuses(uploads))
+\u0020\u0020\u0020\u0020accepted\u0020=\u0020F.when(F.col("status")\u0020==\u0020ACCEPTED,\u0020F.struct(*ARRIVAL))
+\u0020\u0020\u0020\u0020history\u0020=\u0020with_running_max(range_slices(verdicts,\u0020ARRIVAL),\u0020ARRIVAL,\u0020accepted,\u0020"in_force")
+\u0020\u0020\u0020\u0020in_force\u0020=\u0020F.greatest("in_force",\u0020serving)["upload_id"]
+\u0020\u0020\u0020\u0020tables\u0020=\u0020{"status":\u0020history.withColumn("active_upload_id",\u0020in_force).drop("in_force",\u0020SLICE)}
+
+\u0020\u0020\u0020\u0020newer\u0020=\u0020F.isnull(serving)\u0020|\u0020(accepted\u0020>\u0020serving)
+\u0020\u0020\u0020\u0020winner\u0020=\u0020verdicts.agg(F.max(F.when(newer,\u0020accepted))).first()[0]
+\u0020\u0020\u0020\u0020with\u0020folder.new_version(number)\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020winner:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020chosen\u0020=\u0020uploads.where(F.col("upload_id")\u0020==\u0020winner["upload_id"])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records\u0020=\u0020checkpoint(order_records(chosen))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables["orders"]\u0020=\u0020records.orderBy(F.asc_nulls_last("order_date"),\u0020"record_no")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables\u0020|=\u0020sales.filter_choices(records)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020origin\u0020=\u0020{"upload_id":\u0020winner["upload_id"],\u0020"uploaded_at":\u0020str(winner["uploaded_at"])}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_note("origin",\u0020{"source":\u0020"upload",\u0020**origin})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(tables)
+\u0020\u0020\u0020\u0020return\u0020version
+
+
+def\u0020_arrival_in_force(folder:\u0020OutputFolder)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""When\u0020the\u0020upload\u0020now\u0020being\u0020served\u0020arrived;\u0020null\u0020if\u0020the\u0020dataset\u0020is\u0020not\u0020from\u0020an\u0020upload."""
+\u0020\u0020\u0020\u0020current\u0020=\u0020folder.latest(having="origin.json")
+\u0020\u0020\u0020\u0020origin\u0020=\u0020current.read_note("origin")\u0020if\u0020current\u0020else\u0020{}
+\u0020\u0020\u0020\u0020if\u0020"upload_id"\u0020not\u0020in\u0020origin:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.lit(None).cast("struct<uploaded_at:\u0020timestamp_ntz,\u0020upload_id:\u0020bigint>")
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020moment(origin["uploaded_at"]).alias("uploaded_at"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(origin["upload_id"]).cast("bigint").alias("upload_id"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020merge_uploads(lines:\u0020DataFrame,\u0020uploads:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Store\u0020the\u0020lines\u0020with\u0020each\u0020uploaded\u0020order\u0020restated\u0020by\u0020the\u0020last\u0020valid\u0020upload\u0020that\u0020holds\u0020it."""
+\u0020\u0020\u0020\u0020merged\u0020=\u0020merged_lines(require_columns(lines,\u0020ORDER_COLUMNS),\u0020uploads)
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(lines.sparkSession,\u0020output_dir).publish({"orders":\u0020merged})
+
+
+def\u0020merged_lines(stored:\u0020DataFrame,\u0020uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020or\u0020add\u0020whole\u0020orders.\u0020Uploaded\u0020lines\u0020without\u0020an\u0020order\u0020id\u0020are\u0020skipped.
+
+\u0020\u0020\u0020\u0020Merged\u0020lines\u0020remember\u0020their\u0020upload,\u0020so\u0020the\u0020result\u0020can\u0020be\u0020merged\u0020into\u0020again:\u0020neither\u0020the\u0020same
+\u0020\u0020\u0020\u0020uploads\u0020nor\u0020older\u0020ones\u0020change\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020restated\u0020=\u0020checkpoint(with_known(order_records(uploads),\u0020"order_id"))
+\u0020\u0020\u0020\u0020candidates\u0020=\u0020stack_tables(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sales.with_revenue(stored).withColumn("_new",\u0020F.lit(False)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020restated.withColumn("_new",\u0020F.lit(True)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020edition\u0020=\u0020F.struct(*ARRIVAL,\u0020"_new")
+\u0020\u0020\u0020\u0020latest\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(candidates,\u0020"upload_id").groupBy("order_id").agg(F.max(edition).alias("_latest"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020candidates.join(latest,\u0020"order_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.isnull("_latest")\u0020|\u0020(edition\u0020==\u0020F.col("_latest")))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(*candidates.drop("_new").columns)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020order_totals(merged:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020order\u0020of\u0020a\u0020merged\u0020dataset\u0020with\u0020the\u0020upload\u0020it\u0020came\u0020from,\u0020its\u0020lines\u0020and\u0020its\u0020revenue."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(merged,\u0020"order_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("order_id",\u0020"upload_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("line_count"),\u0020total_revenue().alias("revenue"))
+\u0020\u0020\u0020\u0020)

@@ -1,56 +1,56 @@
-"""Turn uploaded order files into a typed table, and account for everything that was refused."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions.money import total_revenue
-from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.uploads import ACCEPTED, bad_records, order_records, statuses
-
-
-def run(uploads: DataFrame, output_dir: str) -> Version:
-    """Write the accepted files' ``orders``, and all ``files`` with their status and reason."""
-    return OutputFolder(uploads.sparkSession, output_dir).publish(
-        {"orders": order_records(uploads), "files": statuses(uploads)}
-    )
-
-
-def quarantine(uploads: DataFrame, output_dir: str) -> Version:
-    """Write the records that make files fail to ``quarantine``, with file name and reason."""
-    return OutputFolder(uploads.sparkSession, output_dir).publish(
-        {"quarantine": bad_records(uploads)}
-    )
-
-
-def try_start_up(uploads: DataFrame, fallback: DataFrame, output_dir: str) -> Version:
-    """Write as ``start_ups`` which dataset each file would start the dashboard with, and why."""
-    return OutputFolder(uploads.sparkSession, output_dir).publish(
-        {"start_ups": start_up_outcomes(uploads, fallback)}
-    )
-
-
-def start_up_outcomes(uploads: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Per file: its own size, revenue and dates if it is valid, otherwise the fallback's."""
-    files = (
-        order_records(uploads, keep_empty=True)
-        .groupBy("upload_id", "file_name", "status", "reason")
-        .agg(_outline(F.count("record_no")).alias("own"))
-    )
-    valid = F.col("status") == ACCEPTED
-    stored = fallback.agg(_outline(F.count("*"))).scalar()
-    return files.withColumn("dataset", F.when(valid, F.col("own")).otherwise(stored)).select(
-        "upload_id",
-        F.when(valid, "file").otherwise("fallback").alias("source"),
-        "dataset.*",
-        "file_name",
-        "reason",
-    )
-
-
-def _outline(rows: Column) -> Column:
-    return F.struct(
-        rows.alias("row_count"),
-        total_revenue().alias("revenue"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-    )
+"""Turn\u0020uploaded\u0020order\u0020files\u0020into\u0020a\u0020typed\u0020table,\u0020and\u0020account\u0020for\u0020everything\u0020that\u0020was\u0020refused."""
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.money\u0020import\u0020total_revenue
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+from\u0020tillwise.sources.uploads\u0020import\u0020ACCEPTED,\u0020bad_records,\u0020order_records,\u0020statuses
+
+
+def\u0020run(uploads:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020accepted\u0020files'\u0020``orders``,\u0020and\u0020all\u0020``files``\u0020with\u0020their\u0020status\u0020and\u0020reason."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(uploads.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"orders":\u0020order_records(uploads),\u0020"files":\u0020statuses(uploads)}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020quarantine(uploads:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020records\u0020that\u0020make\u0020files\u0020fail\u0020to\u0020``quarantine``,\u0020with\u0020file\u0020name\u0020and\u0020reason."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(uploads.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"quarantine":\u0020bad_records(uploads)}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020try_start_up(uploads:\u0020DataFrame,\u0020fallback:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020as\u0020``start_ups``\u0020which\u0020dataset\u0020each\u0020file\u0020would\u0020start\u0020the\u0020dashboard\u0020with,\u0020and\u0020why."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(uploads.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"start_ups":\u0020start_up_outcomes(uploads,\u0020fallback)}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020start_up_outcomes(uploads:\u0020DataFrame,\u0020fallback:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020file:\u0020its\u0020own\u0020size,\u0020revenue\u0020and\u0020dates\u0020if\u0020it\u0020is\u0020valid,\u0020otherwise\u0020the\u0020fallback's."""
+\u0020\u0020\u0020\u0020files\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_records(uploads,\u0020keep_empty=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("upload_id",\u0020"file_name",\u0020"status",\u0020"reason")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(_outline(F.count("record_no")).alias("own"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020valid\u0020=\u0020F.col("status")\u0020==\u0020ACCEPTED
+\u0020\u0020\u0020\u0020stored\u0020=\u0020fallback.agg(_outline(F.count("*"))).scalar()
+\u0020\u0020\u0020\u0020return\u0020files.withColumn("dataset",\u0020F.when(valid,\u0020F.col("own")).otherwise(stored)).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"upload_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(valid,\u0020"file").otherwise("fallback").alias("source"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"dataset.*",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_name",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"reason",
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_outline(rows:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.alias("row_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total_revenue().alias("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("order_date").alias("first_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("order_date").alias("last_date"),
+\u0020\u0020\u0020\u0020)

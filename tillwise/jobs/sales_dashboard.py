@@ -1,89 +1,89 @@
-"""Recompute every panel of the sales dashboard for one selection of filters."""
+"""Recompute\u0020every\u0020panel\u0020of\u0020the\u0020sales\u0020dashboard\u0020for\u0020one\u0020selection\u0020of\u0020filters."""
 
-from collections.abc import Mapping
-from dataclasses import replace
+from\u0020collections.abc\u0020import\u0020Mapping
+from\u0020dataclasses\u0020import\u0020replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import require_columns
-from tillwise.operators import sales
-from tillwise.operators.customers import rfm_with_segment
-from tillwise.operators.joins import stack_tables
-from tillwise.operators.selection import Selection
-from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.tables import ORDER_COLUMNS
+from\u0020tillwise.functions.columns\u0020import\u0020require_columns
+from\u0020tillwise.operators\u0020import\u0020sales
+from\u0020tillwise.operators.customers\u0020import\u0020rfm_with_segment
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.operators.selection\u0020import\u0020Selection
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
 
-NO_DATA = "No data"
+NO_DATA\u0020=\u0020"No\u0020data"
 
-# How each panel maps onto one common table: its keys, revenue, count and further measure.
-_LAYOUT = {
-    "trend": (["order_date"], "revenue", "orders", "ma7"),
-    "totals": ([], "revenue", "orders", "avg_order_value"),
-    "top_products": (sales.PRODUCT, "revenue", "quantity", "NULL"),
-    "segments": (sales.HIERARCHY, "revenue", "unique_customers", "NULL"),
-    "rfm": (["customer_id"], "monetary", "frequency", "recency"),
+#\u0020How\u0020each\u0020panel\u0020maps\u0020onto\u0020one\u0020common\u0020table:\u0020its\u0020keys,\u0020revenue,\u0020count\u0020and\u0020further\u0020measure.
+_LAYOUT\u0020=\u0020{
+\u0020\u0020\u0020\u0020"trend":\u0020(["order_date"],\u0020"revenue",\u0020"orders",\u0020"ma7"),
+\u0020\u0020\u0020\u0020"totals":\u0020([],\u0020"revenue",\u0020"orders",\u0020"avg_order_value"),
+\u0020\u0020\u0020\u0020"top_products":\u0020(sales.PRODUCT,\u0020"revenue",\u0020"quantity",\u0020"NULL"),
+\u0020\u0020\u0020\u0020"segments":\u0020(sales.HIERARCHY,\u0020"revenue",\u0020"unique_customers",\u0020"NULL"),
+\u0020\u0020\u0020\u0020"rfm":\u0020(["customer_id"],\u0020"monetary",\u0020"frequency",\u0020"recency"),
 }
-PANELS = tuple(_LAYOUT)
+PANELS\u0020=\u0020tuple(_LAYOUT)
 
 
-def run(
-    lines: DataFrame,
-    output_dir: str,
-    selection: Selection = Selection(),
-    top: int = sales.TOP_PRODUCTS,
-) -> Version:
-    """Write the five panels, a ``panel_status`` for each, and the unfiltered filter choices."""
-    tables = panels(lines, selection, top) | sales.filter_choices(lines)
-    with OutputFolder(lines.sparkSession, output_dir).new_version() as version:
-        version.write_all(tables)
-        version.write("panel_status", panel_status({name: version.read(name) for name in PANELS}))
-    return version
+def\u0020run(
+\u0020\u0020\u0020\u0020lines:\u0020DataFrame,
+\u0020\u0020\u0020\u0020output_dir:\u0020str,
+\u0020\u0020\u0020\u0020selection:\u0020Selection\u0020=\u0020Selection(),
+\u0020\u0020\u0020\u0020top:\u0020int\u0020=\u0020sales.TOP_PRODUCTS,
+)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020five\u0020panels,\u0020a\u0020``panel_status``\u0020for\u0020each,\u0020and\u0020the\u0020unfiltered\u0020filter\u0020choices."""
+\u0020\u0020\u0020\u0020tables\u0020=\u0020panels(lines,\u0020selection,\u0020top)\u0020|\u0020sales.filter_choices(lines)
+\u0020\u0020\u0020\u0020with\u0020OutputFolder(lines.sparkSession,\u0020output_dir).new_version()\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(tables)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write("panel_status",\u0020panel_status({name:\u0020version.read(name)\u0020for\u0020name\u0020in\u0020PANELS}))
+\u0020\u0020\u0020\u0020return\u0020version
 
 
-def panels(
-    lines: DataFrame, selection: Selection = Selection(), top: int = sales.TOP_PRODUCTS
-) -> dict[str, DataFrame]:
-    """The panels by name.
+def\u0020panels(
+\u0020\u0020\u0020\u0020lines:\u0020DataFrame,\u0020selection:\u0020Selection\u0020=\u0020Selection(),\u0020top:\u0020int\u0020=\u0020sales.TOP_PRODUCTS
+)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020"""The\u0020panels\u0020by\u0020name.
 
-    The product ranking and the customers ignore the product filter, and the segment chart ignores
-    the segment filter, because each is there to compare across what that filter would remove.
-    """
-    require_columns(lines, ORDER_COLUMNS)
-    selected = selection.apply(lines)
-    any_product = replace(selection, products=None).apply(lines)
-    any_segment = replace(selection, segment=None).apply(lines)
-    return {
-        "trend": sales.trend(selected),
-        "totals": sales.kpis(selected),
-        "top_products": sales.top_products(any_product, top),
-        "segments": sales.segment_breakdown(any_segment),
-        "rfm": rfm_with_segment(any_product),
-    }
+\u0020\u0020\u0020\u0020The\u0020product\u0020ranking\u0020and\u0020the\u0020customers\u0020ignore\u0020the\u0020product\u0020filter,\u0020and\u0020the\u0020segment\u0020chart\u0020ignores
+\u0020\u0020\u0020\u0020the\u0020segment\u0020filter,\u0020because\u0020each\u0020is\u0020there\u0020to\u0020compare\u0020across\u0020what\u0020that\u0020filter\u0020would\u0020remove.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020require_columns(lines,\u0020ORDER_COLUMNS)
+\u0020\u0020\u0020\u0020selected\u0020=\u0020selection.apply(lines)
+\u0020\u0020\u0020\u0020any_product\u0020=\u0020replace(selection,\u0020products=None).apply(lines)
+\u0020\u0020\u0020\u0020any_segment\u0020=\u0020replace(selection,\u0020segment=None).apply(lines)
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"trend":\u0020sales.trend(selected),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"totals":\u0020sales.kpis(selected),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"top_products":\u0020sales.top_products(any_product,\u0020top),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"segments":\u0020sales.segment_breakdown(any_segment),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rfm":\u0020rfm_with_segment(any_product),
+\u0020\u0020\u0020\u0020}
 
 
-def panel_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The panels as one table, with up to three text keys, ``revenue``, ``n`` and ``measure``."""
-    parts = []
-    for panel, (keys, revenue, count, measure) in _LAYOUT.items():
-        texts = [f"string({key})" for key in keys] + ["''"] * (3 - len(keys))
-        parts.append(
-            tables[panel].selectExpr(
-                f"'{panel}' AS panel",
-                *(f"{text} AS key{number}" for number, text in enumerate(texts, start=1)),
-                f"{revenue} AS revenue",
-                f"{count} AS n",
-                f"double({measure}) AS measure",
-            )
-        )
-    return stack_tables(parts)
+def\u0020panel_rows(tables:\u0020Mapping[str,\u0020DataFrame])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020panels\u0020as\u0020one\u0020table,\u0020with\u0020up\u0020to\u0020three\u0020text\u0020keys,\u0020``revenue``,\u0020``n``\u0020and\u0020``measure``."""
+\u0020\u0020\u0020\u0020parts\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020panel,\u0020(keys,\u0020revenue,\u0020count,\u0020measure)\u0020in\u0020_LAYOUT.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts\u0020=\u0020[f"string({key})"\u0020for\u0020key\u0020in\u0020keys]\u0020+\u0020["''"]\u0020*\u0020(3\u0020-\u0020len(keys))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parts.append(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables[panel].selectExpr(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"'{panel}'\u0020AS\u0020panel",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(f"{text}\u0020AS\u0020key{number}"\u0020for\u0020number,\u0020text\u0020in\u0020enumerate(texts,\u0020start=1)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{revenue}\u0020AS\u0020revenue",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{count}\u0020AS\u0020n",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"double({measure})\u0020AS\u0020measure",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020stack_tables(parts)
 
 
-def panel_status(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each chart's number of rows, and the message to show in its place if there are none."""
-    message = F.when(F.count("*") == 0, NO_DATA).alias("message")
-    return stack_tables(
-        table.agg(F.lit(panel).alias("panel"), F.count("*").alias("row_count"), message)
-        for panel, table in tables.items()
-        if panel != "totals"
-    )
+def\u0020panel_status(tables:\u0020Mapping[str,\u0020DataFrame])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020chart's\u0020number\u0020of\u0020rows,\u0020and\u0020the\u0020message\u0020to\u0020show\u0020in\u0020its\u0020place\u0020if\u0020there\u0020are\u0020none."""
+\u0020\u0020\u0020\u0020message\u0020=\u0020F.when(F.count("*")\u0020==\u00200,\u0020NO_DATA).alias("message")
+\u0020\u0020\u0020\u0020return\u0020stack_tables(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.agg(F.lit(panel).alias("panel"),\u0020F.count("*").alias("row_count"),\u0020message)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020panel,\u0020table\u0020in\u0020tables.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020panel\u0020!=\u0020"totals"
+\u0020\u0020\u0020\u0020)

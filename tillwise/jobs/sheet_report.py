@@ -1,36 +1,36 @@
-"""Report total sales and the best-selling product from a folder of shop sheets."""
+"""Report\u0020total\u0020sales\u0020and\u0020the\u0020best-selling\u0020product\u0020from\u0020a\u0020folder\u0020of\u0020shop\u0020sheets."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.money import line_cents
-from tillwise.functions.numbers import sum_or_zero
-from tillwise.operators.profiling import preview, profile
-from tillwise.operators.sales import best_line
-from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.sheets import RECORD_ORDER, SHEET_COLUMNS, sheet_records
+from\u0020tillwise.functions.money\u0020import\u0020line_cents
+from\u0020tillwise.functions.numbers\u0020import\u0020sum_or_zero
+from\u0020tillwise.operators.profiling\u0020import\u0020preview,\u0020profile
+from\u0020tillwise.operators.sales\u0020import\u0020best_line
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+from\u0020tillwise.sources.sheets\u0020import\u0020RECORD_ORDER,\u0020SHEET_COLUMNS,\u0020sheet_records
 
 
-def run(sheets: DataFrame, output_dir: str) -> Version:
-    """Write the ``records`` with their sales, the ``first_records``, ``columns`` and ``summary``."""
-    with OutputFolder(sheets.sparkSession, output_dir).new_version() as version:
-        records = version.write("records", sheet_records(sheets))
-        version.write_all(
-            {
-                "first_records": preview(records, RECORD_ORDER),
-                "columns": profile(records.select(*SHEET_COLUMNS)),
-                "summary": summary(records),
-            }
-        )
-    return version
+def\u0020run(sheets:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020``records``\u0020with\u0020their\u0020sales,\u0020the\u0020``first_records``,\u0020``columns``\u0020and\u0020``summary``."""
+\u0020\u0020\u0020\u0020with\u0020OutputFolder(sheets.sparkSession,\u0020output_dir).new_version()\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020records\u0020=\u0020version.write("records",\u0020sheet_records(sheets))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"first_records":\u0020preview(records,\u0020RECORD_ORDER),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"columns":\u0020profile(records.select(*SHEET_COLUMNS)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"summary":\u0020summary(records),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020version
 
 
-def summary(records: DataFrame) -> DataFrame:
-    """One row of totals. The best product is that of the largest single record."""
-    return records.agg(
-        F.count("*").alias("records"),
-        F.count("sales").alias("priced_records"),
-        (sum_or_zero(line_cents("units_sold", "price")) / 100).alias("total_sales"),
-        best_line("sales", "product", RECORD_ORDER).alias("best_product"),
-        F.max("sales").alias("best_line_sales"),
-    )
+def\u0020summary(records:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020of\u0020totals.\u0020The\u0020best\u0020product\u0020is\u0020that\u0020of\u0020the\u0020largest\u0020single\u0020record."""
+\u0020\u0020\u0020\u0020return\u0020records.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("*").alias("records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("sales").alias("priced_records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sum_or_zero(line_cents("units_sold",\u0020"price"))\u0020/\u0020100).alias("total_sales"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020best_line("sales",\u0020"product",\u0020RECORD_ORDER).alias("best_product"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("sales").alias("best_line_sales"),
+\u0020\u0020\u0020\u0020)

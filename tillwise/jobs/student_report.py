@@ -1,26 +1,26 @@
-"""Summarise student scores and study hours."""
+"""Summarise\u0020student\u0020scores\u0020and\u0020study\u0020hours."""
 
-from pyspark.sql import DataFrame
+from\u0020pyspark.sql\u0020import\u0020DataFrame
 
-from tillwise.operators.profiling import preview
-from tillwise.operators.summary import column_means, describe
-from tillwise.sources.outputs import OutputFolder, Version
+from\u0020tillwise.operators.profiling\u0020import\u0020preview
+from\u0020tillwise.operators.summary\u0020import\u0020column_means,\u0020describe
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
 
-SUBJECTS = ("math_score", "science_score")
+SUBJECTS\u0020=\u0020("math_score",\u0020"science_score")
 
 
-def run(students: DataFrame, output_dir: str) -> Version:
-    """Write the ``summary``, the ``first_students``, the ``subject_means`` and ``study_points``."""
-    return OutputFolder(students.sparkSession, output_dir).publish(
-        {
-            "summary": describe(students),
-            "first_students": preview(students, ["student_id"]),
-            "subject_means": column_means(students, SUBJECTS),
-            "study_points": study_points(students),
-        }
-    )
+def\u0020run(students:\u0020DataFrame,\u0020output_dir:\u0020str)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020``summary``,\u0020the\u0020``first_students``,\u0020the\u0020``subject_means``\u0020and\u0020``study_points``."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(students.sparkSession,\u0020output_dir).publish(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"summary":\u0020describe(students),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"first_students":\u0020preview(students,\u0020["student_id"]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"subject_means":\u0020column_means(students,\u0020SUBJECTS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"study_points":\u0020study_points(students),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
 
 
-def study_points(students: DataFrame) -> DataFrame:
-    """The series behind the chart of math score against study hours."""
-    return students.select("student_id", "study_hours", "math_score")
+def\u0020study_points(students:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020series\u0020behind\u0020the\u0020chart\u0020of\u0020math\u0020score\u0020against\u0020study\u0020hours."""
+\u0020\u0020\u0020\u0020return\u0020students.select("student_id",\u0020"study_hours",\u0020"math_score")

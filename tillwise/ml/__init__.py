@@ -1 +1 @@
-"""Feature preparation, random forests and the calibrated churn model, built on MLlib."""
+"""Feature\u0020preparation,\u0020random\u0020forests\u0020and\u0020the\u0020calibrated\u0020churn\u0020model,\u0020built\u0020on\u0020MLlib."""

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames: the building blocks of every report and job."""
+"""Functions\u0020from\u0020DataFrames\u0020to\u0020DataFrames:\u0020the\u0020building\u0020blocks\u0020of\u0020every\u0020report\u0020and\u0020job."""

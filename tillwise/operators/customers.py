@@ -1,116 +1,116 @@
-"""Recency, frequency and monetary value (RFM) of the customers on order lines.
+"""Recency,\u0020frequency\u0020and\u0020monetary\u0020value\u0020(RFM)\u0020of\u0020the\u0020customers\u0020on\u0020order\u0020lines.
 
-A customer's lines are never gathered: each figure is an aggregate that tasks compute in part.
+A\u0020customer's\u0020lines\u0020are\u0020never\u0020gathered:\u0020each\u0020figure\u0020is\u0020an\u0020aggregate\u0020that\u0020tasks\u0020compute\u0020in\u0020part.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import with_known
-from tillwise.functions.dates import moment, whole_days
-from tillwise.functions.money import from_cents, line_cents, total_revenue
-
-
-def recency_in(rows: DataFrame, date_column: str) -> Column:
-    """Whole days from ``last_order`` to the day after the latest date in ``rows``; at least 1."""
-    return whole_days("last_order", rows.agg(F.max(date_column)).scalar()) + 1
-
-
-def rfm(lines: DataFrame, as_of: str | date | None = None) -> DataFrame:
-    """Each customer's days since their last order, distinct orders and revenue.
-
-    Days count up to ``as_of``, by default 24 hours after the latest date on any of the lines.
-    """
-    if as_of is None:
-        recency = recency_in(lines, "order_date")
-    else:
-        recency = whole_days("last_order", moment(as_of))
-    return (
-        with_known(lines, "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_order"),
-            F.count_distinct("order_id").alias("frequency"),
-            total_revenue().alias("monetary"),
-        )
-        .select("customer_id", recency.alias("recency"), "frequency", "monetary")
-    )
-
-
-def dominant_value(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Each key's most frequent non-null value, the smallest among ties; null if it has none."""
-    counts = with_known(rows, key).groupBy(key, column).count()
-    return counts.groupBy(key).agg(_most_counted(column))
-
-
-def rfm_with_segment(lines: DataFrame) -> DataFrame:
-    """``rfm`` with each customer's most frequent segment."""
-    return rfm(lines).join(dominant_value(lines, "customer_id", "segment"), "customer_id", "left")
-
-
-def customer_values(lines: DataFrame) -> DataFrame:
-    """Each customer's most frequent segment and ``monetary`` value, from a single scan."""
-    return (
-        with_known(lines, "customer_id")
-        .groupBy("customer_id", "segment")
-        .agg(F.count("*").alias("count"), F.sum(line_cents()).alias("cents"))
-        .groupBy("customer_id")
-        .agg(_most_counted("segment"), total_revenue("cents").alias("monetary"))
-    )
-
-
-def _most_counted(column: str) -> Column:
-    rank = F.when(F.isnotnull(column), F.struct(F.negative("count"), column))
-    return F.min_by(column, rank).alias(column)
-
-
-def rfm_history(lines: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """``rfm`` as of each date's midnight, over the lines dated strictly before it.
-
-    Every line and order is booked once, into the first period that sees it, and the periods are
-    then accumulated. More dates therefore add output rows, but no work per line.
-    """
-    dates = sorted(set(dates))
-    calendar = F.lit(dates)
-    day = F.to_date("order_date")
-    period = sum(((day >= earlier).cast("int") for earlier in dates[:-1]), F.lit(0))
-    dated = (
-        with_known(lines, "customer_id")
-        .where(F.col("order_date") < moment(dates[-1]))
-        .withColumn("period", period)
-    )
-    sales = dated.select("customer_id", "period", "order_date", line_cents().alias("cents"))
-    orders = dated.groupBy("customer_id", "order_id").agg(F.min("period").alias("period"))
-    booked = (
-        sales.unionByName(orders, allowMissingColumns=True)
-        .groupBy("customer_id", "period")
-        .agg(
-            F.max("order_date").alias("last_order"),
-            F.count("order_id").alias("new_orders"),
-            F.sum("cents").alias("cents"),
-        )
-    )
-    so_far = Window.partitionBy("customer_id").orderBy("period")
-    next_booking = F.lead("period", 1, len(dates)).over(so_far)
-    standing = booked.select(
-        "customer_id",
-        F.max("last_order").over(so_far).alias("last_order"),
-        F.sum("new_orders").over(so_far).alias("frequency"),
-        from_cents(F.sum("cents").over(so_far)).alias("monetary"),
-        F.slice(calendar, F.col("period") + 1, next_booking - F.col("period")).alias("holds_on"),
-    ).withColumn("as_of", F.explode("holds_on"))
-    recency = whole_days("last_order", F.col("as_of").cast("timestamp_ntz"))
-    return standing.select(
-        "as_of", "customer_id", recency.alias("recency"), "frequency", "monetary"
-    )
-
-
-def lapse_labels(lines: DataFrame, cutoff: str | date) -> DataFrame:
-    """``rfm`` before the cutoff, with ``label`` 1 for the customers who never ordered again."""
-    earlier = F.col("order_date") < moment(cutoff)
-    returned = lines.where(~earlier).select("customer_id").distinct().withColumn("label", F.lit(0))
-    customers = rfm(lines.where(earlier), as_of=cutoff)
-    return customers.join(returned, "customer_id", "left").fillna({"label": 1})
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020datetime\u0020import\u0020date
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.dates\u0020import\u0020moment,\u0020whole_days
+from\u0020tillwise.functions.money\u0020import\u0020from_cents,\u0020line_cents,\u0020total_revenue
+
+
+def\u0020recency_in(rows:\u0020DataFrame,\u0020date_column:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Whole\u0020days\u0020from\u0020``last_order``\u0020to\u0020the\u0020day\u0020after\u0020the\u0020latest\u0020date\u0020in\u0020``rows``;\u0020at\u0020least\u00201."""
+\u0020\u0020\u0020\u0020return\u0020whole_days("last_order",\u0020rows.agg(F.max(date_column)).scalar())\u0020+\u00201
+
+
+def\u0020rfm(lines:\u0020DataFrame,\u0020as_of:\u0020str\u0020|\u0020date\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer's\u0020days\u0020since\u0020their\u0020last\u0020order,\u0020distinct\u0020orders\u0020and\u0020revenue.
+
+\u0020\u0020\u0020\u0020Days\u0020count\u0020up\u0020to\u0020``as_of``,\u0020by\u0020default\u002024\u0020hours\u0020after\u0020the\u0020latest\u0020date\u0020on\u0020any\u0020of\u0020the\u0020lines.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020if\u0020as_of\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020recency\u0020=\u0020recency_in(lines,\u0020"order_date")
+\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020recency\u0020=\u0020whole_days("last_order",\u0020moment(as_of))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(lines,\u0020"customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("order_date").alias("last_order"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_distinct("order_id").alias("frequency"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total_revenue().alias("monetary"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("customer_id",\u0020recency.alias("recency"),\u0020"frequency",\u0020"monetary")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020dominant_value(rows:\u0020DataFrame,\u0020key:\u0020str,\u0020column:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020key's\u0020most\u0020frequent\u0020non-null\u0020value,\u0020the\u0020smallest\u0020among\u0020ties;\u0020null\u0020if\u0020it\u0020has\u0020none."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020with_known(rows,\u0020key).groupBy(key,\u0020column).count()
+\u0020\u0020\u0020\u0020return\u0020counts.groupBy(key).agg(_most_counted(column))
+
+
+def\u0020rfm_with_segment(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``rfm``\u0020with\u0020each\u0020customer's\u0020most\u0020frequent\u0020segment."""
+\u0020\u0020\u0020\u0020return\u0020rfm(lines).join(dominant_value(lines,\u0020"customer_id",\u0020"segment"),\u0020"customer_id",\u0020"left")
+
+
+def\u0020customer_values(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer's\u0020most\u0020frequent\u0020segment\u0020and\u0020``monetary``\u0020value,\u0020from\u0020a\u0020single\u0020scan."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(lines,\u0020"customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id",\u0020"segment")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("count"),\u0020F.sum(line_cents()).alias("cents"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(_most_counted("segment"),\u0020total_revenue("cents").alias("monetary"))
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_most_counted(column:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020rank\u0020=\u0020F.when(F.isnotnull(column),\u0020F.struct(F.negative("count"),\u0020column))
+\u0020\u0020\u0020\u0020return\u0020F.min_by(column,\u0020rank).alias(column)
+
+
+def\u0020rfm_history(lines:\u0020DataFrame,\u0020dates:\u0020Sequence[date])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``rfm``\u0020as\u0020of\u0020each\u0020date's\u0020midnight,\u0020over\u0020the\u0020lines\u0020dated\u0020strictly\u0020before\u0020it.
+
+\u0020\u0020\u0020\u0020Every\u0020line\u0020and\u0020order\u0020is\u0020booked\u0020once,\u0020into\u0020the\u0020first\u0020period\u0020that\u0020sees\u0020it,\u0020and\u0020the\u0020periods\u0020are
+\u0020\u0020\u0020\u0020then\u0020accumulated.\u0020More\u0020dates\u0020therefore\u0020add\u0020output\u0020rows,\u0020but\u0020no\u0020work\u0020per\u0020line.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020dates\u0020=\u0020sorted(set(dates))
+\u0020\u0020\u0020\u0020calendar\u0020=\u0020F.lit(dates)
+\u0020\u0020\u0020\u0020day\u0020=\u0020F.to_date("order_date")
+\u0020\u0020\u0020\u0020period\u0020=\u0020sum(((day\u0020>=\u0020earlier).cast("int")\u0020for\u0020earlier\u0020in\u0020dates[:-1]),\u0020F.lit(0))
+\u0020\u0020\u0020\u0020dated\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(lines,\u0020"customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("order_date")\u0020<\u0020moment(dates[-1]))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("period",\u0020period)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020sales\u0020=\u0020dated.select("customer_id",\u0020"period",\u0020"order_date",\u0020line_cents().alias("cents"))
+\u0020\u0020\u0020\u0020orders\u0020=\u0020dated.groupBy("customer_id",\u0020"order_id").agg(F.min("period").alias("period"))
+\u0020\u0020\u0020\u0020booked\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sales.unionByName(orders,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id",\u0020"period")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("order_date").alias("last_order"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("order_id").alias("new_orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("cents").alias("cents"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020Window.partitionBy("customer_id").orderBy("period")
+\u0020\u0020\u0020\u0020next_booking\u0020=\u0020F.lead("period",\u00201,\u0020len(dates)).over(so_far)
+\u0020\u0020\u0020\u0020standing\u0020=\u0020booked.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("last_order").over(so_far).alias("last_order"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("new_orders").over(so_far).alias("frequency"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020from_cents(F.sum("cents").over(so_far)).alias("monetary"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.slice(calendar,\u0020F.col("period")\u0020+\u00201,\u0020next_booking\u0020-\u0020F.col("period")).alias("holds_on"),
+\u0020\u0020\u0020\u0020).withColumn("as_of",\u0020F.explode("holds_on"))
+\u0020\u0020\u0020\u0020recency\u0020=\u0020whole_days("last_order",\u0020F.col("as_of").cast("timestamp_ntz"))
+\u0020\u0020\u0020\u0020return\u0020standing.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"as_of",\u0020"customer_id",\u0020recency.alias("recency"),\u0020"frequency",\u0020"monetary"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020lapse_labels(lines:\u0020DataFrame,\u0020cutoff:\u0020str\u0020|\u0020date)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``rfm``\u0020before\u0020the\u0020cutoff,\u0020with\u0020``label``\u00201\u0020for\u0020the\u0020customers\u0020who\u0020never\u0020ordered\u0020again."""
+\u0020\u0020\u0020\u0020earlier\u0020=\u0020F.col("order_date")\u0020<\u0020moment(cutoff)
+\u0020\u0020\u0020\u0020returned\u0020=\u0020lines.where(~earlier).select("customer_id").distinct().withColumn("label",\u0020F.lit(0))
+\u0020\u0020\u0020\u0020customers\u0020=\u0020rfm(lines.where(earlier),\u0020as_of=cutoff)
+\u0020\u0020\u0020\u0020return\u0020customers.join(returned,\u0020"customer_id",\u0020"left").fillna({"label":\u00201})

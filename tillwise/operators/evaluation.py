@@ -1,215 +1,215 @@
-"""How well scores predict a binary outcome, and what acting on them would earn.
+"""How\u0020well\u0020scores\u0020predict\u0020a\u0020binary\u0020outcome,\u0020and\u0020what\u0020acting\u0020on\u0020them\u0020would\u0020earn.
 
-The operators take ``label`` (0 or 1) and ``score`` columns, as ``outcomes`` makes them, and treat
-each group of ``by`` as a model of its own. Group keys must not be null.
+The\u0020operators\u0020take\u0020``label``\u0020(0\u0020or\u00201)\u0020and\u0020``score``\u0020columns,\u0020as\u0020``outcomes``\u0020makes\u0020them,\u0020and\u0020treat
+each\u0020group\u0020of\u0020``by``\u0020as\u0020a\u0020model\u0020of\u0020its\u0020own.\u0020Group\u0020keys\u0020must\u0020not\u0020be\u0020null.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020dataclasses\u0020import\u0020dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import ColumnOrName
-from tillwise.functions.numbers import nan_to_null
-from tillwise.operators.ordering import range_slices, with_running_totals
-from tillwise.operators.summary import for_sketching
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.operators.ordering\u0020import\u0020range_slices,\u0020with_running_totals
+from\u0020tillwise.operators.summary\u0020import\u0020for_sketching
 
-DECISION_THRESHOLD = 0.5
+DECISION_THRESHOLD\u0020=\u00200.5
 
-# Each class is reduced to this many quantiles, each misplaced by at most half their spacing.
-_AUC_QUANTILES = 1_000
+#\u0020Each\u0020class\u0020is\u0020reduced\u0020to\u0020this\u0020many\u0020quantiles,\u0020each\u0020misplaced\u0020by\u0020at\u0020most\u0020half\u0020their\u0020spacing.
+_AUC_QUANTILES\u0020=\u00201_000
 
 
 @dataclass(frozen=True)
-class Campaign:
-    """The economics of a retention campaign: what a contact costs and a kept churner brings."""
+class\u0020Campaign:
+\u0020\u0020\u0020\u0020"""The\u0020economics\u0020of\u0020a\u0020retention\u0020campaign:\u0020what\u0020a\u0020contact\u0020costs\u0020and\u0020a\u0020kept\u0020churner\u0020brings."""
 
-    cost: float = 50
-    gain: float = 500
+\u0020\u0020\u0020\u0020cost:\u0020float\u0020=\u002050
+\u0020\u0020\u0020\u0020gain:\u0020float\u0020=\u0020500
 
-    def __post_init__(self) -> None:
-        if self.cost < 0 or self.gain <= 0:
-            raise ValueError("the cost must not be negative and the gain must be positive")
+\u0020\u0020\u0020\u0020def\u0020__post_init__(self)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020self.cost\u0020<\u00200\u0020or\u0020self.gain\u0020<=\u00200:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError("the\u0020cost\u0020must\u0020not\u0020be\u0020negative\u0020and\u0020the\u0020gain\u0020must\u0020be\u0020positive")
 
-    @property
-    def threshold(self) -> float:
-        """The churn probability from which a contact pays for itself."""
-        return self.cost / self.gain
-
-    def contact(self, score: ColumnOrName = "score") -> Column:
-        """1 where the score reaches the threshold, else 0; null without a score."""
-        return (nan_to_null(score) >= self.threshold).cast("int")
-
-
-def predicted_class(score: ColumnOrName = "score") -> Column:
-    """1 where the score is strictly above one half, else 0; null without a score."""
-    return (nan_to_null(score) > DECISION_THRESHOLD).cast("int")
-
-
-def outcomes(df: DataFrame, label: str, score: str) -> DataFrame:
-    """The rows with a label of 0 or 1 and a real score, as the columns ``label`` and ``score``."""
-    usable = df.where(F.col(label).isin(0, 1) & F.isnotnull(score) & ~F.isnan(score))
-    return usable.withColumns({"label": F.col(label).cast("int"), "score": F.col(score)})
+\u0020\u0020\u0020\u0020@property
+\u0020\u0020\u0020\u0020def\u0020threshold(self)\u0020->\u0020float:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020churn\u0020probability\u0020from\u0020which\u0020a\u0020contact\u0020pays\u0020for\u0020itself."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.cost\u0020/\u0020self.gain
+
+\u0020\u0020\u0020\u0020def\u0020contact(self,\u0020score:\u0020ColumnOrName\u0020=\u0020"score")\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""1\u0020where\u0020the\u0020score\u0020reaches\u0020the\u0020threshold,\u0020else\u00200;\u0020null\u0020without\u0020a\u0020score."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(nan_to_null(score)\u0020>=\u0020self.threshold).cast("int")
+
+
+def\u0020predicted_class(score:\u0020ColumnOrName\u0020=\u0020"score")\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""1\u0020where\u0020the\u0020score\u0020is\u0020strictly\u0020above\u0020one\u0020half,\u0020else\u00200;\u0020null\u0020without\u0020a\u0020score."""
+\u0020\u0020\u0020\u0020return\u0020(nan_to_null(score)\u0020>\u0020DECISION_THRESHOLD).cast("int")
+
+
+def\u0020outcomes(df:\u0020DataFrame,\u0020label:\u0020str,\u0020score:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020with\u0020a\u0020label\u0020of\u00200\u0020or\u00201\u0020and\u0020a\u0020real\u0020score,\u0020as\u0020the\u0020columns\u0020``label``\u0020and\u0020``score``."""
+\u0020\u0020\u0020\u0020usable\u0020=\u0020df.where(F.col(label).isin(0,\u00201)\u0020&\u0020F.isnotnull(score)\u0020&\u0020~F.isnan(score))
+\u0020\u0020\u0020\u0020return\u0020usable.withColumns({"label":\u0020F.col(label).cast("int"),\u0020"score":\u0020F.col(score)})
 
 
-def confusion_counts(scored: DataFrame, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
-    """The true and false positives and negatives (``tp``, ``fp``, ``fn``, ``tn``) per group."""
-    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-    counts = (
-        F.expr(f"count_if(label = {actual} AND _predicted = {guess}) AS {name}")
-        for name, (actual, guess) in cells.items()
-    )
-    return scored.withColumn("_predicted", predicted).groupBy(*by).agg(*counts)
-
-
-def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts as four rows of ``actual``, ``predicted`` and ``n``."""
-    cells = "stack(4, 0, 0, tn, 0, 1, fp, 1, 0, fn, 1, 1, tp) AS (actual, predicted, n)"
-    return counts.select(*by, F.expr(cells))
-
-
-def with_metrics(counts: DataFrame) -> DataFrame:
-    """Add ``n``, ``accuracy`` and class 1's ``precision``, ``recall`` and ``f1`` to the counts."""
-    rows = "tp + fp + fn + tn"
-    measures = {"n": rows, "accuracy": _ratio("tp + tn", rows), **_class_measures("tp", "fp", "fn")}
-    return counts.withColumns({name: F.expr(formula) for name, formula in measures.items()})
-
-
-def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support per class, with accuracy and two kinds of average."""
-    stayed, left = _class_measures("tn", "fn", "fp"), _class_measures("tp", "fp", "fn")
-    negatives, positives, rows = "(tn + fp)", "(tp + fn)", "(tp + fp + fn + tn)"
-    both = list(zip(stayed.values(), left.values()))
-    entries = {
-        "class_0": [*stayed.values(), negatives],
-        "class_1": [*left.values(), positives],
-        "accuracy": ["NULL", "NULL", _ratio("tp + tn", rows), rows],
-        "macro_avg": [*(f"({zero} + {one}) / 2" for zero, one in both), rows],
-        "weighted_avg": [
-            *(_ratio(f"{zero} * {negatives} + {one} * {positives}", rows) for zero, one in both),
-            rows,
-        ],
-    }
-    cells = ", ".join(f"'{entry}', {', '.join(values)}" for entry, values in entries.items())
-    report = f"stack({len(entries)}, {cells}) AS (entry, precision, recall, f1, support)"
-    return counts.select(*by, F.expr(report))
-
-
-def _class_measures(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
-    return {
-        "precision": _ratio(hits, f"{hits} + {false_alarms}"),
-        "recall": _ratio(hits, f"{hits} + {misses}"),
-        "f1": _ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-    }
-
-
-def _ratio(numerator: str, denominator: str) -> str:
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
-
-
-def _class_counts() -> list[Column]:
-    return [F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")]
-
-
-def _score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Both classes' counts at each distinct score, with running totals from the highest down."""
-    steps = scored.groupBy(*by, "score").agg(*_class_counts())
-    sliced = range_slices(steps, [F.desc("score")], by).withColumn("descent", F.negative("score"))
-    return with_running_totals(sliced, "descent", ["positives", "negatives"], by)
-
-
-def roc_curve(scored: DataFrame, by: Sequence[str] = (), drop_redundant: bool = True) -> DataFrame:
-    """The exact ROC curve: an origin with a null ``threshold``, then a point per distinct score.
-
-    An inner point is redundant if the curve leaves it by the same step by which it arrived.
-    """
-    points = _score_steps(scored, by)
-    highest = F.expr("running_positives + running_negatives = positives + negatives")
-    if drop_redundant:
-        straight_on = F.expr("positives <=> next_positives AND negatives <=> next_negatives")
-        points = points.where(highest | ~straight_on)
-    point = F.expr("struct(running_negatives AS fp, running_positives AS tp, score AS threshold)")
-    origin = F.expr("struct(0L AS fp, 0L AS tp, double(NULL) AS threshold)")
-    with_origin = F.when(highest, F.array(origin, point)).otherwise(F.array(point))
-    return points.select(*by, "total_negatives", "total_positives", F.inline(with_origin)).select(
-        *by,
-        F.col("fp").alias("false_positives"),
-        F.col("tp").alias("true_positives"),
-        "threshold",
-        F.try_divide("fp", "total_negatives").alias("fpr"),
-        F.try_divide("tp", "total_positives").alias("tpr"),
-    )
-
-
-def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact chance that a positive outscores a negative, ties counting half.
-
-    ``auc`` is null if a class is absent.
-    """
-    totals = (F.sum(name).alias(name) for name in ("positives", "negatives"))
-    return _score_steps(scored, by).groupBy(*by).agg(*totals, _area())
-
-
-def estimated_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``roc_auc`` to within 0.002, from one scan that shuffles only sketches.
-
-    Each class is stood in for by evenly spaced quantiles of its scores. Unlike fixed bins, these
-    keep the error bound however closely the scores crowd together.
-    """
-    spacing = F.expr(f"array({', '.join(_quantile_midpoints())})")
-    sketches = (
-        for_sketching(scored)
-        .groupBy(*by, "label")
-        .agg(*_class_counts(), F.percentile_approx("score", spacing, 2 * _AUC_QUANTILES).alias("q"))
-    )
-    steps = (
-        sketches.withColumn("score", F.explode("q"))
-        .groupBy(*by, "score")
-        .agg(*_class_counts(), F.max("positives").alias("p"), F.max("negatives").alias("n"))
-    )
-    descending = Window.partitionBy(*by).orderBy(F.desc("score"))
-    return (
-        steps.withColumn("running_positives", F.sum("positives").over(descending))
-        .groupBy(*by)
-        .agg(F.max("p").alias("positives"), F.max("n").alias("negatives"), _area())
-    )
-
-
-def _quantile_midpoints() -> list[str]:
-    return [f"{(index + 0.5) / _AUC_QUANTILES}D" for index in range(_AUC_QUANTILES)]
-
-
-def _area() -> Column:
-    won = "sum(negatives * (running_positives - positives / 2))"
-    return F.expr(f"try_divide({won}, double(sum(positives)) * sum(negatives)) AS auc")
-
-
-def threshold_metrics(scored: DataFrame, campaign: Campaign, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, precision, recall and F1 of the campaign's contact decision."""
-    metrics = with_metrics(confusion_counts(scored, campaign.contact(), by))
-    threshold = F.lit(campaign.threshold).alias("threshold")
-    return metrics.select(*by, threshold, "tp", "fp", "fn", "tn", "precision", "recall", "f1")
-
-
-def gain_curve(scored: DataFrame, campaign: Campaign, by: Sequence[str] = ()) -> DataFrame:
-    """What the campaign would have earned at each threshold from 0% to 100%, and the ``best`` one.
-
-    Rows are counted once, at the highest threshold that they reach, and then accumulated.
-    """
-    nearest = F.expr("int(rint(least(greatest(score, 0), 1) * 100))")
-    reached = nearest - (F.col("score") < nearest / 100).cast("int")
-    counted = scored.groupBy(*by, reached.alias("reached")).agg(*_class_counts())
-    curve = (
-        counted.withColumn("threshold_pct", F.expr("explode(sequence(0, 100))"))
-        .groupBy(*by, "threshold_pct")
-        .agg(
-            F.expr("sum(if(reached >= threshold_pct, positives + negatives, 0)) AS contacted"),
-            F.expr("sum(if(reached >= threshold_pct, positives, 0)) AS churners_reached"),
-        )
-    )
-    net_gain = F.col("churners_reached") * campaign.gain - F.col("contacted") * campaign.cost
-    ranking = Window.partitionBy(*by).orderBy(F.desc("net_gain"), "threshold_pct")
-    return curve.withColumn("net_gain", net_gain).withColumn(
-        "best", F.row_number().over(ranking) == 1
-    )
+def\u0020confusion_counts(scored:\u0020DataFrame,\u0020predicted:\u0020Column,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020true\u0020and\u0020false\u0020positives\u0020and\u0020negatives\u0020(``tp``,\u0020``fp``,\u0020``fn``,\u0020``tn``)\u0020per\u0020group."""
+\u0020\u0020\u0020\u0020cells\u0020=\u0020{"tp":\u0020(1,\u00201),\u0020"fp":\u0020(0,\u00201),\u0020"fn":\u0020(1,\u00200),\u0020"tn":\u0020(0,\u00200)}
+\u0020\u0020\u0020\u0020counts\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.expr(f"count_if(label\u0020=\u0020{actual}\u0020AND\u0020_predicted\u0020=\u0020{guess})\u0020AS\u0020{name}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020(actual,\u0020guess)\u0020in\u0020cells.items()
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020scored.withColumn("_predicted",\u0020predicted).groupBy(*by).agg(*counts)
+
+
+def\u0020confusion_matrix(counts:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Confusion\u0020counts\u0020as\u0020four\u0020rows\u0020of\u0020``actual``,\u0020``predicted``\u0020and\u0020``n``."""
+\u0020\u0020\u0020\u0020cells\u0020=\u0020"stack(4,\u00200,\u00200,\u0020tn,\u00200,\u00201,\u0020fp,\u00201,\u00200,\u0020fn,\u00201,\u00201,\u0020tp)\u0020AS\u0020(actual,\u0020predicted,\u0020n)"
+\u0020\u0020\u0020\u0020return\u0020counts.select(*by,\u0020F.expr(cells))
+
+
+def\u0020with_metrics(counts:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``n``,\u0020``accuracy``\u0020and\u0020class\u00201's\u0020``precision``,\u0020``recall``\u0020and\u0020``f1``\u0020to\u0020the\u0020counts."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020"tp\u0020+\u0020fp\u0020+\u0020fn\u0020+\u0020tn"
+\u0020\u0020\u0020\u0020measures\u0020=\u0020{"n":\u0020rows,\u0020"accuracy":\u0020_ratio("tp\u0020+\u0020tn",\u0020rows),\u0020**_class_measures("tp",\u0020"fp",\u0020"fn")}
+\u0020\u0020\u0020\u0020return\u0020counts.withColumns({name:\u0020F.expr(formula)\u0020for\u0020name,\u0020formula\u0020in\u0020measures.items()})
+
+
+def\u0020classification_report(counts:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Precision,\u0020recall,\u0020F1\u0020and\u0020support\u0020per\u0020class,\u0020with\u0020accuracy\u0020and\u0020two\u0020kinds\u0020of\u0020average."""
+\u0020\u0020\u0020\u0020stayed,\u0020left\u0020=\u0020_class_measures("tn",\u0020"fn",\u0020"fp"),\u0020_class_measures("tp",\u0020"fp",\u0020"fn")
+\u0020\u0020\u0020\u0020negatives,\u0020positives,\u0020rows\u0020=\u0020"(tn\u0020+\u0020fp)",\u0020"(tp\u0020+\u0020fn)",\u0020"(tp\u0020+\u0020fp\u0020+\u0020fn\u0020+\u0020tn)"
+\u0020\u0020\u0020\u0020both\u0020=\u0020list(zip(stayed.values(),\u0020left.values()))
+\u0020\u0020\u0020\u0020entries\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"class_0":\u0020[*stayed.values(),\u0020negatives],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"class_1":\u0020[*left.values(),\u0020positives],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"accuracy":\u0020["NULL",\u0020"NULL",\u0020_ratio("tp\u0020+\u0020tn",\u0020rows),\u0020rows],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"macro_avg":\u0020[*(f"({zero}\u0020+\u0020{one})\u0020/\u00202"\u0020for\u0020zero,\u0020one\u0020in\u0020both),\u0020rows],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"weighted_avg":\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(_ratio(f"{zero}\u0020*\u0020{negatives}\u0020+\u0020{one}\u0020*\u0020{positives}",\u0020rows)\u0020for\u0020zero,\u0020one\u0020in\u0020both),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020cells\u0020=\u0020",\u0020".join(f"'{entry}',\u0020{',\u0020'.join(values)}"\u0020for\u0020entry,\u0020values\u0020in\u0020entries.items())
+\u0020\u0020\u0020\u0020report\u0020=\u0020f"stack({len(entries)},\u0020{cells})\u0020AS\u0020(entry,\u0020precision,\u0020recall,\u0020f1,\u0020support)"
+\u0020\u0020\u0020\u0020return\u0020counts.select(*by,\u0020F.expr(report))
+
+
+def\u0020_class_measures(hits:\u0020str,\u0020false_alarms:\u0020str,\u0020misses:\u0020str)\u0020->\u0020dict[str,\u0020str]:
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"precision":\u0020_ratio(hits,\u0020f"{hits}\u0020+\u0020{false_alarms}"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"recall":\u0020_ratio(hits,\u0020f"{hits}\u0020+\u0020{misses}"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"f1":\u0020_ratio(f"2\u0020*\u0020{hits}",\u0020f"2\u0020*\u0020{hits}\u0020+\u0020{false_alarms}\u0020+\u0020{misses}"),
+\u0020\u0020\u0020\u0020}
+
+
+def\u0020_ratio(numerator:\u0020str,\u0020denominator:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020f"coalesce(try_divide({numerator},\u0020{denominator}),\u00200D)"
+
+
+def\u0020_class_counts()\u0020->\u0020list[Column]:
+\u0020\u0020\u0020\u0020return\u0020[F.expr("count_if(label\u0020=\u00201)\u0020AS\u0020positives"),\u0020F.expr("count_if(label\u0020=\u00200)\u0020AS\u0020negatives")]
+
+
+def\u0020_score_steps(scored:\u0020DataFrame,\u0020by:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Both\u0020classes'\u0020counts\u0020at\u0020each\u0020distinct\u0020score,\u0020with\u0020running\u0020totals\u0020from\u0020the\u0020highest\u0020down."""
+\u0020\u0020\u0020\u0020steps\u0020=\u0020scored.groupBy(*by,\u0020"score").agg(*_class_counts())
+\u0020\u0020\u0020\u0020sliced\u0020=\u0020range_slices(steps,\u0020[F.desc("score")],\u0020by).withColumn("descent",\u0020F.negative("score"))
+\u0020\u0020\u0020\u0020return\u0020with_running_totals(sliced,\u0020"descent",\u0020["positives",\u0020"negatives"],\u0020by)
+
+
+def\u0020roc_curve(scored:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020(),\u0020drop_redundant:\u0020bool\u0020=\u0020True)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020ROC\u0020curve:\u0020an\u0020origin\u0020with\u0020a\u0020null\u0020``threshold``,\u0020then\u0020a\u0020point\u0020per\u0020distinct\u0020score.
+
+\u0020\u0020\u0020\u0020An\u0020inner\u0020point\u0020is\u0020redundant\u0020if\u0020the\u0020curve\u0020leaves\u0020it\u0020by\u0020the\u0020same\u0020step\u0020by\u0020which\u0020it\u0020arrived.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020points\u0020=\u0020_score_steps(scored,\u0020by)
+\u0020\u0020\u0020\u0020highest\u0020=\u0020F.expr("running_positives\u0020+\u0020running_negatives\u0020=\u0020positives\u0020+\u0020negatives")
+\u0020\u0020\u0020\u0020if\u0020drop_redundant:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020straight_on\u0020=\u0020F.expr("positives\u0020<=>\u0020next_positives\u0020AND\u0020negatives\u0020<=>\u0020next_negatives")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020points\u0020=\u0020points.where(highest\u0020|\u0020~straight_on)
+\u0020\u0020\u0020\u0020point\u0020=\u0020F.expr("struct(running_negatives\u0020AS\u0020fp,\u0020running_positives\u0020AS\u0020tp,\u0020score\u0020AS\u0020threshold)")
+\u0020\u0020\u0020\u0020origin\u0020=\u0020F.expr("struct(0L\u0020AS\u0020fp,\u00200L\u0020AS\u0020tp,\u0020double(NULL)\u0020AS\u0020threshold)")
+\u0020\u0020\u0020\u0020with_origin\u0020=\u0020F.when(highest,\u0020F.array(origin,\u0020point)).otherwise(F.array(point))
+\u0020\u0020\u0020\u0020return\u0020points.select(*by,\u0020"total_negatives",\u0020"total_positives",\u0020F.inline(with_origin)).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*by,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("fp").alias("false_positives"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("tp").alias("true_positives"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"threshold",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_divide("fp",\u0020"total_negatives").alias("fpr"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_divide("tp",\u0020"total_positives").alias("tpr"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020roc_auc(scored:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020chance\u0020that\u0020a\u0020positive\u0020outscores\u0020a\u0020negative,\u0020ties\u0020counting\u0020half.
+
+\u0020\u0020\u0020\u0020``auc``\u0020is\u0020null\u0020if\u0020a\u0020class\u0020is\u0020absent.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020(F.sum(name).alias(name)\u0020for\u0020name\u0020in\u0020("positives",\u0020"negatives"))
+\u0020\u0020\u0020\u0020return\u0020_score_steps(scored,\u0020by).groupBy(*by).agg(*totals,\u0020_area())
+
+
+def\u0020estimated_roc_auc(scored:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``roc_auc``\u0020to\u0020within\u00200.002,\u0020from\u0020one\u0020scan\u0020that\u0020shuffles\u0020only\u0020sketches.
+
+\u0020\u0020\u0020\u0020Each\u0020class\u0020is\u0020stood\u0020in\u0020for\u0020by\u0020evenly\u0020spaced\u0020quantiles\u0020of\u0020its\u0020scores.\u0020Unlike\u0020fixed\u0020bins,\u0020these
+\u0020\u0020\u0020\u0020keep\u0020the\u0020error\u0020bound\u0020however\u0020closely\u0020the\u0020scores\u0020crowd\u0020together.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020spacing\u0020=\u0020F.expr(f"array({',\u0020'.join(_quantile_midpoints())})")
+\u0020\u0020\u0020\u0020sketches\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for_sketching(scored)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by,\u0020"label")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(*_class_counts(),\u0020F.percentile_approx("score",\u0020spacing,\u00202\u0020*\u0020_AUC_QUANTILES).alias("q"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020steps\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sketches.withColumn("score",\u0020F.explode("q"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by,\u0020"score")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(*_class_counts(),\u0020F.max("positives").alias("p"),\u0020F.max("negatives").alias("n"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020descending\u0020=\u0020Window.partitionBy(*by).orderBy(F.desc("score"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020steps.withColumn("running_positives",\u0020F.sum("positives").over(descending))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.max("p").alias("positives"),\u0020F.max("n").alias("negatives"),\u0020_area())
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_quantile_midpoints()\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020return\u0020[f"{(index\u0020+\u00200.5)\u0020/\u0020_AUC_QUANTILES}D"\u0020for\u0020index\u0020in\u0020range(_AUC_QUANTILES)]
+
+
+def\u0020_area()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020won\u0020=\u0020"sum(negatives\u0020*\u0020(running_positives\u0020-\u0020positives\u0020/\u00202))"
+\u0020\u0020\u0020\u0020return\u0020F.expr(f"try_divide({won},\u0020double(sum(positives))\u0020*\u0020sum(negatives))\u0020AS\u0020auc")
+
+
+def\u0020threshold_metrics(scored:\u0020DataFrame,\u0020campaign:\u0020Campaign,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Confusion\u0020counts,\u0020precision,\u0020recall\u0020and\u0020F1\u0020of\u0020the\u0020campaign's\u0020contact\u0020decision."""
+\u0020\u0020\u0020\u0020metrics\u0020=\u0020with_metrics(confusion_counts(scored,\u0020campaign.contact(),\u0020by))
+\u0020\u0020\u0020\u0020threshold\u0020=\u0020F.lit(campaign.threshold).alias("threshold")
+\u0020\u0020\u0020\u0020return\u0020metrics.select(*by,\u0020threshold,\u0020"tp",\u0020"fp",\u0020"fn",\u0020"tn",\u0020"precision",\u0020"recall",\u0020"f1")
+
+
+def\u0020gain_curve(scored:\u0020DataFrame,\u0020campaign:\u0020Campaign,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""What\u0020the\u0020campaign\u0020would\u0020have\u0020earned\u0020at\u0020each\u0020threshold\u0020from\u00200%\u0020to\u0020100%,\u0020and\u0020the\u0020``best``\u0020one.
+
+\u0020\u0020\u0020\u0020Rows\u0020are\u0020counted\u0020once,\u0020at\u0020the\u0020highest\u0020threshold\u0020that\u0020they\u0020reach,\u0020and\u0020then\u0020accumulated.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020nearest\u0020=\u0020F.expr("int(rint(least(greatest(score,\u00200),\u00201)\u0020*\u0020100))")
+\u0020\u0020\u0020\u0020reached\u0020=\u0020nearest\u0020-\u0020(F.col("score")\u0020<\u0020nearest\u0020/\u0020100).cast("int")
+\u0020\u0020\u0020\u0020counted\u0020=\u0020scored.groupBy(*by,\u0020reached.alias("reached")).agg(*_class_counts())
+\u0020\u0020\u0020\u0020curve\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counted.withColumn("threshold_pct",\u0020F.expr("explode(sequence(0,\u0020100))"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by,\u0020"threshold_pct")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.expr("sum(if(reached\u0020>=\u0020threshold_pct,\u0020positives\u0020+\u0020negatives,\u00200))\u0020AS\u0020contacted"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.expr("sum(if(reached\u0020>=\u0020threshold_pct,\u0020positives,\u00200))\u0020AS\u0020churners_reached"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020net_gain\u0020=\u0020F.col("churners_reached")\u0020*\u0020campaign.gain\u0020-\u0020F.col("contacted")\u0020*\u0020campaign.cost
+\u0020\u0020\u0020\u0020ranking\u0020=\u0020Window.partitionBy(*by).orderBy(F.desc("net_gain"),\u0020"threshold_pct")
+\u0020\u0020\u0020\u0020return\u0020curve.withColumn("net_gain",\u0020net_gain).withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"best",\u0020F.row_number().over(ranking)\u0020==\u00201
+\u0020\u0020\u0020\u0020)

@@ -1,153 +1,153 @@
-"""Turning raw subscriber rows into model inputs, one step at a time."""
+"""Turning\u0020raw\u0020subscriber\u0020rows\u0020into\u0020model\u0020inputs,\u0020one\u0020step\u0020at\u0020a\u0020time."""
 
-from collections.abc import Collection, Mapping, Sequence
+from\u0020collections.abc\u0020import\u0020Collection,\u0020Mapping,\u0020Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import as_column
-from tillwise.functions.money import round_cents
-from tillwise.functions.numbers import clip, indicator, logistic_score, nan_to_null
-from tillwise.operators.joins import broadcast_if_small
-from tillwise.operators.ordering import number_rows
-from tillwise.operators.profiling import categorical_columns, numeric_columns, profile, value_counts
-from tillwise.sources.scratch import checkpoint
-
-TARGET = "churn"
-LABELS = {"Yes": 1, "No": 0}
-MISSING_CATEGORY = "Missing"
-
-# The lowest and highest monthly charge of any tariff.
-TARIFF_RANGE = (18.0, 200.0)
-
-
-def encode_label(target: str = TARGET, labels: Mapping[str, int] = LABELS) -> Column:
-    """The ``label`` that a target value stands for; null for any value not spelt exactly so."""
-    codes = (F.when(F.col(target) == text, code) for text, code in labels.items())
-    return F.coalesce(*codes).alias("label")
-
-
-def labelled(subscribers: DataFrame, target: str = TARGET) -> DataFrame:
-    """The rows with a usable target, which is replaced by its ``label``."""
-    usable = subscribers.where(F.col(target).isin(*LABELS))
-    return usable.withColumn("label", encode_label(target)).drop(target)
-
-
-def is_identifier(name: str) -> bool:
-    """Whether a column's name marks it as an identifier, which no model should learn from."""
-    return name.lower().startswith("customerid") or name.lower().endswith("id")
-
-
-def predictors(df: DataFrame, target: str = TARGET, keep: Collection[str] = ()) -> DataFrame:
-    """Drop the target and the identifiers. ``keep`` spares names such as ``paid``."""
-    identifiers = [name for name in df.columns if is_identifier(name) and name not in keep]
-    return df.drop(target, *identifiers)
-
-
-def column_roles(df: DataFrame, target: str = TARGET) -> DataFrame:
-    """Each column's ``role`` in modelling and its number of missing values."""
-    roles = (
-        dict.fromkeys(df.columns, "unused")
-        | dict.fromkeys(categorical_columns(df), "categorical")
-        | dict.fromkeys(numeric_columns(df), "numeric")
-        | dict.fromkeys(filter(is_identifier, df.columns), "identifier")
-        | {target: "target"}
-    )
-    role = F.element_at(F.lit([roles[name] for name in df.columns]), F.col("column_no"))
-    return profile(df).select(
-        "column_name", "column_no", role.alias("role"), "row_count", "missing"
-    )
-
-
-def imputed_columns(
-    fills: Mapping[str, float | None], categorical: Sequence[str] = ()
-) -> dict[str, Column]:
-    """Numeric columns with gaps filled by their value in ``fills``, and categories by Missing."""
-    numbers = {
-        name: F.coalesce(nan_to_null(name).cast("double"), F.lit(fill))
-        for name, fill in fills.items()
-    }
-    missing = F.lit(MISSING_CATEGORY)
-    texts = {name: F.coalesce(as_column(name).cast("string"), missing) for name in categorical}
-    return numbers | texts
-
-
-def impute(
-    df: DataFrame, fills: Mapping[str, float | None], categorical: Sequence[str] = ()
-) -> DataFrame:
-    """Replace columns by their ``imputed_columns``."""
-    return df.withColumns(imputed_columns(fills, categorical))
-
-
-def derived_features(inputs: Mapping[str, Column]) -> dict[str, Column]:
-    """The derived features that can be made from these inputs, by name."""
-    derived = {}
-    if {"monthly_charges", "tenure_months"} <= inputs.keys():
-        tenure = inputs["tenure_months"]
-        months = F.when(tenure == 0, 1).otherwise(tenure)
-        derived["charge_per_month_of_tenure"] = inputs["monthly_charges"] / months
-    if "internet_service" in inputs:
-        derived["has_internet"] = 1 - indicator(inputs["internet_service"], "No")
-    return derived
-
-
-def with_derived_features(df: DataFrame) -> DataFrame:
-    """Add each derived feature whose inputs exist. Impute first, so that it has no gaps."""
-    return df.withColumns(derived_features({name: as_column(name) for name in df.columns}))
-
-
-def category_counts(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The count ``n`` of every ``category`` of each ``attribute``, with null read as Missing."""
-    counts = value_counts(impute(df, {}, attributes), attributes)
-    return counts.withColumnRenamed("column_name", "attribute")
-
-
-def feature_table(inputs: DataFrame) -> DataFrame:
-    """Name each ``position`` of the feature vector: numbers first, then indicators by attribute."""
-    numeric, attributes = numeric_columns(with_derived_features(inputs)), categorical_columns(inputs)
-    names = F.explode(F.lit(numeric).cast("array<string>")).alias("attribute")
-    features = inputs.sparkSession.range(0, 1, 1, 1).select(names)
-    features = features.withColumn("category", F.lit(None).cast("string"))
-    if attributes:
-        features = features.unionByName(category_counts(inputs, attributes).drop("n"))
-    block = F.array_position(F.lit(numeric + attributes), F.col("attribute"))
-    return number_rows(features, [block, "category"], "number").select(
-        (F.col("number") - 1).cast("int").alias("position"),
-        F.concat_ws("_", "attribute", "category").alias("feature"),
-        "attribute",
-        "category",
-    )
-
-
-def one_hot(rows: DataFrame, key: str, known: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Encode the rows' attributes by the categories that occur in ``known``, in sorted order.
-
-    One row per key and attribute gives the ``width`` of its block of indicators and the
-    ``hot_index`` of the single 1, which is null for a value that ``known`` lacks.
-    """
-    index = F.row_number().over(Window.partitionBy("attribute").orderBy("category")) - 1
-    counts = category_counts(known, attributes)
-    codes = checkpoint(counts.select("attribute", "category", index.alias("hot_index")))
-    widths = dict.fromkeys(attributes, 0) | dict(codes.groupBy("attribute").count().collect())
-    width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("attribute")]
-    values = impute(rows, {}, attributes).unpivot(key, list(attributes), "attribute", "category")
-    return values.join(broadcast_if_small(codes), ["attribute", "category"], "left").select(
-        key, "attribute", width.alias("width"), "hot_index"
-    )
-
-
-def rule_risk() -> Column:
-    """A churn risk from a fixed formula that needs no training; null without charge or tenure."""
-    terms = [
-        (0.25, indicator("contract", "Month-to-month")),
-        (0.15, indicator("payment_method", "Electronic check")),
-        (0.002, "monthly_charges"),
-        (-0.003, "tenure_months"),
-    ]
-    return logistic_score(terms, bias=-0.4)
-
-
-def with_billing(subscribers: DataFrame) -> DataFrame:
-    """Add the monthly ``charge``, clamped to the tariff range, and the amount ``billed`` so far."""
-    charged = subscribers.withColumn("charge", clip("monthly_charges", *TARIFF_RANGE))
-    return charged.withColumn("billed", round_cents(F.col("charge") * F.col("tenure_months")))
+from\u0020tillwise.functions.columns\u0020import\u0020as_column
+from\u0020tillwise.functions.money\u0020import\u0020round_cents
+from\u0020tillwise.functions.numbers\u0020import\u0020clip,\u0020indicator,\u0020logistic_score,\u0020nan_to_null
+from\u0020tillwise.operators.joins\u0020import\u0020broadcast_if_small
+from\u0020tillwise.operators.ordering\u0020import\u0020number_rows
+from\u0020tillwise.operators.profiling\u0020import\u0020categorical_columns,\u0020numeric_columns,\u0020profile,\u0020value_counts
+from\u0020tillwise.sources.scratch\u0020import\u0020checkpoint
+
+TARGET\u0020=\u0020"churn"
+LABELS\u0020=\u0020{"Yes":\u00201,\u0020"No":\u00200}
+MISSING_CATEGORY\u0020=\u0020"Missing"
+
+#\u0020The\u0020lowest\u0020and\u0020highest\u0020monthly\u0020charge\u0020of\u0020any\u0020tariff.
+TARIFF_RANGE\u0020=\u0020(18.0,\u0020200.0)
+
+
+def\u0020encode_label(target:\u0020str\u0020=\u0020TARGET,\u0020labels:\u0020Mapping[str,\u0020int]\u0020=\u0020LABELS)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020``label``\u0020that\u0020a\u0020target\u0020value\u0020stands\u0020for;\u0020null\u0020for\u0020any\u0020value\u0020not\u0020spelt\u0020exactly\u0020so."""
+\u0020\u0020\u0020\u0020codes\u0020=\u0020(F.when(F.col(target)\u0020==\u0020text,\u0020code)\u0020for\u0020text,\u0020code\u0020in\u0020labels.items())
+\u0020\u0020\u0020\u0020return\u0020F.coalesce(*codes).alias("label")
+
+
+def\u0020labelled(subscribers:\u0020DataFrame,\u0020target:\u0020str\u0020=\u0020TARGET)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020with\u0020a\u0020usable\u0020target,\u0020which\u0020is\u0020replaced\u0020by\u0020its\u0020``label``."""
+\u0020\u0020\u0020\u0020usable\u0020=\u0020subscribers.where(F.col(target).isin(*LABELS))
+\u0020\u0020\u0020\u0020return\u0020usable.withColumn("label",\u0020encode_label(target)).drop(target)
+
+
+def\u0020is_identifier(name:\u0020str)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020"""Whether\u0020a\u0020column's\u0020name\u0020marks\u0020it\u0020as\u0020an\u0020identifier,\u0020which\u0020no\u0020model\u0020should\u0020learn\u0020from."""
+\u0020\u0020\u0020\u0020return\u0020name.lower().startswith("customerid")\u0020or\u0020name.lower().endswith("id")
+
+
+def\u0020predictors(df:\u0020DataFrame,\u0020target:\u0020str\u0020=\u0020TARGET,\u0020keep:\u0020Collection[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Drop\u0020the\u0020target\u0020and\u0020the\u0020identifiers.\u0020``keep``\u0020spares\u0020names\u0020such\u0020as\u0020``paid``."""
+\u0020\u0020\u0020\u0020identifiers\u0020=\u0020[name\u0020for\u0020name\u0020in\u0020df.columns\u0020if\u0020is_identifier(name)\u0020and\u0020name\u0020not\u0020in\u0020keep]
+\u0020\u0020\u0020\u0020return\u0020df.drop(target,\u0020*identifiers)
+
+
+def\u0020column_roles(df:\u0020DataFrame,\u0020target:\u0020str\u0020=\u0020TARGET)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020column's\u0020``role``\u0020in\u0020modelling\u0020and\u0020its\u0020number\u0020of\u0020missing\u0020values."""
+\u0020\u0020\u0020\u0020roles\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020dict.fromkeys(df.columns,\u0020"unused")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020|\u0020dict.fromkeys(categorical_columns(df),\u0020"categorical")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020|\u0020dict.fromkeys(numeric_columns(df),\u0020"numeric")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020|\u0020dict.fromkeys(filter(is_identifier,\u0020df.columns),\u0020"identifier")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020|\u0020{target:\u0020"target"}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020role\u0020=\u0020F.element_at(F.lit([roles[name]\u0020for\u0020name\u0020in\u0020df.columns]),\u0020F.col("column_no"))
+\u0020\u0020\u0020\u0020return\u0020profile(df).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"column_name",\u0020"column_no",\u0020role.alias("role"),\u0020"row_count",\u0020"missing"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020imputed_columns(
+\u0020\u0020\u0020\u0020fills:\u0020Mapping[str,\u0020float\u0020|\u0020None],\u0020categorical:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020dict[str,\u0020Column]:
+\u0020\u0020\u0020\u0020"""Numeric\u0020columns\u0020with\u0020gaps\u0020filled\u0020by\u0020their\u0020value\u0020in\u0020``fills``,\u0020and\u0020categories\u0020by\u0020Missing."""
+\u0020\u0020\u0020\u0020numbers\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name:\u0020F.coalesce(nan_to_null(name).cast("double"),\u0020F.lit(fill))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020fill\u0020in\u0020fills.items()
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020missing\u0020=\u0020F.lit(MISSING_CATEGORY)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020{name:\u0020F.coalesce(as_column(name).cast("string"),\u0020missing)\u0020for\u0020name\u0020in\u0020categorical}
+\u0020\u0020\u0020\u0020return\u0020numbers\u0020|\u0020texts
+
+
+def\u0020impute(
+\u0020\u0020\u0020\u0020df:\u0020DataFrame,\u0020fills:\u0020Mapping[str,\u0020float\u0020|\u0020None],\u0020categorical:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Replace\u0020columns\u0020by\u0020their\u0020``imputed_columns``."""
+\u0020\u0020\u0020\u0020return\u0020df.withColumns(imputed_columns(fills,\u0020categorical))
+
+
+def\u0020derived_features(inputs:\u0020Mapping[str,\u0020Column])\u0020->\u0020dict[str,\u0020Column]:
+\u0020\u0020\u0020\u0020"""The\u0020derived\u0020features\u0020that\u0020can\u0020be\u0020made\u0020from\u0020these\u0020inputs,\u0020by\u0020name."""
+\u0020\u0020\u0020\u0020derived\u0020=\u0020{}
+\u0020\u0020\u0020\u0020if\u0020{"monthly_charges",\u0020"tenure_months"}\u0020<=\u0020inputs.keys():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tenure\u0020=\u0020inputs["tenure_months"]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020months\u0020=\u0020F.when(tenure\u0020==\u00200,\u00201).otherwise(tenure)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020derived["charge_per_month_of_tenure"]\u0020=\u0020inputs["monthly_charges"]\u0020/\u0020months
+\u0020\u0020\u0020\u0020if\u0020"internet_service"\u0020in\u0020inputs:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020derived["has_internet"]\u0020=\u00201\u0020-\u0020indicator(inputs["internet_service"],\u0020"No")
+\u0020\u0020\u0020\u0020return\u0020derived
+
+
+def\u0020with_derived_features(df:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020each\u0020derived\u0020feature\u0020whose\u0020inputs\u0020exist.\u0020Impute\u0020first,\u0020so\u0020that\u0020it\u0020has\u0020no\u0020gaps."""
+\u0020\u0020\u0020\u0020return\u0020df.withColumns(derived_features({name:\u0020as_column(name)\u0020for\u0020name\u0020in\u0020df.columns}))
+
+
+def\u0020category_counts(df:\u0020DataFrame,\u0020attributes:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020count\u0020``n``\u0020of\u0020every\u0020``category``\u0020of\u0020each\u0020``attribute``,\u0020with\u0020null\u0020read\u0020as\u0020Missing."""
+\u0020\u0020\u0020\u0020counts\u0020=\u0020value_counts(impute(df,\u0020{},\u0020attributes),\u0020attributes)
+\u0020\u0020\u0020\u0020return\u0020counts.withColumnRenamed("column_name",\u0020"attribute")
+
+
+def\u0020feature_table(inputs:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Name\u0020each\u0020``position``\u0020of\u0020the\u0020feature\u0020vector:\u0020numbers\u0020first,\u0020then\u0020indicators\u0020by\u0020attribute."""
+\u0020\u0020\u0020\u0020numeric,\u0020attributes\u0020=\u0020numeric_columns(with_derived_features(inputs)),\u0020categorical_columns(inputs)
+\u0020\u0020\u0020\u0020names\u0020=\u0020F.explode(F.lit(numeric).cast("array<string>")).alias("attribute")
+\u0020\u0020\u0020\u0020features\u0020=\u0020inputs.sparkSession.range(0,\u00201,\u00201,\u00201).select(names)
+\u0020\u0020\u0020\u0020features\u0020=\u0020features.withColumn("category",\u0020F.lit(None).cast("string"))
+\u0020\u0020\u0020\u0020if\u0020attributes:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020features\u0020=\u0020features.unionByName(category_counts(inputs,\u0020attributes).drop("n"))
+\u0020\u0020\u0020\u0020block\u0020=\u0020F.array_position(F.lit(numeric\u0020+\u0020attributes),\u0020F.col("attribute"))
+\u0020\u0020\u0020\u0020return\u0020number_rows(features,\u0020[block,\u0020"category"],\u0020"number").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("number")\u0020-\u00201).cast("int").alias("position"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.concat_ws("_",\u0020"attribute",\u0020"category").alias("feature"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"attribute",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"category",
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020one_hot(rows:\u0020DataFrame,\u0020key:\u0020str,\u0020known:\u0020DataFrame,\u0020attributes:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Encode\u0020the\u0020rows'\u0020attributes\u0020by\u0020the\u0020categories\u0020that\u0020occur\u0020in\u0020``known``,\u0020in\u0020sorted\u0020order.
+
+\u0020\u0020\u0020\u0020One\u0020row\u0020per\u0020key\u0020and\u0020attribute\u0020gives\u0020the\u0020``width``\u0020of\u0020its\u0020block\u0020of\u0020indicators\u0020and\u0020the
+\u0020\u0020\u0020\u0020``hot_index``\u0020of\u0020the\u0020single\u00201,\u0020which\u0020is\u0020null\u0020for\u0020a\u0020value\u0020that\u0020``known``\u0020lacks.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020index\u0020=\u0020F.row_number().over(Window.partitionBy("attribute").orderBy("category"))\u0020-\u00201
+\u0020\u0020\u0020\u0020counts\u0020=\u0020category_counts(known,\u0020attributes)
+\u0020\u0020\u0020\u0020codes\u0020=\u0020checkpoint(counts.select("attribute",\u0020"category",\u0020index.alias("hot_index")))
+\u0020\u0020\u0020\u0020widths\u0020=\u0020dict.fromkeys(attributes,\u00200)\u0020|\u0020dict(codes.groupBy("attribute").count().collect())
+\u0020\u0020\u0020\u0020width\u0020=\u0020F.map_from_arrays(F.lit(list(widths)),\u0020F.lit(list(widths.values())))[F.col("attribute")]
+\u0020\u0020\u0020\u0020values\u0020=\u0020impute(rows,\u0020{},\u0020attributes).unpivot(key,\u0020list(attributes),\u0020"attribute",\u0020"category")
+\u0020\u0020\u0020\u0020return\u0020values.join(broadcast_if_small(codes),\u0020["attribute",\u0020"category"],\u0020"left").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020key,\u0020"attribute",\u0020width.alias("width"),\u0020"hot_index"
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020rule_risk()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020churn\u0020risk\u0020from\u0020a\u0020fixed\u0020formula\u0020that\u0020needs\u0020no\u0020training;\u0020null\u0020without\u0020charge\u0020or\u0020tenure."""
+\u0020\u0020\u0020\u0020terms\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(0.25,\u0020indicator("contract",\u0020"Month-to-month")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(0.15,\u0020indicator("payment_method",\u0020"Electronic\u0020check")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(0.002,\u0020"monthly_charges"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(-0.003,\u0020"tenure_months"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020logistic_score(terms,\u0020bias=-0.4)
+
+
+def\u0020with_billing(subscribers:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020monthly\u0020``charge``,\u0020clamped\u0020to\u0020the\u0020tariff\u0020range,\u0020and\u0020the\u0020amount\u0020``billed``\u0020so\u0020far."""
+\u0020\u0020\u0020\u0020charged\u0020=\u0020subscribers.withColumn("charge",\u0020clip("monthly_charges",\u0020*TARIFF_RANGE))
+\u0020\u0020\u0020\u0020return\u0020charged.withColumn("billed",\u0020round_cents(F.col("charge")\u0020*\u0020F.col("tenure_months")))

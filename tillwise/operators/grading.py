@@ -1,95 +1,95 @@
-"""Validating marks typed as text and grading them."""
+"""Validating\u0020marks\u0020typed\u0020as\u0020text\u0020and\u0020grading\u0020them."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from\u0020collections.abc\u0020import\u0020Sequence
+from\u0020typing\u0020import\u0020NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import with_known
-from tillwise.functions.numbers import nan_to_null
-from tillwise.functions.parsing import parse_decimal
-from tillwise.functions.text import strip_space
-from tillwise.operators.joins import with_share
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.functions.parsing\u0020import\u0020parse_decimal
+from\u0020tillwise.functions.text\u0020import\u0020strip_space
+from\u0020tillwise.operators.joins\u0020import\u0020with_share
 
 
-class Band(NamedTuple):
-    """A grade and the lowest mark that earns it."""
+class\u0020Band(NamedTuple):
+\u0020\u0020\u0020\u0020"""A\u0020grade\u0020and\u0020the\u0020lowest\u0020mark\u0020that\u0020earns\u0020it."""
 
-    lowest: float
-    grade: str
-    message: str
+\u0020\u0020\u0020\u0020lowest:\u0020float
+\u0020\u0020\u0020\u0020grade:\u0020str
+\u0020\u0020\u0020\u0020message:\u0020str
 
 
-# The grading scale, best grade first.
-BANDS = (
-    Band(90, "A+", "Exceptional work, at the very top of the scale."),
-    Band(80, "A", "A very strong result."),
-    Band(70, "B", "A solid result with room to grow."),
-    Band(60, "C", "A fair result; more practice will lift it."),
-    Band(50, "D", "A pass, though a narrow one."),
-    Band(0, "F", "Not a pass yet; go over the material and try again."),
+#\u0020The\u0020grading\u0020scale,\u0020best\u0020grade\u0020first.
+BANDS\u0020=\u0020(
+\u0020\u0020\u0020\u0020Band(90,\u0020"A+",\u0020"Exceptional\u0020work,\u0020at\u0020the\u0020very\u0020top\u0020of\u0020the\u0020scale."),
+\u0020\u0020\u0020\u0020Band(80,\u0020"A",\u0020"A\u0020very\u0020strong\u0020result."),
+\u0020\u0020\u0020\u0020Band(70,\u0020"B",\u0020"A\u0020solid\u0020result\u0020with\u0020room\u0020to\u0020grow."),
+\u0020\u0020\u0020\u0020Band(60,\u0020"C",\u0020"A\u0020fair\u0020result;\u0020more\u0020practice\u0020will\u0020lift\u0020it."),
+\u0020\u0020\u0020\u0020Band(50,\u0020"D",\u0020"A\u0020pass,\u0020though\u0020a\u0020narrow\u0020one."),
+\u0020\u0020\u0020\u0020Band(0,\u0020"F",\u0020"Not\u0020a\u0020pass\u0020yet;\u0020go\u0020over\u0020the\u0020material\u0020and\u0020try\u0020again."),
 )
-HIGHEST_MARK = 100
-VALID = "ok"
-
-
-def with_mark(entries: DataFrame, lowest: float = 0, highest: float = HIGHEST_MARK) -> DataFrame:
-    """Read the text ``marks`` into a ``status`` and, where that is ``ok``, a numeric ``mark``.
-
-    The other statuses are ``not_a_number`` and ``out_of_range``. Both bounds are valid marks.
-    """
-    in_range = F.col("mark").between(lowest, highest)
-    status = (
-        F.when(F.isnull("mark"), "not_a_number").when(in_range, VALID).otherwise("out_of_range")
-    )
-    parsed = entries.withColumn("mark", parse_decimal(strip_space("marks")))
-    return parsed.withColumns({"status": status, "mark": F.when(in_range, F.col("mark"))})
-
-
-def with_grade(marked: DataFrame, bands: Sequence[Band] = BANDS) -> DataFrame:
-    """Add the ``grade`` and ``message`` of the best band that ``mark`` reaches, if any."""
-    reached = [(F.col("mark") >= band.lowest, band) for band in sorted(bands, reverse=True)]
-    return marked.withColumns(
-        {
-            "grade": F.coalesce(*(F.when(met, band.grade) for met, band in reached)),
-            "message": F.coalesce(*(F.when(met, band.message) for met, band in reached)),
-        }
-    )
-
-
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Each entry once. The form delivers at least once, and a re-sent entry is an exact copy."""
-    return entries.select("entry_id", "student_id", "marks").distinct()
-
-
-def graded(entries: DataFrame) -> DataFrame:
-    """The status, mark, grade and message of every entry."""
-    rows = with_grade(with_mark(entries))
-    return rows.select("entry_id", "student_id", "status", "mark", "grade", "message")
-
-
-def outcome() -> Column:
-    """A graded entry's grade, or else the reason why it has none."""
-    return F.coalesce("grade", "status").alias("outcome")
-
-
-def study_profile(grades: DataFrame, students: DataFrame) -> DataFrame:
-    """Per grade: its entries and their share, its students and their mean study hours per entry.
-
-    Entries are counted per student first, so a student with very many of them joins as one row.
-    """
-    per_student = with_known(grades, "grade").groupBy("grade", "student_id").count()
-    hours = nan_to_null("study_hours")
-    weight = F.when(F.isnotnull(hours), F.col("count"))
-    profile = (
-        per_student.join(students, "student_id", "left")
-        .groupBy("grade")
-        .agg(
-            F.sum("count").alias("entries"),
-            F.count("student_id").alias("student_count"),
-            F.try_divide(F.sum(hours * weight), F.sum(weight)).alias("mean_study_hours"),
-        )
-    )
-    shared = with_share(profile, "entries")
-    return shared.select("grade", "entries", "share", "student_count", "mean_study_hours")
+HIGHEST_MARK\u0020=\u0020100
+VALID\u0020=\u0020"ok"
+
+
+def\u0020with_mark(entries:\u0020DataFrame,\u0020lowest:\u0020float\u0020=\u00200,\u0020highest:\u0020float\u0020=\u0020HIGHEST_MARK)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020the\u0020text\u0020``marks``\u0020into\u0020a\u0020``status``\u0020and,\u0020where\u0020that\u0020is\u0020``ok``,\u0020a\u0020numeric\u0020``mark``.
+
+\u0020\u0020\u0020\u0020The\u0020other\u0020statuses\u0020are\u0020``not_a_number``\u0020and\u0020``out_of_range``.\u0020Both\u0020bounds\u0020are\u0020valid\u0020marks.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020in_range\u0020=\u0020F.col("mark").between(lowest,\u0020highest)
+\u0020\u0020\u0020\u0020status\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.isnull("mark"),\u0020"not_a_number").when(in_range,\u0020VALID).otherwise("out_of_range")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020parsed\u0020=\u0020entries.withColumn("mark",\u0020parse_decimal(strip_space("marks")))
+\u0020\u0020\u0020\u0020return\u0020parsed.withColumns({"status":\u0020status,\u0020"mark":\u0020F.when(in_range,\u0020F.col("mark"))})
+
+
+def\u0020with_grade(marked:\u0020DataFrame,\u0020bands:\u0020Sequence[Band]\u0020=\u0020BANDS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020``grade``\u0020and\u0020``message``\u0020of\u0020the\u0020best\u0020band\u0020that\u0020``mark``\u0020reaches,\u0020if\u0020any."""
+\u0020\u0020\u0020\u0020reached\u0020=\u0020[(F.col("mark")\u0020>=\u0020band.lowest,\u0020band)\u0020for\u0020band\u0020in\u0020sorted(bands,\u0020reverse=True)]
+\u0020\u0020\u0020\u0020return\u0020marked.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"grade":\u0020F.coalesce(*(F.when(met,\u0020band.grade)\u0020for\u0020met,\u0020band\u0020in\u0020reached)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"message":\u0020F.coalesce(*(F.when(met,\u0020band.message)\u0020for\u0020met,\u0020band\u0020in\u0020reached)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020distinct_entries(entries:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020entry\u0020once.\u0020The\u0020form\u0020delivers\u0020at\u0020least\u0020once,\u0020and\u0020a\u0020re-sent\u0020entry\u0020is\u0020an\u0020exact\u0020copy."""
+\u0020\u0020\u0020\u0020return\u0020entries.select("entry_id",\u0020"student_id",\u0020"marks").distinct()
+
+
+def\u0020graded(entries:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020status,\u0020mark,\u0020grade\u0020and\u0020message\u0020of\u0020every\u0020entry."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020with_grade(with_mark(entries))
+\u0020\u0020\u0020\u0020return\u0020rows.select("entry_id",\u0020"student_id",\u0020"status",\u0020"mark",\u0020"grade",\u0020"message")
+
+
+def\u0020outcome()\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020graded\u0020entry's\u0020grade,\u0020or\u0020else\u0020the\u0020reason\u0020why\u0020it\u0020has\u0020none."""
+\u0020\u0020\u0020\u0020return\u0020F.coalesce("grade",\u0020"status").alias("outcome")
+
+
+def\u0020study_profile(grades:\u0020DataFrame,\u0020students:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020grade:\u0020its\u0020entries\u0020and\u0020their\u0020share,\u0020its\u0020students\u0020and\u0020their\u0020mean\u0020study\u0020hours\u0020per\u0020entry.
+
+\u0020\u0020\u0020\u0020Entries\u0020are\u0020counted\u0020per\u0020student\u0020first,\u0020so\u0020a\u0020student\u0020with\u0020very\u0020many\u0020of\u0020them\u0020joins\u0020as\u0020one\u0020row.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020per_student\u0020=\u0020with_known(grades,\u0020"grade").groupBy("grade",\u0020"student_id").count()
+\u0020\u0020\u0020\u0020hours\u0020=\u0020nan_to_null("study_hours")
+\u0020\u0020\u0020\u0020weight\u0020=\u0020F.when(F.isnotnull(hours),\u0020F.col("count"))
+\u0020\u0020\u0020\u0020profile\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020per_student.join(students,\u0020"student_id",\u0020"left")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("grade")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("count").alias("entries"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("student_id").alias("student_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.try_divide(F.sum(hours\u0020*\u0020weight),\u0020F.sum(weight)).alias("mean_study_hours"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020shared\u0020=\u0020with_share(profile,\u0020"entries")
+\u0020\u0020\u0020\u0020return\u0020shared.select("grade",\u0020"entries",\u0020"share",\u0020"student_count",\u0020"mean_study_hours")

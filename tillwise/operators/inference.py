@@ -1,90 +1,90 @@
-"""Correlation, least-squares lines and t-tests, per group and from mergeable moments."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import ColumnOrName
-from tillwise.functions.numbers import nan_to_null
-from tillwise.functions.student_t import two_sided_p_value
-
-SIGNIFICANCE = 0.05
-SMALLEST_P_VALUE = 1e-12
-
-
-def line_aggregates(x: str, y: str) -> list[Column]:
-    """``pairs``, Pearson ``correlation``, ``slope`` and ``intercept`` of the rows with both values.
-
-    Correlation needs both columns to vary and the line needs ``x`` to. That is judged by their
-    extremes, because the computed variance of equal values may be a rounding error above 0.
-    """
-    xs, ys = nan_to_null(x), nan_to_null(y)
-    xs, ys = F.when(F.isnotnull(ys), xs), F.when(F.isnotnull(xs), ys)
-    x_varies, y_varies = F.min(xs) < F.max(xs), F.min(ys) < F.max(ys)
-    sxx, syy, sxy = F.regr_sxx(ys, xs), F.regr_syy(ys, xs), F.regr_sxy(ys, xs)
-    correlation = F.when(x_varies & y_varies, F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy)))
-    slope = F.when(x_varies, F.when(y_varies, F.try_divide(sxy, sxx)).otherwise(0.0))
-    return [
-        F.count(xs).alias("pairs"),
-        F.when(F.abs(correlation) > 1, F.signum(correlation))
-        .otherwise(correlation)
-        .alias("correlation"),
-        slope.alias("slope"),
-        (F.avg(ys) - slope * F.avg(xs)).alias("intercept"),
-    ]
-
-
-def fit_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """The correlation and the least-squares line of ``y`` on ``x`` in each group."""
-    return df.groupBy(*by).agg(*line_aggregates(x, y))
-
-
-def fit_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``fit_lines`` for several ``(x, y)`` pairs of columns, from a single scan."""
-    fits = [
-        F.struct(F.lit(x).alias("x_column"), F.lit(y).alias("y_column"), *line_aggregates(x, y))
-        for x, y in pairs
-    ]
-    return df.agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
-
-
-def line_at(x: ColumnOrName) -> Column:
-    """The value at ``x`` of the line given by the columns ``slope`` and ``intercept``."""
-    return F.col("intercept") + F.col("slope") * nan_to_null(x)
-
-
-def with_fitted(df: DataFrame, fit: DataFrame, x: str, name: str) -> DataFrame:
-    """Add the value of a one-row ``fit`` at every row's ``x``."""
-    line = fit.select(F.struct("slope", "intercept")).scalar()
-    return df.withColumn(name, line["intercept"] + line["slope"] * nan_to_null(x))
-
-
-def t_tests(
-    df: DataFrame,
-    column: str,
-    benchmark: float,
-    by: Sequence[str] = (),
-    alpha: float = SIGNIFICANCE,
-    alongside: Sequence[Column] = (),
-) -> DataFrame:
-    """Test whether each group's ``mean`` differs from the benchmark, two-sided.
-
-    ``t_stat``, ``p_value`` and ``reject`` are null without two distinct values. The aggregates
-    ``alongside`` are computed in the same scan and follow the test's columns.
-    """
-    values = nan_to_null(column)
-    n, mean = F.count(values), F.avg(values)
-    t_stat = F.try_divide(mean - benchmark, F.stddev_samp(values) / F.sqrt(n))
-    t_stat = F.when(F.min(values) < F.max(values), t_stat)
-    first = [n.alias("n"), mean.alias("mean"), t_stat.alias("t_stat")]
-    groups = df.groupBy(*by).agg(*first, *alongside)
-    tested = groups.withColumn("p_value", two_sided_p_value(F.col("t_stat"), F.col("n") - 1.0))
-    p_value = F.col("p_value")
-    leading = len(by) + len(first)
-    return tested.select(
-        *groups.columns[:leading],
-        F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value).alias("p_value"),
-        (p_value < alpha).alias("reject"),
-        *groups.columns[leading:],
-    )
+"""Correlation,\u0020least-squares\u0020lines\u0020and\u0020t-tests,\u0020per\u0020group\u0020and\u0020from\u0020mergeable\u0020moments."""
+
+from\u0020collections.abc\u0020import\u0020Sequence
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.functions.student_t\u0020import\u0020two_sided_p_value
+
+SIGNIFICANCE\u0020=\u00200.05
+SMALLEST_P_VALUE\u0020=\u00201e-12
+
+
+def\u0020line_aggregates(x:\u0020str,\u0020y:\u0020str)\u0020->\u0020list[Column]:
+\u0020\u0020\u0020\u0020"""``pairs``,\u0020Pearson\u0020``correlation``,\u0020``slope``\u0020and\u0020``intercept``\u0020of\u0020the\u0020rows\u0020with\u0020both\u0020values.
+
+\u0020\u0020\u0020\u0020Correlation\u0020needs\u0020both\u0020columns\u0020to\u0020vary\u0020and\u0020the\u0020line\u0020needs\u0020``x``\u0020to.\u0020That\u0020is\u0020judged\u0020by\u0020their
+\u0020\u0020\u0020\u0020extremes,\u0020because\u0020the\u0020computed\u0020variance\u0020of\u0020equal\u0020values\u0020may\u0020be\u0020a\u0020rounding\u0020error\u0020above\u00200.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020xs,\u0020ys\u0020=\u0020nan_to_null(x),\u0020nan_to_null(y)
+\u0020\u0020\u0020\u0020xs,\u0020ys\u0020=\u0020F.when(F.isnotnull(ys),\u0020xs),\u0020F.when(F.isnotnull(xs),\u0020ys)
+\u0020\u0020\u0020\u0020x_varies,\u0020y_varies\u0020=\u0020F.min(xs)\u0020<\u0020F.max(xs),\u0020F.min(ys)\u0020<\u0020F.max(ys)
+\u0020\u0020\u0020\u0020sxx,\u0020syy,\u0020sxy\u0020=\u0020F.regr_sxx(ys,\u0020xs),\u0020F.regr_syy(ys,\u0020xs),\u0020F.regr_sxy(ys,\u0020xs)
+\u0020\u0020\u0020\u0020correlation\u0020=\u0020F.when(x_varies\u0020&\u0020y_varies,\u0020F.try_divide(sxy,\u0020F.sqrt(sxx)\u0020*\u0020F.sqrt(syy)))
+\u0020\u0020\u0020\u0020slope\u0020=\u0020F.when(x_varies,\u0020F.when(y_varies,\u0020F.try_divide(sxy,\u0020sxx)).otherwise(0.0))
+\u0020\u0020\u0020\u0020return\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count(xs).alias("pairs"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.abs(correlation)\u0020>\u00201,\u0020F.signum(correlation))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.otherwise(correlation)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.alias("correlation"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020slope.alias("slope"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.avg(ys)\u0020-\u0020slope\u0020*\u0020F.avg(xs)).alias("intercept"),
+\u0020\u0020\u0020\u0020]
+
+
+def\u0020fit_lines(df:\u0020DataFrame,\u0020x:\u0020str,\u0020y:\u0020str,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020correlation\u0020and\u0020the\u0020least-squares\u0020line\u0020of\u0020``y``\u0020on\u0020``x``\u0020in\u0020each\u0020group."""
+\u0020\u0020\u0020\u0020return\u0020df.groupBy(*by).agg(*line_aggregates(x,\u0020y))
+
+
+def\u0020fit_pairs(df:\u0020DataFrame,\u0020pairs:\u0020Sequence[tuple[str,\u0020str]])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``fit_lines``\u0020for\u0020several\u0020``(x,\u0020y)``\u0020pairs\u0020of\u0020columns,\u0020from\u0020a\u0020single\u0020scan."""
+\u0020\u0020\u0020\u0020fits\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(F.lit(x).alias("x_column"),\u0020F.lit(y).alias("y_column"),\u0020*line_aggregates(x,\u0020y))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020x,\u0020y\u0020in\u0020pairs
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020return\u0020df.agg(F.array(*fits).alias("fits")).select(F.inline("fits"))
+
+
+def\u0020line_at(x:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020value\u0020at\u0020``x``\u0020of\u0020the\u0020line\u0020given\u0020by\u0020the\u0020columns\u0020``slope``\u0020and\u0020``intercept``."""
+\u0020\u0020\u0020\u0020return\u0020F.col("intercept")\u0020+\u0020F.col("slope")\u0020*\u0020nan_to_null(x)
+
+
+def\u0020with_fitted(df:\u0020DataFrame,\u0020fit:\u0020DataFrame,\u0020x:\u0020str,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020value\u0020of\u0020a\u0020one-row\u0020``fit``\u0020at\u0020every\u0020row's\u0020``x``."""
+\u0020\u0020\u0020\u0020line\u0020=\u0020fit.select(F.struct("slope",\u0020"intercept")).scalar()
+\u0020\u0020\u0020\u0020return\u0020df.withColumn(name,\u0020line["intercept"]\u0020+\u0020line["slope"]\u0020*\u0020nan_to_null(x))
+
+
+def\u0020t_tests(
+\u0020\u0020\u0020\u0020df:\u0020DataFrame,
+\u0020\u0020\u0020\u0020column:\u0020str,
+\u0020\u0020\u0020\u0020benchmark:\u0020float,
+\u0020\u0020\u0020\u0020by:\u0020Sequence[str]\u0020=\u0020(),
+\u0020\u0020\u0020\u0020alpha:\u0020float\u0020=\u0020SIGNIFICANCE,
+\u0020\u0020\u0020\u0020alongside:\u0020Sequence[Column]\u0020=\u0020(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Test\u0020whether\u0020each\u0020group's\u0020``mean``\u0020differs\u0020from\u0020the\u0020benchmark,\u0020two-sided.
+
+\u0020\u0020\u0020\u0020``t_stat``,\u0020``p_value``\u0020and\u0020``reject``\u0020are\u0020null\u0020without\u0020two\u0020distinct\u0020values.\u0020The\u0020aggregates
+\u0020\u0020\u0020\u0020``alongside``\u0020are\u0020computed\u0020in\u0020the\u0020same\u0020scan\u0020and\u0020follow\u0020the\u0020test's\u0020columns.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020values\u0020=\u0020nan_to_null(column)
+\u0020\u0020\u0020\u0020n,\u0020mean\u0020=\u0020F.count(values),\u0020F.avg(values)
+\u0020\u0020\u0020\u0020t_stat\u0020=\u0020F.try_divide(mean\u0020-\u0020benchmark,\u0020F.stddev_samp(values)\u0020/\u0020F.sqrt(n))
+\u0020\u0020\u0020\u0020t_stat\u0020=\u0020F.when(F.min(values)\u0020<\u0020F.max(values),\u0020t_stat)
+\u0020\u0020\u0020\u0020first\u0020=\u0020[n.alias("n"),\u0020mean.alias("mean"),\u0020t_stat.alias("t_stat")]
+\u0020\u0020\u0020\u0020groups\u0020=\u0020df.groupBy(*by).agg(*first,\u0020*alongside)
+\u0020\u0020\u0020\u0020tested\u0020=\u0020groups.withColumn("p_value",\u0020two_sided_p_value(F.col("t_stat"),\u0020F.col("n")\u0020-\u00201.0))
+\u0020\u0020\u0020\u0020p_value\u0020=\u0020F.col("p_value")
+\u0020\u0020\u0020\u0020leading\u0020=\u0020len(by)\u0020+\u0020len(first)
+\u0020\u0020\u0020\u0020return\u0020tested.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*groups.columns[:leading],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(p_value\u0020<\u0020SMALLEST_P_VALUE,\u00200.0).otherwise(p_value).alias("p_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(p_value\u0020<\u0020alpha).alias("reject"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*groups.columns[leading:],
+\u0020\u0020\u0020\u0020)

@@ -1,38 +1,38 @@
-"""Combining tables, and bringing per-group figures back to the rows they were computed from."""
+"""Combining\u0020tables,\u0020and\u0020bringing\u0020per-group\u0020figures\u0020back\u0020to\u0020the\u0020rows\u0020they\u0020were\u0020computed\u0020from."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from\u0020collections.abc\u0020import\u0020Iterable,\u0020Sequence
+from\u0020functools\u0020import\u0020reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-BROADCAST_BYTES = 32 * 1024**2
+BROADCAST_BYTES\u0020=\u002032\u0020*\u00201024**2
 
 
-def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name, with null where a table lacks a column."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+def\u0020stack_tables(tables:\u0020Iterable[DataFrame])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020rows\u0020of\u0020the\u0020tables,\u0020matched\u0020by\u0020column\u0020name,\u0020with\u0020null\u0020where\u0020a\u0020table\u0020lacks\u0020a\u0020column."""
+\u0020\u0020\u0020\u0020return\u0020reduce(lambda\u0020top,\u0020rest:\u0020top.unionByName(rest,\u0020allowMissingColumns=True),\u0020tables)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a checkpointed table for broadcast if its measured size allows.
+def\u0020broadcast_if_small(stored:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Mark\u0020a\u0020checkpointed\u0020table\u0020for\u0020broadcast\u0020if\u0020its\u0020measured\u0020size\u0020allows.
 
-    Spark sizes an aggregate by its input, so it would shuffle a huge table just to meet a few rows
-    of results. A table over the limit stays unmarked and gets a shuffle join, in which adaptive
-    execution splits hot keys.
-    """
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+\u0020\u0020\u0020\u0020Spark\u0020sizes\u0020an\u0020aggregate\u0020by\u0020its\u0020input,\u0020so\u0020it\u0020would\u0020shuffle\u0020a\u0020huge\u0020table\u0020just\u0020to\u0020meet\u0020a\u0020few\u0020rows
+\u0020\u0020\u0020\u0020of\u0020results.\u0020A\u0020table\u0020over\u0020the\u0020limit\u0020stays\u0020unmarked\u0020and\u0020gets\u0020a\u0020shuffle\u0020join,\u0020in\u0020which\u0020adaptive
+\u0020\u0020\u0020\u0020execution\u0020splits\u0020hot\u0020keys.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020size\u0020=\u0020stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+\u0020\u0020\u0020\u0020return\u0020F.broadcast(stored)\u0020if\u0020(size\u0020or\u00200)\u0020<=\u0020BROADCAST_BYTES\u0020else\u0020stored
 
 
-def with_share(totals: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``share``: the value over its group's sum, or null if that is 0.
+def\u0020with_share(totals:\u0020DataFrame,\u0020value:\u0020str,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``share``:\u0020the\u0020value\u0020over\u0020its\u0020group's\u0020sum,\u0020or\u0020null\u0020if\u0020that\u0020is\u00200.
 
-    The sums are aggregated and joined back, so no group has to fit into one task. Group keys must
-    not be null.
-    """
-    wholes = totals.groupBy(*by).agg(F.sum(value).alias("_whole"))
-    if not by:
-        return totals.withColumn("share", F.try_divide(value, wholes.scalar()))
-    joined = totals.join(wholes, list(by))
-    return joined.select(*totals.columns, F.try_divide(value, "_whole").alias("share"))
+\u0020\u0020\u0020\u0020The\u0020sums\u0020are\u0020aggregated\u0020and\u0020joined\u0020back,\u0020so\u0020no\u0020group\u0020has\u0020to\u0020fit\u0020into\u0020one\u0020task.\u0020Group\u0020keys\u0020must
+\u0020\u0020\u0020\u0020not\u0020be\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020wholes\u0020=\u0020totals.groupBy(*by).agg(F.sum(value).alias("_whole"))
+\u0020\u0020\u0020\u0020if\u0020not\u0020by:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020totals.withColumn("share",\u0020F.try_divide(value,\u0020wholes.scalar()))
+\u0020\u0020\u0020\u0020joined\u0020=\u0020totals.join(wholes,\u0020list(by))
+\u0020\u0020\u0020\u0020return\u0020joined.select(*totals.columns,\u0020F.try_divide(value,\u0020"_whole").alias("share"))

@@ -1,133 +1,133 @@
-"""Row numbers, running totals and trailing means over orders too long for one task.
+"""Row\u0020numbers,\u0020running\u0020totals\u0020and\u0020trailing\u0020means\u0020over\u0020orders\u0020too\u0020long\u0020for\u0020one\u0020task.
 
-A plain window sends each of its groups to a single task. These operators cut the order into slices
-instead, work inside every slice in parallel, and pass one summary row per slice to its neighbours.
-A group that holds a third of all rows simply spans a third of the slices.
+A\u0020plain\u0020window\u0020sends\u0020each\u0020of\u0020its\u0020groups\u0020to\u0020a\u0020single\u0020task.\u0020These\u0020operators\u0020cut\u0020the\u0020order\u0020into\u0020slices
+instead,\u0020work\u0020inside\u0020every\u0020slice\u0020in\u0020parallel,\u0020and\u0020pass\u0020one\u0020summary\u0020row\u0020per\u0020slice\u0020to\u0020its\u0020neighbours.
+A\u0020group\u0020that\u0020holds\u0020a\u0020third\u0020of\u0020all\u0020rows\u0020simply\u0020spans\u0020a\u0020third\u0020of\u0020the\u0020slices.
 
-The order must tell the rows of a group apart, and group keys must not be null.
+The\u0020order\u0020must\u0020tell\u0020the\u0020rows\u0020of\u0020a\u0020group\u0020apart,\u0020and\u0020group\u0020keys\u0020must\u0020not\u0020be\u0020null.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import ColumnOrName
-from tillwise.sources.scratch import checkpoint
-
-SLICE = "_slice"
-TRAILING_BLOCK_ROWS = 100_000
-
-
-def top_rows(
-    df: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``place`` from 1.
-
-    Every task keeps just its own best ``n`` rows per group before anything is shuffled.
-    """
-    if not by:
-        df = df.orderBy(*order).limit(n)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= n)
-
-
-def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort all rows and number them from 1 without gaps. The result stays in that order."""
-    tags = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = checkpoint(df.orderBy(*order).withColumns(tags))
-    # Serials are consecutive inside a slice, so one shift per slice turns them into row numbers.
-    slices = ordered.groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * (max((row[SLICE] for row in slices), default=0) + 1)
-    first_number = 1
-    for index, first_serial, size in sorted(slices):
-        shifts[index] = first_number - first_serial
-        first_number += size
-    numbers = F.expr(f"_serial + array({', '.join(map(str, shifts))})[{SLICE}]")
-    return ordered.withColumn(name, numbers).drop(*tags)
-
-
-def with_trailing_mean(
-    df: DataFrame, order: Sequence[ColumnOrName], value: str, rows: int, name: str
-) -> DataFrame:
-    """Add the mean of ``value`` over each row and up to ``rows - 1`` rows before it.
-
-    The rows are averaged in blocks, and each block borrows the tail of the one before it.
-    """
-    block_rows = max(TRAILING_BLOCK_ROWS, rows)
-    home = F.expr(f"_row div {block_rows}")
-    last_reader = F.expr(f"(_row + {rows - 1}) div {block_rows}")
-    frame = Window.partitionBy("_block").orderBy("_row").rowsBetween(1 - rows, 0)
-    return (
-        number_rows(df, order, "_row")
-        .withColumn("_block", F.explode(F.sequence(home, last_reader)))
-        .withColumn(name, F.avg(value).over(frame))
-        .where(F.col("_block") == home)
-        .drop("_row", "_block")
-    )
-
-
-def range_slices(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``SLICE``, which numbers consecutive ranges of the order that are about equally long.
-
-    Spark finds the ranges by sampling, so they are checkpointed for all later steps to agree on.
-    """
-    ranged = df.repartitionByRange(*by, *order)
-    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-
-def with_running_totals(
-    sliced: DataFrame, order: str, counts: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Place each row's non-null counts within its group, in ascending ``order``.
-
-    For each count this adds ``running_<count>`` up to and including the row, the group's
-    ``total_<count>``, and ``next_<count>`` from the following row, if there is one. Spark prunes
-    whichever of them go unused.
-
-    ``sliced`` has a ``SLICE`` column that never falls along the order, as from ``range_slices``.
-    """
-    across, within = _across_slices(by), _within_slice(by, [order])
-    summaries, carried, finished = [], [], {}
-    for name in counts:
-        running, following = f"running_{name}", f"next_{name}"
-        summaries += [F.sum(name).alias(name), F.min_by(name, order).alias(f"first_{name}")]
-        carried += [
-            F.coalesce(F.sum(name).over(_up_to(across, -1)), F.lit(0)).alias(running),
-            F.sum(name).over(_up_to(across, Window.unboundedFollowing)).alias(f"total_{name}"),
-            F.lead(f"first_{name}").over(across).alias(following),
-        ]
-        finished[running] = F.col(running) + F.sum(name).over(_up_to(within, 0))
-        finished[following] = F.coalesce(F.lead(name).over(within), following)
-    slices = sliced.groupBy(*by, SLICE).agg(*summaries)
-    return _join_slices(sliced, slices, by, carried).withColumns(finished)
-
-
-def with_running_max(
-    sliced: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str
-) -> DataFrame:
-    """Add the largest non-null ``value`` up to and including each row of a sliced table."""
-    slices = sliced.groupBy(SLICE).agg(F.max(value).alias(name))
-    before = F.max(name).over(_up_to(_across_slices(()), -1))
-    within = F.max(value).over(_up_to(_within_slice((), order), 0))
-    joined = _join_slices(sliced, slices, (), [before.alias(name)])
-    return joined.withColumn(name, F.greatest(name, within))
-
-
-def _within_slice(by: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*by, SLICE).orderBy(*order)
-
-
-def _across_slices(by: Sequence[str]) -> WindowSpec:
-    """A window over summaries, one per slice, never over the rows themselves."""
-    return Window.partitionBy(*by).orderBy(SLICE)
-
-
-def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, offset)
-
-
-def _join_slices(
-    sliced: DataFrame, slices: DataFrame, by: Sequence[str], carried: Sequence[Column]
-) -> DataFrame:
-    return sliced.join(slices.select(*by, SLICE, *carried), [*by, SLICE])
+from\u0020collections.abc\u0020import\u0020Sequence
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window,\u0020WindowSpec
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName
+from\u0020tillwise.sources.scratch\u0020import\u0020checkpoint
+
+SLICE\u0020=\u0020"_slice"
+TRAILING_BLOCK_ROWS\u0020=\u0020100_000
+
+
+def\u0020top_rows(
+\u0020\u0020\u0020\u0020df:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020n:\u0020int,\u0020by:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020``n``\u0020rows\u0020of\u0020each\u0020group,\u0020with\u0020their\u0020``place``\u0020from\u00201.
+
+\u0020\u0020\u0020\u0020Every\u0020task\u0020keeps\u0020just\u0020its\u0020own\u0020best\u0020``n``\u0020rows\u0020per\u0020group\u0020before\u0020anything\u0020is\u0020shuffled.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020if\u0020not\u0020by:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020df\u0020=\u0020df.orderBy(*order).limit(n)
+\u0020\u0020\u0020\u0020place\u0020=\u0020F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+\u0020\u0020\u0020\u0020return\u0020df.withColumn("place",\u0020place).where(F.col("place")\u0020<=\u0020n)
+
+
+def\u0020number_rows(df:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Sort\u0020all\u0020rows\u0020and\u0020number\u0020them\u0020from\u00201\u0020without\u0020gaps.\u0020The\u0020result\u0020stays\u0020in\u0020that\u0020order."""
+\u0020\u0020\u0020\u0020tags\u0020=\u0020{SLICE:\u0020F.spark_partition_id(),\u0020"_serial":\u0020F.monotonically_increasing_id()}
+\u0020\u0020\u0020\u0020ordered\u0020=\u0020checkpoint(df.orderBy(*order).withColumns(tags))
+\u0020\u0020\u0020\u0020#\u0020Serials\u0020are\u0020consecutive\u0020inside\u0020a\u0020slice,\u0020so\u0020one\u0020shift\u0020per\u0020slice\u0020turns\u0020them\u0020into\u0020row\u0020numbers.
+\u0020\u0020\u0020\u0020slices\u0020=\u0020ordered.groupBy(SLICE).agg(F.min("_serial"),\u0020F.count("*")).collect()
+\u0020\u0020\u0020\u0020shifts\u0020=\u0020[0]\u0020*\u0020(max((row[SLICE]\u0020for\u0020row\u0020in\u0020slices),\u0020default=0)\u0020+\u00201)
+\u0020\u0020\u0020\u0020first_number\u0020=\u00201
+\u0020\u0020\u0020\u0020for\u0020index,\u0020first_serial,\u0020size\u0020in\u0020sorted(slices):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shifts[index]\u0020=\u0020first_number\u0020-\u0020first_serial
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020first_number\u0020+=\u0020size
+\u0020\u0020\u0020\u0020numbers\u0020=\u0020F.expr(f"_serial\u0020+\u0020array({',\u0020'.join(map(str,\u0020shifts))})[{SLICE}]")
+\u0020\u0020\u0020\u0020return\u0020ordered.withColumn(name,\u0020numbers).drop(*tags)
+
+
+def\u0020with_trailing_mean(
+\u0020\u0020\u0020\u0020df:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020value:\u0020str,\u0020rows:\u0020int,\u0020name:\u0020str
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020mean\u0020of\u0020``value``\u0020over\u0020each\u0020row\u0020and\u0020up\u0020to\u0020``rows\u0020-\u00201``\u0020rows\u0020before\u0020it.
+
+\u0020\u0020\u0020\u0020The\u0020rows\u0020are\u0020averaged\u0020in\u0020blocks,\u0020and\u0020each\u0020block\u0020borrows\u0020the\u0020tail\u0020of\u0020the\u0020one\u0020before\u0020it.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020block_rows\u0020=\u0020max(TRAILING_BLOCK_ROWS,\u0020rows)
+\u0020\u0020\u0020\u0020home\u0020=\u0020F.expr(f"_row\u0020div\u0020{block_rows}")
+\u0020\u0020\u0020\u0020last_reader\u0020=\u0020F.expr(f"(_row\u0020+\u0020{rows\u0020-\u00201})\u0020div\u0020{block_rows}")
+\u0020\u0020\u0020\u0020frame\u0020=\u0020Window.partitionBy("_block").orderBy("_row").rowsBetween(1\u0020-\u0020rows,\u00200)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number_rows(df,\u0020order,\u0020"_row")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("_block",\u0020F.explode(F.sequence(home,\u0020last_reader)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn(name,\u0020F.avg(value).over(frame))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.where(F.col("_block")\u0020==\u0020home)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.drop("_row",\u0020"_block")
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020range_slices(df:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``SLICE``,\u0020which\u0020numbers\u0020consecutive\u0020ranges\u0020of\u0020the\u0020order\u0020that\u0020are\u0020about\u0020equally\u0020long.
+
+\u0020\u0020\u0020\u0020Spark\u0020finds\u0020the\u0020ranges\u0020by\u0020sampling,\u0020so\u0020they\u0020are\u0020checkpointed\u0020for\u0020all\u0020later\u0020steps\u0020to\u0020agree\u0020on.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020ranged\u0020=\u0020df.repartitionByRange(*by,\u0020*order)
+\u0020\u0020\u0020\u0020return\u0020checkpoint(ranged.withColumn(SLICE,\u0020F.spark_partition_id()))
+
+
+def\u0020with_running_totals(
+\u0020\u0020\u0020\u0020sliced:\u0020DataFrame,\u0020order:\u0020str,\u0020counts:\u0020Sequence[str],\u0020by:\u0020Sequence[str]\u0020=\u0020()
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Place\u0020each\u0020row's\u0020non-null\u0020counts\u0020within\u0020its\u0020group,\u0020in\u0020ascending\u0020``order``.
+
+\u0020\u0020\u0020\u0020For\u0020each\u0020count\u0020this\u0020adds\u0020``running_<count>``\u0020up\u0020to\u0020and\u0020including\u0020the\u0020row,\u0020the\u0020group's
+\u0020\u0020\u0020\u0020``total_<count>``,\u0020and\u0020``next_<count>``\u0020from\u0020the\u0020following\u0020row,\u0020if\u0020there\u0020is\u0020one.\u0020Spark\u0020prunes
+\u0020\u0020\u0020\u0020whichever\u0020of\u0020them\u0020go\u0020unused.
+
+\u0020\u0020\u0020\u0020``sliced``\u0020has\u0020a\u0020``SLICE``\u0020column\u0020that\u0020never\u0020falls\u0020along\u0020the\u0020order,\u0020as\u0020from\u0020``range_slices``.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020across,\u0020within\u0020=\u0020_across_slices(by),\u0020_within_slice(by,\u0020[order])
+\u0020\u0020\u0020\u0020summaries,\u0020carried,\u0020finished\u0020=\u0020[],\u0020[],\u0020{}
+\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020counts:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020running,\u0020following\u0020=\u0020f"running_{name}",\u0020f"next_{name}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summaries\u0020+=\u0020[F.sum(name).alias(name),\u0020F.min_by(name,\u0020order).alias(f"first_{name}")]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020carried\u0020+=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(F.sum(name).over(_up_to(across,\u0020-1)),\u0020F.lit(0)).alias(running),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(name).over(_up_to(across,\u0020Window.unboundedFollowing)).alias(f"total_{name}"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lead(f"first_{name}").over(across).alias(following),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020finished[running]\u0020=\u0020F.col(running)\u0020+\u0020F.sum(name).over(_up_to(within,\u00200))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020finished[following]\u0020=\u0020F.coalesce(F.lead(name).over(within),\u0020following)
+\u0020\u0020\u0020\u0020slices\u0020=\u0020sliced.groupBy(*by,\u0020SLICE).agg(*summaries)
+\u0020\u0020\u0020\u0020return\u0020_join_slices(sliced,\u0020slices,\u0020by,\u0020carried).withColumns(finished)
+
+
+def\u0020with_running_max(
+\u0020\u0020\u0020\u0020sliced:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020value:\u0020Column,\u0020name:\u0020str
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020largest\u0020non-null\u0020``value``\u0020up\u0020to\u0020and\u0020including\u0020each\u0020row\u0020of\u0020a\u0020sliced\u0020table."""
+\u0020\u0020\u0020\u0020slices\u0020=\u0020sliced.groupBy(SLICE).agg(F.max(value).alias(name))
+\u0020\u0020\u0020\u0020before\u0020=\u0020F.max(name).over(_up_to(_across_slices(()),\u0020-1))
+\u0020\u0020\u0020\u0020within\u0020=\u0020F.max(value).over(_up_to(_within_slice((),\u0020order),\u00200))
+\u0020\u0020\u0020\u0020joined\u0020=\u0020_join_slices(sliced,\u0020slices,\u0020(),\u0020[before.alias(name)])
+\u0020\u0020\u0020\u0020return\u0020joined.withColumn(name,\u0020F.greatest(name,\u0020within))
+
+
+def\u0020_within_slice(by:\u0020Sequence[str],\u0020order:\u0020Sequence[ColumnOrName])\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020return\u0020Window.partitionBy(*by,\u0020SLICE).orderBy(*order)
+
+
+def\u0020_across_slices(by:\u0020Sequence[str])\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020"""A\u0020window\u0020over\u0020summaries,\u0020one\u0020per\u0020slice,\u0020never\u0020over\u0020the\u0020rows\u0020themselves."""
+\u0020\u0020\u0020\u0020return\u0020Window.partitionBy(*by).orderBy(SLICE)
+
+
+def\u0020_up_to(window:\u0020WindowSpec,\u0020offset:\u0020int)\u0020->\u0020WindowSpec:
+\u0020\u0020\u0020\u0020return\u0020window.rowsBetween(Window.unboundedPreceding,\u0020offset)
+
+
+def\u0020_join_slices(
+\u0020\u0020\u0020\u0020sliced:\u0020DataFrame,\u0020slices:\u0020DataFrame,\u0020by:\u0020Sequence[str],\u0020carried:\u0020Sequence[Column]
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020sliced.join(slices.select(*by,\u0020SLICE,\u0020*carried),\u0020[*by,\u0020SLICE])

@@ -1,75 +1,75 @@
-"""A first look at any table: its first rows, column types, gaps and value frequencies."""
+"""A\u0020first\u0020look\u0020at\u0020any\u0020table:\u0020its\u0020first\u0020rows,\u0020column\u0020types,\u0020gaps\u0020and\u0020value\u0020frequencies."""
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql\u0020import\u0020types\u0020as\u0020T
 
-from tillwise.functions.columns import ColumnOrName, as_column, with_known
-from tillwise.functions.numbers import nan_to_null
-from tillwise.operators.joins import with_share
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column,\u0020with_known
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.operators.joins\u0020import\u0020with_share
 
-PREVIEW_ROWS = 5
+PREVIEW_ROWS\u0020=\u00205
 
-_TYPE_NAMES = (
-    (T.IntegralType, "integer"),
-    (T.FractionalType, "float"),
-    (T.StringType, "text"),
-    ((T.TimestampType, T.TimestampNTZType), "timestamp"),
+_TYPE_NAMES\u0020=\u0020(
+\u0020\u0020\u0020\u0020(T.IntegralType,\u0020"integer"),
+\u0020\u0020\u0020\u0020(T.FractionalType,\u0020"float"),
+\u0020\u0020\u0020\u0020(T.StringType,\u0020"text"),
+\u0020\u0020\u0020\u0020((T.TimestampType,\u0020T.TimestampNTZType),\u0020"timestamp"),
 )
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    """The names of the integer, floating and decimal columns."""
-    return [field.name for field in df.schema if isinstance(field.dataType, T.NumericType)]
+def\u0020numeric_columns(df:\u0020DataFrame)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""The\u0020names\u0020of\u0020the\u0020integer,\u0020floating\u0020and\u0020decimal\u0020columns."""
+\u0020\u0020\u0020\u0020return\u0020[field.name\u0020for\u0020field\u0020in\u0020df.schema\u0020if\u0020isinstance(field.dataType,\u0020T.NumericType)]
 
 
-def categorical_columns(df: DataFrame) -> list[str]:
-    """The names of the text and boolean columns."""
-    kinds = (T.StringType, T.BooleanType)
-    return [field.name for field in df.schema if isinstance(field.dataType, kinds)]
+def\u0020categorical_columns(df:\u0020DataFrame)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""The\u0020names\u0020of\u0020the\u0020text\u0020and\u0020boolean\u0020columns."""
+\u0020\u0020\u0020\u0020kinds\u0020=\u0020(T.StringType,\u0020T.BooleanType)
+\u0020\u0020\u0020\u0020return\u0020[field.name\u0020for\u0020field\u0020in\u0020df.schema\u0020if\u0020isinstance(field.dataType,\u0020kinds)]
 
 
-def preview(df: DataFrame, order: Sequence[ColumnOrName], n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``n`` rows. A distributed table has no order of its own, so one must be named."""
-    return df.orderBy(*order).limit(n)
+def\u0020preview(df:\u0020DataFrame,\u0020order:\u0020Sequence[ColumnOrName],\u0020n:\u0020int\u0020=\u0020PREVIEW_ROWS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020``n``\u0020rows.\u0020A\u0020distributed\u0020table\u0020has\u0020no\u0020order\u0020of\u0020its\u0020own,\u0020so\u0020one\u0020must\u0020be\u0020named."""
+\u0020\u0020\u0020\u0020return\u0020df.orderBy(*order).limit(n)
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """Each column's position, type and counts of filled and missing (null or NaN) values."""
-    rows = F.count("*")
-    entries = []
-    for number, field in enumerate(df.schema, start=1):
-        may_be_nan = isinstance(field.dataType, (T.FloatType, T.DoubleType))
-        filled = F.count(nan_to_null(field.name) if may_be_nan else as_column(field.name))
-        entries += [F.lit(field.name), F.lit(number), F.lit(_type_name(field.dataType)), filled]
-    counted = df.agg(rows.alias("row_count"), F.struct(*entries).alias("entries"))
-    stacked = F.expr(f"stack({len(df.columns)}, entries.*)")
-    return counted.select(
-        "row_count", stacked.alias("column_name", "column_no", "data_type", "non_null")
-    ).selectExpr(
-        "column_name",
-        "column_no",
-        "data_type",
-        "row_count",
-        "non_null",
-        "row_count - non_null AS missing",
-    )
+def\u0020profile(df:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020column's\u0020position,\u0020type\u0020and\u0020counts\u0020of\u0020filled\u0020and\u0020missing\u0020(null\u0020or\u0020NaN)\u0020values."""
+\u0020\u0020\u0020\u0020rows\u0020=\u0020F.count("*")
+\u0020\u0020\u0020\u0020entries\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020number,\u0020field\u0020in\u0020enumerate(df.schema,\u0020start=1):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020may_be_nan\u0020=\u0020isinstance(field.dataType,\u0020(T.FloatType,\u0020T.DoubleType))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020filled\u0020=\u0020F.count(nan_to_null(field.name)\u0020if\u0020may_be_nan\u0020else\u0020as_column(field.name))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020entries\u0020+=\u0020[F.lit(field.name),\u0020F.lit(number),\u0020F.lit(_type_name(field.dataType)),\u0020filled]
+\u0020\u0020\u0020\u0020counted\u0020=\u0020df.agg(rows.alias("row_count"),\u0020F.struct(*entries).alias("entries"))
+\u0020\u0020\u0020\u0020stacked\u0020=\u0020F.expr(f"stack({len(df.columns)},\u0020entries.*)")
+\u0020\u0020\u0020\u0020return\u0020counted.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"row_count",\u0020stacked.alias("column_name",\u0020"column_no",\u0020"data_type",\u0020"non_null")
+\u0020\u0020\u0020\u0020).selectExpr(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"column_name",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"column_no",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"data_type",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"row_count",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"non_null",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"row_count\u0020-\u0020non_null\u0020AS\u0020missing",
+\u0020\u0020\u0020\u0020)
 
 
-def _type_name(data_type: T.DataType) -> str:
-    names = (name for kinds, name in _TYPE_NAMES if isinstance(data_type, kinds))
-    return next(names, data_type.simpleString())
+def\u0020_type_name(data_type:\u0020T.DataType)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020names\u0020=\u0020(name\u0020for\u0020kinds,\u0020name\u0020in\u0020_TYPE_NAMES\u0020if\u0020isinstance(data_type,\u0020kinds))
+\u0020\u0020\u0020\u0020return\u0020next(names,\u0020data_type.simpleString())
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each non-null ``category`` occurs in each of the columns, from a single scan."""
-    texts = [as_column(name).cast("string").alias(name) for name in columns]
-    values = with_known(df.unpivot([], texts, "column_name", "category"), "category")
-    return values.groupBy("column_name", "category").agg(F.count("*").alias("n"))
+def\u0020value_counts(df:\u0020DataFrame,\u0020columns:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020often\u0020each\u0020non-null\u0020``category``\u0020occurs\u0020in\u0020each\u0020of\u0020the\u0020columns,\u0020from\u0020a\u0020single\u0020scan."""
+\u0020\u0020\u0020\u0020texts\u0020=\u0020[as_column(name).cast("string").alias(name)\u0020for\u0020name\u0020in\u0020columns]
+\u0020\u0020\u0020\u0020values\u0020=\u0020with_known(df.unpivot([],\u0020texts,\u0020"column_name",\u0020"category"),\u0020"category")
+\u0020\u0020\u0020\u0020return\u0020values.groupBy("column_name",\u0020"category").agg(F.count("*").alias("n"))
 
 
-def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``value_counts`` with each value's ``share`` of its column's non-null rows."""
-    return with_share(value_counts(df, columns), "n", by=["column_name"])
+def\u0020value_shares(df:\u0020DataFrame,\u0020columns:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``value_counts``\u0020with\u0020each\u0020value's\u0020``share``\u0020of\u0020its\u0020column's\u0020non-null\u0020rows."""
+\u0020\u0020\u0020\u0020return\u0020with_share(value_counts(df,\u0020columns),\u0020"n",\u0020by=["column_name"])

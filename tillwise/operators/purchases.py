@@ -1,82 +1,82 @@
-"""Reports over purchases. Customers are told apart by name, and repeated rows and returns count."""
+"""Reports\u0020over\u0020purchases.\u0020Customers\u0020are\u0020told\u0020apart\u0020by\u0020name,\u0020and\u0020repeated\u0020rows\u0020and\u0020returns\u0020count."""
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import with_known
-from tillwise.functions.dates import month_key
-from tillwise.functions.money import format_money, line_revenue
-from tillwise.functions.numbers import sum_or_zero
-from tillwise.functions.text import format_id
-from tillwise.operators.joins import with_share
-from tillwise.operators.ordering import number_rows, top_rows
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.dates\u0020import\u0020month_key
+from\u0020tillwise.functions.money\u0020import\u0020format_money,\u0020line_revenue
+from\u0020tillwise.functions.numbers\u0020import\u0020sum_or_zero
+from\u0020tillwise.functions.text\u0020import\u0020format_id
+from\u0020tillwise.operators.joins\u0020import\u0020with_share
+from\u0020tillwise.operators.ordering\u0020import\u0020number_rows,\u0020top_rows
 
-# The month that purchases without a date are listed under: "not a time".
-UNDATED_MONTH = "NaT"
-TOP_CUSTOMERS = 5
+#\u0020The\u0020month\u0020that\u0020purchases\u0020without\u0020a\u0020date\u0020are\u0020listed\u0020under:\u0020"not\u0020a\u0020time".
+UNDATED_MONTH\u0020=\u0020"NaT"
+TOP_CUSTOMERS\u0020=\u00205
 
 
-def amount_by(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``amount`` spent per group, 0 if nothing is priced. Null keys are left out."""
-    amount = sum_or_zero(line_revenue())
-    return with_known(purchases, *keys).groupBy(*keys).agg(amount.alias("amount"))
+def\u0020amount_by(purchases:\u0020DataFrame,\u0020keys:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``amount``\u0020spent\u0020per\u0020group,\u00200\u0020if\u0020nothing\u0020is\u0020priced.\u0020Null\u0020keys\u0020are\u0020left\u0020out."""
+\u0020\u0020\u0020\u0020amount\u0020=\u0020sum_or_zero(line_revenue())
+\u0020\u0020\u0020\u0020return\u0020with_known(purchases,\u0020*keys).groupBy(*keys).agg(amount.alias("amount"))
 
 
-def ranked_customers(purchases: DataFrame) -> DataFrame:
-    """Every customer's amount and ``place``."""
-    return number_rows(amount_by(purchases, ["customer_name"]), _customer_ranking(), "place")
+def\u0020ranked_customers(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020amount\u0020and\u0020``place``."""
+\u0020\u0020\u0020\u0020return\u0020number_rows(amount_by(purchases,\u0020["customer_name"]),\u0020_customer_ranking(),\u0020"place")
 
 
-def top_customers(purchases: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
-    """The ``n`` customers who spent the most."""
-    return top_rows(amount_by(purchases, ["customer_name"]), _customer_ranking(), n)
+def\u0020top_customers(purchases:\u0020DataFrame,\u0020n:\u0020int\u0020=\u0020TOP_CUSTOMERS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``n``\u0020customers\u0020who\u0020spent\u0020the\u0020most."""
+\u0020\u0020\u0020\u0020return\u0020top_rows(amount_by(purchases,\u0020["customer_name"]),\u0020_customer_ranking(),\u0020n)
 
 
-def _customer_ranking() -> list[Column | str]:
-    return [F.desc("amount"), "customer_name"]
+def\u0020_customer_ranking()\u0020->\u0020list[Column\u0020|\u0020str]:
+\u0020\u0020\u0020\u0020return\u0020[F.desc("amount"),\u0020"customer_name"]
 
 
-def monthly_sales(purchases: DataFrame) -> DataFrame:
-    """The amount per month. Undated purchases get a row too, so the rows add up to the total."""
-    month = F.coalesce(month_key("purchase_date"), F.lit(UNDATED_MONTH))
-    return amount_by(purchases.withColumn("month_key", month), ["month_key"])
+def\u0020monthly_sales(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020amount\u0020per\u0020month.\u0020Undated\u0020purchases\u0020get\u0020a\u0020row\u0020too,\u0020so\u0020the\u0020rows\u0020add\u0020up\u0020to\u0020the\u0020total."""
+\u0020\u0020\u0020\u0020month\u0020=\u0020F.coalesce(month_key("purchase_date"),\u0020F.lit(UNDATED_MONTH))
+\u0020\u0020\u0020\u0020return\u0020amount_by(purchases.withColumn("month_key",\u0020month),\u0020["month_key"])
 
 
-def product_shares(purchases: DataFrame) -> DataFrame:
-    """Each product's amount and its ``share`` of all products' total."""
-    return with_share(amount_by(purchases, ["product"]), "amount")
+def\u0020product_shares(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020product's\u0020amount\u0020and\u0020its\u0020``share``\u0020of\u0020all\u0020products'\u0020total."""
+\u0020\u0020\u0020\u0020return\u0020with_share(amount_by(purchases,\u0020["product"]),\u0020"amount")
 
 
-def monthly_product_shares(purchases: DataFrame) -> DataFrame:
-    """Per month and product: the amount, its share of the month and the ``top_customer``."""
-    keys = ("month_key", "product")
-    per_customer = (
-        with_known(purchases, "purchase_date", "product")
-        .withColumn("month_key", month_key("purchase_date"))
-        .groupBy(*keys, "customer_name")
-        .agg(sum_or_zero(line_revenue()).alias("amount"))
-    )
-    rank = F.when(F.isnotnull("customer_name"), F.struct(F.negative("amount"), "customer_name"))
-    products = per_customer.groupBy(*keys).agg(
-        F.sum("amount").alias("amount"), F.min_by("customer_name", rank).alias("top_customer")
-    )
-    shared = with_share(products, "amount", by=["month_key"])
-    return shared.select(*keys, "amount", "share", "top_customer")
+def\u0020monthly_product_shares(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020month\u0020and\u0020product:\u0020the\u0020amount,\u0020its\u0020share\u0020of\u0020the\u0020month\u0020and\u0020the\u0020``top_customer``."""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020("month_key",\u0020"product")
+\u0020\u0020\u0020\u0020per_customer\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(purchases,\u0020"purchase_date",\u0020"product")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("month_key",\u0020month_key("purchase_date"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys,\u0020"customer_name")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(sum_or_zero(line_revenue()).alias("amount"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020rank\u0020=\u0020F.when(F.isnotnull("customer_name"),\u0020F.struct(F.negative("amount"),\u0020"customer_name"))
+\u0020\u0020\u0020\u0020products\u0020=\u0020per_customer.groupBy(*keys).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("amount").alias("amount"),\u0020F.min_by("customer_name",\u0020rank).alias("top_customer")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020shared\u0020=\u0020with_share(products,\u0020"amount",\u0020by=["month_key"])
+\u0020\u0020\u0020\u0020return\u0020shared.select(*keys,\u0020"amount",\u0020"share",\u0020"top_customer")
 
 
-def purchase_points(purchases: DataFrame) -> DataFrame:
-    """The purchase pattern chart's series: one point per purchase."""
-    amount = line_revenue().alias("amount")
-    return purchases.select("purchase_date", amount, "customer_name", "product")
+def\u0020purchase_points(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020purchase\u0020pattern\u0020chart's\u0020series:\u0020one\u0020point\u0020per\u0020purchase."""
+\u0020\u0020\u0020\u0020amount\u0020=\u0020line_revenue().alias("amount")
+\u0020\u0020\u0020\u0020return\u0020purchases.select("purchase_date",\u0020amount,\u0020"customer_name",\u0020"product")
 
 
-def statement_labels(purchases: DataFrame) -> DataFrame:
-    """Each customer id's printed code and printed total."""
-    return amount_by(purchases, ["customer_id"]).select(
-        "customer_id",
-        format_id("customer_id", "CUST_", 4).alias("customer_code"),
-        "amount",
-        format_money("amount").alias("amount_text"),
-    )
+def\u0020statement_labels(purchases:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer\u0020id's\u0020printed\u0020code\u0020and\u0020printed\u0020total."""
+\u0020\u0020\u0020\u0020return\u0020amount_by(purchases,\u0020["customer_id"]).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_id("customer_id",\u0020"CUST_",\u00204).alias("customer_code"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"amount",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_money("amount").alias("amount_text"),
+\u0020\u0020\u0020\u0020)

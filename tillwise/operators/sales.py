@@ -1,200 +1,200 @@
-"""Reports over order lines.
+"""Reports\u0020over\u0020order\u0020lines.
 
-Returns and repeated lines count, a NaN price is missing, and a line with a null grouping key is
-left out of that grouping. Distinct counts are exact: Spark first groups by the key together with
-the counted value, which spreads a busy day, region or customer over all tasks.
+Returns\u0020and\u0020repeated\u0020lines\u0020count,\u0020a\u0020NaN\u0020price\u0020is\u0020missing,\u0020and\u0020a\u0020line\u0020with\u0020a\u0020null\u0020grouping\u0020key\u0020is
+left\u0020out\u0020of\u0020that\u0020grouping.\u0020Distinct\u0020counts\u0020are\u0020exact:\u0020Spark\u0020first\u0020groups\u0020by\u0020the\u0020key\u0020together\u0020with
+the\u0020counted\u0020value,\u0020which\u0020spreads\u0020a\u0020busy\u0020day,\u0020region\u0020or\u0020customer\u0020over\u0020all\u0020tasks.
 """
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.columns import with_known
-from tillwise.functions.money import format_money, line_cents, line_revenue, total_revenue
-from tillwise.functions.numbers import ratio_or_zero, sum_or_zero
-from tillwise.functions.text import first_word, option_label
-from tillwise.operators.ordering import number_rows, top_rows, with_trailing_mean
-from tillwise.operators.selection import under_every_choice
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.money\u0020import\u0020format_money,\u0020line_cents,\u0020line_revenue,\u0020total_revenue
+from\u0020tillwise.functions.numbers\u0020import\u0020ratio_or_zero,\u0020sum_or_zero
+from\u0020tillwise.functions.text\u0020import\u0020first_word,\u0020option_label
+from\u0020tillwise.operators.ordering\u0020import\u0020number_rows,\u0020top_rows,\u0020with_trailing_mean
+from\u0020tillwise.operators.selection\u0020import\u0020under_every_choice
 
-PRODUCT = ("product_id", "product_name")
-DIMENSIONS = ("region", "segment")
-HIERARCHY = ("region", "segment", "category")
-TREND_POINTS = 7
-TOP_PRODUCTS = 8
-MOST_TOP_PRODUCTS = 20
+PRODUCT\u0020=\u0020("product_id",\u0020"product_name")
+DIMENSIONS\u0020=\u0020("region",\u0020"segment")
+HIERARCHY\u0020=\u0020("region",\u0020"segment",\u0020"category")
+TREND_POINTS\u0020=\u00207
+TOP_PRODUCTS\u0020=\u00208
+MOST_TOP_PRODUCTS\u0020=\u002020
 
 
-def with_revenue(lines: DataFrame) -> DataFrame:
-    """Add ``revenue`` to every line, in place of any stored one."""
-    return lines.withColumn("revenue", line_revenue())
+def\u0020with_revenue(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020``revenue``\u0020to\u0020every\u0020line,\u0020in\u0020place\u0020of\u0020any\u0020stored\u0020one."""
+\u0020\u0020\u0020\u0020return\u0020lines.withColumn("revenue",\u0020line_revenue())
 
 
-def with_catalog_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Take ``product_name`` from the catalog; ``listed`` tells whether it has the product at all.
+def\u0020with_catalog_names(lines:\u0020DataFrame,\u0020catalog:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Take\u0020``product_name``\u0020from\u0020the\u0020catalog;\u0020``listed``\u0020tells\u0020whether\u0020it\u0020has\u0020the\u0020product\u0020at\u0020all.
 
-    There is no join hint: Spark broadcasts the catalog while its size allows and shuffles beyond.
-    """
-    names = catalog.select(*PRODUCT, F.lit(True).alias("listed"))
-    named = lines.drop("product_name").join(names, "product_id", "left")
-    return named.withColumn("listed", F.isnotnull("listed"))
+\u0020\u0020\u0020\u0020There\u0020is\u0020no\u0020join\u0020hint:\u0020Spark\u0020broadcasts\u0020the\u0020catalog\u0020while\u0020its\u0020size\u0020allows\u0020and\u0020shuffles\u0020beyond.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020names\u0020=\u0020catalog.select(*PRODUCT,\u0020F.lit(True).alias("listed"))
+\u0020\u0020\u0020\u0020named\u0020=\u0020lines.drop("product_name").join(names,\u0020"product_id",\u0020"left")
+\u0020\u0020\u0020\u0020return\u0020named.withColumn("listed",\u0020F.isnotnull("listed"))
 
 
-def in_date_order(lines: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
-    """The lines sorted by date, undated ones last, each with its ``position`` from 1."""
-    return number_rows(lines, [F.asc_nulls_last("order_date"), *tiebreak], "position")
+def\u0020in_date_order(lines:\u0020DataFrame,\u0020tiebreak:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020sorted\u0020by\u0020date,\u0020undated\u0020ones\u0020last,\u0020each\u0020with\u0020its\u0020``position``\u0020from\u00201."""
+\u0020\u0020\u0020\u0020return\u0020number_rows(lines,\u0020[F.asc_nulls_last("order_date"),\u0020*tiebreak],\u0020"position")
 
 
-def best_line(value: str, label: str, order: Sequence[str]) -> Column:
-    """The aggregate ``label`` of the single row with the largest ``value``; the first tie wins."""
-    rank = F.when(F.isnotnull(value), F.struct(F.negative(value), *order))
-    return F.min_by(label, rank)
+def\u0020best_line(value:\u0020str,\u0020label:\u0020str,\u0020order:\u0020Sequence[str])\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020``label``\u0020of\u0020the\u0020single\u0020row\u0020with\u0020the\u0020largest\u0020``value``;\u0020the\u0020first\u0020tie\u0020wins."""
+\u0020\u0020\u0020\u0020rank\u0020=\u0020F.when(F.isnotnull(value),\u0020F.struct(F.negative(value),\u0020*order))
+\u0020\u0020\u0020\u0020return\u0020F.min_by(label,\u0020rank)
 
 
-def revenue_and_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``revenue`` and distinct ``orders`` per group."""
-    return (
-        with_known(lines, *by)
-        .groupBy(*by)
-        .agg(total_revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"))
-    )
+def\u0020revenue_and_orders(lines:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``revenue``\u0020and\u0020distinct\u0020``orders``\u0020per\u0020group."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(lines,\u0020*by)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(total_revenue().alias("revenue"),\u0020F.count_distinct("order_id").alias("orders"))
+\u0020\u0020\u0020\u0020)
 
 
-def kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue, orders and ``avg_order_value``, which is 0 without orders."""
-    totals = revenue_and_orders(lines, by)
-    return totals.withColumn("avg_order_value", ratio_or_zero("revenue", "orders"))
+def\u0020kpis(lines:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue,\u0020orders\u0020and\u0020``avg_order_value``,\u0020which\u0020is\u00200\u0020without\u0020orders."""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020revenue_and_orders(lines,\u0020by)
+\u0020\u0020\u0020\u0020return\u0020totals.withColumn("avg_order_value",\u0020ratio_or_zero("revenue",\u0020"orders"))
 
 
-def headline(lines: DataFrame) -> DataFrame:
-    """The dashboard's one row of headline figures, with both amounts also as text."""
-    return kpis(lines).select(
-        F.col("revenue").alias("total_revenue"),
-        "orders",
-        "avg_order_value",
-        format_money("revenue").alias("revenue_text"),
-        format_money("avg_order_value").alias("avg_order_text"),
-    )
+def\u0020headline(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020dashboard's\u0020one\u0020row\u0020of\u0020headline\u0020figures,\u0020with\u0020both\u0020amounts\u0020also\u0020as\u0020text."""
+\u0020\u0020\u0020\u0020return\u0020kpis(lines).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("revenue").alias("total_revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"avg_order_value",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_money("revenue").alias("revenue_text"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_money("avg_order_value").alias("avg_order_text"),
+\u0020\u0020\u0020\u0020)
 
 
-def trend(lines: DataFrame, points: int = TREND_POINTS) -> DataFrame:
-    """Revenue and orders per ``order_date`` value, with the mean of the last ``points`` rows.
+def\u0020trend(lines:\u0020DataFrame,\u0020points:\u0020int\u0020=\u0020TREND_POINTS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020orders\u0020per\u0020``order_date``\u0020value,\u0020with\u0020the\u0020mean\u0020of\u0020the\u0020last\u0020``points``\u0020rows.
 
-    A time of day makes its own row, so the series can be as long as the table; the mean is taken
-    in blocks rather than in one window.
-    """
-    series = revenue_and_orders(lines, ["order_date"])
-    return with_trailing_mean(series, ["order_date"], "revenue", points, f"ma{points}")
+\u0020\u0020\u0020\u0020A\u0020time\u0020of\u0020day\u0020makes\u0020its\u0020own\u0020row,\u0020so\u0020the\u0020series\u0020can\u0020be\u0020as\u0020long\u0020as\u0020the\u0020table;\u0020the\u0020mean\u0020is\u0020taken
+\u0020\u0020\u0020\u0020in\u0020blocks\u0020rather\u0020than\u0020in\u0020one\u0020window.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020series\u0020=\u0020revenue_and_orders(lines,\u0020["order_date"])
+\u0020\u0020\u0020\u0020return\u0020with_trailing_mean(series,\u0020["order_date"],\u0020"revenue",\u0020points,\u0020f"ma{points}")
 
 
-def daily_trend(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Revenue, orders and moving average per group and calendar day."""
-    dated = lines.withColumn("order_day", F.to_date("order_date"))
-    return with_daily_average(revenue_and_orders(dated, [*by, "order_day"]), by)
+def\u0020daily_trend(lines:\u0020DataFrame,\u0020by:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue,\u0020orders\u0020and\u0020moving\u0020average\u0020per\u0020group\u0020and\u0020calendar\u0020day."""
+\u0020\u0020\u0020\u0020dated\u0020=\u0020lines.withColumn("order_day",\u0020F.to_date("order_date"))
+\u0020\u0020\u0020\u0020return\u0020with_daily_average(revenue_and_orders(dated,\u0020[*by,\u0020"order_day"]),\u0020by)
 
 
-def with_daily_average(days: DataFrame, by: Sequence[str], points: int = TREND_POINTS) -> DataFrame:
-    """Add the mean revenue of a group's last ``points`` days with sales.
+def\u0020with_daily_average(days:\u0020DataFrame,\u0020by:\u0020Sequence[str],\u0020points:\u0020int\u0020=\u0020TREND_POINTS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020the\u0020mean\u0020revenue\u0020of\u0020a\u0020group's\u0020last\u0020``points``\u0020days\u0020with\u0020sales.
 
-    ``days`` has one row per group and ``order_day``, so the calendar bounds each window.
-    """
-    frame = Window.partitionBy(*by).orderBy("order_day").rowsBetween(1 - points, 0)
-    return days.withColumn(f"ma{points}", F.avg("revenue").over(frame))
+\u0020\u0020\u0020\u0020``days``\u0020has\u0020one\u0020row\u0020per\u0020group\u0020and\u0020``order_day``,\u0020so\u0020the\u0020calendar\u0020bounds\u0020each\u0020window.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020frame\u0020=\u0020Window.partitionBy(*by).orderBy("order_day").rowsBetween(1\u0020-\u0020points,\u00200)
+\u0020\u0020\u0020\u0020return\u0020days.withColumn(f"ma{points}",\u0020F.avg("revenue").over(frame))
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
-    """``revenue`` and ``quantity`` per product id and name, as the lines spell them."""
-    return _sum_products(lines.withColumn("cents", line_cents()))
+def\u0020product_totals(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``revenue``\u0020and\u0020``quantity``\u0020per\u0020product\u0020id\u0020and\u0020name,\u0020as\u0020the\u0020lines\u0020spell\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020_sum_products(lines.withColumn("cents",\u0020line_cents()))
 
 
-def product_ranking() -> list[Column | str]:
-    """The order of products in every ranking: by revenue, then by id and name."""
-    return [F.desc("revenue"), *PRODUCT]
+def\u0020product_ranking()\u0020->\u0020list[Column\u0020|\u0020str]:
+\u0020\u0020\u0020\u0020"""The\u0020order\u0020of\u0020products\u0020in\u0020every\u0020ranking:\u0020by\u0020revenue,\u0020then\u0020by\u0020id\u0020and\u0020name."""
+\u0020\u0020\u0020\u0020return\u0020[F.desc("revenue"),\u0020*PRODUCT]
 
 
-def top_products(lines: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
-    """The ``n`` products with the most revenue."""
-    best = top_rows(product_totals(lines), product_ranking(), n)
-    return best.select("place", *PRODUCT, "revenue", "quantity")
+def\u0020top_products(lines:\u0020DataFrame,\u0020n:\u0020int\u0020=\u0020TOP_PRODUCTS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``n``\u0020products\u0020with\u0020the\u0020most\u0020revenue."""
+\u0020\u0020\u0020\u0020best\u0020=\u0020top_rows(product_totals(lines),\u0020product_ranking(),\u0020n)
+\u0020\u0020\u0020\u0020return\u0020best.select("place",\u0020*PRODUCT,\u0020"revenue",\u0020"quantity")
 
 
-def top_products_per_choice(lines: DataFrame, n: int = MOST_TOP_PRODUCTS) -> DataFrame:
-    """The ``n`` best products for every region and segment that a user can choose."""
-    stored = lines.groupBy(*DIMENSIONS, *PRODUCT).agg(
-        F.sum(line_cents()).alias("cents"), F.sum("quantity").alias("quantity")
-    )
-    totals = _sum_products(under_every_choice(stored, DIMENSIONS), DIMENSIONS)
-    best = top_rows(totals, product_ranking(), n, DIMENSIONS)
-    return best.select(*DIMENSIONS, "place", *PRODUCT, "revenue", "quantity")
+def\u0020top_products_per_choice(lines:\u0020DataFrame,\u0020n:\u0020int\u0020=\u0020MOST_TOP_PRODUCTS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``n``\u0020best\u0020products\u0020for\u0020every\u0020region\u0020and\u0020segment\u0020that\u0020a\u0020user\u0020can\u0020choose."""
+\u0020\u0020\u0020\u0020stored\u0020=\u0020lines.groupBy(*DIMENSIONS,\u0020*PRODUCT).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(line_cents()).alias("cents"),\u0020F.sum("quantity").alias("quantity")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020totals\u0020=\u0020_sum_products(under_every_choice(stored,\u0020DIMENSIONS),\u0020DIMENSIONS)
+\u0020\u0020\u0020\u0020best\u0020=\u0020top_rows(totals,\u0020product_ranking(),\u0020n,\u0020DIMENSIONS)
+\u0020\u0020\u0020\u0020return\u0020best.select(*DIMENSIONS,\u0020"place",\u0020*PRODUCT,\u0020"revenue",\u0020"quantity")
 
 
-def _sum_products(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return (
-        with_known(priced, *PRODUCT)
-        .groupBy(*by, *PRODUCT)
-        .agg(total_revenue("cents").alias("revenue"), sum_or_zero("quantity").alias("quantity"))
-    )
+def\u0020_sum_products(priced:\u0020DataFrame,\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(priced,\u0020*PRODUCT)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*by,\u0020*PRODUCT)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(total_revenue("cents").alias("revenue"),\u0020sum_or_zero("quantity").alias("quantity"))
+\u0020\u0020\u0020\u0020)
 
 
-def in_hierarchy(lines: DataFrame) -> DataFrame:
-    """The lines that have a region, a segment and a ``category``: the product name's first word."""
-    return with_known(lines.withColumn("category", first_word("product_name")), *HIERARCHY)
+def\u0020in_hierarchy(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020that\u0020have\u0020a\u0020region,\u0020a\u0020segment\u0020and\u0020a\u0020``category``:\u0020the\u0020product\u0020name's\u0020first\u0020word."""
+\u0020\u0020\u0020\u0020return\u0020with_known(lines.withColumn("category",\u0020first_word("product_name")),\u0020*HIERARCHY)
 
 
-def segment_breakdown(lines: DataFrame) -> DataFrame:
-    """Revenue and distinct customers per region, segment and category."""
-    return in_hierarchy(lines).groupBy(*HIERARCHY).agg(*_revenue_and_customers(line_cents()))
+def\u0020segment_breakdown(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020distinct\u0020customers\u0020per\u0020region,\u0020segment\u0020and\u0020category."""
+\u0020\u0020\u0020\u0020return\u0020in_hierarchy(lines).groupBy(*HIERARCHY).agg(*_revenue_and_customers(line_cents()))
 
 
-def segment_rollup(lines: DataFrame) -> DataFrame:
-    """``segment_breakdown`` with subtotals, counted afresh because customers do not add up."""
-    priced = in_hierarchy(lines).withColumn("cents", line_cents())
-    return roll_up_hierarchy(priced, *_revenue_and_customers(F.col("cents")))
+def\u0020segment_rollup(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""``segment_breakdown``\u0020with\u0020subtotals,\u0020counted\u0020afresh\u0020because\u0020customers\u0020do\u0020not\u0020add\u0020up."""
+\u0020\u0020\u0020\u0020priced\u0020=\u0020in_hierarchy(lines).withColumn("cents",\u0020line_cents())
+\u0020\u0020\u0020\u0020return\u0020roll_up_hierarchy(priced,\u0020*_revenue_and_customers(F.col("cents")))
 
 
-def _revenue_and_customers(cents: Column) -> list[Column]:
-    customers = F.count_distinct("customer_id")
-    return [total_revenue(cents).alias("revenue"), customers.alias("unique_customers")]
+def\u0020_revenue_and_customers(cents:\u0020Column)\u0020->\u0020list[Column]:
+\u0020\u0020\u0020\u0020customers\u0020=\u0020F.count_distinct("customer_id")
+\u0020\u0020\u0020\u0020return\u0020[total_revenue(cents).alias("revenue"),\u0020customers.alias("unique_customers")]
 
 
-def roll_up_hierarchy(rows: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate at every ``depth`` from 3 (category) up to 0, a total that is always present."""
-    depth = F.lit(len(HIERARCHY)) - F.bit_count(F.grouping_id())
-    levels = rows.rollup(*HIERARCHY).agg(depth.alias("depth"), *measures)
-    names = levels.columns[-len(measures) :]
-    # A rollup of no rows has no total either, so an empty one is folded in.
-    empty_total = rows.sparkSession.sql("SELECT 0 AS depth")
-    return (
-        levels.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("depth", *HIERARCHY)
-        .agg(*(sum_or_zero(name).alias(name) for name in names))
-    )
+def\u0020roll_up_hierarchy(rows:\u0020DataFrame,\u0020*measures:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Aggregate\u0020at\u0020every\u0020``depth``\u0020from\u00203\u0020(category)\u0020up\u0020to\u00200,\u0020a\u0020total\u0020that\u0020is\u0020always\u0020present."""
+\u0020\u0020\u0020\u0020depth\u0020=\u0020F.lit(len(HIERARCHY))\u0020-\u0020F.bit_count(F.grouping_id())
+\u0020\u0020\u0020\u0020levels\u0020=\u0020rows.rollup(*HIERARCHY).agg(depth.alias("depth"),\u0020*measures)
+\u0020\u0020\u0020\u0020names\u0020=\u0020levels.columns[-len(measures)\u0020:]
+\u0020\u0020\u0020\u0020#\u0020A\u0020rollup\u0020of\u0020no\u0020rows\u0020has\u0020no\u0020total\u0020either,\u0020so\u0020an\u0020empty\u0020one\u0020is\u0020folded\u0020in.
+\u0020\u0020\u0020\u0020empty_total\u0020=\u0020rows.sparkSession.sql("SELECT\u00200\u0020AS\u0020depth")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020levels.unionByName(empty_total,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("depth",\u0020*HIERARCHY)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(*(sum_or_zero(name).alias(name)\u0020for\u0020name\u0020in\u0020names))
+\u0020\u0020\u0020\u0020)
 
 
-def product_options(lines: DataFrame) -> DataFrame:
-    """The product filter's entries: every id and name seen together, with a ``label``."""
-    products = with_known(lines, *PRODUCT).select(*PRODUCT).distinct()
-    return products.withColumn("label", option_label("product_name", "product_id"))
+def\u0020product_options(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020product\u0020filter's\u0020entries:\u0020every\u0020id\u0020and\u0020name\u0020seen\u0020together,\u0020with\u0020a\u0020``label``."""
+\u0020\u0020\u0020\u0020products\u0020=\u0020with_known(lines,\u0020*PRODUCT).select(*PRODUCT).distinct()
+\u0020\u0020\u0020\u0020return\u0020products.withColumn("label",\u0020option_label("product_name",\u0020"product_id"))
 
 
-def dimension_values(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Each drop-down's distinct ``choice`` values, with their ``position`` in sorted order."""
-    values = lines.unpivot([], list(dimensions), "dimension", "choice")
-    position = F.row_number().over(Window.partitionBy("dimension").orderBy("choice"))
-    return with_known(values, "choice").distinct().withColumn("position", position)
+def\u0020dimension_values(lines:\u0020DataFrame,\u0020dimensions:\u0020Sequence[str]\u0020=\u0020DIMENSIONS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020drop-down's\u0020distinct\u0020``choice``\u0020values,\u0020with\u0020their\u0020``position``\u0020in\u0020sorted\u0020order."""
+\u0020\u0020\u0020\u0020values\u0020=\u0020lines.unpivot([],\u0020list(dimensions),\u0020"dimension",\u0020"choice")
+\u0020\u0020\u0020\u0020position\u0020=\u0020F.row_number().over(Window.partitionBy("dimension").orderBy("choice"))
+\u0020\u0020\u0020\u0020return\u0020with_known(values,\u0020"choice").distinct().withColumn("position",\u0020position)
 
 
-def date_bounds(lines: DataFrame) -> DataFrame:
-    """The earliest and latest order date."""
-    return lines.agg(
-        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")
-    )
+def\u0020date_bounds(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020earliest\u0020and\u0020latest\u0020order\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020lines.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("order_date").alias("first_date"),\u0020F.max("order_date").alias("last_date")
+\u0020\u0020\u0020\u0020)
 
 
-def filter_choices(lines: DataFrame) -> dict[str, DataFrame]:
-    """Everything that the dashboard's filters offer for a dataset, by table name."""
-    return {
-        "date_bounds": date_bounds(lines),
-        "product_options": product_options(lines),
-        "dimension_values": dimension_values(lines),
-    }
+def\u0020filter_choices(lines:\u0020DataFrame)\u0020->\u0020dict[str,\u0020DataFrame]:
+\u0020\u0020\u0020\u0020"""Everything\u0020that\u0020the\u0020dashboard's\u0020filters\u0020offer\u0020for\u0020a\u0020dataset,\u0020by\u0020table\u0020name."""
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"date_bounds":\u0020date_bounds(lines),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product_options":\u0020product_options(lines),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"dimension_values":\u0020dimension_values(lines),
+\u0020\u0020\u0020\u0020}

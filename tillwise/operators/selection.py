@@ -1,83 +1,83 @@
-"""The sales dashboard's filters."""
+"""The\u0020sales\u0020dashboard's\u0020filters."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
+from\u0020collections.abc\u0020import\u0020Mapping,\u0020Sequence
+from\u0020dataclasses\u0020import\u0020dataclass
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.dates import moment
-from tillwise.functions.money import line_cents, total_revenue
+from\u0020tillwise.functions.dates\u0020import\u0020moment
+from\u0020tillwise.functions.money\u0020import\u0020line_cents,\u0020total_revenue
 
-# The drop-down entry that selects every region or segment.
-ALL = "ALL"
-_UNSET = ("", ALL)
+#\u0020The\u0020drop-down\u0020entry\u0020that\u0020selects\u0020every\u0020region\u0020or\u0020segment.
+ALL\u0020=\u0020"ALL"
+_UNSET\u0020=\u0020("",\u0020ALL)
 
 
-def in_date_range(column: str, start: str | date | None, end: str | date | None) -> Column:
-    """Both bounds are optional and inclusive. A date without a time means its midnight."""
-    condition = F.lit(True)
-    if start is not None:
-        condition &= F.col(column) >= moment(start)
-    if end is not None:
-        condition &= F.col(column) <= moment(end)
-    return condition
+def\u0020in_date_range(column:\u0020str,\u0020start:\u0020str\u0020|\u0020date\u0020|\u0020None,\u0020end:\u0020str\u0020|\u0020date\u0020|\u0020None)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Both\u0020bounds\u0020are\u0020optional\u0020and\u0020inclusive.\u0020A\u0020date\u0020without\u0020a\u0020time\u0020means\u0020its\u0020midnight."""
+\u0020\u0020\u0020\u0020condition\u0020=\u0020F.lit(True)
+\u0020\u0020\u0020\u0020if\u0020start\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020condition\u0020&=\u0020F.col(column)\u0020>=\u0020moment(start)
+\u0020\u0020\u0020\u0020if\u0020end\u0020is\u0020not\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020condition\u0020&=\u0020F.col(column)\u0020<=\u0020moment(end)
+\u0020\u0020\u0020\u0020return\u0020condition
 
 
-def is_one_of(column: str, values: Sequence[str] | None) -> Column:
-    """Membership, where no values at all means no filter."""
-    return F.col(column).isin(*values) if values else F.lit(True)
+def\u0020is_one_of(column:\u0020str,\u0020values:\u0020Sequence[str]\u0020|\u0020None)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Membership,\u0020where\u0020no\u0020values\u0020at\u0020all\u0020means\u0020no\u0020filter."""
+\u0020\u0020\u0020\u0020return\u0020F.col(column).isin(*values)\u0020if\u0020values\u0020else\u0020F.lit(True)
 
 
-def is_chosen(column: str, choice: str | None) -> Column:
-    """Equality, where None, empty text and ``ALL`` mean no filter."""
-    return F.lit(True) if choice is None or choice in _UNSET else F.col(column) == choice
+def\u0020is_chosen(column:\u0020str,\u0020choice:\u0020str\u0020|\u0020None)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Equality,\u0020where\u0020None,\u0020empty\u0020text\u0020and\u0020``ALL``\u0020mean\u0020no\u0020filter."""
+\u0020\u0020\u0020\u0020return\u0020F.lit(True)\u0020if\u0020choice\u0020is\u0020None\u0020or\u0020choice\u0020in\u0020_UNSET\u0020else\u0020F.col(column)\u0020==\u0020choice
 
 
 @dataclass(frozen=True)
-class Selection:
-    """What a dashboard user picked. A null fails a filter that is set and passes any other."""
-
-    start: str | date | None = None
-    end: str | date | None = None
-    products: Sequence[str] | None = None
-    region: str | None = None
-    segment: str | None = None
-
-    def condition(self) -> Column:
-        """True for the order lines that meet every filter."""
-        return (
-            in_date_range("order_date", self.start, self.end)
-            & is_one_of("product_id", self.products)
-            & is_chosen("region", self.region)
-            & is_chosen("segment", self.segment)
-        )
-
-    def apply(self, lines: DataFrame) -> DataFrame:
-        """The selected order lines."""
-        return lines.where(self.condition())
-
-
-def selection_totals(lines: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
-    """Lines and revenue for each named selection, empty ones included, from a single scan."""
-    totals = []
-    for name, selection in selections.items():
-        selected = selection.condition()
-        totals.append(
-            F.struct(
-                F.lit(name).alias("selection"),
-                F.count_if(selected).alias("line_count"),
-                total_revenue(F.when(selected, F.col("_cents"))).alias("revenue"),
-            )
-        )
-    priced = lines.withColumn("_cents", line_cents())
-    return priced.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def under_every_choice(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Repeat each row under every drop-down choice that selects it: ``ALL`` and its own value."""
-    for dimension in dimensions:
-        own = F.when(~F.col(dimension).isin(*_UNSET), F.array(F.lit(ALL), dimension))
-        rows = rows.withColumn(dimension, F.explode(own.otherwise(F.array(F.lit(ALL)))))
-    return rows
+class\u0020Selection:
+\u0020\u0020\u0020\u0020"""What\u0020a\u0020dashboard\u0020user\u0020picked.\u0020A\u0020null\u0020fails\u0020a\u0020filter\u0020that\u0020is\u0020set\u0020and\u0020passes\u0020any\u0020other."""
+
+\u0020\u0020\u0020\u0020start:\u0020str\u0020|\u0020date\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020end:\u0020str\u0020|\u0020date\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020products:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020region:\u0020str\u0020|\u0020None\u0020=\u0020None
+\u0020\u0020\u0020\u0020segment:\u0020str\u0020|\u0020None\u0020=\u0020None
+
+\u0020\u0020\u0020\u0020def\u0020condition(self)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""True\u0020for\u0020the\u0020order\u0020lines\u0020that\u0020meet\u0020every\u0020filter."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020in_date_range("order_date",\u0020self.start,\u0020self.end)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020&\u0020is_one_of("product_id",\u0020self.products)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020&\u0020is_chosen("region",\u0020self.region)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020&\u0020is_chosen("segment",\u0020self.segment)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+
+\u0020\u0020\u0020\u0020def\u0020apply(self,\u0020lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020selected\u0020order\u0020lines."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020lines.where(self.condition())
+
+
+def\u0020selection_totals(lines:\u0020DataFrame,\u0020selections:\u0020Mapping[str,\u0020Selection])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Lines\u0020and\u0020revenue\u0020for\u0020each\u0020named\u0020selection,\u0020empty\u0020ones\u0020included,\u0020from\u0020a\u0020single\u0020scan."""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020name,\u0020selection\u0020in\u0020selections.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020selected\u0020=\u0020selection.condition()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020totals.append(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(name).alias("selection"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(selected).alias("line_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020total_revenue(F.when(selected,\u0020F.col("_cents"))).alias("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020priced\u0020=\u0020lines.withColumn("_cents",\u0020line_cents())
+\u0020\u0020\u0020\u0020return\u0020priced.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def\u0020under_every_choice(rows:\u0020DataFrame,\u0020dimensions:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Repeat\u0020each\u0020row\u0020under\u0020every\u0020drop-down\u0020choice\u0020that\u0020selects\u0020it:\u0020``ALL``\u0020and\u0020its\u0020own\u0020value."""
+\u0020\u0020\u0020\u0020for\u0020dimension\u0020in\u0020dimensions:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020own\u0020=\u0020F.when(~F.col(dimension).isin(*_UNSET),\u0020F.array(F.lit(ALL),\u0020dimension))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020rows.withColumn(dimension,\u0020F.explode(own.otherwise(F.array(F.lit(ALL)))))
+\u0020\u0020\u0020\u0020return\u0020rows

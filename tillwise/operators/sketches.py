@@ -1,100 +1,100 @@
-"""Distinct counts from mergeable HyperLogLog sketches, where exact ones would cost too much.
+"""Distinct\u0020counts\u0020from\u0020mergeable\u0020HyperLogLog\u0020sketches,\u0020where\u0020exact\u0020ones\u0020would\u0020cost\u0020too\u0020much.
 
-Only sketches are shuffled, never ids. The relative standard error is 0.8%, and counts up to about
-a thousand are all but exact.
+Only\u0020sketches\u0020are\u0020shuffled,\u0020never\u0020ids.\u0020The\u0020relative\u0020standard\u0020error\u0020is\u00200.8%,\u0020and\u0020counts\u0020up\u0020to\u0020about
+a\u0020thousand\u0020are\u0020all\u0020but\u0020exact.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import ColumnOrName, with_known
-from tillwise.functions.dates import month_key
-from tillwise.functions.money import from_cents, line_cents
-from tillwise.functions.numbers import ratio_or_zero
-from tillwise.operators.sales import HIERARCHY, in_hierarchy, roll_up_hierarchy
-from tillwise.operators.summary import for_sketching
-
-LOG2_REGISTERS = 14
-
-
-def distinct_sketch(column: str) -> Column:
-    """The aggregate sketch of a column's non-null values.
-
-    The values are hashed first, because the sketch itself would ignore empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), LOG2_REGISTERS)
-
-
-def estimate(sketch: ColumnOrName) -> Column:
-    """The number of distinct values in a sketch.
-
-    A sketch that was never merged estimates from the order in which it saw its values. Merging it
-    with itself forgets that order, so that the estimate depends on the set of values alone.
-    """
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-
-
-def segment_customers(lines: DataFrame) -> DataFrame:
-    """Exact lines and estimated customers at every level of region, segment and category."""
-    leaves = (
-        for_sketching(in_hierarchy(lines))
-        .groupBy(*HIERARCHY)
-        .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("customers"))
-    )
-    return roll_up_hierarchy(
-        leaves,
-        F.sum("lines").alias("line_count"),
-        estimate(F.hll_union_agg("customers")).alias("unique_customers"),
-    )
-
-
-def monthly_summaries(lines: DataFrame) -> DataFrame:
-    """One small row per month: its revenue in cents and sketches of its orders and customers."""
-    return (
-        for_sketching(with_known(lines, "order_date"))
-        .groupBy(month_key("order_date").alias("month_key"))
-        .agg(
-            F.sum(line_cents()).alias("cents"),
-            distinct_sketch("order_id").alias("orders"),
-            distinct_sketch("customer_id").alias("customers"),
-        )
-    )
-
-
-def range_kpis(summaries: DataFrame, from_month: str, to_month: str) -> DataFrame:
-    """The headline figures for one inclusive range of ``yyyy-MM`` months."""
-    merged = summaries.where(F.col("month_key").between(from_month, to_month)).agg(
-        *(total.alias(name) for name, total in _merged().items())
-    )
-    return _figures(merged, F.lit(from_month), F.lit(to_month))
-
-
-def all_range_kpis(summaries: DataFrame) -> DataFrame:
-    """The headline figures for every range that starts and ends at a month with sales.
-
-    Each month is listed under the starts that reach it, and a running merge extends a start's range
-    one month at a time. The calendar bounds all of this, whatever the number of order lines.
-    """
-    starts = F.collect_list("month_key").over(Window.orderBy("month_key"))
-    reached = summaries.withColumn("starts", starts).withColumn("start", F.explode("starts"))
-    so_far = Window.partitionBy("start").orderBy("month_key")
-    merged = reached.withColumns({name: total.over(so_far) for name, total in _merged().items()})
-    return _figures(merged, F.col("start"), F.col("month_key"))
-
-
-def _merged() -> dict[str, Column]:
-    return {
-        "cents": F.sum("cents"),
-        "orders": F.hll_union_agg("orders"),
-        "customers": F.hll_union_agg("customers"),
-    }
-
-
-def _figures(merged: DataFrame, from_month: Column, to_month: Column) -> DataFrame:
-    return merged.select(
-        from_month.alias("from_month"),
-        to_month.alias("to_month"),
-        from_cents("cents").alias("revenue"),
-        estimate("orders").alias("orders"),
-        estimate("customers").alias("customers"),
-    ).withColumn("avg_order_value", ratio_or_zero("revenue", "orders"))
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020Window
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020with_known
+from\u0020tillwise.functions.dates\u0020import\u0020month_key
+from\u0020tillwise.functions.money\u0020import\u0020from_cents,\u0020line_cents
+from\u0020tillwise.functions.numbers\u0020import\u0020ratio_or_zero
+from\u0020tillwise.operators.sales\u0020import\u0020HIERARCHY,\u0020in_hierarchy,\u0020roll_up_hierarchy
+from\u0020tillwise.operators.summary\u0020import\u0020for_sketching
+
+LOG2_REGISTERS\u0020=\u002014
+
+
+def\u0020distinct_sketch(column:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020sketch\u0020of\u0020a\u0020column's\u0020non-null\u0020values.
+
+\u0020\u0020\u0020\u0020The\u0020values\u0020are\u0020hashed\u0020first,\u0020because\u0020the\u0020sketch\u0020itself\u0020would\u0020ignore\u0020empty\u0020text.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020F.hll_sketch_agg(F.when(F.isnotnull(column),\u0020F.xxhash64(column)),\u0020LOG2_REGISTERS)
+
+
+def\u0020estimate(sketch:\u0020ColumnOrName)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020of\u0020distinct\u0020values\u0020in\u0020a\u0020sketch.
+
+\u0020\u0020\u0020\u0020A\u0020sketch\u0020that\u0020was\u0020never\u0020merged\u0020estimates\u0020from\u0020the\u0020order\u0020in\u0020which\u0020it\u0020saw\u0020its\u0020values.\u0020Merging\u0020it
+\u0020\u0020\u0020\u0020with\u0020itself\u0020forgets\u0020that\u0020order,\u0020so\u0020that\u0020the\u0020estimate\u0020depends\u0020on\u0020the\u0020set\u0020of\u0020values\u0020alone.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020F.hll_sketch_estimate(F.hll_union(sketch,\u0020sketch))
+
+
+def\u0020segment_customers(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Exact\u0020lines\u0020and\u0020estimated\u0020customers\u0020at\u0020every\u0020level\u0020of\u0020region,\u0020segment\u0020and\u0020category."""
+\u0020\u0020\u0020\u0020leaves\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for_sketching(in_hierarchy(lines))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*HIERARCHY)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.count("*").alias("lines"),\u0020distinct_sketch("customer_id").alias("customers"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020roll_up_hierarchy(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020leaves,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum("lines").alias("line_count"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020estimate(F.hll_union_agg("customers")).alias("unique_customers"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020monthly_summaries(lines:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020small\u0020row\u0020per\u0020month:\u0020its\u0020revenue\u0020in\u0020cents\u0020and\u0020sketches\u0020of\u0020its\u0020orders\u0020and\u0020customers."""
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for_sketching(with_known(lines,\u0020"order_date"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(month_key("order_date").alias("month_key"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sum(line_cents()).alias("cents"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020distinct_sketch("order_id").alias("orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020distinct_sketch("customer_id").alias("customers"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020range_kpis(summaries:\u0020DataFrame,\u0020from_month:\u0020str,\u0020to_month:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020headline\u0020figures\u0020for\u0020one\u0020inclusive\u0020range\u0020of\u0020``yyyy-MM``\u0020months."""
+\u0020\u0020\u0020\u0020merged\u0020=\u0020summaries.where(F.col("month_key").between(from_month,\u0020to_month)).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(total.alias(name)\u0020for\u0020name,\u0020total\u0020in\u0020_merged().items())
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020_figures(merged,\u0020F.lit(from_month),\u0020F.lit(to_month))
+
+
+def\u0020all_range_kpis(summaries:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020headline\u0020figures\u0020for\u0020every\u0020range\u0020that\u0020starts\u0020and\u0020ends\u0020at\u0020a\u0020month\u0020with\u0020sales.
+
+\u0020\u0020\u0020\u0020Each\u0020month\u0020is\u0020listed\u0020under\u0020the\u0020starts\u0020that\u0020reach\u0020it,\u0020and\u0020a\u0020running\u0020merge\u0020extends\u0020a\u0020start's\u0020range
+\u0020\u0020\u0020\u0020one\u0020month\u0020at\u0020a\u0020time.\u0020The\u0020calendar\u0020bounds\u0020all\u0020of\u0020this,\u0020whatever\u0020the\u0020number\u0020of\u0020order\u0020lines.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020starts\u0020=\u0020F.collect_list("month_key").over(Window.orderBy("month_key"))
+\u0020\u0020\u0020\u0020reached\u0020=\u0020summaries.withColumn("starts",\u0020starts).withColumn("start",\u0020F.explode("starts"))
+\u0020\u0020\u0020\u0020so_far\u0020=\u0020Window.partitionBy("start").orderBy("month_key")
+\u0020\u0020\u0020\u0020merged\u0020=\u0020reached.withColumns({name:\u0020total.over(so_far)\u0020for\u0020name,\u0020total\u0020in\u0020_merged().items()})
+\u0020\u0020\u0020\u0020return\u0020_figures(merged,\u0020F.col("start"),\u0020F.col("month_key"))
+
+
+def\u0020_merged()\u0020->\u0020dict[str,\u0020Column]:
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"cents":\u0020F.sum("cents"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"orders":\u0020F.hll_union_agg("orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customers":\u0020F.hll_union_agg("customers"),
+\u0020\u0020\u0020\u0020}
+
+
+def\u0020_figures(merged:\u0020DataFrame,\u0020from_month:\u0020Column,\u0020to_month:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020merged.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020from_month.alias("from_month"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020to_month.alias("to_month"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020from_cents("cents").alias("revenue"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020estimate("orders").alias("orders"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020estimate("customers").alias("customers"),
+\u0020\u0020\u0020\u0020).withColumn("avg_order_value",\u0020ratio_or_zero("revenue",\u0020"orders"))

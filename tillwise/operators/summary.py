@@ -1,180 +1,180 @@
-"""Summary statistics of numeric columns. Null and NaN values are skipped throughout.
+"""Summary\u0020statistics\u0020of\u0020numeric\u0020columns.\u0020Null\u0020and\u0020NaN\u0020values\u0020are\u0020skipped\u0020throughout.
 
-Spark's exact ``percentile`` gathers every distinct value of a group in one task's memory. Exact
-quantiles are found here in two scans instead. The first builds a sketch, whose error bound brackets
-each wanted rank among a fraction of a per mille of the values. The second merely counts what lies
-between the brackets and shuffles only the values inside them, which are then ranked in slices.
+Spark's\u0020exact\u0020``percentile``\u0020gathers\u0020every\u0020distinct\u0020value\u0020of\u0020a\u0020group\u0020in\u0020one\u0020task's\u0020memory.\u0020Exact
+quantiles\u0020are\u0020found\u0020here\u0020in\u0020two\u0020scans\u0020instead.\u0020The\u0020first\u0020builds\u0020a\u0020sketch,\u0020whose\u0020error\u0020bound\u0020brackets
+each\u0020wanted\u0020rank\u0020among\u0020a\u0020fraction\u0020of\u0020a\u0020per\u0020mille\u0020of\u0020the\u0020values.\u0020The\u0020second\u0020merely\u0020counts\u0020what\u0020lies
+between\u0020the\u0020brackets\u0020and\u0020shuffles\u0020only\u0020the\u0020values\u0020inside\u0020them,\u0020which\u0020are\u0020then\u0020ranked\u0020in\u0020slices.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions.columns import with_known
-from tillwise.functions.numbers import nan_to_null
-from tillwise.operators.joins import broadcast_if_small
-from tillwise.operators.ordering import SLICE, with_running_totals
-from tillwise.operators.profiling import numeric_columns
-from tillwise.session import small_table
-from tillwise.sources.scratch import checkpoint
-
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-HISTOGRAM_BINS = 6
-
-# A sketch misplaces a rank by at most 1 / accuracy of its values. Brackets are three times as wide
-# to each side, which takes in both neighbours of a rank in all but the smallest groups.
-SKETCH_ACCURACY = 10_000
-_MARGIN = 3 / SKETCH_ACCURACY
-_SMALLEST_BRACKETED_GROUP = 2 * SKETCH_ACCURACY
-_SLICES_PER_BRACKET = 256
-
-
-def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = (), exact: bool = True
-) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles per group and ``column_name``.
-
-    Exact quartiles are interpolated linearly. Otherwise they come straight from the sketch, which
-    takes a single scan. By default all numeric columns are described.
-    """
-    keys = [*by, "column_name"]
-    values = _stack(df, columns or numeric_columns(df.drop(*by)), by)
-    moments = [
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
-    summarise = _with_exact_quantiles if exact else _with_sketched_quantiles
-    summary = summarise(values, keys, QUARTILES, moments)
-    return summary.select(*keys, "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-
-
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median; None for a column without values."""
-    if not columns:
-        return {}
-    summary = _with_exact_quantiles(_stack(df, columns), ["column_name"], {"median": 0.5})
-    found = dict(summary.select("column_name", "median").collect())
-    return {name: found[name] for name in columns}
-
-
-def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``mean`` of each column."""
-    means = df.agg(*(F.avg(_as_double(name)).alias(name) for name in columns))
-    return means.unpivot([], None, "column_name", "mean")
-
-
-def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Frequencies in equal-width bins from the smallest to the largest value, empty ones included.
-
-    Only the last bin includes its upper edge. Equal values are spread over a range of width 1, and
-    no values give no rows.
-    """
-    values = df.select(_as_double(column).alias("value"))
-    low, high = values.agg(F.min("value"), F.max("value")).first()
-    if low is None:
-        schema = "bin int, lower_edge double, upper_edge double, frequency bigint"
-        return small_table(df.sparkSession, [], schema)
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    edges = [low + (high - low) * step / bins for step in range(bins)] + [high]
-    value = F.col("value")
-    counted = []
-    for number, (lower, upper) in enumerate(zip(edges, edges[1:]), start=1):
-        within = (value >= lower) & (value <= upper if number == bins else value < upper)
-        counted.append(
-            F.struct(
-                F.lit(number).alias("bin"),
-                F.lit(lower).alias("lower_edge"),
-                F.lit(upper).alias("upper_edge"),
-                F.count_if(within).alias("frequency"),
-            )
-        )
-    return values.agg(F.array(*counted).alias("bins")).select(F.inline("bins"))
-
-
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in at most a few partitions per core.
-
-    One task merges all partial sketches of a group, so their number should follow the size of the
-    cluster and not that of the input.
-    """
-    return df.coalesce(max(1_000, 4 * df.sparkSession.sparkContext.defaultParallelism))
-
-
-def _as_double(name: str) -> Column:
-    return nan_to_null(name).cast("double")
-
-
-def _stack(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group key, ``column_name`` and ``value``."""
-    wide = with_known(df, *by).select(*by, *(_as_double(name).alias(name) for name in columns))
-    if not by:
-        # A row of nulls changes no statistic, but makes an empty table report every column.
-        nulls = [F.lit(None).cast("double")] * len(columns)
-        wide = wide.union(df.sparkSession.range(0, 1, 1, 1).select(*nulls))
-    return wide.unpivot(list(by), None, "column_name", "value")
-
-
-def _with_sketched_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    others: Sequence[Column] = (),
-) -> DataFrame:
-    sketch = F.percentile_approx("value", list(fractions.values()), SKETCH_ACCURACY)
-    quantiles = [sketch[index].alias(name) for index, name in enumerate(fractions)]
-    groups = for_sketching(values).groupBy(*keys)
-    return groups.agg(F.count("value").alias("n"), *others, *quantiles)
-
-
-def _with_exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    others: Sequence[Column] = (),
-) -> DataFrame:
-    edges = {}
-    for name, fraction in fractions.items():
-        edges |= {f"{name}_from": fraction - _MARGIN, f"{name}_to": fraction + _MARGIN}
-    groups = checkpoint(_with_sketched_quantiles(values, keys, edges, others))
-    brackets = broadcast_if_small(groups.select(*keys, "n", *edges))
-    bracketed = with_known(values, "value").join(brackets, keys)
-    counts = _count_around_brackets(bracketed, keys, list(fractions))
-    ranked = with_running_totals(counts, "value", ["count"], keys)
-    quantiles = ranked.groupBy(*keys).agg(
-        *(_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-    )
-    return groups.drop(*edges).join(quantiles, keys, "left")
-
-
-def _count_around_brackets(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Count each value inside a bracket, and each stretch between brackets as one null value."""
-    stretch = " + ".join(f"int(value >= {name}_from) + int(value > {name}_to)" for name in names)
-    cells = " ".join(
-        f"WHEN value BETWEEN {name}_from AND {name}_to "
-        f"THEN coalesce(width_bucket(value, {name}_from, {name}_to, {_SLICES_PER_BRACKET}), 0)"
-        for name in names
-    )
-    return (
-        rows.withColumn("cell", F.expr(f"CASE {cells} END"))
-        .selectExpr(
-            *keys,
-            f"({stretch}) * {_SLICES_PER_BRACKET + 2} + coalesce(cell, 0) AS {SLICE}",
-            f"if(cell IS NOT NULL OR n < {_SMALLEST_BRACKETED_GROUP}, value, NULL) AS value",
-        )
-        .groupBy(*keys, SLICE, "value")
-        .count()
-    )
-
-
-def _interpolate(fraction: float) -> Column:
-    """The aggregate value at zero-based position ``fraction * (n - 1)`` of the ranked counts."""
-    position = f"{fraction}D * (total_count - 1)"
-    held = "BETWEEN running_count - count AND running_count - 1"
-    below = f"max(if(floor({position}) {held}, value, NULL))"
-    above = f"max(if(ceil({position}) {held}, value, NULL))"
-    weight = f"max({position} % 1)"
-    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {weight})")
+from\u0020collections.abc\u0020import\u0020Mapping,\u0020Sequence
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.operators.joins\u0020import\u0020broadcast_if_small
+from\u0020tillwise.operators.ordering\u0020import\u0020SLICE,\u0020with_running_totals
+from\u0020tillwise.operators.profiling\u0020import\u0020numeric_columns
+from\u0020tillwise.session\u0020import\u0020small_table
+from\u0020tillwise.sources.scratch\u0020import\u0020checkpoint
+
+QUARTILES\u0020=\u0020{"q25":\u00200.25,\u0020"q50":\u00200.5,\u0020"q75":\u00200.75}
+HISTOGRAM_BINS\u0020=\u00206
+
+#\u0020A\u0020sketch\u0020misplaces\u0020a\u0020rank\u0020by\u0020at\u0020most\u00201\u0020/\u0020accuracy\u0020of\u0020its\u0020values.\u0020Brackets\u0020are\u0020three\u0020times\u0020as\u0020wide
+#\u0020to\u0020each\u0020side,\u0020which\u0020takes\u0020in\u0020both\u0020neighbours\u0020of\u0020a\u0020rank\u0020in\u0020all\u0020but\u0020the\u0020smallest\u0020groups.
+SKETCH_ACCURACY\u0020=\u002010_000
+_MARGIN\u0020=\u00203\u0020/\u0020SKETCH_ACCURACY
+_SMALLEST_BRACKETED_GROUP\u0020=\u00202\u0020*\u0020SKETCH_ACCURACY
+_SLICES_PER_BRACKET\u0020=\u0020256
+
+
+def\u0020describe(
+\u0020\u0020\u0020\u0020df:\u0020DataFrame,\u0020columns:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None,\u0020by:\u0020Sequence[str]\u0020=\u0020(),\u0020exact:\u0020bool\u0020=\u0020True
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count,\u0020mean,\u0020sample\u0020deviation,\u0020extremes\u0020and\u0020quartiles\u0020per\u0020group\u0020and\u0020``column_name``.
+
+\u0020\u0020\u0020\u0020Exact\u0020quartiles\u0020are\u0020interpolated\u0020linearly.\u0020Otherwise\u0020they\u0020come\u0020straight\u0020from\u0020the\u0020sketch,\u0020which
+\u0020\u0020\u0020\u0020takes\u0020a\u0020single\u0020scan.\u0020By\u0020default\u0020all\u0020numeric\u0020columns\u0020are\u0020described.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020keys\u0020=\u0020[*by,\u0020"column_name"]
+\u0020\u0020\u0020\u0020values\u0020=\u0020_stack(df,\u0020columns\u0020or\u0020numeric_columns(df.drop(*by)),\u0020by)
+\u0020\u0020\u0020\u0020moments\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.avg("value").alias("mean"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.stddev_samp("value").alias("std"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.min("value").alias("min_value"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.max("value").alias("max_value"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020summarise\u0020=\u0020_with_exact_quantiles\u0020if\u0020exact\u0020else\u0020_with_sketched_quantiles
+\u0020\u0020\u0020\u0020summary\u0020=\u0020summarise(values,\u0020keys,\u0020QUARTILES,\u0020moments)
+\u0020\u0020\u0020\u0020return\u0020summary.select(*keys,\u0020"n",\u0020"mean",\u0020"std",\u0020"min_value",\u0020*QUARTILES,\u0020"max_value")
+
+
+def\u0020medians(df:\u0020DataFrame,\u0020columns:\u0020Sequence[str])\u0020->\u0020dict[str,\u0020float\u0020|\u0020None]:
+\u0020\u0020\u0020\u0020"""Each\u0020column's\u0020exact\u0020median;\u0020None\u0020for\u0020a\u0020column\u0020without\u0020values."""
+\u0020\u0020\u0020\u0020if\u0020not\u0020columns:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{}
+\u0020\u0020\u0020\u0020summary\u0020=\u0020_with_exact_quantiles(_stack(df,\u0020columns),\u0020["column_name"],\u0020{"median":\u00200.5})
+\u0020\u0020\u0020\u0020found\u0020=\u0020dict(summary.select("column_name",\u0020"median").collect())
+\u0020\u0020\u0020\u0020return\u0020{name:\u0020found[name]\u0020for\u0020name\u0020in\u0020columns}
+
+
+def\u0020column_means(df:\u0020DataFrame,\u0020columns:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020``mean``\u0020of\u0020each\u0020column."""
+\u0020\u0020\u0020\u0020means\u0020=\u0020df.agg(*(F.avg(_as_double(name)).alias(name)\u0020for\u0020name\u0020in\u0020columns))
+\u0020\u0020\u0020\u0020return\u0020means.unpivot([],\u0020None,\u0020"column_name",\u0020"mean")
+
+
+def\u0020histogram(df:\u0020DataFrame,\u0020column:\u0020str,\u0020bins:\u0020int\u0020=\u0020HISTOGRAM_BINS)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Frequencies\u0020in\u0020equal-width\u0020bins\u0020from\u0020the\u0020smallest\u0020to\u0020the\u0020largest\u0020value,\u0020empty\u0020ones\u0020included.
+
+\u0020\u0020\u0020\u0020Only\u0020the\u0020last\u0020bin\u0020includes\u0020its\u0020upper\u0020edge.\u0020Equal\u0020values\u0020are\u0020spread\u0020over\u0020a\u0020range\u0020of\u0020width\u00201,\u0020and
+\u0020\u0020\u0020\u0020no\u0020values\u0020give\u0020no\u0020rows.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020values\u0020=\u0020df.select(_as_double(column).alias("value"))
+\u0020\u0020\u0020\u0020low,\u0020high\u0020=\u0020values.agg(F.min("value"),\u0020F.max("value")).first()
+\u0020\u0020\u0020\u0020if\u0020low\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020schema\u0020=\u0020"bin\u0020int,\u0020lower_edge\u0020double,\u0020upper_edge\u0020double,\u0020frequency\u0020bigint"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020small_table(df.sparkSession,\u0020[],\u0020schema)
+\u0020\u0020\u0020\u0020if\u0020low\u0020==\u0020high:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020low,\u0020high\u0020=\u0020low\u0020-\u00200.5,\u0020high\u0020+\u00200.5
+\u0020\u0020\u0020\u0020edges\u0020=\u0020[low\u0020+\u0020(high\u0020-\u0020low)\u0020*\u0020step\u0020/\u0020bins\u0020for\u0020step\u0020in\u0020range(bins)]\u0020+\u0020[high]
+\u0020\u0020\u0020\u0020value\u0020=\u0020F.col("value")
+\u0020\u0020\u0020\u0020counted\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020number,\u0020(lower,\u0020upper)\u0020in\u0020enumerate(zip(edges,\u0020edges[1:]),\u0020start=1):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020within\u0020=\u0020(value\u0020>=\u0020lower)\u0020&\u0020(value\u0020<=\u0020upper\u0020if\u0020number\u0020==\u0020bins\u0020else\u0020value\u0020<\u0020upper)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counted.append(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(number).alias("bin"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(lower).alias("lower_edge"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.lit(upper).alias("upper_edge"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count_if(within).alias("frequency"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020values.agg(F.array(*counted).alias("bins")).select(F.inline("bins"))
+
+
+def\u0020for_sketching(df:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020same\u0020rows\u0020in\u0020at\u0020most\u0020a\u0020few\u0020partitions\u0020per\u0020core.
+
+\u0020\u0020\u0020\u0020One\u0020task\u0020merges\u0020all\u0020partial\u0020sketches\u0020of\u0020a\u0020group,\u0020so\u0020their\u0020number\u0020should\u0020follow\u0020the\u0020size\u0020of\u0020the
+\u0020\u0020\u0020\u0020cluster\u0020and\u0020not\u0020that\u0020of\u0020the\u0020input.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020df.coalesce(max(1_000,\u00204\u0020*\u0020df.sparkSession.sparkContext.defaultParallelism))
+
+
+def\u0020_as_double(name:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020nan_to_null(name).cast("double")
+
+
+def\u0020_stack(df:\u0020DataFrame,\u0020columns:\u0020Sequence[str],\u0020by:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One\u0020row\u0020per\u0020group\u0020key,\u0020``column_name``\u0020and\u0020``value``."""
+\u0020\u0020\u0020\u0020wide\u0020=\u0020with_known(df,\u0020*by).select(*by,\u0020*(_as_double(name).alias(name)\u0020for\u0020name\u0020in\u0020columns))
+\u0020\u0020\u0020\u0020if\u0020not\u0020by:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020A\u0020row\u0020of\u0020nulls\u0020changes\u0020no\u0020statistic,\u0020but\u0020makes\u0020an\u0020empty\u0020table\u0020report\u0020every\u0020column.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020nulls\u0020=\u0020[F.lit(None).cast("double")]\u0020*\u0020len(columns)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020wide\u0020=\u0020wide.union(df.sparkSession.range(0,\u00201,\u00201,\u00201).select(*nulls))
+\u0020\u0020\u0020\u0020return\u0020wide.unpivot(list(by),\u0020None,\u0020"column_name",\u0020"value")
+
+
+def\u0020_with_sketched_quantiles(
+\u0020\u0020\u0020\u0020values:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str],
+\u0020\u0020\u0020\u0020fractions:\u0020Mapping[str,\u0020float],
+\u0020\u0020\u0020\u0020others:\u0020Sequence[Column]\u0020=\u0020(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020sketch\u0020=\u0020F.percentile_approx("value",\u0020list(fractions.values()),\u0020SKETCH_ACCURACY)
+\u0020\u0020\u0020\u0020quantiles\u0020=\u0020[sketch[index].alias(name)\u0020for\u0020index,\u0020name\u0020in\u0020enumerate(fractions)]
+\u0020\u0020\u0020\u0020groups\u0020=\u0020for_sketching(values).groupBy(*keys)
+\u0020\u0020\u0020\u0020return\u0020groups.agg(F.count("value").alias("n"),\u0020*others,\u0020*quantiles)
+
+
+def\u0020_with_exact_quantiles(
+\u0020\u0020\u0020\u0020values:\u0020DataFrame,
+\u0020\u0020\u0020\u0020keys:\u0020Sequence[str],
+\u0020\u0020\u0020\u0020fractions:\u0020Mapping[str,\u0020float],
+\u0020\u0020\u0020\u0020others:\u0020Sequence[Column]\u0020=\u0020(),
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020edges\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020name,\u0020fraction\u0020in\u0020fractions.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020edges\u0020|=\u0020{f"{name}_from":\u0020fraction\u0020-\u0020_MARGIN,\u0020f"{name}_to":\u0020fraction\u0020+\u0020_MARGIN}
+\u0020\u0020\u0020\u0020groups\u0020=\u0020checkpoint(_with_sketched_quantiles(values,\u0020keys,\u0020edges,\u0020others))
+\u0020\u0020\u0020\u0020brackets\u0020=\u0020broadcast_if_small(groups.select(*keys,\u0020"n",\u0020*edges))
+\u0020\u0020\u0020\u0020bracketed\u0020=\u0020with_known(values,\u0020"value").join(brackets,\u0020keys)
+\u0020\u0020\u0020\u0020counts\u0020=\u0020_count_around_brackets(bracketed,\u0020keys,\u0020list(fractions))
+\u0020\u0020\u0020\u0020ranked\u0020=\u0020with_running_totals(counts,\u0020"value",\u0020["count"],\u0020keys)
+\u0020\u0020\u0020\u0020quantiles\u0020=\u0020ranked.groupBy(*keys).agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(_interpolate(fraction).alias(name)\u0020for\u0020name,\u0020fraction\u0020in\u0020fractions.items())
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020groups.drop(*edges).join(quantiles,\u0020keys,\u0020"left")
+
+
+def\u0020_count_around_brackets(rows:\u0020DataFrame,\u0020keys:\u0020Sequence[str],\u0020names:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Count\u0020each\u0020value\u0020inside\u0020a\u0020bracket,\u0020and\u0020each\u0020stretch\u0020between\u0020brackets\u0020as\u0020one\u0020null\u0020value."""
+\u0020\u0020\u0020\u0020stretch\u0020=\u0020"\u0020+\u0020".join(f"int(value\u0020>=\u0020{name}_from)\u0020+\u0020int(value\u0020>\u0020{name}_to)"\u0020for\u0020name\u0020in\u0020names)
+\u0020\u0020\u0020\u0020cells\u0020=\u0020"\u0020".join(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"WHEN\u0020value\u0020BETWEEN\u0020{name}_from\u0020AND\u0020{name}_to\u0020"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"THEN\u0020coalesce(width_bucket(value,\u0020{name}_from,\u0020{name}_to,\u0020{_SLICES_PER_BRACKET}),\u00200)"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020names
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.withColumn("cell",\u0020F.expr(f"CASE\u0020{cells}\u0020END"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.selectExpr(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*keys,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"({stretch})\u0020*\u0020{_SLICES_PER_BRACKET\u0020+\u00202}\u0020+\u0020coalesce(cell,\u00200)\u0020AS\u0020{SLICE}",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"if(cell\u0020IS\u0020NOT\u0020NULL\u0020OR\u0020n\u0020<\u0020{_SMALLEST_BRACKETED_GROUP},\u0020value,\u0020NULL)\u0020AS\u0020value",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*keys,\u0020SLICE,\u0020"value")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.count()
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_interpolate(fraction:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020value\u0020at\u0020zero-based\u0020position\u0020``fraction\u0020*\u0020(n\u0020-\u00201)``\u0020of\u0020the\u0020ranked\u0020counts."""
+\u0020\u0020\u0020\u0020position\u0020=\u0020f"{fraction}D\u0020*\u0020(total_count\u0020-\u00201)"
+\u0020\u0020\u0020\u0020held\u0020=\u0020"BETWEEN\u0020running_count\u0020-\u0020count\u0020AND\u0020running_count\u0020-\u00201"
+\u0020\u0020\u0020\u0020below\u0020=\u0020f"max(if(floor({position})\u0020{held},\u0020value,\u0020NULL))"
+\u0020\u0020\u0020\u0020above\u0020=\u0020f"max(if(ceil({position})\u0020{held},\u0020value,\u0020NULL))"
+\u0020\u0020\u0020\u0020weight\u0020=\u0020f"max({position}\u0020%\u00201)"
+\u0020\u0020\u0020\u0020return\u0020F.expr(f"if({below}\u0020=\u0020{above},\u0020{below},\u0020{below}\u0020+\u0020({above}\u0020-\u0020{below})\u0020*\u0020{weight})")

@@ -1,6 +1,6 @@
-"""Named queries over a folder of Parquet tables.
+"""Named\u0020queries\u0020over\u0020a\u0020folder\u0020of\u0020Parquet\u0020tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where DuckDB can state
-the same result, the ``*_sql`` module beside the query holds that statement, and the tests compare
-the two.
+Every\u0020query\u0020is\u0020a\u0020function\u0020of\u0020``(spark,\u0020data_dir)``\u0020that\u0020returns\u0020a\u0020DataFrame.\u0020Where\u0020DuckDB\u0020can\u0020state
+the\u0020same\u0020result,\u0020the\u0020``*_sql``\u0020module\u0020beside\u0020the\u0020query\u0020holds\u0020that\u0020statement,\u0020and\u0020the\u0020tests\u0020compare
+the\u0020two.
 """

@@ -1,64 +1,64 @@
-"""Queries about customers: what they spent on ``purchases``, and their RFM on ``order_lines``."""
+"""Queries\u0020about\u0020customers:\u0020what\u0020they\u0020spent\u0020on\u0020``purchases``,\u0020and\u0020their\u0020RFM\u0020on\u0020``order_lines``."""
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from tillwise.jobs import customer_dashboard
-from tillwise.operators import customers, purchases, summary
-from tillwise.sources.scratch import checkpoint, fresh_folder
-from tillwise.sources.tables import read_table
+from\u0020tillwise.jobs\u0020import\u0020customer_dashboard
+from\u0020tillwise.operators\u0020import\u0020customers,\u0020purchases,\u0020summary
+from\u0020tillwise.sources.scratch\u0020import\u0020checkpoint,\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020read_table
 
-# The eight quarter starts from April 2024 to January 2026.
-QUARTER_STARTS = [date(2024 + quarter // 4, 1 + quarter % 4 * 3, 1) for quarter in range(1, 9)]
+#\u0020The\u0020eight\u0020quarter\u0020starts\u0020from\u0020April\u00202024\u0020to\u0020January\u00202026.
+QUARTER_STARTS\u0020=\u0020[date(2024\u0020+\u0020quarter\u0020//\u00204,\u00201\u0020+\u0020quarter\u0020%\u00204\u0020*\u00203,\u00201)\u0020for\u0020quarter\u0020in\u0020range(1,\u00209)]
 
 
-def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "purchases")
+def\u0020_purchases(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"purchases")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_lines")
+def\u0020_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"order_lines")
 
 
-def customer_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer dashboard and return its top customers, months and product shares."""
-    output_dir = fresh_folder(spark, "customer-dashboard")
-    version = customer_dashboard.run(_purchases(spark, data_dir), output_dir)
-    return customer_dashboard.panel_rows(version)
+def\u0020customer_sales_dashboard(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Build\u0020the\u0020customer\u0020dashboard\u0020and\u0020return\u0020its\u0020top\u0020customers,\u0020months\u0020and\u0020product\u0020shares."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"customer-dashboard")
+\u0020\u0020\u0020\u0020version\u0020=\u0020customer_dashboard.run(_purchases(spark,\u0020data_dir),\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020customer_dashboard.panel_rows(version)
 
 
-def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customer names, ranked by what they spent."""
-    return purchases.ranked_customers(_purchases(spark, data_dir))
+def\u0020sales_by_customer(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020customer\u0020names,\u0020ranked\u0020by\u0020what\u0020they\u0020spent."""
+\u0020\u0020\u0020\u0020return\u0020purchases.ranked_customers(_purchases(spark,\u0020data_dir))
 
 
-def purchase_pattern_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date, amount, customer and product of every purchase."""
-    return purchases.purchase_points(_purchases(spark, data_dir))
+def\u0020purchase_pattern_points(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020date,\u0020amount,\u0020customer\u0020and\u0020product\u0020of\u0020every\u0020purchase."""
+\u0020\u0020\u0020\u0020return\u0020purchases.purchase_points(_purchases(spark,\u0020data_dir))
 
 
-def customer_statement_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's formatted code and formatted total."""
-    return purchases.statement_labels(_purchases(spark, data_dir))
+def\u0020customer_statement_labels(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer's\u0020formatted\u0020code\u0020and\u0020formatted\u0020total."""
+\u0020\u0020\u0020\u0020return\u0020purchases.statement_labels(_purchases(spark,\u0020data_dir))
 
 
-def monthly_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales, share and best customer in each month."""
-    return purchases.monthly_product_shares(_purchases(spark, data_dir))
+def\u0020monthly_product_share(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020product's\u0020sales,\u0020share\u0020and\u0020best\u0020customer\u0020in\u0020each\u0020month."""
+\u0020\u0020\u0020\u0020return\u0020purchases.monthly_product_shares(_purchases(spark,\u0020data_dir))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency, monetary value and most frequent segment."""
-    return customers.rfm_with_segment(_lines(spark, data_dir))
+def\u0020customer_rfm(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020recency,\u0020frequency,\u0020monetary\u0020value\u0020and\u0020most\u0020frequent\u0020segment."""
+\u0020\u0020\u0020\u0020return\u0020customers.rfm_with_segment(_lines(spark,\u0020data_dir))
 
 
-def quarterly_rfm_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and monetary value as of each quarter's start."""
-    return customers.rfm_history(_lines(spark, data_dir), QUARTER_STARTS)
+def\u0020quarterly_rfm_history(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020recency,\u0020frequency\u0020and\u0020monetary\u0020value\u0020as\u0020of\u0020each\u0020quarter's\u0020start."""
+\u0020\u0020\u0020\u0020return\u0020customers.rfm_history(_lines(spark,\u0020data_dir),\u0020QUARTER_STARTS)
 
 
-def customer_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of the customers' total revenue within each segment."""
-    values = checkpoint(customers.customer_values(_lines(spark, data_dir)).drop("customer_id"))
-    return summary.describe(values, ["monetary"], by=["segment"]).drop("column_name")
+def\u0020customer_value_by_segment(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Summary\u0020statistics\u0020of\u0020the\u0020customers'\u0020total\u0020revenue\u0020within\u0020each\u0020segment."""
+\u0020\u0020\u0020\u0020values\u0020=\u0020checkpoint(customers.customer_values(_lines(spark,\u0020data_dir)).drop("customer_id"))
+\u0020\u0020\u0020\u0020return\u0020summary.describe(values,\u0020["monetary"],\u0020by=["segment"]).drop("column_name")

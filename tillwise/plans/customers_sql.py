@@ -1,76 +1,76 @@
-"""The results of the queries in ``customers``, stated independently in DuckDB SQL."""
+"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``customers``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
 
-from tillwise.plans.shared_sql import LINES, REVENUE, STATISTICS, whole_days
+from\u0020tillwise.plans.shared_sql\u0020import\u0020LINES,\u0020REVENUE,\u0020STATISTICS,\u0020whole_days
 
-_AMOUNT = "coalesce(sum(quantity * unit_price), 0)::BIGINT"
+_AMOUNT\u0020=\u0020"coalesce(sum(quantity\u0020*\u0020unit_price),\u00200)::BIGINT"
 
-SALES_BY_CUSTOMER = f"""
-SELECT customer_name, {_AMOUNT} AS amount,
-       row_number() OVER (ORDER BY {_AMOUNT} DESC, customer_name) AS place
-FROM purchases WHERE customer_name IS NOT NULL GROUP BY customer_name
+SALES_BY_CUSTOMER\u0020=\u0020f"""
+SELECT\u0020customer_name,\u0020{_AMOUNT}\u0020AS\u0020amount,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020row_number()\u0020OVER\u0020(ORDER\u0020BY\u0020{_AMOUNT}\u0020DESC,\u0020customer_name)\u0020AS\u0020place
+FROM\u0020purchases\u0020WHERE\u0020customer_name\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_name
 """
 
-CUSTOMER_SALES_DASHBOARD = f"""
-SELECT 'top_customers' AS panel, customer_name AS item, amount, place::INTEGER AS place,
-       NULL::DOUBLE AS share
-FROM ({SALES_BY_CUSTOMER}) WHERE place <= 5
-UNION ALL
-SELECT 'monthly', coalesce(strftime(purchase_date, '%Y-%m'), 'NaT') AS item, {_AMOUNT}, NULL, NULL
-FROM purchases GROUP BY item
-UNION ALL
-SELECT 'products', product, {_AMOUNT}, NULL, {_AMOUNT} / nullif(sum({_AMOUNT}) OVER (), 0)
-FROM purchases WHERE product IS NOT NULL GROUP BY product
+CUSTOMER_SALES_DASHBOARD\u0020=\u0020f"""
+SELECT\u0020'top_customers'\u0020AS\u0020panel,\u0020customer_name\u0020AS\u0020item,\u0020amount,\u0020place::INTEGER\u0020AS\u0020place,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020NULL::DOUBLE\u0020AS\u0020share
+FROM\u0020({SALES_BY_CUSTOMER})\u0020WHERE\u0020place\u0020<=\u00205
+UNION\u0020ALL
+SELECT\u0020'monthly',\u0020coalesce(strftime(purchase_date,\u0020'%Y-%m'),\u0020'NaT')\u0020AS\u0020item,\u0020{_AMOUNT},\u0020NULL,\u0020NULL
+FROM\u0020purchases\u0020GROUP\u0020BY\u0020item
+UNION\u0020ALL
+SELECT\u0020'products',\u0020product,\u0020{_AMOUNT},\u0020NULL,\u0020{_AMOUNT}\u0020/\u0020nullif(sum({_AMOUNT})\u0020OVER\u0020(),\u00200)
+FROM\u0020purchases\u0020WHERE\u0020product\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020product
 """
 
-PURCHASE_PATTERN_POINTS = """
-SELECT purchase_date, quantity * unit_price AS amount, customer_name, product FROM purchases
+PURCHASE_PATTERN_POINTS\u0020=\u0020"""
+SELECT\u0020purchase_date,\u0020quantity\u0020*\u0020unit_price\u0020AS\u0020amount,\u0020customer_name,\u0020product\u0020FROM\u0020purchases
 """
 
-CUSTOMER_STATEMENT_LABELS = f"""
-SELECT customer_id, printf('CUST_%04d', customer_id) AS customer_code, {_AMOUNT} AS amount,
-       '₹' || format('{{:,}}', amount) || '.00' AS amount_text
-FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
+CUSTOMER_STATEMENT_LABELS\u0020=\u0020f"""
+SELECT\u0020customer_id,\u0020printf('CUST_%04d',\u0020customer_id)\u0020AS\u0020customer_code,\u0020{_AMOUNT}\u0020AS\u0020amount,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020'₹'\u0020||\u0020format('{{:,}}',\u0020amount)\u0020||\u0020'.00'\u0020AS\u0020amount_text
+FROM\u0020purchases\u0020WHERE\u0020customer_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_id
 """
 
-MONTHLY_PRODUCT_SHARE = f"""
-WITH spent AS (
-    SELECT strftime(purchase_date, '%Y-%m') AS month_key, product, customer_name, {_AMOUNT} AS spent
-    FROM purchases WHERE purchase_date IS NOT NULL AND product IS NOT NULL GROUP BY ALL
+MONTHLY_PRODUCT_SHARE\u0020=\u0020f"""
+WITH\u0020spent\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020strftime(purchase_date,\u0020'%Y-%m')\u0020AS\u0020month_key,\u0020product,\u0020customer_name,\u0020{_AMOUNT}\u0020AS\u0020spent
+\u0020\u0020\u0020\u0020FROM\u0020purchases\u0020WHERE\u0020purchase_date\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020product\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020ALL
 )
-SELECT month_key, product, sum(spent)::BIGINT AS amount,
-       sum(spent) / nullif(sum(sum(spent)) OVER (PARTITION BY month_key), 0) AS share,
-       any_value(customer_name ORDER BY spent DESC, customer_name) AS top_customer
-FROM spent GROUP BY month_key, product
+SELECT\u0020month_key,\u0020product,\u0020sum(spent)::BIGINT\u0020AS\u0020amount,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020sum(spent)\u0020/\u0020nullif(sum(sum(spent))\u0020OVER\u0020(PARTITION\u0020BY\u0020month_key),\u00200)\u0020AS\u0020share,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020any_value(customer_name\u0020ORDER\u0020BY\u0020spent\u0020DESC,\u0020customer_name)\u0020AS\u0020top_customer
+FROM\u0020spent\u0020GROUP\u0020BY\u0020month_key,\u0020product
 """
 
-CUSTOMER_RFM = f"""
-WITH {LINES},
-segments AS (
-    SELECT customer_id, segment FROM lines WHERE segment IS NOT NULL GROUP BY customer_id, segment
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, segment) = 1
+CUSTOMER_RFM\u0020=\u0020f"""
+WITH\u0020{LINES},
+segments\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020customer_id,\u0020segment\u0020FROM\u0020lines\u0020WHERE\u0020segment\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_id,\u0020segment
+\u0020\u0020\u0020\u0020QUALIFY\u0020row_number()\u0020OVER\u0020(PARTITION\u0020BY\u0020customer_id\u0020ORDER\u0020BY\u0020count(*)\u0020DESC,\u0020segment)\u0020=\u00201
 ),
-figures AS (
-    SELECT customer_id,
-           {whole_days("max(order_date)", "(SELECT max(order_date) FROM lines)")} + 1 AS recency,
-           count(DISTINCT order_id) AS frequency, {REVENUE} AS monetary
-    FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+figures\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020customer_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{whole_days("max(order_date)",\u0020"(SELECT\u0020max(order_date)\u0020FROM\u0020lines)")}\u0020+\u00201\u0020AS\u0020recency,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(DISTINCT\u0020order_id)\u0020AS\u0020frequency,\u0020{REVENUE}\u0020AS\u0020monetary
+\u0020\u0020\u0020\u0020FROM\u0020lines\u0020WHERE\u0020customer_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_id
 )
-SELECT * FROM figures LEFT JOIN segments USING (customer_id)
+SELECT\u0020*\u0020FROM\u0020figures\u0020LEFT\u0020JOIN\u0020segments\u0020USING\u0020(customer_id)
 """
 
-QUARTERLY_RFM_HISTORY = f"""
-WITH {LINES},
-quarters AS (
-    SELECT unnest(generate_series(DATE '2024-04-01', DATE '2026-01-01', INTERVAL 3 MONTH)) AS start
+QUARTERLY_RFM_HISTORY\u0020=\u0020f"""
+WITH\u0020{LINES},
+quarters\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020unnest(generate_series(DATE\u0020'2024-04-01',\u0020DATE\u0020'2026-01-01',\u0020INTERVAL\u00203\u0020MONTH))\u0020AS\u0020start
 )
-SELECT start::DATE AS as_of, customer_id, {whole_days("max(order_date)", "start")} AS recency,
-       count(DISTINCT order_id) AS frequency, {REVENUE} AS monetary
-FROM lines JOIN quarters ON order_date < start
-WHERE customer_id IS NOT NULL GROUP BY start, customer_id
+SELECT\u0020start::DATE\u0020AS\u0020as_of,\u0020customer_id,\u0020{whole_days("max(order_date)",\u0020"start")}\u0020AS\u0020recency,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(DISTINCT\u0020order_id)\u0020AS\u0020frequency,\u0020{REVENUE}\u0020AS\u0020monetary
+FROM\u0020lines\u0020JOIN\u0020quarters\u0020ON\u0020order_date\u0020<\u0020start
+WHERE\u0020customer_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020start,\u0020customer_id
 """
 
-CUSTOMER_VALUE_BY_SEGMENT = f"""
-SELECT segment, {STATISTICS}
-FROM (SELECT segment, monetary AS x FROM ({CUSTOMER_RFM}))
-WHERE segment IS NOT NULL GROUP BY segment
+CUSTOMER_VALUE_BY_SEGMENT\u0020=\u0020f"""
+SELECT\u0020segment,\u0020{STATISTICS}
+FROM\u0020(SELECT\u0020segment,\u0020monetary\u0020AS\u0020x\u0020FROM\u0020({CUSTOMER_RFM}))
+WHERE\u0020segment\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020segment
 """

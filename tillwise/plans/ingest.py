@@ -1,89 +1,89 @@
-"""Queries that read CSV files held in ``order_uploads`` and ``shop_sheets``."""
+"""Queries\u0020that\u0020read\u0020CSV\u0020files\u0020held\u0020in\u0020``order_uploads``\u0020and\u0020``shop_sheets``."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.jobs import order_dataset, order_ingest, sheet_report
-from tillwise.jobs.dashboard_session import DashboardSession
-from tillwise.operators.joins import stack_tables
-from tillwise.sources import sheets, uploads
-from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import ORDER_COLUMNS, read_table
+from\u0020tillwise.jobs\u0020import\u0020order_dataset,\u0020order_ingest,\u0020sheet_report
+from\u0020tillwise.jobs.dashboard_session\u0020import\u0020DashboardSession
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.sources\u0020import\u0020sheets,\u0020uploads
+from\u0020tillwise.sources.scratch\u0020import\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS,\u0020read_table
 
-RECORD_COLUMNS = ("upload_id", "record_no", *ORDER_COLUMNS, "revenue")
+RECORD_COLUMNS\u0020=\u0020("upload_id",\u0020"record_no",\u0020*ORDER_COLUMNS,\u0020"revenue")
 
-# The file that the dashboard looks for when it starts.
-START_UP_FILE = "sales_data.csv"
+#\u0020The\u0020file\u0020that\u0020the\u0020dashboard\u0020looks\u0020for\u0020when\u0020it\u0020starts.
+START_UP_FILE\u0020=\u0020"sales_data.csv"
 
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_uploads")
+def\u0020_uploads(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"order_uploads")
 
 
-def sheet_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales over all shop sheets and the product of the largest single record."""
-    shop_sheets = read_table(spark, data_dir, "shop_sheets")
-    return sheet_report.run(shop_sheets, fresh_folder(spark, "sheet-report")).read("summary")
+def\u0020sheet_sales_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Total\u0020sales\u0020over\u0020all\u0020shop\u0020sheets\u0020and\u0020the\u0020product\u0020of\u0020the\u0020largest\u0020single\u0020record."""
+\u0020\u0020\u0020\u0020shop_sheets\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"shop_sheets")
+\u0020\u0020\u0020\u0020return\u0020sheet_report.run(shop_sheets,\u0020fresh_folder(spark,\u0020"sheet-report")).read("summary")
 
 
-def infer_sheet_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet's columns with their inferred types and counts of filled fields."""
-    return sheets.inferred_schemas(read_table(spark, data_dir, "shop_sheets"))
+def\u0020infer_sheet_schemas(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020sheet's\u0020columns\u0020with\u0020their\u0020inferred\u0020types\u0020and\u0020counts\u0020of\u0020filled\u0020fields."""
+\u0020\u0020\u0020\u0020return\u0020sheets.inferred_schemas(read_table(spark,\u0020data_dir,\u0020"shop_sheets"))
 
 
-def check_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's header, checked against the nine required order columns."""
-    return uploads.header_checks(_uploads(spark, data_dir))
+def\u0020check_upload_headers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020upload's\u0020header,\u0020checked\u0020against\u0020the\u0020nine\u0020required\u0020order\u0020columns."""
+\u0020\u0020\u0020\u0020return\u0020uploads.header_checks(_uploads(spark,\u0020data_dir))
 
 
-def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all uploads and return the typed records of the valid ones."""
-    version = order_ingest.run(_uploads(spark, data_dir), fresh_folder(spark, "order-ingest"))
-    return version.read("orders").select(*RECORD_COLUMNS)
+def\u0020load_orders_csv(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Ingest\u0020all\u0020uploads\u0020and\u0020return\u0020the\u0020typed\u0020records\u0020of\u0020the\u0020valid\u0020ones."""
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_ingest.run(_uploads(spark,\u0020data_dir),\u0020fresh_folder(spark,\u0020"order-ingest"))
+\u0020\u0020\u0020\u0020return\u0020version.read("orders").select(*RECORD_COLUMNS)
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the records that make uploads fail and return each with its reason."""
-    version = order_ingest.quarantine(_uploads(spark, data_dir), fresh_folder(spark, "quarantine"))
-    return version.read("quarantine").select("upload_id", "record_no", "reason", "bad_value")
+def\u0020quarantine_bad_records(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Quarantine\u0020the\u0020records\u0020that\u0020make\u0020uploads\u0020fail\u0020and\u0020return\u0020each\u0020with\u0020its\u0020reason."""
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_ingest.quarantine(_uploads(spark,\u0020data_dir),\u0020fresh_folder(spark,\u0020"quarantine"))
+\u0020\u0020\u0020\u0020return\u0020version.read("quarantine").select("upload_id",\u0020"record_no",\u0020"reason",\u0020"bad_value")
 
 
-def load_orders_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset that each upload would start the dashboard with: its own or the stored one."""
-    fallback = read_table(spark, data_dir, "order_lines")
-    output_dir = fresh_folder(spark, "start-up")
-    version = order_ingest.try_start_up(_uploads(spark, data_dir), fallback, output_dir)
-    return version.read("start_ups").drop("file_name", "reason")
+def\u0020load_orders_or_fallback(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020dataset\u0020that\u0020each\u0020upload\u0020would\u0020start\u0020the\u0020dashboard\u0020with:\u0020its\u0020own\u0020or\u0020the\u0020stored\u0020one."""
+\u0020\u0020\u0020\u0020fallback\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"order_lines")
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"start-up")
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_ingest.try_start_up(_uploads(spark,\u0020data_dir),\u0020fallback,\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020version.read("start_ups").drop("file_name",\u0020"reason")
 
 
-def upload_replace_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let each valid upload replace the dataset; return every upload's status and effect."""
-    output_dir = fresh_folder(spark, "dataset")
-    version = order_dataset.replace_from_uploads(_uploads(spark, data_dir), output_dir)
-    return version.read("status").select("upload_id", "status", "row_count", "active_upload_id")
+def\u0020upload_replace_dataset(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Let\u0020each\u0020valid\u0020upload\u0020replace\u0020the\u0020dataset;\u0020return\u0020every\u0020upload's\u0020status\u0020and\u0020effect."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"dataset")
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_dataset.replace_from_uploads(_uploads(spark,\u0020data_dir),\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020version.read("status").select("upload_id",\u0020"status",\u0020"row_count",\u0020"active_upload_id")
 
 
-def upsert_uploaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the valid uploads into the stored lines order by order; return the resulting orders."""
-    lines = read_table(spark, data_dir, "order_lines")
-    output_dir = fresh_folder(spark, "dataset")
-    version = order_dataset.merge_uploads(lines, _uploads(spark, data_dir), output_dir)
-    return order_dataset.order_totals(version.read("orders"))
+def\u0020upsert_uploaded_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Merge\u0020the\u0020valid\u0020uploads\u0020into\u0020the\u0020stored\u0020lines\u0020order\u0020by\u0020order;\u0020return\u0020the\u0020resulting\u0020orders."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"order_lines")
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"dataset")
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_dataset.merge_uploads(lines,\u0020_uploads(spark,\u0020data_dir),\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020order_dataset.order_totals(version.read("orders"))
 
 
-def sales_dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that the dashboard shows at two ``stage``s: on start-up and after all uploads.
+def\u0020sales_dashboard_session(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Everything\u0020that\u0020the\u0020dashboard\u0020shows\u0020at\u0020two\u0020``stage``s:\u0020on\u0020start-up\u0020and\u0020after\u0020all\u0020uploads.
 
-    It starts from the earliest upload that has the start-up file's name, and from ``order_lines``
-    if that file is absent or invalid.
-    """
-    sent, stored = _uploads(spark, data_dir), read_table(spark, data_dir, "order_lines")
-    start_up_file = sent.where(F.col("file_name") == START_UP_FILE).orderBy(*uploads.ARRIVAL)
-    session = DashboardSession(spark, fresh_folder(spark, "dashboard-session"))
-    stages = {"start_up": session.start(start_up_file.limit(1), stored)}
-    session.upload(sent)
-    stages["after_uploads"] = session.current()
-    return stack_tables(
-        dataset.screen().select(F.lit(stage).alias("stage"), "*")
-        for stage, dataset in stages.items()
-    )
+\u0020\u0020\u0020\u0020It\u0020starts\u0020from\u0020the\u0020earliest\u0020upload\u0020that\u0020has\u0020the\u0020start-up\u0020file's\u0020name,\u0020and\u0020from\u0020``order_lines``
+\u0020\u0020\u0020\u0020if\u0020that\u0020file\u0020is\u0020absent\u0020or\u0020invalid.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020sent,\u0020stored\u0020=\u0020_uploads(spark,\u0020data_dir),\u0020read_table(spark,\u0020data_dir,\u0020"order_lines")
+\u0020\u0020\u0020\u0020start_up_file\u0020=\u0020sent.where(F.col("file_name")\u0020==\u0020START_UP_FILE).orderBy(*uploads.ARRIVAL)
+\u0020\u0020\u0020\u0020session\u0020=\u0020DashboardSession(spark,\u0020fresh_folder(spark,\u0020"dashboard-session"))
+\u0020\u0020\u0020\u0020stages\u0020=\u0020{"start_up":\u0020session.start(start_up_file.limit(1),\u0020stored)}
+\u0020\u0020\u0020\u0020session.upload(sent)
+\u0020\u0020\u0020\u0020stages["after_uploads"]\u0020=\u0020session.current()
+\u0020\u0020\u0020\u0020return\u0020stack_tables(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020dataset.screen().select(F.lit(stage).alias("stage"),\u0020"*")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020stage,\u0020dataset\u0020in\u0020stages.items()
+\u0020\u0020\u0020\u0020)

@@ -1,193 +1,193 @@
-"""The results of the queries in ``ingest``, stated independently in DuckDB SQL."""
-
-from tillwise.plans.shared_sql import LINES, REVENUE
-
-_FIELD = r'(?:"(?:[^"]|"")*"?)?[^,\r\n]*'
-_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-_REQUIRED = """['order_id', 'order_date', 'customer_id', 'product_id', 'product_name',
-                'quantity', 'unit_price', 'region', 'segment']"""
-
-
-def _split(table: str, key: str) -> str:
-    """A table's CSV texts as ``headers``, and as ``records`` with their header and fields."""
-    return rf"""
-    texts AS (
-        SELECT {key}, list_filter(
-            regexp_extract_all(ltrim(csv_text, chr(65279)), '{_FIELD}(?:,{_FIELD})*'),
-            lambda line: trim(line, ' ' || chr(9)) <> '') AS texts
-        FROM {table}
-    ),
-    split AS (
-        SELECT {key}, record_no, len(regexp_replace(line, '[^"]', '', 'g')) % 2 = 1 AS unclosed,
-               list_transform(
-                   regexp_extract_all(',' || line, ',({_FIELD})', 1),
-                   lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)) AS fields
-        FROM (SELECT {key}, unnest(texts) AS line, generate_subscripts(texts, 1) - 1 AS record_no
-              FROM texts)
-    ),
-    headers AS (
-        SELECT t.*, coalesce(fields, []) AS header
-        FROM {table} t LEFT JOIN split s ON t.{key} = s.{key} AND record_no = 0
-    ),
-    records AS (SELECT s.*, header FROM split s JOIN headers USING ({key}) WHERE record_no > 0)
-    """
-
-
-def _known(field: str) -> str:
-    return f"CASE WHEN {field} NOT IN ('', 'NA', 'N/A', 'null', 'NaN') THEN {field} END"
-
-
-def _named(name: str) -> str:
-    return _known(f"fields[list_position(header, '{name}')]")
-
-
-def _number(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') THEN ({text})::DOUBLE END"
-
-
-_UPLOADS = rf"""{_split("order_uploads", "upload_id")},
-bound AS (
-    SELECT upload_id, record_no, unclosed, len(fields) > len(header) AS surplus,
-           {_named("order_id")} AS order_id, {_named("order_date")} AS date_text,
-           {_named("customer_id")} AS customer_id, {_named("product_id")} AS product_id,
-           {_named("product_name")} AS product_name, {_named("quantity")} AS quantity_text,
-           {_named("unit_price")} AS price_text, {_named("region")} AS region,
-           {_named("segment")} AS segment
-    FROM records WHERE list_has_all(header, {_REQUIRED})
+"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``ingest``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
+
+from\u0020tillwise.plans.shared_sql\u0020import\u0020LINES,\u0020REVENUE
+
+_FIELD\u0020=\u0020r'(?:"(?:[^"]|"")*"?)?[^,\r\n]*'
+_DECIMAL\u0020=\u0020r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_REQUIRED\u0020=\u0020"""['order_id',\u0020'order_date',\u0020'customer_id',\u0020'product_id',\u0020'product_name',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'quantity',\u0020'unit_price',\u0020'region',\u0020'segment']"""
+
+
+def\u0020_split(table:\u0020str,\u0020key:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""A\u0020table's\u0020CSV\u0020texts\u0020as\u0020``headers``,\u0020and\u0020as\u0020``records``\u0020with\u0020their\u0020header\u0020and\u0020fields."""
+\u0020\u0020\u0020\u0020return\u0020rf"""
+\u0020\u0020\u0020\u0020texts\u0020AS\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020SELECT\u0020{key},\u0020list_filter(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regexp_extract_all(ltrim(csv_text,\u0020chr(65279)),\u0020'{_FIELD}(?:,{_FIELD})*'),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda\u0020line:\u0020trim(line,\u0020'\u0020'\u0020||\u0020chr(9))\u0020<>\u0020'')\u0020AS\u0020texts
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020{table}
+\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020split\u0020AS\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020SELECT\u0020{key},\u0020record_no,\u0020len(regexp_replace(line,\u0020'[^"]',\u0020'',\u0020'g'))\u0020%\u00202\u0020=\u00201\u0020AS\u0020unclosed,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020list_transform(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regexp_extract_all(','\u0020||\u0020line,\u0020',({_FIELD})',\u00201),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda\u0020f:\u0020if(f[1]\u0020=\u0020'"',\u0020replace(f[2:-2],\u0020'""',\u0020'"'),\u0020f))\u0020AS\u0020fields
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020{key},\u0020unnest(texts)\u0020AS\u0020line,\u0020generate_subscripts(texts,\u00201)\u0020-\u00201\u0020AS\u0020record_no
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020texts)
+\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020headers\u0020AS\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020SELECT\u0020t.*,\u0020coalesce(fields,\u0020[])\u0020AS\u0020header
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020{table}\u0020t\u0020LEFT\u0020JOIN\u0020split\u0020s\u0020ON\u0020t.{key}\u0020=\u0020s.{key}\u0020AND\u0020record_no\u0020=\u00200
+\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020records\u0020AS\u0020(SELECT\u0020s.*,\u0020header\u0020FROM\u0020split\u0020s\u0020JOIN\u0020headers\u0020USING\u0020({key})\u0020WHERE\u0020record_no\u0020>\u00200)
+\u0020\u0020\u0020\u0020"""
+
+
+def\u0020_known(field:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020f"CASE\u0020WHEN\u0020{field}\u0020NOT\u0020IN\u0020('',\u0020'NA',\u0020'N/A',\u0020'null',\u0020'NaN')\u0020THEN\u0020{field}\u0020END"
+
+
+def\u0020_named(name:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020_known(f"fields[list_position(header,\u0020'{name}')]")
+
+
+def\u0020_number(text:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020f"CASE\u0020WHEN\u0020regexp_full_match({text},\u0020'{_DECIMAL}')\u0020THEN\u0020({text})::DOUBLE\u0020END"
+
+
+_UPLOADS\u0020=\u0020rf"""{_split("order_uploads",\u0020"upload_id")},
+bound\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020upload_id,\u0020record_no,\u0020unclosed,\u0020len(fields)\u0020>\u0020len(header)\u0020AS\u0020surplus,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_named("order_id")}\u0020AS\u0020order_id,\u0020{_named("order_date")}\u0020AS\u0020date_text,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_named("customer_id")}\u0020AS\u0020customer_id,\u0020{_named("product_id")}\u0020AS\u0020product_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_named("product_name")}\u0020AS\u0020product_name,\u0020{_named("quantity")}\u0020AS\u0020quantity_text,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_named("unit_price")}\u0020AS\u0020price_text,\u0020{_named("region")}\u0020AS\u0020region,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_named("segment")}\u0020AS\u0020segment
+\u0020\u0020\u0020\u0020FROM\u0020records\u0020WHERE\u0020list_has_all(header,\u0020{_REQUIRED})
 ),
-typed AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(date_text, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
-                THEN try_cast(date_text AS TIMESTAMP) END AS order_date,
-           CASE WHEN regexp_full_match(quantity_text, '[+-]?\d+')
-                THEN try_cast(quantity_text AS BIGINT) END AS quantity,
-           {_number("price_text")} AS unit_price
-    FROM bound
+typed\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020regexp_full_match(date_text,\u0020'\d{{4}}-\d\d-\d\d(\u0020([01]\d|2[0-3]):\d\d:\d\d)?')
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020THEN\u0020try_cast(date_text\u0020AS\u0020TIMESTAMP)\u0020END\u0020AS\u0020order_date,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020regexp_full_match(quantity_text,\u0020'[+-]?\d+')
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020THEN\u0020try_cast(quantity_text\u0020AS\u0020BIGINT)\u0020END\u0020AS\u0020quantity,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_number("price_text")}\u0020AS\u0020unit_price
+\u0020\u0020\u0020\u0020FROM\u0020bound
 ),
-judged AS (
-    SELECT *, CASE
-        WHEN unclosed THEN ['unclosed_quote', NULL]
-        WHEN surplus THEN ['surplus_fields', NULL]
-        WHEN order_date IS NULL AND date_text IS NOT NULL THEN ['bad_date', date_text]
-        WHEN quantity IS NULL AND quantity_text IS NOT NULL THEN ['bad_quantity', quantity_text]
-        WHEN unit_price IS NULL AND price_text IS NOT NULL THEN ['bad_price', price_text]
-    END AS fault
-    FROM typed
+judged\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*,\u0020CASE
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020unclosed\u0020THEN\u0020['unclosed_quote',\u0020NULL]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020surplus\u0020THEN\u0020['surplus_fields',\u0020NULL]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020order_date\u0020IS\u0020NULL\u0020AND\u0020date_text\u0020IS\u0020NOT\u0020NULL\u0020THEN\u0020['bad_date',\u0020date_text]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020quantity\u0020IS\u0020NULL\u0020AND\u0020quantity_text\u0020IS\u0020NOT\u0020NULL\u0020THEN\u0020['bad_quantity',\u0020quantity_text]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020unit_price\u0020IS\u0020NULL\u0020AND\u0020price_text\u0020IS\u0020NOT\u0020NULL\u0020THEN\u0020['bad_price',\u0020price_text]
+\u0020\u0020\u0020\u0020END\u0020AS\u0020fault
+\u0020\u0020\u0020\u0020FROM\u0020typed
 ),
-files AS (
-    SELECT upload_id, uploaded_at, coalesce(size, 0) AS size, CASE
-        WHEN csv_text IS NULL THEN 'no_file'
-        WHEN len(header) = 0 THEN 'empty'
-        WHEN NOT list_has_all(header, {_REQUIRED}) THEN 'missing_columns'
-        WHEN faults > 0 THEN 'bad_records'
-        ELSE 'ok'
-    END AS status
-    FROM headers LEFT JOIN (
-        SELECT upload_id, count(*) AS size, count(fault) AS faults FROM judged GROUP BY upload_id
-    ) USING (upload_id)
+files\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020upload_id,\u0020uploaded_at,\u0020coalesce(size,\u00200)\u0020AS\u0020size,\u0020CASE
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020csv_text\u0020IS\u0020NULL\u0020THEN\u0020'no_file'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020len(header)\u0020=\u00200\u0020THEN\u0020'empty'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020NOT\u0020list_has_all(header,\u0020{_REQUIRED})\u0020THEN\u0020'missing_columns'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020faults\u0020>\u00200\u0020THEN\u0020'bad_records'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ELSE\u0020'ok'
+\u0020\u0020\u0020\u0020END\u0020AS\u0020status
+\u0020\u0020\u0020\u0020FROM\u0020headers\u0020LEFT\u0020JOIN\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020SELECT\u0020upload_id,\u0020count(*)\u0020AS\u0020size,\u0020count(fault)\u0020AS\u0020faults\u0020FROM\u0020judged\u0020GROUP\u0020BY\u0020upload_id
+\u0020\u0020\u0020\u0020)\u0020USING\u0020(upload_id)
 ),
-loaded AS (
-    SELECT upload_id, record_no, order_id, order_date, customer_id, product_id, product_name,
-           quantity, unit_price, region, segment, quantity * unit_price AS revenue
-    FROM judged JOIN files USING (upload_id) WHERE status = 'ok'
+loaded\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020upload_id,\u0020record_no,\u0020order_id,\u0020order_date,\u0020customer_id,\u0020product_id,\u0020product_name,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020quantity,\u0020unit_price,\u0020region,\u0020segment,\u0020quantity\u0020*\u0020unit_price\u0020AS\u0020revenue
+\u0020\u0020\u0020\u0020FROM\u0020judged\u0020JOIN\u0020files\u0020USING\u0020(upload_id)\u0020WHERE\u0020status\u0020=\u0020'ok'
 ),
-priced AS (SELECT *, revenue::DECIMAL(28, 6) AS exact FROM loaded)
+priced\u0020AS\u0020(SELECT\u0020*,\u0020revenue::DECIMAL(28,\u00206)\u0020AS\u0020exact\u0020FROM\u0020loaded)
 """
 
-SHEET_SALES_REPORT = f"""
-WITH {_split("shop_sheets", "sheet_id")},
-sold AS (
-    SELECT sheet_id, record_no, {_named("product")} AS product,
-           {_number(_named("units_sold"))} * {_number(_named("price"))} AS sales
-    FROM records
+SHEET_SALES_REPORT\u0020=\u0020f"""
+WITH\u0020{_split("shop_sheets",\u0020"sheet_id")},
+sold\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020sheet_id,\u0020record_no,\u0020{_named("product")}\u0020AS\u0020product,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_number(_named("units_sold"))}\u0020*\u0020{_number(_named("price"))}\u0020AS\u0020sales
+\u0020\u0020\u0020\u0020FROM\u0020records
 )
-SELECT count(*) AS records, count(sales) AS priced_records,
-       coalesce(kahan_sum(sales), 0) AS total_sales,
-       first(product ORDER BY sales DESC, sheet_id, record_no)
-           FILTER (sales IS NOT NULL) AS best_product,
-       max(sales) AS best_line_sales
-FROM sold
+SELECT\u0020count(*)\u0020AS\u0020records,\u0020count(sales)\u0020AS\u0020priced_records,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020coalesce(kahan_sum(sales),\u00200)\u0020AS\u0020total_sales,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020first(product\u0020ORDER\u0020BY\u0020sales\u0020DESC,\u0020sheet_id,\u0020record_no)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FILTER\u0020(sales\u0020IS\u0020NOT\u0020NULL)\u0020AS\u0020best_product,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020max(sales)\u0020AS\u0020best_line_sales
+FROM\u0020sold
 """
 
-INFER_SHEET_SCHEMAS = rf"""
-WITH {_split("shop_sheets", "sheet_id")},
-names AS (
-    SELECT sheet_id, generate_subscripts(header, 1)::INTEGER AS column_no,
-           unnest(header) AS column_name
-    FROM headers
+INFER_SHEET_SCHEMAS\u0020=\u0020rf"""
+WITH\u0020{_split("shop_sheets",\u0020"sheet_id")},
+names\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020sheet_id,\u0020generate_subscripts(header,\u00201)::INTEGER\u0020AS\u0020column_no,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest(header)\u0020AS\u0020column_name
+\u0020\u0020\u0020\u0020FROM\u0020headers
 ),
-cells AS (
-    SELECT names.*, record_no, {_known("fields[column_no]")} AS cell
-    FROM names LEFT JOIN records USING (sheet_id)
+cells\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020names.*,\u0020record_no,\u0020{_known("fields[column_no]")}\u0020AS\u0020cell
+\u0020\u0020\u0020\u0020FROM\u0020names\u0020LEFT\u0020JOIN\u0020records\u0020USING\u0020(sheet_id)
 )
-SELECT sheet_id, column_no, column_name,
-       CASE WHEN count(cell) = 0 THEN 'empty'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?\d+')) THEN 'integer'
-            WHEN bool_and(regexp_full_match(cell, '{_DECIMAL}')) THEN 'float'
-            WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean'
-            ELSE 'text' END AS inferred_type,
-       count(record_no) AS records, count(cell) AS non_null
-FROM cells GROUP BY sheet_id, column_no, column_name
+SELECT\u0020sheet_id,\u0020column_no,\u0020column_name,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020count(cell)\u0020=\u00200\u0020THEN\u0020'empty'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020bool_and(regexp_full_match(cell,\u0020'[+-]?\d+'))\u0020THEN\u0020'integer'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020bool_and(regexp_full_match(cell,\u0020'{_DECIMAL}'))\u0020THEN\u0020'float'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020bool_and(lower(cell)\u0020IN\u0020('true',\u0020'false'))\u0020THEN\u0020'boolean'
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ELSE\u0020'text'\u0020END\u0020AS\u0020inferred_type,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(record_no)\u0020AS\u0020records,\u0020count(cell)\u0020AS\u0020non_null
+FROM\u0020cells\u0020GROUP\u0020BY\u0020sheet_id,\u0020column_no,\u0020column_name
 """
 
-CHECK_UPLOAD_HEADERS = f"""
-WITH {_split("order_uploads", "upload_id")},
-compared AS (
-    SELECT upload_id, header,
-           list_filter({_REQUIRED}, lambda name: name NOT IN header) AS lacking,
-           list_distinct(list_filter(header, lambda name: name NOT IN {_REQUIRED})) AS further
-    FROM headers
+CHECK_UPLOAD_HEADERS\u0020=\u0020f"""
+WITH\u0020{_split("order_uploads",\u0020"upload_id")},
+compared\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020upload_id,\u0020header,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020list_filter({_REQUIRED},\u0020lambda\u0020name:\u0020name\u0020NOT\u0020IN\u0020header)\u0020AS\u0020lacking,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020list_distinct(list_filter(header,\u0020lambda\u0020name:\u0020name\u0020NOT\u0020IN\u0020{_REQUIRED}))\u0020AS\u0020further
+\u0020\u0020\u0020\u0020FROM\u0020headers
 )
-SELECT upload_id, len(header)::INTEGER AS header_fields,
-       coalesce(array_to_string(list_sort(lacking), '|'), '') AS missing,
-       coalesce(array_to_string(list_sort(further), '|'), '') AS extra,
-       len(lacking) = 0 AS accepted
-FROM compared
+SELECT\u0020upload_id,\u0020len(header)::INTEGER\u0020AS\u0020header_fields,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020coalesce(array_to_string(list_sort(lacking),\u0020'|'),\u0020'')\u0020AS\u0020missing,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020coalesce(array_to_string(list_sort(further),\u0020'|'),\u0020'')\u0020AS\u0020extra,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020len(lacking)\u0020=\u00200\u0020AS\u0020accepted
+FROM\u0020compared
 """
 
-LOAD_ORDERS_CSV = f"WITH {_UPLOADS} SELECT * FROM loaded"
+LOAD_ORDERS_CSV\u0020=\u0020f"WITH\u0020{_UPLOADS}\u0020SELECT\u0020*\u0020FROM\u0020loaded"
 
-QUARANTINE_BAD_RECORDS = f"""
-WITH {_UPLOADS}
-SELECT upload_id, record_no, fault[1] AS reason, fault[2] AS bad_value
-FROM judged WHERE fault IS NOT NULL
+QUARANTINE_BAD_RECORDS\u0020=\u0020f"""
+WITH\u0020{_UPLOADS}
+SELECT\u0020upload_id,\u0020record_no,\u0020fault[1]\u0020AS\u0020reason,\u0020fault[2]\u0020AS\u0020bad_value
+FROM\u0020judged\u0020WHERE\u0020fault\u0020IS\u0020NOT\u0020NULL
 """
 
-LOAD_ORDERS_OR_FALLBACK = f"""
-WITH {_UPLOADS}, {LINES}
-SELECT upload_id, 'file' AS source, count(record_no) AS row_count, {REVENUE} AS revenue,
-       min(order_date) AS first_date, max(order_date) AS last_date
-FROM files LEFT JOIN priced USING (upload_id) WHERE status = 'ok' GROUP BY upload_id
-UNION ALL
-SELECT upload_id, 'fallback', (SELECT count(*) FROM lines), (SELECT {REVENUE} FROM lines),
-       (SELECT min(order_date) FROM lines), (SELECT max(order_date) FROM lines)
-FROM files WHERE status <> 'ok'
+LOAD_ORDERS_OR_FALLBACK\u0020=\u0020f"""
+WITH\u0020{_UPLOADS},\u0020{LINES}
+SELECT\u0020upload_id,\u0020'file'\u0020AS\u0020source,\u0020count(record_no)\u0020AS\u0020row_count,\u0020{REVENUE}\u0020AS\u0020revenue,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020min(order_date)\u0020AS\u0020first_date,\u0020max(order_date)\u0020AS\u0020last_date
+FROM\u0020files\u0020LEFT\u0020JOIN\u0020priced\u0020USING\u0020(upload_id)\u0020WHERE\u0020status\u0020=\u0020'ok'\u0020GROUP\u0020BY\u0020upload_id
+UNION\u0020ALL
+SELECT\u0020upload_id,\u0020'fallback',\u0020(SELECT\u0020count(*)\u0020FROM\u0020lines),\u0020(SELECT\u0020{REVENUE}\u0020FROM\u0020lines),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020(SELECT\u0020min(order_date)\u0020FROM\u0020lines),\u0020(SELECT\u0020max(order_date)\u0020FROM\u0020lines)
+FROM\u0020files\u0020WHERE\u0020status\u0020<>\u0020'ok'
 """
 
-UPLOAD_REPLACE_DATASET = f"""
-WITH {_UPLOADS}
-SELECT upload_id, status, if(status = 'ok', size, NULL) AS row_count,
-       last_value(if(status = 'ok', upload_id, NULL) IGNORE NULLS)
-           OVER (ORDER BY uploaded_at, upload_id) AS active_upload_id
-FROM files
+UPLOAD_REPLACE_DATASET\u0020=\u0020f"""
+WITH\u0020{_UPLOADS}
+SELECT\u0020upload_id,\u0020status,\u0020if(status\u0020=\u0020'ok',\u0020size,\u0020NULL)\u0020AS\u0020row_count,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020last_value(if(status\u0020=\u0020'ok',\u0020upload_id,\u0020NULL)\u0020IGNORE\u0020NULLS)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020OVER\u0020(ORDER\u0020BY\u0020uploaded_at,\u0020upload_id)\u0020AS\u0020active_upload_id
+FROM\u0020files
 """
 
-NEWEST_VALID_UPLOAD = f"""
-WITH {_UPLOADS}
-SELECT * FROM loaded WHERE upload_id = (
-    SELECT upload_id FROM files WHERE status = 'ok'
-    ORDER BY uploaded_at DESC, upload_id DESC LIMIT 1
+NEWEST_VALID_UPLOAD\u0020=\u0020f"""
+WITH\u0020{_UPLOADS}
+SELECT\u0020*\u0020FROM\u0020loaded\u0020WHERE\u0020upload_id\u0020=\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020upload_id\u0020FROM\u0020files\u0020WHERE\u0020status\u0020=\u0020'ok'
+\u0020\u0020\u0020\u0020ORDER\u0020BY\u0020uploaded_at\u0020DESC,\u0020upload_id\u0020DESC\u0020LIMIT\u00201
 )
 """
 
-UPSERT_UPLOADED_ORDERS = f"""
-WITH {_UPLOADS}, {LINES},
-editions AS (
-    SELECT order_id, upload_id, uploaded_at, exact FROM priced JOIN files USING (upload_id)
-    UNION ALL SELECT order_id, NULL, NULL, exact FROM lines
+UPSERT_UPLOADED_ORDERS\u0020=\u0020f"""
+WITH\u0020{_UPLOADS},\u0020{LINES},
+editions\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020order_id,\u0020upload_id,\u0020uploaded_at,\u0020exact\u0020FROM\u0020priced\u0020JOIN\u0020files\u0020USING\u0020(upload_id)
+\u0020\u0020\u0020\u0020UNION\u0020ALL\u0020SELECT\u0020order_id,\u0020NULL,\u0020NULL,\u0020exact\u0020FROM\u0020lines
 )
-SELECT order_id, upload_id, count(*) AS line_count, {REVENUE} AS revenue
-FROM editions WHERE order_id IS NOT NULL GROUP BY order_id, upload_id, uploaded_at
-QUALIFY row_number() OVER (
-    PARTITION BY order_id ORDER BY uploaded_at DESC NULLS LAST, upload_id DESC) = 1
+SELECT\u0020order_id,\u0020upload_id,\u0020count(*)\u0020AS\u0020line_count,\u0020{REVENUE}\u0020AS\u0020revenue
+FROM\u0020editions\u0020WHERE\u0020order_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020order_id,\u0020upload_id,\u0020uploaded_at
+QUALIFY\u0020row_number()\u0020OVER\u0020(
+\u0020\u0020\u0020\u0020PARTITION\u0020BY\u0020order_id\u0020ORDER\u0020BY\u0020uploaded_at\u0020DESC\u0020NULLS\u0020LAST,\u0020upload_id\u0020DESC)\u0020=\u00201
 """

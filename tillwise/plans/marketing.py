@@ -1,46 +1,46 @@
-"""Queries that relate marketing spend to sales, over ``marketing_months``."""
+"""Queries\u0020that\u0020relate\u0020marketing\u0020spend\u0020to\u0020sales,\u0020over\u0020``marketing_months``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from tillwise.jobs import marketing_report
-from tillwise.jobs.marketing_report import SALES, SPEND
-from tillwise.operators import inference, summary
-from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import read_table
+from\u0020tillwise.jobs\u0020import\u0020marketing_report
+from\u0020tillwise.jobs.marketing_report\u0020import\u0020SALES,\u0020SPEND
+from\u0020tillwise.operators\u0020import\u0020inference,\u0020summary
+from\u0020tillwise.sources.scratch\u0020import\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020read_table
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "marketing_months")
+def\u0020_months(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"marketing_months")
 
 
-def marketing_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the marketing report and return its t-test, correlation, line and forecast."""
-    version = marketing_report.run(_months(spark, data_dir), fresh_folder(spark, "marketing"))
-    return version.read("statistics")
+def\u0020marketing_statistics_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020marketing\u0020report\u0020and\u0020return\u0020its\u0020t-test,\u0020correlation,\u0020line\u0020and\u0020forecast."""
+\u0020\u0020\u0020\u0020version\u0020=\u0020marketing_report.run(_months(spark,\u0020data_dir),\u0020fresh_folder(spark,\u0020"marketing"))
+\u0020\u0020\u0020\u0020return\u0020version.read("statistics")
 
 
-def marketing_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of sales and spend across the outlets, month by month."""
-    return summary.describe(_months(spark, data_dir), [SALES, SPEND], by=["sales_month"])
+def\u0020marketing_monthly_summary(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Summary\u0020statistics\u0020of\u0020sales\u0020and\u0020spend\u0020across\u0020the\u0020outlets,\u0020month\u0020by\u0020month."""
+\u0020\u0020\u0020\u0020return\u0020summary.describe(_months(spark,\u0020data_dir),\u0020[SALES,\u0020SPEND],\u0020by=["sales_month"])
 
 
-def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of monthly sales in six bins of equal width."""
-    return summary.histogram(_months(spark, data_dir), SALES)
+def\u0020sales_histogram(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020distribution\u0020of\u0020monthly\u0020sales\u0020in\u0020six\u0020bins\u0020of\u0020equal\u0020width."""
+\u0020\u0020\u0020\u0020return\u0020summary.histogram(_months(spark,\u0020data_dir),\u0020SALES)
 
 
-def marketing_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row with the sales that one line through all rows gives at its spend."""
-    months = _months(spark, data_dir)
-    return marketing_report.trend_line(months, inference.fit_lines(months, SPEND, SALES))
+def\u0020marketing_trend_line(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020row\u0020with\u0020the\u0020sales\u0020that\u0020one\u0020line\u0020through\u0020all\u0020rows\u0020gives\u0020at\u0020its\u0020spend."""
+\u0020\u0020\u0020\u0020months\u0020=\u0020_months(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020return\u0020marketing_report.trend_line(months,\u0020inference.fit_lines(months,\u0020SPEND,\u0020SALES))
 
 
-def outlet_sales_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every outlet, whether its monthly sales differ from the benchmark."""
-    return marketing_report.sales_tests(_months(spark, data_dir), by=["outlet_id"])
+def\u0020outlet_sales_ttests(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""For\u0020every\u0020outlet,\u0020whether\u0020its\u0020monthly\u0020sales\u0020differ\u0020from\u0020the\u0020benchmark."""
+\u0020\u0020\u0020\u0020return\u0020marketing_report.sales_tests(_months(spark,\u0020data_dir),\u0020by=["outlet_id"])
 
 
-def outlet_spend_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every outlet's own line of sales on spend, and its forecast at the planned spend."""
-    fits = inference.fit_lines(_months(spark, data_dir), SPEND, SALES, by=["outlet_id"])
-    return marketing_report.with_forecast(fits)
+def\u0020outlet_spend_regressions(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020outlet's\u0020own\u0020line\u0020of\u0020sales\u0020on\u0020spend,\u0020and\u0020its\u0020forecast\u0020at\u0020the\u0020planned\u0020spend."""
+\u0020\u0020\u0020\u0020fits\u0020=\u0020inference.fit_lines(_months(spark,\u0020data_dir),\u0020SPEND,\u0020SALES,\u0020by=["outlet_id"])
+\u0020\u0020\u0020\u0020return\u0020marketing_report.with_forecast(fits)

@@ -1,80 +1,80 @@
-"""The results of the queries in ``marketing``, stated independently in DuckDB SQL."""
+"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``marketing``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
 
-from tillwise.plans.shared_sql import LINE_FIT, STATISTICS
+from\u0020tillwise.plans.shared_sql\u0020import\u0020LINE_FIT,\u0020STATISTICS
 
-_PAIRS = """
-pairs AS (
-    SELECT outlet_id, (marketing_spend + 0 * sales_amount)::DOUBLE AS x,
-           (sales_amount + 0 * marketing_spend)::DOUBLE AS y
-    FROM marketing_months
+_PAIRS\u0020=\u0020"""
+pairs\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020outlet_id,\u0020(marketing_spend\u0020+\u00200\u0020*\u0020sales_amount)::DOUBLE\u0020AS\u0020x,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_amount\u0020+\u00200\u0020*\u0020marketing_spend)::DOUBLE\u0020AS\u0020y
+\u0020\u0020\u0020\u0020FROM\u0020marketing_months
 )
 """
-_FORECAST = "intercept + slope * 30000 AS predicted_sales"
-_T_STATISTIC = """
-count(sales_amount) AS n, avg(sales_amount) AS mean_sales,
-CASE WHEN min(sales_amount) < max(sales_amount)
-     THEN (mean_sales - 60000) / (stddev_samp(sales_amount) / sqrt(n)) END AS t_stat
+_FORECAST\u0020=\u0020"intercept\u0020+\u0020slope\u0020*\u002030000\u0020AS\u0020predicted_sales"
+_T_STATISTIC\u0020=\u0020"""
+count(sales_amount)\u0020AS\u0020n,\u0020avg(sales_amount)\u0020AS\u0020mean_sales,
+CASE\u0020WHEN\u0020min(sales_amount)\u0020<\u0020max(sales_amount)
+\u0020\u0020\u0020\u0020\u0020THEN\u0020(mean_sales\u0020-\u002060000)\u0020/\u0020(stddev_samp(sales_amount)\u0020/\u0020sqrt(n))\u0020END\u0020AS\u0020t_stat
 """
 
-# Student's t by the finite series of Abramowitz and Stegun, 26.7.3 and 26.7.4.
-_TESTED = """
-angles AS (SELECT *, (n - 1) % 2 AS odd, atan(abs(t_stat) / sqrt(greatest(n - 1, 1))) AS angle
-           FROM statistics),
-series AS (
-    SELECT *, sin(angle) * coalesce(list_sum(list_transform(range((n - 1) // 2), lambda j:
-        pow(cos(angle), 2 * j + odd) * exp(lgamma(j + (1 + odd) / 2) - lgamma(j + 1 + odd / 2)
-                                           + lgamma(1 + odd / 2) - lgamma((1 + odd) / 2))
-    )), 0) AS total
-    FROM angles
+#\u0020Student's\u0020t\u0020by\u0020the\u0020finite\u0020series\u0020of\u0020Abramowitz\u0020and\u0020Stegun,\u002026.7.3\u0020and\u002026.7.4.
+_TESTED\u0020=\u0020"""
+angles\u0020AS\u0020(SELECT\u0020*,\u0020(n\u0020-\u00201)\u0020%\u00202\u0020AS\u0020odd,\u0020atan(abs(t_stat)\u0020/\u0020sqrt(greatest(n\u0020-\u00201,\u00201)))\u0020AS\u0020angle
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020statistics),
+series\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*,\u0020sin(angle)\u0020*\u0020coalesce(list_sum(list_transform(range((n\u0020-\u00201)\u0020//\u00202),\u0020lambda\u0020j:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pow(cos(angle),\u00202\u0020*\u0020j\u0020+\u0020odd)\u0020*\u0020exp(lgamma(j\u0020+\u0020(1\u0020+\u0020odd)\u0020/\u00202)\u0020-\u0020lgamma(j\u0020+\u00201\u0020+\u0020odd\u0020/\u00202)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020lgamma(1\u0020+\u0020odd\u0020/\u00202)\u0020-\u0020lgamma((1\u0020+\u0020odd)\u0020/\u00202))
+\u0020\u0020\u0020\u0020)),\u00200)\u0020AS\u0020total
+\u0020\u0020\u0020\u0020FROM\u0020angles
 ),
-tails AS (SELECT *, 1 - if(odd = 1, 2 / pi() * (angle + total), total) AS p FROM series),
-tested AS (
-    SELECT * EXCLUDE (odd, angle, total, p), if(p < 1e-12, 0, p) AS p_value, p < 0.05 AS reject
-    FROM tails
+tails\u0020AS\u0020(SELECT\u0020*,\u00201\u0020-\u0020if(odd\u0020=\u00201,\u00202\u0020/\u0020pi()\u0020*\u0020(angle\u0020+\u0020total),\u0020total)\u0020AS\u0020p\u0020FROM\u0020series),
+tested\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*\u0020EXCLUDE\u0020(odd,\u0020angle,\u0020total,\u0020p),\u0020if(p\u0020<\u00201e-12,\u00200,\u0020p)\u0020AS\u0020p_value,\u0020p\u0020<\u00200.05\u0020AS\u0020reject
+\u0020\u0020\u0020\u0020FROM\u0020tails
 )
 """
 
-MARKETING_STATISTICS_REPORT = f"""
-WITH {_PAIRS}, statistics AS (SELECT {_T_STATISTIC} FROM marketing_months), {_TESTED}
-SELECT * FROM tested POSITIONAL JOIN (SELECT {LINE_FIT}, {_FORECAST} FROM pairs)
+MARKETING_STATISTICS_REPORT\u0020=\u0020f"""
+WITH\u0020{_PAIRS},\u0020statistics\u0020AS\u0020(SELECT\u0020{_T_STATISTIC}\u0020FROM\u0020marketing_months),\u0020{_TESTED}
+SELECT\u0020*\u0020FROM\u0020tested\u0020POSITIONAL\u0020JOIN\u0020(SELECT\u0020{LINE_FIT},\u0020{_FORECAST}\u0020FROM\u0020pairs)
 """
 
-MARKETING_MONTHLY_SUMMARY = f"""
-SELECT sales_month, column_name, {STATISTICS}
-FROM (SELECT sales_month, unnest(['sales_amount', 'marketing_spend']) AS column_name,
-             unnest([sales_amount, marketing_spend])::DOUBLE AS x
-      FROM marketing_months)
-GROUP BY sales_month, column_name
+MARKETING_MONTHLY_SUMMARY\u0020=\u0020f"""
+SELECT\u0020sales_month,\u0020column_name,\u0020{STATISTICS}
+FROM\u0020(SELECT\u0020sales_month,\u0020unnest(['sales_amount',\u0020'marketing_spend'])\u0020AS\u0020column_name,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest([sales_amount,\u0020marketing_spend])::DOUBLE\u0020AS\u0020x
+\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020marketing_months)
+GROUP\u0020BY\u0020sales_month,\u0020column_name
 """
 
-SALES_HISTOGRAM = """
-WITH spans AS (
-    SELECT if(min(sales_amount) = max(sales_amount), 0.5, 0) AS padding,
-           min(sales_amount) - padding AS low, max(sales_amount) + padding - low AS span
-    FROM marketing_months HAVING count(sales_amount) > 0
+SALES_HISTOGRAM\u0020=\u0020"""
+WITH\u0020spans\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020if(min(sales_amount)\u0020=\u0020max(sales_amount),\u00200.5,\u00200)\u0020AS\u0020padding,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020min(sales_amount)\u0020-\u0020padding\u0020AS\u0020low,\u0020max(sales_amount)\u0020+\u0020padding\u0020-\u0020low\u0020AS\u0020span
+\u0020\u0020\u0020\u0020FROM\u0020marketing_months\u0020HAVING\u0020count(sales_amount)\u0020>\u00200
 ),
-bins AS (SELECT low, span, unnest(range(1, 7))::INTEGER AS bin FROM spans)
-SELECT bin, low + span * (bin - 1) / 6 AS lower_edge, low + span * bin / 6 AS upper_edge,
-       count(sales_amount) AS frequency
-FROM bins LEFT JOIN marketing_months
-  ON (sales_amount - low) * 6 >= span * (bin - 1)
- AND (sales_amount - low) * 6 < span * if(bin = 6, 7, bin)
-GROUP BY bin, low, span
+bins\u0020AS\u0020(SELECT\u0020low,\u0020span,\u0020unnest(range(1,\u00207))::INTEGER\u0020AS\u0020bin\u0020FROM\u0020spans)
+SELECT\u0020bin,\u0020low\u0020+\u0020span\u0020*\u0020(bin\u0020-\u00201)\u0020/\u00206\u0020AS\u0020lower_edge,\u0020low\u0020+\u0020span\u0020*\u0020bin\u0020/\u00206\u0020AS\u0020upper_edge,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(sales_amount)\u0020AS\u0020frequency
+FROM\u0020bins\u0020LEFT\u0020JOIN\u0020marketing_months
+\u0020\u0020ON\u0020(sales_amount\u0020-\u0020low)\u0020*\u00206\u0020>=\u0020span\u0020*\u0020(bin\u0020-\u00201)
+\u0020AND\u0020(sales_amount\u0020-\u0020low)\u0020*\u00206\u0020<\u0020span\u0020*\u0020if(bin\u0020=\u00206,\u00207,\u0020bin)
+GROUP\u0020BY\u0020bin,\u0020low,\u0020span
 """
 
-MARKETING_TREND_LINE = f"""
-WITH {_PAIRS}, fit AS (SELECT {LINE_FIT} FROM pairs)
-SELECT outlet_id, sales_month, marketing_spend, sales_amount,
-       (SELECT intercept FROM fit) + (SELECT slope FROM fit) * marketing_spend AS fitted_sales
-FROM marketing_months
+MARKETING_TREND_LINE\u0020=\u0020f"""
+WITH\u0020{_PAIRS},\u0020fit\u0020AS\u0020(SELECT\u0020{LINE_FIT}\u0020FROM\u0020pairs)
+SELECT\u0020outlet_id,\u0020sales_month,\u0020marketing_spend,\u0020sales_amount,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020(SELECT\u0020intercept\u0020FROM\u0020fit)\u0020+\u0020(SELECT\u0020slope\u0020FROM\u0020fit)\u0020*\u0020marketing_spend\u0020AS\u0020fitted_sales
+FROM\u0020marketing_months
 """
 
-OUTLET_SALES_TTESTS = f"""
-WITH statistics AS (SELECT outlet_id, {_T_STATISTIC} FROM marketing_months GROUP BY outlet_id),
+OUTLET_SALES_TTESTS\u0020=\u0020f"""
+WITH\u0020statistics\u0020AS\u0020(SELECT\u0020outlet_id,\u0020{_T_STATISTIC}\u0020FROM\u0020marketing_months\u0020GROUP\u0020BY\u0020outlet_id),
 {_TESTED}
-SELECT * FROM tested
+SELECT\u0020*\u0020FROM\u0020tested
 """
 
-OUTLET_SPEND_REGRESSIONS = f"""
-WITH {_PAIRS} SELECT outlet_id, {LINE_FIT}, {_FORECAST} FROM pairs GROUP BY outlet_id
+OUTLET_SPEND_REGRESSIONS\u0020=\u0020f"""
+WITH\u0020{_PAIRS}\u0020SELECT\u0020outlet_id,\u0020{LINE_FIT},\u0020{_FORECAST}\u0020FROM\u0020pairs\u0020GROUP\u0020BY\u0020outlet_id
 """

@@ -1,182 +1,182 @@
-"""Queries behind the sales dashboard, over ``order_lines``."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tillwise.functions import dates
-from tillwise.functions.columns import with_known
-from tillwise.functions.numbers import nan_to_null
-from tillwise.jobs import daily_sales, order_dataset, sales_dashboard
-from tillwise.operators import profiling, sales, selection, sketches, summary, warehouse
-from tillwise.operators.selection import ALL, Selection
-from tillwise.sources.outputs import OutputFolder
-from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import read_as_stored, read_table
-
-NORTHERN_CONSUMERS = Selection(
-    start="2024-04-01",
-    end="2025-09-30",
-    products=("P001", "P002", "P003", "P004", "P007", "P012"),
-    region="North",
-    segment="Consumer",
+"""Queries\u0020behind\u0020the\u0020sales\u0020dashboard,\u0020over\u0020``order_lines``."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+
+from\u0020tillwise.functions\u0020import\u0020dates
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.jobs\u0020import\u0020daily_sales,\u0020order_dataset,\u0020sales_dashboard
+from\u0020tillwise.operators\u0020import\u0020profiling,\u0020sales,\u0020selection,\u0020sketches,\u0020summary,\u0020warehouse
+from\u0020tillwise.operators.selection\u0020import\u0020ALL,\u0020Selection
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+from\u0020tillwise.sources.scratch\u0020import\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020read_as_stored,\u0020read_table
+
+NORTHERN_CONSUMERS\u0020=\u0020Selection(
+\u0020\u0020\u0020\u0020start="2024-04-01",
+\u0020\u0020\u0020\u0020end="2025-09-30",
+\u0020\u0020\u0020\u0020products=("P001",\u0020"P002",\u0020"P003",\u0020"P004",\u0020"P007",\u0020"P012"),
+\u0020\u0020\u0020\u0020region="North",
+\u0020\u0020\u0020\u0020segment="Consumer",
 )
-DASHBOARD_VIEW = Selection(
-    start="2024-04-01",
-    end="2025-09-30",
-    products=("P001", "P004", "P007"),
-    region="North",
-    segment="Consumer",
+DASHBOARD_VIEW\u0020=\u0020Selection(
+\u0020\u0020\u0020\u0020start="2024-04-01",
+\u0020\u0020\u0020\u0020end="2025-09-30",
+\u0020\u0020\u0020\u0020products=("P001",\u0020"P004",\u0020"P007"),
+\u0020\u0020\u0020\u0020region="North",
+\u0020\u0020\u0020\u0020segment="Consumer",
 )
-SAVED_SELECTIONS = {
-    "everything": Selection(products=(), region=ALL, segment=""),
-    "since": Selection(start="2025-01-01"),
-    "until": Selection(end="2024-12-31"),
-    "products": Selection(products=("P002", "P012")),
-    "region": Selection(region="West"),
-    "segment": Selection(segment="Home Office"),
-    "combined": Selection(region="Central", segment="Consumer"),
+SAVED_SELECTIONS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"everything":\u0020Selection(products=(),\u0020region=ALL,\u0020segment=""),
+\u0020\u0020\u0020\u0020"since":\u0020Selection(start="2025-01-01"),
+\u0020\u0020\u0020\u0020"until":\u0020Selection(end="2024-12-31"),
+\u0020\u0020\u0020\u0020"products":\u0020Selection(products=("P002",\u0020"P012")),
+\u0020\u0020\u0020\u0020"region":\u0020Selection(region="West"),
+\u0020\u0020\u0020\u0020"segment":\u0020Selection(segment="Home\u0020Office"),
+\u0020\u0020\u0020\u0020"combined":\u0020Selection(region="Central",\u0020segment="Consumer"),
 }
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_lines")
+def\u0020_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"order_lines")
 
 
-def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard shows as it opens: its date range takes in every line that has a date."""
-    return with_known(_lines(spark, data_dir), "order_date")
+def\u0020_dated_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""What\u0020the\u0020dashboard\u0020shows\u0020as\u0020it\u0020opens:\u0020its\u0020date\u0020range\u0020takes\u0020in\u0020every\u0020line\u0020that\u0020has\u0020a\u0020date."""
+\u0020\u0020\u0020\u0020return\u0020with_known(_lines(spark,\u0020data_dir),\u0020"order_date")
 
 
-def preview_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five lines, exactly as stored."""
-    return profiling.preview(_lines(spark, data_dir), ["line_id"])
+def\u0020preview_order_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020first\u0020five\u0020lines,\u0020exactly\u0020as\u0020stored."""
+\u0020\u0020\u0020\u0020return\u0020profiling.preview(_lines(spark,\u0020data_dir),\u0020["line_id"])
 
 
-def profile_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's size and each column's type, filled count and missing count."""
-    return profiling.profile(read_as_stored(spark, data_dir, "order_lines"))
+def\u0020profile_order_lines(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020dataset's\u0020size\u0020and\u0020each\u0020column's\u0020type,\u0020filled\u0020count\u0020and\u0020missing\u0020count."""
+\u0020\u0020\u0020\u0020return\u0020profiling.profile(read_as_stored(spark,\u0020data_dir,\u0020"order_lines"))
 
 
-def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the catalog's name for its product, and whether the catalog lists it."""
-    catalog = read_table(spark, data_dir, "product_catalog")
-    named = sales.with_catalog_names(_lines(spark, data_dir), catalog)
-    return named.select("line_id", "product_id", "product_name", "listed")
+def\u0020enrich_products(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020line\u0020with\u0020the\u0020catalog's\u0020name\u0020for\u0020its\u0020product,\u0020and\u0020whether\u0020the\u0020catalog\u0020lists\u0020it."""
+\u0020\u0020\u0020\u0020catalog\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"product_catalog")
+\u0020\u0020\u0020\u0020named\u0020=\u0020sales.with_catalog_names(_lines(spark,\u0020data_dir),\u0020catalog)
+\u0020\u0020\u0020\u0020return\u0020named.select("line_id",\u0020"product_id",\u0020"product_name",\u0020"listed")
 
 
-def order_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's date as epoch seconds, as a midnight and as a month key."""
-    return _lines(spark, data_dir).select(
-        "line_id",
-        dates.epoch_seconds("order_date").alias("epoch_seconds"),
-        dates.day_start("order_date").alias("day_start"),
-        dates.month_key("order_date").alias("month_key"),
-    )
+def\u0020order_calendar_keys(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020line's\u0020date\u0020as\u0020epoch\u0020seconds,\u0020as\u0020a\u0020midnight\u0020and\u0020as\u0020a\u0020month\u0020key."""
+\u0020\u0020\u0020\u0020return\u0020_lines(spark,\u0020data_dir).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020dates.epoch_seconds("order_date").alias("epoch_seconds"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020dates.day_start("order_date").alias("day_start"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020dates.month_key("order_date").alias("month_key"),
+\u0020\u0020\u0020\u0020)
 
 
-def filter_sales(
-    spark: SparkSession, data_dir: str, chosen: Selection = NORTHERN_CONSUMERS
-) -> DataFrame:
-    """The lines that match a selection of dates, products, region and segment, with revenue."""
-    selected = chosen.apply(_lines(spark, data_dir))
-    return sales.with_revenue(selected.withColumn("unit_price", nan_to_null("unit_price")))
+def\u0020filter_sales(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020chosen:\u0020Selection\u0020=\u0020NORTHERN_CONSUMERS
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020lines\u0020that\u0020match\u0020a\u0020selection\u0020of\u0020dates,\u0020products,\u0020region\u0020and\u0020segment,\u0020with\u0020revenue."""
+\u0020\u0020\u0020\u0020selected\u0020=\u0020chosen.apply(_lines(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020sales.with_revenue(selected.withColumn("unit_price",\u0020nan_to_null("unit_price")))
 
 
-def filter_selection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and revenue for each saved selection; unset, empty and ALL choices filter nothing."""
-    return selection.selection_totals(_lines(spark, data_dir), SAVED_SELECTIONS)
+def\u0020filter_selection_totals(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Lines\u0020and\u0020revenue\u0020for\u0020each\u0020saved\u0020selection;\u0020unset,\u0020empty\u0020and\u0020ALL\u0020choices\u0020filter\u0020nothing."""
+\u0020\u0020\u0020\u0020return\u0020selection.selection_totals(_lines(spark,\u0020data_dir),\u0020SAVED_SELECTIONS)
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and distinct orders per order date, with the mean of the last seven points."""
-    return sales.trend(_lines(spark, data_dir))
+def\u0020sales_trend(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020distinct\u0020orders\u0020per\u0020order\u0020date,\u0020with\u0020the\u0020mean\u0020of\u0020the\u0020last\u0020seven\u0020points."""
+\u0020\u0020\u0020\u0020return\u0020sales.trend(_lines(spark,\u0020data_dir))
 
 
-def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: total revenue, distinct orders and average order value."""
-    return sales.headline(_dated_lines(spark, data_dir))
+def\u0020sales_kpis(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020headline\u0020figures:\u0020total\u0020revenue,\u0020distinct\u0020orders\u0020and\u0020average\u0020order\u0020value."""
+\u0020\u0020\u0020\u0020return\u0020sales.headline(_dated_lines(spark,\u0020data_dir))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight products with the most revenue, with their quantities."""
-    return sales.top_products(_dated_lines(spark, data_dir))
+def\u0020top_products(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020eight\u0020products\u0020with\u0020the\u0020most\u0020revenue,\u0020with\u0020their\u0020quantities."""
+\u0020\u0020\u0020\u0020return\u0020sales.top_products(_dated_lines(spark,\u0020data_dir))
 
 
-def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and distinct customers by region, segment and category, with all subtotals."""
-    return sales.segment_rollup(_dated_lines(spark, data_dir))
+def\u0020segment_rollup(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020distinct\u0020customers\u0020by\u0020region,\u0020segment\u0020and\u0020category,\u0020with\u0020all\u0020subtotals."""
+\u0020\u0020\u0020\u0020return\u0020sales.segment_rollup(_dated_lines(spark,\u0020data_dir))
 
 
-def product_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the product filter."""
-    return sales.product_options(_lines(spark, data_dir))
+def\u0020product_options(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020entries\u0020of\u0020the\u0020product\u0020filter."""
+\u0020\u0020\u0020\u0020return\u0020sales.product_options(_lines(spark,\u0020data_dir))
 
 
-def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted entries of the region and segment filters."""
-    return sales.dimension_values(_lines(spark, data_dir))
+def\u0020dimension_values(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020sorted\u0020entries\u0020of\u0020the\u0020region\u0020and\u0020segment\u0020filters."""
+\u0020\u0020\u0020\u0020return\u0020sales.dimension_values(_lines(spark,\u0020data_dir))
 
 
-def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest and latest order date, at which the date filter opens."""
-    return sales.date_bounds(_lines(spark, data_dir))
+def\u0020date_bounds(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020earliest\u0020and\u0020latest\u0020order\u0020date,\u0020at\u0020which\u0020the\u0020date\u0020filter\u0020opens."""
+\u0020\u0020\u0020\u0020return\u0020sales.date_bounds(_lines(spark,\u0020data_dir))
 
 
-def kpis_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures, precomputed for every region and segment that a user can choose."""
-    lines = selection.under_every_choice(_dated_lines(spark, data_dir), sales.DIMENSIONS)
-    return sales.kpis(lines, sales.DIMENSIONS)
+def\u0020kpis_for_all_filters(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020headline\u0020figures,\u0020precomputed\u0020for\u0020every\u0020region\u0020and\u0020segment\u0020that\u0020a\u0020user\u0020can\u0020choose."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020selection.under_every_choice(_dated_lines(spark,\u0020data_dir),\u0020sales.DIMENSIONS)
+\u0020\u0020\u0020\u0020return\u0020sales.kpis(lines,\u0020sales.DIMENSIONS)
 
 
-def trend_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend, precomputed for every region and segment that a user can choose."""
-    lines = selection.under_every_choice(_dated_lines(spark, data_dir), sales.DIMENSIONS)
-    return sales.daily_trend(lines, sales.DIMENSIONS)
+def\u0020trend_for_all_filters(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020daily\u0020trend,\u0020precomputed\u0020for\u0020every\u0020region\u0020and\u0020segment\u0020that\u0020a\u0020user\u0020can\u0020choose."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020selection.under_every_choice(_dated_lines(spark,\u0020data_dir),\u0020sales.DIMENSIONS)
+\u0020\u0020\u0020\u0020return\u0020sales.daily_trend(lines,\u0020sales.DIMENSIONS)
 
 
-def top_products_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty best products, precomputed for every region and segment that a user can choose."""
-    return sales.top_products_per_choice(_dated_lines(spark, data_dir))
+def\u0020top_products_for_all_filters(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020twenty\u0020best\u0020products,\u0020precomputed\u0020for\u0020every\u0020region\u0020and\u0020segment\u0020that\u0020a\u0020user\u0020can\u0020choose."""
+\u0020\u0020\u0020\u0020return\u0020sales.top_products_per_choice(_dated_lines(spark,\u0020data_dir))
 
 
-def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the whole dashboard for one selection and return its five panels as one table."""
-    lines = read_as_stored(spark, data_dir, "order_lines")
-    version = sales_dashboard.run(lines, fresh_folder(spark, "sales-dashboard"), DASHBOARD_VIEW)
-    return sales_dashboard.panel_rows({name: version.read(name) for name in sales_dashboard.PANELS})
+def\u0020sales_dashboard_refresh(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Refresh\u0020the\u0020whole\u0020dashboard\u0020for\u0020one\u0020selection\u0020and\u0020return\u0020its\u0020five\u0020panels\u0020as\u0020one\u0020table."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020read_as_stored(spark,\u0020data_dir,\u0020"order_lines")
+\u0020\u0020\u0020\u0020version\u0020=\u0020sales_dashboard.run(lines,\u0020fresh_folder(spark,\u0020"sales-dashboard"),\u0020DASHBOARD_VIEW)
+\u0020\u0020\u0020\u0020return\u0020sales_dashboard.panel_rows({name:\u0020version.read(name)\u0020for\u0020name\u0020in\u0020sales_dashboard.PANELS})
 
 
-def write_sorted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dataset in date order and return each line's position and revenue."""
-    version = order_dataset.store_sorted(_lines(spark, data_dir), fresh_folder(spark, "orders"))
-    return version.read("orders").select("line_id", "position", "order_date", "revenue")
+def\u0020write_sorted_orders(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020the\u0020dataset\u0020in\u0020date\u0020order\u0020and\u0020return\u0020each\u0020line's\u0020position\u0020and\u0020revenue."""
+\u0020\u0020\u0020\u0020version\u0020=\u0020order_dataset.store_sorted(_lines(spark,\u0020data_dir),\u0020fresh_folder(spark,\u0020"orders"))
+\u0020\u0020\u0020\u0020return\u0020version.read("orders").select("line_id",\u0020"position",\u0020"order_date",\u0020"revenue")
 
 
-def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored table of daily sales batch by batch and return it."""
-    output_dir = fresh_folder(spark, "daily-sales")
-    daily_sales.backfill(_lines(spark, data_dir), output_dir)
-    return daily_sales.read(spark, output_dir)
+def\u0020incremental_daily_sales(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Build\u0020the\u0020stored\u0020table\u0020of\u0020daily\u0020sales\u0020batch\u0020by\u0020batch\u0020and\u0020return\u0020it."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"daily-sales")
+\u0020\u0020\u0020\u0020daily_sales.backfill(_lines(spark,\u0020data_dir),\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020daily_sales.read(spark,\u0020output_dir)
 
 
-def warehouse_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily trend per region, from the six tables of a normalised warehouse."""
-    names = ("lineitem", "orders", "customer", "nation", "region", "part")
-    return warehouse.regional_trend(**{name: read_table(spark, data_dir, name) for name in names})
+def\u0020warehouse_sales_trend(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020daily\u0020trend\u0020per\u0020region,\u0020from\u0020the\u0020six\u0020tables\u0020of\u0020a\u0020normalised\u0020warehouse."""
+\u0020\u0020\u0020\u0020names\u0020=\u0020("lineitem",\u0020"orders",\u0020"customer",\u0020"nation",\u0020"region",\u0020"part")
+\u0020\u0020\u0020\u0020return\u0020warehouse.regional_trend(**{name:\u0020read_table(spark,\u0020data_dir,\u0020name)\u0020for\u0020name\u0020in\u0020names})
 
 
-def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of quantity, price and revenue in one scan, with estimated quartiles."""
-    lines = sales.with_revenue(_lines(spark, data_dir))
-    return summary.describe(lines, ["quantity", "unit_price", "revenue"], exact=False)
+def\u0020approx_summary_statistics(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Summary\u0020statistics\u0020of\u0020quantity,\u0020price\u0020and\u0020revenue\u0020in\u0020one\u0020scan,\u0020with\u0020estimated\u0020quartiles."""
+\u0020\u0020\u0020\u0020lines\u0020=\u0020sales.with_revenue(_lines(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020summary.describe(lines,\u0020["quantity",\u0020"unit_price",\u0020"revenue"],\u0020exact=False)
 
 
-def approx_segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers at every level of region, segment and category."""
-    return sketches.segment_customers(_dated_lines(spark, data_dir))
+def\u0020approx_segment_customers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Estimated\u0020distinct\u0020customers\u0020at\u0020every\u0020level\u0020of\u0020region,\u0020segment\u0020and\u0020category."""
+\u0020\u0020\u0020\u0020return\u0020sketches.segment_customers(_dated_lines(spark,\u0020data_dir))
 
 
-def approx_date_range_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary per month, then answer the headline figures for every range from those."""
-    months = sketches.monthly_summaries(_lines(spark, data_dir))
-    version = OutputFolder(spark, fresh_folder(spark, "monthly")).publish({"months": months})
-    return sketches.all_range_kpis(version.read("months"))
+def\u0020approx_date_range_kpis(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Store\u0020a\u0020summary\u0020per\u0020month,\u0020then\u0020answer\u0020the\u0020headline\u0020figures\u0020for\u0020every\u0020range\u0020from\u0020those."""
+\u0020\u0020\u0020\u0020months\u0020=\u0020sketches.monthly_summaries(_lines(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020version\u0020=\u0020OutputFolder(spark,\u0020fresh_folder(spark,\u0020"monthly")).publish({"months":\u0020months})
+\u0020\u0020\u0020\u0020return\u0020sketches.all_range_kpis(version.read("months"))

@@ -1,202 +1,202 @@
-"""The results of the queries in ``sales``, stated independently in DuckDB SQL."""
-
-from tillwise.plans.shared_sql import LINES, REVENUE, SEVEN_ROWS, WHITE_SPACE, whole_days
-
-_CATEGORY = f"nullif(regexp_extract(product_name, '[^{WHITE_SPACE}]+'), '')"
-_ORDERS = "count(DISTINCT order_id)"
-_AVERAGE = f"coalesce({REVENUE} / nullif({_ORDERS}, 0), 0)"
-_KNOWN_PRODUCT = "product_id IS NOT NULL AND product_name IS NOT NULL"
-_QUANTITY = "coalesce(sum(quantity), 0)::BIGINT"
-_CHOICES = f"""{LINES},
-by_region AS (
-    SELECT * FROM dated WHERE region NOT IN ('', 'ALL')
-    UNION ALL SELECT * REPLACE ('ALL' AS region) FROM dated
+"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``sales``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
+
+from\u0020tillwise.plans.shared_sql\u0020import\u0020LINES,\u0020REVENUE,\u0020SEVEN_ROWS,\u0020WHITE_SPACE,\u0020whole_days
+
+_CATEGORY\u0020=\u0020f"nullif(regexp_extract(product_name,\u0020'[^{WHITE_SPACE}]+'),\u0020'')"
+_ORDERS\u0020=\u0020"count(DISTINCT\u0020order_id)"
+_AVERAGE\u0020=\u0020f"coalesce({REVENUE}\u0020/\u0020nullif({_ORDERS},\u00200),\u00200)"
+_KNOWN_PRODUCT\u0020=\u0020"product_id\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020product_name\u0020IS\u0020NOT\u0020NULL"
+_QUANTITY\u0020=\u0020"coalesce(sum(quantity),\u00200)::BIGINT"
+_CHOICES\u0020=\u0020f"""{LINES},
+by_region\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*\u0020FROM\u0020dated\u0020WHERE\u0020region\u0020NOT\u0020IN\u0020('',\u0020'ALL')
+\u0020\u0020\u0020\u0020UNION\u0020ALL\u0020SELECT\u0020*\u0020REPLACE\u0020('ALL'\u0020AS\u0020region)\u0020FROM\u0020dated
 ),
-chosen AS (
-    SELECT * FROM by_region WHERE segment NOT IN ('', 'ALL')
-    UNION ALL SELECT * REPLACE ('ALL' AS segment) FROM by_region
+chosen\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*\u0020FROM\u0020by_region\u0020WHERE\u0020segment\u0020NOT\u0020IN\u0020('',\u0020'ALL')
+\u0020\u0020\u0020\u0020UNION\u0020ALL\u0020SELECT\u0020*\u0020REPLACE\u0020('ALL'\u0020AS\u0020segment)\u0020FROM\u0020by_region
 )
 """
 
-PREVIEW_ORDER_LINES = "SELECT * FROM order_lines ORDER BY line_id LIMIT 5"
-
-PROFILE_ORDER_LINES = f"""
-WITH {LINES},
-counted AS (
-    SELECT unnest(['line_id', 'order_id', 'order_date', 'customer_id', 'product_id',
-                   'product_name', 'quantity', 'unit_price', 'region', 'segment']) AS column_name,
-           unnest(range(1, 11))::INTEGER AS column_no,
-           unnest(['integer', 'text', 'timestamp', 'text', 'text',
-                   'text', 'integer', 'float', 'text', 'text']) AS data_type,
-           count(*) AS row_count,
-           unnest([count(line_id), count(order_id), count(order_date), count(customer_id),
-                   count(product_id), count(product_name), count(quantity), count(unit_price),
-                   count(region), count(segment)]) AS non_null
-    FROM lines
+PREVIEW_ORDER_LINES\u0020=\u0020"SELECT\u0020*\u0020FROM\u0020order_lines\u0020ORDER\u0020BY\u0020line_id\u0020LIMIT\u00205"
+
+PROFILE_ORDER_LINES\u0020=\u0020f"""
+WITH\u0020{LINES},
+counted\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020unnest(['line_id',\u0020'order_id',\u0020'order_date',\u0020'customer_id',\u0020'product_id',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'product_name',\u0020'quantity',\u0020'unit_price',\u0020'region',\u0020'segment'])\u0020AS\u0020column_name,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest(range(1,\u002011))::INTEGER\u0020AS\u0020column_no,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest(['integer',\u0020'text',\u0020'timestamp',\u0020'text',\u0020'text',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'text',\u0020'integer',\u0020'float',\u0020'text',\u0020'text'])\u0020AS\u0020data_type,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(*)\u0020AS\u0020row_count,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest([count(line_id),\u0020count(order_id),\u0020count(order_date),\u0020count(customer_id),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(product_id),\u0020count(product_name),\u0020count(quantity),\u0020count(unit_price),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(region),\u0020count(segment)])\u0020AS\u0020non_null
+\u0020\u0020\u0020\u0020FROM\u0020lines
 )
-SELECT *, row_count - non_null AS missing FROM counted
+SELECT\u0020*,\u0020row_count\u0020-\u0020non_null\u0020AS\u0020missing\u0020FROM\u0020counted
 """
 
-ENRICH_PRODUCTS = """
-SELECT line_id, l.product_id, c.product_name, c.product_id IS NOT NULL AS listed
-FROM order_lines l LEFT JOIN product_catalog c ON l.product_id = c.product_id
+ENRICH_PRODUCTS\u0020=\u0020"""
+SELECT\u0020line_id,\u0020l.product_id,\u0020c.product_name,\u0020c.product_id\u0020IS\u0020NOT\u0020NULL\u0020AS\u0020listed
+FROM\u0020order_lines\u0020l\u0020LEFT\u0020JOIN\u0020product_catalog\u0020c\u0020ON\u0020l.product_id\u0020=\u0020c.product_id
 """
 
-ORDER_CALENDAR_KEYS = """
-SELECT line_id, floor(epoch(order_date))::BIGINT AS epoch_seconds,
-       order_date::DATE::TIMESTAMP AS day_start, strftime(order_date, '%Y-%m') AS month_key
-FROM order_lines
+ORDER_CALENDAR_KEYS\u0020=\u0020"""
+SELECT\u0020line_id,\u0020floor(epoch(order_date))::BIGINT\u0020AS\u0020epoch_seconds,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_date::DATE::TIMESTAMP\u0020AS\u0020day_start,\u0020strftime(order_date,\u0020'%Y-%m')\u0020AS\u0020month_key
+FROM\u0020order_lines
 """
 
-FILTER_SALES = f"""
-WITH {LINES}
-SELECT * EXCLUDE (exact) FROM lines
-WHERE order_date BETWEEN TIMESTAMP '2024-04-01' AND TIMESTAMP '2025-09-30'
-  AND product_id IN ('P001', 'P002', 'P003', 'P004', 'P007', 'P012')
-  AND region = 'North' AND segment = 'Consumer'
+FILTER_SALES\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020*\u0020EXCLUDE\u0020(exact)\u0020FROM\u0020lines
+WHERE\u0020order_date\u0020BETWEEN\u0020TIMESTAMP\u0020'2024-04-01'\u0020AND\u0020TIMESTAMP\u0020'2025-09-30'
+\u0020\u0020AND\u0020product_id\u0020IN\u0020('P001',\u0020'P002',\u0020'P003',\u0020'P004',\u0020'P007',\u0020'P012')
+\u0020\u0020AND\u0020region\u0020=\u0020'North'\u0020AND\u0020segment\u0020=\u0020'Consumer'
 """
 
-FILTER_SELECTION_TOTALS = f"WITH {LINES}" + " UNION ALL ".join(
-    f"""SELECT '{name}' AS selection, count(*) AS line_count, {REVENUE} AS revenue
-        FROM lines WHERE {condition}"""
-    for name, condition in {
-        "everything": "true",
-        "since": "order_date >= TIMESTAMP '2025-01-01'",
-        "until": "order_date <= TIMESTAMP '2024-12-31'",
-        "products": "product_id IN ('P002', 'P012')",
-        "region": "region = 'West'",
-        "segment": "segment = 'Home Office'",
-        "combined": "region = 'Central' AND segment = 'Consumer'",
-    }.items()
+FILTER_SELECTION_TOTALS\u0020=\u0020f"WITH\u0020{LINES}"\u0020+\u0020"\u0020UNION\u0020ALL\u0020".join(
+\u0020\u0020\u0020\u0020f"""SELECT\u0020'{name}'\u0020AS\u0020selection,\u0020count(*)\u0020AS\u0020line_count,\u0020{REVENUE}\u0020AS\u0020revenue
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020lines\u0020WHERE\u0020{condition}"""
+\u0020\u0020\u0020\u0020for\u0020name,\u0020condition\u0020in\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"everything":\u0020"true",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"since":\u0020"order_date\u0020>=\u0020TIMESTAMP\u0020'2025-01-01'",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"until":\u0020"order_date\u0020<=\u0020TIMESTAMP\u0020'2024-12-31'",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"products":\u0020"product_id\u0020IN\u0020('P002',\u0020'P012')",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"region":\u0020"region\u0020=\u0020'West'",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"segment":\u0020"segment\u0020=\u0020'Home\u0020Office'",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"combined":\u0020"region\u0020=\u0020'Central'\u0020AND\u0020segment\u0020=\u0020'Consumer'",
+\u0020\u0020\u0020\u0020}.items()
 )
 
-SALES_TREND = f"""
-WITH {LINES}
-SELECT order_date, {REVENUE} AS revenue, {_ORDERS} AS orders,
-       avg({REVENUE}) OVER (ORDER BY order_date {SEVEN_ROWS}) AS ma7
-FROM dated GROUP BY order_date
+SALES_TREND\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020order_date,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_ORDERS}\u0020AS\u0020orders,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({REVENUE})\u0020OVER\u0020(ORDER\u0020BY\u0020order_date\u0020{SEVEN_ROWS})\u0020AS\u0020ma7
+FROM\u0020dated\u0020GROUP\u0020BY\u0020order_date
 """
 
-SALES_KPIS = f"""
-WITH {LINES}
-SELECT {REVENUE} AS total_revenue, {_ORDERS} AS orders, {_AVERAGE} AS avg_order_value,
-       '₹' || format('{{:,.2f}}', total_revenue) AS revenue_text,
-       '₹' || format('{{:,.2f}}', avg_order_value) AS avg_order_text
-FROM dated
+SALES_KPIS\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020{REVENUE}\u0020AS\u0020total_revenue,\u0020{_ORDERS}\u0020AS\u0020orders,\u0020{_AVERAGE}\u0020AS\u0020avg_order_value,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020'₹'\u0020||\u0020format('{{:,.2f}}',\u0020total_revenue)\u0020AS\u0020revenue_text,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020'₹'\u0020||\u0020format('{{:,.2f}}',\u0020avg_order_value)\u0020AS\u0020avg_order_text
+FROM\u0020dated
 """
 
-TOP_PRODUCTS = f"""
-WITH {LINES}
-SELECT row_number() OVER (ORDER BY {REVENUE} DESC, product_id, product_name)::INTEGER AS place,
-       product_id, product_name, {REVENUE} AS revenue, {_QUANTITY} AS quantity
-FROM dated WHERE {_KNOWN_PRODUCT}
-GROUP BY product_id, product_name QUALIFY place <= 8
+TOP_PRODUCTS\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020row_number()\u0020OVER\u0020(ORDER\u0020BY\u0020{REVENUE}\u0020DESC,\u0020product_id,\u0020product_name)::INTEGER\u0020AS\u0020place,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020product_id,\u0020product_name,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_QUANTITY}\u0020AS\u0020quantity
+FROM\u0020dated\u0020WHERE\u0020{_KNOWN_PRODUCT}
+GROUP\u0020BY\u0020product_id,\u0020product_name\u0020QUALIFY\u0020place\u0020<=\u00208
 """
 
-SEGMENT_ROLLUP = f"""
-WITH {LINES}
-SELECT (3 - bit_count(grouping(region, segment, category)))::INTEGER AS depth,
-       region, segment, category,
-       {REVENUE} AS revenue, count(DISTINCT customer_id) AS unique_customers
-FROM (SELECT *, {_CATEGORY} AS category FROM dated)
-WHERE region IS NOT NULL AND segment IS NOT NULL AND category IS NOT NULL
-GROUP BY ROLLUP (region, segment, category)
+SEGMENT_ROLLUP\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020(3\u0020-\u0020bit_count(grouping(region,\u0020segment,\u0020category)))::INTEGER\u0020AS\u0020depth,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020region,\u0020segment,\u0020category,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020{REVENUE}\u0020AS\u0020revenue,\u0020count(DISTINCT\u0020customer_id)\u0020AS\u0020unique_customers
+FROM\u0020(SELECT\u0020*,\u0020{_CATEGORY}\u0020AS\u0020category\u0020FROM\u0020dated)
+WHERE\u0020region\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020segment\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020category\u0020IS\u0020NOT\u0020NULL
+GROUP\u0020BY\u0020ROLLUP\u0020(region,\u0020segment,\u0020category)
 """
 
-PRODUCT_OPTIONS = f"""
-SELECT DISTINCT product_id, product_name, product_name || ' (' || product_id || ')' AS label
-FROM order_lines WHERE {_KNOWN_PRODUCT}
+PRODUCT_OPTIONS\u0020=\u0020f"""
+SELECT\u0020DISTINCT\u0020product_id,\u0020product_name,\u0020product_name\u0020||\u0020'\u0020('\u0020||\u0020product_id\u0020||\u0020')'\u0020AS\u0020label
+FROM\u0020order_lines\u0020WHERE\u0020{_KNOWN_PRODUCT}
 """
 
-DIMENSION_VALUES = """
-SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY choice)::INTEGER AS position
-FROM (SELECT 'region' AS dimension, region AS choice FROM order_lines
-      UNION SELECT 'segment', segment FROM order_lines)
-WHERE choice IS NOT NULL
+DIMENSION_VALUES\u0020=\u0020"""
+SELECT\u0020*,\u0020row_number()\u0020OVER\u0020(PARTITION\u0020BY\u0020dimension\u0020ORDER\u0020BY\u0020choice)::INTEGER\u0020AS\u0020position
+FROM\u0020(SELECT\u0020'region'\u0020AS\u0020dimension,\u0020region\u0020AS\u0020choice\u0020FROM\u0020order_lines
+\u0020\u0020\u0020\u0020\u0020\u0020UNION\u0020SELECT\u0020'segment',\u0020segment\u0020FROM\u0020order_lines)
+WHERE\u0020choice\u0020IS\u0020NOT\u0020NULL
 """
 
-DATE_BOUNDS = "SELECT min(order_date) AS first_date, max(order_date) AS last_date FROM order_lines"
+DATE_BOUNDS\u0020=\u0020"SELECT\u0020min(order_date)\u0020AS\u0020first_date,\u0020max(order_date)\u0020AS\u0020last_date\u0020FROM\u0020order_lines"
 
-KPIS_FOR_ALL_FILTERS = f"""
-WITH {_CHOICES}
-SELECT region, segment, {REVENUE} AS revenue, {_ORDERS} AS orders, {_AVERAGE} AS avg_order_value
-FROM chosen GROUP BY region, segment
+KPIS_FOR_ALL_FILTERS\u0020=\u0020f"""
+WITH\u0020{_CHOICES}
+SELECT\u0020region,\u0020segment,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_ORDERS}\u0020AS\u0020orders,\u0020{_AVERAGE}\u0020AS\u0020avg_order_value
+FROM\u0020chosen\u0020GROUP\u0020BY\u0020region,\u0020segment
 """
 
-TREND_FOR_ALL_FILTERS = f"""
-WITH {_CHOICES}
-SELECT region, segment, order_day, {REVENUE} AS revenue, {_ORDERS} AS orders,
-       avg({REVENUE}) OVER (PARTITION BY region, segment ORDER BY order_day {SEVEN_ROWS}) AS ma7
-FROM chosen GROUP BY region, segment, order_day
+TREND_FOR_ALL_FILTERS\u0020=\u0020f"""
+WITH\u0020{_CHOICES}
+SELECT\u0020region,\u0020segment,\u0020order_day,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_ORDERS}\u0020AS\u0020orders,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({REVENUE})\u0020OVER\u0020(PARTITION\u0020BY\u0020region,\u0020segment\u0020ORDER\u0020BY\u0020order_day\u0020{SEVEN_ROWS})\u0020AS\u0020ma7
+FROM\u0020chosen\u0020GROUP\u0020BY\u0020region,\u0020segment,\u0020order_day
 """
 
-TOP_PRODUCTS_FOR_ALL_FILTERS = f"""
-WITH {_CHOICES}
-SELECT region, segment,
-       row_number() OVER (
-           PARTITION BY region, segment ORDER BY {REVENUE} DESC, product_id, product_name
-       )::INTEGER AS place,
-       product_id, product_name, {REVENUE} AS revenue, {_QUANTITY} AS quantity
-FROM chosen WHERE {_KNOWN_PRODUCT}
-GROUP BY region, segment, product_id, product_name QUALIFY place <= 20
+TOP_PRODUCTS_FOR_ALL_FILTERS\u0020=\u0020f"""
+WITH\u0020{_CHOICES}
+SELECT\u0020region,\u0020segment,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020row_number()\u0020OVER\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020PARTITION\u0020BY\u0020region,\u0020segment\u0020ORDER\u0020BY\u0020{REVENUE}\u0020DESC,\u0020product_id,\u0020product_name
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020)::INTEGER\u0020AS\u0020place,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020product_id,\u0020product_name,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_QUANTITY}\u0020AS\u0020quantity
+FROM\u0020chosen\u0020WHERE\u0020{_KNOWN_PRODUCT}
+GROUP\u0020BY\u0020region,\u0020segment,\u0020product_id,\u0020product_name\u0020QUALIFY\u0020place\u0020<=\u002020
 """
 
-SALES_DASHBOARD_REFRESH = f"""
-WITH {LINES},
-north AS (
-    SELECT *, {_CATEGORY} AS category, segment = 'Consumer' AS in_segment,
-           product_id IN ('P001', 'P004', 'P007') AS in_products
-    FROM lines
-    WHERE order_date BETWEEN TIMESTAMP '2024-04-01' AND TIMESTAMP '2025-09-30' AND region = 'North'
+SALES_DASHBOARD_REFRESH\u0020=\u0020f"""
+WITH\u0020{LINES},
+north\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020*,\u0020{_CATEGORY}\u0020AS\u0020category,\u0020segment\u0020=\u0020'Consumer'\u0020AS\u0020in_segment,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020product_id\u0020IN\u0020('P001',\u0020'P004',\u0020'P007')\u0020AS\u0020in_products
+\u0020\u0020\u0020\u0020FROM\u0020lines
+\u0020\u0020\u0020\u0020WHERE\u0020order_date\u0020BETWEEN\u0020TIMESTAMP\u0020'2024-04-01'\u0020AND\u0020TIMESTAMP\u0020'2025-09-30'\u0020AND\u0020region\u0020=\u0020'North'
 ),
-latest AS (SELECT max(order_date) FROM north WHERE in_segment)
-SELECT 'trend' AS panel, strftime(order_date, '%Y-%m-%d %H:%M:%S') AS key1, '' AS key2, '' AS key3,
-       {REVENUE} AS revenue, {_ORDERS} AS n,
-       avg({REVENUE}) OVER (ORDER BY order_date {SEVEN_ROWS}) AS measure
-FROM north WHERE in_segment AND in_products GROUP BY order_date
-UNION ALL
-SELECT 'totals', '', '', '', {REVENUE}, {_ORDERS}, {_AVERAGE}
-FROM north WHERE in_segment AND in_products
-UNION ALL
-SELECT 'rfm', customer_id, '', '', {REVENUE}, {_ORDERS},
-       {whole_days("max(order_date)", "(FROM latest)")} + 1
-FROM north WHERE in_segment AND customer_id IS NOT NULL GROUP BY customer_id
-UNION ALL
-(SELECT 'top_products', product_id, product_name, '', {REVENUE}, {_QUANTITY}, NULL
- FROM north WHERE in_segment AND {_KNOWN_PRODUCT}
- GROUP BY product_id, product_name ORDER BY {REVENUE} DESC, product_id, product_name LIMIT 8)
-UNION ALL
-SELECT 'segments', region, segment, category, {REVENUE}, count(DISTINCT customer_id), NULL
-FROM north WHERE in_products AND segment IS NOT NULL AND category IS NOT NULL
-GROUP BY region, segment, category
-"""
-
-WRITE_SORTED_ORDERS = f"""
-WITH {LINES}
-SELECT line_id, row_number() OVER (ORDER BY order_date NULLS LAST, line_id) AS position,
-       order_date, revenue
-FROM lines
-"""
-
-INCREMENTAL_DAILY_SALES = f"""
-WITH {LINES}
-SELECT order_day, count(*) AS line_count, {_ORDERS} AS orders, {REVENUE} AS revenue
-FROM dated GROUP BY order_day
-"""
-
-WAREHOUSE_SALES_TREND = f"""
-WITH lines AS (
-    SELECT r_name AS region, o_orderdate::DATE AS order_day, o_orderkey AS order_id,
-           nullif(l_quantity * p_retailprice, 'NaN'::DOUBLE)::DECIMAL(28, 6) AS exact
-    FROM lineitem
-    JOIN orders ON l_orderkey = o_orderkey
-    JOIN customer ON o_custkey = c_custkey
-    JOIN nation ON c_nationkey = n_nationkey
-    JOIN region ON n_regionkey = r_regionkey
-    LEFT JOIN part ON l_partkey = p_partkey
-    WHERE o_orderdate IS NOT NULL
+latest\u0020AS\u0020(SELECT\u0020max(order_date)\u0020FROM\u0020north\u0020WHERE\u0020in_segment)
+SELECT\u0020'trend'\u0020AS\u0020panel,\u0020strftime(order_date,\u0020'%Y-%m-%d\u0020%H:%M:%S')\u0020AS\u0020key1,\u0020''\u0020AS\u0020key2,\u0020''\u0020AS\u0020key3,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_ORDERS}\u0020AS\u0020n,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({REVENUE})\u0020OVER\u0020(ORDER\u0020BY\u0020order_date\u0020{SEVEN_ROWS})\u0020AS\u0020measure
+FROM\u0020north\u0020WHERE\u0020in_segment\u0020AND\u0020in_products\u0020GROUP\u0020BY\u0020order_date
+UNION\u0020ALL
+SELECT\u0020'totals',\u0020'',\u0020'',\u0020'',\u0020{REVENUE},\u0020{_ORDERS},\u0020{_AVERAGE}
+FROM\u0020north\u0020WHERE\u0020in_segment\u0020AND\u0020in_products
+UNION\u0020ALL
+SELECT\u0020'rfm',\u0020customer_id,\u0020'',\u0020'',\u0020{REVENUE},\u0020{_ORDERS},
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020{whole_days("max(order_date)",\u0020"(FROM\u0020latest)")}\u0020+\u00201
+FROM\u0020north\u0020WHERE\u0020in_segment\u0020AND\u0020customer_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_id
+UNION\u0020ALL
+(SELECT\u0020'top_products',\u0020product_id,\u0020product_name,\u0020'',\u0020{REVENUE},\u0020{_QUANTITY},\u0020NULL
+\u0020FROM\u0020north\u0020WHERE\u0020in_segment\u0020AND\u0020{_KNOWN_PRODUCT}
+\u0020GROUP\u0020BY\u0020product_id,\u0020product_name\u0020ORDER\u0020BY\u0020{REVENUE}\u0020DESC,\u0020product_id,\u0020product_name\u0020LIMIT\u00208)
+UNION\u0020ALL
+SELECT\u0020'segments',\u0020region,\u0020segment,\u0020category,\u0020{REVENUE},\u0020count(DISTINCT\u0020customer_id),\u0020NULL
+FROM\u0020north\u0020WHERE\u0020in_products\u0020AND\u0020segment\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020category\u0020IS\u0020NOT\u0020NULL
+GROUP\u0020BY\u0020region,\u0020segment,\u0020category
+"""
+
+WRITE_SORTED_ORDERS\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020line_id,\u0020row_number()\u0020OVER\u0020(ORDER\u0020BY\u0020order_date\u0020NULLS\u0020LAST,\u0020line_id)\u0020AS\u0020position,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_date,\u0020revenue
+FROM\u0020lines
+"""
+
+INCREMENTAL_DAILY_SALES\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020order_day,\u0020count(*)\u0020AS\u0020line_count,\u0020{_ORDERS}\u0020AS\u0020orders,\u0020{REVENUE}\u0020AS\u0020revenue
+FROM\u0020dated\u0020GROUP\u0020BY\u0020order_day
+"""
+
+WAREHOUSE_SALES_TREND\u0020=\u0020f"""
+WITH\u0020lines\u0020AS\u0020(
+\u0020\u0020\u0020\u0020SELECT\u0020r_name\u0020AS\u0020region,\u0020o_orderdate::DATE\u0020AS\u0020order_day,\u0020o_orderkey\u0020AS\u0020order_id,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020nullif(l_quantity\u0020*\u0020p_retailprice,\u0020'NaN'::DOUBLE)::DECIMAL(28,\u00206)\u0020AS\u0020exact
+\u0020\u0020\u0020\u0020FROM\u0020lineitem
+\u0020\u0020\u0020\u0020JOIN\u0020orders\u0020ON\u0020l_orderkey\u0020=\u0020o_orderkey
+\u0020\u0020\u0020\u0020JOIN\u0020customer\u0020ON\u0020o_custkey\u0020=\u0020c_custkey
+\u0020\u0020\u0020\u0020JOIN\u0020nation\u0020ON\u0020c_nationkey\u0020=\u0020n_nationkey
+\u0020\u0020\u0020\u0020JOIN\u0020region\u0020ON\u0020n_regionkey\u0020=\u0020r_regionkey
+\u0020\u0020\u0020\u0020LEFT\u0020JOIN\u0020part\u0020ON\u0020l_partkey\u0020=\u0020p_partkey
+\u0020\u0020\u0020\u0020WHERE\u0020o_orderdate\u0020IS\u0020NOT\u0020NULL
 )
-SELECT region, order_day, {REVENUE} AS revenue, {_ORDERS} AS orders,
-       avg({REVENUE}) OVER (PARTITION BY region ORDER BY order_day {SEVEN_ROWS}) AS ma7
-FROM lines GROUP BY region, order_day
+SELECT\u0020region,\u0020order_day,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020{_ORDERS}\u0020AS\u0020orders,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({REVENUE})\u0020OVER\u0020(PARTITION\u0020BY\u0020region\u0020ORDER\u0020BY\u0020order_day\u0020{SEVEN_ROWS})\u0020AS\u0020ma7
+FROM\u0020lines\u0020GROUP\u0020BY\u0020region,\u0020order_day
 """

@@ -1,80 +1,80 @@
-"""Queries that evaluate and calibrate each model run in ``outcome_log``.
+"""Queries\u0020that\u0020evaluate\u0020and\u0020calibrate\u0020each\u0020model\u0020run\u0020in\u0020``outcome_log``.
 
-A row is usable if its outcome is 0 or 1 and its score is a real number.
+A\u0020row\u0020is\u0020usable\u0020if\u0020its\u0020outcome\u0020is\u00200\u0020or\u00201\u0020and\u0020its\u0020score\u0020is\u0020a\u0020real\u0020number.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from tillwise.operators import calibration, evaluation
-from tillwise.operators.evaluation import Campaign
-from tillwise.sources.tables import read_table
+from\u0020tillwise.operators\u0020import\u0020calibration,\u0020evaluation
+from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
+from\u0020tillwise.sources.tables\u0020import\u0020read_table
 
-RUN = ("model_run",)
+RUN\u0020=\u0020("model_run",)
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.outcomes(read_table(spark, data_dir, "outcome_log"), "churned", "score")
+def\u0020_usable(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020evaluation.outcomes(read_table(spark,\u0020data_dir,\u0020"outcome_log"),\u0020"churned",\u0020"score")
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.confusion_counts(_usable(spark, data_dir), evaluation.predicted_class(), RUN)
+def\u0020_counts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020evaluation.confusion_counts(_usable(spark,\u0020data_dir),\u0020evaluation.predicted_class(),\u0020RUN)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's predictions, counted by actual and predicted class."""
-    return evaluation.confusion_matrix(_counts(spark, data_dir), RUN)
+def\u0020confusion_matrix(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020run's\u0020predictions,\u0020counted\u0020by\u0020actual\u0020and\u0020predicted\u0020class."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.confusion_matrix(_counts(spark,\u0020data_dir),\u0020RUN)
 
 
-def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's accuracy, precision, recall and F1."""
-    metrics = evaluation.with_metrics(_counts(spark, data_dir))
-    return metrics.select(*RUN, "n", "accuracy", "precision", "recall", "f1")
+def\u0020binary_metrics(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020run's\u0020accuracy,\u0020precision,\u0020recall\u0020and\u0020F1."""
+\u0020\u0020\u0020\u0020metrics\u0020=\u0020evaluation.with_metrics(_counts(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020metrics.select(*RUN,\u0020"n",\u0020"accuracy",\u0020"precision",\u0020"recall",\u0020"f1")
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's measures per class, with accuracy and macro and weighted averages."""
-    return evaluation.classification_report(_counts(spark, data_dir), RUN)
+def\u0020classification_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020run's\u0020measures\u0020per\u0020class,\u0020with\u0020accuracy\u0020and\u0020macro\u0020and\u0020weighted\u0020averages."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.classification_report(_counts(spark,\u0020data_dir),\u0020RUN)
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's exact ROC curve, without redundant points."""
-    return evaluation.roc_curve(_usable(spark, data_dir), RUN)
+def\u0020roc_curve(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020run's\u0020exact\u0020ROC\u0020curve,\u0020without\u0020redundant\u0020points."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.roc_curve(_usable(spark,\u0020data_dir),\u0020RUN)
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under each run's ROC curve."""
-    return evaluation.roc_auc(_usable(spark, data_dir), RUN)
+def\u0020roc_auc(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020exact\u0020area\u0020under\u0020each\u0020run's\u0020ROC\u0020curve."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.roc_auc(_usable(spark,\u0020data_dir),\u0020RUN)
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area under each run's ROC curve, estimated without sorting the scores."""
-    return evaluation.estimated_roc_auc(_usable(spark, data_dir), RUN)
+def\u0020approx_roc_auc(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020area\u0020under\u0020each\u0020run's\u0020ROC\u0020curve,\u0020estimated\u0020without\u0020sorting\u0020the\u0020scores."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.estimated_roc_auc(_usable(spark,\u0020data_dir),\u0020RUN)
 
 
-def contact_flags(spark: SparkSession, data_dir: str, campaign: Campaign = Campaign()) -> DataFrame:
-    """For every logged account, whether its score makes a contact worth the cost."""
-    log = read_table(spark, data_dir, "outcome_log")
-    return log.select("outcome_id", *RUN, campaign.contact().alias("contact"))
+def\u0020contact_flags(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020campaign:\u0020Campaign\u0020=\u0020Campaign())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""For\u0020every\u0020logged\u0020account,\u0020whether\u0020its\u0020score\u0020makes\u0020a\u0020contact\u0020worth\u0020the\u0020cost."""
+\u0020\u0020\u0020\u0020log\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"outcome_log")
+\u0020\u0020\u0020\u0020return\u0020log.select("outcome_id",\u0020*RUN,\u0020campaign.contact().alias("contact"))
 
 
-def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's confusion counts, precision, recall and F1 at the business threshold."""
-    return evaluation.threshold_metrics(_usable(spark, data_dir), Campaign(), RUN)
+def\u0020threshold_metrics(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020run's\u0020confusion\u0020counts,\u0020precision,\u0020recall\u0020and\u0020F1\u0020at\u0020the\u0020business\u0020threshold."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.threshold_metrics(_usable(spark,\u0020data_dir),\u0020Campaign(),\u0020RUN)
 
 
-def threshold_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a campaign would have earned at each threshold, and each run's best threshold."""
-    return evaluation.gain_curve(_usable(spark, data_dir), Campaign(), RUN)
+def\u0020threshold_gain_curve(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""What\u0020a\u0020campaign\u0020would\u0020have\u0020earned\u0020at\u0020each\u0020threshold,\u0020and\u0020each\u0020run's\u0020best\u0020threshold."""
+\u0020\u0020\u0020\u0020return\u0020evaluation.gain_curve(_usable(spark,\u0020data_dir),\u0020Campaign(),\u0020RUN)
 
 
-def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sigmoid that turns each run's raw scores into churn probabilities."""
-    return calibration.fit_sigmoids(_usable(spark, data_dir), RUN)
+def\u0020fit_sigmoid_calibration(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020sigmoid\u0020that\u0020turns\u0020each\u0020run's\u0020raw\u0020scores\u0020into\u0020churn\u0020probabilities."""
+\u0020\u0020\u0020\u0020return\u0020calibration.fit_sigmoids(_usable(spark,\u0020data_dir),\u0020RUN)
 
 
-def calibrated_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable row's calibrated probability, and whether that is worth a contact."""
-    scored = _usable(spark, data_dir)
-    calibrated = calibration.with_probability(scored, calibration.fit_sigmoids(scored, RUN), RUN)
-    contact = Campaign().contact("probability").alias("contact")
-    return calibrated.select("outcome_id", *RUN, "probability", contact)
+def\u0020calibrated_contact_list(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020usable\u0020row's\u0020calibrated\u0020probability,\u0020and\u0020whether\u0020that\u0020is\u0020worth\u0020a\u0020contact."""
+\u0020\u0020\u0020\u0020scored\u0020=\u0020_usable(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020calibrated\u0020=\u0020calibration.with_probability(scored,\u0020calibration.fit_sigmoids(scored,\u0020RUN),\u0020RUN)
+\u0020\u0020\u0020\u0020contact\u0020=\u0020Campaign().contact("probability").alias("contact")
+\u0020\u0020\u0020\u0020return\u0020calibrated.select("outcome_id",\u0020*RUN,\u0020"probability",\u0020contact)

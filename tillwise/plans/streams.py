@@ -1,56 +1,56 @@
-"""Queries that run a streaming job over all that has arrived in a table and return its report."""
+"""Queries\u0020that\u0020run\u0020a\u0020streaming\u0020job\u0020over\u0020all\u0020that\u0020has\u0020arrived\u0020in\u0020a\u0020table\u0020and\u0020return\u0020its\u0020report."""
 
-from collections.abc import Callable
-from functools import partial
+from\u0020collections.abc\u0020import\u0020Callable
+from\u0020functools\u0020import\u0020partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from tillwise.plans.churn import save_quick_model
-from tillwise.plans.ingest import RECORD_COLUMNS
-from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import read_stream
-from tillwise.streaming import churn, grades, orders, uploads
+from\u0020tillwise.plans.churn\u0020import\u0020save_quick_model
+from\u0020tillwise.plans.ingest\u0020import\u0020RECORD_COLUMNS
+from\u0020tillwise.sources.scratch\u0020import\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020read_stream
+from\u0020tillwise.streaming\u0020import\u0020churn,\u0020grades,\u0020orders,\u0020uploads
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]
-) -> str:
-    """Stream the table through a job until nothing is left, and return the job's output folder."""
-    output_dir = fresh_folder(spark, "stream")
-    start(read_stream(spark, data_dir, table), output_dir).awaitTermination()
-    return output_dir
+def\u0020_catch_up(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020table:\u0020str,\u0020start:\u0020Callable[...,\u0020StreamingQuery]
+)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Stream\u0020the\u0020table\u0020through\u0020a\u0020job\u0020until\u0020nothing\u0020is\u0020left,\u0020and\u0020return\u0020the\u0020job's\u0020output\u0020folder."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020fresh_folder(spark,\u0020"stream")
+\u0020\u0020\u0020\u0020start(read_stream(spark,\u0020data_dir,\u0020table),\u0020output_dir).awaitTermination()
+\u0020\u0020\u0020\u0020return\u0020output_dir
 
 
-def stream_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily revenue, orders and moving average."""
-    return orders.read_trend(spark, _catch_up(spark, data_dir, "order_lines", orders.start_trend))
+def\u0020stream_sales_trend(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020region's\u0020daily\u0020revenue,\u0020orders\u0020and\u0020moving\u0020average."""
+\u0020\u0020\u0020\u0020return\u0020orders.read_trend(spark,\u0020_catch_up(spark,\u0020data_dir,\u0020"order_lines",\u0020orders.start_trend))
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's last order, recency, frequency and monetary value."""
-    output_dir = _catch_up(spark, data_dir, "order_lines", orders.start_customers)
-    return orders.read_customers(spark, output_dir)
+def\u0020stream_customer_rfm(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020last\u0020order,\u0020recency,\u0020frequency\u0020and\u0020monetary\u0020value."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020_catch_up(spark,\u0020data_dir,\u0020"order_lines",\u0020orders.start_customers)
+\u0020\u0020\u0020\u0020return\u0020orders.read_customers(spark,\u0020output_dir)
 
 
-def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's revenue, quantity and rank."""
-    output_dir = _catch_up(spark, data_dir, "order_lines", orders.start_products)
-    return orders.read_products(spark, output_dir)
+def\u0020stream_product_totals(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020product's\u0020revenue,\u0020quantity\u0020and\u0020rank."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020_catch_up(spark,\u0020data_dir,\u0020"order_lines",\u0020orders.start_products)
+\u0020\u0020\u0020\u0020return\u0020orders.read_products(spark,\u0020output_dir)
 
 
-def stream_upload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the newest valid upload."""
-    output_dir = _catch_up(spark, data_dir, "order_uploads", uploads.start)
-    return uploads.read_dataset(spark, output_dir).select(*RECORD_COLUMNS)
+def\u0020stream_upload_replace(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020records\u0020of\u0020the\u0020newest\u0020valid\u0020upload."""
+\u0020\u0020\u0020\u0020output_dir\u0020=\u0020_catch_up(spark,\u0020data_dir,\u0020"order_uploads",\u0020uploads.start)
+\u0020\u0020\u0020\u0020return\u0020uploads.read_dataset(spark,\u0020output_dir).select(*RECORD_COLUMNS)
 
 
-def stream_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of entries per grade and kind of error."""
-    return grades.read_counts(spark, _catch_up(spark, data_dir, "mark_entries", grades.start))
+def\u0020stream_grade_counts(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020number\u0020and\u0020share\u0020of\u0020entries\u0020per\u0020grade\u0020and\u0020kind\u0020of\u0020error."""
+\u0020\u0020\u0020\u0020return\u0020grades.read_counts(spark,\u0020_catch_up(spark,\u0020data_dir,\u0020"mark_entries",\u0020grades.start))
 
 
-def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's latest churn probability under a model that is trained and saved first."""
-    start = partial(churn.start, model_dir=save_quick_model(spark, data_dir))
-    return churn.read(spark, _catch_up(spark, data_dir, "subscriber_intake", start))
+def\u0020stream_churn_scores(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020customer's\u0020latest\u0020churn\u0020probability\u0020under\u0020a\u0020model\u0020that\u0020is\u0020trained\u0020and\u0020saved\u0020first."""
+\u0020\u0020\u0020\u0020start\u0020=\u0020partial(churn.start,\u0020model_dir=save_quick_model(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020return\u0020churn.read(spark,\u0020_catch_up(spark,\u0020data_dir,\u0020"subscriber_intake",\u0020start))

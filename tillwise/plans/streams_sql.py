@@ -1,37 +1,37 @@
-"""The final results of the queries in ``streams``, stated independently in DuckDB SQL."""
+"""The\u0020final\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``streams``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
 
-from tillwise.plans.ingest_sql import NEWEST_VALID_UPLOAD
-from tillwise.plans.shared_sql import LINES, REVENUE, SEVEN_ROWS, whole_days
-from tillwise.plans.students_sql import GRADE_MARKS
+from\u0020tillwise.plans.ingest_sql\u0020import\u0020NEWEST_VALID_UPLOAD
+from\u0020tillwise.plans.shared_sql\u0020import\u0020LINES,\u0020REVENUE,\u0020SEVEN_ROWS,\u0020whole_days
+from\u0020tillwise.plans.students_sql\u0020import\u0020GRADE_MARKS
 
-STREAM_SALES_TREND = f"""
-WITH {LINES}
-SELECT region, order_day, {REVENUE} AS revenue, count(DISTINCT order_id) AS orders,
-       avg({REVENUE}) OVER (PARTITION BY region ORDER BY order_day {SEVEN_ROWS}) AS ma7
-FROM dated WHERE region IS NOT NULL GROUP BY region, order_day
+STREAM_SALES_TREND\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020region,\u0020order_day,\u0020{REVENUE}\u0020AS\u0020revenue,\u0020count(DISTINCT\u0020order_id)\u0020AS\u0020orders,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({REVENUE})\u0020OVER\u0020(PARTITION\u0020BY\u0020region\u0020ORDER\u0020BY\u0020order_day\u0020{SEVEN_ROWS})\u0020AS\u0020ma7
+FROM\u0020dated\u0020WHERE\u0020region\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020region,\u0020order_day
 """
 
-STREAM_CUSTOMER_RFM = f"""
-WITH {LINES}
-SELECT customer_id, max(order_date) AS last_order,
-       {whole_days("last_order", "(SELECT max(order_date) FROM lines)")} + 1 AS recency,
-       count(DISTINCT order_id) AS frequency, {REVENUE} AS monetary
-FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+STREAM_CUSTOMER_RFM\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020customer_id,\u0020max(order_date)\u0020AS\u0020last_order,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020{whole_days("last_order",\u0020"(SELECT\u0020max(order_date)\u0020FROM\u0020lines)")}\u0020+\u00201\u0020AS\u0020recency,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(DISTINCT\u0020order_id)\u0020AS\u0020frequency,\u0020{REVENUE}\u0020AS\u0020monetary
+FROM\u0020lines\u0020WHERE\u0020customer_id\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020customer_id
 """
 
-STREAM_PRODUCT_TOTALS = f"""
-WITH {LINES}
-SELECT product_id, product_name, {REVENUE} AS revenue,
-       coalesce(sum(quantity), 0)::BIGINT AS quantity,
-       row_number() OVER (ORDER BY {REVENUE} DESC, product_id, product_name) AS place
-FROM lines WHERE product_id IS NOT NULL AND product_name IS NOT NULL
-GROUP BY product_id, product_name
+STREAM_PRODUCT_TOTALS\u0020=\u0020f"""
+WITH\u0020{LINES}
+SELECT\u0020product_id,\u0020product_name,\u0020{REVENUE}\u0020AS\u0020revenue,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020coalesce(sum(quantity),\u00200)::BIGINT\u0020AS\u0020quantity,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020row_number()\u0020OVER\u0020(ORDER\u0020BY\u0020{REVENUE}\u0020DESC,\u0020product_id,\u0020product_name)\u0020AS\u0020place
+FROM\u0020lines\u0020WHERE\u0020product_id\u0020IS\u0020NOT\u0020NULL\u0020AND\u0020product_name\u0020IS\u0020NOT\u0020NULL
+GROUP\u0020BY\u0020product_id,\u0020product_name
 """
 
-STREAM_UPLOAD_REPLACE = NEWEST_VALID_UPLOAD
+STREAM_UPLOAD_REPLACE\u0020=\u0020NEWEST_VALID_UPLOAD
 
-STREAM_GRADE_COUNTS = f"""
-SELECT coalesce(grade, status) AS outcome, count(*) AS entries,
-       count(*) / sum(count(*)) OVER () AS share
-FROM ({GRADE_MARKS}) GROUP BY outcome
+STREAM_GRADE_COUNTS\u0020=\u0020f"""
+SELECT\u0020coalesce(grade,\u0020status)\u0020AS\u0020outcome,\u0020count(*)\u0020AS\u0020entries,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(*)\u0020/\u0020sum(count(*))\u0020OVER\u0020()\u0020AS\u0020share
+FROM\u0020({GRADE_MARKS})\u0020GROUP\u0020BY\u0020outcome
 """

@@ -1,46 +1,46 @@
-"""Queries about ``students`` and their ``mark_entries``."""
+"""Queries\u0020about\u0020``students``\u0020and\u0020their\u0020``mark_entries``."""
 
-from itertools import combinations
+from\u0020itertools\u0020import\u0020combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from tillwise.jobs import grade_report, student_report
-from tillwise.operators import grading, inference, sampling
-from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import read_table
+from\u0020tillwise.jobs\u0020import\u0020grade_report,\u0020student_report
+from\u0020tillwise.operators\u0020import\u0020grading,\u0020inference,\u0020sampling
+from\u0020tillwise.sources.scratch\u0020import\u0020fresh_folder
+from\u0020tillwise.sources.tables\u0020import\u0020read_table
 
-SCATTER_POINTS = 1_000
+SCATTER_POINTS\u0020=\u00201_000
 
 
-def _students(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "students")
+def\u0020_students(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"students")
 
 
-def grade_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every typed mark and give the valid ones their grade and message."""
-    entries = read_table(spark, data_dir, "mark_entries")
-    return grade_report.run(entries, fresh_folder(spark, "grades")).read("grades")
+def\u0020grade_marks(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Validate\u0020every\u0020typed\u0020mark\u0020and\u0020give\u0020the\u0020valid\u0020ones\u0020their\u0020grade\u0020and\u0020message."""
+\u0020\u0020\u0020\u0020entries\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"mark_entries")
+\u0020\u0020\u0020\u0020return\u0020grade_report.run(entries,\u0020fresh_folder(spark,\u0020"grades")).read("grades")
 
 
-def grade_study_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the grades are distributed, and how long the students behind each grade study."""
-    entries = grading.distinct_entries(read_table(spark, data_dir, "mark_entries"))
-    return grading.study_profile(grading.graded(entries), _students(spark, data_dir))
+def\u0020grade_study_profile(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020the\u0020grades\u0020are\u0020distributed,\u0020and\u0020how\u0020long\u0020the\u0020students\u0020behind\u0020each\u0020grade\u0020study."""
+\u0020\u0020\u0020\u0020entries\u0020=\u0020grading.distinct_entries(read_table(spark,\u0020data_dir,\u0020"mark_entries"))
+\u0020\u0020\u0020\u0020return\u0020grading.study_profile(grading.graded(entries),\u0020_students(spark,\u0020data_dir))
 
 
-def student_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the student report and return its summary statistics."""
-    version = student_report.run(_students(spark, data_dir), fresh_folder(spark, "students"))
-    return version.read("summary")
+def\u0020student_performance_report(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Write\u0020the\u0020student\u0020report\u0020and\u0020return\u0020its\u0020summary\u0020statistics."""
+\u0020\u0020\u0020\u0020version\u0020=\u0020student_report.run(_students(spark,\u0020data_dir),\u0020fresh_folder(spark,\u0020"students"))
+\u0020\u0020\u0020\u0020return\u0020version.read("summary")
 
 
-def student_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How study hours and the two subjects' scores move together."""
-    pairs = list(combinations(["study_hours", *student_report.SUBJECTS], 2))
-    return inference.fit_pairs(_students(spark, data_dir), pairs)
+def\u0020student_correlations(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""How\u0020study\u0020hours\u0020and\u0020the\u0020two\u0020subjects'\u0020scores\u0020move\u0020together."""
+\u0020\u0020\u0020\u0020pairs\u0020=\u0020list(combinations(["study_hours",\u0020*student_report.SUBJECTS],\u00202))
+\u0020\u0020\u0020\u0020return\u0020inference.fit_pairs(_students(spark,\u0020data_dir),\u0020pairs)
 
 
-def sample_study_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A uniform sample of students, small enough to plot math score against study hours."""
-    points = student_report.study_points(_students(spark, data_dir)).dropna()
-    return sampling.uniform_sample(points, "student_id", SCATTER_POINTS)
+def\u0020sample_study_scatter(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020uniform\u0020sample\u0020of\u0020students,\u0020small\u0020enough\u0020to\u0020plot\u0020math\u0020score\u0020against\u0020study\u0020hours."""
+\u0020\u0020\u0020\u0020points\u0020=\u0020student_report.study_points(_students(spark,\u0020data_dir)).dropna()
+\u0020\u0020\u0020\u0020return\u0020sampling.uniform_sample(points,\u0020"student_id",\u0020SCATTER_POINTS)

@@ -1,94 +1,94 @@
-"""Queries that profile ``subscribers`` and prepare them for churn modelling."""
+"""Queries\u0020that\u0020profile\u0020``subscribers``\u0020and\u0020prepare\u0020them\u0020for\u0020churn\u0020modelling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-from tillwise.ml.preparation import Preparation
-from tillwise.operators import features, profiling, sampling, summary
-from tillwise.sources.tables import read_as_stored, read_table
+from\u0020tillwise.ml.preparation\u0020import\u0020Preparation
+from\u0020tillwise.operators\u0020import\u0020features,\u0020profiling,\u0020sampling,\u0020summary
+from\u0020tillwise.sources.tables\u0020import\u0020read_as_stored,\u0020read_table
 
-KEY = "customer_id"
+KEY\u0020=\u0020"customer_id"
 
 
-def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "subscribers")
+def\u0020_subscribers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020read_table(spark,\u0020data_dir,\u0020"subscribers")
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.labelled(_subscribers(spark, data_dir)).select(KEY, "label")
+def\u0020_labels(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020return\u0020features.labelled(_subscribers(spark,\u0020data_dir)).select(KEY,\u0020"label")
 
 
-def subscriber_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's role (identifier, target, numeric or categorical) and its gaps."""
-    return features.column_roles(read_as_stored(spark, data_dir, "subscribers"))
+def\u0020subscriber_column_roles(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020column's\u0020role\u0020(identifier,\u0020target,\u0020numeric\u0020or\u0020categorical)\u0020and\u0020its\u0020gaps."""
+\u0020\u0020\u0020\u0020return\u0020features.column_roles(read_as_stored(spark,\u0020data_dir,\u0020"subscribers"))
 
 
-def subscriber_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of churn and of every text attribute."""
-    subscribers = _subscribers(spark, data_dir).drop(KEY)
-    return profiling.value_shares(subscribers, profiling.categorical_columns(subscribers))
+def\u0020subscriber_value_shares(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020distribution\u0020of\u0020churn\u0020and\u0020of\u0020every\u0020text\u0020attribute."""
+\u0020\u0020\u0020\u0020subscribers\u0020=\u0020_subscribers(spark,\u0020data_dir).drop(KEY)
+\u0020\u0020\u0020\u0020return\u0020profiling.value_shares(subscribers,\u0020profiling.categorical_columns(subscribers))
 
 
-def impute_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber's label and attributes, with gaps filled by the median or by Missing."""
-    subscribers = _subscribers(spark, data_dir)
-    inputs = features.predictors(subscribers)
-    medians = summary.medians(inputs, profiling.numeric_columns(inputs))
-    filled = features.impute(subscribers, medians, profiling.categorical_columns(inputs))
-    return filled.select(KEY, features.encode_label(), *inputs.columns)
+def\u0020impute_subscribers(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020subscriber's\u0020label\u0020and\u0020attributes,\u0020with\u0020gaps\u0020filled\u0020by\u0020the\u0020median\u0020or\u0020by\u0020Missing."""
+\u0020\u0020\u0020\u0020subscribers\u0020=\u0020_subscribers(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020inputs\u0020=\u0020features.predictors(subscribers)
+\u0020\u0020\u0020\u0020medians\u0020=\u0020summary.medians(inputs,\u0020profiling.numeric_columns(inputs))
+\u0020\u0020\u0020\u0020filled\u0020=\u0020features.impute(subscribers,\u0020medians,\u0020profiling.categorical_columns(inputs))
+\u0020\u0020\u0020\u0020return\u0020filled.select(KEY,\u0020features.encode_label(),\u0020*inputs.columns)
 
 
-def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber's charge per month of tenure and internet flag."""
-    subscribers = _subscribers(spark, data_dir)
-    medians = summary.medians(subscribers, ["monthly_charges", "tenure_months"])
-    derived = features.with_derived_features(features.impute(subscribers, medians))
-    return derived.select(KEY, "charge_per_month_of_tenure", "has_internet")
+def\u0020engineer_features(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020subscriber's\u0020charge\u0020per\u0020month\u0020of\u0020tenure\u0020and\u0020internet\u0020flag."""
+\u0020\u0020\u0020\u0020subscribers\u0020=\u0020_subscribers(spark,\u0020data_dir)
+\u0020\u0020\u0020\u0020medians\u0020=\u0020summary.medians(subscribers,\u0020["monthly_charges",\u0020"tenure_months"])
+\u0020\u0020\u0020\u0020derived\u0020=\u0020features.with_derived_features(features.impute(subscribers,\u0020medians))
+\u0020\u0020\u0020\u0020return\u0020derived.select(KEY,\u0020"charge_per_month_of_tenure",\u0020"has_internet")
 
 
-def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name of every position of the feature vector."""
-    return features.feature_table(features.predictors(_subscribers(spark, data_dir)))
+def\u0020feature_names(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020name\u0020of\u0020every\u0020position\u0020of\u0020the\u0020feature\u0020vector."""
+\u0020\u0020\u0020\u0020return\u0020features.feature_table(features.predictors(_subscribers(spark,\u0020data_dir)))
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new accounts' text attributes, encoded by the categories of the known subscribers."""
-    known = features.predictors(_subscribers(spark, data_dir))
-    intake = read_table(spark, data_dir, "subscriber_intake")
-    return features.one_hot(intake, "intake_id", known, profiling.categorical_columns(known))
+def\u0020one_hot_encode(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020new\u0020accounts'\u0020text\u0020attributes,\u0020encoded\u0020by\u0020the\u0020categories\u0020of\u0020the\u0020known\u0020subscribers."""
+\u0020\u0020\u0020\u0020known\u0020=\u0020features.predictors(_subscribers(spark,\u0020data_dir))
+\u0020\u0020\u0020\u0020intake\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"subscriber_intake")
+\u0020\u0020\u0020\u0020return\u0020features.one_hot(intake,\u0020"intake_id",\u0020known,\u0020profiling.categorical_columns(known))
 
 
-def assemble_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new accounts' feature vectors, prepared and scaled as learned on the known ones."""
-    preparation = Preparation.fit(features.predictors(_subscribers(spark, data_dir)))
-    return preparation.feature_values(read_table(spark, data_dir, "subscriber_intake"), "intake_id")
+def\u0020assemble_scaled_features(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020new\u0020accounts'\u0020feature\u0020vectors,\u0020prepared\u0020and\u0020scaled\u0020as\u0020learned\u0020on\u0020the\u0020known\u0020ones."""
+\u0020\u0020\u0020\u0020preparation\u0020=\u0020Preparation.fit(features.predictors(_subscribers(spark,\u0020data_dir)))
+\u0020\u0020\u0020\u0020return\u0020preparation.feature_values(read_table(spark,\u0020data_dir,\u0020"subscriber_intake"),\u0020"intake_id")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled subscribers, split 80/20 at random in exact class proportions."""
-    return sampling.with_split(_labels(spark, data_dir), "label", KEY)
+def\u0020stratified_split(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020labelled\u0020subscribers,\u0020split\u002080/20\u0020at\u0020random\u0020in\u0020exact\u0020class\u0020proportions."""
+\u0020\u0020\u0020\u0020return\u0020sampling.with_split(_labels(spark,\u0020data_dir),\u0020"label",\u0020KEY)
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled subscribers in three random folds with the same class mix."""
-    return sampling.with_fold(_labels(spark, data_dir), "label", KEY)
+def\u0020stratified_folds(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020labelled\u0020subscribers\u0020in\u0020three\u0020random\u0020folds\u0020with\u0020the\u0020same\u0020class\u0020mix."""
+\u0020\u0020\u0020\u0020return\u0020sampling.with_fold(_labels(spark,\u0020data_dir),\u0020"label",\u0020KEY)
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights under which churners and stayers count equally in training."""
-    return sampling.with_class_weight(_labels(spark, data_dir), "label")
+def\u0020class_weights(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Weights\u0020under\u0020which\u0020churners\u0020and\u0020stayers\u0020count\u0020equally\u0020in\u0020training."""
+\u0020\u0020\u0020\u0020return\u0020sampling.with_class_weight(_labels(spark,\u0020data_dir),\u0020"label")
 
 
-def blank_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The charges with a random 1% blanked, to test how later steps cope with gaps."""
-    charges = ["monthly_charges", "total_charges"]
-    return sampling.blank_values(_subscribers(spark, data_dir).select(KEY, *charges), charges, KEY)
+def\u0020blank_charges(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020charges\u0020with\u0020a\u0020random\u00201%\u0020blanked,\u0020to\u0020test\u0020how\u0020later\u0020steps\u0020cope\u0020with\u0020gaps."""
+\u0020\u0020\u0020\u0020charges\u0020=\u0020["monthly_charges",\u0020"total_charges"]
+\u0020\u0020\u0020\u0020return\u0020sampling.blank_values(_subscribers(spark,\u0020data_dir).select(KEY,\u0020*charges),\u0020charges,\u0020KEY)
 
 
-def billed_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber's monthly charge within the tariff range, and the amount billed so far."""
-    return features.with_billing(_subscribers(spark, data_dir)).select(KEY, "charge", "billed")
+def\u0020billed_to_date(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020subscriber's\u0020monthly\u0020charge\u0020within\u0020the\u0020tariff\u0020range,\u0020and\u0020the\u0020amount\u0020billed\u0020so\u0020far."""
+\u0020\u0020\u0020\u0020return\u0020features.with_billing(_subscribers(spark,\u0020data_dir)).select(KEY,\u0020"charge",\u0020"billed")
 
 
-def rule_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscriber's churn risk by a fixed logistic formula."""
-    return _subscribers(spark, data_dir).select(KEY, features.rule_risk().alias("risk"))
+def\u0020rule_churn_score(spark:\u0020SparkSession,\u0020data_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020subscriber's\u0020churn\u0020risk\u0020by\u0020a\u0020fixed\u0020logistic\u0020formula."""
+\u0020\u0020\u0020\u0020return\u0020_subscribers(spark,\u0020data_dir).select(KEY,\u0020features.rule_risk().alias("risk"))

@@ -1,48 +1,48 @@
-"""Creating a Spark session, and small conveniences on top of one."""
-
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-T = TypeVar("T")
-
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Split a hot join key even when that costs the next step an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operator slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+"""Creating\u0020a\u0020Spark\u0020session,\u0020and\u0020small\u0020conveniences\u0020on\u0020top\u0020of\u0020one."""
+
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Iterable,\u0020Mapping,\u0020Sequence
+from\u0020concurrent.futures\u0020import\u0020ThreadPoolExecutor
+from\u0020typing\u0020import\u0020TypeVar
+
+import\u0020pyarrow\u0020as\u0020pa
+from\u0020pyspark\u0020import\u0020inheritable_thread_target
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.pandas.types\u0020import\u0020to_arrow_schema
+from\u0020pyspark.sql.types\u0020import\u0020StructType
+
+T\u0020=\u0020TypeVar("T")
+
+SETTINGS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"spark.ui.enabled":\u0020"false",
+\u0020\u0020\u0020\u0020"spark.sql.session.timeZone":\u0020"UTC",
+\u0020\u0020\u0020\u0020"spark.serializer":\u0020"org.apache.spark.serializer.KryoSerializer",
+\u0020\u0020\u0020\u0020"spark.cleaner.referenceTracking.cleanCheckpoints":\u0020"true",
+\u0020\u0020\u0020\u0020#\u0020Split\u0020a\u0020hot\u0020join\u0020key\u0020even\u0020when\u0020that\u0020costs\u0020the\u0020next\u0020step\u0020an\u0020extra\u0020shuffle.
+\u0020\u0020\u0020\u0020"spark.sql.adaptive.forceOptimizeSkewedJoin":\u0020"true",
+\u0020\u0020\u0020\u0020#\u0020Recording\u0020the\u0020Python\u0020call\u0020site\u0020of\u0020every\u0020column\u0020operator\u0020slows\u0020down\u0020building\u0020wide\u0020plans.
+\u0020\u0020\u0020\u0020"spark.python.sql.dataFrameDebugging.enabled":\u0020"false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def\u0020build_session(
+\u0020\u0020\u0020\u0020master:\u0020str\u0020|\u0020None\u0020=\u0020None,\u0020settings:\u0020Mapping[str,\u0020str]\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020SparkSession:
+\u0020\u0020\u0020\u0020"""A\u0020session\u0020with\u0020the\u0020recommended\u0020settings.\u0020The\u0020library\u0020also\u0020works\u0020in\u0020any\u0020other\u0020session."""
+\u0020\u0020\u0020\u0020builder\u0020=\u0020SparkSession.builder.appName("tillwise").config(map={**SETTINGS,\u0020**(settings\u0020or\u0020{})})
+\u0020\u0020\u0020\u0020return\u0020(builder.master(master)\u0020if\u0020master\u0020else\u0020builder).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8
-) -> list[T]:
-    """Run Spark actions that do not depend on each other and return their results in order."""
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+def\u0020concurrently(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020actions:\u0020Iterable[Callable[[],\u0020T]],\u0020workers:\u0020int\u0020=\u00208
+)\u0020->\u0020list[T]:
+\u0020\u0020\u0020\u0020"""Run\u0020Spark\u0020actions\u0020that\u0020do\u0020not\u0020depend\u0020on\u0020each\u0020other\u0020and\u0020return\u0020their\u0020results\u0020in\u0020order."""
+\u0020\u0020\u0020\u0020with\u0020ThreadPoolExecutor(workers)\u0020as\u0020pool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020futures\u0020=\u0020[pool.submit(inheritable_thread_target(spark)(action))\u0020for\u0020action\u0020in\u0020actions]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[future.result()\u0020for\u0020future\u0020in\u0020futures]
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows as a DataFrame. Sent as Arrow, they can be read without a Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def\u0020small_table(spark:\u0020SparkSession,\u0020rows:\u0020Sequence[Sequence],\u0020schema:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""A\u0020few\u0020rows\u0020as\u0020a\u0020DataFrame.\u0020Sent\u0020as\u0020Arrow,\u0020they\u0020can\u0020be\u0020read\u0020without\u0020a\u0020Python\u0020worker."""
+\u0020\u0020\u0020\u0020struct\u0020=\u0020StructType.fromDDL(schema)
+\u0020\u0020\u0020\u0020records\u0020=\u0020[dict(zip(struct.names,\u0020row))\u0020for\u0020row\u0020in\u0020rows]
+\u0020\u0020\u0020\u0020return\u0020spark.createDataFrame(pa.Table.from_pylist(records,\u0020to_arrow_schema(struct)),\u0020struct)

@@ -1 +1 @@
-"""Reading tables and CSV, and storing results."""
+"""Reading\u0020tables\u0020and\u0020CSV,\u0020and\u0020storing\u0020results."""

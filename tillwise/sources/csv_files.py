@@ -1,113 +1,113 @@
-"""CSV files and folders on storage, read and written through Spark's CSV source."""
-
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tillwise.functions import parsing
-from tillwise.functions.columns import MissingColumnsError, as_column, require_columns
-from tillwise.functions.money import line_revenue
-from tillwise.functions.numbers import nan_to_null
-from tillwise.sources import files
-from tillwise.sources.tables import ORDER_COLUMNS
-
-logger = logging.getLogger(__name__)
-
-_PARSERS: Mapping[str, Callable[[Column], Column]] = {
-    "integer": parsing.parse_integer,
-    "float": parsing.parse_decimal,
-    "boolean": lambda text: text.try_cast("boolean"),
-    "timestamp": partial(parsing.parse_timestamp, precise=True),
+"""CSV\u0020files\u0020and\u0020folders\u0020on\u0020storage,\u0020read\u0020and\u0020written\u0020through\u0020Spark's\u0020CSV\u0020source."""
+
+import\u0020logging
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Mapping,\u0020Sequence
+from\u0020functools\u0020import\u0020partial
+from\u0020typing\u0020import\u0020NamedTuple
+
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql\u0020import\u0020types\u0020as\u0020T
+
+from\u0020tillwise.functions\u0020import\u0020parsing
+from\u0020tillwise.functions.columns\u0020import\u0020MissingColumnsError,\u0020as_column,\u0020require_columns
+from\u0020tillwise.functions.money\u0020import\u0020line_revenue
+from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from\u0020tillwise.sources\u0020import\u0020files
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
+
+logger\u0020=\u0020logging.getLogger(__name__)
+
+_PARSERS:\u0020Mapping[str,\u0020Callable[[Column],\u0020Column]]\u0020=\u0020{
+\u0020\u0020\u0020\u0020"integer":\u0020parsing.parse_integer,
+\u0020\u0020\u0020\u0020"float":\u0020parsing.parse_decimal,
+\u0020\u0020\u0020\u0020"boolean":\u0020lambda\u0020text:\u0020text.try_cast("boolean"),
+\u0020\u0020\u0020\u0020"timestamp":\u0020partial(parsing.parse_timestamp,\u0020precise=True),
 }
-_ORDER_TYPES = {"order_date": "timestamp", "quantity": "integer", "unit_price": "float"}
+_ORDER_TYPES\u0020=\u0020{"order_date":\u0020"timestamp",\u0020"quantity":\u0020"integer",\u0020"unit_price":\u0020"float"}
 
 
-class Loaded(NamedTuple):
-    """An order dataset, where it came from (file or fallback) and why the file was not used."""
+class\u0020Loaded(NamedTuple):
+\u0020\u0020\u0020\u0020"""An\u0020order\u0020dataset,\u0020where\u0020it\u0020came\u0020from\u0020(file\u0020or\u0020fallback)\u0020and\u0020why\u0020the\u0020file\u0020was\u0020not\u0020used."""
 
-    lines: DataFrame
-    source: str
-    reason: str | None = None
+\u0020\u0020\u0020\u0020lines:\u0020DataFrame
+\u0020\u0020\u0020\u0020source:\u0020str
+\u0020\u0020\u0020\u0020reason:\u0020str\u0020|\u0020None\u0020=\u0020None
 
 
-def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text under its header name, with missing values as null."""
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=True)
-    table = reader.csv(path)
-    return table.select(*(parsing.null_if_missing(name).alias(name) for name in table.columns))
+def\u0020read_text_fields(spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020field\u0020as\u0020text\u0020under\u0020its\u0020header\u0020name,\u0020with\u0020missing\u0020values\u0020as\u0020null."""
+\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.read.options(header=True,\u0020enforceSchema=False,\u0020escape='"',\u0020multiLine=True)
+\u0020\u0020\u0020\u0020table\u0020=\u0020reader.csv(path)
+\u0020\u0020\u0020\u0020return\u0020table.select(*(parsing.null_if_missing(name).alias(name)\u0020for\u0020name\u0020in\u0020table.columns))
 
 
-def scan_csv(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
-    """Read any CSV with a header, inferring each column's type from all of its fields."""
-    table = require_columns(read_text_fields(spark, path), date_columns)
-    inferred = table.agg(*(parsing.inferred_type(as_column(n)) for n in table.columns)).first()
-    types = dict(zip(table.columns, inferred)) | dict.fromkeys(date_columns, "timestamp")
-    return _convert(table, {name: kind for name, kind in types.items() if kind in _PARSERS})
+def\u0020scan_csv(spark:\u0020SparkSession,\u0020path:\u0020str,\u0020date_columns:\u0020Sequence[str]\u0020=\u0020())\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020any\u0020CSV\u0020with\u0020a\u0020header,\u0020inferring\u0020each\u0020column's\u0020type\u0020from\u0020all\u0020of\u0020its\u0020fields."""
+\u0020\u0020\u0020\u0020table\u0020=\u0020require_columns(read_text_fields(spark,\u0020path),\u0020date_columns)
+\u0020\u0020\u0020\u0020inferred\u0020=\u0020table.agg(*(parsing.inferred_type(as_column(n))\u0020for\u0020n\u0020in\u0020table.columns)).first()
+\u0020\u0020\u0020\u0020types\u0020=\u0020dict(zip(table.columns,\u0020inferred))\u0020|\u0020dict.fromkeys(date_columns,\u0020"timestamp")
+\u0020\u0020\u0020\u0020return\u0020_convert(table,\u0020{name:\u0020kind\u0020for\u0020name,\u0020kind\u0020in\u0020types.items()\u0020if\u0020kind\u0020in\u0020_PARSERS})
 
 
-def load_orders(
-    spark: SparkSession, path: str, extra_types: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read an order export by header name and recompute its ``revenue``.
+def\u0020load_orders(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020path:\u0020str,\u0020extra_types:\u0020Mapping[str,\u0020str]\u0020|\u0020None\u0020=\u0020None
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020an\u0020order\u0020export\u0020by\u0020header\u0020name\u0020and\u0020recompute\u0020its\u0020``revenue``.
 
-    A lacking order column is refused at once, and an unreadable date or number fails the action
-    that meets it. Other columns are kept, as text unless ``extra_types`` calls them integer, float,
-    boolean or timestamp.
-    """
-    table = require_columns(read_text_fields(spark, path), ORDER_COLUMNS)
-    typed = _convert(table, {**(extra_types or {}), **_ORDER_TYPES})
-    return typed.withColumn("revenue", line_revenue())
+\u0020\u0020\u0020\u0020A\u0020lacking\u0020order\u0020column\u0020is\u0020refused\u0020at\u0020once,\u0020and\u0020an\u0020unreadable\u0020date\u0020or\u0020number\u0020fails\u0020the\u0020action
+\u0020\u0020\u0020\u0020that\u0020meets\u0020it.\u0020Other\u0020columns\u0020are\u0020kept,\u0020as\u0020text\u0020unless\u0020``extra_types``\u0020calls\u0020them\u0020integer,\u0020float,
+\u0020\u0020\u0020\u0020boolean\u0020or\u0020timestamp.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020table\u0020=\u0020require_columns(read_text_fields(spark,\u0020path),\u0020ORDER_COLUMNS)
+\u0020\u0020\u0020\u0020typed\u0020=\u0020_convert(table,\u0020{**(extra_types\u0020or\u0020{}),\u0020**_ORDER_TYPES})
+\u0020\u0020\u0020\u0020return\u0020typed.withColumn("revenue",\u0020line_revenue())
 
 
-def load_or_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> Loaded:
-    """``load_orders`` if the export exists and all of it is valid; otherwise the fallback lines."""
-    reason = _why_unusable(spark, path)
-    if reason is None:
-        return Loaded(load_orders(spark, path), "file")
-    logger.warning("using the fallback dataset instead of %s: %s", path, reason)
-    return Loaded(fallback.withColumn("revenue", line_revenue()), "fallback", reason)
+def\u0020load_or_fallback(spark:\u0020SparkSession,\u0020path:\u0020str,\u0020fallback:\u0020DataFrame)\u0020->\u0020Loaded:
+\u0020\u0020\u0020\u0020"""``load_orders``\u0020if\u0020the\u0020export\u0020exists\u0020and\u0020all\u0020of\u0020it\u0020is\u0020valid;\u0020otherwise\u0020the\u0020fallback\u0020lines."""
+\u0020\u0020\u0020\u0020reason\u0020=\u0020_why_unusable(spark,\u0020path)
+\u0020\u0020\u0020\u0020if\u0020reason\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020Loaded(load_orders(spark,\u0020path),\u0020"file")
+\u0020\u0020\u0020\u0020logger.warning("using\u0020the\u0020fallback\u0020dataset\u0020instead\u0020of\u0020%s:\u0020%s",\u0020path,\u0020reason)
+\u0020\u0020\u0020\u0020return\u0020Loaded(fallback.withColumn("revenue",\u0020line_revenue()),\u0020"fallback",\u0020reason)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that this module reads back unchanged, with gaps as NA."""
-    floating = [f.name for f in df.schema if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
-    df.withColumns({name: nan_to_null(name) for name in floating}).write.options(
-        header=True,
-        escape='"',
-        nullValue="NA",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    ).csv(path)
+def\u0020export_csv(df:\u0020DataFrame,\u0020path:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Write\u0020a\u0020new\u0020folder\u0020of\u0020CSV\u0020files\u0020that\u0020this\u0020module\u0020reads\u0020back\u0020unchanged,\u0020with\u0020gaps\u0020as\u0020NA."""
+\u0020\u0020\u0020\u0020floating\u0020=\u0020[f.name\u0020for\u0020f\u0020in\u0020df.schema\u0020if\u0020isinstance(f.dataType,\u0020(T.FloatType,\u0020T.DoubleType))]
+\u0020\u0020\u0020\u0020df.withColumns({name:\u0020nan_to_null(name)\u0020for\u0020name\u0020in\u0020floating}).write.options(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020header=True,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020escape='"',
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020nullValue="NA",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ignoreLeadingWhiteSpace=False,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ignoreTrailingWhiteSpace=False,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020timestampNTZFormat="yyyy-MM-dd\u0020HH:mm:ss.SSSSSS",
+\u0020\u0020\u0020\u0020).csv(path)
 
 
-def _why_unusable(spark: SparkSession, path: str) -> str | None:
-    if not files.glob(spark, path):
-        return "the file does not exist"
-    try:
-        table = require_columns(read_text_fields(spark, path), ORDER_COLUMNS)
-    except MissingColumnsError as error:
-        return str(error)
-    complaints = (F.when(_unreadable(n, kind), _complaint(n)) for n, kind in _ORDER_TYPES.items())
-    return table.agg(F.min(F.coalesce(*complaints))).first()[0]
+def\u0020_why_unusable(spark:\u0020SparkSession,\u0020path:\u0020str)\u0020->\u0020str\u0020|\u0020None:
+\u0020\u0020\u0020\u0020if\u0020not\u0020files.glob(spark,\u0020path):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"the\u0020file\u0020does\u0020not\u0020exist"
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table\u0020=\u0020require_columns(read_text_fields(spark,\u0020path),\u0020ORDER_COLUMNS)
+\u0020\u0020\u0020\u0020except\u0020MissingColumnsError\u0020as\u0020error:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020str(error)
+\u0020\u0020\u0020\u0020complaints\u0020=\u0020(F.when(_unreadable(n,\u0020kind),\u0020_complaint(n))\u0020for\u0020n,\u0020kind\u0020in\u0020_ORDER_TYPES.items())
+\u0020\u0020\u0020\u0020return\u0020table.agg(F.min(F.coalesce(*complaints))).first()[0]
 
 
-def _convert(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    converted = {}
-    for name, kind in types.items():
-        refusal = F.when(F.isnotnull(as_column(name)), F.raise_error(_complaint(name)))
-        converted[name] = F.coalesce(_PARSERS[kind](as_column(name)), refusal)
-    return table.withColumns(converted)
+def\u0020_convert(table:\u0020DataFrame,\u0020types:\u0020Mapping[str,\u0020str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020converted\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020name,\u0020kind\u0020in\u0020types.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020refusal\u0020=\u0020F.when(F.isnotnull(as_column(name)),\u0020F.raise_error(_complaint(name)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020converted[name]\u0020=\u0020F.coalesce(_PARSERS[kind](as_column(name)),\u0020refusal)
+\u0020\u0020\u0020\u0020return\u0020table.withColumns(converted)
 
 
-def _unreadable(name: str, kind: str) -> Column:
-    return F.isnotnull(as_column(name)) & F.isnull(_PARSERS[kind](as_column(name)))
+def\u0020_unreadable(name:\u0020str,\u0020kind:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.isnotnull(as_column(name))\u0020&\u0020F.isnull(_PARSERS[kind](as_column(name)))
 
 
-def _complaint(name: str) -> Column:
-    return F.concat(F.lit(f"unreadable {name}: "), as_column(name))
+def\u0020_complaint(name:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.concat(F.lit(f"unreadable\u0020{name}:\u0020"),\u0020as_column(name))

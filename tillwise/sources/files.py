@@ -1,44 +1,44 @@
-"""Listing paths and small JSON documents on any file system that Spark can reach."""
+"""Listing\u0020paths\u0020and\u0020small\u0020JSON\u0020documents\u0020on\u0020any\u0020file\u0020system\u0020that\u0020Spark\u0020can\u0020reach."""
 
-import json
-from typing import Any
+import\u0020json
+from\u0020typing\u0020import\u0020Any
 
-from pyspark.sql import SparkSession
+from\u0020pyspark.sql\u0020import\u0020SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def\u0020glob(spark:\u0020SparkSession,\u0020pattern:\u0020str)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020"""The\u0020sorted\u0020paths\u0020that\u0020match\u0020a\u0020glob\u0020pattern."""
+\u0020\u0020\u0020\u0020file_system,\u0020path\u0020=\u0020_locate(spark,\u0020pattern)
+\u0020\u0020\u0020\u0020return\u0020sorted(status.getPath().toString()\u0020for\u0020status\u0020in\u0020file_system.globStatus(path)\u0020or\u0020())
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def\u0020exists(spark:\u0020SparkSession,\u0020location:\u0020str)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020"""Whether\u0020there\u0020is\u0020a\u0020file\u0020or\u0020folder\u0020at\u0020the\u0020location."""
+\u0020\u0020\u0020\u0020file_system,\u0020path\u0020=\u0020_locate(spark,\u0020location)
+\u0020\u0020\u0020\u0020return\u0020file_system.exists(path)
 
 
-def write_json(spark: SparkSession, location: str, document: Any) -> None:
-    """Write a new JSON file. It is an error if the file exists."""
-    content = json.dumps(document, indent=2).encode()
-    file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+def\u0020write_json(spark:\u0020SparkSession,\u0020location:\u0020str,\u0020document:\u0020Any)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Write\u0020a\u0020new\u0020JSON\u0020file.\u0020It\u0020is\u0020an\u0020error\u0020if\u0020the\u0020file\u0020exists."""
+\u0020\u0020\u0020\u0020content\u0020=\u0020json.dumps(document,\u0020indent=2).encode()
+\u0020\u0020\u0020\u0020file_system,\u0020path\u0020=\u0020_locate(spark,\u0020location)
+\u0020\u0020\u0020\u0020stream\u0020=\u0020file_system.create(path,\u0020False)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.write(content)
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.close()
 
 
-def read_json(spark: SparkSession, location: str) -> Any:
-    """Read a small JSON file."""
-    file_system, path = _locate(spark, location)
-    stream = file_system.open(path)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+def\u0020read_json(spark:\u0020SparkSession,\u0020location:\u0020str)\u0020->\u0020Any:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020small\u0020JSON\u0020file."""
+\u0020\u0020\u0020\u0020file_system,\u0020path\u0020=\u0020_locate(spark,\u0020location)
+\u0020\u0020\u0020\u0020stream\u0020=\u0020file_system.open(path)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020json.loads(stream.readAllBytes())
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.close()
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def\u0020_locate(spark:\u0020SparkSession,\u0020location:\u0020str):
+\u0020\u0020\u0020\u0020path\u0020=\u0020spark._jvm.org.apache.hadoop.fs.Path(location)
+\u0020\u0020\u0020\u0020return\u0020path.getFileSystem(spark._jsc.hadoopConfiguration()),\u0020path

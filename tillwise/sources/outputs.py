@@ -1,116 +1,116 @@
-"""Output folders that change in one step and never lose what was there before.
+"""Output\u0020folders\u0020that\u0020change\u0020in\u0020one\u0020step\u0020and\u0020never\u0020lose\u0020what\u0020was\u0020there\u0020before.
 
-A job writes its Parquet tables into a new subfolder, ``<number>-<attempt>``, and marks that as
-complete last. Readers look at marked subfolders only, so a failed or stopped job changes nothing,
-and a batch that is replayed under the same number counts once. Nothing is renamed, overwritten or
-deleted; how long to keep old versions is the owner's choice.
+A\u0020job\u0020writes\u0020its\u0020Parquet\u0020tables\u0020into\u0020a\u0020new\u0020subfolder,\u0020``<number>-<attempt>``,\u0020and\u0020marks\u0020that\u0020as
+complete\u0020last.\u0020Readers\u0020look\u0020at\u0020marked\u0020subfolders\u0020only,\u0020so\u0020a\u0020failed\u0020or\u0020stopped\u0020job\u0020changes\u0020nothing,
+and\u0020a\u0020batch\u0020that\u0020is\u0020replayed\u0020under\u0020the\u0020same\u0020number\u0020counts\u0020once.\u0020Nothing\u0020is\u0020renamed,\u0020overwritten\u0020or
+deleted;\u0020how\u0020long\u0020to\u0020keep\u0020old\u0020versions\u0020is\u0020the\u0020owner's\u0020choice.
 """
 
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import partial
-from typing import Any
+import\u0020uuid
+from\u0020collections.abc\u0020import\u0020Iterator,\u0020Mapping
+from\u0020contextlib\u0020import\u0020contextmanager
+from\u0020dataclasses\u0020import\u0020dataclass,\u0020field
+from\u0020functools\u0020import\u0020partial
+from\u0020typing\u0020import\u0020Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.types\u0020import\u0020StructType
 
-from tillwise.session import concurrently
-from tillwise.sources import files
+from\u0020tillwise.session\u0020import\u0020concurrently
+from\u0020tillwise.sources\u0020import\u0020files
 
-_MARKER = "_COMPLETE"
+_MARKER\u0020=\u0020"_COMPLETE"
 
 
 @dataclass(frozen=True)
-class Version:
-    """The tables and JSON notes that one run or batch wrote together."""
+class\u0020Version:
+\u0020\u0020\u0020\u0020"""The\u0020tables\u0020and\u0020JSON\u0020notes\u0020that\u0020one\u0020run\u0020or\u0020batch\u0020wrote\u0020together."""
 
-    spark: SparkSession = field(repr=False)
-    path: str
-    number: int
-    _schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession\u0020=\u0020field(repr=False)
+\u0020\u0020\u0020\u0020path:\u0020str
+\u0020\u0020\u0020\u0020number:\u0020int
+\u0020\u0020\u0020\u0020_schemas:\u0020dict[str,\u0020StructType]\u0020=\u0020field(default_factory=dict,\u0020repr=False,\u0020compare=False)
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Write a table and return it as stored, so that later steps need not recompute it."""
-        self._save(name, table)
-        return self.read(name)
+\u0020\u0020\u0020\u0020def\u0020write(self,\u0020name:\u0020str,\u0020table:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020a\u0020table\u0020and\u0020return\u0020it\u0020as\u0020stored,\u0020so\u0020that\u0020later\u0020steps\u0020need\u0020not\u0020recompute\u0020it."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._save(name,\u0020table)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.read(name)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write tables that do not depend on each other, side by side."""
-        concurrently(self.spark, (partial(self._save, *entry) for entry in tables.items()))
+\u0020\u0020\u0020\u0020def\u0020write_all(self,\u0020tables:\u0020Mapping[str,\u0020DataFrame])\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020tables\u0020that\u0020do\u0020not\u0020depend\u0020on\u0020each\u0020other,\u0020side\u0020by\u0020side."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020concurrently(self.spark,\u0020(partial(self._save,\u0020*entry)\u0020for\u0020entry\u0020in\u0020tables.items()))
 
-    def has(self, name: str) -> bool:
-        """Whether this version holds the table."""
-        return files.exists(self.spark, f"{self.path}/{name}")
+\u0020\u0020\u0020\u0020def\u0020has(self,\u0020name:\u0020str)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Whether\u0020this\u0020version\u0020holds\u0020the\u0020table."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020files.exists(self.spark,\u0020f"{self.path}/{name}")
 
-    def read(self, name: str) -> DataFrame:
-        """One of this version's tables."""
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(f"{self.path}/{name}")
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""One\u0020of\u0020this\u0020version's\u0020tables."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader\u0020=\u0020self.spark.read
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020name\u0020in\u0020self._schemas:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020reader\u0020=\u0020reader.schema(self._schemas[name])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020reader.parquet(f"{self.path}/{name}")
 
-    def write_note(self, name: str, document: Any) -> None:
-        """Write a small document as ``<name>.json``."""
-        files.write_json(self.spark, f"{self.path}/{name}.json", document)
+\u0020\u0020\u0020\u0020def\u0020write_note(self,\u0020name:\u0020str,\u0020document:\u0020Any)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020a\u0020small\u0020document\u0020as\u0020``<name>.json``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files.write_json(self.spark,\u0020f"{self.path}/{name}.json",\u0020document)
 
-    def read_note(self, name: str) -> Any:
-        """A document written by ``write_note``."""
-        return files.read_json(self.spark, f"{self.path}/{name}.json")
+\u0020\u0020\u0020\u0020def\u0020read_note(self,\u0020name:\u0020str)\u0020->\u0020Any:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020document\u0020written\u0020by\u0020``write_note``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020files.read_json(self.spark,\u0020f"{self.path}/{name}.json")
 
-    def _save(self, name: str, table: DataFrame) -> None:
-        table.write.parquet(f"{self.path}/{name}")
-        self._schemas[name] = table.schema
+\u0020\u0020\u0020\u0020def\u0020_save(self,\u0020name:\u0020str,\u0020table:\u0020DataFrame)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table.write.parquet(f"{self.path}/{name}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self._schemas[name]\u0020=\u0020table.schema
 
 
 @dataclass(frozen=True)
-class OutputFolder:
-    """A folder of numbered versions. It takes one writer at a time and any number of readers."""
-
-    spark: SparkSession = field(repr=False)
-    path: str
-
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        found: dict[int, Version] = {}
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            number = int(name.split("-")[0])
-            found.setdefault(number, Version(self.spark, f"{self.path}/{name}", number))
-        return list(found.values())
-
-    def latest(self, having: str | None = None) -> Version | None:
-        """The newest complete version, or the newest one that holds the table ``having``."""
-        newest_first = reversed(self.versions())
-        return next((v for v in newest_first if having is None or v.has(having)), None)
-
-    def read(self, name: str) -> DataFrame:
-        """The newest version of a table."""
-        version = self.latest(having=name)
-        if version is None:
-            raise FileNotFoundError(f"no table {name!r} has been published in {self.path}")
-        return version.read(name)
-
-    def read_log(self, name: str) -> DataFrame:
-        """All rows of a table to which every version adds its own part."""
-        parts = [f"{version.path}/{name}" for version in self.versions()]
-        if not parts:
-            raise FileNotFoundError(f"no table {name!r} has been published in {self.path}")
-        return self.spark.read.parquet(*parts)
-
-    @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[Version]:
-        """A version to write into. Readers see it once the block has ended without error."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
-        version = Version(self.spark, f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}", number)
-        yield version
-        files.write_json(self.spark, f"{version.path}/{_MARKER}", {})
-
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Version:
-        """Write the tables as one new version."""
-        with self.new_version(number) as version:
-            version.write_all(tables)
-        return version
+class\u0020OutputFolder:
+\u0020\u0020\u0020\u0020"""A\u0020folder\u0020of\u0020numbered\u0020versions.\u0020It\u0020takes\u0020one\u0020writer\u0020at\u0020a\u0020time\u0020and\u0020any\u0020number\u0020of\u0020readers."""
+
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession\u0020=\u0020field(repr=False)
+\u0020\u0020\u0020\u0020path:\u0020str
+
+\u0020\u0020\u0020\u0020def\u0020versions(self)\u0020->\u0020list[Version]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020complete\u0020versions,\u0020oldest\u0020first."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found:\u0020dict[int,\u0020Version]\u0020=\u0020{}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020marker\u0020in\u0020files.glob(self.spark,\u0020f"{self.path}/[0-9]*-*/{_MARKER}"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name\u0020=\u0020marker.split("/")[-2]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number\u0020=\u0020int(name.split("-")[0])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found.setdefault(number,\u0020Version(self.spark,\u0020f"{self.path}/{name}",\u0020number))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020list(found.values())
+
+\u0020\u0020\u0020\u0020def\u0020latest(self,\u0020having:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Version\u0020|\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020newest\u0020complete\u0020version,\u0020or\u0020the\u0020newest\u0020one\u0020that\u0020holds\u0020the\u0020table\u0020``having``."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020newest_first\u0020=\u0020reversed(self.versions())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020next((v\u0020for\u0020v\u0020in\u0020newest_first\u0020if\u0020having\u0020is\u0020None\u0020or\u0020v.has(having)),\u0020None)
+
+\u0020\u0020\u0020\u0020def\u0020read(self,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020newest\u0020version\u0020of\u0020a\u0020table."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version\u0020=\u0020self.latest(having=name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020version\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"no\u0020table\u0020{name!r}\u0020has\u0020been\u0020published\u0020in\u0020{self.path}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020version.read(name)
+
+\u0020\u0020\u0020\u0020def\u0020read_log(self,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""All\u0020rows\u0020of\u0020a\u0020table\u0020to\u0020which\u0020every\u0020version\u0020adds\u0020its\u0020own\u0020part."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parts\u0020=\u0020[f"{version.path}/{name}"\u0020for\u0020version\u0020in\u0020self.versions()]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020parts:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"no\u0020table\u0020{name!r}\u0020has\u0020been\u0020published\u0020in\u0020{self.path}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.spark.read.parquet(*parts)
+
+\u0020\u0020\u0020\u0020@contextmanager
+\u0020\u0020\u0020\u0020def\u0020new_version(self,\u0020number:\u0020int\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Iterator[Version]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""A\u0020version\u0020to\u0020write\u0020into.\u0020Readers\u0020see\u0020it\u0020once\u0020the\u0020block\u0020has\u0020ended\u0020without\u0020error."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020number\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020latest\u0020=\u0020self.latest()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number\u0020=\u0020latest.number\u0020+\u00201\u0020if\u0020latest\u0020else\u00200
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version\u0020=\u0020Version(self.spark,\u0020f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}",\u0020number)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020version
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files.write_json(self.spark,\u0020f"{version.path}/{_MARKER}",\u0020{})
+
+\u0020\u0020\u0020\u0020def\u0020publish(self,\u0020tables:\u0020Mapping[str,\u0020DataFrame],\u0020number:\u0020int\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Write\u0020the\u0020tables\u0020as\u0020one\u0020new\u0020version."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020self.new_version(number)\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(tables)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020version

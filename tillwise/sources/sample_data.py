@@ -1,126 +1,126 @@
-"""Invented tables for demonstrations and tests.
+"""Invented\u0020tables\u0020for\u0020demonstrations\u0020and\u0020tests.
 
-Rows are generated in parallel from their row numbers, so a seed fixes them at any size.
+Rows\u0020are\u0020generated\u0020in\u0020parallel\u0020from\u0020their\u0020row\u0020numbers,\u0020so\u0020a\u0020seed\u0020fixes\u0020them\u0020at\u0020any\u0020size.
 """
 
-from datetime import date
+from\u0020datetime\u0020import\u0020date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions.draws import SEED, keyed_choice, keyed_integer, keyed_normal, keyed_uniform
-from tillwise.functions.money import round_cents
-from tillwise.functions.numbers import clip, indicator
-from tillwise.functions.text import format_id
-from tillwise.operators.features import TARGET, TARIFF_RANGE, rule_risk
-from tillwise.operators.sampling import blank_values
+from\u0020tillwise.functions.draws\u0020import\u0020SEED,\u0020keyed_choice,\u0020keyed_integer,\u0020keyed_normal,\u0020keyed_uniform
+from\u0020tillwise.functions.money\u0020import\u0020round_cents
+from\u0020tillwise.functions.numbers\u0020import\u0020clip,\u0020indicator
+from\u0020tillwise.functions.text\u0020import\u0020format_id
+from\u0020tillwise.operators.features\u0020import\u0020TARGET,\u0020TARIFF_RANGE,\u0020rule_risk
+from\u0020tillwise.operators.sampling\u0020import\u0020blank_values
 
-REGIONS = ("North", "South", "East", "West")
-SEGMENTS = {"Consumer": 0.6, "Corporate": 0.15, "Home Office": 0.15, "Small Business": 0.1}
+REGIONS\u0020=\u0020("North",\u0020"South",\u0020"East",\u0020"West")
+SEGMENTS\u0020=\u0020{"Consumer":\u00200.6,\u0020"Corporate":\u00200.15,\u0020"Home\u0020Office":\u00200.15,\u0020"Small\u0020Business":\u00200.1}
 
-# The mean, standard deviation, lowest and highest value of each student column.
-STUDENT_COLUMNS = {
-    "math_score": (70, 10, 40, 100),
-    "science_score": (72, 12, 40, 100),
-    "study_hours": (5, 1.5, 1, 10),
+#\u0020The\u0020mean,\u0020standard\u0020deviation,\u0020lowest\u0020and\u0020highest\u0020value\u0020of\u0020each\u0020student\u0020column.
+STUDENT_COLUMNS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"math_score":\u0020(70,\u002010,\u002040,\u0020100),
+\u0020\u0020\u0020\u0020"science_score":\u0020(72,\u002012,\u002040,\u0020100),
+\u0020\u0020\u0020\u0020"study_hours":\u0020(5,\u00201.5,\u00201,\u002010),
 }
 
-# The values of each subscriber attribute, with their probabilities unless these are equal.
-SUBSCRIBER_CHOICES = {
-    "gender": ("Male", "Female"),
-    "senior_citizen": {0: 0.88, 1: 0.12},
-    "partner": {"Yes": 0.45, "No": 0.55},
-    "dependents": {"Yes": 0.3, "No": 0.7},
-    "tenure_months": range(72),
-    "phone_service": {"Yes": 0.9, "No": 0.1},
-    "multiple_lines": {"Yes": 0.25, "No": 0.6, "No phone service": 0.15},
-    "internet_service": {"DSL": 0.35, "Fiber optic": 0.45, "No": 0.2},
-    "online_security": {"Yes": 0.25, "No": 0.6, "No internet service": 0.15},
-    "online_backup": {"Yes": 0.25, "No": 0.6, "No internet service": 0.15},
-    "device_protection": {"Yes": 0.2, "No": 0.65, "No internet service": 0.15},
-    "tech_support": {"Yes": 0.2, "No": 0.65, "No internet service": 0.15},
-    "streaming_tv": {"Yes": 0.25, "No": 0.6, "No internet service": 0.15},
-    "streaming_movies": {"Yes": 0.25, "No": 0.6, "No internet service": 0.15},
-    "contract": {"Month-to-month": 0.55, "One year": 0.25, "Two year": 0.2},
-    "paperless_billing": {"Yes": 0.6, "No": 0.4},
-    "payment_method": (
-        "Electronic check",
-        "Mailed check",
-        "Bank transfer (automatic)",
-        "Credit card (automatic)",
-    ),
+#\u0020The\u0020values\u0020of\u0020each\u0020subscriber\u0020attribute,\u0020with\u0020their\u0020probabilities\u0020unless\u0020these\u0020are\u0020equal.
+SUBSCRIBER_CHOICES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"gender":\u0020("Male",\u0020"Female"),
+\u0020\u0020\u0020\u0020"senior_citizen":\u0020{0:\u00200.88,\u00201:\u00200.12},
+\u0020\u0020\u0020\u0020"partner":\u0020{"Yes":\u00200.45,\u0020"No":\u00200.55},
+\u0020\u0020\u0020\u0020"dependents":\u0020{"Yes":\u00200.3,\u0020"No":\u00200.7},
+\u0020\u0020\u0020\u0020"tenure_months":\u0020range(72),
+\u0020\u0020\u0020\u0020"phone_service":\u0020{"Yes":\u00200.9,\u0020"No":\u00200.1},
+\u0020\u0020\u0020\u0020"multiple_lines":\u0020{"Yes":\u00200.25,\u0020"No":\u00200.6,\u0020"No\u0020phone\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"internet_service":\u0020{"DSL":\u00200.35,\u0020"Fiber\u0020optic":\u00200.45,\u0020"No":\u00200.2},
+\u0020\u0020\u0020\u0020"online_security":\u0020{"Yes":\u00200.25,\u0020"No":\u00200.6,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"online_backup":\u0020{"Yes":\u00200.25,\u0020"No":\u00200.6,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"device_protection":\u0020{"Yes":\u00200.2,\u0020"No":\u00200.65,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"tech_support":\u0020{"Yes":\u00200.2,\u0020"No":\u00200.65,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"streaming_tv":\u0020{"Yes":\u00200.25,\u0020"No":\u00200.6,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"streaming_movies":\u0020{"Yes":\u00200.25,\u0020"No":\u00200.6,\u0020"No\u0020internet\u0020service":\u00200.15},
+\u0020\u0020\u0020\u0020"contract":\u0020{"Month-to-month":\u00200.55,\u0020"One\u0020year":\u00200.25,\u0020"Two\u0020year":\u00200.2},
+\u0020\u0020\u0020\u0020"paperless_billing":\u0020{"Yes":\u00200.6,\u0020"No":\u00200.4},
+\u0020\u0020\u0020\u0020"payment_method":\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"Electronic\u0020check",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"Mailed\u0020check",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"Bank\u0020transfer\u0020(automatic)",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"Credit\u0020card\u0020(automatic)",
+\u0020\u0020\u0020\u0020),
 }
 
 
-def sample_orders(
-    spark: SparkSession,
-    end: date,
-    start: date = date(2024, 1, 1),
-    orders: int = 5_000,
-    customers: int = 500,
-    products: int = 30,
-    seed: int = SEED,
-) -> DataFrame:
-    """One-line orders in the shape of ``order_lines``, dated from ``start`` to before ``end``."""
-    if end <= start:
-        raise ValueError("the end must come after the start")
-    days_in = keyed_integer("id", "day", 0, (end - start).days - 1, seed).cast("int")
-    product = keyed_integer("id", "product", 1, products, seed)
-    customer = keyed_integer("id", "customer", 1, customers, seed)
-    return spark.range(1, orders + 1).select(
-        F.col("id").alias("line_id"),
-        format_id("id", "ORD_", 6).alias("order_id"),
-        F.date_add(F.lit(start), days_in).cast("timestamp_ntz").alias("order_date"),
-        format_id(customer, "CUST_", 4).alias("customer_id"),
-        format_id(product, "P", 3).alias("product_id"),
-        format_id(product, "Product ").alias("product_name"),
-        keyed_integer("id", "quantity", 1, 5, seed).alias("quantity"),
-        round_cents(5 + 495 * keyed_uniform("id", "price", seed)).alias("unit_price"),
-        keyed_choice("id", "region", REGIONS, seed).alias("region"),
-        keyed_choice("id", "segment", SEGMENTS, seed).alias("segment"),
-    )
+def\u0020sample_orders(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
+\u0020\u0020\u0020\u0020end:\u0020date,
+\u0020\u0020\u0020\u0020start:\u0020date\u0020=\u0020date(2024,\u00201,\u00201),
+\u0020\u0020\u0020\u0020orders:\u0020int\u0020=\u00205_000,
+\u0020\u0020\u0020\u0020customers:\u0020int\u0020=\u0020500,
+\u0020\u0020\u0020\u0020products:\u0020int\u0020=\u002030,
+\u0020\u0020\u0020\u0020seed:\u0020int\u0020=\u0020SEED,
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""One-line\u0020orders\u0020in\u0020the\u0020shape\u0020of\u0020``order_lines``,\u0020dated\u0020from\u0020``start``\u0020to\u0020before\u0020``end``."""
+\u0020\u0020\u0020\u0020if\u0020end\u0020<=\u0020start:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError("the\u0020end\u0020must\u0020come\u0020after\u0020the\u0020start")
+\u0020\u0020\u0020\u0020days_in\u0020=\u0020keyed_integer("id",\u0020"day",\u00200,\u0020(end\u0020-\u0020start).days\u0020-\u00201,\u0020seed).cast("int")
+\u0020\u0020\u0020\u0020product\u0020=\u0020keyed_integer("id",\u0020"product",\u00201,\u0020products,\u0020seed)
+\u0020\u0020\u0020\u0020customer\u0020=\u0020keyed_integer("id",\u0020"customer",\u00201,\u0020customers,\u0020seed)
+\u0020\u0020\u0020\u0020return\u0020spark.range(1,\u0020orders\u0020+\u00201).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("id").alias("line_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_id("id",\u0020"ORD_",\u00206).alias("order_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.date_add(F.lit(start),\u0020days_in).cast("timestamp_ntz").alias("order_date"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_id(customer,\u0020"CUST_",\u00204).alias("customer_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_id(product,\u0020"P",\u00203).alias("product_id"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020format_id(product,\u0020"Product\u0020").alias("product_name"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keyed_integer("id",\u0020"quantity",\u00201,\u00205,\u0020seed).alias("quantity"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020round_cents(5\u0020+\u0020495\u0020*\u0020keyed_uniform("id",\u0020"price",\u0020seed)).alias("unit_price"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keyed_choice("id",\u0020"region",\u0020REGIONS,\u0020seed).alias("region"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keyed_choice("id",\u0020"segment",\u0020SEGMENTS,\u0020seed).alias("segment"),
+\u0020\u0020\u0020\u0020)
 
 
-def sample_students(spark: SparkSession, n: int = 100, seed: int = SEED) -> DataFrame:
-    """Students whose scores and study hours are independent, clipped normal draws."""
-    draws = (
-        clip(keyed_normal("id", name, mean, deviation, seed), low, high).alias(name)
-        for name, (mean, deviation, low, high) in STUDENT_COLUMNS.items()
-    )
-    return spark.range(1, n + 1).select(F.col("id").alias("student_id"), *draws)
+def\u0020sample_students(spark:\u0020SparkSession,\u0020n:\u0020int\u0020=\u0020100,\u0020seed:\u0020int\u0020=\u0020SEED)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Students\u0020whose\u0020scores\u0020and\u0020study\u0020hours\u0020are\u0020independent,\u0020clipped\u0020normal\u0020draws."""
+\u0020\u0020\u0020\u0020draws\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020clip(keyed_normal("id",\u0020name,\u0020mean,\u0020deviation,\u0020seed),\u0020low,\u0020high).alias(name)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020(mean,\u0020deviation,\u0020low,\u0020high)\u0020in\u0020STUDENT_COLUMNS.items()
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020spark.range(1,\u0020n\u0020+\u00201).select(F.col("id").alias("student_id"),\u0020*draws)
 
 
-def sample_subscribers(spark: SparkSession, n: int = 5_000, seed: int = SEED) -> DataFrame:
-    """Subscribers who pay by their services and churn by ``rule_risk``, with 1% of charges blank."""
+def\u0020sample_subscribers(spark:\u0020SparkSession,\u0020n:\u0020int\u0020=\u00205_000,\u0020seed:\u0020int\u0020=\u0020SEED)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Subscribers\u0020who\u0020pay\u0020by\u0020their\u0020services\u0020and\u0020churn\u0020by\u0020``rule_risk``,\u0020with\u00201%\u0020of\u0020charges\u0020blank."""
 
-    def draw(name: str) -> Column:
-        choices = SUBSCRIBER_CHOICES[name]
-        if isinstance(choices, range):
-            return keyed_integer("customer_id", name, choices[0], choices[-1], seed)
-        return keyed_choice("customer_id", name, choices, seed)
+\u0020\u0020\u0020\u0020def\u0020draw(name:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020choices\u0020=\u0020SUBSCRIBER_CHOICES[name]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020isinstance(choices,\u0020range):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020keyed_integer("customer_id",\u0020name,\u0020choices[0],\u0020choices[-1],\u0020seed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020keyed_choice("customer_id",\u0020name,\u0020choices,\u0020seed)
 
-    # What each service adds to the monthly charge.
-    surcharges = [
-        (30, "internet_service", "Fiber optic"),
-        (10, "internet_service", "DSL"),
-        (8, "streaming_tv", "Yes"),
-        (8, "streaming_movies", "Yes"),
-    ]
-    charge = (
-        keyed_normal("customer_id", "base charge", 25, 7, seed)
-        + keyed_normal("customer_id", "charge noise", 0, 5, seed)
-        + sum(price * indicator(name, value) for price, name, value in surcharges)
-    )
-    prepaid_months = keyed_choice("customer_id", "prepaid", {0: 0.7, 1: 0.3}, seed)
-    billed = F.col("monthly_charges") * (F.col("tenure_months") + prepaid_months)
-    leaves = keyed_uniform("customer_id", TARGET, seed) < rule_risk()
-    subscribers = (
-        spark.range(100_000, 100_000 + n)
-        .select(format_id("id", "C").alias("customer_id"))
-        .withColumns({name: draw(name) for name in SUBSCRIBER_CHOICES})
-        .withColumn("senior_citizen", F.col("senior_citizen").cast("bigint"))
-        .withColumn("monthly_charges", clip(charge, *TARIFF_RANGE))
-        .withColumn("total_charges", round_cents(billed))
-        .withColumn(TARGET, F.when(leaves, "Yes").otherwise("No"))
-    )
-    return blank_values(subscribers, ["monthly_charges", "total_charges"], "customer_id", seed=seed)
+\u0020\u0020\u0020\u0020#\u0020What\u0020each\u0020service\u0020adds\u0020to\u0020the\u0020monthly\u0020charge.
+\u0020\u0020\u0020\u0020surcharges\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(30,\u0020"internet_service",\u0020"Fiber\u0020optic"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(10,\u0020"internet_service",\u0020"DSL"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(8,\u0020"streaming_tv",\u0020"Yes"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(8,\u0020"streaming_movies",\u0020"Yes"),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020charge\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keyed_normal("customer_id",\u0020"base\u0020charge",\u002025,\u00207,\u0020seed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020keyed_normal("customer_id",\u0020"charge\u0020noise",\u00200,\u00205,\u0020seed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020sum(price\u0020*\u0020indicator(name,\u0020value)\u0020for\u0020price,\u0020name,\u0020value\u0020in\u0020surcharges)
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020prepaid_months\u0020=\u0020keyed_choice("customer_id",\u0020"prepaid",\u0020{0:\u00200.7,\u00201:\u00200.3},\u0020seed)
+\u0020\u0020\u0020\u0020billed\u0020=\u0020F.col("monthly_charges")\u0020*\u0020(F.col("tenure_months")\u0020+\u0020prepaid_months)
+\u0020\u0020\u0020\u0020leaves\u0020=\u0020keyed_uniform("customer_id",\u0020TARGET,\u0020seed)\u0020<\u0020rule_risk()
+\u0020\u0020\u0020\u0020subscribers\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.range(100_000,\u0020100_000\u0020+\u0020n)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select(format_id("id",\u0020"C").alias("customer_id"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumns({name:\u0020draw(name)\u0020for\u0020name\u0020in\u0020SUBSCRIBER_CHOICES})
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("senior_citizen",\u0020F.col("senior_citizen").cast("bigint"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("monthly_charges",\u0020clip(charge,\u0020*TARIFF_RANGE))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("total_charges",\u0020round_cents(billed))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn(TARGET,\u0020F.when(leaves,\u0020"Yes").otherwise("No"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020blank_values(subscribers,\u0020["monthly_charges",\u0020"total_charges"],\u0020"customer_id",\u0020seed=seed)

@@ -1,46 +1,46 @@
-"""Shop sales sheets that arrive as rows of a table, each with its whole text in ``csv_text``."""
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillwise.functions import csv_text
-from tillwise.functions.money import line_revenue
-from tillwise.functions.parsing import inferred_type, parse_decimal
-
-SHEET_COLUMNS = ("product", "units_sold", "price")
-RECORD_ORDER = ("sheet_id", "record_no")
-
-
-def sheet_records(sheets: DataFrame) -> DataFrame:
-    """Every record of every sheet with its ``sales``, bound by the sheet's own header.
-
-    Nothing is rejected: a lacking column or an unreadable number gives null.
-    """
-    located = sheets.withColumn("at", csv_text.positions(csv_text.header("csv_text"), SHEET_COLUMNS))
-    records = F.posexplode(csv_text.data_records("csv_text")).alias("index", "record")
-    rows = located.select("sheet_id", "at", records).withColumn("fields", csv_text.fields("record"))
-    product, units_sold, price = (csv_text.field_at("fields", F.get("at", n)) for n in range(3))
-    return rows.select(
-        "sheet_id",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        product.alias("product"),
-        parse_decimal(units_sold).alias("units_sold"),
-        parse_decimal(price).alias("price"),
-    ).withColumn("sales", line_revenue("units_sold", "price"))
-
-
-def inferred_schemas(sheets: DataFrame) -> DataFrame:
-    """Each sheet's columns, with the type that their fields suggest and how many are filled."""
-    records = F.explode_outer(csv_text.data_records("csv_text")).alias("record")
-    cells = (
-        sheets.withColumn("header", csv_text.header("csv_text"))
-        .select("sheet_id", "header", records)
-        .withColumn("fields", csv_text.fields("record"))
-        .select("sheet_id", "fields", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("value", csv_text.field_at("fields", F.col("index")))
-    )
-    return cells.groupBy("sheet_id", (F.col("index") + 1).alias("column_no"), "column_name").agg(
-        inferred_type("value").alias("inferred_type"),
-        F.count("fields").alias("records"),
-        F.count("value").alias("non_null"),
-    )
+"""Shop\u0020sales\u0020sheets\u0020that\u0020arrive\u0020as\u0020rows\u0020of\u0020a\u0020table,\u0020each\u0020with\u0020its\u0020whole\u0020text\u0020in\u0020``csv_text``."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020tillwise.functions\u0020import\u0020csv_text
+from\u0020tillwise.functions.money\u0020import\u0020line_revenue
+from\u0020tillwise.functions.parsing\u0020import\u0020inferred_type,\u0020parse_decimal
+
+SHEET_COLUMNS\u0020=\u0020("product",\u0020"units_sold",\u0020"price")
+RECORD_ORDER\u0020=\u0020("sheet_id",\u0020"record_no")
+
+
+def\u0020sheet_records(sheets:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020record\u0020of\u0020every\u0020sheet\u0020with\u0020its\u0020``sales``,\u0020bound\u0020by\u0020the\u0020sheet's\u0020own\u0020header.
+
+\u0020\u0020\u0020\u0020Nothing\u0020is\u0020rejected:\u0020a\u0020lacking\u0020column\u0020or\u0020an\u0020unreadable\u0020number\u0020gives\u0020null.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020located\u0020=\u0020sheets.withColumn("at",\u0020csv_text.positions(csv_text.header("csv_text"),\u0020SHEET_COLUMNS))
+\u0020\u0020\u0020\u0020records\u0020=\u0020F.posexplode(csv_text.data_records("csv_text")).alias("index",\u0020"record")
+\u0020\u0020\u0020\u0020rows\u0020=\u0020located.select("sheet_id",\u0020"at",\u0020records).withColumn("fields",\u0020csv_text.fields("record"))
+\u0020\u0020\u0020\u0020product,\u0020units_sold,\u0020price\u0020=\u0020(csv_text.field_at("fields",\u0020F.get("at",\u0020n))\u0020for\u0020n\u0020in\u0020range(3))
+\u0020\u0020\u0020\u0020return\u0020rows.select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"sheet_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.col("index")\u0020+\u00201).cast("bigint").alias("record_no"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020product.alias("product"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_decimal(units_sold).alias("units_sold"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020parse_decimal(price).alias("price"),
+\u0020\u0020\u0020\u0020).withColumn("sales",\u0020line_revenue("units_sold",\u0020"price"))
+
+
+def\u0020inferred_schemas(sheets:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020sheet's\u0020columns,\u0020with\u0020the\u0020type\u0020that\u0020their\u0020fields\u0020suggest\u0020and\u0020how\u0020many\u0020are\u0020filled."""
+\u0020\u0020\u0020\u0020records\u0020=\u0020F.explode_outer(csv_text.data_records("csv_text")).alias("record")
+\u0020\u0020\u0020\u0020cells\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sheets.withColumn("header",\u0020csv_text.header("csv_text"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("sheet_id",\u0020"header",\u0020records)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("fields",\u0020csv_text.fields("record"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("sheet_id",\u0020"fields",\u0020F.posexplode("header").alias("index",\u0020"column_name"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("value",\u0020csv_text.field_at("fields",\u0020F.col("index")))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020cells.groupBy("sheet_id",\u0020(F.col("index")\u0020+\u00201).alias("column_no"),\u0020"column_name").agg(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inferred_type("value").alias("inferred_type"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("fields").alias("records"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.count("value").alias("non_null"),
+\u0020\u0020\u0020\u0020)

@@ -1,77 +1,77 @@
-"""The Parquet tables that the queries read, stored as ``<data_dir>/<name>.parquet``."""
+"""The\u0020Parquet\u0020tables\u0020that\u0020the\u0020queries\u0020read,\u0020stored\u0020as\u0020``<data_dir>/<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
 
-# The columns that every order dataset must have.
-ORDER_COLUMNS = (
-    "order_id",
-    "order_date",
-    "customer_id",
-    "product_id",
-    "product_name",
-    "quantity",
-    "unit_price",
-    "region",
-    "segment",
+#\u0020The\u0020columns\u0020that\u0020every\u0020order\u0020dataset\u0020must\u0020have.
+ORDER_COLUMNS\u0020=\u0020(
+\u0020\u0020\u0020\u0020"order_id",
+\u0020\u0020\u0020\u0020"order_date",
+\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020"product_id",
+\u0020\u0020\u0020\u0020"product_name",
+\u0020\u0020\u0020\u0020"quantity",
+\u0020\u0020\u0020\u0020"unit_price",
+\u0020\u0020\u0020\u0020"region",
+\u0020\u0020\u0020\u0020"segment",
 )
 
-_SUBSCRIBER_ATTRIBUTES = """
-    gender string, senior_citizen bigint, partner string, dependents string, tenure_months bigint,
-    phone_service string, multiple_lines string, internet_service string, online_security string,
-    online_backup string, device_protection string, tech_support string, streaming_tv string,
-    streaming_movies string, contract string, paperless_billing string, payment_method string,
-    monthly_charges double, total_charges double"""
+_SUBSCRIBER_ATTRIBUTES\u0020=\u0020"""
+\u0020\u0020\u0020\u0020gender\u0020string,\u0020senior_citizen\u0020bigint,\u0020partner\u0020string,\u0020dependents\u0020string,\u0020tenure_months\u0020bigint,
+\u0020\u0020\u0020\u0020phone_service\u0020string,\u0020multiple_lines\u0020string,\u0020internet_service\u0020string,\u0020online_security\u0020string,
+\u0020\u0020\u0020\u0020online_backup\u0020string,\u0020device_protection\u0020string,\u0020tech_support\u0020string,\u0020streaming_tv\u0020string,
+\u0020\u0020\u0020\u0020streaming_movies\u0020string,\u0020contract\u0020string,\u0020paperless_billing\u0020string,\u0020payment_method\u0020string,
+\u0020\u0020\u0020\u0020monthly_charges\u0020double,\u0020total_charges\u0020double"""
 
-SCHEMAS = {
-    "order_lines": """
-        line_id bigint, order_id string, order_date timestamp_ntz, customer_id string,
-        product_id string, product_name string, quantity bigint, unit_price double,
-        region string, segment string""",
-    "product_catalog": "product_id string, product_name string",
-    "order_uploads": """
-        upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string""",
-    "shop_sheets": "sheet_id bigint, file_name string, csv_text string",
-    "purchases": """
-        customer_id bigint, customer_name string, product string, quantity bigint,
-        unit_price bigint, purchase_date timestamp_ntz""",
-    "marketing_months": """
-        outlet_id bigint, sales_month string, sales_amount bigint, marketing_spend bigint""",
-    "students": "student_id bigint, math_score double, science_score double, study_hours double",
-    "mark_entries": "entry_id bigint, student_id bigint, marks string",
-    "subscribers": f"customer_id string, {_SUBSCRIBER_ATTRIBUTES}, churn string",
-    "subscriber_intake": f"""
-        intake_id bigint, received_at timestamp_ntz, customer_id string,
-        {_SUBSCRIBER_ATTRIBUTES}""",
-    "outcome_log": "outcome_id bigint, model_run string, churned bigint, score double",
-    # Of the normalised warehouse, only the columns that make up an order line.
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
-    "customer": "c_custkey bigint, c_nationkey bigint",
-    "nation": "n_nationkey bigint, n_regionkey bigint",
-    "region": "r_regionkey bigint, r_name string",
-    "part": "p_partkey bigint, p_retailprice double",
+SCHEMAS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"order_lines":\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line_id\u0020bigint,\u0020order_id\u0020string,\u0020order_date\u0020timestamp_ntz,\u0020customer_id\u0020string,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020product_id\u0020string,\u0020product_name\u0020string,\u0020quantity\u0020bigint,\u0020unit_price\u0020double,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020region\u0020string,\u0020segment\u0020string""",
+\u0020\u0020\u0020\u0020"product_catalog":\u0020"product_id\u0020string,\u0020product_name\u0020string",
+\u0020\u0020\u0020\u0020"order_uploads":\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020upload_id\u0020bigint,\u0020file_name\u0020string,\u0020uploaded_at\u0020timestamp_ntz,\u0020csv_text\u0020string""",
+\u0020\u0020\u0020\u0020"shop_sheets":\u0020"sheet_id\u0020bigint,\u0020file_name\u0020string,\u0020csv_text\u0020string",
+\u0020\u0020\u0020\u0020"purchases":\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020customer_id\u0020bigint,\u0020customer_name\u0020string,\u0020product\u0020string,\u0020quantity\u0020bigint,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unit_price\u0020bigint,\u0020purchase_date\u0020timestamp_ntz""",
+\u0020\u0020\u0020\u0020"marketing_months":\u0020"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020outlet_id\u0020bigint,\u0020sales_month\u0020string,\u0020sales_amount\u0020bigint,\u0020marketing_spend\u0020bigint""",
+\u0020\u0020\u0020\u0020"students":\u0020"student_id\u0020bigint,\u0020math_score\u0020double,\u0020science_score\u0020double,\u0020study_hours\u0020double",
+\u0020\u0020\u0020\u0020"mark_entries":\u0020"entry_id\u0020bigint,\u0020student_id\u0020bigint,\u0020marks\u0020string",
+\u0020\u0020\u0020\u0020"subscribers":\u0020f"customer_id\u0020string,\u0020{_SUBSCRIBER_ATTRIBUTES},\u0020churn\u0020string",
+\u0020\u0020\u0020\u0020"subscriber_intake":\u0020f"""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020intake_id\u0020bigint,\u0020received_at\u0020timestamp_ntz,\u0020customer_id\u0020string,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{_SUBSCRIBER_ATTRIBUTES}""",
+\u0020\u0020\u0020\u0020"outcome_log":\u0020"outcome_id\u0020bigint,\u0020model_run\u0020string,\u0020churned\u0020bigint,\u0020score\u0020double",
+\u0020\u0020\u0020\u0020#\u0020Of\u0020the\u0020normalised\u0020warehouse,\u0020only\u0020the\u0020columns\u0020that\u0020make\u0020up\u0020an\u0020order\u0020line.
+\u0020\u0020\u0020\u0020"lineitem":\u0020"l_orderkey\u0020bigint,\u0020l_partkey\u0020bigint,\u0020l_quantity\u0020double",
+\u0020\u0020\u0020\u0020"orders":\u0020"o_orderkey\u0020bigint,\u0020o_custkey\u0020bigint,\u0020o_orderdate\u0020timestamp_ntz",
+\u0020\u0020\u0020\u0020"customer":\u0020"c_custkey\u0020bigint,\u0020c_nationkey\u0020bigint",
+\u0020\u0020\u0020\u0020"nation":\u0020"n_nationkey\u0020bigint,\u0020n_regionkey\u0020bigint",
+\u0020\u0020\u0020\u0020"region":\u0020"r_regionkey\u0020bigint,\u0020r_name\u0020string",
+\u0020\u0020\u0020\u0020"part":\u0020"p_partkey\u0020bigint,\u0020p_retailprice\u0020double",
 }
 
-# A micro-batch takes whole files up to this size, so a backlog is worked off in bounded steps.
-BYTES_PER_BATCH = 8 * 1024**3
+#\u0020A\u0020micro-batch\u0020takes\u0020whole\u0020files\u0020up\u0020to\u0020this\u0020size,\u0020so\u0020a\u0020backlog\u0020is\u0020worked\u0020off\u0020in\u0020bounded\u0020steps.
+BYTES_PER_BATCH\u0020=\u00208\u0020*\u00201024**3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema, which spares Spark a job to look at the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def\u0020read_table(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020table\u0020by\u0020its\u0020declared\u0020schema,\u0020which\u0020spares\u0020Spark\u0020a\u0020job\u0020to\u0020look\u0020at\u0020the\u0020files."""
+\u0020\u0020\u0020\u0020return\u0020spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns that its files have, to inspect or validate them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def\u0020read_as_stored(spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020name:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020table\u0020with\u0020the\u0020columns\u0020that\u0020its\u0020files\u0020have,\u0020to\u0020inspect\u0020or\u0020validate\u0020them."""
+\u0020\u0020\u0020\u0020return\u0020spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """Read a table as a stream of its present and future files, by its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # As a glob, the path may match either a single file or a folder of files.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+def\u0020read_stream(
+\u0020\u0020\u0020\u0020spark:\u0020SparkSession,\u0020data_dir:\u0020str,\u0020name:\u0020str,\u0020bytes_per_batch:\u0020int\u0020=\u0020BYTES_PER_BATCH
+)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Read\u0020a\u0020table\u0020as\u0020a\u0020stream\u0020of\u0020its\u0020present\u0020and\u0020future\u0020files,\u0020by\u0020its\u0020declared\u0020schema."""
+\u0020\u0020\u0020\u0020reader\u0020=\u0020spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger",\u0020bytes_per_batch)
+\u0020\u0020\u0020\u0020#\u0020By\u0020default\u0020Spark\u0020skips\u0020a\u0020file\u0020that\u0020is\u0020a\u0020week\u0020older\u0020than\u0020the\u0020newest\u0020one\u0020it\u0020has\u0020seen.
+\u0020\u0020\u0020\u0020reader\u0020=\u0020reader.option("maxFileAge",\u0020"36500d")
+\u0020\u0020\u0020\u0020#\u0020As\u0020a\u0020glob,\u0020the\u0020path\u0020may\u0020match\u0020either\u0020a\u0020single\u0020file\u0020or\u0020a\u0020folder\u0020of\u0020files.
+\u0020\u0020\u0020\u0020return\u0020reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -1,150 +1,150 @@
-"""Order files that arrive as rows of a table, each with its whole text in ``csv_text``.
+"""Order\u0020files\u0020that\u0020arrive\u0020as\u0020rows\u0020of\u0020a\u0020table,\u0020each\u0020with\u0020its\u0020whole\u0020text\u0020in\u0020``csv_text``.
 
-A file is accepted or rejected as a whole. It is parsed and judged inside its own row, so ingest is
-a single pass without a shuffle, and the files are spread over the cluster like any other rows.
+A\u0020file\u0020is\u0020accepted\u0020or\u0020rejected\u0020as\u0020a\u0020whole.\u0020It\u0020is\u0020parsed\u0020and\u0020judged\u0020inside\u0020its\u0020own\u0020row,\u0020so\u0020ingest\u0020is
+a\u0020single\u0020pass\u0020without\u0020a\u0020shuffle,\u0020and\u0020the\u0020files\u0020are\u0020spread\u0020over\u0020the\u0020cluster\u0020like\u0020any\u0020other\u0020rows.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tillwise.functions import csv_text
-from tillwise.functions.money import line_revenue
-from tillwise.functions.parsing import parse_decimal, parse_integer, parse_timestamp
-from tillwise.sources.tables import ORDER_COLUMNS
+from\u0020tillwise.functions\u0020import\u0020csv_text
+from\u0020tillwise.functions.money\u0020import\u0020line_revenue
+from\u0020tillwise.functions.parsing\u0020import\u0020parse_decimal,\u0020parse_integer,\u0020parse_timestamp
+from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
 
-UPLOAD = ("upload_id", "file_name", "uploaded_at")
-ARRIVAL = ("uploaded_at", "upload_id")
-ACCEPTED = "ok"
+UPLOAD\u0020=\u0020("upload_id",\u0020"file_name",\u0020"uploaded_at")
+ARRIVAL\u0020=\u0020("uploaded_at",\u0020"upload_id")
+ACCEPTED\u0020=\u0020"ok"
 
-# The columns that are not text, each with its parser and the fault of a field that fails it.
-_TYPED_COLUMNS = {
-    "order_date": (parse_timestamp, "bad_date"),
-    "quantity": (parse_integer, "bad_quantity"),
-    "unit_price": (parse_decimal, "bad_price"),
+#\u0020The\u0020columns\u0020that\u0020are\u0020not\u0020text,\u0020each\u0020with\u0020its\u0020parser\u0020and\u0020the\u0020fault\u0020of\u0020a\u0020field\u0020that\u0020fails\u0020it.
+_TYPED_COLUMNS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"order_date":\u0020(parse_timestamp,\u0020"bad_date"),
+\u0020\u0020\u0020\u0020"quantity":\u0020(parse_integer,\u0020"bad_quantity"),
+\u0020\u0020\u0020\u0020"unit_price":\u0020(parse_decimal,\u0020"bad_price"),
 }
 
 
-def header_checks(uploads: DataFrame) -> DataFrame:
-    """Which required columns each file lacks and which other ones it has."""
-    return _with_header(uploads).select(
-        "upload_id",
-        F.size("header").alias("header_fields"),
-        F.array_join(F.sort_array("missing"), "|").alias("missing"),
-        F.array_join(F.sort_array("extra"), "|").alias("extra"),
-        (F.size("missing") == 0).alias("accepted"),
-    )
-
-
-def statuses(uploads: DataFrame) -> DataFrame:
-    """Each file's ``status``, with its ``row_count`` if it is ok and the ``reason`` if it is not.
-
-    The status is the first that fits of no_file, empty, missing_columns, bad_records and ok.
-    """
-    row_count = F.when(F.col("status") == ACCEPTED, F.size("records")).cast("bigint")
-    return _parse(uploads).select(*UPLOAD, "status", row_count.alias("row_count"), "reason")
-
-
-def order_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The typed records of the accepted files, numbered per file, with recomputed ``revenue``.
-
-    Other columns of a file are kept as text in the map ``extras``. With ``keep_empty``, a file that
-    gives no records has one row without a ``record_no``, and all rows have a status and a reason.
-    """
-    accepted = F.when(F.col("status") == ACCEPTED, F.col("records"))
-    verdict = ["status", "reason"] if keep_empty else []
-    expand = F.inline_outer if keep_empty else F.inline
-    rows = _parse(uploads).select(*UPLOAD, *verdict, expand(accepted))
-    revenue = line_revenue().alias("revenue")
-    return rows.select(*UPLOAD, *verdict, "record_no", *ORDER_COLUMNS, revenue, "extras")
-
-
-def bad_records(uploads: DataFrame) -> DataFrame:
-    """The faulty records of the files with a complete header, each with its first ``reason``."""
-    faulty = F.filter("records", lambda record: F.isnotnull(record["fault"]))
-    rows = _parse(uploads).select(*UPLOAD, F.inline(faulty))
-    return rows.select(*UPLOAD, "record_no", "fault.*")
-
-
-def _with_header(uploads: DataFrame) -> DataFrame:
-    required = F.lit(list(ORDER_COLUMNS))
-    return uploads.withColumn("header", csv_text.header("csv_text")).withColumns(
-        {
-            "missing": F.array_except(required, "header"),
-            "extra": F.array_except("header", required),
-        }
-    )
-
-
-def _parse(uploads: DataFrame) -> DataFrame:
-    """Add every file's typed ``records``, its ``status`` and the ``reason`` for rejecting it."""
-    kept = F.array_remove("extra", "revenue")
-    located = _with_header(uploads).withColumns(
-        {
-            "extra": kept,
-            "extra_at": csv_text.positions("header", kept),
-            "required_at": csv_text.positions("header", ORDER_COLUMNS),
-        }
-    )
-    texts = F.when(F.size("missing") == 0, csv_text.data_records("csv_text"))
-    records = F.transform(F.transform(F.transform(texts, _split), _bind), _judge)
-    first_bad = F.get(F.filter("records", lambda record: F.isnotnull(record["fault"])), 0)
-    parsed = located.withColumn("records", records).withColumn("first_bad", first_bad)
-
-    rejections = [
-        (F.isnull("csv_text"), "no_file", "'no file was sent'"),
-        (F.size("header") == 0, "empty", "'the file has no header'"),
-        (F.size("missing") > 0, "missing_columns", "'missing ' || array_join(missing, ', ')"),
-        (
-            F.isnotnull("first_bad"),
-            "bad_records",
-            "first_bad.fault.reason || ' in record ' || first_bad.record_no",
-        ),
-        (
-            (F.size("records") == 0) & csv_text.header_has_unclosed_quote("csv_text"),
-            "bad_records",
-            "'unclosed_quote in the header'",
-        ),
-    ]
-    status = [F.when(applies, name) for applies, name, _ in rejections]
-    reason = [F.when(applies, F.expr(text)) for applies, _, text in rejections]
-    return parsed.withColumns(
-        {"status": F.coalesce(*status, F.lit(ACCEPTED)), "reason": F.coalesce(*reason)}
-    )
-
-
-def _split(record: Column) -> Column:
-    return F.struct(record.alias("text"), csv_text.fields(record).alias("fields"))
-
-
-def _field(record: Column, name: str) -> Column:
-    return csv_text.field_at(record["fields"], F.get("required_at", ORDER_COLUMNS.index(name)))
-
-
-def _bind(record: Column) -> Column:
-    typed = (parse(_field(record, name)).alias(name) for name, (parse, _) in _TYPED_COLUMNS.items())
-    return F.struct(record["text"].alias("text"), record["fields"].alias("fields"), *typed)
-
-
-def _judge(record: Column, index: Column) -> Column:
-    """A record's number, its values by name and its first ``fault``, if any."""
-    text, fields = record["text"], record["fields"]
-
-    def fault(reason: str, value: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), value.alias("bad_value"), text.alias("record"))
-
-    no_value = F.lit(None).cast("string")
-    faults = [
-        F.when(csv_text.has_unclosed_quote(text), fault("unclosed_quote", no_value)),
-        F.when(F.size(fields) > F.size("header"), fault("surplus_fields", no_value)),
-    ]
-    values = {name: _field(record, name) for name in ORDER_COLUMNS}
-    for name, (_, reason) in _TYPED_COLUMNS.items():
-        raw, values[name] = values[name], record[name]
-        faults.append(F.when(F.isnull(values[name]) & F.isnotnull(raw), fault(reason, raw)))
-    extras = F.transform("extra_at", lambda position: csv_text.field_at(fields, position))
-    return F.struct(
-        (index + 1).cast("bigint").alias("record_no"),
-        *(value.alias(name) for name, value in values.items()),
-        F.map_from_arrays("extra", extras).alias("extras"),
-        F.coalesce(*faults).alias("fault"),
-    )
+def\u0020header_checks(uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Which\u0020required\u0020columns\u0020each\u0020file\u0020lacks\u0020and\u0020which\u0020other\u0020ones\u0020it\u0020has."""
+\u0020\u0020\u0020\u0020return\u0020_with_header(uploads).select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"upload_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.size("header").alias("header_fields"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_join(F.sort_array("missing"),\u0020"|").alias("missing"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.array_join(F.sort_array("extra"),\u0020"|").alias("extra"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.size("missing")\u0020==\u00200).alias("accepted"),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020statuses(uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020file's\u0020``status``,\u0020with\u0020its\u0020``row_count``\u0020if\u0020it\u0020is\u0020ok\u0020and\u0020the\u0020``reason``\u0020if\u0020it\u0020is\u0020not.
+
+\u0020\u0020\u0020\u0020The\u0020status\u0020is\u0020the\u0020first\u0020that\u0020fits\u0020of\u0020no_file,\u0020empty,\u0020missing_columns,\u0020bad_records\u0020and\u0020ok.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020row_count\u0020=\u0020F.when(F.col("status")\u0020==\u0020ACCEPTED,\u0020F.size("records")).cast("bigint")
+\u0020\u0020\u0020\u0020return\u0020_parse(uploads).select(*UPLOAD,\u0020"status",\u0020row_count.alias("row_count"),\u0020"reason")
+
+
+def\u0020order_records(uploads:\u0020DataFrame,\u0020keep_empty:\u0020bool\u0020=\u0020False)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020typed\u0020records\u0020of\u0020the\u0020accepted\u0020files,\u0020numbered\u0020per\u0020file,\u0020with\u0020recomputed\u0020``revenue``.
+
+\u0020\u0020\u0020\u0020Other\u0020columns\u0020of\u0020a\u0020file\u0020are\u0020kept\u0020as\u0020text\u0020in\u0020the\u0020map\u0020``extras``.\u0020With\u0020``keep_empty``,\u0020a\u0020file\u0020that
+\u0020\u0020\u0020\u0020gives\u0020no\u0020records\u0020has\u0020one\u0020row\u0020without\u0020a\u0020``record_no``,\u0020and\u0020all\u0020rows\u0020have\u0020a\u0020status\u0020and\u0020a\u0020reason.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020accepted\u0020=\u0020F.when(F.col("status")\u0020==\u0020ACCEPTED,\u0020F.col("records"))
+\u0020\u0020\u0020\u0020verdict\u0020=\u0020["status",\u0020"reason"]\u0020if\u0020keep_empty\u0020else\u0020[]
+\u0020\u0020\u0020\u0020expand\u0020=\u0020F.inline_outer\u0020if\u0020keep_empty\u0020else\u0020F.inline
+\u0020\u0020\u0020\u0020rows\u0020=\u0020_parse(uploads).select(*UPLOAD,\u0020*verdict,\u0020expand(accepted))
+\u0020\u0020\u0020\u0020revenue\u0020=\u0020line_revenue().alias("revenue")
+\u0020\u0020\u0020\u0020return\u0020rows.select(*UPLOAD,\u0020*verdict,\u0020"record_no",\u0020*ORDER_COLUMNS,\u0020revenue,\u0020"extras")
+
+
+def\u0020bad_records(uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020faulty\u0020records\u0020of\u0020the\u0020files\u0020with\u0020a\u0020complete\u0020header,\u0020each\u0020with\u0020its\u0020first\u0020``reason``."""
+\u0020\u0020\u0020\u0020faulty\u0020=\u0020F.filter("records",\u0020lambda\u0020record:\u0020F.isnotnull(record["fault"]))
+\u0020\u0020\u0020\u0020rows\u0020=\u0020_parse(uploads).select(*UPLOAD,\u0020F.inline(faulty))
+\u0020\u0020\u0020\u0020return\u0020rows.select(*UPLOAD,\u0020"record_no",\u0020"fault.*")
+
+
+def\u0020_with_header(uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020required\u0020=\u0020F.lit(list(ORDER_COLUMNS))
+\u0020\u0020\u0020\u0020return\u0020uploads.withColumn("header",\u0020csv_text.header("csv_text")).withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"missing":\u0020F.array_except(required,\u0020"header"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"extra":\u0020F.array_except("header",\u0020required),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_parse(uploads:\u0020DataFrame)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020every\u0020file's\u0020typed\u0020``records``,\u0020its\u0020``status``\u0020and\u0020the\u0020``reason``\u0020for\u0020rejecting\u0020it."""
+\u0020\u0020\u0020\u0020kept\u0020=\u0020F.array_remove("extra",\u0020"revenue")
+\u0020\u0020\u0020\u0020located\u0020=\u0020_with_header(uploads).withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"extra":\u0020kept,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"extra_at":\u0020csv_text.positions("header",\u0020kept),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"required_at":\u0020csv_text.positions("header",\u0020ORDER_COLUMNS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020F.when(F.size("missing")\u0020==\u00200,\u0020csv_text.data_records("csv_text"))
+\u0020\u0020\u0020\u0020records\u0020=\u0020F.transform(F.transform(F.transform(texts,\u0020_split),\u0020_bind),\u0020_judge)
+\u0020\u0020\u0020\u0020first_bad\u0020=\u0020F.get(F.filter("records",\u0020lambda\u0020record:\u0020F.isnotnull(record["fault"])),\u00200)
+\u0020\u0020\u0020\u0020parsed\u0020=\u0020located.withColumn("records",\u0020records).withColumn("first_bad",\u0020first_bad)
+
+\u0020\u0020\u0020\u0020rejections\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.isnull("csv_text"),\u0020"no_file",\u0020"'no\u0020file\u0020was\u0020sent'"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.size("header")\u0020==\u00200,\u0020"empty",\u0020"'the\u0020file\u0020has\u0020no\u0020header'"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.size("missing")\u0020>\u00200,\u0020"missing_columns",\u0020"'missing\u0020'\u0020||\u0020array_join(missing,\u0020',\u0020')"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.isnotnull("first_bad"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"bad_records",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"first_bad.fault.reason\u0020||\u0020'\u0020in\u0020record\u0020'\u0020||\u0020first_bad.record_no",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(F.size("records")\u0020==\u00200)\u0020&\u0020csv_text.header_has_unclosed_quote("csv_text"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"bad_records",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"'unclosed_quote\u0020in\u0020the\u0020header'",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020status\u0020=\u0020[F.when(applies,\u0020name)\u0020for\u0020applies,\u0020name,\u0020_\u0020in\u0020rejections]
+\u0020\u0020\u0020\u0020reason\u0020=\u0020[F.when(applies,\u0020F.expr(text))\u0020for\u0020applies,\u0020_,\u0020text\u0020in\u0020rejections]
+\u0020\u0020\u0020\u0020return\u0020parsed.withColumns(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"status":\u0020F.coalesce(*status,\u0020F.lit(ACCEPTED)),\u0020"reason":\u0020F.coalesce(*reason)}
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_split(record:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020F.struct(record.alias("text"),\u0020csv_text.fields(record).alias("fields"))
+
+
+def\u0020_field(record:\u0020Column,\u0020name:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020return\u0020csv_text.field_at(record["fields"],\u0020F.get("required_at",\u0020ORDER_COLUMNS.index(name)))
+
+
+def\u0020_bind(record:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020typed\u0020=\u0020(parse(_field(record,\u0020name)).alias(name)\u0020for\u0020name,\u0020(parse,\u0020_)\u0020in\u0020_TYPED_COLUMNS.items())
+\u0020\u0020\u0020\u0020return\u0020F.struct(record["text"].alias("text"),\u0020record["fields"].alias("fields"),\u0020*typed)
+
+
+def\u0020_judge(record:\u0020Column,\u0020index:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""A\u0020record's\u0020number,\u0020its\u0020values\u0020by\u0020name\u0020and\u0020its\u0020first\u0020``fault``,\u0020if\u0020any."""
+\u0020\u0020\u0020\u0020text,\u0020fields\u0020=\u0020record["text"],\u0020record["fields"]
+
+\u0020\u0020\u0020\u0020def\u0020fault(reason:\u0020str,\u0020value:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.struct(F.lit(reason).alias("reason"),\u0020value.alias("bad_value"),\u0020text.alias("record"))
+
+\u0020\u0020\u0020\u0020no_value\u0020=\u0020F.lit(None).cast("string")
+\u0020\u0020\u0020\u0020faults\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(csv_text.has_unclosed_quote(text),\u0020fault("unclosed_quote",\u0020no_value)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.when(F.size(fields)\u0020>\u0020F.size("header"),\u0020fault("surplus_fields",\u0020no_value)),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020values\u0020=\u0020{name:\u0020_field(record,\u0020name)\u0020for\u0020name\u0020in\u0020ORDER_COLUMNS}
+\u0020\u0020\u0020\u0020for\u0020name,\u0020(_,\u0020reason)\u0020in\u0020_TYPED_COLUMNS.items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw,\u0020values[name]\u0020=\u0020values[name],\u0020record[name]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020faults.append(F.when(F.isnull(values[name])\u0020&\u0020F.isnotnull(raw),\u0020fault(reason,\u0020raw)))
+\u0020\u0020\u0020\u0020extras\u0020=\u0020F.transform("extra_at",\u0020lambda\u0020position:\u0020csv_text.field_at(fields,\u0020position))
+\u0020\u0020\u0020\u0020return\u0020F.struct(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(index\u0020+\u00201).cast("bigint").alias("record_no"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*(value.alias(name)\u0020for\u0020name,\u0020value\u0020in\u0020values.items()),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.map_from_arrays("extra",\u0020extras).alias("extras"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.coalesce(*faults).alias("fault"),
+\u0020\u0020\u0020\u0020)

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored reports current as rows arrive."""
+"""Structured\u0020Streaming\u0020jobs\u0020that\u0020keep\u0020stored\u0020reports\u0020current\u0020as\u0020rows\u0020arrive."""

@@ -1,52 +1,52 @@
-"""Score arriving account snapshots with a saved model and keep each customer's latest risk."""
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tillwise.functions.columns import with_known
-from tillwise.ml.model import Model
-from tillwise.operators.evaluation import Campaign
-from tillwise.sources import files
-from tillwise.sources.outputs import OutputFolder
-from tillwise.streaming.sinks import KeyedTable, start_stream
-
-
-def start(
-    intake: DataFrame,
-    output_dir: str,
-    model_dir: str,
-    campaign: Campaign = Campaign(),
-    every: str | None = None,
-) -> StreamingQuery:
-    """Upsert each customer's newest snapshot. An older one that arrives later changes nothing."""
-    spark = intake.sparkSession
-    model = Model.load(spark, model_dir)
-    _pin_model(spark, output_dir, model_dir)
-    newest = F.max(F.struct("received_at", "intake_id", "probability"))
-    latest = (
-        model.score(with_known(intake, "customer_id"))
-        .groupBy("customer_id")
-        .agg(newest.alias("newest"))
-        .select("customer_id", "newest.intake_id", "newest.received_at", "newest.probability")
-        .withColumn("contact", campaign.contact("probability"))
-    )
-    return start_stream(latest, output_dir, _table(spark, output_dir).upsert, every=every)
-
-
-def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every customer's latest probability and contact flag."""
-    return _table(spark, output_dir).read()
-
-
-def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(OutputFolder(spark, output_dir), ["customer_id"])
-
-
-def _pin_model(spark: SparkSession, output_dir: str, model_dir: str) -> None:
-    """Refuse to resume with another model, which would mix two models' scores in one table."""
-    record, model_dir = f"{output_dir}/_model.json", model_dir.rstrip("/")
-    if not files.exists(spark, record):
-        files.write_json(spark, record, model_dir)
-    elif (pinned := files.read_json(spark, record)) != model_dir:
-        raise ValueError(f"{output_dir} holds scores of the model in {pinned}")
+"""Score\u0020arriving\u0020account\u0020snapshots\u0020with\u0020a\u0020saved\u0020model\u0020and\u0020keep\u0020each\u0020customer's\u0020latest\u0020risk."""
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
+
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.ml.model\u0020import\u0020Model
+from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
+from\u0020tillwise.sources\u0020import\u0020files
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+from\u0020tillwise.streaming.sinks\u0020import\u0020KeyedTable,\u0020start_stream
+
+
+def\u0020start(
+\u0020\u0020\u0020\u0020intake:\u0020DataFrame,
+\u0020\u0020\u0020\u0020output_dir:\u0020str,
+\u0020\u0020\u0020\u0020model_dir:\u0020str,
+\u0020\u0020\u0020\u0020campaign:\u0020Campaign\u0020=\u0020Campaign(),
+\u0020\u0020\u0020\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Upsert\u0020each\u0020customer's\u0020newest\u0020snapshot.\u0020An\u0020older\u0020one\u0020that\u0020arrives\u0020later\u0020changes\u0020nothing."""
+\u0020\u0020\u0020\u0020spark\u0020=\u0020intake.sparkSession
+\u0020\u0020\u0020\u0020model\u0020=\u0020Model.load(spark,\u0020model_dir)
+\u0020\u0020\u0020\u0020_pin_model(spark,\u0020output_dir,\u0020model_dir)
+\u0020\u0020\u0020\u0020newest\u0020=\u0020F.max(F.struct("received_at",\u0020"intake_id",\u0020"probability"))
+\u0020\u0020\u0020\u0020latest\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020model.score(with_known(intake,\u0020"customer_id"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("customer_id")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(newest.alias("newest"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.select("customer_id",\u0020"newest.intake_id",\u0020"newest.received_at",\u0020"newest.probability")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.withColumn("contact",\u0020campaign.contact("probability"))
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020return\u0020start_stream(latest,\u0020output_dir,\u0020_table(spark,\u0020output_dir).upsert,\u0020every=every)
+
+
+def\u0020read(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020latest\u0020probability\u0020and\u0020contact\u0020flag."""
+\u0020\u0020\u0020\u0020return\u0020_table(spark,\u0020output_dir).read()
+
+
+def\u0020_table(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020return\u0020KeyedTable(OutputFolder(spark,\u0020output_dir),\u0020["customer_id"])
+
+
+def\u0020_pin_model(spark:\u0020SparkSession,\u0020output_dir:\u0020str,\u0020model_dir:\u0020str)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020"""Refuse\u0020to\u0020resume\u0020with\u0020another\u0020model,\u0020which\u0020would\u0020mix\u0020two\u0020models'\u0020scores\u0020in\u0020one\u0020table."""
+\u0020\u0020\u0020\u0020record,\u0020model_dir\u0020=\u0020f"{output_dir}/_model.json",\u0020model_dir.rstrip("/")
+\u0020\u0020\u0020\u0020if\u0020not\u0020files.exists(spark,\u0020record):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files.write_json(spark,\u0020record,\u0020model_dir)
+\u0020\u0020\u0020\u0020elif\u0020(pinned\u0020:=\u0020files.read_json(spark,\u0020record))\u0020!=\u0020model_dir:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(f"{output_dir}\u0020holds\u0020scores\u0020of\u0020the\u0020model\u0020in\u0020{pinned}")

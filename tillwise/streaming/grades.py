@@ -1,36 +1,36 @@
-"""Grade typed marks as they arrive and keep a count per grade and kind of error."""
+"""Grade\u0020typed\u0020marks\u0020as\u0020they\u0020arrive\u0020and\u0020keep\u0020a\u0020count\u0020per\u0020grade\u0020and\u0020kind\u0020of\u0020error."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from tillwise.operators.grading import graded, outcome
-from tillwise.operators.joins import with_share
-from tillwise.sources.outputs import OutputFolder
-from tillwise.streaming.sinks import start_stream, version_before
+from\u0020tillwise.operators.grading\u0020import\u0020graded,\u0020outcome
+from\u0020tillwise.operators.joins\u0020import\u0020with_share
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+from\u0020tillwise.streaming.sinks\u0020import\u0020start_stream,\u0020version_before
 
 
-def start(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Store each entry's grade once, however much later it is re-sent, along with the counts."""
-    folder = OutputFolder(entries.sparkSession, output_dir)
+def\u0020start(entries:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Store\u0020each\u0020entry's\u0020grade\u0020once,\u0020however\u0020much\u0020later\u0020it\u0020is\u0020re-sent,\u0020along\u0020with\u0020the\u0020counts."""
+\u0020\u0020\u0020\u0020folder\u0020=\u0020OutputFolder(entries.sparkSession,\u0020output_dir)
 
-    def store(new_grades: DataFrame, batch: int) -> None:
-        stored = version_before(folder, batch)
-        with folder.new_version(batch) as version:
-            tally = version.write("grades", new_grades).select(outcome(), F.lit(1).alias("entries"))
-            if stored:
-                tally = tally.unionByName(stored.read("counts"))
-            version.write("counts", tally.groupBy("outcome").agg(F.sum("entries").alias("entries")))
+\u0020\u0020\u0020\u0020def\u0020store(new_grades:\u0020DataFrame,\u0020batch:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020version_before(folder,\u0020batch)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020folder.new_version(batch)\u0020as\u0020version:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tally\u0020=\u0020version.write("grades",\u0020new_grades).select(outcome(),\u0020F.lit(1).alias("entries"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020stored:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tally\u0020=\u0020tally.unionByName(stored.read("counts"))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write("counts",\u0020tally.groupBy("outcome").agg(F.sum("entries").alias("entries")))
 
-    first_deliveries = entries.dropDuplicates(["entry_id"])
-    return start_stream(graded(first_deliveries), output_dir, store, "append", every)
+\u0020\u0020\u0020\u0020first_deliveries\u0020=\u0020entries.dropDuplicates(["entry_id"])
+\u0020\u0020\u0020\u0020return\u0020start_stream(graded(first_deliveries),\u0020output_dir,\u0020store,\u0020"append",\u0020every)
 
 
-def read_grades(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every entry graded so far."""
-    return OutputFolder(spark, output_dir).read_log("grades")
+def\u0020read_grades(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020entry\u0020graded\u0020so\u0020far."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(spark,\u0020output_dir).read_log("grades")
 
 
-def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The entries per outcome so far, and their share of all entries."""
-    return with_share(OutputFolder(spark, output_dir).read("counts"), "entries")
+def\u0020read_counts(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020entries\u0020per\u0020outcome\u0020so\u0020far,\u0020and\u0020their\u0020share\u0020of\u0020all\u0020entries."""
+\u0020\u0020\u0020\u0020return\u0020with_share(OutputFolder(spark,\u0020output_dir).read("counts"),\u0020"entries")

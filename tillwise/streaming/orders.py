@@ -1,100 +1,100 @@
-"""Sales reports kept current from a stream of order lines.
+"""Sales\u0020reports\u0020kept\u0020current\u0020from\u0020a\u0020stream\u0020of\u0020order\u0020lines.
 
-Each ``start_*`` function starts or resumes a stream, and the matching ``read_*`` function gives its
-report so far. Neither the cuts between batches nor the order of arrival changes a report.
+Each\u0020``start_*``\u0020function\u0020starts\u0020or\u0020resumes\u0020a\u0020stream,\u0020and\u0020the\u0020matching\u0020``read_*``\u0020function\u0020gives\u0020its
+report\u0020so\u0020far.\u0020Neither\u0020the\u0020cuts\u0020between\u0020batches\u0020nor\u0020the\u0020order\u0020of\u0020arrival\u0020changes\u0020a\u0020report.
 """
 
-from collections.abc import Sequence
+from\u0020collections.abc\u0020import\u0020Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from tillwise.functions.columns import with_known
-from tillwise.functions.money import line_cents, total_revenue
-from tillwise.operators import sales
-from tillwise.operators.customers import recency_in
-from tillwise.operators.ordering import number_rows
-from tillwise.sources.outputs import OutputFolder
-from tillwise.streaming.sinks import KeyedTable, newest_rows, start_stream, version_before
+from\u0020tillwise.functions.columns\u0020import\u0020with_known
+from\u0020tillwise.functions.money\u0020import\u0020line_cents,\u0020total_revenue
+from\u0020tillwise.operators\u0020import\u0020sales
+from\u0020tillwise.operators.customers\u0020import\u0020recency_in
+from\u0020tillwise.operators.ordering\u0020import\u0020number_rows
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+from\u0020tillwise.streaming.sinks\u0020import\u0020KeyedTable,\u0020newest_rows,\u0020start_stream,\u0020version_before
 
 
-def start_trend(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each region's daily revenue, orders and moving average."""
-    key = ["region", "order_day"]
-    folder = OutputFolder(lines.sparkSession, output_dir)
+def\u0020start_trend(lines:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020each\u0020region's\u0020daily\u0020revenue,\u0020orders\u0020and\u0020moving\u0020average."""
+\u0020\u0020\u0020\u0020key\u0020=\u0020["region",\u0020"order_day"]
+\u0020\u0020\u0020\u0020folder\u0020=\u0020OutputFolder(lines.sparkSession,\u0020output_dir)
 
-    def store(changed_days: DataFrame, batch: int) -> None:
-        # A late line moves the averages after it, so the short table of days is averaged anew.
-        stored = version_before(folder, batch)
-        days = newest_rows([stored.read("trend"), changed_days], key) if stored else changed_days
-        folder.publish({"trend": sales.with_daily_average(days, ["region"])}, batch)
+\u0020\u0020\u0020\u0020def\u0020store(changed_days:\u0020DataFrame,\u0020batch:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020A\u0020late\u0020line\u0020moves\u0020the\u0020averages\u0020after\u0020it,\u0020so\u0020the\u0020short\u0020table\u0020of\u0020days\u0020is\u0020averaged\u0020anew.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020version_before(folder,\u0020batch)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020days\u0020=\u0020newest_rows([stored.read("trend"),\u0020changed_days],\u0020key)\u0020if\u0020stored\u0020else\u0020changed_days
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.publish({"trend":\u0020sales.with_daily_average(days,\u0020["region"])},\u0020batch)
 
-    dated = with_known(lines, "region", "order_date")
-    days = _running_totals(dated.withColumn("order_day", F.to_date("order_date")), key)
-    return start_stream(days, output_dir, store, every=every)
+\u0020\u0020\u0020\u0020dated\u0020=\u0020with_known(lines,\u0020"region",\u0020"order_date")
+\u0020\u0020\u0020\u0020days\u0020=\u0020_running_totals(dated.withColumn("order_day",\u0020F.to_date("order_date")),\u0020key)
+\u0020\u0020\u0020\u0020return\u0020start_stream(days,\u0020output_dir,\u0020store,\u0020every=every)
 
 
-def read_trend(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The trend so far."""
-    return OutputFolder(spark, output_dir).read("trend")
+def\u0020read_trend(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020trend\u0020so\u0020far."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(spark,\u0020output_dir).read("trend")
 
 
-def start_customers(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's last order date, orders and revenue.
+def\u0020start_customers(lines:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020each\u0020customer's\u0020last\u0020order\u0020date,\u0020orders\u0020and\u0020revenue.
 
-    Lines without a customer get a row too, because they can move the latest date.
-    """
-    totals = _running_totals(lines, ["customer_id"], F.max("order_date").alias("last_order"))
-    table = _customer_table(lines.sparkSession, output_dir)
-    return start_stream(totals, output_dir, table.upsert, every=every)
+\u0020\u0020\u0020\u0020Lines\u0020without\u0020a\u0020customer\u0020get\u0020a\u0020row\u0020too,\u0020because\u0020they\u0020can\u0020move\u0020the\u0020latest\u0020date.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020_running_totals(lines,\u0020["customer_id"],\u0020F.max("order_date").alias("last_order"))
+\u0020\u0020\u0020\u0020table\u0020=\u0020_customer_table(lines.sparkSession,\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020start_stream(totals,\u0020output_dir,\u0020table.upsert,\u0020every=every)
 
 
-def read_customers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and monetary value so far.
+def\u0020read_customers(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020customer's\u0020recency,\u0020frequency\u0020and\u0020monetary\u0020value\u0020so\u0020far.
 
-    Recency is worked out here, because one new date would otherwise change every stored row.
-    """
-    totals = _customer_table(spark, output_dir).read()
-    return with_known(totals, "customer_id").select(
-        "customer_id",
-        "last_order",
-        recency_in(totals, "last_order").alias("recency"),
-        F.col("orders").alias("frequency"),
-        F.col("revenue").alias("monetary"),
-    )
+\u0020\u0020\u0020\u0020Recency\u0020is\u0020worked\u0020out\u0020here,\u0020because\u0020one\u0020new\u0020date\u0020would\u0020otherwise\u0020change\u0020every\u0020stored\u0020row.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020totals\u0020=\u0020_customer_table(spark,\u0020output_dir).read()
+\u0020\u0020\u0020\u0020return\u0020with_known(totals,\u0020"customer_id").select(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"customer_id",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"last_order",
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020recency_in(totals,\u0020"last_order").alias("recency"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("orders").alias("frequency"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.col("revenue").alias("monetary"),
+\u0020\u0020\u0020\u0020)
 
 
-def start_products(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each product's revenue and quantity."""
-    table = _product_table(lines.sparkSession, output_dir)
-    return start_stream(sales.product_totals(lines), output_dir, table.upsert, every=every)
+def\u0020start_products(lines:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Keep\u0020each\u0020product's\u0020revenue\u0020and\u0020quantity."""
+\u0020\u0020\u0020\u0020table\u0020=\u0020_product_table(lines.sparkSession,\u0020output_dir)
+\u0020\u0020\u0020\u0020return\u0020start_stream(sales.product_totals(lines),\u0020output_dir,\u0020table.upsert,\u0020every=every)
 
 
-def read_products(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every product's totals so far, with its ``place`` by revenue."""
-    return number_rows(_product_table(spark, output_dir).read(), sales.product_ranking(), "place")
+def\u0020read_products(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Every\u0020product's\u0020totals\u0020so\u0020far,\u0020with\u0020its\u0020``place``\u0020by\u0020revenue."""
+\u0020\u0020\u0020\u0020return\u0020number_rows(_product_table(spark,\u0020output_dir).read(),\u0020sales.product_ranking(),\u0020"place")
 
 
-def _customer_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(OutputFolder(spark, output_dir), ["customer_id"])
+def\u0020_customer_table(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020return\u0020KeyedTable(OutputFolder(spark,\u0020output_dir),\u0020["customer_id"])
 
 
-def _product_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(OutputFolder(spark, output_dir), sales.PRODUCT)
+def\u0020_product_table(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020KeyedTable:
+\u0020\u0020\u0020\u0020return\u0020KeyedTable(OutputFolder(spark,\u0020output_dir),\u0020sales.PRODUCT)
 
 
-def _running_totals(lines: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
-    """Revenue and exact distinct orders per key.
+def\u0020_running_totals(lines:\u0020DataFrame,\u0020key:\u0020Sequence[str],\u0020*more:\u0020Column)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Revenue\u0020and\u0020exact\u0020distinct\u0020orders\u0020per\u0020key.
 
-    A stream cannot count distinct values, and a set per key would grow without bound for a busy
-    one. Each pair of key and order is a state entry of its own instead, which spreads the pairs
-    over all tasks, and only a pair's first sighting is passed on to be counted.
-    """
-    sightings = with_known(lines, "order_id").select(*key, "order_id").dropDuplicates()
-    amounts = lines.select(*key, "order_date", line_cents().alias("cents"))
-    return (
-        amounts.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(total_revenue("cents").alias("revenue"), F.count("order_id").alias("orders"), *more)
-    )
+\u0020\u0020\u0020\u0020A\u0020stream\u0020cannot\u0020count\u0020distinct\u0020values,\u0020and\u0020a\u0020set\u0020per\u0020key\u0020would\u0020grow\u0020without\u0020bound\u0020for\u0020a\u0020busy
+\u0020\u0020\u0020\u0020one.\u0020Each\u0020pair\u0020of\u0020key\u0020and\u0020order\u0020is\u0020a\u0020state\u0020entry\u0020of\u0020its\u0020own\u0020instead,\u0020which\u0020spreads\u0020the\u0020pairs
+\u0020\u0020\u0020\u0020over\u0020all\u0020tasks,\u0020and\u0020only\u0020a\u0020pair's\u0020first\u0020sighting\u0020is\u0020passed\u0020on\u0020to\u0020be\u0020counted.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020sightings\u0020=\u0020with_known(lines,\u0020"order_id").select(*key,\u0020"order_id").dropDuplicates()
+\u0020\u0020\u0020\u0020amounts\u0020=\u0020lines.select(*key,\u0020"order_date",\u0020line_cents().alias("cents"))
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020amounts.unionByName(sightings,\u0020allowMissingColumns=True)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(*key)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(total_revenue("cents").alias("revenue"),\u0020F.count("order_id").alias("orders"),\u0020*more)
+\u0020\u0020\u0020\u0020)

@@ -1,110 +1,110 @@
-"""Running a stream into an output folder so that every batch takes effect exactly once.
+"""Running\u0020a\u0020stream\u0020into\u0020an\u0020output\u0020folder\u0020so\u0020that\u0020every\u0020batch\u0020takes\u0020effect\u0020exactly\u0020once.
 
-Spark's checkpoint replays an interrupted batch with the same rows under the same number, and an
-output folder counts one complete version per number. No job sets a watermark: lateness has no
-bound, so state is kept for good, on disk in RocksDB.
+Spark's\u0020checkpoint\u0020replays\u0020an\u0020interrupted\u0020batch\u0020with\u0020the\u0020same\u0020rows\u0020under\u0020the\u0020same\u0020number,\u0020and\u0020an
+output\u0020folder\u0020counts\u0020one\u0020complete\u0020version\u0020per\u0020number.\u0020No\u0020job\u0020sets\u0020a\u0020watermark:\u0020lateness\u0020has\u0020no
+bound,\u0020so\u0020state\u0020is\u0020kept\u0020for\u0020good,\u0020on\u0020disk\u0020in\u0020RocksDB.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tillwise.operators.joins import stack_tables
-from tillwise.sources.outputs import OutputFolder, Version
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def start_stream(
-    stream: DataFrame,
-    output_dir: str,
-    write_batch: Callable[[DataFrame, int], object],
-    mode: str = "update",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start or resume a stream that hands each batch and its number to ``write_batch``.
-
-    It looks for new rows at the interval ``every``, such as ``"1 minute"``. Without one it works
-    off what has arrived and stops. Its progress is kept with its output, so both move together.
-    """
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{output_dir}/_progress")
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings as it starts, so the choice need not outlast the call.
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
-
-
-def version_before(folder: OutputFolder, batch: int) -> Version | None:
-    """The version that a batch builds on, also when the batch is a replay."""
-    return next((v for v in reversed(folder.versions()) if v.number < batch), None)
-
-
-def newest_rows(editions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's row from the last of the tables that has one."""
-    values = F.struct(*(name for name in editions[-1].columns if name not in key))
-    stacked = stack_tables(df.withColumn("_edition", F.lit(n)) for n, df in enumerate(editions))
-    newest = stacked.groupBy(*key).agg(F.max_by(values, "_edition").alias("_values"))
-    return newest.select(*key, "_values.*")
+from\u0020collections.abc\u0020import\u0020Callable,\u0020Sequence
+from\u0020dataclasses\u0020import\u0020dataclass
+
+from\u0020pyspark.sql\u0020import\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
+
+from\u0020tillwise.operators.joins\u0020import\u0020stack_tables
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
+
+_STATE_STORE\u0020=\u0020"spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB\u0020=\u0020"org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def\u0020start_stream(
+\u0020\u0020\u0020\u0020stream:\u0020DataFrame,
+\u0020\u0020\u0020\u0020output_dir:\u0020str,
+\u0020\u0020\u0020\u0020write_batch:\u0020Callable[[DataFrame,\u0020int],\u0020object],
+\u0020\u0020\u0020\u0020mode:\u0020str\u0020=\u0020"update",
+\u0020\u0020\u0020\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None,
+)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Start\u0020or\u0020resume\u0020a\u0020stream\u0020that\u0020hands\u0020each\u0020batch\u0020and\u0020its\u0020number\u0020to\u0020``write_batch``.
+
+\u0020\u0020\u0020\u0020It\u0020looks\u0020for\u0020new\u0020rows\u0020at\u0020the\u0020interval\u0020``every``,\u0020such\u0020as\u0020``"1\u0020minute"``.\u0020Without\u0020one\u0020it\u0020works
+\u0020\u0020\u0020\u0020off\u0020what\u0020has\u0020arrived\u0020and\u0020stops.\u0020Its\u0020progress\u0020is\u0020kept\u0020with\u0020its\u0020output,\u0020so\u0020both\u0020move\u0020together.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020writer\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stream.writeStream.outputMode(mode)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.foreachBatch(write_batch)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.option("checkpointLocation",\u0020f"{output_dir}/_progress")
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020writer\u0020=\u0020writer.trigger(processingTime=every)\u0020if\u0020every\u0020else\u0020writer.trigger(availableNow=True)
+\u0020\u0020\u0020\u0020settings\u0020=\u0020stream.sparkSession.conf
+\u0020\u0020\u0020\u0020if\u0020settings.get(_STATE_STORE,\u0020None):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020writer.start()
+\u0020\u0020\u0020\u0020#\u0020A\u0020query\u0020copies\u0020the\u0020session's\u0020settings\u0020as\u0020it\u0020starts,\u0020so\u0020the\u0020choice\u0020need\u0020not\u0020outlast\u0020the\u0020call.
+\u0020\u0020\u0020\u0020settings.set(_STATE_STORE,\u0020_ROCKSDB)
+\u0020\u0020\u0020\u0020try:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020writer.start()
+\u0020\u0020\u0020\u0020finally:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020settings.unset(_STATE_STORE)
+
+
+def\u0020version_before(folder:\u0020OutputFolder,\u0020batch:\u0020int)\u0020->\u0020Version\u0020|\u0020None:
+\u0020\u0020\u0020\u0020"""The\u0020version\u0020that\u0020a\u0020batch\u0020builds\u0020on,\u0020also\u0020when\u0020the\u0020batch\u0020is\u0020a\u0020replay."""
+\u0020\u0020\u0020\u0020return\u0020next((v\u0020for\u0020v\u0020in\u0020reversed(folder.versions())\u0020if\u0020v.number\u0020<\u0020batch),\u0020None)
+
+
+def\u0020newest_rows(editions:\u0020Sequence[DataFrame],\u0020key:\u0020Sequence[str])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Each\u0020key's\u0020row\u0020from\u0020the\u0020last\u0020of\u0020the\u0020tables\u0020that\u0020has\u0020one."""
+\u0020\u0020\u0020\u0020values\u0020=\u0020F.struct(*(name\u0020for\u0020name\u0020in\u0020editions[-1].columns\u0020if\u0020name\u0020not\u0020in\u0020key))
+\u0020\u0020\u0020\u0020stacked\u0020=\u0020stack_tables(df.withColumn("_edition",\u0020F.lit(n))\u0020for\u0020n,\u0020df\u0020in\u0020enumerate(editions))
+\u0020\u0020\u0020\u0020newest\u0020=\u0020stacked.groupBy(*key).agg(F.max_by(values,\u0020"_edition").alias("_values"))
+\u0020\u0020\u0020\u0020return\u0020newest.select(*key,\u0020"_values.*")
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A stored table that takes upserts without being rewritten for each of them.
-
-    A batch stores just its ``changes``. Once ``most_pending`` of those have piled up, the next
-    batch folds them into a new copy of all ``rows``, which bounds the work of a reader.
-    """
-
-    folder: OutputFolder
-    key: Sequence[str]
-    most_pending: int = 16
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Replace or add the given rows, of which there is one per key."""
-        editions = self._editions(before=batch)
-        if not editions:
-            tables = {"rows": changes}
-        elif len(editions) <= self.most_pending:
-            tables = {"changes": changes}
-        else:
-            tables = {"rows": self._merge([*self._read(editions), changes])}
-        self.folder.publish(tables, batch)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        editions = self._editions()
-        if not editions:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return self._merge(self._read(editions))
-
-    def _editions(self, before: int | None = None) -> list[Version]:
-        """The last full copy and the versions after it."""
-        editions = []
-        for version in reversed(self.folder.versions()):
-            if before is None or version.number < before:
-                editions.insert(0, version)
-                if version.has("rows"):
-                    break
-        return editions
-
-    @staticmethod
-    def _read(editions: Sequence[Version]) -> list[DataFrame]:
-        full, *pending = editions
-        return [full.read("rows"), *(version.read("changes") for version in pending)]
-
-    def _merge(self, tables: Sequence[DataFrame]) -> DataFrame:
-        return tables[0] if len(tables) == 1 else newest_rows(tables, self.key)
+class\u0020KeyedTable:
+\u0020\u0020\u0020\u0020"""A\u0020stored\u0020table\u0020that\u0020takes\u0020upserts\u0020without\u0020being\u0020rewritten\u0020for\u0020each\u0020of\u0020them.
+
+\u0020\u0020\u0020\u0020A\u0020batch\u0020stores\u0020just\u0020its\u0020``changes``.\u0020Once\u0020``most_pending``\u0020of\u0020those\u0020have\u0020piled\u0020up,\u0020the\u0020next
+\u0020\u0020\u0020\u0020batch\u0020folds\u0020them\u0020into\u0020a\u0020new\u0020copy\u0020of\u0020all\u0020``rows``,\u0020which\u0020bounds\u0020the\u0020work\u0020of\u0020a\u0020reader.
+\u0020\u0020\u0020\u0020"""
+
+\u0020\u0020\u0020\u0020folder:\u0020OutputFolder
+\u0020\u0020\u0020\u0020key:\u0020Sequence[str]
+\u0020\u0020\u0020\u0020most_pending:\u0020int\u0020=\u002016
+
+\u0020\u0020\u0020\u0020def\u0020upsert(self,\u0020changes:\u0020DataFrame,\u0020batch:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""Replace\u0020or\u0020add\u0020the\u0020given\u0020rows,\u0020of\u0020which\u0020there\u0020is\u0020one\u0020per\u0020key."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020editions\u0020=\u0020self._editions(before=batch)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020editions:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables\u0020=\u0020{"rows":\u0020changes}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020elif\u0020len(editions)\u0020<=\u0020self.most_pending:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables\u0020=\u0020{"changes":\u0020changes}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tables\u0020=\u0020{"rows":\u0020self._merge([*self._read(editions),\u0020changes])}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.folder.publish(tables,\u0020batch)
+
+\u0020\u0020\u0020\u0020def\u0020read(self)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020current\u0020row\u0020of\u0020every\u0020key."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020editions\u0020=\u0020self._editions()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020editions:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020FileNotFoundError(f"nothing\u0020has\u0020been\u0020stored\u0020in\u0020{self.folder.path}")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self._merge(self._read(editions))
+
+\u0020\u0020\u0020\u0020def\u0020_editions(self,\u0020before:\u0020int\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020list[Version]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"""The\u0020last\u0020full\u0020copy\u0020and\u0020the\u0020versions\u0020after\u0020it."""
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020editions\u0020=\u0020[]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020version\u0020in\u0020reversed(self.folder.versions()):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020before\u0020is\u0020None\u0020or\u0020version.number\u0020<\u0020before:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020editions.insert(0,\u0020version)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020version.has("rows"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020break
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020editions
+
+\u0020\u0020\u0020\u0020@staticmethod
+\u0020\u0020\u0020\u0020def\u0020_read(editions:\u0020Sequence[Version])\u0020->\u0020list[DataFrame]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020full,\u0020*pending\u0020=\u0020editions
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[full.read("rows"),\u0020*(version.read("changes")\u0020for\u0020version\u0020in\u0020pending)]
+
+\u0020\u0020\u0020\u0020def\u0020_merge(self,\u0020tables:\u0020Sequence[DataFrame])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020tables[0]\u0020if\u0020len(tables)\u0020==\u00201\u0020else\u0020newest_rows(tables,\u0020self.key)

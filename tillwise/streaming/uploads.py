@@ -1,33 +1,33 @@
-"""Watch a stream of uploaded order files and always serve the newest valid one."""
+"""Watch\u0020a\u0020stream\u0020of\u0020uploaded\u0020order\u0020files\u0020and\u0020always\u0020serve\u0020the\u0020newest\u0020valid\u0020one."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql.streaming\u0020import\u0020StreamingQuery
 
-from tillwise.jobs.order_dataset import replace_from_uploads
-from tillwise.session import small_table
-from tillwise.sources.outputs import OutputFolder
-from tillwise.sources.tables import SCHEMAS
-from tillwise.sources.uploads import order_records
-from tillwise.streaming.sinks import start_stream
+from\u0020tillwise.jobs.order_dataset\u0020import\u0020replace_from_uploads
+from\u0020tillwise.session\u0020import\u0020small_table
+from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
+from\u0020tillwise.sources.tables\u0020import\u0020SCHEMAS
+from\u0020tillwise.sources.uploads\u0020import\u0020order_records
+from\u0020tillwise.streaming.sinks\u0020import\u0020start_stream
 
 
-def start(uploads: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Validate each arriving file. A batch's statuses, dataset and choices appear in one step."""
+def\u0020start(uploads:\u0020DataFrame,\u0020output_dir:\u0020str,\u0020every:\u0020str\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020StreamingQuery:
+\u0020\u0020\u0020\u0020"""Validate\u0020each\u0020arriving\u0020file.\u0020A\u0020batch's\u0020statuses,\u0020dataset\u0020and\u0020choices\u0020appear\u0020in\u0020one\u0020step."""
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        replace_from_uploads(arrived, output_dir, batch)
+\u0020\u0020\u0020\u0020def\u0020apply(arrived:\u0020DataFrame,\u0020batch:\u0020int)\u0020->\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020replace_from_uploads(arrived,\u0020output_dir,\u0020batch)
 
-    return start_stream(uploads, output_dir, apply, "append", every)
+\u0020\u0020\u0020\u0020return\u0020start_stream(uploads,\u0020output_dir,\u0020apply,\u0020"append",\u0020every)
 
 
-def read_dataset(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The records of the upload in force; none before the first valid one."""
-    current = OutputFolder(spark, output_dir).latest(having="orders")
-    if current is None:
-        return order_records(small_table(spark, [], SCHEMAS["order_uploads"]))
-    return current.read("orders")
+def\u0020read_dataset(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020records\u0020of\u0020the\u0020upload\u0020in\u0020force;\u0020none\u0020before\u0020the\u0020first\u0020valid\u0020one."""
+\u0020\u0020\u0020\u0020current\u0020=\u0020OutputFolder(spark,\u0020output_dir).latest(having="orders")
+\u0020\u0020\u0020\u0020if\u0020current\u0020is\u0020None:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020order_records(small_table(spark,\u0020[],\u0020SCHEMAS["order_uploads"]))
+\u0020\u0020\u0020\u0020return\u0020current.read("orders")
 
 
-def read_statuses(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The status and row count of every file that has arrived."""
-    return OutputFolder(spark, output_dir).read_log("status")
+def\u0020read_statuses(spark:\u0020SparkSession,\u0020output_dir:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""The\u0020status\u0020and\u0020row\u0020count\u0020of\u0020every\u0020file\u0020that\u0020has\u0020arrived."""
+\u0020\u0020\u0020\u0020return\u0020OutputFolder(spark,\u0020output_dir).read_log("status")
