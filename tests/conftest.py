@@ -1,48 +1,48 @@
-"""Fixtures\u0020that\u0020all\u0020tests\u0020share."""
+"""Fixtures that all tests share."""
 
-import\u0020os
+import os
 
-import\u0020pytest
+import pytest
 
-from\u0020tests.support\u0020import\u0020settings
-from\u0020tillwise.session\u0020import\u0020build_session
+from tests.support import settings
+from tillwise.session import build_session
 
 
 @pytest.fixture(scope="session")
-def\u0020spark(tmp_path_factory):
-\u0020\u0020\u0020\u0020"""A\u0020local\u0020session.\u0020Its\u0020zone\u0020has\u0020daylight\u0020saving,\u0020to\u0020show\u0020that\u0020no\u0020result\u0020depends\u0020on\u0020that."""
-\u0020\u0020\u0020\u0020session\u0020=\u0020build_session(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"local[*]",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.sql.shuffle.partitions":\u0020"8",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.driver.memory":\u0020"8g",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.ui.showConsoleProgress":\u0020"false",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.sql.session.timeZone":\u0020"America/New_York",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"spark.checkpoint.dir":\u0020str(tmp_path_factory.mktemp("shared")),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020},
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020session.sparkContext.setLogLevel("ERROR")
-\u0020\u0020\u0020\u0020yield\u0020session
-\u0020\u0020\u0020\u0020session.stop()
+def spark(tmp_path_factory):
+    """A local session. Its zone has daylight saving, to show that no result depends on that."""
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
-def\u0020small_dir():
-\u0020\u0020\u0020\u0020return\u0020os.path.join(os.environ["TEST_DATA_DIR"],\u0020"sf0.001")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def\u0020data_dir():
-\u0020\u0020\u0020\u0020return\u0020os.path.join(os.environ["TEST_DATA_DIR"],\u0020"sf0.01")
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture
-def\u0020out(tmp_path):
-\u0020\u0020\u0020\u0020return\u0020str(tmp_path\u0020/\u0020"out")
+def out(tmp_path):
+    return str(tmp_path / "out")
 
 
 @pytest.fixture
-def\u0020many_slices(spark):
-\u0020\u0020\u0020\u0020"""Keep\u0020tiny\u0020shuffles\u0020in\u0020eight\u0020partitions,\u0020so\u0020that\u0020results\u0020must\u0020be\u0020stitched\u0020across\u0020them."""
-\u0020\u0020\u0020\u0020with\u0020settings(spark,\u0020{"spark.sql.adaptive.coalescePartitions.enabled":\u0020"false"}):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
+def many_slices(spark):
+    """Keep tiny shuffles in eight partitions, so that results must be stitched across them."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

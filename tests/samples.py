@@ -1,71 +1,71 @@
-"""Small\u0020tables\u0020that\u0020are\u0020made\u0020up\u0020for\u0020the\u0020tests,\u0020with\u0020results\u0020that\u0020can\u0020be\u0020worked\u0020out\u0020by\u0020hand."""
+"""Small tables that are made up for the tests, with results that can be worked out by hand."""
 
-from\u0020datetime\u0020import\u0020datetime
+from datetime import datetime
 
-from\u0020tests.support\u0020import\u0020NAN,\u0020table
-from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
+from tests.support import NAN, table
+from tillwise.sources.tables import ORDER_COLUMNS
 
-HEADER\u0020=\u0020",".join(ORDER_COLUMNS)
+HEADER = ",".join(ORDER_COLUMNS)
 
-#\u0020A\u0020two-line\u0020order,\u0020gaps\u0020between\u0020dates,\u0020a\u0020tied\u0020segment\u0020and\u0020customers\u0020in\u0020two\u0020regions.
-ORDERS\u0020=\u0020[
-\u0020\u0020\u0020\u0020("o1",\u0020"2024-01-01",\u0020"c1",\u0020"p1",\u0020"Desk\u0020Oak",\u00201,\u0020100.0,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o1",\u0020"2024-01-01",\u0020"c1",\u0020"p2",\u0020"Lamp\u0020Red",\u00202,\u002010.0,\u0020"North",\u0020"Corporate"),
-\u0020\u0020\u0020\u0020("o2",\u0020"2024-01-02",\u0020"c2",\u0020"p2",\u0020"Lamp\u0020Red",\u00205,\u002010.0,\u0020"South",\u0020"Corporate"),
-\u0020\u0020\u0020\u0020("o3",\u0020"2024-01-04",\u0020"c2",\u0020"p3",\u0020"Desk\u0020Pine",\u00201,\u002080.0,\u0020"South",\u0020"Corporate"),
-\u0020\u0020\u0020\u0020("o4",\u0020"2024-01-05",\u0020"c3",\u0020"p2",\u0020"Lamp\u0020Red",\u00206,\u002010.0,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o5",\u0020"2024-01-09",\u0020"c3",\u0020"p3",\u0020"Desk\u0020Pine",\u00201,\u002080.0,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o6",\u0020"2024-01-10",\u0020"c2",\u0020"p2",\u0020"Lamp\u0020Red",\u00204,\u002010.0,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o7",\u0020"2024-01-15",\u0020"c4",\u0020"p1",\u0020"Desk\u0020Oak",\u00201,\u0020100.0,\u0020"South",\u0020"Home\u0020Office"),
-\u0020\u0020\u0020\u0020("o8",\u0020"2024-01-20",\u0020"c3",\u0020"p2",\u0020"Lamp\u0020Red",\u00207,\u002010.0,\u0020"South",\u0020"Corporate"),
+# A two-line order, gaps between dates, a tied segment and customers in two regions.
+ORDERS = [
+    ("o1", "2024-01-01", "c1", "p1", "Desk Oak", 1, 100.0, "North", "Consumer"),
+    ("o1", "2024-01-01", "c1", "p2", "Lamp Red", 2, 10.0, "North", "Corporate"),
+    ("o2", "2024-01-02", "c2", "p2", "Lamp Red", 5, 10.0, "South", "Corporate"),
+    ("o3", "2024-01-04", "c2", "p3", "Desk Pine", 1, 80.0, "South", "Corporate"),
+    ("o4", "2024-01-05", "c3", "p2", "Lamp Red", 6, 10.0, "North", "Consumer"),
+    ("o5", "2024-01-09", "c3", "p3", "Desk Pine", 1, 80.0, "North", "Consumer"),
+    ("o6", "2024-01-10", "c2", "p2", "Lamp Red", 4, 10.0, "North", "Consumer"),
+    ("o7", "2024-01-15", "c4", "p1", "Desk Oak", 1, 100.0, "South", "Home Office"),
+    ("o8", "2024-01-20", "c3", "p2", "Lamp Red", 7, 10.0, "South", "Corporate"),
 ]
 
-#\u0020Gaps\u0020in\u0020every\u0020column,\u0020returns,\u0020repeats,\u0020odd\u0020spellings\u0020and\u0020a\u0020time\u0020that\u0020New\u0020York's\u0020clocks\u0020skip.
-ODD_ORDERS\u0020=\u0020[
-\u0020\u0020\u0020\u0020(None,)\u0020*\u00209,
-\u0020\u0020\u0020\u0020("o1",\u0020"2024-03-10\u002002:30:00",\u0020"c1",\u0020"P001",\u0020" Desk\tOak",\u0020-1,\u002099.99,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o9",\u0020"2024-04-01",\u0020"c5",\u0020"P001",\u0020"Desk\u0020Oak",\u00203,\u0020NAN,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o9",\u0020"2025-09-30",\u0020"c5",\u0020"P004",\u0020"\u0020",\u00203,\u00200.333,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020("o9",\u0020"2025-09-30\u002000:00:01",\u0020"c5",\u0020"P004",\u0020"",\u0020None,\u00205.0,\u0020"North",\u0020"Consumer"),
-\u0020\u0020\u0020\u0020(None,\u0020"2024-06-01",\u0020"c6",\u0020"P007",\u0020"Étagère",\u00202,\u00200.1,\u0020"ALL",\u0020""),
-\u0020\u0020\u0020\u0020(None,\u0020"2024-06-01",\u0020"c6",\u0020"P007",\u0020"Étagère",\u00202,\u00200.1,\u0020"",\u0020None),
-\u0020\u0020\u0020\u0020("o10",\u0020None,\u0020"c7",\u0020"P002",\u0020None,\u00204,\u00202.5,\u0020"West",\u0020None),
-\u0020\u0020\u0020\u0020("o10",\u0020None,\u0020"c7",\u0020"P002",\u0020None,\u00204,\u00202.5,\u0020"West",\u0020None),
-\u0020\u0020\u0020\u0020("o11",\u0020"2025-12-31\u002020:00:00",\u0020None,\u0020None,\u0020"\U0001f4a1\u0020Lamp",\u00201,\u00207.0,\u0020"north",\u0020"\uff21"),
-\u0020\u0020\u0020\u0020("",\u0020"2025-01-01",\u0020"",\u0020"",\u0020"Rug",\u00200,\u00200.0,\u0020"North\u0020",\u0020"\U0001f4a1"),
+# Gaps in every column, returns, repeats, odd spellings and a time that New York's clocks skip.
+ODD_ORDERS = [
+    (None,) * 9,
+    ("o1", "2024-03-10 02:30:00", "c1", "P001", "\u00a0Desk\tOak", -1, 99.99, "North", "Consumer"),
+    ("o9", "2024-04-01", "c5", "P001", "Desk Oak", 3, NAN, "North", "Consumer"),
+    ("o9", "2025-09-30", "c5", "P004", " ", 3, 0.333, "North", "Consumer"),
+    ("o9", "2025-09-30 00:00:01", "c5", "P004", "", None, 5.0, "North", "Consumer"),
+    (None, "2024-06-01", "c6", "P007", "E\u0301tagère", 2, 0.1, "ALL", ""),
+    (None, "2024-06-01", "c6", "P007", "Étagère", 2, 0.1, "", None),
+    ("o10", None, "c7", "P002", None, 4, 2.5, "West", None),
+    ("o10", None, "c7", "P002", None, 4, 2.5, "West", None),
+    ("o11", "2025-12-31 20:00:00", None, None, "\U0001f4a1 Lamp", 1, 7.0, "north", "\uff21"),
+    ("", "2025-01-01", "", "", "Rug", 0, 0.0, "North ", "\U0001f4a1"),
 ]
 
 
-def\u0020order_lines(spark,\u0020rows=ORDERS,\u0020first_id=1):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020[]
-\u0020\u0020\u0020\u0020for\u0020line_id,\u0020row\u0020in\u0020enumerate(rows,\u0020start=first_id):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line\u0020=\u0020dict(zip(ORDER_COLUMNS,\u0020row),\u0020line_id=line_id)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line["order_date"]\u0020=\u0020line["order_date"]\u0020and\u0020datetime.fromisoformat(line["order_date"])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines.append(line)
-\u0020\u0020\u0020\u0020return\u0020table(spark,\u0020"order_lines",\u0020lines)
+def order_lines(spark, rows=ORDERS, first_id=1):
+    lines = []
+    for line_id, row in enumerate(rows, start=first_id):
+        line = dict(zip(ORDER_COLUMNS, row), line_id=line_id)
+        line["order_date"] = line["order_date"] and datetime.fromisoformat(line["order_date"])
+        lines.append(line)
+    return table(spark, "order_lines", lines)
 
 
-def\u0020order_file(*rows):
-\u0020\u0020\u0020\u0020return\u0020"\n".join([HEADER,\u0020*(",".join(map(str,\u0020row))\u0020for\u0020row\u0020in\u0020rows)])\u0020+\u0020"\n"
+def order_file(*rows):
+    return "\n".join([HEADER, *(",".join(map(str, row)) for row in rows)]) + "\n"
 
 
-def\u0020uploads(spark,\u0020texts,\u0020days=None,\u0020first_id=1):
-\u0020\u0020\u0020\u0020"""Uploads\u0020numbered\u0020from\u0020``first_id``,\u0020sent\u0020on\u0020the\u0020given\u0020days\u0020of\u0020January\u0020or\u0020all\u0020at\u0020once."""
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"upload_id":\u0020upload_id,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"file_name":\u0020f"file{upload_id}.csv",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"uploaded_at":\u0020datetime(2025,\u00201,\u0020days[index]\u0020if\u0020days\u0020else\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"csv_text":\u0020text,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020index,\u0020(upload_id,\u0020text)\u0020in\u0020enumerate(enumerate(texts,\u0020start=first_id))
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020return\u0020table(spark,\u0020"order_uploads",\u0020rows)
+def uploads(spark, texts, days=None, first_id=1):
+    """Uploads numbered from ``first_id``, sent on the given days of January or all at once."""
+    rows = [
+        {
+            "upload_id": upload_id,
+            "file_name": f"file{upload_id}.csv",
+            "uploaded_at": datetime(2025, 1, days[index] if days else 1),
+            "csv_text": text,
+        }
+        for index, (upload_id, text) in enumerate(enumerate(texts, start=first_id))
+    ]
+    return table(spark, "order_uploads", rows)
 
 
-def\u0020sheets(spark,\u0020texts):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"sheet_id":\u0020number,\u0020"file_name":\u0020"sheet.csv",\u0020"csv_text":\u0020text}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020number,\u0020text\u0020in\u0020enumerate(texts,\u0020start=1)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020return\u0020table(spark,\u0020"shop_sheets",\u0020rows)
+def sheets(spark, texts):
+    rows = [
+        {"sheet_id": number, "file_name": "sheet.csv", "csv_text": text}
+        for number, text in enumerate(texts, start=1)
+    ]
+    return table(spark, "shop_sheets", rows)

@@ -1,100 +1,100 @@
-"""Helpers\u0020for\u0020building\u0020small\u0020tables\u0020and\u0020comparing\u0020results."""
+"""Helpers for building small tables and comparing results."""
 
-import\u0020math
-from\u0020collections.abc\u0020import\u0020Iterable,\u0020Iterator,\u0020Sequence
-from\u0020contextlib\u0020import\u0020contextmanager
-from\u0020pathlib\u0020import\u0020Path
-from\u0020unittest.mock\u0020import\u0020patch
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
-import\u0020duckdb
-import\u0020numpy\u0020as\u0020np
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
-from\u0020pyspark.sql.types\u0020import\u0020StructType
+import duckdb
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from\u0020tillwise.session\u0020import\u0020small_table
-from\u0020tillwise.sources\u0020import\u0020files
-from\u0020tillwise.sources.tables\u0020import\u0020SCHEMAS
+from tillwise.session import small_table
+from tillwise.sources import files
+from tillwise.sources.tables import SCHEMAS
 
-NAN\u0020=\u0020float("nan")
+NAN = float("nan")
 
 
-def\u0020table(spark:\u0020SparkSession,\u0020name:\u0020str,\u0020rows:\u0020Iterable[dict])\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Rows\u0020of\u0020one\u0020of\u0020the\u0020declared\u0020tables.\u0020Columns\u0020that\u0020a\u0020row\u0020leaves\u0020out\u0020are\u0020null."""
-\u0020\u0020\u0020\u0020names\u0020=\u0020StructType.fromDDL(SCHEMAS[name]).names
-\u0020\u0020\u0020\u0020return\u0020small_table(spark,\u0020[[row.get(column)\u0020for\u0020column\u0020in\u0020names]\u0020for\u0020row\u0020in\u0020rows],\u0020SCHEMAS[name])
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of one of the declared tables. Columns that a row leaves out are null."""
+    names = StructType.fromDDL(SCHEMAS[name]).names
+    return small_table(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])
 
 
-def\u0020tuples(df:\u0020DataFrame,\u0020*columns:\u0020str)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020"""The\u0020rows\u0020as\u0020plain\u0020tuples,\u0020in\u0020the\u0020order\u0020in\u0020which\u0020Spark\u0020returns\u0020them."""
-\u0020\u0020\u0020\u0020return\u0020[tuple(row)\u0020for\u0020row\u0020in\u0020(df.select(*columns)\u0020if\u0020columns\u0020else\u0020df).collect()]
+def tuples(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in the order in which Spark returns them."""
+    return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
-def\u0020sql_rows(data_dir:\u0020str,\u0020statement:\u0020str,\u0020columns:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020"""Run\u0020DuckDB\u0020SQL\u0020over\u0020a\u0020folder's\u0020tables,\u0020checking\u0020the\u0020names\u0020of\u0020its\u0020columns\u0020if\u0020given."""
-\u0020\u0020\u0020\u0020with\u0020duckdb.connect()\u0020as\u0020connection:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020path\u0020in\u0020Path(data_dir).glob("*.parquet"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020source\u0020=\u0020path\u0020/\u0020"*.parquet"\u0020if\u0020path.is_dir()\u0020else\u0020path
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020connection.execute(f"CREATE\u0020VIEW\u0020{path.stem}\u0020AS\u0020FROM\u0020read_parquet('{source}')")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020result\u0020=\u0020connection.sql(statement)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020columns\u0020is\u0020None\u0020or\u0020result.columns\u0020==\u0020list(columns)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020result.fetchall()
+def sql_rows(data_dir: str, statement: str, columns: Sequence[str] | None = None) -> list[tuple]:
+    """Run DuckDB SQL over a folder's tables, checking the names of its columns if given."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
+        result = connection.sql(statement)
+        assert columns is None or result.columns == list(columns)
+        return result.fetchall()
 
 
-def\u0020assert_same_rows(actual:\u0020Iterable[Sequence],\u0020expected:\u0020Iterable[Sequence])\u0020->\u0020None:
-\u0020\u0020\u0020\u0020"""Both\u0020hold\u0020the\u0020same\u0020rows\u0020in\u0020any\u0020order,\u0020with\u0020doubles\u0020equal\u0020to\u0020nine\u0020digits."""
-\u0020\u0020\u0020\u0020actual,\u0020expected\u0020=\u0020(sorted(map(tuple,\u0020rows),\u0020key=_sort_key)\u0020for\u0020rows\u0020in\u0020(actual,\u0020expected))
-\u0020\u0020\u0020\u0020assert\u0020len(actual)\u0020==\u0020len(expected),\u0020f"{len(actual)}\u0020rows\u0020instead\u0020of\u0020{len(expected)}"
-\u0020\u0020\u0020\u0020for\u0020got,\u0020wanted\u0020in\u0020zip(actual,\u0020expected):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020len(got)\u0020==\u0020len(wanted)\u0020and\u0020all(map(_same,\u0020got,\u0020wanted)),\u0020f"{got}\u0020is\u0020not\u0020{wanted}"
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Both hold the same rows in any order, with doubles equal to nine digits."""
+    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
-def\u0020pairwise_auc(labels:\u0020Sequence,\u0020scores:\u0020Sequence[float])\u0020->\u0020float\u0020|\u0020None:
-\u0020\u0020\u0020\u0020"""ROC\u0020AUC\u0020by\u0020comparing\u0020every\u0020positive\u0020with\u0020every\u0020negative."""
-\u0020\u0020\u0020\u0020labels,\u0020scores\u0020=\u0020np.array(labels,\u0020dtype=bool),\u0020np.array(scores)
-\u0020\u0020\u0020\u0020margins\u0020=\u0020np.subtract.outer(scores[labels],\u0020scores[~labels])
-\u0020\u0020\u0020\u0020return\u0020float((np.sign(margins).mean()\u0020+\u00201)\u0020/\u00202)\u0020if\u0020margins.size\u0020else\u0020None
+def pairwise_auc(labels: Sequence, scores: Sequence[float]) -> float | None:
+    """ROC AUC by comparing every positive with every negative."""
+    labels, scores = np.array(labels, dtype=bool), np.array(scores)
+    margins = np.subtract.outer(scores[labels], scores[~labels])
+    return float((np.sign(margins).mean() + 1) / 2) if margins.size else None
 
 
 @contextmanager
-def\u0020settings(spark:\u0020SparkSession,\u0020values:\u0020dict[str,\u0020str])\u0020->\u0020Iterator[None]:
-\u0020\u0020\u0020\u0020"""Change\u0020session\u0020settings\u0020for\u0020the\u0020length\u0020of\u0020a\u0020block."""
-\u0020\u0020\u0020\u0020before\u0020=\u0020{name:\u0020spark.conf.get(name)\u0020for\u0020name\u0020in\u0020values}
-\u0020\u0020\u0020\u0020for\u0020name,\u0020value\u0020in\u0020values.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
-\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
-\u0020\u0020\u0020\u0020finally:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020value\u0020in\u0020before.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(name,\u0020value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
-class\u0020Stopped(Exception):
-\u0020\u0020\u0020\u0020"""Stands\u0020for\u0020a\u0020crash."""
+class Stopped(Exception):
+    """Stands for a crash."""
 
 
 @contextmanager
-def\u0020stopped_before_completion()\u0020->\u0020Iterator[None]:
-\u0020\u0020\u0020\u0020"""Make\u0020a\u0020job\u0020fail\u0020at\u0020the\u0020worst\u0020moment:\u0020all\u0020its\u0020tables\u0020written,\u0020but\u0020not\u0020yet\u0020marked\u0020complete."""
-\u0020\u0020\u0020\u0020write_json\u0020=\u0020files.write_json
+def stopped_before_completion() -> Iterator[None]:
+    """Make a job fail at the worst moment: all its tables written, but not yet marked complete."""
+    write_json = files.write_json
 
-\u0020\u0020\u0020\u0020def\u0020write_unless_marker(spark:\u0020SparkSession,\u0020location:\u0020str,\u0020document:\u0020object)\u0020->\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020location.endswith("_COMPLETE"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020Stopped
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_json(spark,\u0020location,\u0020document)
+    def write_unless_marker(spark: SparkSession, location: str, document: object) -> None:
+        if location.endswith("_COMPLETE"):
+            raise Stopped
+        write_json(spark, location, document)
 
-\u0020\u0020\u0020\u0020with\u0020patch.object(files,\u0020"write_json",\u0020write_unless_marker):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
+    with patch.object(files, "write_json", write_unless_marker):
+        yield
 
 
-def\u0020_sort_key(row:\u0020tuple)\u0020->\u0020tuple:
-\u0020\u0020\u0020\u0020exact\u0020=\u0020[repr(value)\u0020for\u0020value\u0020in\u0020row\u0020if\u0020not\u0020isinstance(value,\u0020(int,\u0020float))]
-\u0020\u0020\u0020\u0020whole\u0020=\u0020[value\u0020for\u0020value\u0020in\u0020row\u0020if\u0020isinstance(value,\u0020int)]
-\u0020\u0020\u0020\u0020doubles\u0020=\u0020[math.inf\u0020if\u0020math.isnan(v)\u0020else\u0020v\u0020for\u0020v\u0020in\u0020row\u0020if\u0020isinstance(v,\u0020float)]
-\u0020\u0020\u0020\u0020return\u0020exact,\u0020whole,\u0020doubles
+def _sort_key(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, (int, float))]
+    whole = [value for value in row if isinstance(value, int)]
+    doubles = [math.inf if math.isnan(v) else v for v in row if isinstance(v, float)]
+    return exact, whole, doubles
 
 
-def\u0020_same(got:\u0020object,\u0020wanted:\u0020object)\u0020->\u0020bool:
-\u0020\u0020\u0020\u0020if\u0020isinstance(got,\u0020float)\u0020and\u0020isinstance(wanted,\u0020(int,\u0020float)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020both_nan\u0020=\u0020math.isnan(got)\u0020and\u0020math.isnan(wanted)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020both_nan\u0020or\u0020math.isclose(got,\u0020wanted,\u0020rel_tol=1e-9,\u0020abs_tol=1e-9)
-\u0020\u0020\u0020\u0020return\u0020got\u0020==\u0020wanted
+def _same(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, (int, float)):
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return got == wanted

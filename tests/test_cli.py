@@ -1,29 +1,29 @@
-"""Running\u0020jobs\u0020from\u0020the\u0020command\u0020line."""
+"""Running jobs from the command line."""
 
-import\u0020inspect
+import inspect
 
-import\u0020pytest
+import pytest
 
-from\u0020tests.support\u0020import\u0020tuples
-from\u0020tillwise\u0020import\u0020cli
-from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
-from\u0020tillwise.streaming\u0020import\u0020grades
+from tests.support import tuples
+from tillwise import cli
+from tillwise.sources.outputs import OutputFolder
+from tillwise.streaming import grades
 
 
-@pytest.mark.parametrize("name",\u0020cli.JOBS)
-def\u0020test_every_job_takes_the_parameters_that_its_command_offers(name):
-\u0020\u0020\u0020\u0020job\u0020=\u0020cli.JOBS[name]
-\u0020\u0020\u0020\u0020inspect.signature(job.run).bind(*job.tables,\u0020"output",\u0020**dict.fromkeys(job.parameters))
+@pytest.mark.parametrize("name", cli.JOBS)
+def test_every_job_takes_the_parameters_that_its_command_offers(name):
+    job = cli.JOBS[name]
+    inspect.signature(job.run).bind(*job.tables, "output", **dict.fromkeys(job.parameters))
 
 
-def\u0020test_a_batch_job_with_options(spark,\u0020small_dir,\u0020out,\u0020capsys):
-\u0020\u0020\u0020\u0020cli.main(["sales-dashboard",\u0020small_dir,\u0020out,\u0020"--region",\u0020"North",\u0020"--top",\u0020"3"],\u0020spark)
-\u0020\u0020\u0020\u0020version\u0020=\u0020OutputFolder(spark,\u0020out).latest()
-\u0020\u0020\u0020\u0020assert\u0020capsys.readouterr().out.strip()\u0020==\u0020version.path
-\u0020\u0020\u0020\u0020assert\u0020version.read("top_products").count()\u0020==\u00203
-\u0020\u0020\u0020\u0020assert\u0020set(tuples(version.read("segments"),\u0020"region"))\u0020==\u0020{("North",)}
+def test_a_batch_job_with_options(spark, small_dir, out, capsys):
+    cli.main(["sales-dashboard", small_dir, out, "--region", "North", "--top", "3"], spark)
+    version = OutputFolder(spark, out).latest()
+    assert capsys.readouterr().out.strip() == version.path
+    assert version.read("top_products").count() == 3
+    assert set(tuples(version.read("segments"), "region")) == {("North",)}
 
 
-def\u0020test_a_stream_catches_up_and_stops(spark,\u0020small_dir,\u0020out):
-\u0020\u0020\u0020\u0020cli.main(["stream-grades",\u0020small_dir,\u0020out],\u0020spark)
-\u0020\u0020\u0020\u0020assert\u0020sum(row.share\u0020for\u0020row\u0020in\u0020grades.read_counts(spark,\u0020out).collect())\u0020==\u0020pytest.approx(1)
+def test_a_stream_catches_up_and_stops(spark, small_dir, out):
+    cli.main(["stream-grades", small_dir, out], spark)
+    assert sum(row.share for row in grades.read_counts(spark, out).collect()) == pytest.approx(1)

@@ -1,210 +1,210 @@
-"""Reading\u0020CSV\u0020from\u0020table\u0020cells\u0020and\u0020from\u0020files.\u0020All\u0020damaged\u0020files\u0020here\u0020are\u0020made\u0020up\u0020for\u0020the\u0020tests."""
-
-import\u0020csv
-import\u0020io
-from\u0020datetime\u0020import\u0020datetime
-
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020pyspark.errors\u0020import\u0020PySparkException
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020tests.samples\u0020import\u0020HEADER,\u0020ORDERS,\u0020order_file,\u0020order_lines,\u0020sheets,\u0020uploads
-from\u0020tests.support\u0020import\u0020NAN,\u0020assert_same_rows,\u0020table,\u0020tuples
-from\u0020tillwise.functions\u0020import\u0020csv_text
-from\u0020tillwise.functions.columns\u0020import\u0020MissingColumnsError
-from\u0020tillwise.functions.parsing\u0020import\u0020MISSING_TOKENS
-from\u0020tillwise.jobs\u0020import\u0020order_ingest,\u0020sheet_report
-from\u0020tillwise.session\u0020import\u0020small_table
-from\u0020tillwise.sources\u0020import\u0020csv_files
-from\u0020tillwise.sources\u0020import\u0020sheets\u0020as\u0020sheet_source
-from\u0020tillwise.sources\u0020import\u0020uploads\u0020as\u0020upload_source
-from\u0020tillwise.sources.tables\u0020import\u0020ORDER_COLUMNS
-
-AWKWARD_TEXT\u0020=\u0020st.text(alphabet='a,"\r\n\\\u0020\t#é ',\u0020max_size=6)
-GOOD\u0020=\u0020",".join(map(str,\u0020ORDERS[0]))
-
-
-@settings(max_examples=8,\u0020deadline=None,\u0020derandomize=True,\u0020database=None)
-@given(records=st.lists(st.lists(AWKWARD_TEXT,\u0020min_size=2,\u0020max_size=4),\u0020min_size=30,\u0020max_size=60))
-def\u0020test_whatever_a_csv_writer_wrote_is_split_back(spark,\u0020records):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[]
-\u0020\u0020\u0020\u0020for\u0020ending,\u0020quoting\u0020in\u0020[("\n",\u0020csv.QUOTE_ALL),\u0020("\r\n",\u0020csv.QUOTE_MINIMAL)]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020buffer\u0020=\u0020io.StringIO()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020csv.writer(buffer,\u0020lineterminator=ending,\u0020quoting=quoting).writerows(records)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts\u0020+=\u0020[buffer.getvalue(),\u0020"\ufeff\n\u0020\t\r\n"\u0020+\u0020buffer.getvalue().removesuffix(ending)]
-\u0020\u0020\u0020\u0020files\u0020=\u0020small_table(spark,\u0020[(text,)\u0020for\u0020text\u0020in\u0020texts],\u0020"text\u0020string")
-\u0020\u0020\u0020\u0020split\u0020=\u0020files.select(F.transform(csv_text.records("text"),\u0020csv_text.fields))
-\u0020\u0020\u0020\u0020assert\u0020tuples(split)\u0020==\u0020[(records,)]\u0020*\u0020len(texts)
-
-
-def\u0020test_huge_fields_and_records_are_split_whole(spark):
-\u0020\u0020\u0020\u0020text\u0020=\u0020'"'\u0020+\u0020'x""\n'\u0020*\u0020200_000\u0020+\u0020'"'\u0020+\u0020",y"\u0020*\u0020100_000\u0020+\u0020"\n"\u0020*\u0020100_000
-\u0020\u0020\u0020\u0020fields\u0020=\u0020small_table(spark,\u0020[(text,)],\u0020"text\u0020string").select(csv_text.header("text")).first()[0]
-\u0020\u0020\u0020\u0020assert\u0020fields\u0020==\u0020['x"\n'\u0020*\u0020200_000]\u0020+\u0020["y"]\u0020*\u0020100_000
-
-
-def\u0020test_each_file_gets_the_first_status_that_fits(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020"no_file",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("",\u0020"empty",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("\ufeff\n\u0020\u0020\n",\u0020"empty",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(HEADER.replace("region",\u0020"\u0020region")\u0020+\u0020"\nx,y",\u0020"missing_columns",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(HEADER.replace(",",\u0020";"),\u0020"missing_columns",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f'{HEADER},"note\n{GOOD}',\u0020"bad_records",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f"{HEADER}\n{GOOD}\n{GOOD},",\u0020"bad_records",\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(HEADER,\u0020"ok",\u00200),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f"\ufeff{HEADER}\r\n\r\n{GOOD}\r\n{GOOD}\r\nshort\r\n,",\u0020"ok",\u00204),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020found\u0020=\u0020upload_source.statuses(uploads(spark,\u0020[text\u0020for\u0020text,\u0020_,\u0020_\u0020in\u0020cases]))
-\u0020\u0020\u0020\u0020assert\u0020tuples(found,\u0020"status",\u0020"row_count")\u0020==\u0020[case[1:]\u0020for\u0020case\u0020in\u0020cases]
-\u0020\u0020\u0020\u0020assert\u0020all((row.reason\u0020is\u0020None)\u0020==\u0020(row.status\u0020==\u0020"ok")\u0020for\u0020row\u0020in\u0020found.collect())
-
-
-def\u0020test_header_check_lists_missing_and_extra_names(spark):
-\u0020\u0020\u0020\u0020header\u0020=\u0020HEADER.replace("region",\u0020'"Region"').replace("quantity",\u0020'"quantity"')\u0020+\u0020",revenue,a,a"
-\u0020\u0020\u0020\u0020assert\u0020tuples(upload_source.header_checks(uploads(spark,\u0020[header\u0020+\u0020"\nx",\u0020None])))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u002012,\u0020"region",\u0020"Region|a|revenue",\u0020False),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u00200,\u0020"|".join(sorted(ORDER_COLUMNS)),\u0020"",\u0020False),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_fields_bind_by_name_and_extra_columns_are_kept(spark,\u0020out):
-\u0020\u0020\u0020\u0020reordered\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"revenue,note,{','.join(reversed(ORDER_COLUMNS))},note\n"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'junk,rush,Consumer,\u0020North\u0020,2.5,4,"Desk\u0020""XL"",\nOak\\",p1,N/A,2024-03-10\u002002:30:00,o1,x\n'
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020",,,,1e1,NA"
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020version\u0020=\u0020order_ingest.run(uploads(spark,\u0020[reordered,\u0020f"{HEADER}\n{GOOD}\no2,never"]),\u0020out)
-\u0020\u0020\u0020\u0020when,\u0020name\u0020=\u0020datetime(2024,\u00203,\u002010,\u00202,\u002030),\u0020'Desk\u0020"XL",\nOak\\'
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("orders"),\u0020"record_no",\u0020*ORDER_COLUMNS,\u0020"revenue",\u0020"extras")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u0020"o1",\u0020when,\u0020None,\u0020"p1",\u0020name,\u00204,\u00202.5,\u0020"\u0020North\u0020",\u0020"Consumer",\u002010,\u0020{"note":\u0020"rush"}),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u0020*[None]\u0020*\u00206,\u002010.0,\u0020None,\u0020None,\u0020None,\u0020{"note":\u0020None}),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020rejected\u0020=\u0020version.read("files").where("status\u0020<>\u0020'ok'")
-\u0020\u0020\u0020\u0020assert\u0020tuples(rejected,\u0020"file_name",\u0020"reason")\u0020==\u0020[("file2.csv",\u0020"bad_date\u0020in\u0020record\u00202")]
-
-
-def\u0020test_quarantine_gives_each_bad_record_its_first_reason(spark,\u0020out):
-\u0020\u0020\u0020\u0020records\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020GOOD,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"o,2025-02-30,c,p,n,two,85d,r,s",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"o,NA,c,p,n,3.0,85d,r,s",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'o,,c,p,n,3,"12,50",r,s',
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"o,never,c,p,n,1,1,r,s,surplus",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020'o,never,c,p,"cut,\noff,1,1,r,s,t,u',
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020texts\u0020=\u0020["\n".join([HEADER,\u0020*records]),\u0020"order_id,order_date\no,never"]
-\u0020\u0020\u0020\u0020stored\u0020=\u0020order_ingest.quarantine(uploads(spark,\u0020texts),\u0020out).read("quarantine")
-\u0020\u0020\u0020\u0020assert\u0020tuples(stored,\u0020"record_no",\u0020"reason",\u0020"bad_value",\u0020"record")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u0020"bad_date",\u0020"2025-02-30",\u0020records[1]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(3,\u0020"bad_quantity",\u0020"3.0",\u0020records[2]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(4,\u0020"bad_price",\u0020"12,50",\u0020records[3]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(5,\u0020"surplus_fields",\u0020None,\u0020records[4]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(6,\u0020"unclosed_quote",\u0020None,\u0020records[5]),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020tuples(stored.select("file_name").distinct())\u0020==\u0020[("file1.csv",)]
-
-
-def\u0020test_start_up_takes_the_file_or_the_fallback_but_never_both(spark):
-\u0020\u0020\u0020\u0020sent\u0020=\u0020uploads(spark,\u0020[order_file(ORDERS[2]),\u0020HEADER,\u0020order_file(ORDERS[2],\u0020["o",\u0020"never"])])
-\u0020\u0020\u0020\u0020outcomes\u0020=\u0020order_ingest.start_up_outcomes(sent,\u0020order_lines(spark)).orderBy("upload_id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(outcomes,\u0020"source",\u0020"row_count",\u0020"revenue",\u0020"last_date",\u0020"reason")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file",\u00201,\u002050,\u0020datetime(2024,\u00201,\u00202),\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file",\u00200,\u00200,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("fallback",\u00209,\u0020600,\u0020datetime(2024,\u00201,\u002020),\u0020"bad_date\u0020in\u0020record\u00202"),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_sheet_report_picks_the_first_of_the_largest_records(spark,\u0020out):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020None,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"price,product,units_sold\n10,Lamp,9\n10,Lamp,9\n40f,Rug,9\n50,\u0020Desk\u0020,2.0",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product,units_sold,price\nChair,1,100\nShort",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"product,price\nSofa,900",
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020version\u0020=\u0020sheet_report.run(sheets(spark,\u0020texts),\u0020out)
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("summary"))\u0020==\u0020[(7,\u00204,\u0020380,\u0020"\u0020Desk\u0020",\u0020100)]
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("first_records"),\u0020"sheet_id",\u0020"record_no")[3:]\u0020==\u0020[(2,\u00204),\u0020(3,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("columns"),\u0020"data_type",\u0020"non_null")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("text",\u00207),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("float",\u00205),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("float",\u00205),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020tuples(sheet_report.summary(version.read("records").limit(0)))\u0020==\u0020[(0,\u00200,\u00200,\u0020None,\u0020None)]
-
-
-def\u0020test_sheet_types_are_inferred_from_all_fields(spark):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020['a,b,c,d,e,a\n1,"2",TRUE,NA,1,\u00201,surplus\n-3,3.0,false,,true',\u0020"only",\u0020""]
-\u0020\u0020\u0020\u0020found\u0020=\u0020sheet_source.inferred_schemas(sheets(spark,\u0020texts)).orderBy("sheet_id",\u0020"column_no")
-\u0020\u0020\u0020\u0020assert\u0020tuples(found,\u0020"column_name",\u0020"inferred_type",\u0020"records",\u0020"non_null")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a",\u0020"integer",\u00202,\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("b",\u0020"float",\u00202,\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c",\u0020"boolean",\u00202,\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("d",\u0020"empty",\u00202,\u00200),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("e",\u0020"text",\u00202,\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a",\u0020"text",\u00202,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("only",\u0020"empty",\u00200,\u00200),
-\u0020\u0020\u0020\u0020]
-
-
-@settings(max_examples=3,\u0020deadline=None,\u0020derandomize=True,\u0020database=None)
-@given(names=st.lists(AWKWARD_TEXT,\u0020min_size=150,\u0020max_size=200))
-def\u0020test_an_export_is_loaded_back_unchanged(spark,\u0020tmp_path_factory,\u0020names):
-\u0020\u0020\u0020\u0020names\u0020=\u0020[*names,\u0020"NA",\u0020None,\u0020"a\r\nb",\u0020"\r",\u0020"\ufeffx",\u0020"nul\x00",\u0020"x"\u0020*\u002070_000]
-\u0020\u0020\u0020\u0020when\u0020=\u0020datetime(2024,\u00203,\u002010,\u00202,\u002030,\u00200,\u0020123456)
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"line_id":\u0020n,\u0020"order_date":\u0020when,\u0020"product_name":\u0020name,\u0020"segment":\u0020name,\u0020"unit_price":\u0020NAN}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020n,\u0020name\u0020in\u0020enumerate(names)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020lines\u0020=\u0020table(spark,\u0020"order_lines",\u0020rows)
-\u0020\u0020\u0020\u0020folder\u0020=\u0020str(tmp_path_factory.mktemp("export")\u0020/\u0020"orders")
-\u0020\u0020\u0020\u0020csv_files.export_csv(lines.select(*reversed(lines.columns)),\u0020folder)
-\u0020\u0020\u0020\u0020loaded\u0020=\u0020csv_files.load_orders(spark,\u0020folder,\u0020{"line_id":\u0020"integer"})
-\u0020\u0020\u0020\u0020kept\u0020=\u0020[None\u0020if\u0020name\u0020in\u0020MISSING_TOKENS\u0020else\u0020name\u0020for\u0020name\u0020in\u0020names]
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tuples(loaded,\u0020"line_id",\u0020"order_date",\u0020"product_name",\u0020"segment",\u0020"unit_price"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(n,\u0020when,\u0020name,\u0020name,\u0020None)\u0020for\u0020n,\u0020name\u0020in\u0020enumerate(kept)],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_any_csv_is_scanned_with_inferred_types(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020path\u0020=\u0020tmp_path\u0020/\u0020"any.csv"
-\u0020\u0020\u0020\u0020path.write_text("n,x.y,flag,day,word,gap\n1,2,True,2024-01-05,40f,\nNA,2.5,false,,7,N/A\n")
-\u0020\u0020\u0020\u0020scanned\u0020=\u0020csv_files.scan_csv(spark,\u0020str(path),\u0020date_columns=["day"])
-\u0020\u0020\u0020\u0020types\u0020=\u0020["bigint",\u0020"double",\u0020"boolean",\u0020"timestamp_ntz",\u0020"string",\u0020"string"]
-\u0020\u0020\u0020\u0020assert\u0020[data_type\u0020for\u0020_,\u0020data_type\u0020in\u0020scanned.dtypes]\u0020==\u0020types
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020scanned.collect(),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[(1,\u00202.0,\u0020True,\u0020datetime(2024,\u00201,\u00205),\u0020"40f",\u0020None),\u0020(None,\u00202.5,\u0020False,\u0020None,\u0020"7",\u0020None)],
-\u0020\u0020\u0020\u0020)
-
-
-def\u0020test_a_bad_export_is_refused(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"short.csv").write_text(HEADER.removesuffix(",segment"))
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(MissingColumnsError,\u0020match="segment"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020csv_files.load_orders(spark,\u0020str(tmp_path\u0020/\u0020"short.csv"))
-\u0020\u0020\u0020\u0020(tmp_path\u0020/\u0020"bad.csv").write_text(order_file(["o",\u0020"never"]))
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(PySparkException,\u0020match="unreadable\u0020order_date:\u0020never"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020csv_files.load_orders(spark,\u0020str(tmp_path\u0020/\u0020"bad.csv")).collect()
+"""Reading CSV from table cells and from files. All damaged files here are made up for the tests."""
+
+import csv
+import io
+from datetime import datetime
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tests.samples import HEADER, ORDERS, order_file, order_lines, sheets, uploads
+from tests.support import NAN, assert_same_rows, table, tuples
+from tillwise.functions import csv_text
+from tillwise.functions.columns import MissingColumnsError
+from tillwise.functions.parsing import MISSING_TOKENS
+from tillwise.jobs import order_ingest, sheet_report
+from tillwise.session import small_table
+from tillwise.sources import csv_files
+from tillwise.sources import sheets as sheet_source
+from tillwise.sources import uploads as upload_source
+from tillwise.sources.tables import ORDER_COLUMNS
+
+AWKWARD_TEXT = st.text(alphabet='a,"\r\n\\ \t#é\u2028', max_size=6)
+GOOD = ",".join(map(str, ORDERS[0]))
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(records=st.lists(st.lists(AWKWARD_TEXT, min_size=2, max_size=4), min_size=30, max_size=60))
+def test_whatever_a_csv_writer_wrote_is_split_back(spark, records):
+    texts = []
+    for ending, quoting in [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)]:
+        buffer = io.StringIO()
+        csv.writer(buffer, lineterminator=ending, quoting=quoting).writerows(records)
+        texts += [buffer.getvalue(), "\ufeff\n \t\r\n" + buffer.getvalue().removesuffix(ending)]
+    files = small_table(spark, [(text,) for text in texts], "text string")
+    split = files.select(F.transform(csv_text.records("text"), csv_text.fields))
+    assert tuples(split) == [(records,)] * len(texts)
+
+
+def test_huge_fields_and_records_are_split_whole(spark):
+    text = '"' + 'x""\n' * 200_000 + '"' + ",y" * 100_000 + "\n" * 100_000
+    fields = small_table(spark, [(text,)], "text string").select(csv_text.header("text")).first()[0]
+    assert fields == ['x"\n' * 200_000] + ["y"] * 100_000
+
+
+def test_each_file_gets_the_first_status_that_fits(spark):
+    cases = [
+        (None, "no_file", None),
+        ("", "empty", None),
+        ("\ufeff\n  \n", "empty", None),
+        (HEADER.replace("region", " region") + "\nx,y", "missing_columns", None),
+        (HEADER.replace(",", ";"), "missing_columns", None),
+        (f'{HEADER},"note\n{GOOD}', "bad_records", None),
+        (f"{HEADER}\n{GOOD}\n{GOOD},", "bad_records", None),
+        (HEADER, "ok", 0),
+        (f"\ufeff{HEADER}\r\n\r\n{GOOD}\r\n{GOOD}\r\nshort\r\n,", "ok", 4),
+    ]
+    found = upload_source.statuses(uploads(spark, [text for text, _, _ in cases]))
+    assert tuples(found, "status", "row_count") == [case[1:] for case in cases]
+    assert all((row.reason is None) == (row.status == "ok") for row in found.collect())
+
+
+def test_header_check_lists_missing_and_extra_names(spark):
+    header = HEADER.replace("region", '"Region"').replace("quantity", '"quantity"') + ",revenue,a,a"
+    assert tuples(upload_source.header_checks(uploads(spark, [header + "\nx", None]))) == [
+        (1, 12, "region", "Region|a|revenue", False),
+        (2, 0, "|".join(sorted(ORDER_COLUMNS)), "", False),
+    ]
+
+
+def test_fields_bind_by_name_and_extra_columns_are_kept(spark, out):
+    reordered = (
+        f"revenue,note,{','.join(reversed(ORDER_COLUMNS))},note\n"
+        'junk,rush,Consumer, North ,2.5,4,"Desk ""XL"",\nOak\\",p1,N/A,2024-03-10 02:30:00,o1,x\n'
+        ",,,,1e1,NA"
+    )
+    version = order_ingest.run(uploads(spark, [reordered, f"{HEADER}\n{GOOD}\no2,never"]), out)
+    when, name = datetime(2024, 3, 10, 2, 30), 'Desk "XL",\nOak\\'
+    assert tuples(version.read("orders"), "record_no", *ORDER_COLUMNS, "revenue", "extras") == [
+        (1, "o1", when, None, "p1", name, 4, 2.5, " North ", "Consumer", 10, {"note": "rush"}),
+        (2, *[None] * 6, 10.0, None, None, None, {"note": None}),
+    ]
+    rejected = version.read("files").where("status <> 'ok'")
+    assert tuples(rejected, "file_name", "reason") == [("file2.csv", "bad_date in record 2")]
+
+
+def test_quarantine_gives_each_bad_record_its_first_reason(spark, out):
+    records = [
+        GOOD,
+        "o,2025-02-30,c,p,n,two,85d,r,s",
+        "o,NA,c,p,n,3.0,85d,r,s",
+        'o,,c,p,n,3,"12,50",r,s',
+        "o,never,c,p,n,1,1,r,s,surplus",
+        'o,never,c,p,"cut,\noff,1,1,r,s,t,u',
+    ]
+    texts = ["\n".join([HEADER, *records]), "order_id,order_date\no,never"]
+    stored = order_ingest.quarantine(uploads(spark, texts), out).read("quarantine")
+    assert tuples(stored, "record_no", "reason", "bad_value", "record") == [
+        (2, "bad_date", "2025-02-30", records[1]),
+        (3, "bad_quantity", "3.0", records[2]),
+        (4, "bad_price", "12,50", records[3]),
+        (5, "surplus_fields", None, records[4]),
+        (6, "unclosed_quote", None, records[5]),
+    ]
+    assert tuples(stored.select("file_name").distinct()) == [("file1.csv",)]
+
+
+def test_start_up_takes_the_file_or_the_fallback_but_never_both(spark):
+    sent = uploads(spark, [order_file(ORDERS[2]), HEADER, order_file(ORDERS[2], ["o", "never"])])
+    outcomes = order_ingest.start_up_outcomes(sent, order_lines(spark)).orderBy("upload_id")
+    assert tuples(outcomes, "source", "row_count", "revenue", "last_date", "reason") == [
+        ("file", 1, 50, datetime(2024, 1, 2), None),
+        ("file", 0, 0, None, None),
+        ("fallback", 9, 600, datetime(2024, 1, 20), "bad_date in record 2"),
+    ]
+
+
+def test_sheet_report_picks_the_first_of_the_largest_records(spark, out):
+    texts = [
+        None,
+        "price,product,units_sold\n10,Lamp,9\n10,Lamp,9\n40f,Rug,9\n50, Desk ,2.0",
+        "product,units_sold,price\nChair,1,100\nShort",
+        "product,price\nSofa,900",
+    ]
+    version = sheet_report.run(sheets(spark, texts), out)
+    assert tuples(version.read("summary")) == [(7, 4, 380, " Desk ", 100)]
+    assert tuples(version.read("first_records"), "sheet_id", "record_no")[3:] == [(2, 4), (3, 1)]
+    assert tuples(version.read("columns"), "data_type", "non_null") == [
+        ("text", 7),
+        ("float", 5),
+        ("float", 5),
+    ]
+    assert tuples(sheet_report.summary(version.read("records").limit(0))) == [(0, 0, 0, None, None)]
+
+
+def test_sheet_types_are_inferred_from_all_fields(spark):
+    texts = ['a,b,c,d,e,a\n1,"2",TRUE,NA,1, 1,surplus\n-3,3.0,false,,true', "only", ""]
+    found = sheet_source.inferred_schemas(sheets(spark, texts)).orderBy("sheet_id", "column_no")
+    assert tuples(found, "column_name", "inferred_type", "records", "non_null") == [
+        ("a", "integer", 2, 2),
+        ("b", "float", 2, 2),
+        ("c", "boolean", 2, 2),
+        ("d", "empty", 2, 0),
+        ("e", "text", 2, 2),
+        ("a", "text", 2, 1),
+        ("only", "empty", 0, 0),
+    ]
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(names=st.lists(AWKWARD_TEXT, min_size=150, max_size=200))
+def test_an_export_is_loaded_back_unchanged(spark, tmp_path_factory, names):
+    names = [*names, "NA", None, "a\r\nb", "\r", "\ufeffx", "nul\x00", "x" * 70_000]
+    when = datetime(2024, 3, 10, 2, 30, 0, 123456)
+    rows = [
+        {"line_id": n, "order_date": when, "product_name": name, "segment": name, "unit_price": NAN}
+        for n, name in enumerate(names)
+    ]
+    lines = table(spark, "order_lines", rows)
+    folder = str(tmp_path_factory.mktemp("export") / "orders")
+    csv_files.export_csv(lines.select(*reversed(lines.columns)), folder)
+    loaded = csv_files.load_orders(spark, folder, {"line_id": "integer"})
+    kept = [None if name in MISSING_TOKENS else name for name in names]
+    assert_same_rows(
+        tuples(loaded, "line_id", "order_date", "product_name", "segment", "unit_price"),
+        [(n, when, name, name, None) for n, name in enumerate(kept)],
+    )
+
+
+def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
+    path = tmp_path / "any.csv"
+    path.write_text("n,x.y,flag,day,word,gap\n1,2,True,2024-01-05,40f,\nNA,2.5,false,,7,N/A\n")
+    scanned = csv_files.scan_csv(spark, str(path), date_columns=["day"])
+    types = ["bigint", "double", "boolean", "timestamp_ntz", "string", "string"]
+    assert [data_type for _, data_type in scanned.dtypes] == types
+    assert_same_rows(
+        scanned.collect(),
+        [(1, 2.0, True, datetime(2024, 1, 5), "40f", None), (None, 2.5, False, None, "7", None)],
+    )
+
+
+def test_a_bad_export_is_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text(HEADER.removesuffix(",segment"))
+    with pytest.raises(MissingColumnsError, match="segment"):
+        csv_files.load_orders(spark, str(tmp_path / "short.csv"))
+    (tmp_path / "bad.csv").write_text(order_file(["o", "never"]))
+    with pytest.raises(PySparkException, match="unreadable order_date: never"):
+        csv_files.load_orders(spark, str(tmp_path / "bad.csv")).collect()
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("content",\u0020"rows",\u0020"reason"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(order_file(*ORDERS[:2]),\u00202,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u00209,\u0020"does\u0020not\u0020exist"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("",\u00209,\u0020"missing\u0020required\u0020columns"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(order_file(ORDERS[0],\u0020["o",\u0020"never"]),\u00209,\u0020"unreadable\u0020order_date"),
-\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020ids=["valid",\u0020"absent",\u0020"empty",\u0020"bad\u0020date"],
+    ("content", "rows", "reason"),
+    [
+        (order_file(*ORDERS[:2]), 2, None),
+        (None, 9, "does not exist"),
+        ("", 9, "missing required columns"),
+        (order_file(ORDERS[0], ["o", "never"]), 9, "unreadable order_date"),
+    ],
+    ids=["valid", "absent", "empty", "bad date"],
 )
-def\u0020test_an_unusable_export_gives_way_to_the_fallback(spark,\u0020tmp_path,\u0020content,\u0020rows,\u0020reason):
-\u0020\u0020\u0020\u0020path\u0020=\u0020tmp_path\u0020/\u0020"sales.csv"
-\u0020\u0020\u0020\u0020if\u0020content\u0020is\u0020not\u0020None:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020path.write_text(content)
-\u0020\u0020\u0020\u0020loaded\u0020=\u0020csv_files.load_or_fallback(spark,\u0020str(path),\u0020order_lines(spark))
-\u0020\u0020\u0020\u0020assert\u0020loaded.lines.where("revenue\u0020>\u00200").count()\u0020==\u0020rows
-\u0020\u0020\u0020\u0020assert\u0020loaded.source\u0020==\u0020("fallback"\u0020if\u0020reason\u0020else\u0020"file")
-\u0020\u0020\u0020\u0020assert\u0020reason\u0020in\u0020loaded.reason\u0020if\u0020reason\u0020else\u0020loaded.reason\u0020is\u0020None
+def test_an_unusable_export_gives_way_to_the_fallback(spark, tmp_path, content, rows, reason):
+    path = tmp_path / "sales.csv"
+    if content is not None:
+        path.write_text(content)
+    loaded = csv_files.load_or_fallback(spark, str(path), order_lines(spark))
+    assert loaded.lines.where("revenue > 0").count() == rows
+    assert loaded.source == ("fallback" if reason else "file")
+    assert reason in loaded.reason if reason else loaded.reason is None

@@ -1,81 +1,81 @@
-"""Estimating\u0020queries\u0020stay\u0020within\u0020their\u0020stated\u0020error\u0020of\u0020the\u0020exact\u0020results."""
+"""Estimating queries stay within their stated error of the exact results."""
 
-import\u0020pytest
+import pytest
 
-from\u0020tests.samples\u0020import\u0020ODD_ORDERS,\u0020ORDERS,\u0020order_lines
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020sql_rows,\u0020tuples
-from\u0020tillwise.operators\u0020import\u0020sales\u0020as\u0020reports
-from\u0020tillwise.operators\u0020import\u0020sketches
-from\u0020tillwise.plans\u0020import\u0020sales,\u0020sales_sql,\u0020scores,\u0020scores_sql
-from\u0020tillwise.sources.tables\u0020import\u0020read_table
+from tests.samples import ODD_ORDERS, ORDERS, order_lines
+from tests.support import assert_same_rows, sql_rows, tuples
+from tillwise.operators import sales as reports
+from tillwise.operators import sketches
+from tillwise.plans import sales, sales_sql, scores, scores_sql
+from tillwise.sources.tables import read_table
 
 
-def\u0020close(estimate,\u0020exact):
-\u0020\u0020\u0020\u0020return\u0020abs(estimate\u0020-\u0020exact)\u0020<=\u0020max(2,\u00200.05\u0020*\u0020exact)
+def close(estimate, exact):
+    return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 @pytest.fixture(scope="module")
-def\u0020lines(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"order_lines").toPandas()
-\u0020\u0020\u0020\u0020month\u0020=\u0020lines.order_date.dt.strftime("%Y-%m")
-\u0020\u0020\u0020\u0020return\u0020lines.assign(revenue=lines.quantity\u0020*\u0020lines.unit_price,\u0020month=month)
-
-
-def\u0020test_quartiles_are_within_a_per_mille_of_their_rank(spark,\u0020data_dir,\u0020lines):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020sales.approx_summary_statistics(spark,\u0020data_dir).collect()
-\u0020\u0020\u0020\u0020assert\u0020{row.column_name\u0020for\u0020row\u0020in\u0020rows}\u0020==\u0020{"quantity",\u0020"unit_price",\u0020"revenue"}
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020rows:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020values\u0020=\u0020lines[row.column_name].dropna()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020exact\u0020=\u0020(len(values),\u0020values.mean(),\u0020values.std(),\u0020values.min(),\u0020values.max())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020(row.n,\u0020row.mean,\u0020row.std,\u0020row.min_value,\u0020row.max_value)\u0020==\u0020pytest.approx(exact)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020fraction,\u0020estimate\u0020in\u0020[(0.25,\u0020row.q25),\u0020(0.5,\u0020row.q50),\u0020(0.75,\u0020row.q75)]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020(values\u0020<\u0020estimate).sum()\u0020<=\u0020(fraction\u0020+\u00200.001)\u0020*\u0020row.n\u0020+\u00201
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020(values\u0020<=\u0020estimate).sum()\u0020>=\u0020(fraction\u0020-\u00200.001)\u0020*\u0020row.n\u0020-\u00201
-
-
-def\u0020test_customers_at_every_level(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020exact\u0020=\u0020{row[:4]:\u0020row[5]\u0020for\u0020row\u0020in\u0020sql_rows(data_dir,\u0020sales_sql.SEGMENT_ROLLUP)}
-\u0020\u0020\u0020\u0020estimated\u0020=\u0020{row[:4]:\u0020row[5]\u0020for\u0020row\u0020in\u0020sales.approx_segment_customers(spark,\u0020data_dir).collect()}
-\u0020\u0020\u0020\u0020assert\u0020estimated.keys()\u0020==\u0020exact.keys()
-\u0020\u0020\u0020\u0020assert\u0020all(close(estimated[level],\u0020count)\u0020for\u0020level,\u0020count\u0020in\u0020exact.items())
-
-
-def\u0020test_few_odd_customers_are_counted_exactly(spark):
-\u0020\u0020\u0020\u0020odd\u0020=\u0020order_lines(spark,\u0020ORDERS\u0020+\u0020ODD_ORDERS)
-\u0020\u0020\u0020\u0020estimated\u0020=\u0020sketches.segment_customers(odd)
-\u0020\u0020\u0020\u0020exact\u0020=\u0020reports.segment_rollup(odd).drop("revenue")
-\u0020\u0020\u0020\u0020assert_same_rows(estimated.drop("line_count").collect(),\u0020exact.collect())
-\u0020\u0020\u0020\u0020assert\u0020estimated.where("depth\u0020=\u00200").first().line_count\u0020==\u0020reports.in_hierarchy(odd).count()
-\u0020\u0020\u0020\u0020assert\u0020tuples(sketches.segment_customers(odd.limit(0)))\u0020==\u0020[(0,\u0020None,\u0020None,\u0020None,\u00200,\u00200)]
-
-
-@pytest.mark.parametrize("size",\u0020[1_400,\u002060_000])
-def\u0020test_an_estimate_ignores_repeats_order_and_partitioning(spark,\u0020size):
-\u0020\u0020\u0020\u0020ids\u0020=\u0020spark.range(0,\u0020size,\u00201,\u00201)
-\u0020\u0020\u0020\u0020layouts\u0020=\u0020[ids,\u0020ids.sortWithinPartitions(-ids.id),\u0020ids.union(ids).repartition(64)]
-\u0020\u0020\u0020\u0020found\u0020=\u0020{df.agg(sketches.estimate(sketches.distinct_sketch("id"))).first()[0]\u0020for\u0020df\u0020in\u0020layouts}
-\u0020\u0020\u0020\u0020assert\u0020len(found)\u0020==\u00201\u0020and\u0020close(found.pop(),\u0020size)
-
-
-def\u0020test_every_range_of_months(spark,\u0020data_dir,\u0020lines):
-\u0020\u0020\u0020\u0020ranges\u0020=\u0020sales.approx_date_range_kpis(spark,\u0020data_dir).collect()
-\u0020\u0020\u0020\u0020months\u0020=\u0020lines.month.nunique()
-\u0020\u0020\u0020\u0020assert\u0020len({row[:2]\u0020for\u0020row\u0020in\u0020ranges})\u0020==\u0020len(ranges)\u0020==\u0020months\u0020*\u0020(months\u0020+\u00201)\u0020//\u00202
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020ranges:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020covered\u0020=\u0020lines[lines.month.between(row.from_month,\u0020row.to_month)]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.revenue\u0020==\u0020round(covered.revenue.sum(),\u00202)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020close(row.orders,\u0020covered.order_id.nunique())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020close(row.customers,\u0020covered.customer_id.nunique())
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.avg_order_value\u0020==\u0020row.revenue\u0020/\u0020row.orders
-
-
-def\u0020test_one_range_of_months(spark):
-\u0020\u0020\u0020\u0020months\u0020=\u0020sketches.monthly_summaries(order_lines(spark,\u0020ORDERS\u0020+\u0020ODD_ORDERS))
-\u0020\u0020\u0020\u0020assert\u0020sketches.range_kpis(months,\u0020"2024-01",\u0020"2024-03").first()[2:5]\u0020==\u0020(500.01,\u00208,\u00204)
-\u0020\u0020\u0020\u0020assert\u0020sketches.range_kpis(months,\u0020"2024-06",\u0020"2024-06").first()[2:]\u0020==\u0020(0.4,\u00200,\u00201,\u00200)
-
-
-def\u0020test_auc_of_every_run(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020estimated\u0020=\u0020sorted(tuples(scores.approx_roc_auc(spark,\u0020data_dir)))
-\u0020\u0020\u0020\u0020exact\u0020=\u0020sorted(sql_rows(data_dir,\u0020scores_sql.ROC_AUC))
-\u0020\u0020\u0020\u0020assert\u0020estimated\u0020==\u0020[pytest.approx(row,\u0020abs=0.002)\u0020for\u0020row\u0020in\u0020exact]
+def lines(spark, data_dir):
+    lines = read_table(spark, data_dir, "order_lines").toPandas()
+    month = lines.order_date.dt.strftime("%Y-%m")
+    return lines.assign(revenue=lines.quantity * lines.unit_price, month=month)
+
+
+def test_quartiles_are_within_a_per_mille_of_their_rank(spark, data_dir, lines):
+    rows = sales.approx_summary_statistics(spark, data_dir).collect()
+    assert {row.column_name for row in rows} == {"quantity", "unit_price", "revenue"}
+    for row in rows:
+        values = lines[row.column_name].dropna()
+        exact = (len(values), values.mean(), values.std(), values.min(), values.max())
+        assert (row.n, row.mean, row.std, row.min_value, row.max_value) == pytest.approx(exact)
+        for fraction, estimate in [(0.25, row.q25), (0.5, row.q50), (0.75, row.q75)]:
+            assert (values < estimate).sum() <= (fraction + 0.001) * row.n + 1
+            assert (values <= estimate).sum() >= (fraction - 0.001) * row.n - 1
+
+
+def test_customers_at_every_level(spark, data_dir):
+    exact = {row[:4]: row[5] for row in sql_rows(data_dir, sales_sql.SEGMENT_ROLLUP)}
+    estimated = {row[:4]: row[5] for row in sales.approx_segment_customers(spark, data_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(close(estimated[level], count) for level, count in exact.items())
+
+
+def test_few_odd_customers_are_counted_exactly(spark):
+    odd = order_lines(spark, ORDERS + ODD_ORDERS)
+    estimated = sketches.segment_customers(odd)
+    exact = reports.segment_rollup(odd).drop("revenue")
+    assert_same_rows(estimated.drop("line_count").collect(), exact.collect())
+    assert estimated.where("depth = 0").first().line_count == reports.in_hierarchy(odd).count()
+    assert tuples(sketches.segment_customers(odd.limit(0))) == [(0, None, None, None, 0, 0)]
+
+
+@pytest.mark.parametrize("size", [1_400, 60_000])
+def test_an_estimate_ignores_repeats_order_and_partitioning(spark, size):
+    ids = spark.range(0, size, 1, 1)
+    layouts = [ids, ids.sortWithinPartitions(-ids.id), ids.union(ids).repartition(64)]
+    found = {df.agg(sketches.estimate(sketches.distinct_sketch("id"))).first()[0] for df in layouts}
+    assert len(found) == 1 and close(found.pop(), size)
+
+
+def test_every_range_of_months(spark, data_dir, lines):
+    ranges = sales.approx_date_range_kpis(spark, data_dir).collect()
+    months = lines.month.nunique()
+    assert len({row[:2] for row in ranges}) == len(ranges) == months * (months + 1) // 2
+    for row in ranges:
+        covered = lines[lines.month.between(row.from_month, row.to_month)]
+        assert row.revenue == round(covered.revenue.sum(), 2)
+        assert close(row.orders, covered.order_id.nunique())
+        assert close(row.customers, covered.customer_id.nunique())
+        assert row.avg_order_value == row.revenue / row.orders
+
+
+def test_one_range_of_months(spark):
+    months = sketches.monthly_summaries(order_lines(spark, ORDERS + ODD_ORDERS))
+    assert sketches.range_kpis(months, "2024-01", "2024-03").first()[2:5] == (500.01, 8, 4)
+    assert sketches.range_kpis(months, "2024-06", "2024-06").first()[2:] == (0.4, 0, 1, 0)
+
+
+def test_auc_of_every_run(spark, data_dir):
+    estimated = sorted(tuples(scores.approx_roc_auc(spark, data_dir)))
+    exact = sorted(sql_rows(data_dir, scores_sql.ROC_AUC))
+    assert estimated == [pytest.approx(row, abs=0.002) for row in exact]

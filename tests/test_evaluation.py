@@ -1,131 +1,131 @@
-"""Evaluation\u0020and\u0020calibration\u0020of\u0020scores,\u0020against\u0020hand-worked\u0020figures\u0020and\u0020brute\u0020force."""
+"""Evaluation and calibration of scores, against hand-worked figures and brute force."""
 
-import\u0020numpy\u0020as\u0020np
-import\u0020pytest
+import numpy as np
+import pytest
 
-from\u0020tests.support\u0020import\u0020NAN,\u0020assert_same_rows,\u0020pairwise_auc,\u0020tuples
-from\u0020tillwise.operators\u0020import\u0020calibration,\u0020evaluation
-from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
-from\u0020tillwise.plans\u0020import\u0020scores
-from\u0020tillwise.session\u0020import\u0020small_table
-from\u0020tillwise.sources.tables\u0020import\u0020read_table
+from tests.support import NAN, assert_same_rows, pairwise_auc, tuples
+from tillwise.operators import calibration, evaluation
+from tillwise.operators.evaluation import Campaign
+from tillwise.plans import scores
+from tillwise.session import small_table
+from tillwise.sources.tables import read_table
 
-LABELS\u0020=\u0020[1,\u00201,\u00200,\u00201,\u00200,\u00200,\u00201,\u00200,\u00200,\u00200]
-SCORES\u0020=\u0020[0.9,\u00200.8,\u00200.8,\u00200.6,\u00200.5,\u00200.3,\u00200.1,\u00200.1,\u00200.05,\u00200.02]
+LABELS = [1, 1, 0, 1, 0, 0, 1, 0, 0, 0]
+SCORES = [0.9, 0.8, 0.8, 0.6, 0.5, 0.3, 0.1, 0.1, 0.05, 0.02]
 
 
-def\u0020scored_runs(spark,\u0020runs):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(run,\u0020int(y),\u0020float(s))\u0020for\u0020run,\u0020pairs\u0020in\u0020runs.items()\u0020for\u0020y,\u0020s\u0020in\u0020zip(*pairs)]
-\u0020\u0020\u0020\u0020unusable\u0020=\u0020[("other",\u0020-1,\u00200.5),\u0020("other",\u0020None,\u00200.5),\u0020("other",\u00201,\u0020NAN),\u0020("other",\u00200,\u0020None)]
-\u0020\u0020\u0020\u0020log\u0020=\u0020small_table(spark,\u0020rows\u0020+\u0020unusable,\u0020"run\u0020string,\u0020churned\u0020int,\u0020score\u0020double")
-\u0020\u0020\u0020\u0020return\u0020evaluation.outcomes(log,\u0020"churned",\u0020"score")
+def scored_runs(spark, runs):
+    rows = [(run, int(y), float(s)) for run, pairs in runs.items() for y, s in zip(*pairs)]
+    unusable = [("other", -1, 0.5), ("other", None, 0.5), ("other", 1, NAN), ("other", 0, None)]
+    log = small_table(spark, rows + unusable, "run string, churned int, score double")
+    return evaluation.outcomes(log, "churned", "score")
 
 
 @pytest.fixture(scope="module")
-def\u0020scored(spark):
-\u0020\u0020\u0020\u0020return\u0020scored_runs(spark,\u0020{"worked":\u0020(LABELS,\u0020SCORES)})
+def scored(spark):
+    return scored_runs(spark, {"worked": (LABELS, SCORES)})
 
 
 @pytest.fixture(scope="module")
-def\u0020awkward_runs():
-\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(5)
-\u0020\u0020\u0020\u0020risk\u0020=\u0020draw.random(3_000)
-\u0020\u0020\u0020\u0020left\u0020=\u0020draw.random(3_000)\u0020<\u0020risk**2
-\u0020\u0020\u0020\u0020return\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"worked":\u0020(LABELS,\u0020SCORES),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"smooth":\u0020(left,\u0020risk),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"inverted":\u0020(left,\u00201\u0020-\u0020risk),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"coarse":\u0020(left,\u0020risk.round(1)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"crowded":\u0020(left,\u00200.5\u0020+\u0020risk\u0020*\u00201e-5),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"outside\u0020the\u0020unit\u0020range":\u0020(left,\u0020risk\u0020*\u002080\u0020-\u002030),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"separable":\u0020(risk\u0020>\u00200.7,\u0020risk),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"rare":\u0020(risk\u0020>\u00200.999,\u0020risk**8),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"constant":\u0020(LABELS,\u0020[0.05]\u0020*\u002010),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"nobody\u0020left":\u0020([0]\u0020*\u002010,\u0020SCORES),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"two\u0020rows":\u0020([0,\u00201],\u0020[0.2,\u00200.4]),
-\u0020\u0020\u0020\u0020}
-
-
-def\u0020test_metrics_at_one_half(scored):
-\u0020\u0020\u0020\u0020counts\u0020=\u0020evaluation.confusion_counts(scored,\u0020evaluation.predicted_class())
-\u0020\u0020\u0020\u0020assert\u0020tuples(evaluation.with_metrics(counts))\u0020==\u0020[(3,\u00201,\u00201,\u00205,\u002010,\u00200.8,\u00200.75,\u00200.75,\u00200.75)]
-
-
-def\u0020test_the_business_threshold_includes_equality(scored):
-\u0020\u0020\u0020\u0020found\u0020=\u0020evaluation.threshold_metrics(scored,\u0020Campaign())
-\u0020\u0020\u0020\u0020assert\u0020tuples(found)\u0020==\u0020[(0.1,\u00204,\u00204,\u00200,\u00202,\u00200.5,\u00201,\u0020pytest.approx(2\u0020/\u00203))]
-\u0020\u0020\u0020\u0020costly\u0020=\u0020evaluation.threshold_metrics(scored,\u0020Campaign(cost=95,\u0020gain=100))
-\u0020\u0020\u0020\u0020assert\u0020tuples(costly)\u0020==\u0020[(0.95,\u00200,\u00200,\u00204,\u00206,\u00200,\u00200,\u00200)]
-
-
-def\u0020test_the_curve_drops_only_points_between_equal_steps(scored,\u0020many_slices):
-\u0020\u0020\u0020\u0020curve\u0020=\u0020tuples(evaluation.roc_curve(scored),\u0020"false_positives",\u0020"true_positives",\u0020"threshold")
-\u0020\u0020\u0020\u0020assert\u0020sorted(curve)\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(0,\u00200,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(0,\u00201,\u00200.9),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u00202,\u00200.8),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u00203,\u00200.6),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(3,\u00203,\u00200.3),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(4,\u00204,\u00200.1),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(6,\u00204,\u00200.02),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020evaluation.roc_curve(scored,\u0020drop_redundant=False).count()\u0020==\u00209
-
-
-def\u0020test_exact_and_estimated_auc_match_counting_all_pairs(spark,\u0020awkward_runs,\u0020many_slices):
-\u0020\u0020\u0020\u0020runs\u0020=\u0020scored_runs(spark,\u0020awkward_runs)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020{run:\u0020pairwise_auc(*pairs)\u0020for\u0020run,\u0020pairs\u0020in\u0020awkward_runs.items()}
-\u0020\u0020\u0020\u0020exact,\u0020estimated\u0020=\u0020evaluation.roc_auc(runs,\u0020["run"]),\u0020evaluation.estimated_roc_auc(runs,\u0020["run"])
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(exact,\u0020"run",\u0020"auc"))\u0020==\u0020pytest.approx(expected,\u0020abs=1e-12)
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(estimated,\u0020"run",\u0020"auc"))\u0020==\u0020pytest.approx(expected,\u0020abs=0.002)
-\u0020\u0020\u0020\u0020assert_same_rows(estimated.drop("auc").collect(),\u0020exact.drop("auc").collect())
-
-
-def\u0020test_gain_curve_compares_scores_with_each_exact_percentage(spark):
-\u0020\u0020\u0020\u0020on_edges\u0020=\u0020np.arange(101)\u0020/\u0020100
-\u0020\u0020\u0020\u0020values\u0020=\u0020np.concatenate([on_edges,\u0020np.nextafter(on_edges,\u0020-1),\u0020[-np.inf,\u00207.0]])
-\u0020\u0020\u0020\u0020left\u0020=\u0020np.arange(len(values))\u0020%\u00209\u0020==\u00200
-\u0020\u0020\u0020\u0020curve\u0020=\u0020evaluation.gain_curve(scored_runs(spark,\u0020{"run":\u0020(left,\u0020values)}),\u0020Campaign())
-\u0020\u0020\u0020\u0020reached\u0020=\u0020[values\u0020>=\u0020threshold\u0020for\u0020threshold\u0020in\u0020on_edges]
-\u0020\u0020\u0020\u0020gains\u0020=\u0020[450\u0020*\u0020(hit\u0020&\u0020left).sum()\u0020-\u002050\u0020*\u0020(hit\u0020&\u0020~left).sum()\u0020for\u0020hit\u0020in\u0020reached]
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(curve))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(pct,\u0020hit.sum(),\u0020(hit\u0020&\u0020left).sum(),\u0020gains[pct],\u0020pct\u0020==\u0020np.argmax(gains))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020pct,\u0020hit\u0020in\u0020enumerate(reached)
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020assert_optimal(fit,\u0020labels,\u0020raw):
-\u0020\u0020\u0020\u0020"""The\u0020loss\u0020is\u0020convex,\u0020so\u0020a\u0020fit\u0020from\u0020which\u0020a\u0020Newton\u0020step\u0020goes\u0020nowhere\u0020is\u0020its\u0020minimum."""
-\u0020\u0020\u0020\u0020labels,\u0020raw\u0020=\u0020np.array(labels,\u0020dtype=bool),\u0020np.array(raw)
-\u0020\u0020\u0020\u0020assert\u0020(fit.positives,\u0020fit.negatives)\u0020==\u0020(labels.sum(),\u0020(~labels).sum())
-\u0020\u0020\u0020\u0020targets\u0020=\u0020np.where(labels,\u0020(fit.positives\u0020+\u00201)\u0020/\u0020(fit.positives\u0020+\u00202),\u00201\u0020/\u0020(fit.negatives\u0020+\u00202))
-\u0020\u0020\u0020\u0020fitted\u0020=\u00201\u0020/\u0020(1\u0020+\u0020np.exp(-(fit.slope\u0020*\u0020raw\u0020+\u0020fit.intercept)))
-\u0020\u0020\u0020\u0020assert\u0020fitted.mean()\u0020==\u0020pytest.approx(targets.mean(),\u0020rel=1e-8)
-\u0020\u0020\u0020\u0020if\u0020np.ptp(raw)\u0020==\u00200\u0020or\u0020labels.all()\u0020or\u0020not\u0020labels.any():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020fit.slope\u0020==\u00200
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return
-\u0020\u0020\u0020\u0020design\u0020=\u0020np.column_stack([(raw\u0020-\u0020raw.mean())\u0020/\u0020raw.std(),\u0020np.ones(len(raw))])
-\u0020\u0020\u0020\u0020hessian\u0020=\u0020design.T\u0020@\u0020(design\u0020*\u0020(fitted\u0020*\u0020(1\u0020-\u0020fitted))[:,\u0020None])
-\u0020\u0020\u0020\u0020assert\u0020np.abs(np.linalg.solve(hessian,\u0020design.T\u0020@\u0020(fitted\u0020-\u0020targets))).max()\u0020<\u00201e-8
-
-
-def\u0020test_calibration_converges_on_awkward_scores(spark,\u0020awkward_runs):
-\u0020\u0020\u0020\u0020found\u0020=\u0020calibration.fit_sigmoids(scored_runs(spark,\u0020awkward_runs),\u0020["run"])
-\u0020\u0020\u0020\u0020fits\u0020=\u0020{fit.run:\u0020fit\u0020for\u0020fit\u0020in\u0020found.collect()}
-\u0020\u0020\u0020\u0020assert\u0020fits.keys()\u0020==\u0020awkward_runs.keys()
-\u0020\u0020\u0020\u0020for\u0020run,\u0020pairs\u0020in\u0020awkward_runs.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_optimal(fits[run],\u0020*pairs)
-\u0020\u0020\u0020\u0020assert\u0020fits["worked"][-2:]\u0020==\u0020pytest.approx((2.0912,\u0020-1.2826),\u0020abs=1e-4)
-
-
-def\u0020test_calibration_and_contact_list_of_the_log(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020log\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"outcome_log").toPandas()
-\u0020\u0020\u0020\u0020log\u0020=\u0020log[log.churned.isin([0,\u00201])\u0020&\u0020log.score.notna()]
-\u0020\u0020\u0020\u0020contacts\u0020=\u0020scores.calibrated_contact_list(spark,\u0020data_dir).toPandas().merge(log)
-\u0020\u0020\u0020\u0020assert\u0020len(contacts)\u0020==\u0020len(log)
-\u0020\u0020\u0020\u0020assert\u0020(contacts.contact\u0020==\u0020(contacts.probability\u0020>=\u00200.1)).all()
-\u0020\u0020\u0020\u0020for\u0020fit\u0020in\u0020scores.fit_sigmoid_calibration(spark,\u0020data_dir).collect():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows\u0020=\u0020contacts[contacts.model_run\u0020==\u0020fit.model_run]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_optimal(fit,\u0020rows.churned,\u0020rows.score)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020log_odds\u0020=\u0020fit.slope\u0020*\u0020rows.score\u0020+\u0020fit.intercept
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020np.allclose(rows.probability,\u00201\u0020/\u0020(1\u0020+\u0020np.exp(-log_odds)),\u0020rtol=1e-12)
+def awkward_runs():
+    draw = np.random.default_rng(5)
+    risk = draw.random(3_000)
+    left = draw.random(3_000) < risk**2
+    return {
+        "worked": (LABELS, SCORES),
+        "smooth": (left, risk),
+        "inverted": (left, 1 - risk),
+        "coarse": (left, risk.round(1)),
+        "crowded": (left, 0.5 + risk * 1e-5),
+        "outside the unit range": (left, risk * 80 - 30),
+        "separable": (risk > 0.7, risk),
+        "rare": (risk > 0.999, risk**8),
+        "constant": (LABELS, [0.05] * 10),
+        "nobody left": ([0] * 10, SCORES),
+        "two rows": ([0, 1], [0.2, 0.4]),
+    }
+
+
+def test_metrics_at_one_half(scored):
+    counts = evaluation.confusion_counts(scored, evaluation.predicted_class())
+    assert tuples(evaluation.with_metrics(counts)) == [(3, 1, 1, 5, 10, 0.8, 0.75, 0.75, 0.75)]
+
+
+def test_the_business_threshold_includes_equality(scored):
+    found = evaluation.threshold_metrics(scored, Campaign())
+    assert tuples(found) == [(0.1, 4, 4, 0, 2, 0.5, 1, pytest.approx(2 / 3))]
+    costly = evaluation.threshold_metrics(scored, Campaign(cost=95, gain=100))
+    assert tuples(costly) == [(0.95, 0, 0, 4, 6, 0, 0, 0)]
+
+
+def test_the_curve_drops_only_points_between_equal_steps(scored, many_slices):
+    curve = tuples(evaluation.roc_curve(scored), "false_positives", "true_positives", "threshold")
+    assert sorted(curve) == [
+        (0, 0, None),
+        (0, 1, 0.9),
+        (1, 2, 0.8),
+        (1, 3, 0.6),
+        (3, 3, 0.3),
+        (4, 4, 0.1),
+        (6, 4, 0.02),
+    ]
+    assert evaluation.roc_curve(scored, drop_redundant=False).count() == 9
+
+
+def test_exact_and_estimated_auc_match_counting_all_pairs(spark, awkward_runs, many_slices):
+    runs = scored_runs(spark, awkward_runs)
+    expected = {run: pairwise_auc(*pairs) for run, pairs in awkward_runs.items()}
+    exact, estimated = evaluation.roc_auc(runs, ["run"]), evaluation.estimated_roc_auc(runs, ["run"])
+    assert dict(tuples(exact, "run", "auc")) == pytest.approx(expected, abs=1e-12)
+    assert dict(tuples(estimated, "run", "auc")) == pytest.approx(expected, abs=0.002)
+    assert_same_rows(estimated.drop("auc").collect(), exact.drop("auc").collect())
+
+
+def test_gain_curve_compares_scores_with_each_exact_percentage(spark):
+    on_edges = np.arange(101) / 100
+    values = np.concatenate([on_edges, np.nextafter(on_edges, -1), [-np.inf, 7.0]])
+    left = np.arange(len(values)) % 9 == 0
+    curve = evaluation.gain_curve(scored_runs(spark, {"run": (left, values)}), Campaign())
+    reached = [values >= threshold for threshold in on_edges]
+    gains = [450 * (hit & left).sum() - 50 * (hit & ~left).sum() for hit in reached]
+    assert sorted(tuples(curve)) == [
+        (pct, hit.sum(), (hit & left).sum(), gains[pct], pct == np.argmax(gains))
+        for pct, hit in enumerate(reached)
+    ]
+
+
+def assert_optimal(fit, labels, raw):
+    """The loss is convex, so a fit from which a Newton step goes nowhere is its minimum."""
+    labels, raw = np.array(labels, dtype=bool), np.array(raw)
+    assert (fit.positives, fit.negatives) == (labels.sum(), (~labels).sum())
+    targets = np.where(labels, (fit.positives + 1) / (fit.positives + 2), 1 / (fit.negatives + 2))
+    fitted = 1 / (1 + np.exp(-(fit.slope * raw + fit.intercept)))
+    assert fitted.mean() == pytest.approx(targets.mean(), rel=1e-8)
+    if np.ptp(raw) == 0 or labels.all() or not labels.any():
+        assert fit.slope == 0
+        return
+    design = np.column_stack([(raw - raw.mean()) / raw.std(), np.ones(len(raw))])
+    hessian = design.T @ (design * (fitted * (1 - fitted))[:, None])
+    assert np.abs(np.linalg.solve(hessian, design.T @ (fitted - targets))).max() < 1e-8
+
+
+def test_calibration_converges_on_awkward_scores(spark, awkward_runs):
+    found = calibration.fit_sigmoids(scored_runs(spark, awkward_runs), ["run"])
+    fits = {fit.run: fit for fit in found.collect()}
+    assert fits.keys() == awkward_runs.keys()
+    for run, pairs in awkward_runs.items():
+        assert_optimal(fits[run], *pairs)
+    assert fits["worked"][-2:] == pytest.approx((2.0912, -1.2826), abs=1e-4)
+
+
+def test_calibration_and_contact_list_of_the_log(spark, data_dir):
+    log = read_table(spark, data_dir, "outcome_log").toPandas()
+    log = log[log.churned.isin([0, 1]) & log.score.notna()]
+    contacts = scores.calibrated_contact_list(spark, data_dir).toPandas().merge(log)
+    assert len(contacts) == len(log)
+    assert (contacts.contact == (contacts.probability >= 0.1)).all()
+    for fit in scores.fit_sigmoid_calibration(spark, data_dir).collect():
+        rows = contacts[contacts.model_run == fit.model_run]
+        assert_optimal(fit, rows.churned, rows.score)
+        log_odds = fit.slope * rows.score + fit.intercept
+        assert np.allclose(rows.probability, 1 / (1 + np.exp(-log_odds)), rtol=1e-12)

@@ -1,59 +1,59 @@
-"""Feature\u0020preparation\u0020on\u0020rows\u0020small\u0020enough\u0020to\u0020check\u0020by\u0020hand."""
+"""Feature preparation on rows small enough to check by hand."""
 
-import\u0020pytest
+import pytest
 
-from\u0020tests.support\u0020import\u0020NAN,\u0020tuples
-from\u0020tillwise.ml\u0020import\u0020preparation
-from\u0020tillwise.ml.preparation\u0020import\u0020Preparation
-from\u0020tillwise.operators\u0020import\u0020features
-from\u0020tillwise.session\u0020import\u0020small_table
+from tests.support import NAN, tuples
+from tillwise.ml import preparation
+from tillwise.ml.preparation import Preparation
+from tillwise.operators import features
+from tillwise.session import small_table
 
 
-def\u0020test_only_exact_answers_become_labels(spark):
-\u0020\u0020\u0020\u0020answers\u0020=\u0020small_table(spark,\u0020[("Yes",),\u0020("No",),\u0020("yes",),\u0020("No\u0020",),\u0020(None,)],\u0020"churn\u0020string")
-\u0020\u0020\u0020\u0020assert\u0020tuples(answers.select(features.encode_label()))\u0020==\u0020[(1,),\u0020(0,),\u0020*[(None,)]\u0020*\u00203]
-\u0020\u0020\u0020\u0020assert\u0020tuples(features.labelled(answers))\u0020==\u0020[(1,),\u0020(0,)]
+def test_only_exact_answers_become_labels(spark):
+    answers = small_table(spark, [("Yes",), ("No",), ("yes",), ("No ",), (None,)], "churn string")
+    assert tuples(answers.select(features.encode_label())) == [(1,), (0,), *[(None,)] * 3]
+    assert tuples(features.labelled(answers)) == [(1,), (0,)]
 
 
-def\u0020test_roles_follow_names_and_types(spark):
-\u0020\u0020\u0020\u0020schema\u0020=\u0020"CustomerID_old\u0020int,\u0020paid\u0020boolean,\u0020vip\u0020boolean,\u0020age\u0020int,\u0020seen\u0020date,\u0020churn\u0020string"
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020[],\u0020schema)
-\u0020\u0020\u0020\u0020roles\u0020=\u0020[row.role\u0020for\u0020row\u0020in\u0020features.column_roles(df).collect()]
-\u0020\u0020\u0020\u0020assert\u0020roles\u0020==\u0020["identifier",\u0020"identifier",\u0020"categorical",\u0020"numeric",\u0020"unused",\u0020"target"]
-\u0020\u0020\u0020\u0020assert\u0020features.predictors(df,\u0020keep=["paid"]).columns\u0020==\u0020["paid",\u0020"vip",\u0020"age",\u0020"seen"]
+def test_roles_follow_names_and_types(spark):
+    schema = "CustomerID_old int, paid boolean, vip boolean, age int, seen date, churn string"
+    df = small_table(spark, [], schema)
+    roles = [row.role for row in features.column_roles(df).collect()]
+    assert roles == ["identifier", "identifier", "categorical", "numeric", "unused", "target"]
+    assert features.predictors(df, keep=["paid"]).columns == ["paid", "vip", "age", "seen"]
 
 
-def\u0020test_a_feature_is_derived_only_if_its_inputs_exist(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(50.0,\u00200,\u0020"No"),\u0020(50.0,\u002010,\u0020"no"),\u0020(None,\u00201,\u0020None)]
-\u0020\u0020\u0020\u0020schema\u0020=\u0020"monthly_charges\u0020double,\u0020tenure_months\u0020int,\u0020internet_service\u0020string"
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020rows,\u0020schema)
-\u0020\u0020\u0020\u0020derived\u0020=\u0020features.with_derived_features(df).drop(*df.columns)
-\u0020\u0020\u0020\u0020assert\u0020tuples(derived)\u0020==\u0020[(50,\u00200),\u0020(5,\u00201),\u0020(None,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020features.with_derived_features(df.drop("tenure_months")).columns[2:]\u0020==\u0020["has_internet"]
-\u0020\u0020\u0020\u0020assert\u0020features.with_derived_features(df.select("tenure_months")).columns\u0020==\u0020["tenure_months"]
+def test_a_feature_is_derived_only_if_its_inputs_exist(spark):
+    rows = [(50.0, 0, "No"), (50.0, 10, "no"), (None, 1, None)]
+    schema = "monthly_charges double, tenure_months int, internet_service string"
+    df = small_table(spark, rows, schema)
+    derived = features.with_derived_features(df).drop(*df.columns)
+    assert tuples(derived) == [(50, 0), (5, 1), (None, 1)]
+    assert features.with_derived_features(df.drop("tenure_months")).columns[2:] == ["has_internet"]
+    assert features.with_derived_features(df.select("tenure_months")).columns == ["tenure_months"]
 
 
-def\u0020test_unseen_values_set_no_indicator(spark):
-\u0020\u0020\u0020\u0020known\u0020=\u0020small_table(spark,\u0020[("b",),\u0020("a",),\u0020("b",),\u0020(None,),\u0020("Missing",)],\u0020"plan\u0020string")
-\u0020\u0020\u0020\u0020new\u0020=\u0020small_table(spark,\u0020list(enumerate(["a",\u0020"b",\u0020"z",\u0020None])),\u0020"id\u0020int,\u0020plan\u0020string")
-\u0020\u0020\u0020\u0020encoded\u0020=\u0020features.one_hot(new,\u0020"id",\u0020known,\u0020["plan"]).orderBy("id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(encoded,\u0020"width",\u0020"hot_index")\u0020==\u0020[(3,\u00201),\u0020(3,\u00202),\u0020(3,\u0020None),\u0020(3,\u00200)]
+def test_unseen_values_set_no_indicator(spark):
+    known = small_table(spark, [("b",), ("a",), ("b",), (None,), ("Missing",)], "plan string")
+    new = small_table(spark, list(enumerate(["a", "b", "z", None])), "id int, plan string")
+    encoded = features.one_hot(new, "id", known, ["plan"]).orderBy("id")
+    assert tuples(encoded, "width", "hot_index") == [(3, 1), (3, 2), (3, None), (3, 0)]
 
 
-def\u0020test_features_are_scaled_by_what_was_learned(spark):
-\u0020\u0020\u0020\u0020schema\u0020=\u0020"x\u0020double,\u0020constant\u0020double,\u0020unknown\u0020double,\u0020vip\u0020boolean"
-\u0020\u0020\u0020\u0020known\u0020=\u0020small_table(spark,\u0020[(1.0,\u00200.1,\u0020None,\u0020True),\u0020(3.0,\u00200.1,\u0020NAN,\u0020False)]\u0020*\u00203,\u0020schema)
-\u0020\u0020\u0020\u0020learned\u0020=\u0020Preparation.fit(known)
-\u0020\u0020\u0020\u0020assert\u0020learned.feature_names\u0020==\u0020["x",\u0020"constant",\u0020"unknown",\u0020"vip_false",\u0020"vip_true"]
-\u0020\u0020\u0020\u0020assert\u0020[row.feature\u0020for\u0020row\u0020in\u0020features.feature_table(known).collect()]\u0020==\u0020learned.feature_names
+def test_features_are_scaled_by_what_was_learned(spark):
+    schema = "x double, constant double, unknown double, vip boolean"
+    known = small_table(spark, [(1.0, 0.1, None, True), (3.0, 0.1, NAN, False)] * 3, schema)
+    learned = Preparation.fit(known)
+    assert learned.feature_names == ["x", "constant", "unknown", "vip_false", "vip_true"]
+    assert [row.feature for row in features.feature_table(known).collect()] == learned.feature_names
 
-\u0020\u0020\u0020\u0020new\u0020=\u0020small_table(spark,\u0020[(5.0,\u00200.1,\u00204.0,\u0020True),\u0020(NAN,\u00202.1,\u0020None,\u0020None)],\u0020schema)
-\u0020\u0020\u0020\u0020prepared\u0020=\u0020learned.with_features(new).collect()
-\u0020\u0020\u0020\u0020assert\u0020[list(row.features)\u0020for\u0020row\u0020in\u0020prepared]\u0020==\u0020[[3,\u00200,\u00204,\u0020-1,\u00201],\u0020[0,\u00202,\u00200,\u0020-1,\u0020-1]]
-\u0020\u0020\u0020\u0020assert\u0020prepared[1].vip\u0020is\u0020None
+    new = small_table(spark, [(5.0, 0.1, 4.0, True), (NAN, 2.1, None, None)], schema)
+    prepared = learned.with_features(new).collect()
+    assert [list(row.features) for row in prepared] == [[3, 0, 4, -1, 1], [0, 2, 0, -1, -1]]
+    assert prepared[1].vip is None
 
 
-def\u0020test_free_text_is_refused_as_a_predictor(spark,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(preparation,\u0020"MOST_CATEGORIES",\u002010)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="categories"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020Preparation.fit(spark.range(11).selectExpr("string(id)\u0020AS\u0020remark"))
+def test_free_text_is_refused_as_a_predictor(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MOST_CATEGORIES", 10)
+    with pytest.raises(ValueError, match="categories"):
+        Preparation.fit(spark.range(11).selectExpr("string(id) AS remark"))

@@ -1,134 +1,134 @@
-"""Column\u0020expressions\u0020on\u0020the\u0020values\u0020where\u0020a\u0020direct\u0020translation\u0020would\u0020go\u0020wrong."""
+"""Column expressions on the values where a direct translation would go wrong."""
 
-import\u0020math
-from\u0020datetime\u0020import\u0020datetime
-from\u0020decimal\u0020import\u0020Decimal
+import math
+from datetime import datetime
+from decimal import Decimal
 
-import\u0020numpy\u0020as\u0020np
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from\u0020tests.support\u0020import\u0020NAN
-from\u0020tillwise.functions\u0020import\u0020dates,\u0020draws,\u0020money,\u0020numbers,\u0020parsing,\u0020text
-from\u0020tillwise.functions.student_t\u0020import\u0020two_sided_p_value
-from\u0020tillwise.session\u0020import\u0020small_table
+from tests.support import NAN
+from tillwise.functions import dates, draws, money, numbers, parsing, text
+from tillwise.functions.student_t import two_sided_p_value
+from tillwise.session import small_table
 
 
-def\u0020check(spark,\u0020data_type,\u0020expression,\u0020cases):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020small_table(spark,\u0020[(given,)\u0020for\u0020given,\u0020_\u0020in\u0020cases],\u0020f"x\u0020{data_type}")
-\u0020\u0020\u0020\u0020assert\u0020[row[0]\u0020for\u0020row\u0020in\u0020rows.select(expression).collect()]\u0020==\u0020[wanted\u0020for\u0020_,\u0020wanted\u0020in\u0020cases]
+def check(spark, data_type, expression, cases):
+    rows = small_table(spark, [(given,) for given, _ in cases], f"x {data_type}")
+    assert [row[0] for row in rows.select(expression).collect()] == [wanted for _, wanted in cases]
 
 
-def\u0020test_first_word_splits_on_any_white_space(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[("Desk\u0020Oak",\u0020"Desk"),\u0020(" Lamp Red",\u0020"Lamp"),\u0020("a\tb",\u0020"a"),\u0020("\u0020\n",\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"string",\u0020text.first_word("x"),\u0020[*cases,\u0020("",\u0020None),\u0020(None,\u0020None)])
+def test_first_word_splits_on_any_white_space(spark):
+    cases = [("Desk Oak", "Desk"), ("\u00a0Lamp\u00a0Red", "Lamp"), ("a\tb", "a"), (" \n", None)]
+    check(spark, "string", text.first_word("x"), [*cases, ("", None), (None, None)])
 
 
-def\u0020test_strip_space_keeps_the_inside(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[(" \u00207\u00205\n",\u0020"7\u00205"),\u0020("a\nb",\u0020"a\nb"),\u0020("\u0020\u0020",\u0020""),\u0020("\u0020"\u0020*\u002050_000\u0020+\u0020"x",\u0020"x")]
-\u0020\u0020\u0020\u0020check(spark,\u0020"string",\u0020text.strip_space("x"),\u0020cases)
+def test_strip_space_keeps_the_inside(spark):
+    cases = [("\u00a0 7 5\n", "7 5"), ("a\nb", "a\nb"), ("  ", ""), (" " * 50_000 + "x", "x")]
+    check(spark, "string", text.strip_space("x"), cases)
 
 
-def\u0020test_ids_are_padded_but_never_cut(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[(7,\u0020"CUST_0007"),\u0020(123456,\u0020"CUST_123456"),\u0020(-7,\u0020"CUST_-007"),\u0020(None,\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"bigint",\u0020text.format_id("x",\u0020"CUST_",\u00204),\u0020cases)
+def test_ids_are_padded_but_never_cut(spark):
+    cases = [(7, "CUST_0007"), (123456, "CUST_123456"), (-7, "CUST_-007"), (None, None)]
+    check(spark, "bigint", text.format_id("x", "CUST_", 4), cases)
 
 
-def\u0020test_money_text(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[(1234567.8,\u0020"₹1,234,567.80"),\u0020(-950.0,\u0020"₹-950.00"),\u0020(0.0,\u0020"₹0.00"),\u0020(None,\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"double",\u0020money.format_money("x"),\u0020cases)
-\u0020\u0020\u0020\u0020check(spark,\u0020"bigint",\u0020money.format_money("x"),\u0020[(2**53\u0020+\u00201,\u0020"₹9,007,199,254,740,993.00")])
+def test_money_text(spark):
+    cases = [(1234567.8, "₹1,234,567.80"), (-950.0, "₹-950.00"), (0.0, "₹0.00"), (None, None)]
+    check(spark, "double", money.format_money("x"), cases)
+    check(spark, "bigint", money.format_money("x"), [(2**53 + 1, "₹9,007,199,254,740,993.00")])
 
 
-def\u0020test_cents_are_rounded_half_to_even_in_double_precision(spark):
-\u0020\u0020\u0020\u0020values\u0020=\u0020[0.125,\u00200.135,\u00201.015,\u00202.675,\u0020-0.125]
-\u0020\u0020\u0020\u0020check(spark,\u0020"double",\u0020money.round_cents("x"),\u0020[(v,\u0020np.round(v,\u00202))\u0020for\u0020v\u0020in\u0020values])
+def test_cents_are_rounded_half_to_even_in_double_precision(spark):
+    values = [0.125, 0.135, 1.015, 2.675, -0.125]
+    check(spark, "double", money.round_cents("x"), [(v, np.round(v, 2)) for v in values])
 
 
-@pytest.mark.parametrize("partitions",\u0020[1,\u00207])
+@pytest.mark.parametrize("partitions", [1, 7])
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("rows",\u0020"tolerance"),\u0020[(200_000,\u00200),\u0020(300_000,\u00201e-11)],\u0020ids=["below\u00202**53\u0020cents",\u0020"beyond"]
+    ("rows", "tolerance"), [(200_000, 0), (300_000, 1e-11)], ids=["below 2**53 cents", "beyond"]
 )
-def\u0020test_totals_are_exact_while_a_double_can_hold_cents(spark,\u0020rows,\u0020tolerance,\u0020partitions):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020spark.range(rows).selectExpr("id\u0020AS\u0020quantity",\u0020"4321.07D\u0020AS\u0020unit_price")
-\u0020\u0020\u0020\u0020total\u0020=\u0020lines.repartition(partitions).agg(money.total_revenue()).first()[0]
-\u0020\u0020\u0020\u0020assert\u0020math.isclose(total,\u0020float(Decimal("4321.07")\u0020*\u0020sum(range(rows))),\u0020rel_tol=tolerance)
-
-
-def\u0020test_prices_finer_than_a_cent_are_not_rounded_line_by_line(spark):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020spark.range(1_000).selectExpr("1\u0020AS\u0020quantity",\u0020"0.004D\u0020AS\u0020unit_price")
-\u0020\u0020\u0020\u0020assert\u0020lines.agg(money.total_revenue()).first()[0]\u0020==\u00204.0
-
-
-def\u0020test_clip_keeps_gaps(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[(1.0,\u002018.0),\u0020(50.5,\u002050.5),\u0020(math.inf,\u0020200.0),\u0020(NAN,\u0020None),\u0020(None,\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"double",\u0020numbers.clip("x",\u002018,\u0020200),\u0020cases)
-
-
-def\u0020test_only_plain_numbers_are_parsed(spark):
-\u0020\u0020\u0020\u0020accepted\u0020=\u0020[("64.",\u002064.0),\u0020(".5",\u00200.5),\u0020("+8.5E1",\u002085.0),\u0020("1e999",\u0020math.inf)]
-\u0020\u0020\u0020\u0020refused\u0020=\u0020["85d",\u0020"0x1p3",\u0020"nan",\u0020"inf",\u0020"1_0",\u0020"72,5",\u0020"\uff18",\u0020".",\u0020"1e",\u0020"1\n",\u0020"\u00201",\u0020""]
-\u0020\u0020\u0020\u0020check(spark,\u0020"string",\u0020parsing.parse_decimal("x"),\u0020accepted\u0020+\u0020[(t,\u0020None)\u0020for\u0020t\u0020in\u0020refused])
-\u0020\u0020\u0020\u0020integers\u0020=\u0020[("-3",\u0020-3),\u0020("+007",\u00207),\u0020("3.0",\u0020None),\u0020(str(2**63),\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"string",\u0020parsing.parse_integer("x"),\u0020integers)
-
-
-def\u0020test_only_real_dates_are_parsed(spark):
-\u0020\u0020\u0020\u0020accepted\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-02-29",\u0020datetime(2024,\u00202,\u002029)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2024-03-10\u002002:30:00",\u0020datetime(2024,\u00203,\u002010,\u00202,\u002030)),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020refused\u0020=\u0020["2025-02-29",\u0020"2024-1-5",\u0020"2024",\u0020"2024-01-01\u002024:00:00",\u0020"2024-01-01\u002000:00:60"]
-\u0020\u0020\u0020\u0020refused\u0020+=\u0020["yesterday",\u0020"2024-01-01T00:00:00",\u0020"0000-01-01"]
-\u0020\u0020\u0020\u0020check(spark,\u0020"string",\u0020parsing.parse_timestamp("x"),\u0020accepted\u0020+\u0020[(t,\u0020None)\u0020for\u0020t\u0020in\u0020refused])
-
-
-def\u0020test_calendar_keys_ignore_the_session_zone(spark):
-\u0020\u0020\u0020\u0020skipped_hour\u0020=\u0020datetime(2024,\u00203,\u002010,\u00202,\u002030,\u00200,\u0020900_000)
-\u0020\u0020\u0020\u0020before_epoch\u0020=\u0020datetime(1969,\u002012,\u002031,\u002023,\u002059,\u002059,\u0020500_000)
-\u0020\u0020\u0020\u0020seconds\u0020=\u0020[(skipped_hour,\u00201710037800),\u0020(before_epoch,\u0020-1),\u0020(None,\u0020None)]
-\u0020\u0020\u0020\u0020check(spark,\u0020"timestamp_ntz",\u0020dates.epoch_seconds("x"),\u0020seconds)
-\u0020\u0020\u0020\u0020check(spark,\u0020"timestamp_ntz",\u0020dates.day_start("x"),\u0020[(skipped_hour,\u0020datetime(2024,\u00203,\u002010))])
-\u0020\u0020\u0020\u0020check(spark,\u0020"timestamp_ntz",\u0020dates.month_key("x"),\u0020[(before_epoch,\u0020"1969-12")])
-\u0020\u0020\u0020\u0020days\u0020=\u0020[(1710037800,\u0020datetime(2024,\u00203,\u002010)),\u0020(-1,\u0020datetime(1969,\u002012,\u002031))]
-\u0020\u0020\u0020\u0020check(spark,\u0020"bigint",\u0020dates.day_of_epoch("x"),\u0020days)
-
-
-def\u0020test_whole_days_count_24_hour_periods(spark):
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(datetime(2024,\u00203,\u00209,\u002012),\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(datetime(2024,\u00203,\u00209,\u002012,\u00200,\u00200,\u00201),\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(datetime(2024,\u00203,\u002011,\u002013),\u0020-1),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020check(spark,\u0020"timestamp_ntz",\u0020dates.whole_days("x",\u0020dates.moment("2024-03-11\u002012:00")),\u0020cases)
-
-
-def\u0020test_keyed_draws_follow_their_distributions_independently(spark):
-\u0020\u0020\u0020\u0020drawn\u0020=\u0020spark.range(50_000).select(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draws.keyed_uniform("id",\u0020"a").alias("a"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draws.keyed_uniform("id",\u0020"b").alias("b"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draws.keyed_normal("id",\u0020"c",\u002070,\u002010).alias("normal"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draws.keyed_choice("id",\u0020"d",\u0020{1:\u00200.2,\u00200:\u00200.8}).alias("choice"),
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020sample\u0020=\u0020drawn.toPandas()
-\u0020\u0020\u0020\u0020assert\u0020list(sample.mean())\u0020==\u0020pytest.approx([0.5,\u00200.5,\u002070,\u00200.2],\u0020rel=0.03)
-\u0020\u0020\u0020\u0020assert\u0020sample.normal.std()\u0020==\u0020pytest.approx(10,\u0020rel=0.02)
-\u0020\u0020\u0020\u0020assert\u0020abs(sample.a.corr(sample.b))\u0020<\u00200.02
-
-
-def\u0020integrated_p_value(t,\u0020degrees,\u0020nodes,\u0020weights):
-\u0020\u0020\u0020\u0020"""Twice\u0020the\u0020area\u0020under\u0020the\u0020density\u0020beyond\u0020``t``,\u0020by\u0020Gauss-Legendre\u0020on\u0020``x\u0020=\u0020t\u0020/\u0020u``."""
-\u0020\u0020\u0020\u0020u\u0020=\u0020(nodes\u0020+\u00201)\u0020/\u00202
-\u0020\u0020\u0020\u0020scale\u0020=\u0020math.lgamma((degrees\u0020+\u00201)\u0020/\u00202)\u0020-\u0020math.lgamma(degrees\u0020/\u00202)
-\u0020\u0020\u0020\u0020log_density\u0020=\u0020scale\u0020-\u0020(degrees\u0020+\u00201)\u0020/\u00202\u0020*\u0020np.log1p((t\u0020/\u0020u)\u0020**\u00202\u0020/\u0020degrees)
-\u0020\u0020\u0020\u0020return\u0020weights\u0020@\u0020(np.exp(log_density)\u0020*\u0020abs(t)\u0020/\u0020u**2)\u0020/\u0020math.sqrt(degrees\u0020*\u0020math.pi)
-
-
-def\u0020test_p_values_match_numerical_integration(spark):
-\u0020\u0020\u0020\u0020degrees\u0020=\u0020(1,\u00202,\u002011,\u00205_000,\u0020999_999,\u00201_000_001)
-\u0020\u0020\u0020\u0020cases\u0020=\u0020[(t,\u0020float(d))\u0020for\u0020t\u0020in\u0020(0.05,\u0020-0.9,\u00202.0,\u00206.5)\u0020for\u0020d\u0020in\u0020degrees]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020small_table(spark,\u0020[*cases,\u0020(0.0,\u00205.0),\u0020(2.0,\u00201e13),\u0020(None,\u00200.0)],\u0020"t\u0020double,\u0020d\u0020double")
-\u0020\u0020\u0020\u0020found\u0020=\u0020[row[0]\u0020for\u0020row\u0020in\u0020rows.select(two_sided_p_value(F.col("t"),\u0020F.col("d"))).collect()]
-\u0020\u0020\u0020\u0020rule\u0020=\u0020np.polynomial.legendre.leggauss(1_500)
-\u0020\u0020\u0020\u0020wanted\u0020=\u0020[integrated_p_value(*case,\u0020*rule)\u0020for\u0020case\u0020in\u0020cases]\u0020+\u0020[1,\u0020math.erfc(2**0.5)]
-\u0020\u0020\u0020\u0020assert\u0020found[:-1]\u0020==\u0020pytest.approx(wanted,\u0020rel=1e-7,\u0020abs=0)\u0020and\u0020found[-1]\u0020is\u0020None
+def test_totals_are_exact_while_a_double_can_hold_cents(spark, rows, tolerance, partitions):
+    lines = spark.range(rows).selectExpr("id AS quantity", "4321.07D AS unit_price")
+    total = lines.repartition(partitions).agg(money.total_revenue()).first()[0]
+    assert math.isclose(total, float(Decimal("4321.07") * sum(range(rows))), rel_tol=tolerance)
+
+
+def test_prices_finer_than_a_cent_are_not_rounded_line_by_line(spark):
+    lines = spark.range(1_000).selectExpr("1 AS quantity", "0.004D AS unit_price")
+    assert lines.agg(money.total_revenue()).first()[0] == 4.0
+
+
+def test_clip_keeps_gaps(spark):
+    cases = [(1.0, 18.0), (50.5, 50.5), (math.inf, 200.0), (NAN, None), (None, None)]
+    check(spark, "double", numbers.clip("x", 18, 200), cases)
+
+
+def test_only_plain_numbers_are_parsed(spark):
+    accepted = [("64.", 64.0), (".5", 0.5), ("+8.5E1", 85.0), ("1e999", math.inf)]
+    refused = ["85d", "0x1p3", "nan", "inf", "1_0", "72,5", "\uff18", ".", "1e", "1\n", " 1", ""]
+    check(spark, "string", parsing.parse_decimal("x"), accepted + [(t, None) for t in refused])
+    integers = [("-3", -3), ("+007", 7), ("3.0", None), (str(2**63), None)]
+    check(spark, "string", parsing.parse_integer("x"), integers)
+
+
+def test_only_real_dates_are_parsed(spark):
+    accepted = [
+        ("2024-02-29", datetime(2024, 2, 29)),
+        ("2024-03-10 02:30:00", datetime(2024, 3, 10, 2, 30)),
+    ]
+    refused = ["2025-02-29", "2024-1-5", "2024", "2024-01-01 24:00:00", "2024-01-01 00:00:60"]
+    refused += ["yesterday", "2024-01-01T00:00:00", "0000-01-01"]
+    check(spark, "string", parsing.parse_timestamp("x"), accepted + [(t, None) for t in refused])
+
+
+def test_calendar_keys_ignore_the_session_zone(spark):
+    skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 900_000)
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    seconds = [(skipped_hour, 1710037800), (before_epoch, -1), (None, None)]
+    check(spark, "timestamp_ntz", dates.epoch_seconds("x"), seconds)
+    check(spark, "timestamp_ntz", dates.day_start("x"), [(skipped_hour, datetime(2024, 3, 10))])
+    check(spark, "timestamp_ntz", dates.month_key("x"), [(before_epoch, "1969-12")])
+    days = [(1710037800, datetime(2024, 3, 10)), (-1, datetime(1969, 12, 31))]
+    check(spark, "bigint", dates.day_of_epoch("x"), days)
+
+
+def test_whole_days_count_24_hour_periods(spark):
+    cases = [
+        (datetime(2024, 3, 9, 12), 2),
+        (datetime(2024, 3, 9, 12, 0, 0, 1), 1),
+        (datetime(2024, 3, 11, 13), -1),
+    ]
+    check(spark, "timestamp_ntz", dates.whole_days("x", dates.moment("2024-03-11 12:00")), cases)
+
+
+def test_keyed_draws_follow_their_distributions_independently(spark):
+    drawn = spark.range(50_000).select(
+        draws.keyed_uniform("id", "a").alias("a"),
+        draws.keyed_uniform("id", "b").alias("b"),
+        draws.keyed_normal("id", "c", 70, 10).alias("normal"),
+        draws.keyed_choice("id", "d", {1: 0.2, 0: 0.8}).alias("choice"),
+    )
+    sample = drawn.toPandas()
+    assert list(sample.mean()) == pytest.approx([0.5, 0.5, 70, 0.2], rel=0.03)
+    assert sample.normal.std() == pytest.approx(10, rel=0.02)
+    assert abs(sample.a.corr(sample.b)) < 0.02
+
+
+def integrated_p_value(t, degrees, nodes, weights):
+    """Twice the area under the density beyond ``t``, by Gauss-Legendre on ``x = t / u``."""
+    u = (nodes + 1) / 2
+    scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+    log_density = scale - (degrees + 1) / 2 * np.log1p((t / u) ** 2 / degrees)
+    return weights @ (np.exp(log_density) * abs(t) / u**2) / math.sqrt(degrees * math.pi)
+
+
+def test_p_values_match_numerical_integration(spark):
+    degrees = (1, 2, 11, 5_000, 999_999, 1_000_001)
+    cases = [(t, float(d)) for t in (0.05, -0.9, 2.0, 6.5) for d in degrees]
+    rows = small_table(spark, [*cases, (0.0, 5.0), (2.0, 1e13), (None, 0.0)], "t double, d double")
+    found = [row[0] for row in rows.select(two_sided_p_value(F.col("t"), F.col("d"))).collect()]
+    rule = np.polynomial.legendre.leggauss(1_500)
+    wanted = [integrated_p_value(*case, *rule) for case in cases] + [1, math.erfc(2**0.5)]
+    assert found[:-1] == pytest.approx(wanted, rel=1e-7, abs=0) and found[-1] is None

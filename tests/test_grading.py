@@ -1,43 +1,43 @@
-"""Validating\u0020and\u0020grading\u0020typed\u0020marks."""
-
-from\u0020tests.support\u0020import\u0020table,\u0020tuples
-from\u0020tillwise.jobs\u0020import\u0020grade_report
-from\u0020tillwise.operators\u0020import\u0020grading
-
-OUTCOMES\u0020=\u0020{
-\u0020\u0020\u0020\u0020"A+":\u0020["100",\u0020"90",\u0020"1e2"],
-\u0020\u0020\u0020\u0020"A":\u0020["89.99",\u0020"80",\u0020"\u002085 ",\u0020"8.5E1"],
-\u0020\u0020\u0020\u0020"B":\u0020["70",\u0020"+79.999"],
-\u0020\u0020\u0020\u0020"C":\u0020["60",\u0020"64."],
-\u0020\u0020\u0020\u0020"D":\u0020["50"],
-\u0020\u0020\u0020\u0020"F":\u0020["49.99",\u0020"0",\u0020"-0",\u0020".5"],
-\u0020\u0020\u0020\u0020"out_of_range":\u0020["-0.01",\u0020"100.01",\u0020"1e999"],
-\u0020\u0020\u0020\u0020"not_a_number":\u0020["abc",\u0020"85d",\u0020"",\u0020None,\u0020"nan",\u0020"inf",\u0020"1_0",\u0020"72,5",\u0020"7\u00205",\u0020"\u096d\u096b"],
+"""Validating and grading typed marks."""
+
+from tests.support import table, tuples
+from tillwise.jobs import grade_report
+from tillwise.operators import grading
+
+OUTCOMES = {
+    "A+": ["100", "90", "1e2"],
+    "A": ["89.99", "80", " 85\u00a0", "8.5E1"],
+    "B": ["70", "+79.999"],
+    "C": ["60", "64."],
+    "D": ["50"],
+    "F": ["49.99", "0", "-0", ".5"],
+    "out_of_range": ["-0.01", "100.01", "1e999"],
+    "not_a_number": ["abc", "85d", "", None, "nan", "inf", "1_0", "72,5", "7 5", "\u096d\u096b"],
 }
-MARKS\u0020=\u0020[(marks,\u0020outcome)\u0020for\u0020outcome,\u0020typed\u0020in\u0020OUTCOMES.items()\u0020for\u0020marks\u0020in\u0020typed]
+MARKS = [(marks, outcome) for outcome, typed in OUTCOMES.items() for marks in typed]
 
 
-def\u0020entries(spark):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[{"entry_id":\u0020index,\u0020"marks":\u0020marks}\u0020for\u0020index,\u0020(marks,\u0020_)\u0020in\u0020enumerate(MARKS)]
-\u0020\u0020\u0020\u0020return\u0020table(spark,\u0020"mark_entries",\u0020rows\u0020+\u0020rows[::3])
+def entries(spark):
+    rows = [{"entry_id": index, "marks": marks} for index, (marks, _) in enumerate(MARKS)]
+    return table(spark, "mark_entries", rows + rows[::3])
 
 
-def\u0020test_every_entry_gets_its_grade_or_reason_once(spark,\u0020out):
-\u0020\u0020\u0020\u0020version\u0020=\u0020grade_report.run(entries(spark),\u0020out)
-\u0020\u0020\u0020\u0020grades\u0020=\u0020version.read("grades").orderBy("entry_id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(grades.select(grading.outcome()))\u0020==\u0020[(outcome,)\u0020for\u0020_,\u0020outcome\u0020in\u0020MARKS]
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020grades.collect():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020{row.mark\u0020is\u0020None,\u0020row.grade\u0020is\u0020None,\u0020row.message\u0020is\u0020None}\u0020==\u0020{row.status\u0020!=\u0020"ok"}
-\u0020\u0020\u0020\u0020invalid\u0020=\u0020version.read("invalid_entries").orderBy("entry_id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(invalid,\u0020"marks",\u0020"reason")\u0020==\u0020[pair\u0020for\u0020pair\u0020in\u0020MARKS\u0020if\u0020len(pair[1])\u0020>\u00202]
+def test_every_entry_gets_its_grade_or_reason_once(spark, out):
+    version = grade_report.run(entries(spark), out)
+    grades = version.read("grades").orderBy("entry_id")
+    assert tuples(grades.select(grading.outcome())) == [(outcome,) for _, outcome in MARKS]
+    for row in grades.collect():
+        assert {row.mark is None, row.grade is None, row.message is None} == {row.status != "ok"}
+    invalid = version.read("invalid_entries").orderBy("entry_id")
+    assert tuples(invalid, "marks", "reason") == [pair for pair in MARKS if len(pair[1]) > 2]
 
 
-def\u0020test_each_grade_has_its_own_message():
-\u0020\u0020\u0020\u0020assert\u0020len({band.message\u0020for\u0020band\u0020in\u0020grading.BANDS})\u0020==\u0020len(grading.BANDS)
+def test_each_grade_has_its_own_message():
+    assert len({band.message for band in grading.BANDS}) == len(grading.BANDS)
 
 
-def\u0020test_another_scale_can_be_used(spark):
-\u0020\u0020\u0020\u0020bands\u0020=\u0020[grading.Band(0,\u0020"fail",\u0020"Try\u0020again."),\u0020grading.Band(60,\u0020"pass",\u0020"Done.")]
-\u0020\u0020\u0020\u0020graded\u0020=\u0020grading.with_grade(grading.with_mark(entries(spark),\u0020highest=70),\u0020bands)
-\u0020\u0020\u0020\u0020found\u0020=\u0020dict(tuples(graded,\u0020"marks",\u0020"grade"))
-\u0020\u0020\u0020\u0020assert\u0020(found["50"],\u0020found["60"],\u0020found["70"],\u0020found["80"])\u0020==\u0020("fail",\u0020"pass",\u0020"pass",\u0020None)
+def test_another_scale_can_be_used(spark):
+    bands = [grading.Band(0, "fail", "Try again."), grading.Band(60, "pass", "Done.")]
+    graded = grading.with_grade(grading.with_mark(entries(spark), highest=70), bands)
+    found = dict(tuples(graded, "marks", "grade"))
+    assert (found["50"], found["60"], found["70"], found["80"]) == ("fail", "pass", "pass", None)

@@ -1,70 +1,70 @@
-"""Sliced\u0020row\u0020numbers\u0020and\u0020running\u0020figures\u0020equal\u0020those\u0020of\u0020one\u0020long\u0020sorted\u0020list."""
+"""Sliced row numbers and running figures equal those of one long sorted list."""
 
-import\u0020random
-from\u0020itertools\u0020import\u0020accumulate
-from\u0020statistics\u0020import\u0020fmean
+import random
+from itertools import accumulate
+from statistics import fmean
 
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pytest
+from pyspark.sql import functions as F
 
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020tuples
-from\u0020tillwise.operators\u0020import\u0020ordering
-from\u0020tillwise.session\u0020import\u0020small_table
+from tests.support import assert_same_rows, tuples
+from tillwise.operators import ordering
+from tillwise.session import small_table
 
-pytestmark\u0020=\u0020pytest.mark.usefixtures("many_slices")
+pytestmark = pytest.mark.usefixtures("many_slices")
 
 
 @pytest.fixture(scope="module")
-def\u0020rows():
-\u0020\u0020\u0020\u0020"""Most\u0020rows\u0020lie\u0020in\u0020one\u0020group\u0020and\u0020share\u0020one\u0020value."""
-\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(1)
-\u0020\u0020\u0020\u0020groups\u0020=\u0020draw.choices("abcd",\u0020[1,\u002012,\u00201,\u00203],\u0020k=400)
-\u0020\u0020\u0020\u0020return\u0020[(group,\u0020key,\u0020draw.choice([5,\u00205,\u00205,\u0020-2,\u00209]))\u0020for\u0020key,\u0020group\u0020in\u0020enumerate(groups)]
+def rows():
+    """Most rows lie in one group and share one value."""
+    draw = random.Random(1)
+    groups = draw.choices("abcd", [1, 12, 1, 3], k=400)
+    return [(group, key, draw.choice([5, 5, 5, -2, 9])) for key, group in enumerate(groups)]
 
 
 @pytest.fixture(scope="module")
-def\u0020df(spark,\u0020rows):
-\u0020\u0020\u0020\u0020return\u0020small_table(spark,\u0020rows,\u0020"grp\u0020string,\u0020key\u0020bigint,\u0020n\u0020bigint").repartition(5)
+def df(spark, rows):
+    return small_table(spark, rows, "grp string, key bigint, n bigint").repartition(5)
 
 
-def\u0020test_rows_are_numbered_without_gaps_across_heavy_ties(df,\u0020rows):
-\u0020\u0020\u0020\u0020numbered\u0020=\u0020ordering.number_rows(df,\u0020[F.desc("n"),\u0020"key"],\u0020"place")
-\u0020\u0020\u0020\u0020ranked\u0020=\u0020sorted(rows,\u0020key=lambda\u0020row:\u0020(-row[2],\u0020row[1]))
-\u0020\u0020\u0020\u0020assert\u0020tuples(numbered)\u0020==\u0020[(*row,\u0020place)\u0020for\u0020place,\u0020row\u0020in\u0020enumerate(ranked,\u0020start=1)]
+def test_rows_are_numbered_without_gaps_across_heavy_ties(df, rows):
+    numbered = ordering.number_rows(df, [F.desc("n"), "key"], "place")
+    ranked = sorted(rows, key=lambda row: (-row[2], row[1]))
+    assert tuples(numbered) == [(*row, place) for place, row in enumerate(ranked, start=1)]
 
 
-def\u0020test_no_rows_are_numbered_too(df):
-\u0020\u0020\u0020\u0020numbered\u0020=\u0020ordering.number_rows(df.where("key\u0020<\u00200"),\u0020["key"],\u0020"place")
-\u0020\u0020\u0020\u0020assert\u0020numbered.collect()\u0020==\u0020[]\u0020and\u0020dict(numbered.dtypes)["place"]\u0020==\u0020"bigint"
+def test_no_rows_are_numbered_too(df):
+    numbered = ordering.number_rows(df.where("key < 0"), ["key"], "place")
+    assert numbered.collect() == [] and dict(numbered.dtypes)["place"] == "bigint"
 
 
-def\u0020test_a_dominant_group_is_spread_over_slices(df):
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020ordering.range_slices(df,\u0020["key"],\u0020["grp"]).groupBy(ordering.SLICE).count()
-\u0020\u0020\u0020\u0020assert\u0020max(row["count"]\u0020for\u0020row\u0020in\u0020sizes.collect())\u0020<\u0020100
+def test_a_dominant_group_is_spread_over_slices(df):
+    sizes = ordering.range_slices(df, ["key"], ["grp"]).groupBy(ordering.SLICE).count()
+    assert max(row["count"] for row in sizes.collect()) < 100
 
 
-def\u0020test_running_totals_cross_slices(df,\u0020rows):
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[]
-\u0020\u0020\u0020\u0020for\u0020group\u0020in\u0020"abcd":
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keys,\u0020counts\u0020=\u0020zip(*[(key,\u0020n)\u0020for\u0020own,\u0020key,\u0020n\u0020in\u0020rows\u0020if\u0020own\u0020==\u0020group])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020key,\u0020running,\u0020following\u0020in\u0020zip(keys,\u0020accumulate(counts),\u0020[*counts[1:],\u0020None]):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected.append((key,\u0020running,\u0020sum(counts),\u0020following))
-\u0020\u0020\u0020\u0020sliced\u0020=\u0020ordering.range_slices(df,\u0020["key"],\u0020["grp"])
-\u0020\u0020\u0020\u0020totals\u0020=\u0020ordering.with_running_totals(sliced,\u0020"key",\u0020["n"],\u0020["grp"])
-\u0020\u0020\u0020\u0020assert_same_rows(tuples(totals,\u0020"key",\u0020"running_n",\u0020"total_n",\u0020"next_n"),\u0020expected)
+def test_running_totals_cross_slices(df, rows):
+    expected = []
+    for group in "abcd":
+        keys, counts = zip(*[(key, n) for own, key, n in rows if own == group])
+        for key, running, following in zip(keys, accumulate(counts), [*counts[1:], None]):
+            expected.append((key, running, sum(counts), following))
+    sliced = ordering.range_slices(df, ["key"], ["grp"])
+    totals = ordering.with_running_totals(sliced, "key", ["n"], ["grp"])
+    assert_same_rows(tuples(totals, "key", "running_n", "total_n", "next_n"), expected)
 
 
-def\u0020test_running_max_is_carried_over_slices_without_values(df):
-\u0020\u0020\u0020\u0020rare\u0020=\u0020F.when(F.col("key").isin(30,\u0020310),\u0020F.col("key"))
-\u0020\u0020\u0020\u0020carried\u0020=\u0020ordering.with_running_max(ordering.range_slices(df,\u0020["key"]),\u0020["key"],\u0020rare,\u0020"seen")
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[(key,\u0020310\u0020if\u0020key\u0020>=\u0020310\u0020else\u002030\u0020if\u0020key\u0020>=\u002030\u0020else\u0020None)\u0020for\u0020key\u0020in\u0020range(400)]
-\u0020\u0020\u0020\u0020assert_same_rows(tuples(carried,\u0020"key",\u0020"seen"),\u0020expected)
+def test_running_max_is_carried_over_slices_without_values(df):
+    rare = F.when(F.col("key").isin(30, 310), F.col("key"))
+    carried = ordering.with_running_max(ordering.range_slices(df, ["key"]), ["key"], rare, "seen")
+    expected = [(key, 310 if key >= 310 else 30 if key >= 30 else None) for key in range(400)]
+    assert_same_rows(tuples(carried, "key", "seen"), expected)
 
 
-@pytest.mark.parametrize("block_rows",\u0020[1,\u002010])
-def\u0020test_trailing_mean_crosses_blocks(df,\u0020rows,\u0020monkeypatch,\u0020block_rows):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(ordering,\u0020"TRAILING_BLOCK_ROWS",\u0020block_rows)
-\u0020\u0020\u0020\u0020values\u0020=\u0020[n\u0020for\u0020_,\u0020_,\u0020n\u0020in\u0020rows]
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[(key,\u0020fmean(values[max(0,\u0020key\u0020-\u00206)\u0020:\u0020key\u0020+\u00201]))\u0020for\u0020key\u0020in\u0020range(400)]
-\u0020\u0020\u0020\u0020averaged\u0020=\u0020ordering.with_trailing_mean(df,\u0020["key"],\u0020"n",\u00207,\u0020"mean")
-\u0020\u0020\u0020\u0020assert_same_rows(tuples(averaged,\u0020"key",\u0020"mean"),\u0020expected)
+@pytest.mark.parametrize("block_rows", [1, 10])
+def test_trailing_mean_crosses_blocks(df, rows, monkeypatch, block_rows):
+    monkeypatch.setattr(ordering, "TRAILING_BLOCK_ROWS", block_rows)
+    values = [n for _, _, n in rows]
+    expected = [(key, fmean(values[max(0, key - 6) : key + 1])) for key in range(400)]
+    averaged = ordering.with_trailing_mean(df, ["key"], "n", 7, "mean")
+    assert_same_rows(tuples(averaged, "key", "mean"), expected)

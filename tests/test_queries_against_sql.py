@@ -1,28 +1,28 @@
-"""Every\u0020query\u0020that\u0020has\u0020a\u0020DuckDB\u0020statement\u0020returns\u0020what\u0020that\u0020statement\u0020does."""
+"""Every query that has a DuckDB statement returns what that statement does."""
 
-import\u0020importlib
+import importlib
 
-import\u0020pytest
+import pytest
 
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020sql_rows
+from tests.support import assert_same_rows, sql_rows
 
-DOMAINS\u0020=\u0020"sales\u0020customers\u0020ingest\u0020marketing\u0020students\u0020subscribers\u0020scores\u0020streams".split()
+DOMAINS = "sales customers ingest marketing students subscribers scores streams".split()
 
 
-def\u0020queries_with_sql():
-\u0020\u0020\u0020\u0020for\u0020domain\u0020in\u0020DOMAINS:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020queries\u0020=\u0020importlib.import_module(f"tillwise.plans.{domain}")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020statements\u0020=\u0020importlib.import_module(f"tillwise.plans.{domain}_sql")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name,\u0020query\u0020in\u0020vars(queries).items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020getattr(query,\u0020"__module__",\u0020None)\u0020==\u0020queries.__name__\u0020and\u0020name[0]\u0020!=\u0020"_":
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020statement\u0020:=\u0020getattr(statements,\u0020name.upper(),\u0020None):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield\u0020pytest.param(query,\u0020statement,\u0020id=name)
+def queries_with_sql():
+    for domain in DOMAINS:
+        queries = importlib.import_module(f"tillwise.plans.{domain}")
+        statements = importlib.import_module(f"tillwise.plans.{domain}_sql")
+        for name, query in vars(queries).items():
+            if getattr(query, "__module__", None) == queries.__name__ and name[0] != "_":
+                if statement := getattr(statements, name.upper(), None):
+                    yield pytest.param(query, statement, id=name)
 
 
-@pytest.mark.parametrize(("query",\u0020"statement"),\u0020list(queries_with_sql()))
-def\u0020test_query_matches_sql_with_a_scalable_plan(spark,\u0020data_dir,\u0020query,\u0020statement):
-\u0020\u0020\u0020\u0020result\u0020=\u0020query(spark,\u0020data_dir)
-\u0020\u0020\u0020\u0020assert_same_rows(result.collect(),\u0020sql_rows(data_dir,\u0020statement,\u0020result.columns))
-\u0020\u0020\u0020\u0020plan\u0020=\u0020result._jdf.queryExecution().executedPlan().toString()
-\u0020\u0020\u0020\u0020for\u0020slow_node\u0020in\u0020("CartesianProduct",\u0020"BroadcastNestedLoopJoin",\u0020"BatchEvalPython"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020slow_node\u0020not\u0020in\u0020plan
+@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
+def test_query_matches_sql_with_a_scalable_plan(spark, data_dir, query, statement):
+    result = query(spark, data_dir)
+    assert_same_rows(result.collect(), sql_rows(data_dir, statement, result.columns))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    for slow_node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_node not in plan

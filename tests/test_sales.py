@@ -1,177 +1,177 @@
-"""Sales\u0020and\u0020customer\u0020reports\u0020on\u0020tables\u0020small\u0020enough\u0020to\u0020check\u0020by\u0020hand."""
+"""Sales and customer reports on tables small enough to check by hand."""
 
-from\u0020datetime\u0020import\u0020date,\u0020datetime
+from datetime import date, datetime
 
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pytest
+from pyspark.sql import functions as F
 
-from\u0020tests.samples\u0020import\u0020ODD_ORDERS,\u0020ORDERS,\u0020order_lines
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020sql_rows,\u0020table,\u0020tuples
-from\u0020tillwise.functions.columns\u0020import\u0020MissingColumnsError
-from\u0020tillwise.jobs\u0020import\u0020customer_dashboard,\u0020sales_dashboard
-from\u0020tillwise.operators\u0020import\u0020customers,\u0020purchases,\u0020sales
-from\u0020tillwise.operators.selection\u0020import\u0020Selection
-from\u0020tillwise.plans\u0020import\u0020customers\u0020as\u0020customer_queries
-from\u0020tillwise.plans\u0020import\u0020customers_sql,\u0020sales_sql
-from\u0020tillwise.plans\u0020import\u0020sales\u0020as\u0020sales_queries
+from tests.samples import ODD_ORDERS, ORDERS, order_lines
+from tests.support import assert_same_rows, sql_rows, table, tuples
+from tillwise.functions.columns import MissingColumnsError
+from tillwise.jobs import customer_dashboard, sales_dashboard
+from tillwise.operators import customers, purchases, sales
+from tillwise.operators.selection import Selection
+from tillwise.plans import customers as customer_queries
+from tillwise.plans import customers_sql, sales_sql
+from tillwise.plans import sales as sales_queries
 
 
 @pytest.fixture(scope="module")
-def\u0020lines(spark):
-\u0020\u0020\u0020\u0020return\u0020order_lines(spark)
+def lines(spark):
+    return order_lines(spark)
 
 
 @pytest.fixture(scope="module")
-def\u0020bought(spark):
-\u0020\u0020\u0020\u0020names\u0020=\u0020("customer_name",\u0020"product",\u0020"quantity",\u0020"unit_price",\u0020"purchase_date")
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("Ines",\u0020"Desk",\u00201,\u0020600,\u0020datetime(2025,\u00201,\u00205)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("Bo",\u0020"Desk",\u00201,\u0020600,\u0020datetime(2025,\u00201,\u002031,\u002023,\u002059)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("Bo",\u0020"Lamp",\u0020None,\u002050,\u0020datetime(2025,\u00202,\u00201)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("Yan",\u0020"Lamp",\u00204,\u0020200,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(None,\u0020None,\u0020-1,\u0020100,\u0020datetime(2025,\u00201,\u00209)),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020return\u0020table(spark,\u0020"purchases",\u0020[dict(zip(names,\u0020row))\u0020for\u0020row\u0020in\u0020rows])
+def bought(spark):
+    names = ("customer_name", "product", "quantity", "unit_price", "purchase_date")
+    rows = [
+        ("Ines", "Desk", 1, 600, datetime(2025, 1, 5)),
+        ("Bo", "Desk", 1, 600, datetime(2025, 1, 31, 23, 59)),
+        ("Bo", "Lamp", None, 50, datetime(2025, 2, 1)),
+        ("Yan", "Lamp", 4, 200, None),
+        (None, None, -1, 100, datetime(2025, 1, 9)),
+    ]
+    return table(spark, "purchases", [dict(zip(names, row)) for row in rows])
 
 
-def\u0020test_headline(lines):
-\u0020\u0020\u0020\u0020assert\u0020tuples(sales.headline(lines))\u0020==\u0020[(600,\u00208,\u002075,\u0020"₹600.00",\u0020"₹75.00")]
-\u0020\u0020\u0020\u0020assert\u0020tuples(sales.headline(lines.limit(0)))\u0020==\u0020[(0,\u00200,\u00200,\u0020"₹0.00",\u0020"₹0.00")]
+def test_headline(lines):
+    assert tuples(sales.headline(lines)) == [(600, 8, 75, "₹600.00", "₹75.00")]
+    assert tuples(sales.headline(lines.limit(0))) == [(0, 0, 0, "₹0.00", "₹0.00")]
 
 
-def\u0020test_moving_average_counts_rows_and_not_days(lines):
-\u0020\u0020\u0020\u0020averages\u0020=\u0020[row.ma7\u0020for\u0020row\u0020in\u0020sales.trend(lines).orderBy("order_date").collect()]
-\u0020\u0020\u0020\u0020assert\u0020averages\u0020==\u0020pytest.approx([120,\u002085,\u0020250\u0020/\u00203,\u002077.5,\u002078,\u0020430\u0020/\u00206,\u0020530\u0020/\u00207,\u0020480\u0020/\u00207])
+def test_moving_average_counts_rows_and_not_days(lines):
+    averages = [row.ma7 for row in sales.trend(lines).orderBy("order_date").collect()]
+    assert averages == pytest.approx([120, 85, 250 / 3, 77.5, 78, 430 / 6, 530 / 7, 480 / 7])
 
 
-def\u0020test_best_line_is_a_single_row_and_not_a_product_total(lines):
-\u0020\u0020\u0020\u0020assert\u0020tuples(sales.top_products(lines,\u00201))\u0020==\u0020[(1,\u0020"p2",\u0020"Lamp\u0020Red",\u0020240,\u002024)]
-\u0020\u0020\u0020\u0020best\u0020=\u0020sales.best_line("revenue",\u0020"order_id",\u0020["line_id"])
-\u0020\u0020\u0020\u0020assert\u0020tuples(sales.with_revenue(lines).agg(best))\u0020==\u0020[("o1",)]
+def test_best_line_is_a_single_row_and_not_a_product_total(lines):
+    assert tuples(sales.top_products(lines, 1)) == [(1, "p2", "Lamp Red", 240, 24)]
+    best = sales.best_line("revenue", "order_id", ["line_id"])
+    assert tuples(sales.with_revenue(lines).agg(best)) == [("o1",)]
 
 
-def\u0020test_rollup_counts_customers_afresh_at_every_level(lines):
-\u0020\u0020\u0020\u0020upper\u0020=\u0020sales.segment_rollup(lines).where("depth\u0020<\u00202")
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[("North",\u0020300.0,\u00203),\u0020("South",\u0020300.0,\u00203),\u0020(None,\u0020600.0,\u00204)]
-\u0020\u0020\u0020\u0020assert_same_rows(tuples(upper,\u0020"region",\u0020"revenue",\u0020"unique_customers"),\u0020expected)
-\u0020\u0020\u0020\u0020assert\u0020tuples(sales.segment_rollup(lines.limit(0)))\u0020==\u0020[(0,\u0020None,\u0020None,\u0020None,\u00200,\u00200)]
+def test_rollup_counts_customers_afresh_at_every_level(lines):
+    upper = sales.segment_rollup(lines).where("depth < 2")
+    expected = [("North", 300.0, 3), ("South", 300.0, 3), (None, 600.0, 4)]
+    assert_same_rows(tuples(upper, "region", "revenue", "unique_customers"), expected)
+    assert tuples(sales.segment_rollup(lines.limit(0))) == [(0, None, None, None, 0, 0)]
 
 
-def\u0020test_rfm_with_a_tied_segment(lines):
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(customers.rfm_with_segment(lines)))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c1",\u002020,\u00201,\u0020120,\u0020"Consumer"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c2",\u002011,\u00203,\u0020170,\u0020"Corporate"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c3",\u00201,\u00203,\u0020210,\u0020"Consumer"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c4",\u00206,\u00201,\u0020100,\u0020"Home\u0020Office"),
-\u0020\u0020\u0020\u0020]
+def test_rfm_with_a_tied_segment(lines):
+    assert sorted(tuples(customers.rfm_with_segment(lines))) == [
+        ("c1", 20, 1, 120, "Consumer"),
+        ("c2", 11, 3, 170, "Corporate"),
+        ("c3", 1, 3, 210, "Consumer"),
+        ("c4", 6, 1, 100, "Home Office"),
+    ]
 
 
-def\u0020test_history_equals_rfm_of_the_earlier_lines(spark):
-\u0020\u0020\u0020\u0020lines\u0020=\u0020order_lines(spark,\u0020ORDERS\u0020+\u0020ODD_ORDERS)
-\u0020\u0020\u0020\u0020days\u0020=\u0020[date(2023,\u00201,\u00201),\u0020date(2024,\u00201,\u00209),\u0020date(2024,\u00204,\u00201),\u0020date(2025,\u002012,\u00201)]
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(day,\u0020*row)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020day\u0020in\u0020days
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020customers.rfm(lines.where(F.to_date("order_date")\u0020<\u0020day),\u0020day).collect()
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert_same_rows(customers.rfm_history(lines,\u0020days).collect(),\u0020expected)
+def test_history_equals_rfm_of_the_earlier_lines(spark):
+    lines = order_lines(spark, ORDERS + ODD_ORDERS)
+    days = [date(2023, 1, 1), date(2024, 1, 9), date(2024, 4, 1), date(2025, 12, 1)]
+    expected = [
+        (day, *row)
+        for day in days
+        for row in customers.rfm(lines.where(F.to_date("order_date") < day), day).collect()
+    ]
+    assert_same_rows(customers.rfm_history(lines, days).collect(), expected)
 
 
-def\u0020test_lapse_labels_use_only_the_past_as_predictors(lines):
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(customers.lapse_labels(lines,\u0020"2024-01-10")))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c1",\u00209,\u00201,\u0020120,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c2",\u00206,\u00202,\u0020130,\u00200),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c3",\u00201,\u00202,\u0020140,\u00200),
-\u0020\u0020\u0020\u0020]
+def test_lapse_labels_use_only_the_past_as_predictors(lines):
+    assert sorted(tuples(customers.lapse_labels(lines, "2024-01-10"))) == [
+        ("c1", 9, 1, 120, 1),
+        ("c2", 6, 2, 130, 0),
+        ("c3", 1, 2, 140, 0),
+    ]
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("selection",\u0020"count"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(Selection(products=[],\u0020region="ALL",\u0020segment=""),\u00209),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(Selection(start=date(2024,\u00201,\u00202),\u0020end="2024-01-09"),\u00204),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(Selection(products=["p1",\u0020"p3"],\u0020region="South"),\u00202),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(Selection(region="East"),\u00200),
-\u0020\u0020\u0020\u0020],
+    ("selection", "count"),
+    [
+        (Selection(products=[], region="ALL", segment=""), 9),
+        (Selection(start=date(2024, 1, 2), end="2024-01-09"), 4),
+        (Selection(products=["p1", "p3"], region="South"), 2),
+        (Selection(region="East"), 0),
+    ],
 )
-def\u0020test_selection(lines,\u0020selection,\u0020count):
-\u0020\u0020\u0020\u0020assert\u0020selection.apply(lines).count()\u0020==\u0020count
+def test_selection(lines, selection, count):
+    assert selection.apply(lines).count() == count
 
 
-def\u0020test_filters_reach_the_scan(spark,\u0020small_dir):
-\u0020\u0020\u0020\u0020scan\u0020=\u0020sales_queries.filter_sales(spark,\u0020small_dir)._jdf.queryExecution().sparkPlan()
-\u0020\u0020\u0020\u0020pushed\u0020=\u0020scan.collectLeaves().head().metadata().apply("PushedFilters")
-\u0020\u0020\u0020\u0020for\u0020condition\u0020in\u0020("GreaterThanOrEqual(order_date",\u0020"In(product_id",\u0020"EqualTo(region,North)"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020condition\u0020in\u0020pushed
+def test_filters_reach_the_scan(spark, small_dir):
+    scan = sales_queries.filter_sales(spark, small_dir)._jdf.queryExecution().sparkPlan()
+    pushed = scan.collectLeaves().head().metadata().apply("PushedFilters")
+    for condition in ("GreaterThanOrEqual(order_date", "In(product_id", "EqualTo(region,North)"):
+        assert condition in pushed
 
 
-def\u0020test_each_panel_applies_its_own_filters(lines,\u0020out):
-\u0020\u0020\u0020\u0020selection\u0020=\u0020Selection(products=["p2"],\u0020region="North",\u0020segment="Consumer")
-\u0020\u0020\u0020\u0020version\u0020=\u0020sales_dashboard.run(lines,\u0020out,\u0020selection,\u0020top=2)
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("totals"))\u0020==\u0020[(100,\u00202,\u002050)]
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(version.read("top_products"),\u0020"place",\u0020"product_id"))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(1,\u0020"p1"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(2,\u0020"p2"),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020{row.segment\u0020for\u0020row\u0020in\u0020version.read("segments").collect()}\u0020==\u0020{"Consumer",\u0020"Corporate"}
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(version.read("rfm"),\u0020"customer_id",\u0020"recency",\u0020"segment"))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c1",\u002010,\u0020"Consumer"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c2",\u00201,\u0020"Consumer"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c3",\u00202,\u0020"Consumer"),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("date_bounds"))\u0020==\u0020[(datetime(2024,\u00201,\u00201),\u0020datetime(2024,\u00201,\u002020))]
-\u0020\u0020\u0020\u0020assert\u0020version.read("product_options").count()\u0020==\u00203
-\u0020\u0020\u0020\u0020assert\u0020version.read("dimension_values").count()\u0020==\u00205
+def test_each_panel_applies_its_own_filters(lines, out):
+    selection = Selection(products=["p2"], region="North", segment="Consumer")
+    version = sales_dashboard.run(lines, out, selection, top=2)
+    assert tuples(version.read("totals")) == [(100, 2, 50)]
+    assert sorted(tuples(version.read("top_products"), "place", "product_id")) == [
+        (1, "p1"),
+        (2, "p2"),
+    ]
+    assert {row.segment for row in version.read("segments").collect()} == {"Consumer", "Corporate"}
+    assert sorted(tuples(version.read("rfm"), "customer_id", "recency", "segment")) == [
+        ("c1", 10, "Consumer"),
+        ("c2", 1, "Consumer"),
+        ("c3", 2, "Consumer"),
+    ]
+    assert tuples(version.read("date_bounds")) == [(datetime(2024, 1, 1), datetime(2024, 1, 20))]
+    assert version.read("product_options").count() == 3
+    assert version.read("dimension_values").count() == 5
 
 
-def\u0020test_an_empty_selection_reports_no_data(lines,\u0020out):
-\u0020\u0020\u0020\u0020version\u0020=\u0020sales_dashboard.run(lines,\u0020out,\u0020Selection(region="East"))
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("panel_status"),\u0020"row_count",\u0020"message")\u0020==\u0020[(0,\u0020"No\u0020data")]\u0020*\u00204
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("totals"))\u0020==\u0020[(0,\u00200,\u00200)]
+def test_an_empty_selection_reports_no_data(lines, out):
+    version = sales_dashboard.run(lines, out, Selection(region="East"))
+    assert tuples(version.read("panel_status"), "row_count", "message") == [(0, "No data")] * 4
+    assert tuples(version.read("totals")) == [(0, 0, 0)]
 
 
-def\u0020test_the_dashboard_refuses_a_table_without_an_order_column(lines,\u0020out):
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(MissingColumnsError,\u0020match="segment"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sales_dashboard.run(lines.withColumnRenamed("segment",\u0020"Segment"),\u0020out)
+def test_the_dashboard_refuses_a_table_without_an_order_column(lines, out):
+    with pytest.raises(MissingColumnsError, match="segment"):
+        sales_dashboard.run(lines.withColumnRenamed("segment", "Segment"), out)
 
 
-def\u0020test_customer_dashboard(bought,\u0020out):
-\u0020\u0020\u0020\u0020version\u0020=\u0020customer_dashboard.run(bought,\u0020out,\u0020top=2)
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(version.read("top_customers")))\u0020==\u0020[("Bo",\u0020600,\u00202),\u0020("Yan",\u0020800,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(version.read("monthly")))\u0020==\u0020{"2025-01":\u00201100,\u0020"2025-02":\u00200,\u0020"NaT":\u0020800}
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(version.read("products")))\u0020==\u0020[("Desk",\u00201200,\u00200.6),\u0020("Lamp",\u0020800,\u00200.4)]
-\u0020\u0020\u0020\u0020assert\u0020version.read("purchase_points").count()\u0020==\u00205
+def test_customer_dashboard(bought, out):
+    version = customer_dashboard.run(bought, out, top=2)
+    assert sorted(tuples(version.read("top_customers"))) == [("Bo", 600, 2), ("Yan", 800, 1)]
+    assert dict(tuples(version.read("monthly"))) == {"2025-01": 1100, "2025-02": 0, "NaT": 800}
+    assert sorted(tuples(version.read("products"))) == [("Desk", 1200, 0.6), ("Lamp", 800, 0.4)]
+    assert version.read("purchase_points").count() == 5
 
 
-def\u0020test_a_month_without_sales_has_no_shares(bought):
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(purchases.monthly_product_shares(bought)))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-01",\u0020"Desk",\u00201200,\u00201.0,\u0020"Bo"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("2025-02",\u0020"Lamp",\u00200,\u0020None,\u0020"Bo"),
-\u0020\u0020\u0020\u0020]
+def test_a_month_without_sales_has_no_shares(bought):
+    assert sorted(tuples(purchases.monthly_product_shares(bought))) == [
+        ("2025-01", "Desk", 1200, 1.0, "Bo"),
+        ("2025-02", "Lamp", 0, None, "Bo"),
+    ]
 
 
 @pytest.fixture(scope="module")
-def\u0020odd_dir(spark,\u0020tmp_path_factory):
-\u0020\u0020\u0020\u0020folder\u0020=\u0020tmp_path_factory.mktemp("odd")
-\u0020\u0020\u0020\u0020order_lines(spark,\u0020ORDERS\u0020+\u0020ODD_ORDERS).coalesce(2).write.parquet(f"{folder}/order_lines.parquet")
-\u0020\u0020\u0020\u0020return\u0020str(folder)
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    order_lines(spark, ORDERS + ODD_ORDERS).coalesce(2).write.parquet(f"{folder}/order_lines.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("query",\u0020"statement"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.filter_selection_totals,\u0020sales_sql.FILTER_SELECTION_TOTALS),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.sales_trend,\u0020sales_sql.SALES_TREND),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.segment_rollup,\u0020sales_sql.SEGMENT_ROLLUP),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.dimension_values,\u0020sales_sql.DIMENSION_VALUES),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.kpis_for_all_filters,\u0020sales_sql.KPIS_FOR_ALL_FILTERS),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.trend_for_all_filters,\u0020sales_sql.TREND_FOR_ALL_FILTERS),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.top_products_for_all_filters,\u0020sales_sql.TOP_PRODUCTS_FOR_ALL_FILTERS),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sales_queries.sales_dashboard_refresh,\u0020sales_sql.SALES_DASHBOARD_REFRESH),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(customer_queries.customer_rfm,\u0020customers_sql.CUSTOMER_RFM),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(customer_queries.customer_value_by_segment,\u0020customers_sql.CUSTOMER_VALUE_BY_SEGMENT),
-\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020ids=lambda\u0020value:\u0020getattr(value,\u0020"__name__",\u0020"sql"),
+    ("query", "statement"),
+    [
+        (sales_queries.filter_selection_totals, sales_sql.FILTER_SELECTION_TOTALS),
+        (sales_queries.sales_trend, sales_sql.SALES_TREND),
+        (sales_queries.segment_rollup, sales_sql.SEGMENT_ROLLUP),
+        (sales_queries.dimension_values, sales_sql.DIMENSION_VALUES),
+        (sales_queries.kpis_for_all_filters, sales_sql.KPIS_FOR_ALL_FILTERS),
+        (sales_queries.trend_for_all_filters, sales_sql.TREND_FOR_ALL_FILTERS),
+        (sales_queries.top_products_for_all_filters, sales_sql.TOP_PRODUCTS_FOR_ALL_FILTERS),
+        (sales_queries.sales_dashboard_refresh, sales_sql.SALES_DASHBOARD_REFRESH),
+        (customer_queries.customer_rfm, customers_sql.CUSTOMER_RFM),
+        (customer_queries.customer_value_by_segment, customers_sql.CUSTOMER_VALUE_BY_SEGMENT),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def\u0020test_odd_lines_give_what_sql_gives(spark,\u0020odd_dir,\u0020query,\u0020statement):
-\u0020\u0020\u0020\u0020assert_same_rows(query(spark,\u0020odd_dir).collect(),\u0020sql_rows(odd_dir,\u0020statement))
+def test_odd_lines_give_what_sql_gives(spark, odd_dir, query, statement):
+    assert_same_rows(query(spark, odd_dir).collect(), sql_rows(odd_dir, statement))

@@ -1,108 +1,108 @@
-"""Random\u0020splits\u0020and\u0020samples\u0020have\u0020exact\u0020sizes\u0020and\u0020do\u0020not\u0020depend\u0020on\u0020how\u0020the\u0020rows\u0020are\u0020laid\u0020out."""
+"""Random splits and samples have exact sizes and do not depend on how the rows are laid out."""
 
-import\u0020math
-from\u0020collections\u0020import\u0020Counter
-from\u0020datetime\u0020import\u0020date,\u0020datetime
+import math
+from collections import Counter
+from datetime import date, datetime
 
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pytest
+from pyspark.sql import functions as F
 
-from\u0020tests.support\u0020import\u0020tuples
-from\u0020tillwise.functions.draws\u0020import\u0020keyed_bits
-from\u0020tillwise.operators\u0020import\u0020sampling
-from\u0020tillwise.plans\u0020import\u0020students,\u0020subscribers
-from\u0020tillwise.sources\u0020import\u0020sample_data
-from\u0020tillwise.sources.tables\u0020import\u0020read_table
+from tests.support import tuples
+from tillwise.functions.draws import keyed_bits
+from tillwise.operators import sampling
+from tillwise.plans import students, subscribers
+from tillwise.sources import sample_data
+from tillwise.sources.tables import read_table
 
 
-def\u0020labels(spark,\u0020negatives,\u0020positives):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.range(negatives\u0020+\u0020positives)
-\u0020\u0020\u0020\u0020return\u0020rows.selectExpr("concat('k',\u0020id)\u0020AS\u0020key",\u0020f"int(id\u0020<\u0020{positives})\u0020AS\u0020label")
+def labels(spark, negatives, positives):
+    rows = spark.range(negatives + positives)
+    return rows.selectExpr("concat('k', id) AS key", f"int(id < {positives}) AS label")
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("negatives",\u0020"positives",\u0020"expected"),
-\u0020\u0020\u0020\u0020[(70,\u002030,\u0020{0:\u002014,\u00201:\u00206}),\u0020(8,\u00203,\u0020{0:\u00202,\u00201:\u00201}),\u0020(1,\u00200,\u0020{0:\u00201}),\u0020(1,\u00201,\u0020{0:\u00201}),\u0020(0,\u00200,\u0020{})],
+    ("negatives", "positives", "expected"),
+    [(70, 30, {0: 14, 1: 6}), (8, 3, {0: 2, 1: 1}), (1, 0, {0: 1}), (1, 1, {0: 1}), (0, 0, {})],
 )
-def\u0020test_the_test_side_has_its_exact_share_of_each_class(spark,\u0020negatives,\u0020positives,\u0020expected):
-\u0020\u0020\u0020\u0020split\u0020=\u0020sampling.with_split(labels(spark,\u0020negatives,\u0020positives),\u0020"label",\u0020"key").collect()
-\u0020\u0020\u0020\u0020assert\u0020Counter(row.label\u0020for\u0020row\u0020in\u0020split\u0020if\u0020row.split\u0020==\u0020"test")\u0020==\u0020expected
-\u0020\u0020\u0020\u0020assert\u0020sum(row.split\u0020==\u0020"train"\u0020for\u0020row\u0020in\u0020split)\u0020==\u0020len(split)\u0020-\u0020sum(expected.values())
-
-
-@pytest.mark.parametrize("rows_to_fetch",\u0020[1,\u002050_000])
-def\u0020test_the_cuts_equal_those_of_a_full_sort(spark,\u0020monkeypatch,\u0020rows_to_fetch):
-\u0020\u0020\u0020\u0020monkeypatch.setattr(sampling,\u0020"_ROWS_TO_FETCH",\u0020rows_to_fetch)
-\u0020\u0020\u0020\u0020rows\u0020=\u0020labels(spark,\u00209_000,\u00203_000)
-\u0020\u0020\u0020\u0020ranked\u0020=\u0020rows.orderBy(keyed_bits("key",\u0020"split")).collect()
-\u0020\u0020\u0020\u0020keys\u0020=\u0020{label:\u0020[row.key\u0020for\u0020row\u0020in\u0020ranked\u0020if\u0020row.label\u0020==\u0020label]\u0020for\u0020label\u0020in\u0020(0,\u00201)}
-\u0020\u0020\u0020\u0020split\u0020=\u0020sampling.with_split(rows.repartition(5),\u0020"label",\u0020"key")
-\u0020\u0020\u0020\u0020chosen\u0020=\u0020{row.key\u0020for\u0020row\u0020in\u0020split.where("split\u0020=\u0020'test'").collect()}
-\u0020\u0020\u0020\u0020assert\u0020chosen\u0020==\u0020{*keys[0][:1_800],\u0020*keys[1][:600]}
-
-
-def\u0020test_unusable_labels_and_keys_are_refused(spark,\u0020monkeypatch):
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="too\u0020many"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sampling.with_split(spark.range(500),\u0020"id",\u0020"id")
-\u0020\u0020\u0020\u0020monkeypatch.setattr(sampling,\u0020"_ROWS_TO_FETCH",\u00203)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="not\u0020unique"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sampling.with_split(labels(spark,\u002020,\u00200).withColumn("key",\u0020F.lit("same")),\u0020"label",\u0020"key")
-
-
-def\u0020test_split_and_folds_of_the_subscribers(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020split\u0020=\u0020subscribers.stratified_split(spark,\u0020data_dir).toPandas()
-\u0020\u0020\u0020\u0020test\u0020=\u0020split[split.split\u0020==\u0020"test"]
-\u0020\u0020\u0020\u0020assert\u0020len(test)\u0020==\u0020math.ceil(len(split)\u0020/\u00205)
-\u0020\u0020\u0020\u0020assert\u0020abs(test.label.sum()\u0020-\u0020len(test)\u0020*\u0020split.label.mean())\u0020<=\u00200.5
-\u0020\u0020\u0020\u0020folds\u0020=\u0020subscribers.stratified_folds(spark,\u0020data_dir).toPandas()
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020folds.groupby(["label",\u0020"fold"]).size().unstack()
-\u0020\u0020\u0020\u0020assert\u0020list(sizes.columns)\u0020==\u0020[0,\u00201,\u00202]\u0020and\u0020(sizes.max(axis=1)\u0020-\u0020sizes.min(axis=1)).max()\u0020<=\u00201
-\u0020\u0020\u0020\u0020assert\u0020folds.merge(test).fold.mean()\u0020==\u0020pytest.approx(1,\u0020abs=0.1)
-
-
-def\u0020test_class_weights(spark):
-\u0020\u0020\u0020\u0020weighted\u0020=\u0020sampling.with_class_weight(labels(spark,\u002070,\u002030),\u0020"label")
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(weighted,\u0020"label",\u0020"weight"))\u0020==\u0020pytest.approx({0:\u00205\u0020/\u00207,\u00201:\u00205\u0020/\u00203})
-\u0020\u0020\u0020\u0020assert\u0020set(tuples(sampling.with_class_weight(labels(spark,\u00204,\u00200),\u0020"label"),\u0020"weight"))\u0020==\u0020{(1,)}
-
-
-def\u0020test_about_one_charge_in_a_hundred_is_blanked(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020before\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"subscribers").toPandas().set_index("customer_id")
-\u0020\u0020\u0020\u0020after\u0020=\u0020subscribers.blank_charges(spark,\u0020data_dir).toPandas().set_index("customer_id")
-\u0020\u0020\u0020\u0020before\u0020=\u0020before.loc[after.index,\u0020after.columns]
-\u0020\u0020\u0020\u0020blanked\u0020=\u0020before.notna()\u0020&\u0020after.isna()
-\u0020\u0020\u0020\u0020for\u0020name,\u0020real\u0020in\u0020before.count().items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020abs(blanked[name].sum()\u0020-\u00200.01\u0020*\u0020real)\u0020<=\u00205\u0020*\u0020math.sqrt(0.0099\u0020*\u0020real)\u0020+\u00201
-\u0020\u0020\u0020\u0020assert\u0020blanked.all(axis=1).sum()\u0020<=\u00204
-\u0020\u0020\u0020\u0020assert\u0020(after.isna()\u0020|\u0020(after\u0020==\u0020before)).all(axis=None)
-
-
-def\u0020test_the_scatter_sample_is_uniform_and_repeatable(spark,\u0020data_dir):
-\u0020\u0020\u0020\u0020sample\u0020=\u0020students.sample_study_scatter(spark,\u0020data_dir).toPandas()
-\u0020\u0020\u0020\u0020eligible\u0020=\u0020read_table(spark,\u0020data_dir,\u0020"students").select(*sample.columns).dropna()
-\u0020\u0020\u0020\u0020everyone\u0020=\u0020eligible.toPandas()
-\u0020\u0020\u0020\u0020assert\u0020len(sample.drop_duplicates().merge(everyone))\u0020==\u00201_000
-\u0020\u0020\u0020\u0020assert\u0020((sample.mean()\u0020-\u0020everyone.mean()).abs()\u0020<=\u00200.16\u0020*\u0020everyone.std(ddof=0)).all()
-\u0020\u0020\u0020\u0020again\u0020=\u0020sampling.uniform_sample(eligible.repartition(7),\u0020"student_id",\u00201_000).toPandas()
-\u0020\u0020\u0020\u0020assert\u0020again.equals(sample)
-
-
-def\u0020test_sample_tables_have_the_declared_shapes_and_ranges(spark,\u0020small_dir):
-\u0020\u0020\u0020\u0020generated\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"order_lines":\u0020sample_data.sample_orders(spark,\u0020end=date(2024,\u00202,\u00201)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"students":\u0020sample_data.sample_students(spark,\u00205_000),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"subscribers":\u0020sample_data.sample_subscribers(spark),
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020for\u0020name,\u0020rows\u0020in\u0020generated.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020rows.dtypes\u0020==\u0020read_table(spark,\u0020small_dir,\u0020name).dtypes
-\u0020\u0020\u0020\u0020orders,\u0020pupils,\u0020accounts\u0020=\u0020(rows.toPandas()\u0020for\u0020rows\u0020in\u0020generated.values())
-\u0020\u0020\u0020\u0020assert\u0020orders.order_id.is_unique\u0020and\u0020orders.product_id.nunique()\u0020==\u002030
-\u0020\u0020\u0020\u0020assert\u0020orders.order_date.max()\u0020==\u0020datetime(2024,\u00201,\u002031)
-\u0020\u0020\u0020\u0020assert\u0020orders.quantity.between(1,\u00205).all()\u0020and\u0020orders.unit_price.between(5,\u0020500).all()
-\u0020\u0020\u0020\u0020assert\u0020(orders.segment\u0020==\u0020"Consumer").mean()\u0020==\u0020pytest.approx(0.6,\u0020abs=0.03)
-\u0020\u0020\u0020\u0020assert\u0020pupils.math_score.between(40,\u0020100).all()
-\u0020\u0020\u0020\u0020assert\u0020pupils.study_hours.mean()\u0020==\u0020pytest.approx(5,\u0020abs=0.1)
-\u0020\u0020\u0020\u0020assert\u0020accounts.monthly_charges.isna().mean()\u0020==\u0020pytest.approx(0.01,\u0020abs=0.006)
-\u0020\u0020\u0020\u0020by_service\u0020=\u0020accounts.groupby("internet_service").monthly_charges.mean()
-\u0020\u0020\u0020\u0020assert\u0020by_service["Fiber\u0020optic"]\u0020-\u0020by_service["DSL"]\u0020==\u0020pytest.approx(20,\u0020abs=1.5)
-\u0020\u0020\u0020\u0020assert\u0020(accounts.churn\u0020==\u0020"Yes").mean()\u0020==\u0020pytest.approx(0.44,\u0020abs=0.03)
+def test_the_test_side_has_its_exact_share_of_each_class(spark, negatives, positives, expected):
+    split = sampling.with_split(labels(spark, negatives, positives), "label", "key").collect()
+    assert Counter(row.label for row in split if row.split == "test") == expected
+    assert sum(row.split == "train" for row in split) == len(split) - sum(expected.values())
+
+
+@pytest.mark.parametrize("rows_to_fetch", [1, 50_000])
+def test_the_cuts_equal_those_of_a_full_sort(spark, monkeypatch, rows_to_fetch):
+    monkeypatch.setattr(sampling, "_ROWS_TO_FETCH", rows_to_fetch)
+    rows = labels(spark, 9_000, 3_000)
+    ranked = rows.orderBy(keyed_bits("key", "split")).collect()
+    keys = {label: [row.key for row in ranked if row.label == label] for label in (0, 1)}
+    split = sampling.with_split(rows.repartition(5), "label", "key")
+    chosen = {row.key for row in split.where("split = 'test'").collect()}
+    assert chosen == {*keys[0][:1_800], *keys[1][:600]}
+
+
+def test_unusable_labels_and_keys_are_refused(spark, monkeypatch):
+    with pytest.raises(ValueError, match="too many"):
+        sampling.with_split(spark.range(500), "id", "id")
+    monkeypatch.setattr(sampling, "_ROWS_TO_FETCH", 3)
+    with pytest.raises(ValueError, match="not unique"):
+        sampling.with_split(labels(spark, 20, 0).withColumn("key", F.lit("same")), "label", "key")
+
+
+def test_split_and_folds_of_the_subscribers(spark, data_dir):
+    split = subscribers.stratified_split(spark, data_dir).toPandas()
+    test = split[split.split == "test"]
+    assert len(test) == math.ceil(len(split) / 5)
+    assert abs(test.label.sum() - len(test) * split.label.mean()) <= 0.5
+    folds = subscribers.stratified_folds(spark, data_dir).toPandas()
+    sizes = folds.groupby(["label", "fold"]).size().unstack()
+    assert list(sizes.columns) == [0, 1, 2] and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
+    assert folds.merge(test).fold.mean() == pytest.approx(1, abs=0.1)
+
+
+def test_class_weights(spark):
+    weighted = sampling.with_class_weight(labels(spark, 70, 30), "label")
+    assert dict(tuples(weighted, "label", "weight")) == pytest.approx({0: 5 / 7, 1: 5 / 3})
+    assert set(tuples(sampling.with_class_weight(labels(spark, 4, 0), "label"), "weight")) == {(1,)}
+
+
+def test_about_one_charge_in_a_hundred_is_blanked(spark, data_dir):
+    before = read_table(spark, data_dir, "subscribers").toPandas().set_index("customer_id")
+    after = subscribers.blank_charges(spark, data_dir).toPandas().set_index("customer_id")
+    before = before.loc[after.index, after.columns]
+    blanked = before.notna() & after.isna()
+    for name, real in before.count().items():
+        assert abs(blanked[name].sum() - 0.01 * real) <= 5 * math.sqrt(0.0099 * real) + 1
+    assert blanked.all(axis=1).sum() <= 4
+    assert (after.isna() | (after == before)).all(axis=None)
+
+
+def test_the_scatter_sample_is_uniform_and_repeatable(spark, data_dir):
+    sample = students.sample_study_scatter(spark, data_dir).toPandas()
+    eligible = read_table(spark, data_dir, "students").select(*sample.columns).dropna()
+    everyone = eligible.toPandas()
+    assert len(sample.drop_duplicates().merge(everyone)) == 1_000
+    assert ((sample.mean() - everyone.mean()).abs() <= 0.16 * everyone.std(ddof=0)).all()
+    again = sampling.uniform_sample(eligible.repartition(7), "student_id", 1_000).toPandas()
+    assert again.equals(sample)
+
+
+def test_sample_tables_have_the_declared_shapes_and_ranges(spark, small_dir):
+    generated = {
+        "order_lines": sample_data.sample_orders(spark, end=date(2024, 2, 1)),
+        "students": sample_data.sample_students(spark, 5_000),
+        "subscribers": sample_data.sample_subscribers(spark),
+    }
+    for name, rows in generated.items():
+        assert rows.dtypes == read_table(spark, small_dir, name).dtypes
+    orders, pupils, accounts = (rows.toPandas() for rows in generated.values())
+    assert orders.order_id.is_unique and orders.product_id.nunique() == 30
+    assert orders.order_date.max() == datetime(2024, 1, 31)
+    assert orders.quantity.between(1, 5).all() and orders.unit_price.between(5, 500).all()
+    assert (orders.segment == "Consumer").mean() == pytest.approx(0.6, abs=0.03)
+    assert pupils.math_score.between(40, 100).all()
+    assert pupils.study_hours.mean() == pytest.approx(5, abs=0.1)
+    assert accounts.monthly_charges.isna().mean() == pytest.approx(0.01, abs=0.006)
+    by_service = accounts.groupby("internet_service").monthly_charges.mean()
+    assert by_service["Fiber optic"] - by_service["DSL"] == pytest.approx(20, abs=1.5)
+    assert (accounts.churn == "Yes").mean() == pytest.approx(0.44, abs=0.03)

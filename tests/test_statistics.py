@@ -1,144 +1,144 @@
-"""Profiles,\u0020summaries\u0020and\u0020tests,\u0020compared\u0020with\u0020NumPy\u0020and\u0020with\u0020figures\u0020worked\u0020out\u0020by\u0020hand."""
+"""Profiles, summaries and tests, compared with NumPy and with figures worked out by hand."""
 
-import\u0020numpy\u0020as\u0020np
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given
-from\u0020hypothesis\u0020import\u0020settings\u0020as\u0020examples
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from\u0020tests.support\u0020import\u0020NAN,\u0020assert_same_rows,\u0020settings,\u0020table,\u0020tuples
-from\u0020tillwise.jobs\u0020import\u0020marketing_report,\u0020student_report
-from\u0020tillwise.operators\u0020import\u0020inference,\u0020joins,\u0020profiling,\u0020summary
-from\u0020tillwise.session\u0020import\u0020small_table
+from tests.support import NAN, assert_same_rows, settings, table, tuples
+from tillwise.jobs import marketing_report, student_report
+from tillwise.operators import inference, joins, profiling, summary
+from tillwise.session import small_table
 
 
-def\u0020described(values):
-\u0020\u0020\u0020\u0020values\u0020=\u0020np.array(values,\u0020dtype=float)
-\u0020\u0020\u0020\u0020values\u0020=\u0020values[~np.isnan(values)]
-\u0020\u0020\u0020\u0020if\u0020not\u0020len(values):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(0,\u0020*[None]\u0020*\u00207)
-\u0020\u0020\u0020\u0020deviation\u0020=\u0020values.std(ddof=1)\u0020if\u0020len(values)\u0020>\u00201\u0020else\u0020None
-\u0020\u0020\u0020\u0020return\u0020(len(values),\u0020values.mean(),\u0020deviation,\u0020*np.percentile(values,\u0020[0,\u002025,\u002050,\u002075,\u0020100]))
+def described(values):
+    values = np.array(values, dtype=float)
+    values = values[~np.isnan(values)]
+    if not len(values):
+        return (0, *[None] * 7)
+    deviation = values.std(ddof=1) if len(values) > 1 else None
+    return (len(values), values.mean(), deviation, *np.percentile(values, [0, 25, 50, 75, 100]))
 
 
-@examples(max_examples=4,\u0020deadline=None,\u0020derandomize=True,\u0020database=None)
+@examples(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
-\u0020\u0020\u0020\u0020groups=st.lists(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020st.lists(st.sampled_from([None,\u0020NAN,\u00203.0])\u0020|\u0020st.floats(-1e3,\u00201e3),\u0020min_size=1,\u0020max_size=12),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020min_size=25,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020max_size=40,
-\u0020\u0020\u0020\u0020)
+    groups=st.lists(
+        st.lists(st.sampled_from([None, NAN, 3.0]) | st.floats(-1e3, 1e3), min_size=1, max_size=12),
+        min_size=25,
+        max_size=40,
+    )
 )
-def\u0020test_small_groups_are_described_like_numpy(spark,\u0020groups):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(index,\u0020value)\u0020for\u0020index,\u0020values\u0020in\u0020enumerate(groups)\u0020for\u0020value\u0020in\u0020values]
-\u0020\u0020\u0020\u0020found\u0020=\u0020summary.describe(small_table(spark,\u0020rows,\u0020"grp\u0020int,\u0020x\u0020double"),\u0020by=["grp"])
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[(index,\u0020"x",\u0020*described(values))\u0020for\u0020index,\u0020values\u0020in\u0020enumerate(groups)]
-\u0020\u0020\u0020\u0020assert_same_rows(found.collect(),\u0020expected)
-
-
-@pytest.mark.parametrize("broadcast",\u0020[True,\u0020False])
-def\u0020test_quartiles_stay_exact_when_a_sketch_narrows_them(spark,\u0020monkeypatch,\u0020broadcast):
-\u0020\u0020\u0020\u0020df\u0020=\u0020spark.range(0,\u0020150_002,\u00201,\u002013).selectExpr(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"CASE\u0020WHEN\u0020id\u0020<\u002020001\u0020THEN\u0020'small'\u0020ELSE\u0020'large'\u0020END\u0020AS\u0020grp",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"double(id)\u0020AS\u0020ascending",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"exp(xxhash64(id)\u0020/\u00204e17)\u0020AS\u0020long_tailed",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"double(id\u0020%\u00204)\u0020AS\u0020four_values",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"if(id\u0020%\u00203\u0020=\u00200,\u00200.5,\u0020xxhash64(id)\u0020/\u00201e18)\u0020AS\u0020one_third_tied",
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"7D\u0020AS\u0020constant",
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(group,\u0020name,\u0020*described(rows[name]))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020group,\u0020rows\u0020in\u0020df.toPandas().groupby("grp")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020df.columns[1:]
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020if\u0020not\u0020broadcast:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020monkeypatch.setattr(joins,\u0020"BROADCAST_BYTES",\u00200)
-\u0020\u0020\u0020\u0020with\u0020settings(spark,\u0020{"spark.sql.autoBroadcastJoinThreshold":\u0020"-1"}):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(summary.describe(df,\u0020by=["grp"]).collect(),\u0020expected)
-
-
-def\u0020test_an_empty_table_still_reports_its_columns(spark):
-\u0020\u0020\u0020\u0020empty\u0020=\u0020small_table(spark,\u0020[],\u0020"a\u0020double,\u0020b\u0020string")
-\u0020\u0020\u0020\u0020assert\u0020tuples(summary.describe(empty))\u0020==\u0020[("a",\u0020*described([]))]
-\u0020\u0020\u0020\u0020assert\u0020tuples(profiling.profile(empty))\u0020==\u0020[("a",\u00201,\u0020"float",\u00200,\u00200,\u00200),\u0020("b",\u00202,\u0020"text",\u00200,\u00200,\u00200)]
-\u0020\u0020\u0020\u0020assert\u0020tuples(summary.histogram(empty,\u0020"a"))\u0020==\u0020[]
-
-
-def\u0020test_medians_interpolate(spark):
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020[(v,\u0020None)\u0020for\u0020v\u0020in\u0020(1,\u00202,\u00203,\u002010,\u0020None)],\u0020"`a.b`\u0020bigint,\u0020c\u0020double")
-\u0020\u0020\u0020\u0020assert\u0020summary.medians(df,\u0020["a.b",\u0020"c"])\u0020==\u0020{"a.b":\u00202.5,\u0020"c":\u0020None}
-
-
-def\u0020test_nan_is_missing_but_blank_text_is_not(spark):
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020[(NAN,\u0020""),\u0020(1.0,\u0020"NA"),\u0020(None,\u0020None)],\u0020"`a.b`\u0020double,\u0020c\u0020string")
-\u0020\u0020\u0020\u0020assert\u0020tuples(profiling.profile(df),\u0020"non_null",\u0020"missing")\u0020==\u0020[(1,\u00202),\u0020(2,\u00201)]
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(profiling.value_shares(df,\u0020["c"])))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c",\u0020"",\u00201,\u00200.5),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("c",\u0020"NA",\u00201,\u00200.5),
-\u0020\u0020\u0020\u0020]
-
-
-@pytest.mark.parametrize("values",\u0020[[0,\u00205,\u002010,\u002010,\u00201],\u0020[7,\u00207],\u0020[-3,\u00209],\u0020list(range(13))])
-def\u0020test_histogram_is_binned_like_numpy(spark,\u0020values):
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020[(value,)\u0020for\u0020value\u0020in\u0020[*values,\u0020None]],\u0020"x\u0020bigint")
-\u0020\u0020\u0020\u0020counts,\u0020edges\u0020=\u0020np.histogram(values,\u0020bins=6)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020zip(range(1,\u00207),\u0020edges,\u0020edges[1:],\u0020counts.tolist())
-\u0020\u0020\u0020\u0020assert_same_rows(summary.histogram(df,\u0020"x").collect(),\u0020expected)
-
-
-def\u0020test_degenerate_groups_give_nulls_instead_of_errors(spark):
-\u0020\u0020\u0020\u0020groups\u0020=\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"flat\u0020spend":\u0020[(0.1,\u00201.0),\u0020(0.1,\u00202.0),\u0020(0.1,\u00204.0)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"flat\u0020sales":\u0020[(1.0,\u00200.1),\u0020(2.0,\u00200.1),\u0020(4.0,\u00200.1)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"no\u0020pairs":\u0020[(1.0,\u0020NAN),\u0020(None,\u00202.0)],
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"line":\u0020[(1.0,\u00203.0),\u0020(2.0,\u00205.0),\u0020(NAN,\u00209.0)],
-\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[(name,\u0020*pair)\u0020for\u0020name,\u0020pairs\u0020in\u0020groups.items()\u0020for\u0020pair\u0020in\u0020pairs]
-\u0020\u0020\u0020\u0020df\u0020=\u0020small_table(spark,\u0020rows,\u0020"grp\u0020string,\u0020x\u0020double,\u0020y\u0020double").repartition(3)
-\u0020\u0020\u0020\u0020assert_same_rows(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020inference.fit_lines(df,\u0020"x",\u0020"y",\u0020["grp"]).collect(),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("flat\u0020spend",\u00203,\u0020None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("flat\u0020sales",\u00203,\u0020None,\u00200.0,\u00200.1),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("no\u0020pairs",\u00200,\u0020None,\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("line",\u00202,\u00201.0,\u00202.0,\u00201.0),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020untested\u0020=\u0020inference.t_tests(df,\u0020"y",\u00200,\u0020["grp"]).where(F.isnull("p_value"))
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(untested,\u0020"grp",\u0020"t_stat",\u0020"reject"))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("flat\u0020sales",\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("no\u0020pairs",\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_marketing_report(spark,\u0020out):
-\u0020\u0020\u0020\u0020sales\u0020=\u0020[54,\u002058,\u002060,\u002063,\u002064,\u002068,\u002070,\u002072,\u002075,\u002077,\u002080,\u002082]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"sales_amount":\u0020thousands\u0020*\u00201_000,\u0020"marketing_spend":\u002015_000\u0020+\u00201_000\u0020*\u0020month}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020month,\u0020thousands\u0020in\u0020enumerate(sales)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020version\u0020=\u0020marketing_report.run(table(spark,\u0020"marketing_months",\u0020rows),\u0020out)
-\u0020\u0020\u0020\u0020test\u0020=\u0020(12,\u002068583.333333,\u00203.311323,\u00200.006937229,\u0020True)
-\u0020\u0020\u0020\u0020line\u0020=\u0020(12,\u00200.998229,\u00202.486014,\u002017620.046620,\u002092200.466200)
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("statistics"))\u0020==\u0020[pytest.approx(test\u0020+\u0020line,\u0020rel=1e-6)]
-\u0020\u0020\u0020\u0020histogram\u0020=\u0020version.read("histogram").orderBy("bin")
-\u0020\u0020\u0020\u0020assert\u0020[row.frequency\u0020for\u0020row\u0020in\u0020histogram.collect()]\u0020==\u0020[2,\u00202,\u00201,\u00203,\u00202,\u00202]
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(version.read("summary"),\u0020"q25",\u0020"q50",\u0020"q75"))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(17750,\u002020500,\u002023250),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(62250,\u002069000,\u002075500),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020fitted\u0020=\u0020version.read("trend_line").agg(F.count("*"),\u0020F.avg("fitted_sales"))
-\u0020\u0020\u0020\u0020assert\u0020tuples(fitted)\u0020==\u0020[pytest.approx(test[:2])]
-
-
-def\u0020test_student_report(spark,\u0020out):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{"student_id":\u0020n,\u0020"math_score":\u0020n\u0020*\u002010.0,\u0020"science_score":\u0020NAN\u0020if\u0020n\u0020>\u00202\u0020else\u002080.0}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020n\u0020in\u0020range(7,\u00200,\u0020-1)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020version\u0020=\u0020student_report.run(table(spark,\u0020"students",\u0020rows),\u0020out)
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(version.read("subject_means")))\u0020==\u0020{"math_score":\u002040,\u0020"science_score":\u002080}
-\u0020\u0020\u0020\u0020assert\u0020[row.student_id\u0020for\u0020row\u0020in\u0020version.read("first_students").collect()]\u0020==\u0020[1,\u00202,\u00203,\u00204,\u00205]
-\u0020\u0020\u0020\u0020assert\u0020version.read("study_points").count()\u0020==\u00207
-\u0020\u0020\u0020\u0020assert\u0020dict(tuples(version.read("summary"),\u0020"column_name",\u0020"n"))["study_hours"]\u0020==\u00200
+def test_small_groups_are_described_like_numpy(spark, groups):
+    rows = [(index, value) for index, values in enumerate(groups) for value in values]
+    found = summary.describe(small_table(spark, rows, "grp int, x double"), by=["grp"])
+    expected = [(index, "x", *described(values)) for index, values in enumerate(groups)]
+    assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, broadcast):
+    df = spark.range(0, 150_002, 1, 13).selectExpr(
+        "CASE WHEN id < 20001 THEN 'small' ELSE 'large' END AS grp",
+        "double(id) AS ascending",
+        "exp(xxhash64(id) / 4e17) AS long_tailed",
+        "double(id % 4) AS four_values",
+        "if(id % 3 = 0, 0.5, xxhash64(id) / 1e18) AS one_third_tied",
+        "7D AS constant",
+    )
+    expected = [
+        (group, name, *described(rows[name]))
+        for group, rows in df.toPandas().groupby("grp")
+        for name in df.columns[1:]
+    ]
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(summary.describe(df, by=["grp"]).collect(), expected)
+
+
+def test_an_empty_table_still_reports_its_columns(spark):
+    empty = small_table(spark, [], "a double, b string")
+    assert tuples(summary.describe(empty)) == [("a", *described([]))]
+    assert tuples(profiling.profile(empty)) == [("a", 1, "float", 0, 0, 0), ("b", 2, "text", 0, 0, 0)]
+    assert tuples(summary.histogram(empty, "a")) == []
+
+
+def test_medians_interpolate(spark):
+    df = small_table(spark, [(v, None) for v in (1, 2, 3, 10, None)], "`a.b` bigint, c double")
+    assert summary.medians(df, ["a.b", "c"]) == {"a.b": 2.5, "c": None}
+
+
+def test_nan_is_missing_but_blank_text_is_not(spark):
+    df = small_table(spark, [(NAN, ""), (1.0, "NA"), (None, None)], "`a.b` double, c string")
+    assert tuples(profiling.profile(df), "non_null", "missing") == [(1, 2), (2, 1)]
+    assert sorted(tuples(profiling.value_shares(df, ["c"]))) == [
+        ("c", "", 1, 0.5),
+        ("c", "NA", 1, 0.5),
+    ]
+
+
+@pytest.mark.parametrize("values", [[0, 5, 10, 10, 1], [7, 7], [-3, 9], list(range(13))])
+def test_histogram_is_binned_like_numpy(spark, values):
+    df = small_table(spark, [(value,) for value in [*values, None]], "x bigint")
+    counts, edges = np.histogram(values, bins=6)
+    expected = zip(range(1, 7), edges, edges[1:], counts.tolist())
+    assert_same_rows(summary.histogram(df, "x").collect(), expected)
+
+
+def test_degenerate_groups_give_nulls_instead_of_errors(spark):
+    groups = {
+        "flat spend": [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0)],
+        "flat sales": [(1.0, 0.1), (2.0, 0.1), (4.0, 0.1)],
+        "no pairs": [(1.0, NAN), (None, 2.0)],
+        "line": [(1.0, 3.0), (2.0, 5.0), (NAN, 9.0)],
+    }
+    rows = [(name, *pair) for name, pairs in groups.items() for pair in pairs]
+    df = small_table(spark, rows, "grp string, x double, y double").repartition(3)
+    assert_same_rows(
+        inference.fit_lines(df, "x", "y", ["grp"]).collect(),
+        [
+            ("flat spend", 3, None, None, None),
+            ("flat sales", 3, None, 0.0, 0.1),
+            ("no pairs", 0, None, None, None),
+            ("line", 2, 1.0, 2.0, 1.0),
+        ],
+    )
+    untested = inference.t_tests(df, "y", 0, ["grp"]).where(F.isnull("p_value"))
+    assert sorted(tuples(untested, "grp", "t_stat", "reject")) == [
+        ("flat sales", None, None),
+        ("no pairs", None, None),
+    ]
+
+
+def test_marketing_report(spark, out):
+    sales = [54, 58, 60, 63, 64, 68, 70, 72, 75, 77, 80, 82]
+    rows = [
+        {"sales_amount": thousands * 1_000, "marketing_spend": 15_000 + 1_000 * month}
+        for month, thousands in enumerate(sales)
+    ]
+    version = marketing_report.run(table(spark, "marketing_months", rows), out)
+    test = (12, 68583.333333, 3.311323, 0.006937229, True)
+    line = (12, 0.998229, 2.486014, 17620.046620, 92200.466200)
+    assert tuples(version.read("statistics")) == [pytest.approx(test + line, rel=1e-6)]
+    histogram = version.read("histogram").orderBy("bin")
+    assert [row.frequency for row in histogram.collect()] == [2, 2, 1, 3, 2, 2]
+    assert sorted(tuples(version.read("summary"), "q25", "q50", "q75")) == [
+        (17750, 20500, 23250),
+        (62250, 69000, 75500),
+    ]
+    fitted = version.read("trend_line").agg(F.count("*"), F.avg("fitted_sales"))
+    assert tuples(fitted) == [pytest.approx(test[:2])]
+
+
+def test_student_report(spark, out):
+    rows = [
+        {"student_id": n, "math_score": n * 10.0, "science_score": NAN if n > 2 else 80.0}
+        for n in range(7, 0, -1)
+    ]
+    version = student_report.run(table(spark, "students", rows), out)
+    assert dict(tuples(version.read("subject_means"))) == {"math_score": 40, "science_score": 80}
+    assert [row.student_id for row in version.read("first_students").collect()] == [1, 2, 3, 4, 5]
+    assert version.read("study_points").count() == 7
+    assert dict(tuples(version.read("summary"), "column_name", "n"))["study_hours"] == 0

@@ -1,144 +1,144 @@
-"""Jobs\u0020that\u0020keep\u0020a\u0020stored\u0020table:\u0020replacing\u0020it,\u0020merging\u0020into\u0020it,\u0020and\u0020surviving\u0020a\u0020stop."""
-
-from\u0020datetime\u0020import\u0020date
-from\u0020types\u0020import\u0020SimpleNamespace
-
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020tests.samples\u0020import\u0020HEADER,\u0020ODD_ORDERS,\u0020ORDERS,\u0020order_file,\u0020order_lines,\u0020uploads
-from\u0020tests.support\u0020import\u0020Stopped,\u0020assert_same_rows,\u0020stopped_before_completion,\u0020tuples
-from\u0020tillwise.jobs\u0020import\u0020daily_sales,\u0020order_dataset
-from\u0020tillwise.jobs.dashboard_session\u0020import\u0020DashboardSession
-from\u0020tillwise.operators.selection\u0020import\u0020Selection
-from\u0020tillwise.plans\u0020import\u0020ingest,\u0020sales
-from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
-from\u0020tillwise.sources.scratch\u0020import\u0020shared_folder
-
-#\u0020A\u0020file\u0020that\u0020is\u0020made\u0020up\u0020to\u0020be\u0020invalid.
-BROKEN\u0020=\u0020order_file(ORDERS[0],\u0020["o",\u0020"never"])
-
-
-def\u0020in_stored_order(stored):
-\u0020\u0020\u0020\u0020"""A\u0020table's\u0020rows\u0020file\u0020by\u0020file.\u0020Spark\u0020itself\u0020reads\u0020the\u0020largest\u0020file\u0020first."""
-\u0020\u0020\u0020\u0020read\u0020=\u0020stored.sparkSession.read.parquet
-\u0020\u0020\u0020\u0020return\u0020[row\u0020for\u0020part\u0020in\u0020sorted(stored.inputFiles())\u0020for\u0020row\u0020in\u0020read(part).collect()]
-
-
-def\u0020test_a_cluster_must_name_its_shared_folder():
-\u0020\u0020\u0020\u0020context\u0020=\u0020SimpleNamespace(master="yarn",\u0020getCheckpointDir=lambda:\u0020None)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(RuntimeError,\u0020match="spark.checkpoint.dir"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020shared_folder(SimpleNamespace(sparkContext=context,\u0020conf={}))
-
-
-def\u0020test_the_shared_folder_is_the_one_that_the_session_names(spark):
-\u0020\u0020\u0020\u0020assert\u0020shared_folder(spark)\u0020==\u0020spark.conf.get("spark.checkpoint.dir")
-
-
-def\u0020test_a_version_counts_once_and_only_when_complete(spark,\u0020out):
-\u0020\u0020\u0020\u0020folder\u0020=\u0020OutputFolder(spark,\u0020out)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(FileNotFoundError):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.read("log")
-\u0020\u0020\u0020\u0020folder.publish({"log":\u0020spark.range(2)})
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Stopped),\u0020stopped_before_completion():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.publish({"log":\u0020spark.range(50)})
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(2):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder.publish({"log":\u0020spark.range(3)},\u0020number=1)
-\u0020\u0020\u0020\u0020assert\u0020[version.number\u0020for\u0020version\u0020in\u0020folder.versions()]\u0020==\u0020[0,\u00201]
-\u0020\u0020\u0020\u0020assert\u0020(folder.read("log").count(),\u0020folder.read_log("log").count())\u0020==\u0020(3,\u00205)
-
-
-def\u0020test_a_rerun_replaces_the_sorted_dataset_as_a_whole(spark,\u0020out,\u0020many_slices):
-\u0020\u0020\u0020\u0020order_dataset.store_sorted(order_lines(spark),\u0020out)
-\u0020\u0020\u0020\u0020order_dataset.store_sorted(order_lines(spark,\u0020ODD_ORDERS).repartition(3),\u0020out)
-\u0020\u0020\u0020\u0020stored\u0020=\u0020in_stored_order(OutputFolder(spark,\u0020out).read("orders"))
-\u0020\u0020\u0020\u0020assert\u0020[row.line_id\u0020for\u0020row\u0020in\u0020stored]\u0020==\u0020[2,\u00203,\u00206,\u00207,\u002011,\u00204,\u00205,\u002010,\u00201,\u00208,\u00209]
-\u0020\u0020\u0020\u0020assert\u0020[row.position\u0020for\u0020row\u0020in\u0020stored]\u0020==\u0020list(range(1,\u002012))
-
-
-def\u0020test_the_last_valid_upload_becomes_the_dataset(spark,\u0020out,\u0020many_slices):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[order_file(ORDERS[8],\u0020ORDERS[2]),\u0020BROKEN,\u0020HEADER,\u0020None,\u0020order_file(ORDERS[0])]
-\u0020\u0020\u0020\u0020version\u0020=\u0020order_dataset.replace_from_uploads(uploads(spark,\u0020texts,\u0020[4,\u00205,\u00202,\u00201,\u00202]),\u0020out)
-\u0020\u0020\u0020\u0020status\u0020=\u0020version.read("status").orderBy("upload_id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(status,\u0020"file_name",\u0020"status",\u0020"row_count",\u0020"active_upload_id")\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file1.csv",\u0020"ok",\u00202,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file2.csv",\u0020"bad_records",\u0020None,\u00201),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file3.csv",\u0020"ok",\u00200,\u00203),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file4.csv",\u0020"no_file",\u0020None,\u0020None),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("file5.csv",\u0020"ok",\u00201,\u00205),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020stored\u0020=\u0020in_stored_order(version.read("orders"))
-\u0020\u0020\u0020\u0020assert\u0020[(row.order_id,\u0020row.revenue)\u0020for\u0020row\u0020in\u0020stored]\u0020==\u0020[("o2",\u002050),\u0020("o8",\u002070)]
-\u0020\u0020\u0020\u0020assert\u0020tuples(version.read("product_options"),\u0020"label")\u0020==\u0020[("Lamp\u0020Red\u0020(p2)",)]
-
-
-def\u0020test_a_failed_or_stopped_replacement_leaves_the_dataset(spark,\u0020out):
-\u0020\u0020\u0020\u0020order_dataset.replace_from_uploads(uploads(spark,\u0020[order_file(ORDERS[0])]),\u0020out)
-\u0020\u0020\u0020\u0020failed\u0020=\u0020order_dataset.replace_from_uploads(uploads(spark,\u0020[BROKEN],\u0020[2],\u0020first_id=2),\u0020out)
-\u0020\u0020\u0020\u0020assert\u0020tuples(failed.read("status"),\u0020"active_upload_id")\u0020==\u0020[(1,)]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Stopped),\u0020stopped_before_completion():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_dataset.replace_from_uploads(uploads(spark,\u0020[HEADER],\u0020[3],\u0020first_id=3),\u0020out)
-\u0020\u0020\u0020\u0020assert\u0020tuples(OutputFolder(spark,\u0020out).read("orders"),\u0020"order_id")\u0020==\u0020[("o1",)]
-
-
-def\u0020test_uploads_restate_whole_orders_and_merging_again_changes_nothing(spark,\u0020out):
-\u0020\u0020\u0020\u0020def\u0020line(order_id,\u0020quantity):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020(order_id,\u0020"2024-02-01",\u0020"c1",\u0020"p1",\u0020"Desk",\u0020quantity,\u00201,\u0020"North",\u0020"Consumer")
-
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_file(line("o1",\u00205),\u0020line("o1",\u00205),\u0020line("NA",\u00209)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_file(line("o1",\u00202),\u0020line("new",\u00203)),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_file(line("o2",\u00201),\u0020["o",\u0020"never"]),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020sent\u0020=\u0020uploads(spark,\u0020texts,\u0020[9,\u00203,\u002010])
-\u0020\u0020\u0020\u0020stored\u0020=\u0020order_lines(spark,\u0020[*ORDERS[:3],\u0020(None,)\u0020*\u00209])
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[("o1",\u00201,\u00202,\u002010.0),\u0020("o2",\u0020None,\u00201,\u002050.0),\u0020("new",\u00202,\u00201,\u00203.0)]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Stopped),\u0020stopped_before_completion():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020order_dataset.merge_uploads(stored,\u0020sent,\u0020out)
-\u0020\u0020\u0020\u0020for\u0020batch\u0020in\u0020(sent,\u0020sent,\u0020sent.where("upload_id\u0020=\u00202")):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored\u0020=\u0020order_dataset.merge_uploads(stored,\u0020batch,\u0020out).read("orders")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(order_dataset.order_totals(stored).collect(),\u0020expected)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020stored.where(F.isnull("order_id")).count()\u0020==\u00201
-
-
-def\u0020test_daily_sales_survive_late_lines_replays_and_stops(spark,\u0020out):
-\u0020\u0020\u0020\u0020first,\u0020late\u0020=\u0020order_lines(spark,\u0020ORDERS[1:3]),\u0020order_lines(spark,\u0020[ORDERS[0],\u0020(None,)\u0020*\u00209])
-\u0020\u0020\u0020\u0020daily_sales.merge_batch(first,\u0020out,\u00201)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(Stopped),\u0020stopped_before_completion():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily_sales.merge_batch(late,\u0020out,\u00205)
-\u0020\u0020\u0020\u0020for\u0020lines,\u0020batch\u0020in\u0020[(late,\u00205),\u0020(late,\u00205),\u0020(first,\u00201)]:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily_sales.merge_batch(lines,\u0020out,\u0020batch)
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(daily_sales.read(spark,\u0020out)))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(date(2024,\u00201,\u00201),\u00202,\u00201,\u0020120),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(date(2024,\u00201,\u00202),\u00201,\u00201,\u002050),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="batch\u00203"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020daily_sales.merge_batch(first,\u0020out,\u00203)
-
-
-def\u0020test_a_session_falls_back_and_then_serves_uploads(spark,\u0020out):
-\u0020\u0020\u0020\u0020session\u0020=\u0020DashboardSession(spark,\u0020out)
-\u0020\u0020\u0020\u0020opening\u0020=\u0020session.start(uploads(spark,\u0020[BROKEN]),\u0020order_lines(spark,\u0020ORDERS\u0020+\u0020ODD_ORDERS[7:9]))
-\u0020\u0020\u0020\u0020assert\u0020opening.origin()\u0020==\u0020{"source":\u0020"fallback",\u0020"reason":\u0020"bad_date\u0020in\u0020record\u00202"}
-
-\u0020\u0020\u0020\u0020status\u0020=\u0020session.upload(uploads(spark,\u0020[order_file(*ORDERS[2:5]),\u0020BROKEN]))
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(status,\u0020"upload_id",\u0020"status"))\u0020==\u0020[(1,\u0020"ok"),\u0020(2,\u0020"bad_records")]
-\u0020\u0020\u0020\u0020current\u0020=\u0020DashboardSession(spark,\u0020out).current()
-\u0020\u0020\u0020\u0020assert\u0020current.origin()["upload_id"]\u0020==\u00201
-\u0020\u0020\u0020\u0020assert\u0020tuples(current.panels(Selection(region="South"))["totals"])\u0020==\u0020[(130,\u00202,\u002065)]
-\u0020\u0020\u0020\u0020assert\u0020current.choices()["product_options"].count()\u0020==\u00202
-\u0020\u0020\u0020\u0020assert\u0020tuples(opening.panels()["totals"])\u0020==\u0020[(600,\u00208,\u002075)]
-
-
-def\u0020test_a_session_starts_from_a_valid_file(spark,\u0020out):
-\u0020\u0020\u0020\u0020start_up_file\u0020=\u0020uploads(spark,\u0020[order_file(ORDERS[0])])
-\u0020\u0020\u0020\u0020opening\u0020=\u0020DashboardSession(spark,\u0020out).start(start_up_file,\u0020order_lines(spark))
-\u0020\u0020\u0020\u0020totals\u0020=\u0020opening.screen().where("panel\u0020=\u0020'totals'")
-\u0020\u0020\u0020\u0020assert\u0020tuples(totals,\u0020"source",\u0020"revenue")\u0020==\u0020[("file",\u0020100)]
-
-
-def\u0020test_the_session_query_shows_both_stages(spark,\u0020small_dir):
-\u0020\u0020\u0020\u0020totals\u0020=\u0020ingest.sales_dashboard_session(spark,\u0020small_dir).where("panel\u0020=\u0020'totals'")
-\u0020\u0020\u0020\u0020shown\u0020=\u0020{row.stage:\u0020row\u0020for\u0020row\u0020in\u0020totals.collect()}
-\u0020\u0020\u0020\u0020assert\u0020shown["start_up"].revenue\u0020==\u0020sales.sales_kpis(spark,\u0020small_dir).first().total_revenue
-\u0020\u0020\u0020\u0020assert\u0020[shown[stage].source\u0020for\u0020stage\u0020in\u0020("start_up",\u0020"after_uploads")]\u0020==\u0020["fallback",\u0020"upload"]
+"""Jobs that keep a stored table: replacing it, merging into it, and surviving a stop."""
+
+from datetime import date
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.samples import HEADER, ODD_ORDERS, ORDERS, order_file, order_lines, uploads
+from tests.support import Stopped, assert_same_rows, stopped_before_completion, tuples
+from tillwise.jobs import daily_sales, order_dataset
+from tillwise.jobs.dashboard_session import DashboardSession
+from tillwise.operators.selection import Selection
+from tillwise.plans import ingest, sales
+from tillwise.sources.outputs import OutputFolder
+from tillwise.sources.scratch import shared_folder
+
+# A file that is made up to be invalid.
+BROKEN = order_file(ORDERS[0], ["o", "never"])
+
+
+def in_stored_order(stored):
+    """A table's rows file by file. Spark itself reads the largest file first."""
+    read = stored.sparkSession.read.parquet
+    return [row for part in sorted(stored.inputFiles()) for row in read(part).collect()]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_shared_folder_is_the_one_that_the_session_names(spark):
+    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_a_version_counts_once_and_only_when_complete(spark, out):
+    folder = OutputFolder(spark, out)
+    with pytest.raises(FileNotFoundError):
+        folder.read("log")
+    folder.publish({"log": spark.range(2)})
+    with pytest.raises(Stopped), stopped_before_completion():
+        folder.publish({"log": spark.range(50)})
+    for _ in range(2):
+        folder.publish({"log": spark.range(3)}, number=1)
+    assert [version.number for version in folder.versions()] == [0, 1]
+    assert (folder.read("log").count(), folder.read_log("log").count()) == (3, 5)
+
+
+def test_a_rerun_replaces_the_sorted_dataset_as_a_whole(spark, out, many_slices):
+    order_dataset.store_sorted(order_lines(spark), out)
+    order_dataset.store_sorted(order_lines(spark, ODD_ORDERS).repartition(3), out)
+    stored = in_stored_order(OutputFolder(spark, out).read("orders"))
+    assert [row.line_id for row in stored] == [2, 3, 6, 7, 11, 4, 5, 10, 1, 8, 9]
+    assert [row.position for row in stored] == list(range(1, 12))
+
+
+def test_the_last_valid_upload_becomes_the_dataset(spark, out, many_slices):
+    texts = [order_file(ORDERS[8], ORDERS[2]), BROKEN, HEADER, None, order_file(ORDERS[0])]
+    version = order_dataset.replace_from_uploads(uploads(spark, texts, [4, 5, 2, 1, 2]), out)
+    status = version.read("status").orderBy("upload_id")
+    assert tuples(status, "file_name", "status", "row_count", "active_upload_id") == [
+        ("file1.csv", "ok", 2, 1),
+        ("file2.csv", "bad_records", None, 1),
+        ("file3.csv", "ok", 0, 3),
+        ("file4.csv", "no_file", None, None),
+        ("file5.csv", "ok", 1, 5),
+    ]
+    stored = in_stored_order(version.read("orders"))
+    assert [(row.order_id, row.revenue) for row in stored] == [("o2", 50), ("o8", 70)]
+    assert tuples(version.read("product_options"), "label") == [("Lamp Red (p2)",)]
+
+
+def test_a_failed_or_stopped_replacement_leaves_the_dataset(spark, out):
+    order_dataset.replace_from_uploads(uploads(spark, [order_file(ORDERS[0])]), out)
+    failed = order_dataset.replace_from_uploads(uploads(spark, [BROKEN], [2], first_id=2), out)
+    assert tuples(failed.read("status"), "active_upload_id") == [(1,)]
+    with pytest.raises(Stopped), stopped_before_completion():
+        order_dataset.replace_from_uploads(uploads(spark, [HEADER], [3], first_id=3), out)
+    assert tuples(OutputFolder(spark, out).read("orders"), "order_id") == [("o1",)]
+
+
+def test_uploads_restate_whole_orders_and_merging_again_changes_nothing(spark, out):
+    def line(order_id, quantity):
+        return (order_id, "2024-02-01", "c1", "p1", "Desk", quantity, 1, "North", "Consumer")
+
+    texts = [
+        order_file(line("o1", 5), line("o1", 5), line("NA", 9)),
+        order_file(line("o1", 2), line("new", 3)),
+        order_file(line("o2", 1), ["o", "never"]),
+    ]
+    sent = uploads(spark, texts, [9, 3, 10])
+    stored = order_lines(spark, [*ORDERS[:3], (None,) * 9])
+    expected = [("o1", 1, 2, 10.0), ("o2", None, 1, 50.0), ("new", 2, 1, 3.0)]
+    with pytest.raises(Stopped), stopped_before_completion():
+        order_dataset.merge_uploads(stored, sent, out)
+    for batch in (sent, sent, sent.where("upload_id = 2")):
+        stored = order_dataset.merge_uploads(stored, batch, out).read("orders")
+        assert_same_rows(order_dataset.order_totals(stored).collect(), expected)
+        assert stored.where(F.isnull("order_id")).count() == 1
+
+
+def test_daily_sales_survive_late_lines_replays_and_stops(spark, out):
+    first, late = order_lines(spark, ORDERS[1:3]), order_lines(spark, [ORDERS[0], (None,) * 9])
+    daily_sales.merge_batch(first, out, 1)
+    with pytest.raises(Stopped), stopped_before_completion():
+        daily_sales.merge_batch(late, out, 5)
+    for lines, batch in [(late, 5), (late, 5), (first, 1)]:
+        daily_sales.merge_batch(lines, out, batch)
+    assert sorted(tuples(daily_sales.read(spark, out))) == [
+        (date(2024, 1, 1), 2, 1, 120),
+        (date(2024, 1, 2), 1, 1, 50),
+    ]
+    with pytest.raises(ValueError, match="batch 3"):
+        daily_sales.merge_batch(first, out, 3)
+
+
+def test_a_session_falls_back_and_then_serves_uploads(spark, out):
+    session = DashboardSession(spark, out)
+    opening = session.start(uploads(spark, [BROKEN]), order_lines(spark, ORDERS + ODD_ORDERS[7:9]))
+    assert opening.origin() == {"source": "fallback", "reason": "bad_date in record 2"}
+
+    status = session.upload(uploads(spark, [order_file(*ORDERS[2:5]), BROKEN]))
+    assert sorted(tuples(status, "upload_id", "status")) == [(1, "ok"), (2, "bad_records")]
+    current = DashboardSession(spark, out).current()
+    assert current.origin()["upload_id"] == 1
+    assert tuples(current.panels(Selection(region="South"))["totals"]) == [(130, 2, 65)]
+    assert current.choices()["product_options"].count() == 2
+    assert tuples(opening.panels()["totals"]) == [(600, 8, 75)]
+
+
+def test_a_session_starts_from_a_valid_file(spark, out):
+    start_up_file = uploads(spark, [order_file(ORDERS[0])])
+    opening = DashboardSession(spark, out).start(start_up_file, order_lines(spark))
+    totals = opening.screen().where("panel = 'totals'")
+    assert tuples(totals, "source", "revenue") == [("file", 100)]
+
+
+def test_the_session_query_shows_both_stages(spark, small_dir):
+    totals = ingest.sales_dashboard_session(spark, small_dir).where("panel = 'totals'")
+    shown = {row.stage: row for row in totals.collect()}
+    assert shown["start_up"].revenue == sales.sales_kpis(spark, small_dir).first().total_revenue
+    assert [shown[stage].source for stage in ("start_up", "after_uploads")] == ["fallback", "upload"]

@@ -1,101 +1,101 @@
-"""Streams\u0020give\u0020the\u0020batch\u0020result\u0020whatever\u0020the\u0020cuts,\u0020and\u0020resume\u0020after\u0020a\u0020stop."""
-
-import\u0020pytest
-from\u0020pyspark.errors\u0020import\u0020StreamingQueryException
-
-from\u0020tests.samples\u0020import\u0020HEADER,\u0020ODD_ORDERS,\u0020ORDERS,\u0020order_file,\u0020order_lines,\u0020uploads
-from\u0020tests.support\u0020import\u0020assert_same_rows,\u0020sql_rows,\u0020stopped_before_completion,\u0020table,\u0020tuples
-from\u0020tillwise.plans\u0020import\u0020streams_sql
-from\u0020tillwise.session\u0020import\u0020small_table
-from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder
-from\u0020tillwise.sources.tables\u0020import\u0020read_stream
-from\u0020tillwise.streaming\u0020import\u0020grades,\u0020orders
-from\u0020tillwise.streaming\u0020import\u0020uploads\u0020as\u0020upload_stream
-from\u0020tillwise.streaming.sinks\u0020import\u0020KeyedTable
-
-
-def\u0020run_with_mishaps(spark,\u0020folder,\u0020name,\u0020start,\u0020batches):
-\u0020\u0020\u0020\u0020"""Stream\u0020three\u0020batches.\u0020The\u0020second\u0020fails\u0020before\u0020it\u0020is\u0020stored\u0020and\u0020the\u0020third\u0020just\u0020after."""
-\u0020\u0020\u0020\u0020output\u0020=\u0020folder\u0020/\u0020"out"
-
-\u0020\u0020\u0020\u0020def\u0020catch_up():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020start(read_stream(spark,\u0020str(folder),\u0020name),\u0020str(output)).awaitTermination()
-
-\u0020\u0020\u0020\u0020def\u0020arrive(rows):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
-
-\u0020\u0020\u0020\u0020first,\u0020second,\u0020third\u0020=\u0020batches
-\u0020\u0020\u0020\u0020arrive(first)
-\u0020\u0020\u0020\u0020catch_up()
-\u0020\u0020\u0020\u0020arrive(second)
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(StreamingQueryException,\u0020match="Stopped"),\u0020stopped_before_completion():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020catch_up()
-\u0020\u0020\u0020\u0020arrive(third)
-\u0020\u0020\u0020\u0020catch_up()
-\u0020\u0020\u0020\u0020#\u0020Without\u0020Spark's\u0020own\u0020record\u0020that\u0020the\u0020last\u0020batch\u0020finished,\u0020it\u0020runs\u0020that\u0020batch\u0020again.
-\u0020\u0020\u0020\u0020for\u0020record\u0020in\u0020(output\u0020/\u0020"_progress"\u0020/\u0020"commits").glob("*2*"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020record.unlink()
-\u0020\u0020\u0020\u0020catch_up()
-\u0020\u0020\u0020\u0020assert\u0020len(list(output.glob("0000000002-*/_COMPLETE")))\u0020==\u00202
-\u0020\u0020\u0020\u0020return\u0020str(output)
+"""Streams give the batch result whatever the cuts, and resume after a stop."""
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.samples import HEADER, ODD_ORDERS, ORDERS, order_file, order_lines, uploads
+from tests.support import assert_same_rows, sql_rows, stopped_before_completion, table, tuples
+from tillwise.plans import streams_sql
+from tillwise.session import small_table
+from tillwise.sources.outputs import OutputFolder
+from tillwise.sources.tables import read_stream
+from tillwise.streaming import grades, orders
+from tillwise.streaming import uploads as upload_stream
+from tillwise.streaming.sinks import KeyedTable
+
+
+def run_with_mishaps(spark, folder, name, start, batches):
+    """Stream three batches. The second fails before it is stored and the third just after."""
+    output = folder / "out"
+
+    def catch_up():
+        start(read_stream(spark, str(folder), name), str(output)).awaitTermination()
+
+    def arrive(rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    first, second, third = batches
+    arrive(first)
+    catch_up()
+    arrive(second)
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopped_before_completion():
+        catch_up()
+    arrive(third)
+    catch_up()
+    # Without Spark's own record that the last batch finished, it runs that batch again.
+    for record in (output / "_progress" / "commits").glob("*2*"):
+        record.unlink()
+    catch_up()
+    assert len(list(output.glob("0000000002-*/_COMPLETE"))) == 2
+    return str(output)
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("start",\u0020"read",\u0020"statement"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(orders.start_trend,\u0020orders.read_trend,\u0020streams_sql.STREAM_SALES_TREND),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(orders.start_customers,\u0020orders.read_customers,\u0020streams_sql.STREAM_CUSTOMER_RFM),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(orders.start_products,\u0020orders.read_products,\u0020streams_sql.STREAM_PRODUCT_TOTALS),
-\u0020\u0020\u0020\u0020],
-\u0020\u0020\u0020\u0020ids=["trend",\u0020"customers",\u0020"products"],
+    ("start", "read", "statement"),
+    [
+        (orders.start_trend, orders.read_trend, streams_sql.STREAM_SALES_TREND),
+        (orders.start_customers, orders.read_customers, streams_sql.STREAM_CUSTOMER_RFM),
+        (orders.start_products, orders.read_products, streams_sql.STREAM_PRODUCT_TOTALS),
+    ],
+    ids=["trend", "customers", "products"],
 )
-def\u0020test_order_streams_count_late_and_split_orders_once(spark,\u0020tmp_path,\u0020start,\u0020read,\u0020statement):
-\u0020\u0020\u0020\u0020newest_first\u0020=\u0020(ORDERS\u0020+\u0020ODD_ORDERS)[::-1]
-\u0020\u0020\u0020\u0020batches\u0020=\u0020[order_lines(spark,\u0020newest_first[offset::3])\u0020for\u0020offset\u0020in\u0020range(3)]
-\u0020\u0020\u0020\u0020output\u0020=\u0020run_with_mishaps(spark,\u0020tmp_path,\u0020"order_lines",\u0020start,\u0020batches)
-\u0020\u0020\u0020\u0020assert_same_rows(read(spark,\u0020output).collect(),\u0020sql_rows(str(tmp_path),\u0020statement))
-
-
-def\u0020test_a_re_sent_entry_is_graded_once(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020typed\u0020=\u0020{1:\u0020"95",\u00202:\u0020"abc",\u00203:\u0020"91",\u00204:\u0020"140"}
-\u0020\u0020\u0020\u0020batches\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020table(spark,\u0020"mark_entries",\u0020[{"entry_id":\u0020n,\u0020"marks":\u0020typed[n]}\u0020for\u0020n\u0020in\u0020sent])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020sent\u0020in\u0020([1,\u00202,\u00201],\u0020[3,\u00202],\u0020[4,\u00201])
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020output\u0020=\u0020run_with_mishaps(spark,\u0020tmp_path,\u0020"mark_entries",\u0020grades.start,\u0020batches)
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(grades.read_grades(spark,\u0020output),\u0020"entry_id"))\u0020==\u0020[(n,)\u0020for\u0020n\u0020in\u0020typed]
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(grades.read_counts(spark,\u0020output)))\u0020==\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("A+",\u00202,\u00200.5),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("not_a_number",\u00201,\u00200.25),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("out_of_range",\u00201,\u00200.25),
-\u0020\u0020\u0020\u0020]
-
-
-def\u0020test_an_older_upload_that_arrives_later_never_replaces(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020batches\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020uploads(spark,\u0020[order_file(ORDERS[0])],\u0020[5],\u0020first_id=1),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020uploads(spark,\u0020[order_file(ORDERS[2],\u0020ORDERS[3]),\u0020"a,b"],\u0020[7,\u00209],\u0020first_id=2),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020uploads(spark,\u0020[HEADER],\u0020[6],\u0020first_id=4),
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020output\u0020=\u0020run_with_mishaps(spark,\u0020tmp_path,\u0020"order_uploads",\u0020upload_stream.start,\u0020batches)
-\u0020\u0020\u0020\u0020served\u0020=\u0020upload_stream.read_dataset(spark,\u0020output)
-\u0020\u0020\u0020\u0020assert\u0020tuples(served,\u0020"upload_id",\u0020"order_id")\u0020==\u0020[(2,\u0020"o2"),\u0020(2,\u0020"o3")]
-\u0020\u0020\u0020\u0020statuses\u0020=\u0020upload_stream.read_statuses(spark,\u0020output).orderBy("upload_id")
-\u0020\u0020\u0020\u0020assert\u0020tuples(statuses,\u0020"row_count")\u0020==\u0020[(1,),\u0020(2,),\u0020(None,),\u0020(0,)]
-\u0020\u0020\u0020\u0020choices\u0020=\u0020OutputFolder(spark,\u0020output).read("dimension_values")
-\u0020\u0020\u0020\u0020assert\u0020sorted(tuples(choices,\u0020"choice"))\u0020==\u0020[("Corporate",),\u0020("South",)]
-
-
-def\u0020test_nothing_is_served_before_a_valid_upload(spark,\u0020out):
-\u0020\u0020\u0020\u0020assert\u0020upload_stream.read_dataset(spark,\u0020out).select("revenue").collect()\u0020==\u0020[]
-
-
-def\u0020test_upserts_are_folded_into_a_new_copy_from_time_to_time(spark,\u0020out):
-\u0020\u0020\u0020\u0020stored\u0020=\u0020KeyedTable(OutputFolder(spark,\u0020out),\u0020["key"],\u0020most_pending=2)
-\u0020\u0020\u0020\u0020expected\u0020=\u0020{}
-\u0020\u0020\u0020\u0020for\u0020batch,\u0020keys\u0020in\u0020enumerate([["a",\u0020None],\u0020["b"],\u0020["a"],\u0020[None,\u0020"c"],\u0020["b"]]):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020changes\u0020=\u0020{key:\u0020batch\u0020for\u0020key\u0020in\u0020keys}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020stored.upsert(small_table(spark,\u0020list(changes.items()),\u0020"key\u0020string,\u0020seen\u0020int"),\u0020batch)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected\u0020|=\u0020changes
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert_same_rows(stored.read().collect(),\u0020expected.items())
-\u0020\u0020\u0020\u0020assert\u0020[version.has("rows")\u0020for\u0020version\u0020in\u0020stored.folder.versions()]\u0020==\u0020[1,\u00200,\u00200,\u00201,\u00200]
+def test_order_streams_count_late_and_split_orders_once(spark, tmp_path, start, read, statement):
+    newest_first = (ORDERS + ODD_ORDERS)[::-1]
+    batches = [order_lines(spark, newest_first[offset::3]) for offset in range(3)]
+    output = run_with_mishaps(spark, tmp_path, "order_lines", start, batches)
+    assert_same_rows(read(spark, output).collect(), sql_rows(str(tmp_path), statement))
+
+
+def test_a_re_sent_entry_is_graded_once(spark, tmp_path):
+    typed = {1: "95", 2: "abc", 3: "91", 4: "140"}
+    batches = [
+        table(spark, "mark_entries", [{"entry_id": n, "marks": typed[n]} for n in sent])
+        for sent in ([1, 2, 1], [3, 2], [4, 1])
+    ]
+    output = run_with_mishaps(spark, tmp_path, "mark_entries", grades.start, batches)
+    assert sorted(tuples(grades.read_grades(spark, output), "entry_id")) == [(n,) for n in typed]
+    assert sorted(tuples(grades.read_counts(spark, output))) == [
+        ("A+", 2, 0.5),
+        ("not_a_number", 1, 0.25),
+        ("out_of_range", 1, 0.25),
+    ]
+
+
+def test_an_older_upload_that_arrives_later_never_replaces(spark, tmp_path):
+    batches = [
+        uploads(spark, [order_file(ORDERS[0])], [5], first_id=1),
+        uploads(spark, [order_file(ORDERS[2], ORDERS[3]), "a,b"], [7, 9], first_id=2),
+        uploads(spark, [HEADER], [6], first_id=4),
+    ]
+    output = run_with_mishaps(spark, tmp_path, "order_uploads", upload_stream.start, batches)
+    served = upload_stream.read_dataset(spark, output)
+    assert tuples(served, "upload_id", "order_id") == [(2, "o2"), (2, "o3")]
+    statuses = upload_stream.read_statuses(spark, output).orderBy("upload_id")
+    assert tuples(statuses, "row_count") == [(1,), (2,), (None,), (0,)]
+    choices = OutputFolder(spark, output).read("dimension_values")
+    assert sorted(tuples(choices, "choice")) == [("Corporate",), ("South",)]
+
+
+def test_nothing_is_served_before_a_valid_upload(spark, out):
+    assert upload_stream.read_dataset(spark, out).select("revenue").collect() == []
+
+
+def test_upserts_are_folded_into_a_new_copy_from_time_to_time(spark, out):
+    stored = KeyedTable(OutputFolder(spark, out), ["key"], most_pending=2)
+    expected = {}
+    for batch, keys in enumerate([["a", None], ["b"], ["a"], [None, "c"], ["b"]]):
+        changes = {key: batch for key in keys}
+        stored.upsert(small_table(spark, list(changes.items()), "key string, seen int"), batch)
+        expected |= changes
+        assert_same_rows(stored.read().collect(), expected.items())
+    assert [version.has("rows") for version in stored.folder.versions()] == [1, 0, 0, 1, 0]

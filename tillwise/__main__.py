@@ -1,6 +1,6 @@
-"""Lets\u0020``python\u0020-m\u0020tillwise``\u0020and\u0020``spark-submit``\u0020run\u0020the\u0020command\u0020line."""
+"""Lets ``python -m tillwise`` and ``spark-submit`` run the command line."""
 
-from\u0020tillwise.cli\u0020import\u0020main
+from tillwise.cli import main
 
-if\u0020__name__\u0020==\u0020"__main__":
-\u0020\u0020\u0020\u0020main()
+if __name__ == "__main__":
+    main()

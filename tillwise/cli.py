@@ -1,126 +1,126 @@
-"""Run\u0020a\u0020job\u0020from\u0020a\u0020folder\u0020of\u0020input\u0020tables\u0020to\u0020an\u0020output\u0020folder."""
+"""Run a job from a folder of input tables to an output folder."""
 
-import\u0020argparse
-from\u0020collections.abc\u0020import\u0020Callable,\u0020Sequence
-from\u0020typing\u0020import\u0020Any,\u0020NamedTuple
+import argparse
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
-from\u0020pyspark.sql\u0020import\u0020SparkSession
+from pyspark.sql import SparkSession
 
-from\u0020tillwise.jobs\u0020import\u0020(
-\u0020\u0020\u0020\u0020churn_scoring,
-\u0020\u0020\u0020\u0020churn_training,
-\u0020\u0020\u0020\u0020customer_dashboard,
-\u0020\u0020\u0020\u0020daily_sales,
-\u0020\u0020\u0020\u0020grade_report,
-\u0020\u0020\u0020\u0020marketing_report,
-\u0020\u0020\u0020\u0020order_dataset,
-\u0020\u0020\u0020\u0020order_ingest,
-\u0020\u0020\u0020\u0020sales_dashboard,
-\u0020\u0020\u0020\u0020sheet_report,
-\u0020\u0020\u0020\u0020student_report,
+from tillwise.jobs import (
+    churn_scoring,
+    churn_training,
+    customer_dashboard,
+    daily_sales,
+    grade_report,
+    marketing_report,
+    order_dataset,
+    order_ingest,
+    sales_dashboard,
+    sheet_report,
+    student_report,
 )
-from\u0020tillwise.operators.evaluation\u0020import\u0020Campaign
-from\u0020tillwise.operators.selection\u0020import\u0020Selection
-from\u0020tillwise.session\u0020import\u0020build_session
-from\u0020tillwise.sources.outputs\u0020import\u0020Version
-from\u0020tillwise.sources.tables\u0020import\u0020read_as_stored,\u0020read_stream
-from\u0020tillwise.streaming\u0020import\u0020churn,\u0020grades,\u0020orders,\u0020uploads
+from tillwise.operators.evaluation import Campaign
+from tillwise.operators.selection import Selection
+from tillwise.session import build_session
+from tillwise.sources.outputs import Version
+from tillwise.sources.tables import read_as_stored, read_stream
+from tillwise.streaming import churn, grades, orders, uploads
 
 
-class\u0020Job(NamedTuple):
-\u0020\u0020\u0020\u0020"""A\u0020function\u0020of\u0020input\u0020tables\u0020and\u0020an\u0020output\u0020folder,\u0020and\u0020the\u0020further\u0020parameters\u0020that\u0020it\u0020takes."""
+class Job(NamedTuple):
+    """A function of input tables and an output folder, and the further parameters that it takes."""
 
-\u0020\u0020\u0020\u0020run:\u0020Callable
-\u0020\u0020\u0020\u0020tables:\u0020Sequence[str]
-\u0020\u0020\u0020\u0020parameters:\u0020Sequence[str]\u0020=\u0020()
-\u0020\u0020\u0020\u0020streaming:\u0020bool\u0020=\u0020False
+    run: Callable
+    tables: Sequence[str]
+    parameters: Sequence[str] = ()
+    streaming: bool = False
 
 
-JOBS\u0020=\u0020{
-\u0020\u0020\u0020\u0020"sheet-report":\u0020Job(sheet_report.run,\u0020["shop_sheets"]),
-\u0020\u0020\u0020\u0020"grade-report":\u0020Job(grade_report.run,\u0020["mark_entries"]),
-\u0020\u0020\u0020\u0020"student-report":\u0020Job(student_report.run,\u0020["students"]),
-\u0020\u0020\u0020\u0020"marketing-report":\u0020Job(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020marketing_report.run,\u0020["marketing_months"],\u0020["benchmark",\u0020"planned_spend"]
-\u0020\u0020\u0020\u0020),
-\u0020\u0020\u0020\u0020"customer-dashboard":\u0020Job(customer_dashboard.run,\u0020["purchases"],\u0020["top"]),
-\u0020\u0020\u0020\u0020"sales-dashboard":\u0020Job(sales_dashboard.run,\u0020["order_lines"],\u0020["selection",\u0020"top"]),
-\u0020\u0020\u0020\u0020"ingest-orders":\u0020Job(order_ingest.run,\u0020["order_uploads"]),
-\u0020\u0020\u0020\u0020"quarantine":\u0020Job(order_ingest.quarantine,\u0020["order_uploads"]),
-\u0020\u0020\u0020\u0020"try-start-up":\u0020Job(order_ingest.try_start_up,\u0020["order_uploads",\u0020"order_lines"]),
-\u0020\u0020\u0020\u0020"sort-orders":\u0020Job(order_dataset.store_sorted,\u0020["order_lines"]),
-\u0020\u0020\u0020\u0020"replace-orders":\u0020Job(order_dataset.replace_from_uploads,\u0020["order_uploads"]),
-\u0020\u0020\u0020\u0020"merge-orders":\u0020Job(order_dataset.merge_uploads,\u0020["order_lines",\u0020"order_uploads"]),
-\u0020\u0020\u0020\u0020"daily-sales":\u0020Job(daily_sales.merge_batch,\u0020["order_lines"],\u0020["batch"]),
-\u0020\u0020\u0020\u0020"train-churn":\u0020Job(churn_training.run,\u0020["subscribers"],\u0020["campaign",\u0020"seed"]),
-\u0020\u0020\u0020\u0020"score-churn":\u0020Job(churn_scoring.run,\u0020["subscriber_intake"],\u0020["model_dir",\u0020"campaign"]),
-\u0020\u0020\u0020\u0020"stream-trend":\u0020Job(orders.start_trend,\u0020["order_lines"],\u0020["every"],\u0020streaming=True),
-\u0020\u0020\u0020\u0020"stream-customers":\u0020Job(orders.start_customers,\u0020["order_lines"],\u0020["every"],\u0020streaming=True),
-\u0020\u0020\u0020\u0020"stream-products":\u0020Job(orders.start_products,\u0020["order_lines"],\u0020["every"],\u0020streaming=True),
-\u0020\u0020\u0020\u0020"stream-uploads":\u0020Job(uploads.start,\u0020["order_uploads"],\u0020["every"],\u0020streaming=True),
-\u0020\u0020\u0020\u0020"stream-grades":\u0020Job(grades.start,\u0020["mark_entries"],\u0020["every"],\u0020streaming=True),
-\u0020\u0020\u0020\u0020"stream-churn":\u0020Job(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020churn.start,\u0020["subscriber_intake"],\u0020["model_dir",\u0020"campaign",\u0020"every"],\u0020streaming=True
-\u0020\u0020\u0020\u0020),
+JOBS = {
+    "sheet-report": Job(sheet_report.run, ["shop_sheets"]),
+    "grade-report": Job(grade_report.run, ["mark_entries"]),
+    "student-report": Job(student_report.run, ["students"]),
+    "marketing-report": Job(
+        marketing_report.run, ["marketing_months"], ["benchmark", "planned_spend"]
+    ),
+    "customer-dashboard": Job(customer_dashboard.run, ["purchases"], ["top"]),
+    "sales-dashboard": Job(sales_dashboard.run, ["order_lines"], ["selection", "top"]),
+    "ingest-orders": Job(order_ingest.run, ["order_uploads"]),
+    "quarantine": Job(order_ingest.quarantine, ["order_uploads"]),
+    "try-start-up": Job(order_ingest.try_start_up, ["order_uploads", "order_lines"]),
+    "sort-orders": Job(order_dataset.store_sorted, ["order_lines"]),
+    "replace-orders": Job(order_dataset.replace_from_uploads, ["order_uploads"]),
+    "merge-orders": Job(order_dataset.merge_uploads, ["order_lines", "order_uploads"]),
+    "daily-sales": Job(daily_sales.merge_batch, ["order_lines"], ["batch"]),
+    "train-churn": Job(churn_training.run, ["subscribers"], ["campaign", "seed"]),
+    "score-churn": Job(churn_scoring.run, ["subscriber_intake"], ["model_dir", "campaign"]),
+    "stream-trend": Job(orders.start_trend, ["order_lines"], ["every"], streaming=True),
+    "stream-customers": Job(orders.start_customers, ["order_lines"], ["every"], streaming=True),
+    "stream-products": Job(orders.start_products, ["order_lines"], ["every"], streaming=True),
+    "stream-uploads": Job(uploads.start, ["order_uploads"], ["every"], streaming=True),
+    "stream-grades": Job(grades.start, ["mark_entries"], ["every"], streaming=True),
+    "stream-churn": Job(
+        churn.start, ["subscriber_intake"], ["model_dir", "campaign", "every"], streaming=True
+    ),
 }
 
-#\u0020Parameters\u0020that\u0020are\u0020put\u0020together\u0020from\u0020several\u0020options.
-_COMPOSITES\u0020=\u0020{
-\u0020\u0020\u0020\u0020"selection":\u0020(Selection,\u0020("start",\u0020"end",\u0020"products",\u0020"region",\u0020"segment")),
-\u0020\u0020\u0020\u0020"campaign":\u0020(Campaign,\u0020("cost",\u0020"gain")),
+# Parameters that are put together from several options.
+_COMPOSITES = {
+    "selection": (Selection, ("start", "end", "products", "region", "segment")),
+    "campaign": (Campaign, ("cost", "gain")),
 }
-_OPTIONS\u0020=\u0020{
-\u0020\u0020\u0020\u0020"start":\u0020{"help":\u0020"first\u0020order\u0020date"},
-\u0020\u0020\u0020\u0020"end":\u0020{"help":\u0020"last\u0020order\u0020date;\u0020a\u0020date\u0020alone\u0020means\u0020its\u0020midnight"},
-\u0020\u0020\u0020\u0020"products":\u0020{"nargs":\u0020"*",\u0020"help":\u0020"product\u0020ids"},
-\u0020\u0020\u0020\u0020"region":\u0020{"help":\u0020"one\u0020region,\u0020or\u0020ALL"},
-\u0020\u0020\u0020\u0020"segment":\u0020{"help":\u0020"one\u0020segment,\u0020or\u0020ALL"},
-\u0020\u0020\u0020\u0020"top":\u0020{"type":\u0020int,\u0020"help":\u0020"length\u0020of\u0020the\u0020ranking"},
-\u0020\u0020\u0020\u0020"benchmark":\u0020{"type":\u0020float,\u0020"help":\u0020"monthly\u0020sales\u0020to\u0020test\u0020against"},
-\u0020\u0020\u0020\u0020"planned_spend":\u0020{"type":\u0020float,\u0020"help":\u0020"marketing\u0020spend\u0020to\u0020forecast\u0020sales\u0020at"},
-\u0020\u0020\u0020\u0020"batch":\u0020{"type":\u0020int,\u0020"required":\u0020True,\u0020"help":\u0020"rising\u0020number\u0020of\u0020this\u0020batch"},
-\u0020\u0020\u0020\u0020"cost":\u0020{"type":\u0020float,\u0020"help":\u0020"cost\u0020of\u0020contacting\u0020a\u0020customer"},
-\u0020\u0020\u0020\u0020"gain":\u0020{"type":\u0020float,\u0020"help":\u0020"gain\u0020from\u0020keeping\u0020one\u0020who\u0020would\u0020have\u0020left"},
-\u0020\u0020\u0020\u0020"seed":\u0020{"type":\u0020int,\u0020"help":\u0020"seed\u0020of\u0020all\u0020random\u0020choices"},
-\u0020\u0020\u0020\u0020"model_dir":\u0020{"required":\u0020True,\u0020"help":\u0020"folder\u0020of\u0020a\u0020saved\u0020model"},
-\u0020\u0020\u0020\u0020"every":\u0020{"help":\u0020"keep\u0020running\u0020at\u0020an\u0020interval\u0020such\u0020as\u0020'1\u0020minute',\u0020instead\u0020of\u0020catching\u0020up\u0020once"},
+_OPTIONS = {
+    "start": {"help": "first order date"},
+    "end": {"help": "last order date; a date alone means its midnight"},
+    "products": {"nargs": "*", "help": "product ids"},
+    "region": {"help": "one region, or ALL"},
+    "segment": {"help": "one segment, or ALL"},
+    "top": {"type": int, "help": "length of the ranking"},
+    "benchmark": {"type": float, "help": "monthly sales to test against"},
+    "planned_spend": {"type": float, "help": "marketing spend to forecast sales at"},
+    "batch": {"type": int, "required": True, "help": "rising number of this batch"},
+    "cost": {"type": float, "help": "cost of contacting a customer"},
+    "gain": {"type": float, "help": "gain from keeping one who would have left"},
+    "seed": {"type": int, "help": "seed of all random choices"},
+    "model_dir": {"required": True, "help": "folder of a saved model"},
+    "every": {"help": "keep running at an interval such as '1 minute', instead of catching up once"},
 }
 
 
-def\u0020main(argv:\u0020Sequence[str]\u0020|\u0020None\u0020=\u0020None,\u0020spark:\u0020SparkSession\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020None:
-\u0020\u0020\u0020\u0020"""Run\u0020the\u0020job\u0020that\u0020the\u0020arguments\u0020name\u0020and\u0020print\u0020where\u0020its\u0020output\u0020is."""
-\u0020\u0020\u0020\u0020given\u0020=\u0020vars(_parser().parse_args(argv))
-\u0020\u0020\u0020\u0020job\u0020=\u0020JOBS[given["job"]]
-\u0020\u0020\u0020\u0020spark\u0020=\u0020spark\u0020or\u0020build_session()
-\u0020\u0020\u0020\u0020read\u0020=\u0020read_stream\u0020if\u0020job.streaming\u0020else\u0020read_as_stored
-\u0020\u0020\u0020\u0020tables\u0020=\u0020[read(spark,\u0020given["input"],\u0020name)\u0020for\u0020name\u0020in\u0020job.tables]
-\u0020\u0020\u0020\u0020result\u0020=\u0020job.run(*tables,\u0020given["output"],\u0020**_keywords(job,\u0020given))
-\u0020\u0020\u0020\u0020if\u0020job.streaming:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020result.awaitTermination()
-\u0020\u0020\u0020\u0020print(result.path\u0020if\u0020isinstance(result,\u0020Version)\u0020else\u0020given["output"])
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name and print where its output is."""
+    given = vars(_parser().parse_args(argv))
+    job = JOBS[given["job"]]
+    spark = spark or build_session()
+    read = read_stream if job.streaming else read_as_stored
+    tables = [read(spark, given["input"], name) for name in job.tables]
+    result = job.run(*tables, given["output"], **_keywords(job, given))
+    if job.streaming:
+        result.awaitTermination()
+    print(result.path if isinstance(result, Version) else given["output"])
 
 
-def\u0020_parser()\u0020->\u0020argparse.ArgumentParser:
-\u0020\u0020\u0020\u0020parser\u0020=\u0020argparse.ArgumentParser(prog="tillwise",\u0020description=__doc__)
-\u0020\u0020\u0020\u0020commands\u0020=\u0020parser.add_subparsers(dest="job",\u0020required=True,\u0020metavar="job")
-\u0020\u0020\u0020\u0020for\u0020name,\u0020job\u0020in\u0020JOBS.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020summary\u0020=\u0020job.run.__doc__.splitlines()[0].replace("``",\u0020"")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020command\u0020=\u0020commands.add_parser(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020name,\u0020help=summary,\u0020description=summary,\u0020argument_default=argparse.SUPPRESS
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020files\u0020=\u0020"\u0020and\u0020".join(f"{table}.parquet"\u0020for\u0020table\u0020in\u0020job.tables)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020command.add_argument("input",\u0020help=f"folder\u0020that\u0020holds\u0020{files}")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020command.add_argument("output",\u0020help="folder\u0020to\u0020publish\u0020the\u0020results\u0020in")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020parameter\u0020in\u0020job.parameters:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_,\u0020options\u0020=\u0020_COMPOSITES.get(parameter,\u0020(None,\u0020[parameter]))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020option\u0020in\u0020options:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020command.add_argument(f"--{option.replace('_',\u0020'-')}",\u0020**_OPTIONS[option])
-\u0020\u0020\u0020\u0020return\u0020parser
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
+    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        summary = job.run.__doc__.splitlines()[0].replace("``", "")
+        command = commands.add_parser(
+            name, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
+        files = " and ".join(f"{table}.parquet" for table in job.tables)
+        command.add_argument("input", help=f"folder that holds {files}")
+        command.add_argument("output", help="folder to publish the results in")
+        for parameter in job.parameters:
+            _, options = _COMPOSITES.get(parameter, (None, [parameter]))
+            for option in options:
+                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+    return parser
 
 
-def\u0020_keywords(job:\u0020Job,\u0020given:\u0020dict[str,\u0020Any])\u0020->\u0020dict[str,\u0020Any]:
-\u0020\u0020\u0020\u0020keywords\u0020=\u0020{name:\u0020given[name]\u0020for\u0020name\u0020in\u0020job.parameters\u0020if\u0020name\u0020in\u0020given}
-\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020_COMPOSITES.keys()\u0020&\u0020job.parameters:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020build,\u0020options\u0020=\u0020_COMPOSITES[name]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020keywords[name]\u0020=\u0020build(**{option:\u0020given[option]\u0020for\u0020option\u0020in\u0020options\u0020if\u0020option\u0020in\u0020given})
-\u0020\u0020\u0020\u0020return\u0020keywords
+def _keywords(job: Job, given: dict[str, Any]) -> dict[str, Any]:
+    keywords = {name: given[name] for name in job.parameters if name in given}
+    for name in _COMPOSITES.keys() & job.parameters:
+        build, options = _COMPOSITES[name]
+        keywords[name] = build(**{option: given[option] for option in options if option in given})
+    return keywords

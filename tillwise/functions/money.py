@@ -1,51 +1,51 @@
-"""Revenue\u0020arithmetic\u0020and\u0020currency\u0020text.
+"""Revenue arithmetic and currency text.
 
-Totals\u0020are\u0020added\u0020up\u0020in\u0020cents\u0020held\u0020as\u0020doubles.\u0020Whole\u0020numbers\u0020below\u00202**53\u0020add\u0020exactly,\u0020so\u0020a\u0020total\u0020does
-not\u0020depend\u0020on\u0020how\u0020the\u0020rows\u0020were\u0020partitioned,\u0020and\u0020it\u0020costs\u0020no\u0020more\u0020than\u0020a\u0020floating-point\u0020sum.\u0020Beyond
-that,\u0020at\u002090\u0020trillion,\u0020no\u0020double\u0020can\u0020tell\u0020cents\u0020apart,\u0020and\u0020a\u0020total\u0020has\u0020ordinary\u0020rounding\u0020error.
+Totals are added up in cents held as doubles. Whole numbers below 2**53 add exactly, so a total does
+not depend on how the rows were partitioned, and it costs no more than a floating-point sum. Beyond
+that, at 90 trillion, no double can tell cents apart, and a total has ordinary rounding error.
 """
 
-from\u0020pyspark.sql\u0020import\u0020Column
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from\u0020tillwise.functions.columns\u0020import\u0020ColumnOrName,\u0020as_column
-from\u0020tillwise.functions.numbers\u0020import\u0020nan_to_null
+from tillwise.functions.columns import ColumnOrName, as_column
+from tillwise.functions.numbers import nan_to_null
 
-CURRENCY_SYMBOL\u0020=\u0020"₹"
+CURRENCY_SYMBOL = "₹"
 
 
-def\u0020line_revenue(quantity:\u0020ColumnOrName\u0020=\u0020"quantity",\u0020price:\u0020ColumnOrName\u0020=\u0020"unit_price")\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Quantity\u0020times\u0020price;\u0020null\u0020if\u0020either\u0020is\u0020null\u0020or\u0020NaN."""
-\u0020\u0020\u0020\u0020return\u0020nan_to_null(as_column(quantity)\u0020*\u0020as_column(price))
+def line_revenue(quantity: ColumnOrName = "quantity", price: ColumnOrName = "unit_price") -> Column:
+    """Quantity times price; null if either is null or NaN."""
+    return nan_to_null(as_column(quantity) * as_column(price))
 
 
-def\u0020line_cents(quantity:\u0020ColumnOrName\u0020=\u0020"quantity",\u0020price:\u0020ColumnOrName\u0020=\u0020"unit_price")\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""A\u0020line's\u0020revenue\u0020in\u0020cents,\u0020ready\u0020to\u0020be\u0020summed.
+def line_cents(quantity: ColumnOrName = "quantity", price: ColumnOrName = "unit_price") -> Column:
+    """A line's revenue in cents, ready to be summed.
 
-\u0020\u0020\u0020\u0020A\u0020price\u0020with\u0020at\u0020most\u0020two\u0020decimal\u0020places\u0020gives\u0020whole\u0020cents.\u0020A\u0020finer\u0020price\u0020keeps\u0020its\u0020fraction,\u0020so
-\u0020\u0020\u0020\u0020nothing\u0020is\u0020rounded\u0020before\u0020the\u0020total\u0020is.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020price\u0020=\u0020as_column(price).cast("double")
-\u0020\u0020\u0020\u0020cents\u0020=\u0020price\u0020*\u0020100
-\u0020\u0020\u0020\u0020whole\u0020=\u0020F.rint(cents)
-\u0020\u0020\u0020\u0020return\u0020line_revenue(quantity,\u0020F.when(whole\u0020/\u0020100\u0020==\u0020price,\u0020whole).otherwise(cents))
+    A price with at most two decimal places gives whole cents. A finer price keeps its fraction, so
+    nothing is rounded before the total is.
+    """
+    price = as_column(price).cast("double")
+    cents = price * 100
+    whole = F.rint(cents)
+    return line_revenue(quantity, F.when(whole / 100 == price, whole).otherwise(cents))
 
 
-def\u0020from_cents(cents:\u0020ColumnOrName)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""A\u0020total\u0020of\u0020cents\u0020as\u0020an\u0020amount\u0020rounded\u0020to\u0020two\u0020places.\u0020Null\u0020gives\u00200."""
-\u0020\u0020\u0020\u0020return\u0020F.round(F.coalesce(cents,\u0020F.lit(0.0)))\u0020/\u0020100
+def from_cents(cents: ColumnOrName) -> Column:
+    """A total of cents as an amount rounded to two places. Null gives 0."""
+    return F.round(F.coalesce(cents, F.lit(0.0))) / 100
 
 
-def\u0020total_revenue(cents:\u0020ColumnOrName\u0020|\u0020None\u0020=\u0020None)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""The\u0020aggregate\u0020revenue\u0020of\u0020order\u0020lines,\u0020or\u0020of\u0020a\u0020column\u0020of\u0020cents:\u00200\u0020if\u0020nothing\u0020is\u0020priced."""
-\u0020\u0020\u0020\u0020return\u0020from_cents(F.sum(line_cents()\u0020if\u0020cents\u0020is\u0020None\u0020else\u0020cents))
+def total_revenue(cents: ColumnOrName | None = None) -> Column:
+    """The aggregate revenue of order lines, or of a column of cents: 0 if nothing is priced."""
+    return from_cents(F.sum(line_cents() if cents is None else cents))
 
 
-def\u0020round_cents(amount:\u0020ColumnOrName)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Round\u0020to\u0020two\u0020places\u0020in\u0020double\u0020precision,\u0020with\u0020halves\u0020going\u0020to\u0020the\u0020even\u0020cent."""
-\u0020\u0020\u0020\u0020return\u0020F.rint(as_column(amount)\u0020*\u0020100)\u0020/\u0020100
+def round_cents(amount: ColumnOrName) -> Column:
+    """Round to two places in double precision, with halves going to the even cent."""
+    return F.rint(as_column(amount) * 100) / 100
 
 
-def\u0020format_money(amount:\u0020ColumnOrName,\u0020symbol:\u0020str\u0020=\u0020CURRENCY_SYMBOL)\u0020->\u0020Column:
-\u0020\u0020\u0020\u0020"""Text\u0020such\u0020as\u0020``₹1,234,567.80``\u0020or\u0020``₹-950.00``,\u0020whatever\u0020the\u0020machine's\u0020locale."""
-\u0020\u0020\u0020\u0020return\u0020F.concat(F.lit(symbol),\u0020F.format_number(amount,\u00202))
+def format_money(amount: ColumnOrName, symbol: str = CURRENCY_SYMBOL) -> Column:
+    """Text such as ``₹1,234,567.80`` or ``₹-950.00``, whatever the machine's locale."""
+    return F.concat(F.lit(symbol), F.format_number(amount, 2))

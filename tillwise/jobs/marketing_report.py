@@ -1,56 +1,56 @@
-"""Relate\u0020marketing\u0020spend\u0020to\u0020sales:\u0020correlation,\u0020a\u0020t-test,\u0020a\u0020regression\u0020line\u0020and\u0020a\u0020forecast."""
-
-from\u0020collections.abc\u0020import\u0020Sequence
-
-from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020tillwise.operators\u0020import\u0020inference
-from\u0020tillwise.operators.summary\u0020import\u0020describe,\u0020histogram
-from\u0020tillwise.sources.outputs\u0020import\u0020OutputFolder,\u0020Version
-
-SPEND,\u0020SALES\u0020=\u0020"marketing_spend",\u0020"sales_amount"
-SALES_BENCHMARK\u0020=\u002060_000
-PLANNED_SPEND\u0020=\u002030_000
-
-
-def\u0020run(
-\u0020\u0020\u0020\u0020months:\u0020DataFrame,
-\u0020\u0020\u0020\u0020output_dir:\u0020str,
-\u0020\u0020\u0020\u0020benchmark:\u0020float\u0020=\u0020SALES_BENCHMARK,
-\u0020\u0020\u0020\u0020planned_spend:\u0020float\u0020=\u0020PLANNED_SPEND,
-)\u0020->\u0020Version:
-\u0020\u0020\u0020\u0020"""Write\u0020the\u0020``statistics``,\u0020both\u0020columns'\u0020``summary``,\u0020the\u0020``trend_line``\u0020and\u0020a\u0020``histogram``."""
-\u0020\u0020\u0020\u0020tests\u0020=\u0020sales_tests(months,\u0020benchmark,\u0020alongside=inference.line_aggregates(SPEND,\u0020SALES))
-\u0020\u0020\u0020\u0020with\u0020OutputFolder(months.sparkSession,\u0020output_dir).new_version()\u0020as\u0020version:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020statistics\u0020=\u0020version.write("statistics",\u0020with_forecast(tests,\u0020planned_spend))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020version.write_all(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"summary":\u0020describe(months,\u0020[SALES,\u0020SPEND]),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"trend_line":\u0020trend_line(months,\u0020statistics),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"histogram":\u0020histogram(months,\u0020SALES),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020return\u0020version
-
-
-def\u0020sales_tests(
-\u0020\u0020\u0020\u0020months:\u0020DataFrame,
-\u0020\u0020\u0020\u0020benchmark:\u0020float\u0020=\u0020SALES_BENCHMARK,
-\u0020\u0020\u0020\u0020by:\u0020Sequence[str]\u0020=\u0020(),
-\u0020\u0020\u0020\u0020alongside:\u0020Sequence[Column]\u0020=\u0020(),
-)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Test\u0020whether\u0020each\u0020group's\u0020mean\u0020sales\u0020differ\u0020from\u0020the\u0020benchmark."""
-\u0020\u0020\u0020\u0020tests\u0020=\u0020inference.t_tests(months,\u0020SALES,\u0020benchmark,\u0020by,\u0020alongside=alongside)
-\u0020\u0020\u0020\u0020return\u0020tests.withColumnRenamed("mean",\u0020"mean_sales")
-
-
-def\u0020with_forecast(fits:\u0020DataFrame,\u0020planned_spend:\u0020float\u0020=\u0020PLANNED_SPEND)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Add\u0020the\u0020``predicted_sales``\u0020that\u0020each\u0020fitted\u0020line\u0020gives\u0020at\u0020the\u0020planned\u0020spend."""
-\u0020\u0020\u0020\u0020return\u0020fits.withColumn("predicted_sales",\u0020inference.line_at(F.lit(planned_spend)))
-
-
-def\u0020trend_line(months:\u0020DataFrame,\u0020fit:\u0020DataFrame)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Every\u0020row's\u0020actual\u0020sales\u0020next\u0020to\u0020the\u0020``fitted_sales``\u0020at\u0020its\u0020spend."""
-\u0020\u0020\u0020\u0020actual\u0020=\u0020months.select("outlet_id",\u0020"sales_month",\u0020SPEND,\u0020SALES)
-\u0020\u0020\u0020\u0020return\u0020inference.with_fitted(actual,\u0020fit,\u0020SPEND,\u0020"fitted_sales")
+"""Relate marketing spend to sales: correlation, a t-test, a regression line and a forecast."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.operators import inference
+from tillwise.operators.summary import describe, histogram
+from tillwise.sources.outputs import OutputFolder, Version
+
+SPEND, SALES = "marketing_spend", "sales_amount"
+SALES_BENCHMARK = 60_000
+PLANNED_SPEND = 30_000
+
+
+def run(
+    months: DataFrame,
+    output_dir: str,
+    benchmark: float = SALES_BENCHMARK,
+    planned_spend: float = PLANNED_SPEND,
+) -> Version:
+    """Write the ``statistics``, both columns' ``summary``, the ``trend_line`` and a ``histogram``."""
+    tests = sales_tests(months, benchmark, alongside=inference.line_aggregates(SPEND, SALES))
+    with OutputFolder(months.sparkSession, output_dir).new_version() as version:
+        statistics = version.write("statistics", with_forecast(tests, planned_spend))
+        version.write_all(
+            {
+                "summary": describe(months, [SALES, SPEND]),
+                "trend_line": trend_line(months, statistics),
+                "histogram": histogram(months, SALES),
+            }
+        )
+    return version
+
+
+def sales_tests(
+    months: DataFrame,
+    benchmark: float = SALES_BENCHMARK,
+    by: Sequence[str] = (),
+    alongside: Sequence[Column] = (),
+) -> DataFrame:
+    """Test whether each group's mean sales differ from the benchmark."""
+    tests = inference.t_tests(months, SALES, benchmark, by, alongside=alongside)
+    return tests.withColumnRenamed("mean", "mean_sales")
+
+
+def with_forecast(fits: DataFrame, planned_spend: float = PLANNED_SPEND) -> DataFrame:
+    """Add the ``predicted_sales`` that each fitted line gives at the planned spend."""
+    return fits.withColumn("predicted_sales", inference.line_at(F.lit(planned_spend)))
+
+
+def trend_line(months: DataFrame, fit: DataFrame) -> DataFrame:
+    """Every row's actual sales next to the ``fitted_sales`` at its spend."""
+    actual = months.select("outlet_id", "sales_month", SPEND, SALES)
+    return inference.with_fitted(actual, fit, SPEND, "fitted_sales")

@@ -1,39 +1,39 @@
-"""Sales\u0020reporting\u0020straight\u0020from\u0020a\u0020normalised\u0020warehouse."""
+"""Sales reporting straight from a normalised warehouse."""
 
-from\u0020pyspark.sql\u0020import\u0020DataFrame
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from\u0020tillwise.functions.columns\u0020import\u0020with_known
-from\u0020tillwise.functions.money\u0020import\u0020line_cents,\u0020total_revenue
-from\u0020tillwise.operators.sales\u0020import\u0020with_daily_average
+from tillwise.functions.columns import with_known
+from tillwise.functions.money import line_cents, total_revenue
+from tillwise.operators.sales import with_daily_average
 
 
-def\u0020regional_trend(
-\u0020\u0020\u0020\u0020lineitem:\u0020DataFrame,
-\u0020\u0020\u0020\u0020orders:\u0020DataFrame,
-\u0020\u0020\u0020\u0020customer:\u0020DataFrame,
-\u0020\u0020\u0020\u0020nation:\u0020DataFrame,
-\u0020\u0020\u0020\u0020region:\u0020DataFrame,
-\u0020\u0020\u0020\u0020part:\u0020DataFrame,
-)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Revenue\u0020at\u0020retail\u0020prices,\u0020orders\u0020and\u0020moving\u0020average\u0020per\u0020customer\u0020region\u0020and\u0020day.
+def regional_trend(
+    lineitem: DataFrame,
+    orders: DataFrame,
+    customer: DataFrame,
+    nation: DataFrame,
+    region: DataFrame,
+    part: DataFrame,
+) -> DataFrame:
+    """Revenue at retail prices, orders and moving average per customer region and day.
 
-\u0020\u0020\u0020\u0020Lines\u0020are\u0020added\u0020up\u0020per\u0020order\u0020before\u0020they\u0020meet\u0020the\u0020other\u0020tables.\u0020The\u0020later\u0020joins\u0020then\u0020carry\u0020one
-\u0020\u0020\u0020\u0020row\u0020per\u0020order,\u0020and\u0020counting\u0020orders\u0020needs\u0020no\u0020distinct.\u0020A\u0020line\u0020of\u0020an\u0020unknown\u0020part\u0020has\u0020no\u0020revenue
-\u0020\u0020\u0020\u0020but\u0020keeps\u0020its\u0020order.\u0020No\u0020join\u0020is\u0020hinted,\u0020so\u0020Spark\u0020broadcasts\u0020a\u0020side\u0020only\u0020if\u0020its\u0020size\u0020allows.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020order_totals\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lineitem.join(part,\u0020F.col("l_partkey")\u0020==\u0020F.col("p_partkey"),\u0020"left")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy("l_orderkey")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(F.sum(line_cents("l_quantity",\u0020"p_retailprice")).alias("cents"))
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020places\u0020=\u0020nation.join(region,\u0020F.col("n_regionkey")\u0020==\u0020F.col("r_regionkey"))
-\u0020\u0020\u0020\u0020days\u0020=\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with_known(orders,\u0020"o_orderdate")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(order_totals,\u0020F.col("o_orderkey")\u0020==\u0020F.col("l_orderkey"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(customer,\u0020F.col("o_custkey")\u0020==\u0020F.col("c_custkey"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.join(places,\u0020F.col("c_nationkey")\u0020==\u0020F.col("n_nationkey"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.groupBy(F.col("r_name").alias("region"),\u0020F.to_date("o_orderdate").alias("order_day"))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020.agg(total_revenue("cents").alias("revenue"),\u0020F.count("*").alias("orders"))
-\u0020\u0020\u0020\u0020)
-\u0020\u0020\u0020\u0020return\u0020with_daily_average(days,\u0020["region"])
+    Lines are added up per order before they meet the other tables. The later joins then carry one
+    row per order, and counting orders needs no distinct. A line of an unknown part has no revenue
+    but keeps its order. No join is hinted, so Spark broadcasts a side only if its size allows.
+    """
+    order_totals = (
+        lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
+        .groupBy("l_orderkey")
+        .agg(F.sum(line_cents("l_quantity", "p_retailprice")).alias("cents"))
+    )
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+    days = (
+        with_known(orders, "o_orderdate")
+        .join(order_totals, F.col("o_orderkey") == F.col("l_orderkey"))
+        .join(customer, F.col("o_custkey") == F.col("c_custkey"))
+        .join(places, F.col("c_nationkey") == F.col("n_nationkey"))
+        .groupBy(F.col("r_name").alias("region"), F.to_date("o_orderdate").alias("order_day"))
+        .agg(total_revenue("cents").alias("revenue"), F.count("*").alias("orders"))
+    )
+    return with_daily_average(days, ["region"])

@@ -1,109 +1,109 @@
-"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``scores``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
+"""The results of the queries in ``scores``, stated independently in DuckDB SQL."""
 
-from\u0020tillwise.plans.shared_sql\u0020import\u0020real
+from tillwise.plans.shared_sql import real
 
-_USABLE\u0020=\u0020"usable\u0020AS\u0020(SELECT\u0020*\u0020FROM\u0020outcome_log\u0020WHERE\u0020churned\u0020IN\u0020(0,\u00201)\u0020AND\u0020NOT\u0020isnan(score))"
-_MEASURES\u0020=\u0020"""
-coalesce(tp\u0020/\u0020nullif(tp\u0020+\u0020fp,\u00200),\u00200)\u0020AS\u0020"precision",
-coalesce(tp\u0020/\u0020nullif(tp\u0020+\u0020fn,\u00200),\u00200)\u0020AS\u0020recall,
-coalesce(2\u0020*\u0020tp\u0020/\u0020nullif(2\u0020*\u0020tp\u0020+\u0020fp\u0020+\u0020fn,\u00200),\u00200)\u0020AS\u0020f1
+_USABLE = "usable AS (SELECT * FROM outcome_log WHERE churned IN (0, 1) AND NOT isnan(score))"
+_MEASURES = """
+coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
+coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
 """
 
 
-def\u0020_cells(actual:\u0020str,\u0020predicted:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020f"""
-\u0020\u0020\u0020\u0020count(*)\u0020FILTER\u0020({actual}\u0020AND\u0020{predicted})\u0020AS\u0020tp,
-\u0020\u0020\u0020\u0020count(*)\u0020FILTER\u0020(NOT\u0020{actual}\u0020AND\u0020{predicted})\u0020AS\u0020fp,
-\u0020\u0020\u0020\u0020count(*)\u0020FILTER\u0020({actual}\u0020AND\u0020NOT\u0020{predicted})\u0020AS\u0020fn,
-\u0020\u0020\u0020\u0020count(*)\u0020FILTER\u0020(NOT\u0020{actual}\u0020AND\u0020NOT\u0020{predicted})\u0020AS\u0020tn
-\u0020\u0020\u0020\u0020"""
+def _cells(actual: str, predicted: str) -> str:
+    return f"""
+    count(*) FILTER ({actual} AND {predicted}) AS tp,
+    count(*) FILTER (NOT {actual} AND {predicted}) AS fp,
+    count(*) FILTER ({actual} AND NOT {predicted}) AS fn,
+    count(*) FILTER (NOT {actual} AND NOT {predicted}) AS tn
+    """
 
 
-CONFUSION_MATRIX\u0020=\u0020f"""
-WITH\u0020{_USABLE}
-SELECT\u0020model_run,\u0020unnest([0,\u00200,\u00201,\u00201])\u0020AS\u0020actual,\u0020unnest([0,\u00201,\u00200,\u00201])\u0020AS\u0020predicted,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest([tn,\u0020fp,\u0020fn,\u0020tp])\u0020AS\u0020n
-FROM\u0020(SELECT\u0020model_run,\u0020{_cells("churned\u0020=\u00201",\u0020"score\u0020>\u00200.5")}\u0020FROM\u0020usable\u0020GROUP\u0020BY\u0020model_run)
+CONFUSION_MATRIX = f"""
+WITH {_USABLE}
+SELECT model_run, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted,
+       unnest([tn, fp, fn, tp]) AS n
+FROM (SELECT model_run, {_cells("churned = 1", "score > 0.5")} FROM usable GROUP BY model_run)
 """
 
-BINARY_METRICS\u0020=\u0020f"""
-WITH\u0020{_USABLE}
-SELECT\u0020model_run,\u0020tp\u0020+\u0020fp\u0020+\u0020fn\u0020+\u0020tn\u0020AS\u0020n,\u0020(tp\u0020+\u0020tn)\u0020/\u0020n\u0020AS\u0020accuracy,\u0020{_MEASURES}
-FROM\u0020(SELECT\u0020model_run,\u0020{_cells("churned\u0020=\u00201",\u0020"score\u0020>\u00200.5")}\u0020FROM\u0020usable\u0020GROUP\u0020BY\u0020model_run)
+BINARY_METRICS = f"""
+WITH {_USABLE}
+SELECT model_run, tp + fp + fn + tn AS n, (tp + tn) / n AS accuracy, {_MEASURES}
+FROM (SELECT model_run, {_cells("churned = 1", "score > 0.5")} FROM usable GROUP BY model_run)
 """
 
-CLASSIFICATION_REPORT\u0020=\u0020f"""
-WITH\u0020{_USABLE},
-counts\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020model_run,\u0020class,\u0020{_cells("churned\u0020=\u0020class",\u0020"(score\u0020>\u00200.5)::INTEGER\u0020=\u0020class")}
-\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020*,\u0020unnest([0,\u00201])\u0020AS\u0020class\u0020FROM\u0020usable)\u0020GROUP\u0020BY\u0020model_run,\u0020class
+CLASSIFICATION_REPORT = f"""
+WITH {_USABLE},
+counts AS (
+    SELECT model_run, class, {_cells("churned = class", "(score > 0.5)::INTEGER = class")}
+    FROM (SELECT *, unnest([0, 1]) AS class FROM usable) GROUP BY model_run, class
 ),
-classes\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020model_run,\u0020'class_'\u0020||\u0020class\u0020AS\u0020entry,\u0020{_MEASURES},\u0020tp\u0020+\u0020fn\u0020AS\u0020support\u0020FROM\u0020counts
+classes AS (
+    SELECT model_run, 'class_' || class AS entry, {_MEASURES}, tp + fn AS support FROM counts
 )
-SELECT\u0020*\u0020FROM\u0020classes
-UNION\u0020ALL
-SELECT\u0020model_run,\u0020'accuracy',\u0020NULL,\u0020NULL,\u0020sum(tp)\u0020/\u0020sum(tp\u0020+\u0020fn),\u0020sum(tp\u0020+\u0020fn)::BIGINT
-FROM\u0020counts\u0020GROUP\u0020BY\u0020model_run
-UNION\u0020ALL
-SELECT\u0020model_run,\u0020'macro_avg',\u0020avg("precision"),\u0020avg(recall),\u0020avg(f1),\u0020sum(support)::BIGINT
-FROM\u0020classes\u0020GROUP\u0020BY\u0020model_run
-UNION\u0020ALL
-SELECT\u0020model_run,\u0020'weighted_avg',\u0020weighted_avg("precision",\u0020support),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020weighted_avg(recall,\u0020support),\u0020weighted_avg(f1,\u0020support),\u0020sum(support)::BIGINT
-FROM\u0020classes\u0020GROUP\u0020BY\u0020model_run
+SELECT * FROM classes
+UNION ALL
+SELECT model_run, 'accuracy', NULL, NULL, sum(tp) / sum(tp + fn), sum(tp + fn)::BIGINT
+FROM counts GROUP BY model_run
+UNION ALL
+SELECT model_run, 'macro_avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+FROM classes GROUP BY model_run
+UNION ALL
+SELECT model_run, 'weighted_avg', weighted_avg("precision", support),
+       weighted_avg(recall, support), weighted_avg(f1, support), sum(support)::BIGINT
+FROM classes GROUP BY model_run
 """
 
-ROC_CURVE\u0020=\u0020f"""
-WITH\u0020{_USABLE},
-steps\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020model_run,\u0020score,\u0020sum(1\u0020-\u0020churned)\u0020AS\u0020across,\u0020sum(churned)\u0020AS\u0020up\u0020FROM\u0020usable\u0020GROUP\u0020BY\u0020ALL
+ROC_CURVE = f"""
+WITH {_USABLE},
+steps AS (
+    SELECT model_run, score, sum(1 - churned) AS across, sum(churned) AS up FROM usable GROUP BY ALL
 ),
-points\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020model_run,\u0020(sum(across)\u0020OVER\u0020down)::BIGINT\u0020AS\u0020false_positives,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sum(up)\u0020OVER\u0020down)::BIGINT\u0020AS\u0020true_positives,\u0020score\u0020AS\u0020threshold
-\u0020\u0020\u0020\u0020FROM\u0020steps\u0020WINDOW\u0020down\u0020AS\u0020(PARTITION\u0020BY\u0020model_run\u0020ORDER\u0020BY\u0020score\u0020DESC)
-\u0020\u0020\u0020\u0020QUALIFY\u0020row_number()\u0020OVER\u0020down\u0020=\u00201\u0020OR\u0020[across,\u0020up]\u0020IS\u0020DISTINCT\u0020FROM\u0020lead([across,\u0020up])\u0020OVER\u0020down
-\u0020\u0020\u0020\u0020UNION\u0020ALL\u0020SELECT\u0020DISTINCT\u0020model_run,\u00200,\u00200,\u0020NULL\u0020FROM\u0020usable
+points AS (
+    SELECT model_run, (sum(across) OVER down)::BIGINT AS false_positives,
+           (sum(up) OVER down)::BIGINT AS true_positives, score AS threshold
+    FROM steps WINDOW down AS (PARTITION BY model_run ORDER BY score DESC)
+    QUALIFY row_number() OVER down = 1 OR [across, up] IS DISTINCT FROM lead([across, up]) OVER down
+    UNION ALL SELECT DISTINCT model_run, 0, 0, NULL FROM usable
 )
-SELECT\u0020*,\u0020false_positives\u0020/\u0020nullif(max(false_positives)\u0020OVER\u0020(PARTITION\u0020BY\u0020model_run),\u00200)\u0020AS\u0020fpr,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020true_positives\u0020/\u0020nullif(max(true_positives)\u0020OVER\u0020(PARTITION\u0020BY\u0020model_run),\u00200)\u0020AS\u0020tpr
-FROM\u0020points
+SELECT *, false_positives / nullif(max(false_positives) OVER (PARTITION BY model_run), 0) AS fpr,
+       true_positives / nullif(max(true_positives) OVER (PARTITION BY model_run), 0) AS tpr
+FROM points
 """
 
-#\u0020The\u0020Mann-Whitney\u0020statistic,\u0020from\u0020the\u0020mid-ranks\u0020of\u0020the\u0020churned\u0020rows.
-ROC_AUC\u0020=\u0020f"""
-WITH\u0020{_USABLE},
-ranked\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020*,\u0020(rank()\u0020OVER\u0020up\u0020+\u0020count(*)\u0020OVER\u0020up)\u0020/\u00202\u0020AS\u0020mid_rank
-\u0020\u0020\u0020\u0020FROM\u0020usable\u0020WINDOW\u0020up\u0020AS\u0020(PARTITION\u0020BY\u0020model_run\u0020ORDER\u0020BY\u0020score)
+# The Mann-Whitney statistic, from the mid-ranks of the churned rows.
+ROC_AUC = f"""
+WITH {_USABLE},
+ranked AS (
+    SELECT *, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank
+    FROM usable WINDOW up AS (PARTITION BY model_run ORDER BY score)
 )
-SELECT\u0020model_run,\u0020sum(churned)::BIGINT\u0020AS\u0020positives,\u0020sum(1\u0020-\u0020churned)::BIGINT\u0020AS\u0020negatives,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020(sum(churned\u0020*\u0020mid_rank)\u0020-\u0020positives\u0020*\u0020(positives\u0020+\u00201)\u0020/\u00202)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020/\u0020nullif(positives\u0020*\u0020negatives,\u00200)\u0020AS\u0020auc
-FROM\u0020ranked\u0020GROUP\u0020BY\u0020model_run
+SELECT model_run, sum(churned)::BIGINT AS positives, sum(1 - churned)::BIGINT AS negatives,
+       (sum(churned * mid_rank) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS auc
+FROM ranked GROUP BY model_run
 """
 
-CONTACT_FLAGS\u0020=\u0020f"""
-SELECT\u0020outcome_id,\u0020model_run,\u0020({real("score")}\u0020>=\u00200.1)::INTEGER\u0020AS\u0020contact
-FROM\u0020outcome_log
+CONTACT_FLAGS = f"""
+SELECT outcome_id, model_run, ({real("score")} >= 0.1)::INTEGER AS contact
+FROM outcome_log
 """
 
-THRESHOLD_METRICS\u0020=\u0020f"""
-WITH\u0020{_USABLE}
-SELECT\u0020model_run,\u00200.1::DOUBLE\u0020AS\u0020threshold,\u0020tp,\u0020fp,\u0020fn,\u0020tn,\u0020{_MEASURES}
-FROM\u0020(SELECT\u0020model_run,\u0020{_cells("churned\u0020=\u00201",\u0020"score\u0020>=\u00200.1")}\u0020FROM\u0020usable\u0020GROUP\u0020BY\u0020model_run)
+THRESHOLD_METRICS = f"""
+WITH {_USABLE}
+SELECT model_run, 0.1::DOUBLE AS threshold, tp, fp, fn, tn, {_MEASURES}
+FROM (SELECT model_run, {_cells("churned = 1", "score >= 0.1")} FROM usable GROUP BY model_run)
 """
 
-THRESHOLD_GAIN_CURVE\u0020=\u0020f"""
-WITH\u0020{_USABLE},
-curve\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020model_run,\u0020threshold_pct,\u0020{_cells("churned\u0020=\u00201",\u0020"score\u0020>=\u0020threshold_pct\u0020/\u0020100")}
-\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020*,\u0020unnest(range(101))::INTEGER\u0020AS\u0020threshold_pct\u0020FROM\u0020usable)
-\u0020\u0020\u0020\u0020GROUP\u0020BY\u0020model_run,\u0020threshold_pct
+THRESHOLD_GAIN_CURVE = f"""
+WITH {_USABLE},
+curve AS (
+    SELECT model_run, threshold_pct, {_cells("churned = 1", "score >= threshold_pct / 100")}
+    FROM (SELECT *, unnest(range(101))::INTEGER AS threshold_pct FROM usable)
+    GROUP BY model_run, threshold_pct
 )
-SELECT\u0020model_run,\u0020threshold_pct,\u0020tp\u0020+\u0020fp\u0020AS\u0020contacted,\u0020tp\u0020AS\u0020churners_reached,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020450\u0020*\u0020tp\u0020-\u002050\u0020*\u0020fp\u0020AS\u0020net_gain,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020row_number()\u0020OVER\u0020(PARTITION\u0020BY\u0020model_run\u0020ORDER\u0020BY\u0020net_gain\u0020DESC,\u0020threshold_pct)\u0020=\u00201\u0020AS\u0020best
-FROM\u0020curve
+SELECT model_run, threshold_pct, tp + fp AS contacted, tp AS churners_reached,
+       450 * tp - 50 * fp AS net_gain,
+       row_number() OVER (PARTITION BY model_run ORDER BY net_gain DESC, threshold_pct) = 1 AS best
+FROM curve
 """

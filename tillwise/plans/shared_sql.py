@@ -1,41 +1,41 @@
-"""Pieces\u0020of\u0020DuckDB\u0020SQL\u0020that\u0020the\u0020statements\u0020of\u0020several\u0020modules\u0020use."""
+"""Pieces of DuckDB SQL that the statements of several modules use."""
 
 
-def\u0020real(number:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""The\u0020number,\u0020or\u0020null\u0020if\u0020it\u0020is\u0020NaN."""
-\u0020\u0020\u0020\u0020return\u0020f"(CASE\u0020WHEN\u0020NOT\u0020isnan({number})\u0020THEN\u0020{number}\u0020END)"
+def real(number: str) -> str:
+    """The number, or null if it is NaN."""
+    return f"(CASE WHEN NOT isnan({number}) THEN {number} END)"
 
 
-def\u0020whole_days(start:\u0020str,\u0020end:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""The\u002024-hour\u0020periods\u0020between\u0020two\u0020timestamps,\u0020the\u0020second\u0020of\u0020which\u0020is\u0020not\u0020the\u0020earlier."""
-\u0020\u0020\u0020\u0020return\u0020f"(epoch_us({end})\u0020-\u0020epoch_us({start}))\u0020//\u002086400000000"
+def whole_days(start: str, end: str) -> str:
+    """The 24-hour periods between two timestamps, the second of which is not the earlier."""
+    return f"(epoch_us({end}) - epoch_us({start})) // 86400000000"
 
 
-#\u0020Order\u0020lines\u0020with\u0020their\u0020revenue\u0020as\u0020a\u0020double,\u0020and\u0020as\u0020an\u0020exact\u0020decimal\u0020for\u0020summing.
-LINES\u0020=\u0020f"""
-lines\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020*\u0020REPLACE\u0020({real("unit_price")}\u0020AS\u0020unit_price),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{real("quantity\u0020*\u0020unit_price")}\u0020AS\u0020revenue,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020{real("quantity\u0020*\u0020unit_price")}::DECIMAL(28,\u00206)\u0020AS\u0020exact
-\u0020\u0020\u0020\u0020FROM\u0020order_lines
+# Order lines with their revenue as a double, and as an exact decimal for summing.
+LINES = f"""
+lines AS (
+    SELECT * REPLACE ({real("unit_price")} AS unit_price),
+           {real("quantity * unit_price")} AS revenue,
+           {real("quantity * unit_price")}::DECIMAL(28, 6) AS exact
+    FROM order_lines
 ),
-dated\u0020AS\u0020(SELECT\u0020*,\u0020order_date::DATE\u0020AS\u0020order_day\u0020FROM\u0020lines\u0020WHERE\u0020order_date\u0020IS\u0020NOT\u0020NULL)
+dated AS (SELECT *, order_date::DATE AS order_day FROM lines WHERE order_date IS NOT NULL)
 """
-REVENUE\u0020=\u0020"round(coalesce(sum(exact),\u00200),\u00202)::DOUBLE"
-WHITE_SPACE\u0020=\u0020r"\t-\r\x{85}\p{Z}"
-SEVEN_ROWS\u0020=\u0020"ROWS\u0020BETWEEN\u00206\u0020PRECEDING\u0020AND\u0020CURRENT\u0020ROW"
-
-#\u0020The\u0020summary\u0020statistics\u0020of\u0020a\u0020column\u0020named\u0020x.
-STATISTICS\u0020=\u0020"""
-count(x)\u0020AS\u0020n,\u0020avg(x)\u0020AS\u0020mean,\u0020stddev_samp(x)\u0020AS\u0020std,\u0020min(x)\u0020AS\u0020min_value,
-quantile_cont(x,\u00200.25)\u0020AS\u0020q25,\u0020quantile_cont(x,\u00200.5)\u0020AS\u0020q50,\u0020quantile_cont(x,\u00200.75)\u0020AS\u0020q75,
-max(x)\u0020AS\u0020max_value
+REVENUE = "round(coalesce(sum(exact), 0), 2)::DOUBLE"
+WHITE_SPACE = r"\t-\r\x{85}\p{Z}"
+SEVEN_ROWS = "ROWS BETWEEN 6 PRECEDING AND CURRENT ROW"
+
+# The summary statistics of a column named x.
+STATISTICS = """
+count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+max(x) AS max_value
 """
 
-#\u0020The\u0020least-squares\u0020line\u0020through\u0020columns\u0020x\u0020and\u0020y,\u0020which\u0020are\u0020null\u0020unless\u0020both\u0020are\u0020known.
-LINE_FIT\u0020=\u0020"""
-count(x)\u0020AS\u0020pairs,
-CASE\u0020WHEN\u0020min(x)\u0020<\u0020max(x)\u0020AND\u0020min(y)\u0020<\u0020max(y)\u0020THEN\u0020corr(y,\u0020x)\u0020END\u0020AS\u0020correlation,
-CASE\u0020WHEN\u0020min(x)\u0020<\u0020max(x)\u0020THEN\u0020regr_slope(y,\u0020x)\u0020END\u0020AS\u0020slope,
-CASE\u0020WHEN\u0020min(x)\u0020<\u0020max(x)\u0020THEN\u0020regr_intercept(y,\u0020x)\u0020END\u0020AS\u0020intercept
+# The least-squares line through columns x and y, which are null unless both are known.
+LINE_FIT = """
+count(x) AS pairs,
+CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation,
+CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
 """

@@ -1,52 +1,52 @@
-"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``students``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
+"""The results of the queries in ``students``, stated independently in DuckDB SQL."""
 
-from\u0020tillwise.operators.grading\u0020import\u0020BANDS
-from\u0020tillwise.plans.shared_sql\u0020import\u0020LINE_FIT,\u0020STATISTICS,\u0020WHITE_SPACE,\u0020real
+from tillwise.operators.grading import BANDS
+from tillwise.plans.shared_sql import LINE_FIT, STATISTICS, WHITE_SPACE, real
 
-_NUMBER\u0020=\u0020r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-_MESSAGES\u0020=\u0020"\u0020".join(f"WHEN\u0020'{band.grade}'\u0020THEN\u0020$${band.message}$$"\u0020for\u0020band\u0020in\u0020BANDS)
+_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+_MESSAGES = " ".join(f"WHEN '{band.grade}' THEN $${band.message}$$" for band in BANDS)
 
-GRADE_MARKS\u0020=\u0020f"""
-WITH\u0020typed\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020DISTINCT\u0020entry_id,\u0020student_id,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020regexp_extract(marks,\u0020'^[{WHITE_SPACE}]*({_NUMBER})[{WHITE_SPACE}]*$',\u00201)\u0020AS\u0020digits
-\u0020\u0020\u0020\u0020FROM\u0020mark_entries
+GRADE_MARKS = f"""
+WITH typed AS (
+    SELECT DISTINCT entry_id, student_id,
+           regexp_extract(marks, '^[{WHITE_SPACE}]*({_NUMBER})[{WHITE_SPACE}]*$', 1) AS digits
+    FROM mark_entries
 )
-SELECT\u0020entry_id,\u0020student_id,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020coalesce(digits,\u0020'')\u0020=\u0020''\u0020THEN\u0020'not_a_number'
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020try_cast(digits\u0020AS\u0020DOUBLE)\u0020BETWEEN\u00200\u0020AND\u0020100\u0020THEN\u0020'ok'
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ELSE\u0020'out_of_range'\u0020END\u0020AS\u0020status,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020if(status\u0020=\u0020'ok',\u0020try_cast(digits\u0020AS\u0020DOUBLE),\u0020NULL)\u0020AS\u0020mark,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020mark\u0020>=\u002090\u0020THEN\u0020'A+'\u0020WHEN\u0020mark\u0020>=\u002080\u0020THEN\u0020'A'\u0020WHEN\u0020mark\u0020>=\u002070\u0020THEN\u0020'B'
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020WHEN\u0020mark\u0020>=\u002060\u0020THEN\u0020'C'\u0020WHEN\u0020mark\u0020>=\u002050\u0020THEN\u0020'D'\u0020WHEN\u0020mark\u0020<\u002050\u0020THEN\u0020'F'\u0020END\u0020AS\u0020grade,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020grade\u0020{_MESSAGES}\u0020END\u0020AS\u0020message
-FROM\u0020typed
+SELECT entry_id, student_id,
+       CASE WHEN coalesce(digits, '') = '' THEN 'not_a_number'
+            WHEN try_cast(digits AS DOUBLE) BETWEEN 0 AND 100 THEN 'ok'
+            ELSE 'out_of_range' END AS status,
+       if(status = 'ok', try_cast(digits AS DOUBLE), NULL) AS mark,
+       CASE WHEN mark >= 90 THEN 'A+' WHEN mark >= 80 THEN 'A' WHEN mark >= 70 THEN 'B'
+            WHEN mark >= 60 THEN 'C' WHEN mark >= 50 THEN 'D' WHEN mark < 50 THEN 'F' END AS grade,
+       CASE grade {_MESSAGES} END AS message
+FROM typed
 """
 
-GRADE_STUDY_PROFILE\u0020=\u0020f"""
-SELECT\u0020grade,\u0020count(*)\u0020AS\u0020entries,\u0020count(*)\u0020/\u0020sum(count(*))\u0020OVER\u0020()\u0020AS\u0020share,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(DISTINCT\u0020student_id)\u0020AS\u0020student_count,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020avg({real("study_hours")})\u0020AS\u0020mean_study_hours
-FROM\u0020({GRADE_MARKS})\u0020LEFT\u0020JOIN\u0020students\u0020USING\u0020(student_id)
-WHERE\u0020grade\u0020IS\u0020NOT\u0020NULL\u0020GROUP\u0020BY\u0020grade
+GRADE_STUDY_PROFILE = f"""
+SELECT grade, count(*) AS entries, count(*) / sum(count(*)) OVER () AS share,
+       count(DISTINCT student_id) AS student_count,
+       avg({real("study_hours")}) AS mean_study_hours
+FROM ({GRADE_MARKS}) LEFT JOIN students USING (student_id)
+WHERE grade IS NOT NULL GROUP BY grade
 """
 
-STUDENT_PERFORMANCE_REPORT\u0020=\u0020f"""
-WITH\u0020stacked\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020unnest(['student_id',\u0020'math_score',\u0020'science_score',\u0020'study_hours'])\u0020AS\u0020column_name,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest([student_id,\u0020math_score,\u0020science_score,\u0020study_hours])\u0020AS\u0020stored
-\u0020\u0020\u0020\u0020FROM\u0020students
+STUDENT_PERFORMANCE_REPORT = f"""
+WITH stacked AS (
+    SELECT unnest(['student_id', 'math_score', 'science_score', 'study_hours']) AS column_name,
+           unnest([student_id, math_score, science_score, study_hours]) AS stored
+    FROM students
 )
-SELECT\u0020column_name,\u0020{STATISTICS}
-FROM\u0020(SELECT\u0020column_name,\u0020{real("stored")}\u0020AS\u0020x\u0020FROM\u0020stacked)\u0020GROUP\u0020BY\u0020column_name
+SELECT column_name, {STATISTICS}
+FROM (SELECT column_name, {real("stored")} AS x FROM stacked) GROUP BY column_name
 """
 
-STUDENT_CORRELATIONS\u0020=\u0020"\u0020UNION\u0020ALL\u0020".join(
-\u0020\u0020\u0020\u0020f"""SELECT\u0020'{x}'\u0020AS\u0020x_column,\u0020'{y}'\u0020AS\u0020y_column,\u0020{LINE_FIT}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020{x}\u0020AS\u0020x,\u0020{y}\u0020AS\u0020y\u0020FROM\u0020students\u0020WHERE\u0020NOT\u0020isnan({x}\u0020+\u0020{y}))"""
-\u0020\u0020\u0020\u0020for\u0020x,\u0020y\u0020in\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("study_hours",\u0020"math_score"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("study_hours",\u0020"science_score"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("math_score",\u0020"science_score"),
-\u0020\u0020\u0020\u0020]
+STUDENT_CORRELATIONS = " UNION ALL ".join(
+    f"""SELECT '{x}' AS x_column, '{y}' AS y_column, {LINE_FIT}
+        FROM (SELECT {x} AS x, {y} AS y FROM students WHERE NOT isnan({x} + {y}))"""
+    for x, y in [
+        ("study_hours", "math_score"),
+        ("study_hours", "science_score"),
+        ("math_score", "science_score"),
+    ]
 )

@@ -1,125 +1,125 @@
-"""The\u0020results\u0020of\u0020the\u0020queries\u0020in\u0020``subscribers``,\u0020stated\u0020independently\u0020in\u0020DuckDB\u0020SQL."""
+"""The results of the queries in ``subscribers``, stated independently in DuckDB SQL."""
 
-from\u0020tillwise.plans.shared_sql\u0020import\u0020real
+from tillwise.plans.shared_sql import real
 
-_NUMERIC\u0020=\u0020["senior_citizen",\u0020"tenure_months",\u0020"monthly_charges",\u0020"total_charges"]
-_ATTRIBUTES\u0020=\u0020"""
-\u0020\u0020\u0020\u0020gender\u0020senior_citizen\u0020partner\u0020dependents\u0020tenure_months\u0020phone_service\u0020multiple_lines
-\u0020\u0020\u0020\u0020internet_service\u0020online_security\u0020online_backup\u0020device_protection\u0020tech_support\u0020streaming_tv
-\u0020\u0020\u0020\u0020streaming_movies\u0020contract\u0020paperless_billing\u0020payment_method\u0020monthly_charges\u0020total_charges
+_NUMERIC = ["senior_citizen", "tenure_months", "monthly_charges", "total_charges"]
+_ATTRIBUTES = """
+    gender senior_citizen partner dependents tenure_months phone_service multiple_lines
+    internet_service online_security online_backup device_protection tech_support streaming_tv
+    streaming_movies contract paperless_billing payment_method monthly_charges total_charges
 """.split()
-_TEXT\u0020=\u0020[name\u0020for\u0020name\u0020in\u0020_ATTRIBUTES\u0020if\u0020name\u0020not\u0020in\u0020_NUMERIC]
-_NUMBERS\u0020=\u0020[*_NUMERIC,\u0020"charge_per_month_of_tenure",\u0020"has_internet"]
-_ROLES\u0020=\u0020{
-\u0020\u0020\u0020\u0020"customer_id":\u0020"identifier",
-\u0020\u0020\u0020\u0020**{name:\u0020"numeric"\u0020if\u0020name\u0020in\u0020_NUMERIC\u0020else\u0020"categorical"\u0020for\u0020name\u0020in\u0020_ATTRIBUTES},
-\u0020\u0020\u0020\u0020"churn":\u0020"target",
+_TEXT = [name for name in _ATTRIBUTES if name not in _NUMERIC]
+_NUMBERS = [*_NUMERIC, "charge_per_month_of_tenure", "has_internet"]
+_ROLES = {
+    "customer_id": "identifier",
+    **{name: "numeric" if name in _NUMERIC else "categorical" for name in _ATTRIBUTES},
+    "churn": "target",
 }
-_LABEL\u0020=\u0020"CASE\u0020churn\u0020WHEN\u0020'Yes'\u0020THEN\u00201\u0020WHEN\u0020'No'\u0020THEN\u00200\u0020END"
-_DERIVED\u0020=\u0020"""
-monthly_charges\u0020/\u0020if(tenure_months\u0020=\u00200,\u00201,\u0020tenure_months)\u0020AS\u0020charge_per_month_of_tenure,
-(internet_service\u0020<>\u0020'No')::INTEGER\u0020AS\u0020has_internet
+_LABEL = "CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
+_DERIVED = """
+monthly_charges / if(tenure_months = 0, 1, tenure_months) AS charge_per_month_of_tenure,
+(internet_service <> 'No')::INTEGER AS has_internet
 """
 
 
-def\u0020_known(name:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020real(f"{name}::DOUBLE")\u0020if\u0020name\u0020in\u0020_NUMERIC\u0020else\u0020name
+def _known(name: str) -> str:
+    return real(f"{name}::DOUBLE") if name in _NUMERIC else name
 
 
-def\u0020_filled(last_resort:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020return\u0020",\u0020".join(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"coalesce({_known(name)},\u0020(SELECT\u0020median({_known(name)})\u0020FROM\u0020subscribers),\u0020"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020f"{last_resort})\u0020AS\u0020{name}"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020name\u0020in\u0020_NUMERIC
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020else\u0020f"coalesce({name},\u0020'Missing')\u0020AS\u0020{name}"
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020name\u0020in\u0020_ATTRIBUTES
-\u0020\u0020\u0020\u0020)
+def _filled(last_resort: str) -> str:
+    return ", ".join(
+        f"coalesce({_known(name)}, (SELECT median({_known(name)}) FROM subscribers), "
+        f"{last_resort}) AS {name}"
+        if name in _NUMERIC
+        else f"coalesce({name}, 'Missing') AS {name}"
+        for name in _ATTRIBUTES
+    )
 
 
-_STACKED\u0020=\u0020f"""
-unnest({_TEXT})\u0020AS\u0020attribute,\u0020coalesce(unnest([{",\u0020".join(_TEXT)}]),\u0020'Missing')\u0020AS\u0020category
+_STACKED = f"""
+unnest({_TEXT}) AS attribute, coalesce(unnest([{", ".join(_TEXT)}]), 'Missing') AS category
 """
-_CATEGORIES\u0020=\u0020f"categories\u0020AS\u0020(SELECT\u0020DISTINCT\u0020*\u0020FROM\u0020(SELECT\u0020{_STACKED}\u0020FROM\u0020subscribers))"
+_CATEGORIES = f"categories AS (SELECT DISTINCT * FROM (SELECT {_STACKED} FROM subscribers))"
 
-SUBSCRIBER_COLUMN_ROLES\u0020=\u0020"\u0020UNION\u0020ALL\u0020".join(
-\u0020\u0020\u0020\u0020f"""SELECT\u0020'{name}'\u0020AS\u0020column_name,\u0020{number}\u0020AS\u0020column_no,\u0020'{role}'\u0020AS\u0020role,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(*)\u0020AS\u0020row_count,\u0020count(*)\u0020-\u0020count({_known(name)})\u0020AS\u0020missing
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020FROM\u0020subscribers"""
-\u0020\u0020\u0020\u0020for\u0020number,\u0020(name,\u0020role)\u0020in\u0020enumerate(_ROLES.items(),\u0020start=1)
+SUBSCRIBER_COLUMN_ROLES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {number} AS column_no, '{role}' AS role,
+               count(*) AS row_count, count(*) - count({_known(name)}) AS missing
+        FROM subscribers"""
+    for number, (name, role) in enumerate(_ROLES.items(), start=1)
 )
 
-SUBSCRIBER_VALUE_SHARES\u0020=\u0020f"""
-SELECT\u0020column_name,\u0020category,\u0020count(*)\u0020AS\u0020n,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(*)\u0020/\u0020sum(count(*))\u0020OVER\u0020(PARTITION\u0020BY\u0020column_name)\u0020AS\u0020share
-FROM\u0020subscribers\u0020UNPIVOT\u0020(category\u0020FOR\u0020column_name\u0020IN\u0020(churn,\u0020{",\u0020".join(_TEXT)}))
-GROUP\u0020BY\u0020column_name,\u0020category
+SUBSCRIBER_VALUE_SHARES = f"""
+SELECT column_name, category, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+FROM subscribers UNPIVOT (category FOR column_name IN (churn, {", ".join(_TEXT)}))
+GROUP BY column_name, category
 """
 
-IMPUTE_SUBSCRIBERS\u0020=\u0020f"SELECT\u0020customer_id,\u0020{_LABEL}\u0020AS\u0020label,\u0020{_filled('NULL')}\u0020FROM\u0020subscribers"
+IMPUTE_SUBSCRIBERS = f"SELECT customer_id, {_LABEL} AS label, {_filled('NULL')} FROM subscribers"
 
-ENGINEER_FEATURES\u0020=\u0020f"SELECT\u0020customer_id,\u0020{_DERIVED}\u0020FROM\u0020({IMPUTE_SUBSCRIBERS})"
+ENGINEER_FEATURES = f"SELECT customer_id, {_DERIVED} FROM ({IMPUTE_SUBSCRIBERS})"
 
-FEATURE_NAMES\u0020=\u0020f"""
-WITH\u0020{_CATEGORIES}
-SELECT\u0020row_number()\u0020OVER\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ORDER\u0020BY\u0020list_position({_NUMBERS\u0020+\u0020_TEXT},\u0020attribute),\u0020category
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020)::INTEGER\u0020-\u00201\u0020AS\u0020position,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020concat_ws('_',\u0020attribute,\u0020category)\u0020AS\u0020feature,\u0020attribute,\u0020category
-FROM\u0020(SELECT\u0020*\u0020FROM\u0020categories\u0020UNION\u0020ALL\u0020SELECT\u0020unnest({_NUMBERS}),\u0020NULL)
+FEATURE_NAMES = f"""
+WITH {_CATEGORIES}
+SELECT row_number() OVER (
+           ORDER BY list_position({_NUMBERS + _TEXT}, attribute), category
+       )::INTEGER - 1 AS position,
+       concat_ws('_', attribute, category) AS feature, attribute, category
+FROM (SELECT * FROM categories UNION ALL SELECT unnest({_NUMBERS}), NULL)
 """
 
-ONE_HOT_ENCODE\u0020=\u0020f"""
-WITH\u0020{_CATEGORIES},
-blocks\u0020AS\u0020(SELECT\u0020attribute,\u0020list(category\u0020ORDER\u0020BY\u0020category)\u0020AS\u0020known\u0020FROM\u0020categories\u0020GROUP\u0020BY\u00201)
-SELECT\u0020intake_id,\u0020attribute,\u0020len(known)::INTEGER\u0020AS\u0020width,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020list_position(known,\u0020category)\u0020-\u00201\u0020AS\u0020hot_index
-FROM\u0020(SELECT\u0020intake_id,\u0020{_STACKED}\u0020FROM\u0020subscriber_intake)\u0020JOIN\u0020blocks\u0020USING\u0020(attribute)
+ONE_HOT_ENCODE = f"""
+WITH {_CATEGORIES},
+blocks AS (SELECT attribute, list(category ORDER BY category) AS known FROM categories GROUP BY 1)
+SELECT intake_id, attribute, len(known)::INTEGER AS width,
+       list_position(known, category) - 1 AS hot_index
+FROM (SELECT intake_id, {_STACKED} FROM subscriber_intake) JOIN blocks USING (attribute)
 """
 
-ASSEMBLE_SCALED_FEATURES\u0020=\u0020f"""
-WITH\u0020prepared\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020*,\u0020{_DERIVED}\u0020FROM\u0020(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020SELECT\u0020intake_id,\u0020{_filled("0")}\u0020FROM\u0020subscriber_intake
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020UNION\u0020ALL\u0020SELECT\u0020NULL,\u0020{_filled("0")}\u0020FROM\u0020subscribers
-\u0020\u0020\u0020\u0020)
+ASSEMBLE_SCALED_FEATURES = f"""
+WITH prepared AS (
+    SELECT *, {_DERIVED} FROM (
+        SELECT intake_id, {_filled("0")} FROM subscriber_intake
+        UNION ALL SELECT NULL, {_filled("0")} FROM subscribers
+    )
 ),
-names\u0020AS\u0020({FEATURE_NAMES}),
-raw\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020intake_id,\u0020position,\u0020raw_value
-\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020intake_id,\u0020unnest({_NUMBERS})\u0020AS\u0020attribute,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020unnest([{",\u0020".join(_NUMBERS)}])\u0020AS\u0020raw_value\u0020FROM\u0020prepared)
-\u0020\u0020\u0020\u0020JOIN\u0020names\u0020USING\u0020(attribute)
-\u0020\u0020\u0020\u0020UNION\u0020ALL
-\u0020\u0020\u0020\u0020SELECT\u0020intake_id,\u0020position,\u0020(own.category\u0020=\u0020names.category)::DOUBLE
-\u0020\u0020\u0020\u0020FROM\u0020(SELECT\u0020intake_id,\u0020{_STACKED}\u0020FROM\u0020prepared)\u0020own\u0020JOIN\u0020names\u0020USING\u0020(attribute)
+names AS ({FEATURE_NAMES}),
+raw AS (
+    SELECT intake_id, position, raw_value
+    FROM (SELECT intake_id, unnest({_NUMBERS}) AS attribute,
+                 unnest([{", ".join(_NUMBERS)}]) AS raw_value FROM prepared)
+    JOIN names USING (attribute)
+    UNION ALL
+    SELECT intake_id, position, (own.category = names.category)::DOUBLE
+    FROM (SELECT intake_id, {_STACKED} FROM prepared) own JOIN names USING (attribute)
 ),
-scales\u0020AS\u0020(
-\u0020\u0020\u0020\u0020SELECT\u0020position,\u0020avg(raw_value)\u0020AS\u0020mean,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if(min(raw_value)\u0020=\u0020max(raw_value),\u00201,\u0020stddev_pop(raw_value))\u0020AS\u0020deviation
-\u0020\u0020\u0020\u0020FROM\u0020raw\u0020WHERE\u0020intake_id\u0020IS\u0020NULL\u0020GROUP\u0020BY\u0020position
+scales AS (
+    SELECT position, avg(raw_value) AS mean,
+           if(min(raw_value) = max(raw_value), 1, stddev_pop(raw_value)) AS deviation
+    FROM raw WHERE intake_id IS NULL GROUP BY position
 )
-SELECT\u0020intake_id,\u0020position,\u0020raw_value,\u0020(raw_value\u0020-\u0020mean)\u0020/\u0020deviation\u0020AS\u0020scaled_value
-FROM\u0020raw\u0020JOIN\u0020scales\u0020USING\u0020(position)\u0020WHERE\u0020intake_id\u0020IS\u0020NOT\u0020NULL
+SELECT intake_id, position, raw_value, (raw_value - mean) / deviation AS scaled_value
+FROM raw JOIN scales USING (position) WHERE intake_id IS NOT NULL
 """
 
-CLASS_WEIGHTS\u0020=\u0020f"""
-SELECT\u0020customer_id,\u0020label,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020count(*)\u0020OVER\u0020()\u0020/\u0020(count(DISTINCT\u0020label)\u0020OVER\u0020()\u0020*\u0020count(*)\u0020OVER\u0020(PARTITION\u0020BY\u0020label))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020AS\u0020weight
-FROM\u0020(SELECT\u0020customer_id,\u0020{_LABEL}\u0020AS\u0020label\u0020FROM\u0020subscribers)\u0020WHERE\u0020label\u0020IS\u0020NOT\u0020NULL
+CLASS_WEIGHTS = f"""
+SELECT customer_id, label,
+       count(*) OVER () / (count(DISTINCT label) OVER () * count(*) OVER (PARTITION BY label))
+           AS weight
+FROM (SELECT customer_id, {_LABEL} AS label FROM subscribers) WHERE label IS NOT NULL
 """
 
-BILLED_TO_DATE\u0020=\u0020f"""
-SELECT\u0020customer_id,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020CASE\u0020WHEN\u0020known\u0020<\u002018\u0020THEN\u002018\u0020WHEN\u0020known\u0020>\u0020200\u0020THEN\u0020200\u0020ELSE\u0020known\u0020END\u0020AS\u0020charge,
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020round_even(charge\u0020*\u0020tenure_months\u0020*\u0020100,\u00200)\u0020/\u0020100\u0020AS\u0020billed
-FROM\u0020(SELECT\u0020*,\u0020{_known("monthly_charges")}\u0020AS\u0020known\u0020FROM\u0020subscribers)
+BILLED_TO_DATE = f"""
+SELECT customer_id,
+       CASE WHEN known < 18 THEN 18 WHEN known > 200 THEN 200 ELSE known END AS charge,
+       round_even(charge * tenure_months * 100, 0) / 100 AS billed
+FROM (SELECT *, {_known("monthly_charges")} AS known FROM subscribers)
 """
 
-RULE_CHURN_SCORE\u0020=\u0020f"""
-SELECT\u0020customer_id,\u00201\u0020/\u0020(1\u0020+\u0020exp(-(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if(contract\u0020=\u0020'Month-to-month',\u00200.25,\u00200)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u0020if(payment_method\u0020=\u0020'Electronic\u0020check',\u00200.15,\u00200)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020+\u00200.002\u0020*\u0020{_known("monthly_charges")}\u0020-\u00200.003\u0020*\u0020tenure_months\u0020-\u00200.4)))\u0020AS\u0020risk
-FROM\u0020subscribers
+RULE_CHURN_SCORE = f"""
+SELECT customer_id, 1 / (1 + exp(-(
+           if(contract = 'Month-to-month', 0.25, 0)
+           + if(payment_method = 'Electronic check', 0.15, 0)
+           + 0.002 * {_known("monthly_charges")} - 0.003 * tenure_months - 0.4))) AS risk
+FROM subscribers
 """

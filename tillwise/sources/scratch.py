@@ -1,44 +1,44 @@
-"""Intermediate\u0020results\u0020that\u0020survive\u0020the\u0020loss\u0020of\u0020any\u0020executor."""
-
-import\u0020atexit
-import\u0020re
-import\u0020shutil
-import\u0020tempfile
-import\u0020threading
-import\u0020uuid
-
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
-
-_LOCAL_MASTER\u0020=\u0020re.compile(r"local(\[.*\])?")
-_SETUP\u0020=\u0020threading.Lock()
-
-
-def\u0020shared_folder(spark:\u0020SparkSession)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""The\u0020folder,\u0020reachable\u0020from\u0020every\u0020executor,\u0020that\u0020``spark.checkpoint.dir``\u0020names.
-
-\u0020\u0020\u0020\u0020A\u0020local\u0020session\u0020that\u0020names\u0020none\u0020gets\u0020a\u0020temporary\u0020folder\u0020for\u0020the\u0020life\u0020of\u0020the\u0020process.\u0020On\u0020a
-\u0020\u0020\u0020\u0020cluster\u0020no\u0020machine's\u0020own\u0020disk\u0020will\u0020do,\u0020so\u0020there\u0020the\u0020setting\u0020is\u0020required.
-\u0020\u0020\u0020\u0020"""
-\u0020\u0020\u0020\u0020context\u0020=\u0020spark.sparkContext
-\u0020\u0020\u0020\u0020with\u0020_SETUP:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020in_use\u0020=\u0020context.getCheckpointDir()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020spark.conf.get("spark.checkpoint.dir",\u0020None)\u0020or\u0020in_use
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020folder:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020_LOCAL_MASTER.fullmatch(context.master):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020RuntimeError("set\u0020spark.checkpoint.dir\u0020to\u0020a\u0020folder\u0020that\u0020all\u0020executors\u0020share")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020folder\u0020=\u0020tempfile.mkdtemp(prefix="tillwise-")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020atexit.register(shutil.rmtree,\u0020folder,\u0020ignore_errors=True)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020not\u0020in_use:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020context.setCheckpointDir(folder)
-\u0020\u0020\u0020\u0020return\u0020folder.rstrip("/")
-
-
-def\u0020fresh_folder(spark:\u0020SparkSession,\u0020purpose:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""A\u0020path\u0020in\u0020the\u0020shared\u0020folder\u0020that\u0020nothing\u0020has\u0020used\u0020yet."""
-\u0020\u0020\u0020\u0020return\u0020f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def\u0020checkpoint(df:\u0020DataFrame)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Compute\u0020``df``\u0020once,\u0020keep\u0020it\u0020in\u0020the\u0020shared\u0020folder\u0020and\u0020cut\u0020its\u0020lineage."""
-\u0020\u0020\u0020\u0020shared_folder(df.sparkSession)
-\u0020\u0020\u0020\u0020return\u0020df.checkpoint()
+"""Intermediate results that survive the loss of any executor."""
+
+import atexit
+import re
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_SETUP = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
+
+    A local session that names none gets a temporary folder for the life of the process. On a
+    cluster no machine's own disk will do, so there the setting is required.
+    """
+    context = spark.sparkContext
+    with _SETUP:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if not _LOCAL_MASTER.fullmatch(context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tillwise-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not in_use:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep it in the shared folder and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
