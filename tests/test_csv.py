@@ -2,6 +2,7 @@
 
 import csv
 import io
+from calendar import monthrange
 from datetime import datetime
 
 import pytest
@@ -41,7 +42,7 @@ def test_whatever_a_csv_writer_wrote_is_split_back(spark, records):
 
 def test_huge_fields_and_records_are_split_whole(spark):
     text = '"' + 'x""\n' * 200_000 + '"' + ",y" * 100_000 + "\n" * 100_000
-    fields = small_table(spark, [(text,)], "text string").select(csv_text.header("text")).first()[0]
+    fields = csv_text.with_header(small_table(spark, [(text,)], "csv_text string")).first().header
     assert fields == ['x"\n' * 200_000] + ["y"] * 100_000
 
 
@@ -62,6 +63,22 @@ def test_each_file_gets_the_first_status_that_fits(spark):
     assert all((row.reason is None) == (row.status == "ok") for row in found.collect())
 
 
+@pytest.mark.parametrize("extra_columns", [0, 150])
+def test_no_bad_value_passes_for_a_plain_one(spark, extra_columns):
+    days = [(year, m, d) for year in (2024, 2025) for m in range(14) for d in (0, 1, *range(28, 33))]
+    cases = {
+        f"{year}-{m:02}-{d:02},c,p,n,1,1": 1 <= m <= 12 and 1 <= d <= monthrange(year, m)[1]
+        for year, m, d in days
+    }
+    cases |= {f"2024-01-01,c,p,n,{2**63 - step},1": step > 0 for step in (0, 1)}
+    cases |= {f"2024-01-01,c,p,n,1,{price}": price == "1." for price in ("1.", "1.2.3", ".", "1d")}
+    cases |= {f"2024-01-01,c,p,{name},1,1": name != '"a""' for name in ('"a""', 'a"b', '"a,\n"b')}
+    padding = ",x" * extra_columns
+    texts = [f"{HEADER}{padding}\no,{middle},r,s{padding}\r\n" for middle in cases]
+    accepted = [row.status == "ok" for row in upload_source.statuses(uploads(spark, texts)).collect()]
+    assert dict(zip(cases, accepted)) == cases
+
+
 def test_header_check_lists_missing_and_extra_names(spark):
     header = HEADER.replace("region", '"Region"').replace("quantity", '"quantity"') + ",revenue,a,a"
     assert tuples(upload_source.header_checks(uploads(spark, [header + "\nx", None]))) == [

@@ -37,8 +37,8 @@ def test_small_groups_are_described_like_numpy(spark, groups):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, broadcast):
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, as_if_huge):
     df = spark.range(0, 150_002, 1, 13).selectExpr(
         "CASE WHEN id < 20001 THEN 'small' ELSE 'large' END AS grp",
         "double(id) AS ascending",
@@ -52,8 +52,9 @@ def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, bro
         for group, rows in df.toPandas().groupby("grp")
         for name in df.columns[1:]
     ]
-    if not broadcast:
+    if as_if_huge:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(summary, "MOST_BRACKETED_VALUES", 0.5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(summary.describe(df, by=["grp"]).collect(), expected)
 

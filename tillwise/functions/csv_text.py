@@ -6,9 +6,9 @@ only at the field's start, and a backslash is ordinary text. The patterns never
 take linear time and constant stack on fields of any length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
@@ -16,18 +16,38 @@ from tillwise.functions.parsing import null_if_missing
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_SKIPPED = r"(?:\A\uFEFF)?+(?:[ \t]*+(?:[\r\n]|\z))*+"
-_RECORD = rf"\G{_SKIPPED}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_BLANK_LINE = r"[ \t]*+(?:[\r\n]|\z)"
 
+# The next record, after any byte-order mark and any lines that match the placeholder.
+_RECORD_AFTER = rf"\G(?:\A\uFEFF)?+(?:%s)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = _RECORD_AFTER % _BLANK_LINE
 
-def records(text: ColumnOrName) -> Column:
-    """A file's records, header first, without byte-order mark and blank lines."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 1)
+# Matching goes one call deeper for each field of a pattern, so wider files do without a shortcut.
+_WIDEST_PLAIN_RECORD = 100
 
 
-def data_records(text: ColumnOrName) -> Column:
-    """A file's records after the header."""
-    return F.filter(records(text), lambda _, index: index > 0)
+def records(text: ColumnOrName, skipping: Column | None = None) -> Column:
+    """A file's records, header first, without byte-order mark and blank lines.
+
+    Lines that match the pattern ``skipping`` are passed over too.
+    """
+    pattern = F.lit(_RECORD)
+    if skipping is not None:
+        pattern = F.format_string(_RECORD_AFTER % rf"%s[\r\n]|{_BLANK_LINE}", skipping)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), pattern, 1)
+
+
+def data_records(text: ColumnOrName, skipping: Column | None = None) -> Column:
+    """The ``records`` after the header, which ``skipping`` must not match."""
+    return F.slice(records(text, skipping), 2, 2**30)
+
+
+def plain_record(names: ColumnOrName, patterns: Mapping[str, str]) -> Column:
+    """A pattern for complete, well-quoted records whose named fields match their ``patterns``."""
+    by_name = F.map_from_arrays(F.lit(list(patterns)), F.lit(list(patterns.values())))
+    any_text = F.lit(rf'(?:"{_QUOTED_TEXT}")?+[^,"\r\n]*+')
+    parts = F.transform(names, lambda name: F.coalesce(F.try_element_at(by_name, name), any_text))
+    return F.when(F.size(names) <= _WIDEST_PLAIN_RECORD, F.array_join(parts, ",")).otherwise("(?!)")
 
 
 def fields(record: ColumnOrName) -> Column:
@@ -37,10 +57,14 @@ def fields(record: ColumnOrName) -> Column:
     return F.when(has_quote, F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
-def header(text: ColumnOrName) -> Column:
-    """A file's column names; none for null or blank text. The rest of the file is not split."""
-    first = F.regexp_extract(text, _RECORD, 1)
-    return F.when(first != "", fields(first)).otherwise(F.array())
+def with_header(files: DataFrame, text: str = "csv_text") -> DataFrame:
+    """Add a file's first record as ``header_text`` and its fields as ``header``.
+
+    Null or blank text has no header fields. The rest of the file is not split.
+    """
+    names = F.when(F.col("header_text") != "", fields("header_text")).otherwise(F.array())
+    first_record = F.regexp_extract(text, _RECORD, 1)
+    return files.withColumn("header_text", first_record).withColumn("header", names)
 
 
 def has_unclosed_quote(record: ColumnOrName) -> Column:
@@ -49,14 +73,8 @@ def has_unclosed_quote(record: ColumnOrName) -> Column:
     return F.contains(record, F.lit('"')) & unclosed
 
 
-def header_has_unclosed_quote(text: ColumnOrName) -> Column:
-    """Whether a quote in the header swallows the rest of the file."""
-    return has_unclosed_quote(F.regexp_extract(text, _RECORD, 1))
-
-
-def positions(names: ColumnOrName, wanted: Sequence[str] | Column) -> Column:
+def positions(names: ColumnOrName, wanted: Column) -> Column:
     """Where each wanted name first stands in a header, from 0; -1 for one that it lacks."""
-    wanted = wanted if isinstance(wanted, Column) else F.lit(list(wanted))
     return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
 
 

@@ -11,6 +11,11 @@ def first_word(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(r"(?U)\S+"))
 
 
+def has_word(text: ColumnOrName) -> Column:
+    """Whether there is anything but white space."""
+    return F.rlike(text, F.lit(r"(?U)\S"))
+
+
 def strip_space(text: ColumnOrName) -> Column:
     """The text without surrounding white space."""
     return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)

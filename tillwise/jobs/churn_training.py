@@ -14,7 +14,7 @@ from tillwise.operators.evaluation import Campaign
 from tillwise.operators.features import TARGET, labelled
 from tillwise.operators.profiling import preview, profile, value_shares
 from tillwise.operators.sampling import with_split
-from tillwise.session import concurrently, small_table
+from tillwise.session import concurrently, on_all_cores, small_table
 from tillwise.sources.outputs import OutputFolder, Version
 
 KEY = "customer_id"
@@ -53,8 +53,9 @@ def run(
         reports["trials"] = search.report()
 
     with OutputFolder(spark, output_dir).new_version() as version:
-        scored = model.score(rows).select(KEY, "label", "split", "probability", "predicted")
-        scores = version.write("scores", scored.withColumn("contact", campaign.contact("probability")))
+        decisions = ["probability", "predicted", campaign.contact("probability").alias("contact")]
+        scored = model.score(on_all_cores(rows, KEY))
+        scores = version.write("scores", scored.select(KEY, "label", "split", *decisions))
         model.save(spark, version.path, stamp)
         test = evaluation.outcomes(scores.where(F.col("split") == "test"), "label", "probability")
         reports |= _test_reports(test, campaign) | {"top_features": model.top_features(spark)}

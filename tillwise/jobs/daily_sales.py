@@ -1,7 +1,7 @@
 """Keep a stored table of daily sales current as batches of order lines arrive, however late.
 
-Each batch publishes, in one step, the table of days and the orders that it was the first to show on
-a day. Earlier lines are never read again, and an order that spans batches still counts once a day.
+Each batch publishes, in one step, its own totals per day and order and the new table of days.
+Earlier lines are never read again, and an order that spans batches still counts once a day.
 """
 
 from itertools import pairwise
@@ -28,17 +28,19 @@ def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
     if merged and batch < merged[-1].number:
         raise ValueError(f"batch {batch} comes after batch {merged[-1].number} was merged")
 
-    dated = with_known(lines, "order_date").withColumn("order_day", F.to_date("order_date"))
-    orders = with_known(dated, "order_id").select(_DAY_ORDER).distinct()
-    parts = [dated.select("order_day", F.lit(1).alias("line_count"), line_cents().alias("cents"))]
-    if merged:
-        # The long history is filtered by the batch first, so a small batch need not shuffle it.
-        counted = folder.read_log("new_orders").join(orders, _DAY_ORDER, "left_semi")
-        orders = orders.join(counted, _DAY_ORDER, "left_anti")
-        parts.append(merged[-1].read("days"))
+    per_order = (
+        with_known(lines, "order_date")
+        .groupBy(F.to_date("order_date").alias("order_day"), "order_id")
+        .agg(F.count("*").alias("line_count"), F.sum(line_cents()).alias("cents"))
+    )
     with folder.new_version(batch) as version:
-        new_orders = version.write("new_orders", orders)
-        parts.append(new_orders.select("order_day", F.lit(1).alias("orders")))
+        orders = version.write("orders", per_order)
+        parts = [orders.withColumn("orders", F.isnotnull("order_id").cast("bigint"))]
+        if merged:
+            # Spark knows the stored batch's size, so a small one spares the history a shuffle.
+            counted = folder.read_log("orders").join(orders, _DAY_ORDER, "left_semi")
+            corrections = counted.select(_DAY_ORDER).distinct().withColumn("orders", F.lit(-1))
+            parts += [merged[-1].read("days"), corrections]
         totals = (sum_or_zero(name).alias(name) for name in ("line_count", "orders", "cents"))
         version.write("days", stack_tables(parts).groupBy("order_day").agg(*totals))
 

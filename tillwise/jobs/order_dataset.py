@@ -11,7 +11,7 @@ from tillwise.functions.columns import require_columns, with_known
 from tillwise.functions.dates import moment
 from tillwise.functions.money import total_revenue
 from tillwise.operators import sales
-from tillwise.operators.joins import stack_tables
+from tillwise.operators.joins import broadcast_if_small, stack_tables
 from tillwise.operators.ordering import SLICE, range_slices, with_running_max
 from tillwise.sources.outputs import OutputFolder, Version
 from tillwise.sources.scratch import checkpoint
@@ -20,9 +20,9 @@ from tillwise.sources.uploads import ACCEPTED, ARRIVAL, order_records, statuses
 
 
 def store_sorted(lines: DataFrame, output_dir: str) -> Version:
-    """Store all lines in date order, each with its revenue and position."""
+    """Store all lines in date order, each with its revenue."""
     priced = sales.with_revenue(require_columns(lines, ORDER_COLUMNS))
-    ordered = sales.in_date_order(priced, ["line_id"])
+    ordered = sales.in_date_order(priced, "line_id")
     return OutputFolder(lines.sparkSession, output_dir).publish({"orders": ordered})
 
 
@@ -47,7 +47,7 @@ def replace_from_uploads(uploads: DataFrame, output_dir: str, number: int | None
         if winner:
             chosen = uploads.where(F.col("upload_id") == winner["upload_id"])
             records = checkpoint(order_records(chosen))
-            tables["orders"] = records.orderBy(F.asc_nulls_last("order_date"), "record_no")
+            tables["orders"] = sales.in_date_order(records, "record_no")
             tables |= sales.filter_choices(records)
             origin = {"upload_id": winner["upload_id"], "uploaded_at": str(winner["uploaded_at"])}
             version.write_note("origin", {"source": "upload", **origin})
@@ -91,7 +91,7 @@ def merged_lines(stored: DataFrame, uploads: DataFrame) -> DataFrame:
         with_known(candidates, "upload_id").groupBy("order_id").agg(F.max(edition).alias("_latest"))
     )
     return (
-        candidates.join(latest, "order_id", "left")
+        candidates.join(broadcast_if_small(checkpoint(latest)), "order_id", "left")
         .where(F.isnull("_latest") | (edition == F.col("_latest")))
         .select(*candidates.drop("_new").columns)
     )

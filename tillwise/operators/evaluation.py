@@ -7,6 +7,7 @@ each group of ``by`` as a model of its own. Group keys must not be null.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,7 +158,7 @@ def estimated_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each class is stood in for by evenly spaced quantiles of its scores. Unlike fixed bins, these
     keep the error bound however closely the scores crowd together.
     """
-    spacing = F.expr(f"array({', '.join(_quantile_midpoints())})")
+    spacing = F.lit((np.arange(_AUC_QUANTILES) + 0.5) / _AUC_QUANTILES)
     sketches = (
         for_sketching(scored)
         .groupBy(*by, "label")
@@ -176,10 +177,6 @@ def estimated_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _quantile_midpoints() -> list[str]:
-    return [f"{(index + 0.5) / _AUC_QUANTILES}D" for index in range(_AUC_QUANTILES)]
-
-
 def _area() -> Column:
     won = "sum(negatives * (running_positives - positives / 2))"
     return F.expr(f"try_divide({won}, double(sum(positives)) * sum(negatives)) AS auc")

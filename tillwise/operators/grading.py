@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.functions.parsing import parse_decimal
 from tillwise.functions.text import strip_space
-from tillwise.operators.joins import with_share
 
 
 class Band(NamedTuple):
@@ -79,17 +77,24 @@ def study_profile(grades: DataFrame, students: DataFrame) -> DataFrame:
 
     Entries are counted per student first, so a student with very many of them joins as one row.
     """
-    per_student = with_known(grades, "grade").groupBy("grade", "student_id").count()
+    per_student = grades.groupBy("grade", "student_id").agg(F.count("grade").alias("entries"))
     hours = nan_to_null("study_hours")
-    weight = F.when(F.isnotnull(hours), F.col("count"))
-    profile = (
-        per_student.join(students, "student_id", "left")
+    weight = F.when(F.isnotnull(hours), F.col("entries"))
+    per_grade = (
+        per_student.where(F.col("entries") > 0)
+        .join(students, "student_id", "left")
         .groupBy("grade")
         .agg(
-            F.sum("count").alias("entries"),
+            F.sum("entries").alias("entries"),
             F.count("student_id").alias("student_count"),
             F.try_divide(F.sum(hours * weight), F.sum(weight)).alias("mean_study_hours"),
         )
     )
-    shared = with_share(profile, "entries")
+    shared = with_entry_share(per_grade)
     return shared.select("grade", "entries", "share", "student_count", "mean_study_hours")
+
+
+def with_entry_share(outcomes: DataFrame) -> DataFrame:
+    """Add each row's ``share`` of all ``entries``. The grading scale bounds the number of rows."""
+    total = F.sum("entries").over(Window.partitionBy())
+    return outcomes.withColumn("share", F.col("entries") / total)

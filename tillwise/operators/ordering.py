@@ -8,6 +8,7 @@ The order must tell the rows of a group apart, and group keys must not be null.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillwise.sources.scratch import checkpoint
 
 SLICE = "_slice"
 TRAILING_BLOCK_ROWS = 100_000
+_SERIAL_BITS = 33
 
 
 def top_rows(
@@ -34,17 +36,25 @@ def top_rows(
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort all rows and number them from 1 without gaps. The result stays in that order."""
-    tags = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = checkpoint(df.orderBy(*order).withColumns(tags))
-    # Serials are consecutive inside a slice, so one shift per slice turns them into row numbers.
-    slices = ordered.groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * (max((row[SLICE] for row in slices), default=0) + 1)
-    first_number = 1
-    for index, first_serial, size in sorted(slices):
-        shifts[index] = first_number - first_serial
-        first_number += size
-    numbers = F.expr(f"_serial + array({', '.join(map(str, shifts))})[{SLICE}]")
-    return ordered.withColumn(name, numbers).drop(*tags)
+    return number_by_serial(checkpoint(sort_with_serial(df, order)), name)
+
+
+def sort_with_serial(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort all rows and add a ``serial`` that rises with them, with a gap after each slice."""
+    return df.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
+
+
+def number_by_serial(stored: DataFrame, name: str) -> DataFrame:
+    """Turn the serials of a stored ``sort_with_serial`` into row numbers, without a shuffle.
+
+    A serial holds its slice in the upper bits and counts from 0 in the lower ones, so it takes only
+    the size of each slice to close the gaps.
+    """
+    own_slice = f"int(shiftright(serial, {_SERIAL_BITS}))"
+    sizes = dict(stored.groupBy(F.expr(own_slice)).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    number = f"array({', '.join(map(str, firsts))})[{own_slice}] + serial % {2**_SERIAL_BITS}"
+    return stored.withColumn(name, F.expr(number)).drop("serial")
 
 
 def with_trailing_mean(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import with_known
 from tillwise.functions.money import format_money, line_cents, line_revenue, total_revenue
 from tillwise.functions.numbers import ratio_or_zero, sum_or_zero
-from tillwise.functions.text import first_word, option_label
-from tillwise.operators.ordering import number_rows, top_rows, with_trailing_mean
+from tillwise.functions.text import first_word, has_word, option_label
+from tillwise.operators.ordering import sort_with_serial, top_rows, with_trailing_mean
 from tillwise.operators.selection import under_every_choice
 
 PRODUCT = ("product_id", "product_name")
@@ -40,9 +40,9 @@ def with_catalog_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return named.withColumn("listed", F.isnotnull("listed"))
 
 
-def in_date_order(lines: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
-    """The lines sorted by date, undated ones last, each with its ``position`` from 1."""
-    return number_rows(lines, [F.asc_nulls_last("order_date"), *tiebreak], "position")
+def in_date_order(lines: DataFrame, tiebreak: str) -> DataFrame:
+    """The lines sorted by date, undated ones last, with a ``serial`` that records this order."""
+    return sort_with_serial(lines, [F.asc_nulls_last("order_date"), tiebreak])
 
 
 def best_line(value: str, label: str, order: Sequence[str]) -> Column:
@@ -138,7 +138,8 @@ def _sum_products(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def in_hierarchy(lines: DataFrame) -> DataFrame:
     """The lines that have a region, a segment and a ``category``: the product name's first word."""
-    return with_known(lines.withColumn("category", first_word("product_name")), *HIERARCHY)
+    placed = with_known(lines, *DIMENSIONS).where(has_word("product_name"))
+    return placed.withColumn("category", first_word("product_name"))
 
 
 def segment_breakdown(lines: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """Summary statistics of numeric columns. Null and NaN values are skipped throughout.
 
-Spark's exact ``percentile`` gathers every distinct value of a group in one task's memory. Exact
-quantiles are found here in two scans instead. The first builds a sketch, whose error bound brackets
-each wanted rank among a fraction of a per mille of the values. The second merely counts what lies
-between the brackets and shuffles only the values inside them, which are then ranked in slices.
+Spark's exact ``percentile`` holds every distinct value of a group in one task's memory. Here a first
+scan builds a sketch, whose error bound brackets each wanted rank among a bounded number of values.
+The second scan clamps all values to the bracket. That moves no rank inside it, yet leaves
+``percentile`` only the bracket's few distinct values to hold, however large the group is.
 """
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.operators.ordering import SLICE, with_running_totals
 from tillwise.operators.profiling import numeric_columns
 from tillwise.session import small_table
 from tillwise.sources.scratch import checkpoint
@@ -27,7 +27,10 @@ HISTOGRAM_BINS = 6
 SKETCH_ACCURACY = 10_000
 _MARGIN = 3 / SKETCH_ACCURACY
 _SMALLEST_BRACKETED_GROUP = 2 * SKETCH_ACCURACY
-_SLICES_PER_BRACKET = 256
+
+# A bracket that may hold more values than this is cut into cells and narrowed by a further scan.
+MOST_BRACKETED_VALUES = 200_000
+_CELLS = 1_000
 
 
 def describe(
@@ -136,45 +139,43 @@ def _with_exact_quantiles(
     fractions: Mapping[str, float],
     others: Sequence[Column] = (),
 ) -> DataFrame:
-    edges = {}
+    edges, quantiles = {}, []
     for name, fraction in fractions.items():
         edges |= {f"{name}_from": fraction - _MARGIN, f"{name}_to": fraction + _MARGIN}
-    groups = checkpoint(_with_sketched_quantiles(values, keys, edges, others))
-    brackets = broadcast_if_small(groups.select(*keys, "n", *edges))
-    bracketed = with_known(values, "value").join(brackets, keys)
-    counts = _count_around_brackets(bracketed, keys, list(fractions))
-    ranked = with_running_totals(counts, "value", ["count"], keys)
-    quantiles = ranked.groupBy(*keys).agg(
-        *(_interpolate(fraction).alias(name) for name, fraction in fractions.items())
-    )
-    return groups.drop(*edges).join(quantiles, keys, "left")
-
-
-def _count_around_brackets(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Count each value inside a bracket, and each stretch between brackets as one null value."""
-    stretch = " + ".join(f"int(value >= {name}_from) + int(value > {name}_to)" for name in names)
-    cells = " ".join(
-        f"WHEN value BETWEEN {name}_from AND {name}_to "
-        f"THEN coalesce(width_bucket(value, {name}_from, {name}_to, {_SLICES_PER_BRACKET}), 0)"
-        for name in names
-    )
-    return (
-        rows.withColumn("cell", F.expr(f"CASE {cells} END"))
-        .selectExpr(
-            *keys,
-            f"({stretch}) * {_SLICES_PER_BRACKET + 2} + coalesce(cell, 0) AS {SLICE}",
-            f"if(cell IS NOT NULL OR n < {_SMALLEST_BRACKETED_GROUP}, value, NULL) AS value",
-        )
-        .groupBy(*keys, SLICE, "value")
-        .count()
-    )
-
-
-def _interpolate(fraction: float) -> Column:
-    """The aggregate value at zero-based position ``fraction * (n - 1)`` of the ranked counts."""
-    position = f"{fraction}D * (total_count - 1)"
-    held = "BETWEEN running_count - count AND running_count - 1"
-    below = f"max(if(floor({position}) {held}, value, NULL))"
-    above = f"max(if(ceil({position}) {held}, value, NULL))"
-    weight = f"max({position} % 1)"
-    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {weight})")
+        clamped = f"""CASE WHEN n < {_SMALLEST_BRACKETED_GROUP} THEN value
+            WHEN value < {name}_from THEN {name}_from
+            WHEN value > {name}_to THEN {name}_to ELSE value END"""
+        quantiles.append(F.percentile(F.expr(clamped), fraction).alias(name))
+
+    brackets = checkpoint(_with_sketched_quantiles(values, keys, edges))
+    largest_group = brackets.agg(F.max("n")).first()[0] or 0
+    widest = largest_group * 2 * (_MARGIN + 1 / SKETCH_ACCURACY)
+    while widest > MOST_BRACKETED_VALUES:
+        brackets = checkpoint(_narrow(values, brackets, keys, fractions))
+        widest *= 8 / _CELLS
+    groups = for_sketching(values).join(broadcast_if_small(brackets), keys).groupBy(*keys)
+    return groups.agg(F.count("value").alias("n"), *others, *quantiles)
+
+
+def _narrow(
+    values: DataFrame, brackets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """Cut each bracket into equally filled cells and keep those within two cells of its rank."""
+    cuts = F.lit(np.linspace(0, 1, _CELLS + 1))
+    measured, narrowed = [], []
+    for name, fraction in fractions.items():
+        inside = F.expr(f"if(value > {name}_from AND value < {name}_to, value, NULL)")
+        measured += [
+            F.expr(f"count_if(value <= {name}_from) AS {name}_below"),
+            F.count(inside).alias(f"{name}_inside"),
+            F.percentile_approx(inside, cuts, SKETCH_ACCURACY).alias(f"{name}_cuts"),
+        ]
+        position, per_row = f"{fraction}D * (n - 1)", f"try_divide({_CELLS}, {name}_inside)"
+        first = f"least(floor((floor({position}) - {name}_below) * {per_row}) - 2, {_CELLS})"
+        last = f"greatest(ceil((ceil({position}) + 1 - {name}_below) * {per_row}) + 2, 0)"
+        narrowed += [
+            f"coalesce(get({name}_cuts, try_cast({first} AS int)), {name}_from) AS {name}_from",
+            f"coalesce(get({name}_cuts, try_cast({last} AS int)), {name}_to) AS {name}_to",
+        ]
+    rows = for_sketching(values).join(broadcast_if_small(brackets), keys)
+    return rows.groupBy(*brackets.columns).agg(*measured).selectExpr(*keys, "n", *narrowed)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.jobs import order_dataset, order_ingest, sheet_report
 from tillwise.jobs.dashboard_session import DashboardSession
 from tillwise.operators.joins import stack_tables
+from tillwise.session import on_all_cores
 from tillwise.sources import sheets, uploads
 from tillwise.sources.scratch import fresh_folder
 from tillwise.sources.tables import ORDER_COLUMNS, read_table
@@ -17,23 +18,27 @@ START_UP_FILE = "sales_data.csv"
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_uploads")
+    return on_all_cores(read_table(spark, data_dir, "order_uploads"), "upload_id")
+
+
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "shop_sheets"), "sheet_id")
 
 
 def sheet_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales over all shop sheets and the product of the largest single record."""
-    shop_sheets = read_table(spark, data_dir, "shop_sheets")
-    return sheet_report.run(shop_sheets, fresh_folder(spark, "sheet-report")).read("summary")
+    version = sheet_report.run(_sheets(spark, data_dir), fresh_folder(spark, "sheet-report"))
+    return version.read("summary")
 
 
 def infer_sheet_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's columns with their inferred types and counts of filled fields."""
-    return sheets.inferred_schemas(read_table(spark, data_dir, "shop_sheets"))
+    return sheets.inferred_schemas(_sheets(spark, data_dir))
 
 
 def check_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's header, checked against the nine required order columns."""
-    return uploads.header_checks(_uploads(spark, data_dir))
+    return uploads.header_checks(read_table(spark, data_dir, "order_uploads"))
 
 
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:

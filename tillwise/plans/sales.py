@@ -7,6 +7,7 @@ from tillwise.functions.columns import with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.jobs import daily_sales, order_dataset, sales_dashboard
 from tillwise.operators import profiling, sales, selection, sketches, summary, warehouse
+from tillwise.operators.ordering import number_by_serial
 from tillwise.operators.selection import ALL, Selection
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.scratch import fresh_folder
@@ -148,7 +149,8 @@ def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_sorted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dataset in date order and return each line's position and revenue."""
     version = order_dataset.store_sorted(_lines(spark, data_dir), fresh_folder(spark, "orders"))
-    return version.read("orders").select("line_id", "position", "order_date", "revenue")
+    numbered = number_by_serial(version.read("orders"), "position")
+    return numbered.select("line_id", "position", "order_date", "revenue")
 
 
 def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread stored rows that are costly to process, such as whole files or accounts to score.
+
+    Spark splits its input by bytes, which leaves most cores idle on a small table. Only such a
+    table is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores // 2 else rows.repartition(cores, key)

@@ -16,7 +16,8 @@ def sheet_records(sheets: DataFrame) -> DataFrame:
 
     Nothing is rejected: a lacking column or an unreadable number gives null.
     """
-    located = sheets.withColumn("at", csv_text.positions(csv_text.header("csv_text"), SHEET_COLUMNS))
+    positions = csv_text.positions("header", F.lit(list(SHEET_COLUMNS)))
+    located = csv_text.with_header(sheets).withColumn("at", positions)
     records = F.posexplode(csv_text.data_records("csv_text")).alias("index", "record")
     rows = located.select("sheet_id", "at", records).withColumn("fields", csv_text.fields("record"))
     product, units_sold, price = (csv_text.field_at("fields", F.get("at", n)) for n in range(3))
@@ -33,7 +34,7 @@ def inferred_schemas(sheets: DataFrame) -> DataFrame:
     """Each sheet's columns, with the type that their fields suggest and how many are filled."""
     records = F.explode_outer(csv_text.data_records("csv_text")).alias("record")
     cells = (
-        sheets.withColumn("header", csv_text.header("csv_text"))
+        csv_text.with_header(sheets)
         .select("sheet_id", "header", records)
         .withColumn("fields", csv_text.fields("record"))
         .select("sheet_id", "fields", F.posexplode("header").alias("index", "column_name"))

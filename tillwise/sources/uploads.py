@@ -1,9 +1,12 @@
 """Order files that arrive as rows of a table, each with its whole text in ``csv_text``.
 
-A file is accepted or rejected as a whole. It is parsed and judged inside its own row, so ingest is
-a single pass without a shuffle, and the files are spread over the cluster like any other rows.
+A file is accepted or rejected as a whole. It is judged inside its own row, so ingest needs no
+shuffle, and the files are spread over the cluster like any other rows.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,20 @@ UPLOAD = ("upload_id", "file_name", "uploaded_at")
 ARRIVAL = ("uploaded_at", "upload_id")
 ACCEPTED = "ok"
 
-# The columns that are not text, each with its parser and the fault of a field that fails it.
+
+class _Typed(NamedTuple):
+    """How to read a column that is not text, and a pattern of common values that always pass."""
+
+    parse: Callable[[Column], Column]
+    fault: str
+    plain: str
+
+
+_DAY_OF_EVERY_YEAR = "(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 _TYPED_COLUMNS = {
-    "order_date": (parse_timestamp, "bad_date"),
-    "quantity": (parse_integer, "bad_quantity"),
-    "unit_price": (parse_decimal, "bad_price"),
+    "order_date": _Typed(parse_timestamp, "bad_date", f"20[0-9][0-9]-{_DAY_OF_EVERY_YEAR}"),
+    "quantity": _Typed(parse_integer, "bad_quantity", "-?[0-9]{1,18}+"),
+    "unit_price": _Typed(parse_decimal, "bad_price", r"[0-9]++\.?[0-9]*+"),
 }
 
 
@@ -40,8 +52,9 @@ def statuses(uploads: DataFrame) -> DataFrame:
 
     The status is the first that fits of no_file, empty, missing_columns, bad_records and ok.
     """
-    row_count = F.when(F.col("status") == ACCEPTED, F.size("records")).cast("bigint")
-    return _parse(uploads).select(*UPLOAD, "status", row_count.alias("row_count"), "reason")
+    row_count = F.when(F.col("status") == ACCEPTED, F.size(csv_text.data_records("csv_text")))
+    row_count = row_count.cast("bigint").alias("row_count")
+    return _with_verdict(uploads).select(*UPLOAD, "status", row_count, "reason")
 
 
 def order_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -50,101 +63,96 @@ def order_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
     Other columns of a file are kept as text in the map ``extras``. With ``keep_empty``, a file that
     gives no records has one row without a ``record_no``, and all rows have a status and a reason.
     """
-    accepted = F.when(F.col("status") == ACCEPTED, F.col("records"))
+    values = {name: _field(F.col("fields"), name) for name in ORDER_COLUMNS}
+    values |= {name: typed.parse(values[name]) for name, typed in _TYPED_COLUMNS.items()}
+    extras = F.transform("kept_at", lambda position: csv_text.field_at("fields", position))
     verdict = ["status", "reason"] if keep_empty else []
-    expand = F.inline_outer if keep_empty else F.inline
-    rows = _parse(uploads).select(*UPLOAD, *verdict, expand(accepted))
-    revenue = line_revenue().alias("revenue")
-    return rows.select(*UPLOAD, *verdict, "record_no", *ORDER_COLUMNS, revenue, "extras")
+    return (
+        _records(uploads, ACCEPTED, F.posexplode_outer if keep_empty else F.posexplode)
+        .withColumns({**values, "extras": F.map_from_arrays("kept", extras)})
+        .withColumn("revenue", line_revenue())
+        .select(*UPLOAD, *verdict, "record_no", *ORDER_COLUMNS, "revenue", "extras")
+    )
 
 
 def bad_records(uploads: DataFrame) -> DataFrame:
     """The faulty records of the files with a complete header, each with its first ``reason``."""
-    faulty = F.filter("records", lambda record: F.isnotnull(record["fault"]))
-    rows = _parse(uploads).select(*UPLOAD, F.inline(faulty))
-    return rows.select(*UPLOAD, "record_no", "fault.*")
+    fault = F.array_compact(F.array(_fault(F.col("text"), F.col("fields"))))
+    records = _records(uploads, "bad_records", F.posexplode)
+    return records.select(*UPLOAD, "record_no", F.inline(fault))
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
     required = F.lit(list(ORDER_COLUMNS))
-    return uploads.withColumn("header", csv_text.header("csv_text")).withColumns(
+    extra = F.array_except("header", required)
+    kept = F.array_remove(extra, "revenue")
+    return csv_text.with_header(uploads).withColumns(
         {
             "missing": F.array_except(required, "header"),
-            "extra": F.array_except("header", required),
+            "extra": extra,
+            "kept": kept,
+            "kept_at": csv_text.positions("header", kept),
+            "required_at": csv_text.positions("header", required),
         }
     )
 
 
-def _parse(uploads: DataFrame) -> DataFrame:
-    """Add every file's typed ``records``, its ``status`` and the ``reason`` for rejecting it."""
-    kept = F.array_remove("extra", "revenue")
-    located = _with_header(uploads).withColumns(
-        {
-            "extra": kept,
-            "extra_at": csv_text.positions("header", kept),
-            "required_at": csv_text.positions("header", ORDER_COLUMNS),
-        }
+def _with_verdict(uploads: DataFrame) -> DataFrame:
+    """Add every file's ``status`` and the ``reason`` for rejecting it.
+
+    Most records are plainly valid, and one pattern passes over those without splitting them. Only
+    the others are taken apart field by field.
+    """
+    plain = {name: typed.plain for name, typed in _TYPED_COLUMNS.items()}
+    suspects = csv_text.data_records("csv_text", csv_text.plain_record("header", plain))
+    faults = F.zip_with("suspects", F.transform("suspects", csv_text.fields), _fault)
+    faulted = (
+        _with_header(uploads)
+        .withColumn("suspects", F.when(F.size("missing") == 0, suspects))
+        .withColumn("fault", F.get(F.array_compact(faults), 0))
     )
-    texts = F.when(F.size("missing") == 0, csv_text.data_records("csv_text"))
-    records = F.transform(F.transform(F.transform(texts, _split), _bind), _judge)
-    first_bad = F.get(F.filter("records", lambda record: F.isnotnull(record["fault"])), 0)
-    parsed = located.withColumn("records", records).withColumn("first_bad", first_bad)
 
+    record_no = F.array_position(csv_text.data_records("csv_text"), F.col("fault.record"))
+    cut_header = csv_text.has_unclosed_quote("header_text")
     rejections = [
-        (F.isnull("csv_text"), "no_file", "'no file was sent'"),
-        (F.size("header") == 0, "empty", "'the file has no header'"),
-        (F.size("missing") > 0, "missing_columns", "'missing ' || array_join(missing, ', ')"),
+        (F.isnull("csv_text"), "no_file", F.lit("no file was sent")),
+        (F.size("header") == 0, "empty", F.lit("the file has no header")),
+        (F.size("missing") > 0, "missing_columns", F.expr("'lacks ' || array_join(missing, ', ')")),
+        (cut_header, "bad_records", F.lit("unclosed_quote in the header")),
         (
-            F.isnotnull("first_bad"),
+            F.isnotnull("fault"),
             "bad_records",
-            "first_bad.fault.reason || ' in record ' || first_bad.record_no",
-        ),
-        (
-            (F.size("records") == 0) & csv_text.header_has_unclosed_quote("csv_text"),
-            "bad_records",
-            "'unclosed_quote in the header'",
+            F.format_string("%s in record %d", "fault.reason", record_no),
         ),
     ]
-    status = [F.when(applies, name) for applies, name, _ in rejections]
-    reason = [F.when(applies, F.expr(text)) for applies, _, text in rejections]
-    return parsed.withColumns(
-        {"status": F.coalesce(*status, F.lit(ACCEPTED)), "reason": F.coalesce(*reason)}
-    )
-
+    status = F.coalesce(*(F.when(fits, name) for fits, name, _ in rejections), F.lit(ACCEPTED))
+    reason = F.coalesce(*(F.when(fits, text) for fits, _, text in rejections))
+    return faulted.withColumns({"status": status, "reason": reason})
 
-def _split(record: Column) -> Column:
-    return F.struct(record.alias("text"), csv_text.fields(record).alias("fields"))
 
-
-def _field(record: Column, name: str) -> Column:
-    return csv_text.field_at(record["fields"], F.get("required_at", ORDER_COLUMNS.index(name)))
-
-
-def _bind(record: Column) -> Column:
-    typed = (parse(_field(record, name)).alias(name) for name, (parse, _) in _TYPED_COLUMNS.items())
-    return F.struct(record["text"].alias("text"), record["fields"].alias("fields"), *typed)
+def _records(uploads: DataFrame, status: str, explode: Callable[[Column], Column]) -> DataFrame:
+    """The ``record_no``, ``text`` and ``fields`` of each record in the files with this status."""
+    texts = F.when(F.col("status") == status, csv_text.data_records("csv_text"))
+    records = _with_verdict(uploads).select("*", explode(texts).alias("index", "text"))
+    return records.withColumns(
+        {"record_no": F.expr("bigint(index + 1)"), "fields": csv_text.fields("text")}
+    )
 
 
-def _judge(record: Column, index: Column) -> Column:
-    """A record's number, its values by name and its first ``fault``, if any."""
-    text, fields = record["text"], record["fields"]
+def _field(fields: Column, name: str) -> Column:
+    return csv_text.field_at(fields, F.get("required_at", ORDER_COLUMNS.index(name)))
 
-    def fault(reason: str, value: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), value.alias("bad_value"), text.alias("record"))
 
+def _fault(text: Column, fields: Column) -> Column:
+    """A record's first fault as ``reason``, ``bad_value`` and ``record``; null if it has none."""
     no_value = F.lit(None).cast("string")
-    faults = [
-        F.when(csv_text.has_unclosed_quote(text), fault("unclosed_quote", no_value)),
-        F.when(F.size(fields) > F.size("header"), fault("surplus_fields", no_value)),
+    checks = [
+        (csv_text.has_unclosed_quote(text), "unclosed_quote", no_value),
+        (F.size(fields) > F.size("header"), "surplus_fields", no_value),
     ]
-    values = {name: _field(record, name) for name in ORDER_COLUMNS}
-    for name, (_, reason) in _TYPED_COLUMNS.items():
-        raw, values[name] = values[name], record[name]
-        faults.append(F.when(F.isnull(values[name]) & F.isnotnull(raw), fault(reason, raw)))
-    extras = F.transform("extra_at", lambda position: csv_text.field_at(fields, position))
-    return F.struct(
-        (index + 1).cast("bigint").alias("record_no"),
-        *(value.alias(name) for name, value in values.items()),
-        F.map_from_arrays("extra", extras).alias("extras"),
-        F.coalesce(*faults).alias("fault"),
-    )
+    for name, typed in _TYPED_COLUMNS.items():
+        raw = _field(fields, name)
+        checks.append((F.isnotnull(raw) & F.isnull(typed.parse(raw)), typed.fault, raw))
+    found = (F.when(fits, F.struct(F.lit(reason), value, text)) for fits, reason, value in checks)
+    shape = "struct<reason: string, bad_value: string, record: string>"
+    return F.coalesce(*(fault.cast(shape) for fault in found))

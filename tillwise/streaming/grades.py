@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.operators.grading import graded, outcome
-from tillwise.operators.joins import with_share
+from tillwise.operators.grading import graded, outcome, with_entry_share
 from tillwise.sources.outputs import OutputFolder
 from tillwise.streaming.sinks import start_stream, version_before
 
@@ -33,4 +32,4 @@ def read_grades(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The entries per outcome so far, and their share of all entries."""
-    return with_share(OutputFolder(spark, output_dir).read("counts"), "entries")
+    return with_entry_share(OutputFolder(spark, output_dir).read("counts"))
