@@ -3,16 +3,19 @@
 import csv
 import io
 from calendar import monthrange
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.samples import HEADER, ORDERS, order_file, order_lines, sheets, uploads
-from tests.support import NAN, assert_same_rows, table, tuples
+from tests.support import NAN, assert_same_rows, settings, table, tuples
 from tillwise.functions import csv_text
 from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.parsing import MISSING_TOKENS
@@ -27,7 +30,7 @@ AWKWARD_TEXT = st.text(alphabet='a,"\r\n\\ \t#é\u2028', max_size=6)
 GOOD = ",".join(map(str, ORDERS[0]))
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@examples(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(records=st.lists(st.lists(AWKWARD_TEXT, min_size=2, max_size=4), min_size=30, max_size=60))
 def test_whatever_a_csv_writer_wrote_is_split_back(spark, records):
     texts = []
@@ -166,9 +169,19 @@ def test_sheet_types_are_inferred_from_all_fields(spark):
     ]
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@contextmanager
+def read_in_blocks(spark, block_bytes):
+    """Treat files beyond this size as large, and give each block of that size to its own task."""
+    small_blocks = settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    with small_blocks, patch.object(csv_files, "MOST_BYTES_PER_TASK", block_bytes):
+        yield
+
+
+@pytest.mark.parametrize("block_bytes", [2**27, 1_500], ids=["whole files", "blocks"])
+@examples(max_examples=2, deadline=None, derandomize=True, database=None)
 @given(names=st.lists(AWKWARD_TEXT, min_size=150, max_size=200))
-def test_an_export_is_loaded_back_unchanged(spark, tmp_path_factory, names):
+def test_an_export_is_loaded_back_unchanged(spark, tmp_path_factory, block_bytes, names):
+    names = [*names, 'a,"b"\n\n' * 1_000]
     names = [*names, "NA", None, "a\r\nb", "\r", "\ufeffx", "nul\x00", "x" * 70_000]
     when = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [
@@ -178,11 +191,34 @@ def test_an_export_is_loaded_back_unchanged(spark, tmp_path_factory, names):
     lines = table(spark, "order_lines", rows)
     folder = str(tmp_path_factory.mktemp("export") / "orders")
     csv_files.export_csv(lines.select(*reversed(lines.columns)), folder)
-    loaded = csv_files.load_orders(spark, folder, {"line_id": "integer"})
+    with read_in_blocks(spark, block_bytes):
+        loaded = csv_files.load_orders(spark, folder, {"line_id": "integer"})
+        found = tuples(loaded, "line_id", "order_date", "product_name", "segment", "unit_price")
     kept = [None if name in MISSING_TOKENS else name for name in names]
+    assert_same_rows(found, [(n, when, name, name, None) for n, name in enumerate(kept)])
+
+
+def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
+    two_lines = GOOD.replace("Desk Oak", '"Desk\r\nOak"')
+    backwards = [",".join(reversed(text.split(","))) for text in (HEADER + ",note", GOOD + ",rush")]
+    contents = {
+        "large plain.csv": "\n".join(["\ufeff" + HEADER, *[GOOD] * 40]),
+        "large [broken].csv": "\r\n".join(["", HEADER, *[two_lines, "", GOOD] * 15]),
+        "small%.csv": "\n".join(backwards),
+        "blank.csv": "\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    with read_in_blocks(spark, 700):
+        loaded = csv_files.load_orders(spark, str(tmp_path))
+        found = tuples(loaded.groupBy("product_name", "segment", "revenue", "note").count())
     assert_same_rows(
-        tuples(loaded, "line_id", "order_date", "product_name", "segment", "unit_price"),
-        [(n, when, name, name, None) for n, name in enumerate(kept)],
+        found,
+        [
+            ("Desk Oak", "Consumer", 100.0, None, 55),
+            ("Desk\r\nOak", "Consumer", 100.0, None, 15),
+            ("Desk Oak", "Consumer", 100.0, "rush", 1),
+        ],
     )
 
 
@@ -199,12 +235,19 @@ def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
 
 
 def test_a_bad_export_is_refused(spark, tmp_path):
+    bad = tmp_path / "bad.csv"
+    complaints = {
+        "unreadable order_date: never": "o,never",
+        "surplus field: x": GOOD + ",x",
+        "stray quote in: 5": '5" nail\n"a\nb"\n6" nail',
+    }
+    for complaint, records in complaints.items():
+        bad.write_text(f"{HEADER}\n{records}")
+        with pytest.raises(PySparkException, match=complaint), read_in_blocks(spark, 100):
+            csv_files.load_orders(spark, str(bad)).collect()
     (tmp_path / "short.csv").write_text(HEADER.removesuffix(",segment"))
     with pytest.raises(MissingColumnsError, match="segment"):
-        csv_files.load_orders(spark, str(tmp_path / "short.csv"))
-    (tmp_path / "bad.csv").write_text(order_file(["o", "never"]))
-    with pytest.raises(PySparkException, match="unreadable order_date: never"):
-        csv_files.load_orders(spark, str(tmp_path / "bad.csv")).collect()
+        csv_files.load_orders(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -214,8 +257,10 @@ def test_a_bad_export_is_refused(spark, tmp_path):
         (None, 9, "does not exist"),
         ("", 9, "missing required columns"),
         (order_file(ORDERS[0], ["o", "never"]), 9, "unreadable order_date"),
+        (f"{HEADER}\n{GOOD},x", 9, "surplus field"),
+        (f'{HEADER}\n{GOOD}\no,"cut off', 9, "unclosed quote"),
     ],
-    ids=["valid", "absent", "empty", "bad date"],
+    ids=["valid", "absent", "empty", "bad date", "surplus field", "cut off"],
 )
 def test_an_unusable_export_gives_way_to_the_fallback(spark, tmp_path, content, rows, reason):
     path = tmp_path / "sales.csv"

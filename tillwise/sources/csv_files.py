@@ -1,4 +1,9 @@
-"""CSV files and folders on storage, read and written through Spark's CSV source."""
+"""CSV files and folders on storage, of any size.
+
+Spark's CSV source does the parsing, but left alone it would bind all files by the first one's
+header, and read a file that has quoted line breaks in a single task. So a quick scan of the raw
+lines first sorts the files into layouts, and each layout is read in the way that suits it.
+"""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -9,15 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions import parsing
-from tillwise.functions.columns import MissingColumnsError, as_column, require_columns
+from tillwise.functions import csv_text, parsing
+from tillwise.functions.columns import MissingColumnsError, as_column
 from tillwise.functions.money import line_revenue
 from tillwise.functions.numbers import nan_to_null
+from tillwise.operators.joins import stack_tables
+from tillwise.operators.ordering import SLICE, with_running_totals
 from tillwise.sources import files
 from tillwise.sources.tables import ORDER_COLUMNS
 
 logger = logging.getLogger(__name__)
 
+# A larger file is shared among tasks.
+MOST_BYTES_PER_TASK = 512 * 1024**2
+
 _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "integer": parsing.parse_integer,
     "float": parsing.parse_decimal,
@@ -25,6 +35,11 @@ _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "timestamp": partial(parsing.parse_timestamp, precise=True),
 }
 _ORDER_TYPES = {"order_date": "timestamp", "quantity": "integer", "unit_price": "float"}
+_SURPLUS = "_surplus"
+
+
+class MalformedCsvError(ValueError):
+    """The files cannot be read as CSV with a header."""
 
 
 class Loaded(NamedTuple):
@@ -35,18 +50,22 @@ class Loaded(NamedTuple):
     reason: str | None = None
 
 
-def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text under its header name, with missing values as null."""
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=True)
-    table = reader.csv(path)
-    return table.select(*(parsing.null_if_missing(name).alias(name) for name in table.columns))
+class _Layout(NamedTuple):
+    """Files that can be read alike. Line breaks inside quotes matter only if they are large."""
+
+    header: list[str]
+    large: bool
+    line_breaks: bool
+    ends_in_quotes: bool
+    paths: list[str]
 
 
 def scan_csv(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
     """Read any CSV with a header, inferring each column's type from all of its fields."""
-    table = require_columns(read_text_fields(spark, path), date_columns)
-    inferred = table.agg(*(parsing.inferred_type(as_column(n)) for n in table.columns)).first()
-    types = dict(zip(table.columns, inferred)) | dict.fromkeys(date_columns, "timestamp")
+    table = _read_fields(spark, path, date_columns)
+    names = table.drop(_SURPLUS).columns
+    inferred = table.agg(*(parsing.inferred_type(as_column(name)) for name in names)).first()
+    types = dict(zip(names, inferred)) | dict.fromkeys(date_columns, "timestamp")
     return _convert(table, {name: kind for name, kind in types.items() if kind in _PARSERS})
 
 
@@ -55,11 +74,11 @@ def load_orders(
 ) -> DataFrame:
     """Read an order export by header name and recompute its ``revenue``.
 
-    A lacking order column is refused at once, and an unreadable date or number fails the action
-    that meets it. Other columns are kept, as text unless ``extra_types`` calls them integer, float,
+    A file that lacks an order column is refused at once, and a bad record fails the action that
+    meets it. Other columns are kept, as text unless ``extra_types`` calls them integer, float,
     boolean or timestamp.
     """
-    table = require_columns(read_text_fields(spark, path), ORDER_COLUMNS)
+    table = _read_fields(spark, path, ORDER_COLUMNS)
     typed = _convert(table, {**(extra_types or {}), **_ORDER_TYPES})
     return typed.withColumn("revenue", line_revenue())
 
@@ -86,28 +105,115 @@ def export_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """Every field as text under its header name, and any field after those as ``_SURPLUS``."""
+    layouts = _find_layouts(spark, path)
+    if not layouts:
+        raise MissingColumnsError(required) if required else MalformedCsvError(f"{path} is empty")
+    tables = []
+    for layout in layouts:
+        if missing := set(required) - set(layout.header):
+            raise MissingColumnsError(missing)
+        if layout.ends_in_quotes:
+            raise MalformedCsvError(f"unclosed quote in {layout.paths[0]}")
+        chosen = F.col("_metadata.file_path").isin(layout.paths) if layouts[1:] else F.lit(True)
+        names = [*layout.header, _SURPLUS]
+        if layout.line_breaks:
+            split = _join_lines(spark, path, chosen).select(csv_text.fields("text").alias("fields"))
+            table = split.selectExpr(*(f"get(fields, {n}) AS c{n}" for n in range(len(names))))
+        else:
+            reader = spark.read.schema(", ".join(f"c{n} string" for n in range(len(names))))
+            reader = reader.options(header=True, escape='"', multiLine=not layout.large)
+            table = reader.csv(path).where(chosen)
+        first_of = {name: names.index(name) for name in names}
+        fields = (parsing.null_if_missing(f"c{n}").alias(name) for name, n in first_of.items())
+        tables.append(table.select(*fields))
+    return stack_tables(tables)
+
+
+def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
+    """Group the files that are not blank. Their paths are no more than Spark has listed anyway."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        (F.col("_metadata.file_size") > MOST_BYTES_PER_TASK).alias("large"),
+        F.when(F.rlike("value", F.lit(r"[^ \t]")), place).alias("place"),
+        "value",
+    )
+    line_breaks = F.some(csv_text.has_unclosed_quote("value"))
+    per_file = lines.groupBy("path", "large").agg(
+        F.min_by("value", "place").alias("first_line"),
+        (line_breaks & F.col("large")).alias("line_breaks"),
+        (line_breaks & (F.sum(_quotes("value")) % 2 == 1)).alias("ends_in_quotes"),
+    )
+    headed = per_file.dropna().withColumn("header", csv_text.fields("first_line"))
+    layouts = headed.groupBy(*_Layout._fields[:-1]).agg(F.sort_array(F.collect_list("path")))
+    return sorted((_Layout(*row) for row in layouts.collect()), key=lambda layout: layout.paths)
+
+
+def _join_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """The ``text`` of each record of files whose quoted fields may span lines and even blocks.
+
+    Each block is split into lines by a task of its own. In RFC 4180, a line ends inside a field
+    exactly if the file has had an odd number of quotes so far, which is a running total.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(chosen)
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias(SLICE),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
+        (_quotes("value") % 2).alias("odd"),
+        F.rlike("value", F.lit(r"[^ \t\r]")).cast("int").alias("filled"),
+    )
+    counted = with_running_totals(lines, "serial", ["odd", "filled"], ["path"])
+    body = counted.where("running_filled > 1")
+    is_piece = F.expr("odd = 1 OR running_odd % 2 = 1")
+    stray_quote = F.expr("odd = 1 AND running_odd % 2 = 1") & ~csv_text.has_unclosed_quote("text")
+    text = F.when(stray_quote, F.raise_error(F.concat(F.lit("stray quote in: "), "text")))
+    piece = F.struct(SLICE, "serial", text.otherwise(F.col("text")).alias("text"))
+    joined = (
+        body.where(is_piece)
+        .groupBy("path", F.expr("(running_odd + 1) div 2"))
+        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("text"))
+    )
+    whole = body.where(~is_piece & (F.col("filled") == 1))
+    records = whole.select("text").union(joined.select("text"))
+    return records.select(F.rtrim("text", F.lit("\r")).alias("text"))
+
+
+def _quotes(line: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
 def _why_unusable(spark: SparkSession, path: str) -> str | None:
     if not files.glob(spark, path):
         return "the file does not exist"
     try:
-        table = require_columns(read_text_fields(spark, path), ORDER_COLUMNS)
-    except MissingColumnsError as error:
+        table = _read_fields(spark, path, ORDER_COLUMNS)
+    except (MissingColumnsError, MalformedCsvError) as error:
         return str(error)
-    complaints = (F.when(_unreadable(n, kind), _complaint(n)) for n, kind in _ORDER_TYPES.items())
-    return table.agg(F.min(F.coalesce(*complaints))).first()[0]
+    unreadable = (
+        F.when(F.isnull(_PARSERS[kind](F.col(name))), _complaint(name))
+        for name, kind in _ORDER_TYPES.items()
+    )
+    return table.agg(F.min(F.coalesce(_complaint(_SURPLUS), *unreadable))).first()[0]
 
 
 def _convert(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    converted = {}
-    for name, kind in types.items():
-        refusal = F.when(F.isnotnull(as_column(name)), F.raise_error(_complaint(name)))
-        converted[name] = F.coalesce(_PARSERS[kind](as_column(name)), refusal)
-    return table.withColumns(converted)
+    converted = {
+        name: F.coalesce(_PARSERS[kind](as_column(name)), _refuse(name))
+        for name, kind in types.items()
+    }
+    return table.where(F.isnull(_refuse(_SURPLUS))).drop(_SURPLUS).withColumns(converted)
 
 
-def _unreadable(name: str, kind: str) -> Column:
-    return F.isnotnull(as_column(name)) & F.isnull(_PARSERS[kind](as_column(name)))
+def _refuse(name: str) -> Column:
+    """Null for a null field, and an error for any other."""
+    return F.when(F.isnotnull(as_column(name)), F.raise_error(_complaint(name)))
 
 
 def _complaint(name: str) -> Column:
-    return F.concat(F.lit(f"unreadable {name}: "), as_column(name))
+    """What to say about a field that has no place or cannot be read; null if the field is."""
+    problem = "surplus field" if name == _SURPLUS else f"unreadable {name}"
+    return F.concat(F.lit(f"{problem}: "), as_column(name))
