@@ -21,7 +21,8 @@ NAN = float("nan")
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of one of the declared tables. Columns that a row leaves out are null."""
     names = StructType.fromDDL(SCHEMAS[name]).names
-    return small_table(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])
+    values = [[row.get(column) for column in names] for row in rows]
+    return small_table(spark, values, SCHEMAS[name])
 
 
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:

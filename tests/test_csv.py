@@ -5,6 +5,7 @@ import io
 from calendar import monthrange
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -68,7 +69,7 @@ def test_each_file_gets_the_first_status_that_fits(spark):
 
 @pytest.mark.parametrize("extra_columns", [0, 150])
 def test_no_bad_value_passes_for_a_plain_one(spark, extra_columns):
-    days = [(year, m, d) for year in (2024, 2025) for m in range(14) for d in (0, 1, *range(28, 33))]
+    days = product((2024, 2025), range(14), (0, 1, *range(28, 33)))
     cases = {
         f"{year}-{m:02}-{d:02},c,p,n,1,1": 1 <= m <= 12 and 1 <= d <= monthrange(year, m)[1]
         for year, m, d in days
@@ -78,8 +79,8 @@ def test_no_bad_value_passes_for_a_plain_one(spark, extra_columns):
     cases |= {f"2024-01-01,c,p,{name},1,1": name != '"a""' for name in ('"a""', 'a"b', '"a,\n"b')}
     padding = ",x" * extra_columns
     texts = [f"{HEADER}{padding}\no,{middle},r,s{padding}\r\n" for middle in cases]
-    accepted = [row.status == "ok" for row in upload_source.statuses(uploads(spark, texts)).collect()]
-    assert dict(zip(cases, accepted)) == cases
+    verdicts = upload_source.statuses(uploads(spark, texts)).collect()
+    assert {case: row.status == "ok" for case, row in zip(cases, verdicts)} == cases
 
 
 def test_header_check_lists_missing_and_extra_names(spark):

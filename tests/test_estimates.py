@@ -35,7 +35,8 @@ def test_quartiles_are_within_a_per_mille_of_their_rank(spark, data_dir, lines):
 
 def test_customers_at_every_level(spark, data_dir):
     exact = {row[:4]: row[5] for row in sql_rows(data_dir, sales_sql.SEGMENT_ROLLUP)}
-    estimated = {row[:4]: row[5] for row in sales.approx_segment_customers(spark, data_dir).collect()}
+    rows = sales.approx_segment_customers(spark, data_dir).collect()
+    estimated = {row[:4]: row[5] for row in rows}
     assert estimated.keys() == exact.keys()
     assert all(close(estimated[level], count) for level, count in exact.items())
 

@@ -75,7 +75,8 @@ def test_the_curve_drops_only_points_between_equal_steps(scored, many_slices):
 def test_exact_and_estimated_auc_match_counting_all_pairs(spark, awkward_runs, many_slices):
     runs = scored_runs(spark, awkward_runs)
     expected = {run: pairwise_auc(*pairs) for run, pairs in awkward_runs.items()}
-    exact, estimated = evaluation.roc_auc(runs, ["run"]), evaluation.estimated_roc_auc(runs, ["run"])
+    exact = evaluation.roc_auc(runs, ["run"])
+    estimated = evaluation.estimated_roc_auc(runs, ["run"])
     assert dict(tuples(exact, "run", "auc")) == pytest.approx(expected, abs=1e-12)
     assert dict(tuples(estimated, "run", "auc")) == pytest.approx(expected, abs=0.002)
     assert_same_rows(estimated.drop("auc").collect(), exact.drop("auc").collect())

@@ -153,7 +153,8 @@ def test_a_month_without_sales_has_no_shares(bought):
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
-    order_lines(spark, ORDERS + ODD_ORDERS).coalesce(2).write.parquet(f"{folder}/order_lines.parquet")
+    lines = order_lines(spark, ORDERS + ODD_ORDERS)
+    lines.coalesce(2).write.parquet(f"{folder}/order_lines.parquet")
     return str(folder)
 
 

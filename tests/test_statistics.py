@@ -62,7 +62,8 @@ def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, as_
 def test_an_empty_table_still_reports_its_columns(spark):
     empty = small_table(spark, [], "a double, b string")
     assert tuples(summary.describe(empty)) == [("a", *described([]))]
-    assert tuples(profiling.profile(empty)) == [("a", 1, "float", 0, 0, 0), ("b", 2, "text", 0, 0, 0)]
+    columns = [("a", 1, "float", 0, 0, 0), ("b", 2, "text", 0, 0, 0)]
+    assert tuples(profiling.profile(empty)) == columns
     assert tuples(summary.histogram(empty, "a")) == []
 
 

@@ -10,6 +10,7 @@ from tests.samples import HEADER, ODD_ORDERS, ORDERS, order_file, order_lines, u
 from tests.support import Stopped, assert_same_rows, stopped_before_completion, tuples
 from tillwise.jobs import daily_sales, order_dataset
 from tillwise.jobs.dashboard_session import DashboardSession
+from tillwise.operators.ordering import number_by_serial
 from tillwise.operators.selection import Selection
 from tillwise.plans import ingest, sales
 from tillwise.sources.outputs import OutputFolder
@@ -51,9 +52,10 @@ def test_a_version_counts_once_and_only_when_complete(spark, out):
 def test_a_rerun_replaces_the_sorted_dataset_as_a_whole(spark, out, many_slices):
     order_dataset.store_sorted(order_lines(spark), out)
     order_dataset.store_sorted(order_lines(spark, ODD_ORDERS).repartition(3), out)
-    stored = in_stored_order(OutputFolder(spark, out).read("orders"))
-    assert [row.line_id for row in stored] == [2, 3, 6, 7, 11, 4, 5, 10, 1, 8, 9]
-    assert [row.position for row in stored] == list(range(1, 12))
+    stored, expected = OutputFolder(spark, out).read("orders"), [2, 3, 6, 7, 11, 4, 5, 10, 1, 8, 9]
+    assert [row.line_id for row in in_stored_order(stored)] == expected
+    numbered = tuples(number_by_serial(stored, "position"), "position", "line_id")
+    assert sorted(numbered) == list(enumerate(expected, start=1))
 
 
 def test_the_last_valid_upload_becomes_the_dataset(spark, out, many_slices):
@@ -141,4 +143,4 @@ def test_the_session_query_shows_both_stages(spark, small_dir):
     totals = ingest.sales_dashboard_session(spark, small_dir).where("panel = 'totals'")
     shown = {row.stage: row for row in totals.collect()}
     assert shown["start_up"].revenue == sales.sales_kpis(spark, small_dir).first().total_revenue
-    assert [shown[stage].source for stage in ("start_up", "after_uploads")] == ["fallback", "upload"]
+    assert (shown["start_up"].source, shown["after_uploads"].source) == ("fallback", "upload")

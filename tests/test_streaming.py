@@ -15,7 +15,7 @@ from tillwise.streaming.sinks import KeyedTable
 
 
 def run_with_mishaps(spark, folder, name, start, batches):
-    """Stream three batches. The second fails before it is stored and the third just after."""
+    """Stream three batches. The second fails just after it is stored and the third just before."""
     output = folder / "out"
 
     def catch_up():
@@ -24,19 +24,24 @@ def run_with_mishaps(spark, folder, name, start, batches):
     def arrive(rows):
         rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
 
+    def replay(batch):
+        # Without Spark's own record that the last batch finished, it runs that batch again.
+        for record in (output / "_progress" / "commits").glob(f"*{batch}*"):
+            record.unlink()
+        catch_up()
+        attempts = output.glob(f"{batch:010d}-*")
+        assert sorted((attempt / "_COMPLETE").exists() for attempt in attempts) == [False, True]
+
     first, second, third = batches
     arrive(first)
     catch_up()
     arrive(second)
+    catch_up()
+    replay(1)
+    arrive(third)
     with pytest.raises(StreamingQueryException, match="Stopped"), stopped_before_completion():
         catch_up()
-    arrive(third)
-    catch_up()
-    # Without Spark's own record that the last batch finished, it runs that batch again.
-    for record in (output / "_progress" / "commits").glob("*2*"):
-        record.unlink()
     catch_up()
-    assert len(list(output.glob("0000000002-*/_COMPLETE"))) == 2
     return str(output)
 
 

@@ -83,7 +83,7 @@ _OPTIONS = {
     "gain": {"type": float, "help": "gain from keeping one who would have left"},
     "seed": {"type": int, "help": "seed of all random choices"},
     "model_dir": {"required": True, "help": "folder of a saved model"},
-    "every": {"help": "keep running at an interval such as '1 minute', instead of catching up once"},
+    "every": {"help": "run at an interval such as '1 minute', instead of catching up once"},
 }
 
 

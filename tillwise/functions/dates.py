@@ -41,7 +41,7 @@ def day_of_epoch(seconds: ColumnOrName) -> Column:
 def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The 24-hour periods from ``start`` to ``end``, rounded down.
 
-    ``datediff`` would count midnights passed, and ``timestamp_diff`` rounds toward zero.
+    ``datediff`` would count midnights passed, and ``timestamp_diff`` cuts toward zero.
     """
     elapsed = as_column(end) - as_column(start)
     return F.unix_date(F.to_date(moment(_EPOCH) + elapsed)).cast("bigint")

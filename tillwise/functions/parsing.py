@@ -46,7 +46,7 @@ def parse_timestamp(text: ColumnOrName, precise: bool = False) -> Column:
 
 
 def inferred_type(text: ColumnOrName) -> Column:
-    """The aggregate first type that all non-null fields fit: empty, integer, float, boolean, text."""
+    """The aggregate type of the non-null fields: empty, integer, float, boolean or else text."""
     inferred = F.when(F.count(text) == 0, "empty")
     for name, pattern in (("integer", INTEGER), ("float", DECIMAL), ("boolean", BOOLEAN)):
         inferred = inferred.when(F.every(F.rlike(text, F.lit(pattern))), name)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.grading import VALID, distinct_entries, graded, with_mark
+from tillwise.operators.grading import VALID, distinct_entries, graded
 from tillwise.sources.outputs import OutputFolder, Version
 
 
 def run(entries: DataFrame, output_dir: str) -> Version:
     """Write every entry's ``grades``, and the ``invalid_entries`` with their text and reason."""
-    invalid = with_mark(entries).where(F.col("status") != VALID)
-    invalid = invalid.select("entry_id", "student_id", "marks", F.col("status").alias("reason"))
-    return OutputFolder(entries.sparkSession, output_dir).publish(
-        {"grades": graded(distinct_entries(entries)), "invalid_entries": invalid.distinct()}
-    )
+    with OutputFolder(entries.sparkSession, output_dir).new_version() as version:
+        grades = version.write("grades", graded(distinct_entries(entries)))
+        invalid = grades.where(F.col("status") != VALID).withColumnRenamed("status", "reason")
+        version.write("invalid_entries", invalid.drop("mark", "grade", "message"))
+    return version

@@ -20,7 +20,7 @@ def run(
     benchmark: float = SALES_BENCHMARK,
     planned_spend: float = PLANNED_SPEND,
 ) -> Version:
-    """Write the ``statistics``, both columns' ``summary``, the ``trend_line`` and a ``histogram``."""
+    """Write the ``statistics``, a ``summary``, the ``trend_line`` and a ``histogram``."""
     tests = sales_tests(months, benchmark, alongside=inference.line_aggregates(SPEND, SALES))
     with OutputFolder(months.sparkSession, output_dir).new_version() as version:
         statistics = version.write("statistics", with_forecast(tests, planned_spend))

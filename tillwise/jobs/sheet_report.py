@@ -12,7 +12,7 @@ from tillwise.sources.sheets import RECORD_ORDER, SHEET_COLUMNS, sheet_records
 
 
 def run(sheets: DataFrame, output_dir: str) -> Version:
-    """Write the ``records`` with their sales, the ``first_records``, ``columns`` and ``summary``."""
+    """Write all ``records`` with their sales, ``first_records``, ``columns`` and ``summary``."""
     with OutputFolder(sheets.sparkSession, output_dir).new_version() as version:
         records = version.write("records", sheet_records(sheets))
         version.write_all(

@@ -210,3 +210,16 @@ def gain_curve(scored: DataFrame, campaign: Campaign, by: Sequence[str] = ()) ->
     return curve.withColumn("net_gain", net_gain).withColumn(
         "best", F.row_number().over(ranking) == 1
     )
+
+
+def reliability(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:
+    """The mean score next to the observed rate in equal bands of scores, numbered from 1.
+
+    Where the two differ, scores need calibration before a cost threshold can apply to them.
+    """
+    band = F.expr(f"int(least(greatest(floor(score * {bands}), 0), {bands - 1})) + 1")
+    return scored.groupBy(*by, band.alias("band")).agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("observed_rate"),
+    )

@@ -102,9 +102,18 @@ def category_counts(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return counts.withColumnRenamed("column_name", "attribute")
 
 
+def label_rates(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The number of labelled rows in every category of each attribute, and their mean label."""
+    filled = impute(rows, {}, attributes)
+    values = filled.unpivot("label", list(attributes), "attribute", "category")
+    measures = F.count("*").alias("n"), F.avg("label").alias("rate")
+    return values.groupBy("attribute", "category").agg(*measures)
+
+
 def feature_table(inputs: DataFrame) -> DataFrame:
     """Name each ``position`` of the feature vector: numbers first, then indicators by attribute."""
-    numeric, attributes = numeric_columns(with_derived_features(inputs)), categorical_columns(inputs)
+    numeric = numeric_columns(with_derived_features(inputs))
+    attributes = categorical_columns(inputs)
     names = F.explode(F.lit(numeric).cast("array<string>")).alias("attribute")
     features = inputs.sparkSession.range(0, 1, 1, 1).select(names)
     features = features.withColumn("category", F.lit(None).cast("string"))

@@ -62,9 +62,9 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
 
 
 def graded(entries: DataFrame) -> DataFrame:
-    """The status, mark, grade and message of every entry."""
+    """Every entry as typed, with its status, mark, grade and message."""
     rows = with_grade(with_mark(entries))
-    return rows.select("entry_id", "student_id", "status", "mark", "grade", "message")
+    return rows.select("entry_id", "student_id", "marks", "status", "mark", "grade", "message")
 
 
 def outcome() -> Column:

@@ -1,8 +1,8 @@
 """Summary statistics of numeric columns. Null and NaN values are skipped throughout.
 
-Spark's exact ``percentile`` holds every distinct value of a group in one task's memory. Here a first
-scan builds a sketch, whose error bound brackets each wanted rank among a bounded number of values.
-The second scan clamps all values to the bracket. That moves no rank inside it, yet leaves
+Spark's exact ``percentile`` holds every distinct value of a group in one task's memory. Here a
+first scan builds a sketch, whose error bound brackets each wanted rank among a bounded number of
+values. The second scan clamps all values to the bracket. That moves no rank inside it, yet leaves
 ``percentile`` only the bracket's few distinct values to hold, however large the group is.
 """
 
@@ -98,6 +98,17 @@ def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFra
     return values.agg(F.array(*counted).alias("bins")).select(F.inline("bins"))
 
 
+def scatter_cells(df: DataFrame, widths: Mapping[str, float], *measures: Column) -> DataFrame:
+    """A scatter chart of all rows at a size that can be drawn: the ``points`` in each grid cell.
+
+    ``widths`` gives each axis its cell width, and a cell is named by its lower edges. Rows that
+    lack a coordinate have no place on the chart.
+    """
+    edges = [(F.floor(F.col(axis) / width) * width).alias(axis) for axis, width in widths.items()]
+    placed = df.dropna(subset=list(widths))
+    return placed.groupBy(*edges).agg(F.count("*").alias("points"), *measures)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """The same rows in at most a few partitions per core.
 

@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.money import total_revenue
 from tillwise.jobs import customer_dashboard
 from tillwise.operators import customers, purchases, summary
 from tillwise.sources.scratch import checkpoint, fresh_folder
@@ -53,6 +55,13 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_with_segment(_lines(spark, data_dir))
 
 
+def rfm_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers on a grid of weeks of recency by frequency, with each cell's revenue."""
+    revenue = total_revenue(F.rint(F.col("monetary") * 100)).alias("monetary")
+    rfm = customers.rfm(_lines(spark, data_dir))
+    return summary.scatter_cells(rfm, {"recency": 7, "frequency": 1}, revenue)
+
+
 def quarterly_rfm_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and monetary value as of each quarter's start."""
     return customers.rfm_history(_lines(spark, data_dir), QUARTER_STARTS)

@@ -58,6 +58,12 @@ figures AS (
 SELECT * FROM figures LEFT JOIN segments USING (customer_id)
 """
 
+RFM_SCATTER_CELLS = f"""
+SELECT recency - recency % 7 AS recency, frequency, count(*) AS points, {REVENUE} AS monetary
+FROM (SELECT *, monetary::DECIMAL(28, 2) AS exact FROM ({CUSTOMER_RFM}))
+WHERE recency IS NOT NULL GROUP BY 1, 2
+"""
+
 QUARTERLY_RFM_HISTORY = f"""
 WITH {LINES},
 quarters AS (

@@ -97,6 +97,11 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.headline(_dated_lines(spark, data_dir))
 
 
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue and quantity of every product, dated or not."""
+    return sales.product_totals(_lines(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight products with the most revenue, with their quantities."""
     return sales.top_products(_dated_lines(spark, data_dir))

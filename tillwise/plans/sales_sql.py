@@ -85,6 +85,12 @@ SELECT {REVENUE} AS total_revenue, {_ORDERS} AS orders, {_AVERAGE} AS avg_order_
 FROM dated
 """
 
+PRODUCT_TOTALS = f"""
+WITH {LINES}
+SELECT product_id, product_name, {REVENUE} AS revenue, {_QUANTITY} AS quantity
+FROM lines WHERE {_KNOWN_PRODUCT} GROUP BY product_id, product_name
+"""
+
 TOP_PRODUCTS = f"""
 WITH {LINES}
 SELECT row_number() OVER (ORDER BY {REVENUE} DESC, product_id, product_name)::INTEGER AS place,

@@ -78,3 +78,8 @@ def calibrated_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     calibrated = calibration.with_probability(scored, calibration.fit_sigmoids(scored, RUN), RUN)
     contact = Campaign().contact("probability").alias("contact")
     return calibrated.select("outcome_id", *RUN, "probability", contact)
+
+
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's mean score against its observed churn rate, in ten bands of scores."""
+    return evaluation.reliability(_usable(spark, data_dir), RUN)

@@ -107,3 +107,11 @@ SELECT model_run, threshold_pct, tp + fp AS contacted, tp AS churners_reached,
        row_number() OVER (PARTITION BY model_run ORDER BY net_gain DESC, threshold_pct) = 1 AS best
 FROM curve
 """
+
+SCORE_RELIABILITY = f"""
+WITH {_USABLE}
+SELECT model_run, 1 + len(list_filter(range(1, 10), lambda edge: score * 10 >= edge))::INTEGER
+           AS band,
+       count(*) AS n, avg(score) AS mean_score, avg(churned) AS observed_rate
+FROM usable GROUP BY model_run, band
+"""

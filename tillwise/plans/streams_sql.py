@@ -1,6 +1,7 @@
 """The final results of the queries in ``streams``, stated independently in DuckDB SQL."""
 
 from tillwise.plans.ingest_sql import NEWEST_VALID_UPLOAD
+from tillwise.plans.sales_sql import PRODUCT_TOTALS
 from tillwise.plans.shared_sql import LINES, REVENUE, SEVEN_ROWS, whole_days
 from tillwise.plans.students_sql import GRADE_MARKS
 
@@ -20,12 +21,8 @@ FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
 STREAM_PRODUCT_TOTALS = f"""
-WITH {LINES}
-SELECT product_id, product_name, {REVENUE} AS revenue,
-       coalesce(sum(quantity), 0)::BIGINT AS quantity,
-       row_number() OVER (ORDER BY {REVENUE} DESC, product_id, product_name) AS place
-FROM lines WHERE product_id IS NOT NULL AND product_name IS NOT NULL
-GROUP BY product_id, product_name
+SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id, product_name) AS place
+FROM ({PRODUCT_TOTALS})
 """
 
 STREAM_UPLOAD_REPLACE = NEWEST_VALID_UPLOAD

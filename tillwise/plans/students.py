@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import grade_report, student_report
-from tillwise.operators import grading, inference, sampling
+from tillwise.operators import grading, inference, sampling, summary
 from tillwise.sources.scratch import fresh_folder
 from tillwise.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every typed mark and give the valid ones their grade and message."""
     entries = read_table(spark, data_dir, "mark_entries")
-    return grade_report.run(entries, fresh_folder(spark, "grades")).read("grades")
+    return grade_report.run(entries, fresh_folder(spark, "grades")).read("grades").drop("marks")
 
 
 def grade_study_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,14 @@ def sample_study_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of students, small enough to plot math score against study hours."""
     points = student_report.study_points(_students(spark, data_dir)).dropna()
     return sampling.uniform_sample(points, "student_id", SCATTER_POINTS)
+
+
+def study_scatter_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All students on a grid of half hours of study by five points of math score."""
+    widths = {"study_hours": 0.5, "math_score": 5.0}
+    return summary.scatter_cells(_students(spark, data_dir), widths)
+
+
+def subject_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score in each subject."""
+    return summary.column_means(_students(spark, data_dir), student_report.SUBJECTS)

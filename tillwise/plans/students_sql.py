@@ -31,15 +31,11 @@ FROM ({GRADE_MARKS}) LEFT JOIN students USING (student_id)
 WHERE grade IS NOT NULL GROUP BY grade
 """
 
-STUDENT_PERFORMANCE_REPORT = f"""
-WITH stacked AS (
-    SELECT unnest(['student_id', 'math_score', 'science_score', 'study_hours']) AS column_name,
-           unnest([student_id, math_score, science_score, study_hours]) AS stored
-    FROM students
+STUDENT_PERFORMANCE_REPORT = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, {STATISTICS}
+        FROM (SELECT {real(name)}::DOUBLE AS x FROM students)"""
+    for name in ("student_id", "math_score", "science_score", "study_hours")
 )
-SELECT column_name, {STATISTICS}
-FROM (SELECT column_name, {real("stored")} AS x FROM stacked) GROUP BY column_name
-"""
 
 STUDENT_CORRELATIONS = " UNION ALL ".join(
     f"""SELECT '{x}' AS x_column, '{y}' AS y_column, {LINE_FIT}
@@ -50,3 +46,14 @@ STUDENT_CORRELATIONS = " UNION ALL ".join(
         ("math_score", "science_score"),
     ]
 )
+
+STUDY_SCATTER_CELLS = """
+SELECT floor(study_hours * 2) / 2 AS study_hours, floor(math_score / 5) * 5 AS math_score,
+       count(*) AS points
+FROM students WHERE NOT isnan(study_hours) AND NOT isnan(math_score) GROUP BY 1, 2
+"""
+
+SUBJECT_MEANS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, avg({real(name)}) AS mean FROM students"
+    for name in ("math_score", "science_score")
+)

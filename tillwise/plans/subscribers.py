@@ -28,6 +28,12 @@ def subscriber_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_shares(subscribers, profiling.categorical_columns(subscribers))
 
 
+def churn_rate_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn rate within each category, which shows in what direction a feature matters."""
+    rows = features.labelled(_subscribers(spark, data_dir)).drop(KEY)
+    return features.label_rates(rows, profiling.categorical_columns(rows))
+
+
 def impute_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's label and attributes, with gaps filled by the median or by Missing."""
     subscribers = _subscribers(spark, data_dir)

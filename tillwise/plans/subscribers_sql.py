@@ -55,6 +55,12 @@ FROM subscribers UNPIVOT (category FOR column_name IN (churn, {", ".join(_TEXT)}
 GROUP BY column_name, category
 """
 
+CHURN_RATE_BY_ATTRIBUTE = f"""
+SELECT attribute, category, count(*) AS n, avg(label) AS rate
+FROM (SELECT {_LABEL} AS label, {_STACKED} FROM subscribers)
+WHERE label IS NOT NULL GROUP BY attribute, category
+"""
+
 IMPUTE_SUBSCRIBERS = f"SELECT customer_id, {_LABEL} AS label, {_filled('NULL')} FROM subscribers"
 
 ENGINEER_FEATURES = f"SELECT customer_id, {_DERIVED} FROM ({IMPUTE_SUBSCRIBERS})"

@@ -137,14 +137,17 @@ def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_size") > MOST_BYTES_PER_TASK).alias("large"),
-        F.when(F.rlike("value", F.lit(r"[^ \t]")), place).alias("place"),
+        F.when(_is_filled("value"), place).alias("place"),
+        csv_text.has_unclosed_quote("value").alias("left_open"),
+        _quotes("value").alias("quotes"),
         "value",
     )
-    line_breaks = F.some(csv_text.has_unclosed_quote("value"))
+    # Asking for a set makes Spark aggregate by hashing; for text alone it would sort every line.
+    line_breaks = F.array_contains(F.collect_set("left_open"), True)
     per_file = lines.groupBy("path", "large").agg(
         F.min_by("value", "place").alias("first_line"),
         (line_breaks & F.col("large")).alias("line_breaks"),
-        (line_breaks & (F.sum(_quotes("value")) % 2 == 1)).alias("ends_in_quotes"),
+        (line_breaks & (F.sum("quotes") % 2 == 1)).alias("ends_in_quotes"),
     )
     headed = per_file.dropna().withColumn("header", csv_text.fields("first_line"))
     layouts = headed.groupBy(*_Layout._fields[:-1]).agg(F.sort_array(F.collect_list("path")))
@@ -164,7 +167,7 @@ def _join_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("text"),
         (_quotes("value") % 2).alias("odd"),
-        F.rlike("value", F.lit(r"[^ \t\r]")).cast("int").alias("filled"),
+        _is_filled("value").cast("int").alias("filled"),
     )
     counted = with_running_totals(lines, "serial", ["odd", "filled"], ["path"])
     body = counted.where("running_filled > 1")
@@ -182,6 +185,10 @@ def _join_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
     return records.select(F.rtrim("text", F.lit("\r")).alias("text"))
 
 
+def _is_filled(line: str) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
+
+
 def _quotes(line: str) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
 

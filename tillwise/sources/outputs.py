@@ -73,12 +73,9 @@ class OutputFolder:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        found: dict[int, Version] = {}
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            number = int(name.split("-")[0])
-            found.setdefault(number, Version(self.spark, f"{self.path}/{name}", number))
-        return list(found.values())
+        markers = files.glob(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}")
+        names = (marker.split("/")[-2] for marker in markers)
+        return [Version(self.spark, f"{self.path}/{n}", int(n.split("-")[0])) for n in names]
 
     def latest(self, having: str | None = None) -> Version | None:
         """The newest complete version, or the newest one that holds the table ``having``."""
@@ -101,13 +98,16 @@ class OutputFolder:
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
-        """A version to write into. Readers see it once the block has ended without error."""
-        if number is None:
-            latest = self.latest()
-            number = latest.number + 1 if latest else 0
+        """A version to write into. Readers see it once the block has ended without error.
+
+        If the number is already complete, this is a replay, and readers never see it at all.
+        """
+        taken = {version.number for version in self.versions()}
+        number = max(taken, default=-1) + 1 if number is None else number
         version = Version(self.spark, f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}", number)
         yield version
-        files.write_json(self.spark, f"{version.path}/{_MARKER}", {})
+        if number not in taken:
+            files.write_json(self.spark, f"{version.path}/{_MARKER}", {})
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Version:
         """Write the tables as one new version."""

@@ -91,7 +91,7 @@ def sample_students(spark: SparkSession, n: int = 100, seed: int = SEED) -> Data
 
 
 def sample_subscribers(spark: SparkSession, n: int = 5_000, seed: int = SEED) -> DataFrame:
-    """Subscribers who pay by their services and churn by ``rule_risk``, with 1% of charges blank."""
+    """Subscribers who pay by their services and churn by ``rule_risk``, 1% of charges blank."""
 
     def draw(name: str) -> Column:
         choices = SUBSCRIBER_CHOICES[name]

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.grading import graded, outcome, with_entry_share
 from tillwise.sources.outputs import OutputFolder
-from tillwise.streaming.sinks import start_stream, version_before
+from tillwise.streaming.sinks import start_stream
+from tillwise.streaming.state import first_sightings
 
 
 def start(entries: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -14,14 +15,14 @@ def start(entries: DataFrame, output_dir: str, every: str | None = None) -> Stre
     folder = OutputFolder(entries.sparkSession, output_dir)
 
     def store(new_grades: DataFrame, batch: int) -> None:
-        stored = version_before(folder, batch)
+        stored = folder.latest()
         with folder.new_version(batch) as version:
             tally = version.write("grades", new_grades).select(outcome(), F.lit(1).alias("entries"))
             if stored:
                 tally = tally.unionByName(stored.read("counts"))
             version.write("counts", tally.groupBy("outcome").agg(F.sum("entries").alias("entries")))
 
-    first_deliveries = entries.dropDuplicates(["entry_id"])
+    first_deliveries = first_sightings(entries, ["entry_id"])
     return start_stream(graded(first_deliveries), output_dir, store, "append", every)
 
 

@@ -16,7 +16,8 @@ from tillwise.operators import sales
 from tillwise.operators.customers import recency_in
 from tillwise.operators.ordering import number_rows
 from tillwise.sources.outputs import OutputFolder
-from tillwise.streaming.sinks import KeyedTable, newest_rows, start_stream, version_before
+from tillwise.streaming.sinks import KeyedTable, newest_rows, start_stream
+from tillwise.streaming.state import first_sightings
 
 
 def start_trend(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -26,7 +27,7 @@ def start_trend(lines: DataFrame, output_dir: str, every: str | None = None) ->
 
     def store(changed_days: DataFrame, batch: int) -> None:
         # A late line moves the averages after it, so the short table of days is averaged anew.
-        stored = version_before(folder, batch)
+        stored = folder.latest()
         days = newest_rows([stored.read("trend"), changed_days], key) if stored else changed_days
         folder.publish({"trend": sales.with_daily_average(days, ["region"])}, batch)
 
@@ -91,7 +92,8 @@ def _running_totals(lines: DataFrame, key: Sequence[str], *more: Column) -> Data
     one. Each pair of key and order is a state entry of its own instead, which spreads the pairs
     over all tasks, and only a pair's first sighting is passed on to be counted.
     """
-    sightings = with_known(lines, "order_id").select(*key, "order_id").dropDuplicates()
+    pair = [*key, "order_id"]
+    sightings = first_sightings(with_known(lines, "order_id").select(pair), pair)
     amounts = lines.select(*key, "order_date", line_cents().alias("cents"))
     return (
         amounts.unionByName(sightings, allowMissingColumns=True)

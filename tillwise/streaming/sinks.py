@@ -15,8 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.joins import stack_tables
 from tillwise.sources.outputs import OutputFolder, Version
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How a stream keeps its state, unless the session has made its own choice.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -38,23 +44,21 @@ def start_stream(
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings as it starts, so the choice need not outlast the call.
-    settings.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    # A query copies the session's settings as it starts, so these need not outlast the call.
     try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
-
-
-def version_before(folder: OutputFolder, batch: int) -> Version | None:
-    """The version that a batch builds on, also when the batch is a replay."""
-    return next((v for v in reversed(folder.versions()) if v.number < batch), None)
+        for name in unset:
+            settings.unset(name)
 
 
 def newest_rows(editions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Each key's row from the last of the tables that has one."""
+    if len(editions) == 1:
+        return editions[0]
     values = F.struct(*(name for name in editions[-1].columns if name not in key))
     stacked = stack_tables(df.withColumn("_edition", F.lit(n)) for n, df in enumerate(editions))
     newest = stacked.groupBy(*key).agg(F.max_by(values, "_edition").alias("_values"))
@@ -75,36 +79,28 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Replace or add the given rows, of which there is one per key."""
-        editions = self._editions(before=batch)
-        if not editions:
-            tables = {"rows": changes}
-        elif len(editions) <= self.most_pending:
-            tables = {"changes": changes}
+        live = self._live_versions()
+        if 0 < len(live) <= self.most_pending:
+            self.folder.publish({"changes": changes}, batch)
         else:
-            tables = {"rows": self._merge([*self._read(editions), changes])}
-        self.folder.publish(tables, batch)
+            self.folder.publish({"rows": newest_rows([*_read(live), changes], self.key)}, batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        editions = self._editions()
-        if not editions:
+        live = self._live_versions()
+        if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return self._merge(self._read(editions))
+        return newest_rows(_read(live), self.key)
 
-    def _editions(self, before: int | None = None) -> list[Version]:
+    def _live_versions(self) -> list[Version]:
         """The last full copy and the versions after it."""
-        editions = []
+        live = []
         for version in reversed(self.folder.versions()):
-            if before is None or version.number < before:
-                editions.insert(0, version)
-                if version.has("rows"):
-                    break
-        return editions
-
-    @staticmethod
-    def _read(editions: Sequence[Version]) -> list[DataFrame]:
-        full, *pending = editions
-        return [full.read("rows"), *(version.read("changes") for version in pending)]
-
-    def _merge(self, tables: Sequence[DataFrame]) -> DataFrame:
-        return tables[0] if len(tables) == 1 else newest_rows(tables, self.key)
+            live.insert(0, version)
+            if version.has("rows"):
+                break
+        return live
+
+
+def _read(live: Sequence[Version]) -> list[DataFrame]:
+    return [version.read("changes" if index else "rows") for index, version in enumerate(live)]
