@@ -14,6 +14,7 @@ from tillwise.operators.selection import Selection
 from tillwise.plans import customers as customer_queries
 from tillwise.plans import customers_sql, sales_sql
 from tillwise.plans import sales as sales_queries
+from tillwise.sources.sample_data import sample_orders
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,19 @@ def test_selection(lines, selection, count):
     assert selection.apply(lines).count() == count
 
 
+def test_orders_are_counted_once_under_each_of_hundreds_of_choices(spark, tmp_path):
+    lines = sample_orders(spark, end=date(2024, 1, 4), orders=3_000).withColumns(
+        {
+            "order_id": F.expr("string(line_id % 401)"),
+            "region": F.expr("string(line_id % 17)"),
+            "segment": F.expr("string(line_id % 13)"),
+        }
+    )
+    lines.write.parquet(f"{tmp_path}/order_lines.parquet")
+    found = sales_queries.trend_for_all_filters(spark, str(tmp_path)).collect()
+    assert_same_rows(found, sql_rows(str(tmp_path), sales_sql.TREND_FOR_ALL_FILTERS))
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     scan = sales_queries.filter_sales(spark, small_dir)._jdf.queryExecution().sparkPlan()
     pushed = scan.collectLeaves().head().metadata().apply("PushedFilters")
@@ -143,6 +157,35 @@ def test_customer_dashboard(bought, out):
     assert version.read("purchase_points").count() == 5
 
 
+def test_a_month_of_a_small_shop(spark):
+    # Twelve purchases that are made up: customer, product, quantity and price.
+    rows = [
+        ("Aarav", "Laptop", 1, 60000),
+        ("Diya", "Headphones", 2, 2000),
+        ("Karan", "Keyboard", 1, 1500),
+        ("Aarav", "Mouse", 3, 800),
+        ("Riya", "Monitor", 1, 12000),
+        ("Mohan", "Laptop", 1, 60000),
+        ("Diya", "Mouse", 2, 800),
+        ("Sneha", "Keyboard", 1, 1500),
+        ("Rahul", "Laptop", 1, 60000),
+        ("Aarav", "Headphones", 1, 2000),
+        ("Karan", "Monitor", 2, 12000),
+        ("Diya", "Laptop", 1, 60000),
+    ]
+    names = ("customer_name", "product", "quantity", "unit_price")
+    shop = table(spark, "purchases", [dict(zip(names, row)) for row in rows])
+    assert tuples(purchases.top_customers(shop)) == [
+        ("Diya", 65600, 1),
+        ("Aarav", 64400, 2),
+        ("Mohan", 60000, 3),
+        ("Rahul", 60000, 4),
+        ("Karan", 25500, 5),
+    ]
+    laptops = purchases.product_shares(shop).where("product = 'Laptop'")
+    assert tuples(laptops) == [("Laptop", 240000, 240000 / 289000)]
+
+
 def test_a_month_without_sales_has_no_shares(bought):
     assert sorted(tuples(purchases.monthly_product_shares(bought))) == [
         ("2025-01", "Desk", 1200, 1.0, "Bo"),

@@ -115,10 +115,11 @@ def test_degenerate_groups_give_nulls_instead_of_errors(spark):
 
 
 def test_marketing_report(spark, out):
-    sales = [54, 58, 60, 63, 64, 68, 70, 72, 75, 77, 80, 82]
+    # A year of monthly sales that is made up, at a spend that rises each month.
+    sales = [54000, 58000, 60000, 63000, 64000, 68000, 70000, 72000, 75000, 77000, 80000, 82000]
     rows = [
-        {"sales_amount": thousands * 1_000, "marketing_spend": 15_000 + 1_000 * month}
-        for month, thousands in enumerate(sales)
+        {"sales_amount": amount, "marketing_spend": 15_000 + 1_000 * month}
+        for month, amount in enumerate(sales)
     ]
     version = marketing_report.run(table(spark, "marketing_months", rows), out)
     test = (12, 68583.333333, 3.311323, 0.006937229, True)

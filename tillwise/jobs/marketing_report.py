@@ -10,6 +10,8 @@ from tillwise.operators.summary import describe, histogram
 from tillwise.sources.outputs import OutputFolder, Version
 
 SPEND, SALES = "marketing_spend", "sales_amount"
+
+# The monthly sales that the t-test compares with, and the spend that sales are forecast at.
 SALES_BENCHMARK = 60_000
 PLANNED_SPEND = 30_000
 

@@ -147,6 +147,7 @@ def one_hot(rows: DataFrame, key: str, known: DataFrame, attributes: Sequence[st
 
 def rule_risk() -> Column:
     """A churn risk from a fixed formula that needs no training; null without charge or tenure."""
+    # The weight of each term in the log-odds of leaving.
     terms = [
         (0.25, indicator("contract", "Month-to-month")),
         (0.15, indicator("payment_method", "Electronic check")),

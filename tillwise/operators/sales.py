@@ -15,14 +15,12 @@ from tillwise.functions.money import format_money, line_cents, line_revenue, tot
 from tillwise.functions.numbers import ratio_or_zero, sum_or_zero
 from tillwise.functions.text import first_word, has_word, option_label
 from tillwise.operators.ordering import sort_with_serial, top_rows, with_trailing_mean
-from tillwise.operators.selection import under_every_choice
 
 PRODUCT = ("product_id", "product_name")
 DIMENSIONS = ("region", "segment")
 HIERARCHY = ("region", "segment", "category")
 TREND_POINTS = 7
 TOP_PRODUCTS = 8
-MOST_TOP_PRODUCTS = 20
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:
@@ -60,9 +58,13 @@ def revenue_and_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def kpis(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue, orders and ``avg_order_value``, which is 0 without orders."""
-    totals = revenue_and_orders(lines, by)
+def kpis(lines: DataFrame) -> DataFrame:
+    """One row of revenue, orders and average order value."""
+    return with_order_value(revenue_and_orders(lines))
+
+
+def with_order_value(totals: DataFrame) -> DataFrame:
+    """Add the ``avg_order_value``, which is 0 without orders."""
     return totals.withColumn("avg_order_value", ratio_or_zero("revenue", "orders"))
 
 
@@ -87,12 +89,6 @@ def trend(lines: DataFrame, points: int = TREND_POINTS) -> DataFrame:
     return with_trailing_mean(series, ["order_date"], "revenue", points, f"ma{points}")
 
 
-def daily_trend(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Revenue, orders and moving average per group and calendar day."""
-    dated = lines.withColumn("order_day", F.to_date("order_date"))
-    return with_daily_average(revenue_and_orders(dated, [*by, "order_day"]), by)
-
-
 def with_daily_average(days: DataFrame, by: Sequence[str], points: int = TREND_POINTS) -> DataFrame:
     """Add the mean revenue of a group's last ``points`` days with sales.
 
@@ -104,7 +100,7 @@ def with_daily_average(days: DataFrame, by: Sequence[str], points: int = TREND_P
 
 def product_totals(lines: DataFrame) -> DataFrame:
     """``revenue`` and ``quantity`` per product id and name, as the lines spell them."""
-    return _sum_products(lines.withColumn("cents", line_cents()))
+    return sum_products(lines.withColumn("cents", line_cents()))
 
 
 def product_ranking() -> list[Column | str]:
@@ -118,17 +114,8 @@ def top_products(lines: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     return best.select("place", *PRODUCT, "revenue", "quantity")
 
 
-def top_products_per_choice(lines: DataFrame, n: int = MOST_TOP_PRODUCTS) -> DataFrame:
-    """The ``n`` best products for every region and segment that a user can choose."""
-    stored = lines.groupBy(*DIMENSIONS, *PRODUCT).agg(
-        F.sum(line_cents()).alias("cents"), F.sum("quantity").alias("quantity")
-    )
-    totals = _sum_products(under_every_choice(stored, DIMENSIONS), DIMENSIONS)
-    best = top_rows(totals, product_ranking(), n, DIMENSIONS)
-    return best.select(*DIMENSIONS, "place", *PRODUCT, "revenue", "quantity")
-
-
-def _sum_products(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sum_products(priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up ``cents`` and ``quantity`` into each group's product totals."""
     return (
         with_known(priced, *PRODUCT)
         .groupBy(*by, *PRODUCT)

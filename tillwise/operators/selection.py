@@ -12,7 +12,7 @@ from tillwise.functions.money import line_cents, total_revenue
 
 # The drop-down entry that selects every region or segment.
 ALL = "ALL"
-_UNSET = ("", ALL)
+UNSET = ("", ALL)
 
 
 def in_date_range(column: str, start: str | date | None, end: str | date | None) -> Column:
@@ -32,7 +32,7 @@ def is_one_of(column: str, values: Sequence[str] | None) -> Column:
 
 def is_chosen(column: str, choice: str | None) -> Column:
     """Equality, where None, empty text and ``ALL`` mean no filter."""
-    return F.lit(True) if choice is None or choice in _UNSET else F.col(column) == choice
+    return F.lit(True) if choice is None or choice in UNSET else F.col(column) == choice
 
 
 @dataclass(frozen=True)
@@ -73,11 +73,3 @@ def selection_totals(lines: DataFrame, selections: Mapping[str, Selection]) -> D
         )
     priced = lines.withColumn("_cents", line_cents())
     return priced.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-
-
-def under_every_choice(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Repeat each row under every drop-down choice that selects it: ``ALL`` and its own value."""
-    for dimension in dimensions:
-        own = F.when(~F.col(dimension).isin(*_UNSET), F.array(F.lit(ALL), dimension))
-        rows = rows.withColumn(dimension, F.explode(own.otherwise(F.array(F.lit(ALL)))))
-    return rows

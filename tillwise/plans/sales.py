@@ -6,7 +6,7 @@ from tillwise.functions import dates
 from tillwise.functions.columns import with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.jobs import daily_sales, order_dataset, sales_dashboard
-from tillwise.operators import profiling, sales, selection, sketches, summary, warehouse
+from tillwise.operators import choices, profiling, sales, selection, sketches, summary, warehouse
 from tillwise.operators.ordering import number_by_serial
 from tillwise.operators.selection import ALL, Selection
 from tillwise.sources.outputs import OutputFolder
@@ -129,19 +129,17 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, precomputed for every region and segment that a user can choose."""
-    lines = selection.under_every_choice(_dated_lines(spark, data_dir), sales.DIMENSIONS)
-    return sales.kpis(lines, sales.DIMENSIONS)
+    return choices.kpis(_dated_lines(spark, data_dir))
 
 
 def trend_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend, precomputed for every region and segment that a user can choose."""
-    lines = selection.under_every_choice(_dated_lines(spark, data_dir), sales.DIMENSIONS)
-    return sales.daily_trend(lines, sales.DIMENSIONS)
+    return choices.daily_trend(_lines(spark, data_dir))
 
 
 def top_products_for_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best products, precomputed for every region and segment that a user can choose."""
-    return sales.top_products_per_choice(_dated_lines(spark, data_dir))
+    return choices.top_products(_dated_lines(spark, data_dir))
 
 
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
