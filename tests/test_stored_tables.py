@@ -15,6 +15,7 @@ from tillwise.operators.selection import Selection
 from tillwise.plans import ingest, sales
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.scratch import shared_folder
+from tillwise.sources.uploads import order_records
 
 # A file that is made up to be invalid.
 BROKEN = order_file(ORDERS[0], ["o", "never"])
@@ -45,10 +46,17 @@ def test_a_version_counts_once_and_only_when_complete(spark, out):
         folder.publish({"log": spark.range(50)})
     for _ in range(2):
         folder.publish({"log": spark.range(3)}, number=1)
-    assert [version.number for version in folder.versions()] == [0, 1]
+    assert [version.number for version in folder.versions()] == [1, 0]
     assert (folder.read("log").count(), folder.read_log("log").count()) == (3, 5)
 
 
+def test_tables_made_from_the_same_in_memory_rows_do_not_disturb_each_other(spark, out):
+    revenue = order_records(uploads(spark, [order_file(*ORDERS)] * 300)).agg(F.sum("revenue"))
+    tables = {f"total_{number}": revenue for number in range(8)}
+    version = OutputFolder(spark, out).publish(tables)
+    assert [version.read(name).first()[0] for name in tables] == [600 * 300] * 8
+
+
 def test_a_rerun_replaces_the_sorted_dataset_as_a_whole(spark, out, many_slices):
     order_dataset.store_sorted(order_lines(spark), out)
     order_dataset.store_sorted(order_lines(spark, ODD_ORDERS).repartition(3), out)

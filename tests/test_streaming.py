@@ -103,4 +103,4 @@ def test_upserts_are_folded_into_a_new_copy_from_time_to_time(spark, out):
         stored.upsert(small_table(spark, list(changes.items()), "key string, seen int"), batch)
         expected |= changes
         assert_same_rows(stored.read().collect(), expected.items())
-    assert [version.has("rows") for version in stored.folder.versions()] == [1, 0, 0, 1, 0]
+    assert [version.has("rows") for version in stored.folder.versions()] == [0, 1, 0, 0, 1]

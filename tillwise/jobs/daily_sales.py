@@ -22,11 +22,11 @@ _DAY_ORDER = ["order_day", "order_id"]
 def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
     """Merge the batch with this number. Numbers must rise; replaying one changes nothing."""
     folder = OutputFolder(lines.sparkSession, output_dir)
-    merged = folder.versions()
-    if any(version.number == batch for version in merged):
+    if folder.is_complete(batch):
         return
-    if merged and batch < merged[-1].number:
-        raise ValueError(f"batch {batch} comes after batch {merged[-1].number} was merged")
+    previous = folder.latest()
+    if previous and batch < previous.number:
+        raise ValueError(f"batch {batch} comes after batch {previous.number} was merged")
 
     per_order = (
         with_known(lines, "order_date")
@@ -36,11 +36,11 @@ def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
     with folder.new_version(batch) as version:
         orders = version.write("orders", per_order)
         parts = [orders.withColumn("orders", F.isnotnull("order_id").cast("bigint"))]
-        if merged:
+        if previous:
             # Spark knows the stored batch's size, so a small one spares the history a shuffle.
             counted = folder.read_log("orders").join(orders, _DAY_ORDER, "left_semi")
             corrections = counted.select(_DAY_ORDER).distinct().withColumn("orders", F.lit(-1))
-            parts += [merged[-1].read("days"), corrections]
+            parts += [previous.read("days"), corrections]
         totals = (sum_or_zero(name).alias(name) for name in ("line_count", "orders", "cents"))
         version.write("days", stack_tables(parts).groupBy("order_day").agg(*totals))
 

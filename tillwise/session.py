@@ -1,7 +1,10 @@
 """Creating a Spark session, and small conveniences on top of one."""
 
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,12 +40,32 @@ def build_session(
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8
 ) -> list[T]:
-    """Run Spark actions that do not depend on each other and return their results in order."""
+    """Run Spark actions that do not depend on each other and return their results in order.
+
+    The actions must read stored tables only; ``each_concurrently`` is safe for any table.
+    """
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+def each_concurrently(work: Sequence[tuple[Callable[[DataFrame], T], DataFrame]]) -> list[T]:
+    """Apply each action to its table, side by side where that is safe.
+
+    Spark evaluates projections of in-memory rows while it plans. Threads that plan the same
+    expression share its variables and would get wrong results, so such tables take turns.
+    """
+    turn = threading.Lock()
+
+    def apply(action: Callable[[DataFrame], T], table: DataFrame) -> T:
+        sources = table._jdf.queryExecution().analyzed().collectLeaves().toString()
+        with turn if "LocalRelation" in sources else nullcontext():
+            return action(table)
+
+    actions = [partial(apply, action, table) for action, table in work]
+    return concurrently(work[0][1].sparkSession, actions) if work else []
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Sent as Arrow, they can be read without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -194,7 +194,7 @@ def _quotes(line: str) -> Column:
 
 
 def _why_unusable(spark: SparkSession, path: str) -> str | None:
-    if not files.glob(spark, path):
+    if not any(files.names_matching(spark, path)):
         return "the file does not exist"
     try:
         table = _read_fields(spark, path, ORDER_COLUMNS)

@@ -1,15 +1,17 @@
 """Listing paths and small JSON documents on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
+def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a glob pattern, in descending order."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    for status in reversed(file_system.globStatus(path) or ()):
+        yield status.getPath().getName()
 
 
 def exists(spark: SparkSession, location: str) -> bool:

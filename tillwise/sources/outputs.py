@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillwise.session import concurrently
+from tillwise.session import each_concurrently
 from tillwise.sources import files
 
 _MARKER = "_COMPLETE"
@@ -38,10 +38,10 @@ class Version:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write tables that do not depend on each other, side by side."""
-        concurrently(self.spark, (partial(self._save, *entry) for entry in tables.items()))
+        each_concurrently([(partial(self._save, name), table) for name, table in tables.items()])
 
     def has(self, name: str) -> bool:
-        """Whether this version holds the table."""
+        """Whether this version holds a table or file of this name."""
         return files.exists(self.spark, f"{self.path}/{name}")
 
     def read(self, name: str) -> DataFrame:
@@ -71,16 +71,20 @@ class OutputFolder:
     spark: SparkSession = field(repr=False)
     path: str
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = files.glob(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}")
-        names = (marker.split("/")[-2] for marker in markers)
-        return [Version(self.spark, f"{self.path}/{n}", int(n.split("-")[0])) for n in names]
+    def versions(self) -> Iterator[Version]:
+        """The complete versions, newest first. A long history is read only as far as needed."""
+        for name in files.names_matching(self.spark, f"{self.path}/{'[0-9]' * 10}-*"):
+            version = Version(self.spark, f"{self.path}/{name}", int(name.split("-")[0]))
+            if version.has(_MARKER):
+                yield version
 
     def latest(self, having: str | None = None) -> Version | None:
         """The newest complete version, or the newest one that holds the table ``having``."""
-        newest_first = reversed(self.versions())
-        return next((v for v in newest_first if having is None or v.has(having)), None)
+        return next((v for v in self.versions() if having is None or v.has(having)), None)
+
+    def is_complete(self, number: int) -> bool:
+        """Whether there is a complete version with this number."""
+        return next((v.number for v in self.versions() if v.number <= number), None) == number
 
     def read(self, name: str) -> DataFrame:
         """The newest version of a table."""
@@ -102,11 +106,11 @@ class OutputFolder:
 
         If the number is already complete, this is a replay, and readers never see it at all.
         """
-        taken = {version.number for version in self.versions()}
-        number = max(taken, default=-1) + 1 if number is None else number
+        if number is None:
+            number = next((version.number + 1 for version in self.versions()), 0)
         version = Version(self.spark, f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}", number)
         yield version
-        if number not in taken:
+        if not self.is_complete(number):
             files.write_json(self.spark, f"{version.path}/{_MARKER}", {})
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Version:

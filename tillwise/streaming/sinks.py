@@ -57,8 +57,6 @@ def start_stream(
 
 def newest_rows(editions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Each key's row from the last of the tables that has one."""
-    if len(editions) == 1:
-        return editions[0]
     values = F.struct(*(name for name in editions[-1].columns if name not in key))
     stacked = stack_tables(df.withColumn("_edition", F.lit(n)) for n, df in enumerate(editions))
     newest = stacked.groupBy(*key).agg(F.max_by(values, "_edition").alias("_values"))
@@ -80,27 +78,32 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Replace or add the given rows, of which there is one per key."""
         live = self._live_versions()
-        if 0 < len(live) <= self.most_pending:
-            self.folder.publish({"changes": changes}, batch)
-        else:
-            self.folder.publish({"rows": newest_rows([*_read(live), changes], self.key)}, batch)
+        with self.folder.new_version(batch) as version:
+            version.write("changes" if live else "rows", changes)
+            if len(live) > self.most_pending:
+                version.write("rows", self._merge([*live, version]))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        return newest_rows(_read(live), self.key)
+        return self._merge(live)
 
     def _live_versions(self) -> list[Version]:
         """The last full copy and the versions after it."""
         live = []
-        for version in reversed(self.folder.versions()):
+        for version in self.folder.versions():
             live.insert(0, version)
             if version.has("rows"):
                 break
         return live
 
-
-def _read(live: Sequence[Version]) -> list[DataFrame]:
-    return [version.read("changes" if index else "rows") for index, version in enumerate(live)]
+    def _merge(self, live: Sequence[Version]) -> DataFrame:
+        """Lay the changes over the full copy, which is not shuffled while they are small."""
+        rows = live[0].read("rows")
+        if len(live) == 1:
+            return rows
+        changed = newest_rows([version.read("changes") for version in live[1:]], self.key)
+        same_key = [rows[name].eqNullSafe(changed[name]) for name in self.key]
+        return rows.join(changed, same_key, "left_anti").unionByName(changed)
