@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import HEADER, ODD_ORDERS, ORDERS, order_file, order_lines, uploads
-from tests.support import Stopped, assert_same_rows, stopped_before_completion, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    settings,
+    sql_rows,
+    stopped_before_completion,
+    tuples,
+)
 from tillwise.jobs import daily_sales, order_dataset
 from tillwise.jobs.dashboard_session import DashboardSession
 from tillwise.operators.ordering import number_by_serial
 from tillwise.operators.selection import Selection
-from tillwise.plans import ingest, sales
+from tillwise.plans import ingest, ingest_sql, sales
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.scratch import shared_folder
 from tillwise.sources.uploads import order_records
@@ -111,6 +118,12 @@ def test_uploads_restate_whole_orders_and_merging_again_changes_nothing(spark, o
         assert stored.where(F.isnull("order_id")).count() == 1
 
 
+def test_merging_does_not_depend_on_adaptive_execution(spark, small_dir):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = ingest.upsert_uploaded_orders(spark, small_dir).collect()
+    assert_same_rows(merged, sql_rows(small_dir, ingest_sql.UPSERT_UPLOADED_ORDERS))
+
+
 def test_daily_sales_survive_late_lines_replays_and_stops(spark, out):
     first, late = order_lines(spark, ORDERS[1:3]), order_lines(spark, [ORDERS[0], (None,) * 9])
     daily_sales.merge_batch(first, out, 1)

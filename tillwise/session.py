@@ -22,8 +22,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, so wide projections are better off split up.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operator slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

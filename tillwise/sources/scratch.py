@@ -41,4 +41,5 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keep it in the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # New column identities let Spark tell the result from its own input when the two are joined.
+    return df.toDF(*df.columns).checkpoint()
