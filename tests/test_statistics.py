@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, settings, table, tuples
@@ -59,6 +60,12 @@ def test_quartiles_stay_exact_when_a_sketch_narrows_them(spark, monkeypatch, as_
         assert_same_rows(summary.describe(df, by=["grp"]).collect(), expected)
 
 
+def test_a_bracket_that_misses_its_rank_is_an_error_and_not_a_wrong_median(spark, monkeypatch):
+    monkeypatch.setattr(summary, "_MARGIN", 0)
+    with pytest.raises(PySparkException, match="outside its bracket"):
+        summary.medians(spark.range(50_000), ["id"])
+
+
 def test_an_empty_table_still_reports_its_columns(spark):
     empty = small_table(spark, [], "a double, b string")
     assert tuples(summary.describe(empty)) == [("a", *described([]))]

@@ -1,6 +1,6 @@
-"""Referring to columns and checking that they exist."""
+"""Referring to columns, checking that they exist and arranging them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,9 @@ def with_known(df: DataFrame, *names: str) -> DataFrame:
     for name in names:
         df = df.where(F.isnotnull(as_column(name)))
     return df
+
+
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Several rows of named aggregates and constants, all from a single scan of ``df``."""
+    structs = (F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows)
+    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))

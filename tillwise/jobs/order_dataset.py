@@ -80,21 +80,20 @@ def merged_lines(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     uploads nor older ones change it.
     """
     restated = checkpoint(with_known(order_records(uploads), "order_id"))
-    candidates = stack_tables(
-        [
-            sales.with_revenue(stored).withColumn("_new", F.lit(False)),
-            restated.withColumn("_new", F.lit(True)),
-        ]
+    stored = sales.with_revenue(stored)
+    editions = stack_tables(
+        [stored.withColumn("is_new", F.lit(False)), restated.withColumn("is_new", F.lit(True))]
     )
-    edition = F.struct(*ARRIVAL, "_new")
-    latest = (
-        with_known(candidates, "upload_id").groupBy("order_id").agg(F.max(edition).alias("_latest"))
-    )
-    return (
-        candidates.join(broadcast_if_small(checkpoint(latest)), "order_id", "left")
-        .where(F.isnull("_latest") | (edition == F.col("_latest")))
-        .select(*candidates.drop("_new").columns)
+    winners = checkpoint(
+        with_known(editions, "upload_id")
+        .groupBy("order_id")
+        .agg(F.max(F.struct(*ARRIVAL, "is_new")).alias("latest"))
+        .where("latest.is_new")
+        .select("order_id", "latest.upload_id")
     )
+    kept = stored.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_anti")
+    added = restated.join(broadcast_if_small(winners), ["order_id", "upload_id"], "left_semi")
+    return stack_tables([kept.select(stored.columns), added])
 
 
 def order_totals(merged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 1024**2
+BROADCAST_BYTES = 64 * 1024**2
 
 
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from tillwise.functions.columns import ColumnOrName
 from tillwise.sources.scratch import checkpoint
 
 SLICE = "_slice"
+SERIAL = "_serial"
 TRAILING_BLOCK_ROWS = 100_000
 _SERIAL_BITS = 33
 
@@ -40,8 +41,8 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
 
 
 def sort_with_serial(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort all rows and add a ``serial`` that rises with them, with a gap after each slice."""
-    return df.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
+    """Sort all rows and add a ``SERIAL`` that rises with them, with a gap after each slice."""
+    return df.orderBy(*order).withColumn(SERIAL, F.monotonically_increasing_id())
 
 
 def number_by_serial(stored: DataFrame, name: str) -> DataFrame:
@@ -50,11 +51,11 @@ def number_by_serial(stored: DataFrame, name: str) -> DataFrame:
     A serial holds its slice in the upper bits and counts from 0 in the lower ones, so it takes only
     the size of each slice to close the gaps.
     """
-    own_slice = f"int(shiftright(serial, {_SERIAL_BITS}))"
+    own_slice = f"int(shiftright({SERIAL}, {_SERIAL_BITS}))"
     sizes = dict(stored.groupBy(F.expr(own_slice)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    number = f"array({', '.join(map(str, firsts))})[{own_slice}] + serial % {2**_SERIAL_BITS}"
-    return stored.withColumn(name, F.expr(number)).drop("serial")
+    first = F.expr(f"array({', '.join(map(str, firsts))})[{own_slice}]")
+    return stored.withColumn(name, first + F.col(SERIAL) % 2**_SERIAL_BITS).drop(SERIAL)
 
 
 def with_trailing_mean(

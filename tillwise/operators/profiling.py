@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.functions.columns import ColumnOrName, as_column, with_known
+from tillwise.functions.columns import ColumnOrName, aggregate_rows, as_column, with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.operators.joins import with_share
 
@@ -38,24 +38,20 @@ def preview(df: DataFrame, order: Sequence[ColumnOrName], n: int = PREVIEW_ROWS)
 
 def profile(df: DataFrame) -> DataFrame:
     """Each column's position, type and counts of filled and missing (null or NaN) values."""
-    rows = F.count("*")
-    entries = []
+    rows = []
     for number, field in enumerate(df.schema, start=1):
         may_be_nan = isinstance(field.dataType, (T.FloatType, T.DoubleType))
         filled = F.count(nan_to_null(field.name) if may_be_nan else as_column(field.name))
-        entries += [F.lit(field.name), F.lit(number), F.lit(_type_name(field.dataType)), filled]
-    counted = df.agg(rows.alias("row_count"), F.struct(*entries).alias("entries"))
-    stacked = F.expr(f"stack({len(df.columns)}, entries.*)")
-    return counted.select(
-        "row_count", stacked.alias("column_name", "column_no", "data_type", "non_null")
-    ).selectExpr(
-        "column_name",
-        "column_no",
-        "data_type",
-        "row_count",
-        "non_null",
-        "row_count - non_null AS missing",
-    )
+        rows.append(
+            {
+                "column_name": field.name,
+                "column_no": number,
+                "data_type": _type_name(field.dataType),
+                "row_count": F.count("*"),
+                "non_null": filled,
+            }
+        )
+    return aggregate_rows(df, rows).withColumn("missing", F.col("row_count") - F.col("non_null"))
 
 
 def _type_name(data_type: T.DataType) -> str:

@@ -39,7 +39,7 @@ def with_catalog_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def in_date_order(lines: DataFrame, tiebreak: str) -> DataFrame:
-    """The lines sorted by date, undated ones last, with a ``serial`` that records this order."""
+    """The lines sorted by date, undated ones last, with a serial that records this order."""
     return sort_with_serial(lines, [F.asc_nulls_last("order_date"), tiebreak])
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import aggregate_rows
 from tillwise.functions.dates import moment
 from tillwise.functions.money import line_cents, total_revenue
 
@@ -61,15 +62,13 @@ class Selection:
 
 def selection_totals(lines: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
     """Lines and revenue for each named selection, empty ones included, from a single scan."""
-    totals = []
-    for name, selection in selections.items():
-        selected = selection.condition()
-        totals.append(
-            F.struct(
-                F.lit(name).alias("selection"),
-                F.count_if(selected).alias("line_count"),
-                total_revenue(F.when(selected, F.col("_cents"))).alias("revenue"),
-            )
-        )
-    priced = lines.withColumn("_cents", line_cents())
-    return priced.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    conditions = {name: selection.condition() for name, selection in selections.items()}
+    totals = (
+        {
+            "selection": name,
+            "line_count": F.count_if(selected),
+            "revenue": total_revenue(F.when(selected, F.col("cents"))),
+        }
+        for name, selected in conditions.items()
+    )
+    return aggregate_rows(lines.withColumn("cents", line_cents()), totals)

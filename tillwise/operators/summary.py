@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import with_known
+from tillwise.functions.columns import aggregate_rows, with_known
 from tillwise.functions.numbers import nan_to_null
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.profiling import numeric_columns
@@ -87,15 +87,9 @@ def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFra
     counted = []
     for number, (lower, upper) in enumerate(zip(edges, edges[1:]), start=1):
         within = (value >= lower) & (value <= upper if number == bins else value < upper)
-        counted.append(
-            F.struct(
-                F.lit(number).alias("bin"),
-                F.lit(lower).alias("lower_edge"),
-                F.lit(upper).alias("upper_edge"),
-                F.count_if(within).alias("frequency"),
-            )
-        )
-    return values.agg(F.array(*counted).alias("bins")).select(F.inline("bins"))
+        bounds = {"bin": number, "lower_edge": lower, "upper_edge": upper}
+        counted.append({**bounds, "frequency": F.count_if(within)})
+    return aggregate_rows(values, counted)
 
 
 def scatter_cells(df: DataFrame, widths: Mapping[str, float], *measures: Column) -> DataFrame:
@@ -150,14 +144,9 @@ def _with_exact_quantiles(
     fractions: Mapping[str, float],
     others: Sequence[Column] = (),
 ) -> DataFrame:
-    edges, quantiles = {}, []
+    edges = {}
     for name, fraction in fractions.items():
         edges |= {f"{name}_from": fraction - _MARGIN, f"{name}_to": fraction + _MARGIN}
-        clamped = f"""CASE WHEN n < {_SMALLEST_BRACKETED_GROUP} THEN value
-            WHEN value < {name}_from THEN {name}_from
-            WHEN value > {name}_to THEN {name}_to ELSE value END"""
-        quantiles.append(F.percentile(F.expr(clamped), fraction).alias(name))
-
     brackets = checkpoint(_with_sketched_quantiles(values, keys, edges))
     largest_group = brackets.agg(F.max("n")).first()[0] or 0
     widest = largest_group * 2 * (_MARGIN + 1 / SKETCH_ACCURACY)
@@ -165,9 +154,24 @@ def _with_exact_quantiles(
         brackets = checkpoint(_narrow(values, brackets, keys, fractions))
         widest *= 8 / _CELLS
     groups = for_sketching(values).join(broadcast_if_small(brackets), keys).groupBy(*keys)
+    quantiles = (_bracketed_quantile(name, fraction) for name, fraction in fractions.items())
     return groups.agg(F.count("value").alias("n"), *others, *quantiles)
 
 
+def _bracketed_quantile(name: str, fraction: float) -> Column:
+    """The exact quantile. Counting both sides proves that the bracket does hold its rank."""
+    bracketed = f"n >= {_SMALLEST_BRACKETED_GROUP}"
+    below, above = f"{bracketed} AND value < {name}_from", f"{bracketed} AND value > {name}_to"
+    clamped = f"CASE WHEN {below} THEN {name}_from WHEN {above} THEN {name}_to ELSE value END"
+    position = f"{fraction}D * (count(value) - 1)"
+    return F.expr(f"""CASE
+        WHEN count(value) = 0 THEN NULL
+        WHEN count_if({below}) <= {position} AND {position} <= count(value) - 1 - count_if({above})
+        THEN percentile({clamped}, {fraction}D)
+        ELSE raise_error('{name} lies outside its bracket; did the input change between scans?')
+    END""").alias(name)
+
+
 def _narrow(
     values: DataFrame, brackets: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
