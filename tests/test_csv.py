@@ -205,7 +205,7 @@ def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
     contents = {
         "large plain.csv": "\n".join(["\ufeff" + HEADER, *[GOOD] * 40]),
         "large [broken].csv": "\r\n".join(["", HEADER, *[two_lines, "", GOOD] * 15]),
-        "small%.csv": "\n".join(backwards),
+        "Jo's 100%.csv": "\n".join(backwards),
         "blank.csv": "\n",
     }
     for name, content in contents.items():
@@ -223,6 +223,22 @@ def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [2**27, 8], ids=["whole files", "blocks"])
+def test_line_ends_and_blank_lines_mean_the_same_at_any_file_size(spark, tmp_path, block_bytes):
+    contents = {
+        'a,b\r\n1,"x\r\ny"\r\n': [(1, "x\r\ny")],
+        'a,b\n2,"x\ry"\n': [(2, "x\ry")],
+        ' \n\na,b\n3,"x\n \ny"\n  \n4,z': [(3, "x\n \ny"), (4, "z")],
+        "a,b\n5,x\r\n6,y\n": [(5, "x"), (6, "y")],
+        '\ufeff"a",b\n7,5" nail\n': [(7, '5" nail')],
+    }
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with read_in_blocks(spark, block_bytes):
+        found = tuples(csv_files.scan_csv(spark, str(tmp_path)))
+    assert sorted(found) == [row for rows in contents.values() for row in rows]
+
+
 def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text("n,x.y,flag,day,word,gap\n1,2,True,2024-01-05,40f,\nNA,2.5,false,,7,N/A\n")

@@ -1,4 +1,4 @@
-"""CSV files and folders on storage, of any size.
+"""CSV files and folders on storage, of any size, with LF or CRLF line ends.
 
 Spark's CSV source does the parsing, but left alone it would bind all files by the first one's
 header, and read a file that has quoted line breaks in a single task. So a quick scan of the raw
@@ -7,6 +7,7 @@ lines first sorts the files into layouts, and each layout is read in the way tha
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from enum import Enum
 from functools import partial
 from typing import NamedTuple
 
@@ -50,12 +51,22 @@ class Loaded(NamedTuple):
     reason: str | None = None
 
 
+class _Reading(str, Enum):
+    """How a file is divided into records."""
+
+    # One task, in Spark's multi-line mode. That mishandles CR and blank lines, so it needs none.
+    WHOLE = "whole"
+    # In blocks, with a record on each line.
+    BY_LINE = "by line"
+    # In blocks, with a shuffle that joins the lines of a record.
+    JOINED = "joined"
+
+
 class _Layout(NamedTuple):
-    """Files that can be read alike. Line breaks inside quotes matter only if they are large."""
+    """Files that can be read alike."""
 
     header: list[str]
-    large: bool
-    line_breaks: bool
+    reading: _Reading
     ends_in_quotes: bool
     paths: list[str]
 
@@ -116,15 +127,15 @@ def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> Dat
             raise MissingColumnsError(missing)
         if layout.ends_in_quotes:
             raise MalformedCsvError(f"unclosed quote in {layout.paths[0]}")
-        chosen = F.col("_metadata.file_path").isin(layout.paths) if layouts[1:] else F.lit(True)
+        chosen = _is_from(layout.paths) if len(layouts) > 1 else F.lit(True)
         names = [*layout.header, _SURPLUS]
-        if layout.line_breaks:
+        if layout.reading == _Reading.JOINED:
             split = _join_lines(spark, path, chosen).select(csv_text.fields("text").alias("fields"))
             table = split.selectExpr(*(f"get(fields, {n}) AS c{n}" for n in range(len(names))))
         else:
             reader = spark.read.schema(", ".join(f"c{n} string" for n in range(len(names))))
-            reader = reader.options(header=True, escape='"', multiLine=not layout.large)
-            table = reader.csv(path).where(chosen)
+            whole = layout.reading == _Reading.WHOLE
+            table = reader.csv(path, header=True, escape='"', multiLine=whole).where(chosen)
         first_of = {name: names.index(name) for name in names}
         fields = (parsing.null_if_missing(f"c{n}").alias(name) for name, n in first_of.items())
         tables.append(table.select(*fields))
@@ -134,19 +145,27 @@ def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> Dat
 def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
     """Group the files that are not blank. Their paths are no more than Spark has listed anyway."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(
+    line, filled = F.rtrim("value", F.lit("\r")), _is_filled("value")
+    quoted_return = F.contains(line, F.lit("\r")) & F.contains(line, F.lit('"'))
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_size") > MOST_BYTES_PER_TASK).alias("large"),
-        F.when(_is_filled("value"), place).alias("place"),
-        csv_text.has_unclosed_quote("value").alias("left_open"),
+        (F.col("_metadata.file_size") <= MOST_BYTES_PER_TASK).alias("small"),
+        F.when(filled, place).alias("place"),
+        (csv_text.has_unclosed_quote("value") | quoted_return).alias("broken"),
+        (filled & ~F.contains("value", F.lit("\r"))).alias("regular"),
         _quotes("value").alias("quotes"),
-        "value",
+        line.alias("line"),
     )
     # Asking for a set makes Spark aggregate by hashing; for text alone it would sort every line.
-    line_breaks = F.array_contains(F.collect_set("left_open"), True)
-    per_file = lines.groupBy("path", "large").agg(
-        F.min_by("value", "place").alias("first_line"),
-        (line_breaks & F.col("large")).alias("line_breaks"),
+    line_breaks = F.array_contains(F.collect_set("broken"), True)
+    reading = (
+        F.when(F.col("small") & F.every("regular"), _Reading.WHOLE.value)
+        .when(line_breaks, _Reading.JOINED.value)
+        .otherwise(_Reading.BY_LINE.value)
+    )
+    per_file = lines.groupBy("path", "small").agg(
+        F.min_by("line", "place").alias("first_line"),
+        reading.alias("reading"),
         (line_breaks & (F.sum("quotes") % 2 == 1)).alias("ends_in_quotes"),
     )
     headed = per_file.dropna().withColumn("header", csv_text.fields("first_line"))
@@ -185,6 +204,12 @@ def _join_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
     return records.select(F.rtrim("text", F.lit("\r")).alias("text"))
 
 
+def _is_from(paths: Sequence[str]) -> Column:
+    """A filter by which Spark skips all other files, as one text because there may be many."""
+    listed = "', '".join(path.replace("'", r"\'") for path in paths)
+    return F.expr(f"_metadata.file_path IN ('{listed}')")
+
+
 def _is_filled(line: str) -> Column:
     return F.ltrim(line, F.lit(" \t\r")) != ""
 
