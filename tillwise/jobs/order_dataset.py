@@ -69,23 +69,25 @@ def _arrival_in_force(folder: OutputFolder) -> Column:
 
 def merge_uploads(lines: DataFrame, uploads: DataFrame, output_dir: str) -> Version:
     """Store the lines with each uploaded order restated by the last valid upload that holds it."""
-    merged = merged_lines(require_columns(lines, ORDER_COLUMNS), uploads)
-    return OutputFolder(lines.sparkSession, output_dir).publish({"orders": merged})
+    require_columns(lines, ORDER_COLUMNS)
+    with OutputFolder(lines.sparkSession, output_dir).new_version() as version:
+        restated = version.write("uploaded_lines", order_records(uploads))
+        version.write("orders", merged_lines(lines, restated))
+    return version
 
 
-def merged_lines(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+def merged_lines(stored: DataFrame, restated: DataFrame) -> DataFrame:
     """Replace or add whole orders. Uploaded lines without an order id are skipped.
 
     Merged lines remember their upload, so the result can be merged into again: neither the same
     uploads nor older ones change it.
     """
-    restated = checkpoint(with_known(order_records(uploads), "order_id"))
     stored = sales.with_revenue(stored)
     editions = stack_tables(
         [stored.withColumn("is_new", F.lit(False)), restated.withColumn("is_new", F.lit(True))]
     )
     winners = checkpoint(
-        with_known(editions, "upload_id")
+        with_known(editions, "order_id", "upload_id")
         .groupBy("order_id")
         .agg(F.max(F.struct(*ARRIVAL, "is_new")).alias("latest"))
         .where("latest.is_new")
