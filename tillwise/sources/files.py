@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def delete(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made, with all it holds."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write a new JSON file. It is an error if the file exists."""
     content = json.dumps(document, indent=2).encode()

@@ -6,10 +6,15 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import files
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETUP = threading.Lock()
 
 
@@ -43,3 +48,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     # New column identities let Spark tell the result from its own input when the two are joined.
     return df.toDF(*df.columns).checkpoint()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read that back.
+
+    Unlike a checkpoint, the table is compressed, and later steps read only the columns they need.
+    """
+    return _written(df, fresh_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function like ``store`` whose tables are deleted at the end of the block."""
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.delete(spark, folder)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    # Once the table is written, the shuffles that led to it only take up the executors' disks.
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
