@@ -25,6 +25,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
 
 
+def join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by their keys, such that adaptive execution can split a hot key.
+
+    It splits a join only if both sides come straight from a shuffle. Wrapped in a struct, the
+    aggregate's keys no longer count as partitioned, so its few rows are shuffled once more.
+    """
+    wrapped = F.col("_summary")
+    same_keys = [F.col(key) == wrapped[key] for key in keys]
+    joined = rows.join(summary.select(F.struct("*").alias("_summary")), same_keys, how)
+    figures = (wrapped[name].alias(name) for name in summary.columns if name not in keys)
+    return joined.select(*rows.columns, *figures)
+
+
 def with_share(totals: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``share``: the value over its group's sum, or null if that is 0.
 
@@ -34,5 +49,5 @@ def with_share(totals: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     wholes = totals.groupBy(*by).agg(F.sum(value).alias("_whole"))
     if not by:
         return totals.withColumn("share", F.try_divide(value, wholes.scalar()))
-    joined = totals.join(wholes, list(by))
+    joined = join_back(totals, wholes, by)
     return joined.select(*totals.columns, F.try_divide(value, "_whole").alias("share"))
