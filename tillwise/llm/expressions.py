@@ -31,8 +31,9 @@ def merge_spans(spans: Column) -> Column:
 
 
 def gaps_between(spans: Column, size: Column) -> Column:
-    """What sorted, disjoint spans leave of the range from 0 to ``size``. A gap may be empty."""
-    return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size), span)
+    """The non-empty spans that sorted, disjoint spans leave of the range from 0 to ``size``."""
+    gaps = F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size), span)
+    return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
 
 
 def total_length(spans: Column) -> Column:

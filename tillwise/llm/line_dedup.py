@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.documents import KEY, key_columns, with_findings
 from tillwise.llm.expressions import gaps_between, let, merge_spans, span, total_length
+from tillwise.operators.joins import join_back
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -31,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
     covered = F.sort_array(F.collect_list(span(F.col("line"), F.col("line") + window)))
     cuts = (
-        windows.join(firsts, ["high", "low"])
+        join_back(windows, firsts, ["high", "low"])
         .where(place != F.col("first"))
         .groupBy(*KEY)
         .agg(merge_spans(covered).alias("spans"))
@@ -63,8 +64,8 @@ def _windows(width: int) -> Column:
 def _cut_text(cut: Column) -> dict[str, Column]:
     def remaining(lines: Column) -> Column:
         gaps = gaps_between(cut["spans"], F.size(lines))
-        kept = F.transform(gaps, lambda gap: F.slice(lines, gap.start + 1, gap.end - gap.start))
-        return F.concat_ws("\n", F.flatten(kept))
+        kept = F.flatten(F.transform(gaps, lambda gap: F.sequence(gap.start, gap.end - 1)))
+        return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
 
     return {
         "text": F.when(cut.isNull(), F.col("text")).otherwise(let(_lines(), remaining)),
