@@ -43,12 +43,15 @@ def annotate(
     """Add the columns of ``schema``, computed from ``sources``, in place of any of their names."""
     added = StructType.fromDDL(schema)
     kept = [place for place, name in enumerate(df.columns) if name.lower() not in added.names]
+    places = [[name.lower() for name in df.columns].index(source) for source in sources]
 
     def extend(rows: pa.RecordBatch) -> list:
-        return [*(rows.column(place) for place in kept), *compute(*map(rows.column, sources))]
+        return [*map(rows.column, kept), *compute(*map(rows.column, places))]
 
+    # Spark would read a dot in a name as a path, so the columns go in by number.
+    numbered = df.toDF(*(f"c{place}" for place in range(len(df.columns))))
     fields = [df.schema[place] for place in kept] + added.fields
-    return map_slices(df, extend, StructType(fields), sources[0])
+    return map_slices(numbered, extend, StructType(fields), f"c{places[0]}")
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
