@@ -139,8 +139,8 @@ def _anchor(width: int, places: int, blocks: pa.RecordBatch) -> list:
 def _with_bytes(width: int) -> Column:
     def cut_from(data: Column) -> Column:
         def filled(passage: Column) -> Column:
-            part = F.substring(data, passage.start + 1, passage.windows + width - 1)
-            return passage.withField("bytes", part)
+            offset, length = passage.start - F.col("block"), passage.windows + width - 1
+            return passage.withField("bytes", F.substring(data, offset + 1, length))
 
         return F.transform("suspects", filled)
 
