@@ -26,7 +26,7 @@ _OPEN, _OPENED, _CLOSE = '<turn role="', '">\n', "</turn>\n"
 class PartVisitor:
     """Says how many tokens each type of part expands to. Subclass it to fit another model.
 
-    A size that is null or negative counts as the smallest possible one.
+    A size that is null, negative or absurdly large counts as the smallest possible one.
     """
 
     bytes_per_token: float = 4.0
@@ -199,4 +199,4 @@ def _or_empty(text: Column) -> Column:
 
 
 def _at_least_one(amount: Column) -> Column:
-    return F.greatest(F.ceil(amount), F.lit(1))
+    return F.greatest(F.ceil(F.when(amount < 2**31, amount)), F.lit(1))

@@ -52,6 +52,11 @@ class ToxicityModel:
         return annotate(docs, grade, "severity double, grade int, p_toxic double, toxic boolean")
 
 
+_NOTHING_IS_TOXIC = ToxicityModel(
+    np.empty(0, np.uint64), OrdinalModel(np.empty(0), thresholds=np.array([np.inf]))
+)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -64,16 +69,17 @@ def train_toxicity(
 
     ``label`` is 0 for clean documents and otherwise a grade of severity. If it is just a 0/1 flag,
     the flagged documents are ranked by their density of toxic terms and shared equally among
-    ``flag_grades`` grades. Without both clean and toxic examples the model calls nothing toxic.
+    ``flag_grades`` grades. If no term tells toxic examples from clean ones, nothing is toxic.
     """
     graded = labels.where(F.col(label).cast("int") >= 0)
     with working_tables(docs.sparkSession, "toxicity") as keep:
         sample = keep(labelled_sample(docs, graded, label, max_rows))
         toxic_share = sample.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0]
         if toxic_share in (None, 0, 1):
-            never = OrdinalModel(np.empty(0), np.array([np.inf]))
-            return ToxicityModel(np.empty(0, np.uint64), never)
+            return _NOTHING_IS_TOXIC
         terms, evidence = _toxic_terms(sample, toxic_share, max_terms)
+        if not len(terms):
+            return _NOTHING_IS_TOXIC
         features, grades = _examples(sample, terms)
     # The weaker the evidence for a term, the more its weight costs.
     fit = partial(fit_ordinal, features, penalties=_PENALTY / evidence)
