@@ -18,7 +18,9 @@ def key_columns() -> list[Column]:
     Documents go by ``doc_id``, with null last. Different texts under one id are different documents
     in the order of their hashes. Rows with the same id and text are one and the same document.
     """
-    return [value.alias(name) for name, value in zip(KEY, _key_values())]
+    doc_id = F.col("doc_id").cast("long")
+    variant = F.xxhash64(doc_id.isNull(), "text")
+    return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), variant.alias("variant")]
 
 
 def with_findings(
@@ -28,11 +30,11 @@ def with_findings(
 
     ``findings`` has at most one row per ``KEY``. Its names cannot clash with those of ``docs``.
     """
-    name = f"finding_{uuid.uuid4().hex}"
-    finding = F.col(name)
-    same_document = [finding[key] == value for key, value in zip(KEY, _key_values())]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
-    return joined.withColumns(dict(derive(finding))).drop(name)
+    own, found = (f"{role}_{uuid.uuid4().hex}" for role in ("key", "finding"))
+    keyed = docs.withColumn(own, F.struct(*key_columns()))
+    same_document = [F.col(own)[key] == F.col(found)[key] for key in KEY]
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), same_document, "left")
+    return joined.withColumns(dict(derive(F.col(found)))).drop(own, found)
 
 
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -44,8 +46,3 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     packed = docs.select("doc_id", "text", F.struct(*map(as_column, others)).alias("others"))
     unpacked = {name: F.col("others")[name].alias(name) for name in others}
     return step(packed).select(*(unpacked.get(name, name) for name in docs.columns))
-
-
-def _key_values() -> tuple[Column, Column]:
-    doc_id = F.col("doc_id").cast("long")
-    return F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id.isNull(), "text")
