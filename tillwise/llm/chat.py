@@ -68,7 +68,11 @@ class PartVisitor:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def _attachment_visits(self) -> dict[str, Callable[[Column], Column]]:
-        return {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
+        return {
+            "image": self.visit_image,
+            "audio": self.visit_audio,
+            "document": self.visit_document,
+        }
 
 
 def text_parts(text: Column) -> Column:
@@ -103,7 +107,7 @@ def format_conversations(
         segment.alias("segment"),
         "turn",
         _or_empty(F.col("role")).alias("role"),
-        F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)).alias("visited"),
+        F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("visited"),
     ).select(
         "conv_id",
         "segment",
@@ -154,7 +158,8 @@ def masked_text(formatted: Column, loss_mask: Column) -> Column:
 
     def of_bytes(data: Column) -> Column:
         return F.transform(
-            loss_mask, lambda one: F.substring(data, one.start + 1, one.end - one.start).cast("string")
+            loss_mask,
+            lambda one: F.substring(data, one.start + 1, one.end - one.start).cast("string"),
         )
 
     return unescape(F.concat_ws("", let(formatted.cast("binary"), of_bytes)))

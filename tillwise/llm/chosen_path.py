@@ -74,7 +74,7 @@ class PathForest:
 def similar_pairs(
     shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs from two lists of set numbers whose exact Jaccard similarity meets the threshold."""
+    """The pairs from two lists of set numbers whose exact Jaccard similarity is high enough."""
     order = np.argsort(shingles)
     ordered = shingles[order]
     again = ordered[1:] == ordered[:-1]

@@ -36,7 +36,9 @@ class ChainModel:
             labels[items - 1] = came_from[items, labels[items]]
         return labels.astype(bool)
 
-    def expectations(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expectations(
+        self, features: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each item's probability of being true, and the expected count of each transition."""
         emissions, steps = self._emissions(features), _later_items(lengths)
         forward, backward = emissions.copy(), np.zeros(emissions.shape)

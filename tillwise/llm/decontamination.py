@@ -37,7 +37,7 @@ def flag_contamination(
     threshold: float = 0.8,
     recall: float = 0.9999,
 ) -> DataFrame:
-    """Add ``contaminated``, the sorted ``item_ids`` found in the text and their top ``containment``.
+    """Add ``contaminated``, the sorted ``item_ids`` in the text and their top ``containment``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item's containment is the share of its distinct
     word shingles that the document has, and must reach the threshold; with no such item it is 0.
@@ -163,7 +163,7 @@ class _ItemIndex:
 
 
 def _reach(shingles: np.ndarray) -> int:
-    """The power of two within which a text has shown all its distinct shingles; 0 if it has none."""
+    """The power of two within which a text shows all its distinct shingles; 0 if it has none."""
     if not len(shingles):
         return 0
     return 2 ** int(np.unique(shingles, return_index=True)[1].max()).bit_length()

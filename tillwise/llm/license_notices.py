@@ -7,7 +7,7 @@ from dataclasses import dataclass
 class Notice:
     """A template for the licence ``label``.
 
-    A match needs ``coverage`` of the template's words, in order, and every key phrase word for word.
+    A match needs ``coverage`` of the template's words, in order, and each key phrase word for word.
     """
 
     label: str

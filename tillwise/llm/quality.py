@@ -26,6 +26,7 @@ from tillwise.llm.batches import annotate, list_column, map_slices
 from tillwise.llm.crf import ChainModel, fit_chains
 from tillwise.llm.training import labelled_sample
 from tillwise.llm.words import NOT_SPACE, Texts, byte_class
+from tillwise.operators.joins import join_back
 from tillwise.sources.scratch import working_tables
 
 LEAST_WORDS = 10
@@ -93,18 +94,19 @@ def train_quality(
 ) -> QualityModel:
     """Fit the labeller on ``max_lines`` lines of a ``training.labelled_sample`` of ``max_rows``.
 
-    ``label`` is 0 for a bad document, whose lines all count as boilerplate. In a good one, a line is
+    ``label`` is 0 for a bad document, whose lines all count as boilerplate. A good one's line is
     content unless it is short and recurs in ``template_documents`` of the sample. Without examples
     of both kinds of line, the model takes every line for content.
     """
     with working_tables(docs.sparkSession, "quality") as keep:
-        lines = keep(map_slices(labelled_sample(docs, labels, label, max_rows), _examples, _EXAMPLES))
+        sample = labelled_sample(docs, labels, label, max_rows)
+        lines = keep(map_slices(sample, _examples, _EXAMPLES))
         spread = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"))
         is_template = (F.col("documents") >= template_documents) & (F.col("n_words") <= _SHORT_LINE)
         # A long document is cut into several chains, so that it cannot fill the sample alone.
         chain = F.xxhash64("doc_id", F.expr(f"line div {_CHAIN_LINES}")).alias("chain")
         content = ((F.col("label") > 0) & ~is_template).alias("content")
-        examples = lines.join(spread, "hash").select(chain, "line", content, "features")
+        examples = join_back(lines, spread, ["hash"]).select(chain, "line", content, "features")
         table = examples.orderBy("chain", "line").limit(max_lines).toArrow()
     chains, is_content = table["chain"].to_numpy(), table["content"].to_numpy()
     if is_content.all() or not is_content.any():

@@ -92,7 +92,7 @@ def train_toxicity(
 
 
 def _toxic_terms(sample: DataFrame, share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose documents are toxic most surprisingly often, with the log-likelihood ratio."""
+    """The terms whose documents are toxic surprisingly often, with the log-likelihood ratio."""
     toxic, total = F.col("toxic"), F.col("total")
 
     def surprise(count: Column, expected: float) -> Column:

@@ -16,7 +16,7 @@ _FAMILY_SHINGLE_WORDS = 5
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` documents as ``doc_id``, ``text`` and ``label``, drawn by a hash of the id.
+    """At most ``max_rows`` documents as ``doc_id``, ``text`` and ``label``, drawn by hashing ids.
 
     Null ids, labels and texts are left out, and the highest of a document's labels counts. Texts
     that share a label and their smallest shingle hash count once, so that a model does not learn

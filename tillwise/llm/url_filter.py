@@ -51,7 +51,7 @@ class SuffixStatistics:
         """How common a suffix is and how often it is blocked. An unknown one is average in that."""
         seen, blocked = (sum(pair[side] for pair in self.counts.values()) for side in (0, 1))
         overall = blocked / max(seen, 1)
-        entries = ", ".join(f"'{name}', array({n}L, {bad}L)" for name, (n, bad) in self.counts.items())
+        entries = ", ".join(f"'{name}', array{pair}" for name, pair in self.counts.items())
         table = F.expr(f"map({entries})").cast("map<string, array<long>>")
         n, bad = (F.coalesce(F.try_element_at(table, suffix)[side], F.lit(0)) for side in (0, 1))
         return {

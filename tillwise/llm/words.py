@@ -31,7 +31,7 @@ _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch: byte spans, hashes, and the offsets at which each text's words begin."""
+    """The words of a batch: byte spans, hashes, and the offsets where each text's words begin."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -44,7 +44,7 @@ class Words:
         return np.diff(self.offsets)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all ``width`` consecutive words within a text, and their number per text."""
+        """The hashes of all ``width`` consecutive words in a text, and their number per text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return window_hashes(self.hashes, width)[ranges(self.offsets[:-1], counts)], counts
 
