@@ -21,7 +21,7 @@ from tillwise.sources.tables import read_as_stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents calls toxic. Null and empty texts stay."""
+    """Drop what a model of the labelled documents calls toxic. Null and empty texts stay."""
     labelled, labels = (read_as_stored(spark, sf_dir, name) for name in ("documents", "labels"))
     model = train_toxicity(labelled, labels)
     return keeping_columns(docs, lambda rows: model.score(rows).where("NOT toxic"))
