@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import minhash
 from tillwise.llm.arrays import HashIndex, offsets_of, ranges, sums_between
 from tillwise.llm.batches import map_slices
-from tillwise.llm.documents import KEY, key_columns, with_findings
+from tillwise.llm.documents import KEY, keyed_texts, with_findings
 from tillwise.llm.words import ALPHANUMERIC, Texts, distinct
 from tillwise.operators.joins import stack_tables
 from tillwise.sources.scratch import store, working_tables
@@ -54,7 +54,7 @@ def flag_contamination(
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     block_of = F.when(F.isnotnull("text"), F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-    texts = docs.select(*key_columns(), "text")
+    texts = keyed_texts(docs)
     with working_tables(docs.sparkSession, "decontamination") as keep:
         matches = []
         for block in range(blocks):

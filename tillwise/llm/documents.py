@@ -12,15 +12,13 @@ KEY = ("id", "variant")
 _LAST_ID = 2**63 - 1
 
 
-def key_columns() -> list[Column]:
-    """The ``KEY`` that identifies a document and orders it in the corpus.
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with the ``KEY`` that identifies its document and orders it in the corpus.
 
     Documents go by ``doc_id``, with null last. Different texts under one id are different documents
     in the order of their hashes. Rows with the same id and text are one and the same document.
     """
-    doc_id = F.col("doc_id").cast("long")
-    variant = F.xxhash64(doc_id.isNull(), "text")
-    return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), variant.alias("variant")]
+    return docs.select(*_key_columns(), "text")
 
 
 def with_findings(
@@ -31,7 +29,7 @@ def with_findings(
     ``findings`` has at most one row per ``KEY``. Its names cannot clash with those of ``docs``.
     """
     own, found = (f"{role}_{uuid.uuid4().hex}" for role in ("key", "finding"))
-    keyed = docs.withColumn(own, F.struct(*key_columns()))
+    keyed = docs.withColumn(own, F.struct(*_key_columns()))
     same_document = [F.col(own)[key] == F.col(found)[key] for key in KEY]
     joined = keyed.join(findings.select(F.struct("*").alias(found)), same_document, "left")
     return joined.withColumns(dict(derive(F.col(found)))).drop(own, found)
@@ -46,3 +44,9 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     packed = docs.select("doc_id", "text", F.struct(*map(as_column, others)).alias("others"))
     unpacked = {name: F.col("others")[name].alias(name) for name in others}
     return step(packed).select(*(unpacked.get(name, name) for name in docs.columns))
+
+
+def _key_columns() -> list[Column]:
+    doc_id = F.col("doc_id").cast("long")
+    variant = F.xxhash64(doc_id.isNull(), "text")
+    return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), variant.alias("variant")]

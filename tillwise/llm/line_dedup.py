@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import KEY, key_columns, with_findings
+from tillwise.llm.documents import KEY, keyed_texts, with_findings
 from tillwise.llm.expressions import gaps_between, let, merge_spans, span, total_length
 from tillwise.operators.joins import join_back
 
@@ -13,7 +13,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     Lines are split at line feeds and compared exactly, through a 128-bit hash of each window.
     Windows overlap and are judged on the input. Earlier means in an earlier document, as
-    ``documents.key_columns`` orders them, or further up in the same one. Every row is returned,
+    ``documents.keyed_texts`` orders them, or further up in the same one. Every row is returned,
     with its ``n_lines`` before the cut and ``n_removed_lines``.
 
     A window of blank lines is never a repeat, and a text with too few lines for a window is left
@@ -22,7 +22,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one line")
-    windows = docs.select(*key_columns(), F.inline(_windows(window))).where("has_text")
+    windows = keyed_texts(docs).select(*KEY, F.inline(_windows(window))).where("has_text")
     place = F.struct(*KEY, "line")
     # Tasks reduce their own occurrences first, so a window on every page is no hot key here.
     firsts = (

@@ -25,13 +25,12 @@ from tillwise.llm.arrays import (
     covered,
     offsets_of,
     owners_of,
-    ranges,
     runs,
     true_spans,
     window_hashes,
 )
 from tillwise.llm.batches import annotate, list_lengths, map_slices
-from tillwise.llm.documents import KEY, key_columns, with_findings
+from tillwise.llm.documents import KEY, keyed_texts, with_findings
 from tillwise.llm.expressions import let, merge_spans
 from tillwise.llm.suffix_array import suffix_arrays
 from tillwise.llm.words import Texts
@@ -55,7 +54,7 @@ _BLOCK = [*KEY, "block"]
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Cut out each UTF-8 byte that lies in a string of ``min_bytes`` which also starts earlier.
 
-    Earlier means in an earlier document, as ``documents.key_columns`` orders them, or further left
+    Earlier means in an earlier document, as ``documents.keyed_texts`` orders them, or further left
     in the same one. Strings may overlap, never cross documents, are compared byte for byte and are
     judged on the input. Every row is returned, with the maximal ``removed_spans`` as byte offsets
     and the ``kept_bytes``. Its ``text`` becomes those bytes, less any character that a cut broke.
@@ -91,7 +90,7 @@ def _blocks(docs: DataFrame, width: int) -> DataFrame:
         starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(BLOCK_WINDOWS)))
         return F.transform(starts, starting_at)
 
-    return docs.select(*key_columns(), F.inline(let(F.col("text").cast("binary"), of_bytes)))
+    return keyed_texts(docs).select(*KEY, F.inline(let(F.col("text").cast("binary"), of_bytes)))
 
 
 def _by_block(window_runs: DataFrame, name: str) -> DataFrame:
