@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -69,6 +70,31 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of everything that Spark ran in it."""
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        listeners.waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    plans, before = [], latest()
+    yield plans
+    executions = (history.execution(number) for number in range(before + 1, latest() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
+@contextmanager
+def assert_built_ins_only(spark: SparkSession) -> Iterator[None]:
+    """Nothing that Spark runs in the block calls Python in a task."""
+    with executed_plans(spark) as plans:
+        yield
+    assert plans and not re.search("EvalPython|InPandas|InArrow", "".join(plans))
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 
