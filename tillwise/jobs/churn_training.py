@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.draws import SEED
 from tillwise.ml.forest import ForestSettings
-from tillwise.ml.model import Model, new_stamp, train_calibrated, train_tuned
+from tillwise.ml.model import MAX_ROWS, Model, new_stamp, train_calibrated, train_tuned
 from tillwise.ml.search import draw_settings
 from tillwise.operators import evaluation
 from tillwise.operators.evaluation import Campaign
@@ -32,11 +32,13 @@ def run(
     candidates: Sequence[ForestSettings] | None = None,
     campaign: Campaign = Campaign(),
     seed: int = SEED,
+    max_rows: int = MAX_ROWS,
 ) -> Version:
     """Train on four fifths of the labelled subscribers and evaluate on the rest.
 
     The forest's settings are the best of the ``candidates``, by default six random ones; a single
-    candidate needs no search. Nothing is learned from the test rows, not even a median.
+    candidate needs no search. Nothing is learned from the test rows, not even a median. The model
+    is fitted on at most ``max_rows`` of the training rows, and scores all rows of both sides.
 
     Besides the ``scores`` and the reports on data and model, the version holds the model as
     ``churn_model_<stamp>`` and the ``summary`` again as ``run_summary_<stamp>.json``.
@@ -47,9 +49,9 @@ def run(
     training = rows.where(F.col("split") == "train").drop("split")
     reports = _data_reports(subscribers)
     if len(candidates) == 1:
-        model = train_calibrated(training, KEY, candidates[0], seed)
+        model = train_calibrated(training, KEY, candidates[0], seed, max_rows)
     else:
-        model, search = train_tuned(training, KEY, candidates, seed)
+        model, search = train_tuned(training, KEY, candidates, seed, max_rows)
         reports["trials"] = search.report()
 
     with OutputFolder(spark, output_dir).new_version() as version:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.ml.preparation import Preparation
-from tillwise.operators import features, profiling, sampling, summary
+from tillwise.ml.preparation import scaled_feature_values
+from tillwise.operators import drift, features, profiling, sampling, summary
 from tillwise.sources.tables import read_as_stored, read_table
 
 KEY = "customer_id"
@@ -65,8 +65,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new accounts' feature vectors, prepared and scaled as learned on the known ones."""
-    preparation = Preparation.fit(features.predictors(_subscribers(spark, data_dir)))
-    return preparation.feature_values(read_table(spark, data_dir, "subscriber_intake"), "intake_id")
+    known = features.predictors(_subscribers(spark, data_dir))
+    intake = read_table(spark, data_dir, "subscriber_intake")
+    return scaled_feature_values(intake, "intake_id", known)
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each attribute of the new accounts differs from that of the labelled subscribers."""
+    training = features.labelled(_subscribers(spark, data_dir)).drop(KEY, "label")
+    return drift.input_drift(training, read_table(spark, data_dir, "subscriber_intake"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

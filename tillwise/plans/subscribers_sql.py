@@ -129,3 +129,36 @@ SELECT customer_id, 1 / (1 + exp(-(
            + 0.002 * {_known("monthly_charges")} - 0.003 * tenure_months - 0.4))) AS risk
 FROM subscribers
 """
+
+
+def _drift(name: str) -> str:
+    if name in _NUMERIC:
+        unseen = "x < min(x) FILTER (a > 0) OVER () OR x > max(x) FILTER (a > 0) OVER ()"
+        kind, upto, distance = "numeric", "ORDER BY x", "max(gap)"
+    else:
+        kind, upto, distance, unseen = "categorical", "PARTITION BY x", "sum(gap) / 2", "a = 0"
+    return f"""(
+        WITH sides AS (
+            SELECT {_known(name)} AS x, true AS known FROM subscribers WHERE churn IN ('Yes', 'No')
+            UNION ALL SELECT {_known(name)}, false FROM subscriber_intake
+        ),
+        counts AS (
+            SELECT x, count_if(known) AS a, count_if(NOT known) AS b
+            FROM sides WHERE x IS NOT NULL GROUP BY x
+        ),
+        gaps AS (
+            SELECT a, b, {unseen} AS unseen,
+                   abs(sum(a) OVER ({upto}) / sum(a) OVER ()
+                       - sum(b) OVER ({upto}) / sum(b) OVER ()) AS gap
+            FROM counts
+        )
+        SELECT '{name}' AS attribute, '{kind}' AS kind,
+               (SELECT avg((x IS NULL)::INTEGER) FROM sides WHERE known) AS train_gap_share,
+               (SELECT avg((x IS NULL)::INTEGER) FROM sides WHERE NOT known) AS intake_gap_share,
+               if(sum(a) * sum(b) > 0, sum(if(unseen, b, 0))::BIGINT, NULL) AS unseen_rows,
+               if(sum(a) * sum(b) > 0, {distance}, NULL) AS distance
+        FROM gaps
+    )"""
+
+
+SCORING_INPUT_DRIFT = " UNION ALL ".join(map(_drift, _ATTRIBUTES))
