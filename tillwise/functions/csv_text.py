@@ -73,6 +73,13 @@ def has_unclosed_quote(record: ColumnOrName) -> Column:
     return F.contains(record, F.lit('"')) & unclosed
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line of a file ends inside a quoted field, given whether it starts inside one."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    unclosed = text.rlike(rf'\A(?:{_FIELD}[,\r])*+"{_QUOTED_TEXT}\z')
+    return F.when(F.contains(line, F.lit('"')), unclosed).otherwise(starts_in_quotes)
+
+
 def positions(names: ColumnOrName, wanted: Column) -> Column:
     """Where each wanted name first stands in a header, from 0; -1 for one that it lacks."""
     return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
@@ -84,6 +91,7 @@ def field_at(values: ColumnOrName, position: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(F.startswith(field, F.lit('"')), unescaped).otherwise(field)
+    quoted = rf'\A"({_QUOTED_TEXT})"?'
+    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_replace(field, quoted, ""))
+    return F.when(F.startswith(field, F.lit('"')), unquoted).otherwise(field)

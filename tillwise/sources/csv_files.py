@@ -1,13 +1,12 @@
-"""CSV files and folders on storage, of any size, with LF or CRLF line ends.
+"""CSV files and folders on storage, of any size.
 
-Spark's CSV source does the parsing, but left alone it would bind all files by the first one's
-header, and read a file that has quoted line breaks in a single task. So a quick scan of the raw
-lines first sorts the files into layouts, and each layout is read in the way that suits it.
+A file means the same as an upload of the same text, except that its dates may have fractions of a
+second. Every file of a folder is bound by its own header, and blank files are passed over.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from enum import Enum
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -16,18 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import csv_text, parsing
-from tillwise.functions.columns import MissingColumnsError, as_column
+from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.money import line_revenue
 from tillwise.functions.numbers import nan_to_null
-from tillwise.operators.joins import stack_tables
-from tillwise.operators.ordering import SLICE, with_running_totals
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources import files
+from tillwise.sources.csv_records import read_records
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.tables import ORDER_COLUMNS
+from tillwise.sources.uploads import ACCEPTED
 
 logger = logging.getLogger(__name__)
 
-# A larger file is shared among tasks.
-MOST_BYTES_PER_TASK = 512 * 1024**2
+# The column by which records sort into the order of their files' names and their places there.
+FILE_ORDER = "_file_order"
 
 _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "integer": parsing.parse_integer,
@@ -36,13 +37,20 @@ _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "timestamp": partial(parsing.parse_timestamp, precise=True),
 }
 _ORDER_TYPES = {"order_date": "timestamp", "quantity": "integer", "unit_price": "float"}
-_SURPLUS = "_surplus"
 
 
 class MalformedCsvError(ValueError):
     """The files cannot be read as CSV with a header."""
 
 
+class Export(NamedTuple):
+    """An order export's ``status``, as for an upload, with its ``lines`` or else the ``reason``."""
+
+    status: str
+    reason: str | None = None
+    lines: DataFrame | None = None
+
+
 class Loaded(NamedTuple):
     """An order dataset, where it came from (file or fallback) and why the file was not used."""
 
@@ -51,33 +59,58 @@ class Loaded(NamedTuple):
     reason: str | None = None
 
 
-class _Reading(str, Enum):
-    """How a file is divided into records."""
+@dataclass(frozen=True)
+class _Fields:
+    """Records split into fields, and the names of all headers in the order of first appearance."""
+
+    rows: DataFrame
+    names: list[str]
 
-    # One task, in Spark's multi-line mode. That mishandles CR and blank lines, so it needs none.
-    WHOLE = "whole"
-    # In blocks, with a record on each line.
-    BY_LINE = "by line"
-    # In blocks, with a shuffle that joins the lines of a record.
-    JOINED = "joined"
+    def text(self, name: str) -> Column:
+        return F.col(f"field_{self.names.index(name)}")
 
+    def fault(self, types: Mapping[str, str]) -> Column:
+        """What is wrong with a record; null if nothing is."""
+        unreadable = (
+            F.when(F.isnull(_PARSERS[kind](self.text(name))), self._complaint(name))
+            for name, kind in types.items()
+        )
+        return F.coalesce(F.concat(F.lit("surplus field: "), "surplus"), *unreadable)
 
-class _Layout(NamedTuple):
-    """Files that can be read alike."""
+    def typed(self, types: Mapping[str, str], exact: Sequence[str]) -> DataFrame:
+        """The columns by name, with ``FILE_ORDER``. A bad record fails the action that meets it.
 
-    header: list[str]
-    reading: _Reading
-    ends_in_quotes: bool
-    paths: list[str]
+        Spark ignores case in names, so any but the ``exact`` ones that would clash get a suffix.
+        """
+        taken, columns = {"", FILE_ORDER, *map(str.lower, exact)}, []
+        for name in self.names:
+            value, alias = self.text(name), name
+            if types.get(name) in _PARSERS:
+                value = F.coalesce(_PARSERS[types[name]](value), _refuse(self._complaint(name)))
+            while name not in exact and alias.lower() in taken:
+                alias += "_"
+            taken.add(alias.lower())
+            columns.append(value.alias(alias))
+        return self.rows.where(F.isnull(_refuse(self.fault({})))).select(*columns, FILE_ORDER)
 
+    def _complaint(self, name: str) -> Column:
+        return F.concat(F.lit(f"unreadable {name}: "), self.text(name))
 
-def scan_csv(spark: SparkSession, path: str, date_columns: Sequence[str] = ()) -> DataFrame:
-    """Read any CSV with a header, inferring each column's type from all of its fields."""
-    table = _read_fields(spark, path, date_columns)
-    names = table.drop(_SURPLUS).columns
-    inferred = table.agg(*(parsing.inferred_type(as_column(name)) for name in names)).first()
-    types = dict(zip(names, inferred)) | dict.fromkeys(date_columns, "timestamp")
-    return _convert(table, {name: kind for name, kind in types.items() if kind in _PARSERS})
+
+def scan_csv(
+    spark: SparkSession, path: str, date_columns: Sequence[str] = (), with_order: bool = False
+) -> DataFrame:
+    """Read any CSV with a header, inferring each column's type from all of its fields.
+
+    ``with_order`` adds the column ``FILE_ORDER``.
+    """
+    fields = _read_fields(spark, path, date_columns)
+    if fields is None:
+        raise MalformedCsvError(f"{path} is empty")
+    inferred = fields.rows.agg(*(parsing.inferred_type(fields.text(name)) for name in fields.names))
+    types = dict(zip(fields.names, inferred.first())) | dict.fromkeys(date_columns, "timestamp")
+    table = fields.typed(types, date_columns)
+    return table if with_order else table.drop(FILE_ORDER)
 
 
 def load_orders(
@@ -89,18 +122,36 @@ def load_orders(
     meets it. Other columns are kept, as text unless ``extra_types`` calls them integer, float,
     boolean or timestamp.
     """
-    table = _read_fields(spark, path, ORDER_COLUMNS)
-    typed = _convert(table, {**(extra_types or {}), **_ORDER_TYPES})
-    return typed.withColumn("revenue", line_revenue())
+    fields = _read_fields(spark, path, ORDER_COLUMNS)
+    if fields is None:
+        raise MissingColumnsError(ORDER_COLUMNS)
+    return _order_lines(fields, extra_types or {}).drop(FILE_ORDER)
+
+
+def check_orders(spark: SparkSession, path: str) -> Export:
+    """Judge every record of an order export. The lines of a valid one come with ``FILE_ORDER``."""
+    if not any(files.paths_matching(spark, path)):
+        return Export("no_file", "the file does not exist")
+    try:
+        fields = _read_fields(spark, path, ORDER_COLUMNS)
+    except MissingColumnsError as error:
+        return Export("missing_columns", str(error))
+    except MalformedCsvError as error:
+        return Export("bad_records", str(error))
+    if fields is None:
+        return Export("empty", str(MissingColumnsError(ORDER_COLUMNS)))
+    if fault := fields.rows.agg(F.min(fields.fault(_ORDER_TYPES))).first()[0]:
+        return Export("bad_records", fault)
+    return Export(ACCEPTED, lines=_order_lines(fields, {}))
 
 
 def load_or_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> Loaded:
     """``load_orders`` if the export exists and all of it is valid; otherwise the fallback lines."""
-    reason = _why_unusable(spark, path)
-    if reason is None:
-        return Loaded(load_orders(spark, path), "file")
-    logger.warning("using the fallback dataset instead of %s: %s", path, reason)
-    return Loaded(fallback.withColumn("revenue", line_revenue()), "fallback", reason)
+    export = check_orders(spark, path)
+    if export.status == ACCEPTED:
+        return Loaded(export.lines.drop(FILE_ORDER), "file")
+    logger.warning("using the fallback dataset instead of %s: %s", path, export.reason)
+    return Loaded(fallback.withColumn("revenue", line_revenue()), "fallback", export.reason)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -116,136 +167,43 @@ def export_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    """Every field as text under its header name, and any field after those as ``_SURPLUS``."""
-    layouts = _find_layouts(spark, path)
-    if not layouts:
-        raise MissingColumnsError(required) if required else MalformedCsvError(f"{path} is empty")
-    tables = []
-    for layout in layouts:
-        if missing := set(required) - set(layout.header):
-            raise MissingColumnsError(missing)
-        if layout.ends_in_quotes:
-            raise MalformedCsvError(f"unclosed quote in {layout.paths[0]}")
-        chosen = _is_from(layout.paths) if len(layouts) > 1 else F.lit(True)
-        names = [*layout.header, _SURPLUS]
-        if layout.reading == _Reading.JOINED:
-            split = _join_lines(spark, path, chosen).select(csv_text.fields("text").alias("fields"))
-            table = split.selectExpr(*(f"get(fields, {n}) AS c{n}" for n in range(len(names))))
-        else:
-            reader = spark.read.schema(", ".join(f"c{n} string" for n in range(len(names))))
-            whole = layout.reading == _Reading.WHOLE
-            table = reader.csv(path, header=True, escape='"', multiLine=whole).where(chosen)
-        first_of = {name: names.index(name) for name in names}
-        fields = (parsing.null_if_missing(f"c{n}").alias(name) for name, n in first_of.items())
-        tables.append(table.select(*fields))
-    return stack_tables(tables)
-
-
-def _find_layouts(spark: SparkSession, path: str) -> list[_Layout]:
-    """Group the files that are not blank. Their paths are no more than Spark has listed anyway."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    line, filled = F.rtrim("value", F.lit("\r")), _is_filled("value")
-    quoted_return = F.contains(line, F.lit("\r")) & F.contains(line, F.lit('"'))
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_size") <= MOST_BYTES_PER_TASK).alias("small"),
-        F.when(filled, place).alias("place"),
-        (csv_text.has_unclosed_quote("value") | quoted_return).alias("broken"),
-        (filled & ~F.contains("value", F.lit("\r"))).alias("regular"),
-        _quotes("value").alias("quotes"),
-        line.alias("line"),
-    )
-    # Asking for a set makes Spark aggregate by hashing; for text alone it would sort every line.
-    line_breaks = F.array_contains(F.collect_set("broken"), True)
-    reading = (
-        F.when(F.col("small") & F.every("regular"), _Reading.WHOLE.value)
-        .when(line_breaks, _Reading.JOINED.value)
-        .otherwise(_Reading.BY_LINE.value)
-    )
-    per_file = lines.groupBy("path", "small").agg(
-        F.min_by("line", "place").alias("first_line"),
-        reading.alias("reading"),
-        (line_breaks & (F.sum("quotes") % 2 == 1)).alias("ends_in_quotes"),
-    )
-    headed = per_file.dropna().withColumn("header", csv_text.fields("first_line"))
-    layouts = headed.groupBy(*_Layout._fields[:-1]).agg(F.sort_array(F.collect_list("path")))
-    return sorted((_Layout(*row) for row in layouts.collect()), key=lambda layout: layout.paths)
-
-
-def _join_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
-    """The ``text`` of each record of files whose quoted fields may span lines and even blocks.
-
-    Each block is split into lines by a task of its own. In RFC 4180, a line ends inside a field
-    exactly if the file has had an odd number of quotes so far, which is a running total.
-    """
-    lines = spark.read.text(path, lineSep="\n").where(chosen)
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("text"),
-        (_quotes("value") % 2).alias("odd"),
-        _is_filled("value").cast("int").alias("filled"),
+def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fields | None:
+    """Bind each record to its file's header, by a join. None if no file has a header."""
+    records = read_records(spark, path)
+    firsts = records.rows.groupBy("file").agg(F.min(F.struct("place", "text")).alias("first"))
+    header = csv_text.fields(F.col("first.text")).alias("header")
+    headers = checkpoint(firsts.select("file", F.col("first.place").alias("start"), header))
+    named = headers.select("file", F.posexplode("header").alias("position", "name"))
+    uses = named.groupBy("name").agg(F.min(F.struct("file", "position")), F.count_distinct("file"))
+    files_with = {name: n for name, _, n in sorted(uses.collect(), key=lambda use: use[1])}
+    if not files_with:
+        return None
+    n_files = headers.count()
+    if missing := [name for name in required if files_with.get(name) != n_files]:
+        raise MissingColumnsError(missing)
+    if records.cut_off_file:
+        raise MalformedCsvError(f"unclosed quote in {records.cut_off_file}")
+
+    names = list(files_with)
+    positions = csv_text.positions("header", F.lit(names)).alias("at")
+    layouts = headers.select("file", "start", F.size("header").alias("width"), positions)
+    body = records.rows.join(broadcast_if_small(layouts), "file").where("place > start")
+    # Exploding keeps Spark from splitting a record once more for every filter on its fields.
+    split = body.withColumn("fields", F.explode(F.array(csv_text.fields("text"))))
+    values = (csv_text.field_at("fields", F.get("at", n)) for n in range(len(names)))
+    rows = split.select(
+        *(value.alias(f"field_{n}") for n, value in enumerate(values)),
+        F.get("fields", "width").alias("surplus"),
+        F.struct("file", "place").alias(FILE_ORDER),
     )
-    counted = with_running_totals(lines, "serial", ["odd", "filled"], ["path"])
-    body = counted.where("running_filled > 1")
-    is_piece = F.expr("odd = 1 OR running_odd % 2 = 1")
-    stray_quote = F.expr("odd = 1 AND running_odd % 2 = 1") & ~csv_text.has_unclosed_quote("text")
-    text = F.when(stray_quote, F.raise_error(F.concat(F.lit("stray quote in: "), "text")))
-    piece = F.struct(SLICE, "serial", text.otherwise(F.col("text")).alias("text"))
-    joined = (
-        body.where(is_piece)
-        .groupBy("path", F.expr("(running_odd + 1) div 2"))
-        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("text"))
-    )
-    whole = body.where(~is_piece & (F.col("filled") == 1))
-    records = whole.select("text").union(joined.select("text"))
-    return records.select(F.rtrim("text", F.lit("\r")).alias("text"))
-
-
-def _is_from(paths: Sequence[str]) -> Column:
-    """A filter by which Spark skips all other files, as one text because there may be many."""
-    listed = "', '".join(path.replace("'", r"\'") for path in paths)
-    return F.expr(f"_metadata.file_path IN ('{listed}')")
-
-
-def _is_filled(line: str) -> Column:
-    return F.ltrim(line, F.lit(" \t\r")) != ""
-
+    return _Fields(rows, names)
 
-def _quotes(line: str) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
 
-
-def _why_unusable(spark: SparkSession, path: str) -> str | None:
-    if not any(files.names_matching(spark, path)):
-        return "the file does not exist"
-    try:
-        table = _read_fields(spark, path, ORDER_COLUMNS)
-    except (MissingColumnsError, MalformedCsvError) as error:
-        return str(error)
-    unreadable = (
-        F.when(F.isnull(_PARSERS[kind](F.col(name))), _complaint(name))
-        for name, kind in _ORDER_TYPES.items()
-    )
-    return table.agg(F.min(F.coalesce(_complaint(_SURPLUS), *unreadable))).first()[0]
-
-
-def _convert(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    converted = {
-        name: F.coalesce(_PARSERS[kind](as_column(name)), _refuse(name))
-        for name, kind in types.items()
-    }
-    return table.where(F.isnull(_refuse(_SURPLUS))).drop(_SURPLUS).withColumns(converted)
-
-
-def _refuse(name: str) -> Column:
-    """Null for a null field, and an error for any other."""
-    return F.when(F.isnotnull(as_column(name)), F.raise_error(_complaint(name)))
+def _order_lines(fields: _Fields, extra_types: Mapping[str, str]) -> DataFrame:
+    typed = fields.typed({**extra_types, **_ORDER_TYPES}, (*ORDER_COLUMNS, "revenue"))
+    return typed.withColumn("revenue", line_revenue())
 
 
-def _complaint(name: str) -> Column:
-    """What to say about a field that has no place or cannot be read; null if the field is."""
-    problem = "surplus field" if name == _SURPLUS else f"unreadable {name}"
-    return F.concat(F.lit(f"{problem}: "), as_column(name))
+def _refuse(complaint: Column) -> Column:
+    """Null where there is no complaint, and otherwise an error."""
+    return F.when(F.isnotnull(complaint), F.raise_error(complaint))

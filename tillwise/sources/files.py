@@ -7,11 +7,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def names_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of the files and folders that match a glob pattern, in descending order."""
+def paths_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files and folders that match a glob pattern, in descending order."""
     file_system, path = _locate(spark, pattern)
     for status in reversed(file_system.globStatus(path) or ()):
-        yield status.getPath().getName()
+        yield status.getPath().toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -20,21 +20,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_local(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a path in the machine's own file system."""
+    return _locate(spark, location)[0].getUri().getScheme() == "file"
+
+
 def delete(spark: SparkSession, location: str) -> None:
-    """Remove a folder that this run has made, with all it holds."""
+    """Remove a file or folder that this run has made, with all it holds."""
     file_system, path = _locate(spark, location)
     file_system.delete(path, True)
 
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write a new JSON file. It is an error if the file exists."""
-    content = json.dumps(document, indent=2).encode()
-    file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    _write(spark, location, document, overwrite=False)
+
+
+def replace_json(spark: SparkSession, location: str, document: Any) -> None:
+    """Write a JSON file anew. A reader may meanwhile find it incomplete."""
+    _write(spark, location, document, overwrite=True)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
@@ -47,6 +51,16 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+def _write(spark: SparkSession, location: str, document: Any, overwrite: bool) -> None:
+    content = json.dumps(document, indent=2).encode()
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

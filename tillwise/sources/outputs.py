@@ -2,8 +2,8 @@
 
 A job writes its Parquet tables into a new subfolder, ``<number>-<attempt>``, and marks that as
 complete last. Readers look at marked subfolders only, so a failed or stopped job changes nothing,
-and a batch that is replayed under the same number counts once. Nothing is renamed, overwritten or
-deleted; how long to keep old versions is the owner's choice.
+and a batch that is replayed under the same number counts once. No version is renamed,
+overwritten or deleted; how long to keep old ones is the owner's choice.
 """
 
 import uuid
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,10 @@ from tillwise.sources import files
 
 _MARKER = "_COMPLETE"
 
+# This file names the newest subfolders, so that a batch need not list a long history.
+_RECENT = "_RECENT"
+RECENT_VERSIONS = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -31,9 +36,14 @@ class Version:
     number: int
     _schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    @property
+    def name(self) -> str:
+        """The name of the version's subfolder."""
+        return self.path.rpartition("/")[2]
+
+    def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as stored, so that later steps need not recompute it."""
-        self._save(name, table)
+        self._save(name, table, partition_by)
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -59,8 +69,8 @@ class Version:
         """A document written by ``write_note``."""
         return files.read_json(self.spark, f"{self.path}/{name}.json")
 
-    def _save(self, name: str, table: DataFrame) -> None:
-        table.write.parquet(f"{self.path}/{name}")
+    def _save(self, name: str, table: DataFrame, partition_by: str | None = None) -> None:
+        table.write.parquet(f"{self.path}/{name}", partitionBy=partition_by)
         self._schemas[name] = table.schema
 
 
@@ -73,10 +83,10 @@ class OutputFolder:
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first. A long history is read only as far as needed."""
-        for name in files.names_matching(self.spark, f"{self.path}/{'[0-9]' * 10}-*"):
-            version = Version(self.spark, f"{self.path}/{name}", int(name.split("-")[0]))
-            if version.has(_MARKER):
-                yield version
+        recent = self._recent_names()
+        yield from (version for version in map(self._version, recent) if version.has(_MARKER))
+        if len(recent) == RECENT_VERSIONS:
+            yield from (self._version(name) for name in self._all_names() if name < recent[-1])
 
     def latest(self, having: str | None = None) -> Version | None:
         """The newest complete version, or the newest one that holds the table ``having``."""
@@ -95,7 +105,7 @@ class OutputFolder:
 
     def read_log(self, name: str) -> DataFrame:
         """All rows of a table to which every version adds its own part."""
-        parts = [f"{version.path}/{name}" for version in self.versions()]
+        parts = [f"{self.path}/{version}/{name}" for version in self._all_names()]
         if not parts:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.path}")
         return self.spark.read.parquet(*parts)
@@ -108,13 +118,29 @@ class OutputFolder:
         """
         if number is None:
             number = next((version.number + 1 for version in self.versions()), 0)
-        version = Version(self.spark, f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}", number)
-        yield version
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        yield self._version(name)
         if not self.is_complete(number):
-            files.write_json(self.spark, f"{version.path}/{_MARKER}", {})
+            recent = sorted([name, *self._recent_names()], reverse=True)[:RECENT_VERSIONS]
+            files.replace_json(self.spark, f"{self.path}/{_RECENT}", recent)
+            files.write_json(self.spark, f"{self.path}/{name}/{_MARKER}", {})
 
     def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Version:
         """Write the tables as one new version."""
         with self.new_version(number) as version:
             version.write_all(tables)
         return version
+
+    def _version(self, name: str) -> Version:
+        return Version(self.spark, f"{self.path}/{name}", int(name.split("-")[0]))
+
+    def _recent_names(self) -> list[str]:
+        """The newest subfolders, complete or not. A listing stands in for a lost or torn file."""
+        try:
+            return files.read_json(self.spark, f"{self.path}/{_RECENT}")
+        except (Py4JJavaError, ValueError):
+            return self._all_names()[:RECENT_VERSIONS]
+
+    def _all_names(self) -> list[str]:
+        markers = files.paths_matching(self.spark, f"{self.path}/{'[0-9]' * 10}-*/{_MARKER}")
+        return [marker.split("/")[-2] for marker in markers]

@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources import files
@@ -16,13 +18,15 @@ from tillwise.sources import files
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETUP = threading.Lock()
+_SEEN_BY_EXECUTORS: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
     A local session that names none gets a temporary folder for the life of the process. On a
-    cluster no machine's own disk will do, so there the setting is required.
+    cluster no machine's own disk will do, so there the setting is required, and a path on the
+    local file system must prove to be mounted on an executor.
     """
     context = spark.sparkContext
     with _SETUP:
@@ -33,6 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillwise-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not _LOCAL_MASTER.fullmatch(context.master) and folder not in _SEEN_BY_EXECUTORS:
+            _check_shared(spark, folder)
+            _SEEN_BY_EXECUTORS.add(folder)
         if not in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -68,6 +75,19 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[Data
         files.delete(spark, folder)
 
 
+def _check_shared(spark: SparkSession, folder: str) -> None:
+    if not files.is_local(spark, folder):
+        return
+    probe = f"{folder}/probe-{uuid.uuid4().hex}"
+    files.write_json(spark, probe, True)
+    try:
+        spark.read.option("ignoreMissingFiles", False).text(probe).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        raise RuntimeError(f"executors cannot read spark.checkpoint.dir, {folder}") from error
+    finally:
+        files.delete(spark, probe)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     # Once the table is written, the shuffles that led to it only take up the executors' disks.

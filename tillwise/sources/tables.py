@@ -56,14 +56,19 @@ SCHEMAS = {
 BYTES_PER_BATCH = 8 * 1024**3
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which spares Spark a job to look at the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns that its files have, to inspect or validate them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_stream(
