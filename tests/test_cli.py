@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from tests.samples import ORDERS, order_file
 from tests.support import tuples
 from tillwise import cli
 from tillwise.sources.outputs import OutputFolder
@@ -13,7 +14,8 @@ from tillwise.streaming import grades
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_job_takes_the_parameters_that_its_command_offers(name):
     job = cli.JOBS[name]
-    inspect.signature(job.run).bind(*job.tables, "output", **dict.fromkeys(job.parameters))
+    inputs = job.tables or ("session", "path")
+    inspect.signature(job.run).bind(*inputs, "output", **dict.fromkeys(job.parameters))
 
 
 def test_a_batch_job_with_options(spark, small_dir, out, capsys):
@@ -24,6 +26,15 @@ def test_a_batch_job_with_options(spark, small_dir, out, capsys):
     assert set(tuples(version.read("segments"), "region")) == {("North",)}
 
 
+def test_a_job_that_starts_from_a_csv_path(spark, small_dir, tmp_path, out):
+    export, fallback = tmp_path / "sales.csv", f"{small_dir}/order_lines.parquet"
+    export.write_text(order_file(*ORDERS))
+    cli.main(["csv-sales-dashboard", str(export), out, "--fallback", fallback], spark)
+    version = OutputFolder(spark, out).latest()
+    assert version.read_note("origin") == {"source": "file", "reason": None}
+    assert tuples(version.read("totals")) == [(600, 8, 75)]
+
+
 def test_a_stream_catches_up_and_stops(spark, small_dir, out):
     cli.main(["stream-grades", small_dir, out], spark)
     assert sum(row.share for row in grades.read_counts(spark, out).collect()) == pytest.approx(1)

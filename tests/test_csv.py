@@ -2,11 +2,10 @@
 
 import csv
 import io
+import random
 from calendar import monthrange
-from contextlib import contextmanager
 from datetime import datetime
 from itertools import product
-from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -22,7 +21,7 @@ from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.parsing import MISSING_TOKENS
 from tillwise.jobs import order_ingest, sheet_report
 from tillwise.session import small_table
-from tillwise.sources import csv_files
+from tillwise.sources import csv_files, csv_records
 from tillwise.sources import sheets as sheet_source
 from tillwise.sources import uploads as upload_source
 from tillwise.sources.tables import ORDER_COLUMNS
@@ -170,12 +169,83 @@ def test_sheet_types_are_inferred_from_all_fields(spark):
     ]
 
 
-@contextmanager
 def read_in_blocks(spark, block_bytes):
-    """Treat files beyond this size as large, and give each block of that size to its own task."""
-    small_blocks = settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)})
-    with small_blocks, patch.object(csv_files, "MOST_BYTES_PER_TASK", block_bytes):
-        yield
+    """Give each block of this size to its own task."""
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+
+
+@pytest.mark.parametrize("block_bytes", [2**27, 400], ids=["whole files", "blocks"])
+def test_any_text_has_the_same_records_as_a_file_and_as_an_upload(spark, tmp_path, block_bytes):
+    draw = random.Random(block_bytes)
+    pieces = ['5" nail', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "x", '"a\nb"', ",,LOST"]
+    texts = ["".join(draw.choices(pieces, k=600)) for _ in range(10)]
+    # Python's reader has the last word. A text ends inside quotes if it swallows a further line.
+    parsed = [list(csv.reader(io.StringIO(f"{text}\nend", newline=""))) for text in texts]
+    closed = {n: [*filter(None, rows)] for n, (*rows, last) in enumerate(parsed) if last == ["end"]}
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02}").write_bytes(text.encode())
+    with read_in_blocks(spark, block_bytes):
+        records = csv_records.read_records(spark, str(tmp_path))
+    assert int(records.cut_off_file[-2:]) == min(set(range(len(texts))) - closed.keys())
+
+    in_files = tuples(records.rows.orderBy("file", "place").select("file", csv_text.fields("text")))
+    split = F.transform(csv_text.records("csv_text"), csv_text.fields)
+    in_uploads = tuples(uploads(spark, texts).select(split))
+    for number, expected in closed.items():
+        assert [fields for file, fields in in_files if int(file[-2:]) == number] == expected
+        assert in_uploads[number] == (expected,)
+
+
+def named(*names):
+    return [GOOD.replace("Desk Oak", name) for name in names]
+
+
+@pytest.mark.parametrize("block_bytes", [2**27, 200], ids=["whole files", "blocks"])
+@pytest.mark.parametrize(
+    ("records", "status"),
+    [
+        (named('5" nail', '"a\nb"', '6" nail'), "ok"),
+        (named('5" nail', '"a\nb"'), "ok"),
+        (named('5" nail', '"never closed', *["plain"] * 20), "bad_records"),
+        ([GOOD + ",,LOST", GOOD + ",NA,LOST"], "bad_records"),
+    ],
+    ids=["two inch marks", "one inch mark", "unclosed quote", "surplus after a gap"],
+)
+def test_a_file_gets_the_verdict_of_an_upload(spark, tmp_path, block_bytes, records, status):
+    text = "\n".join([HEADER, *records])
+    (tmp_path / "orders.csv").write_text(text)
+    with read_in_blocks(spark, block_bytes):
+        export = csv_files.check_orders(spark, str(tmp_path))
+    sent = uploads(spark, [text])
+    assert export.status == upload_source.statuses(sent).first().status == status
+    if status == "ok":
+        in_order = export.lines.orderBy(csv_files.FILE_ORDER)
+        uploaded = upload_source.order_records(sent)
+        assert tuples(in_order, *ORDER_COLUMNS) == tuples(uploaded, *ORDER_COLUMNS)
+
+
+def test_extra_names_that_would_clash_get_a_suffix(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(f"Region,,{HEADER},Revenue\na,b,{GOOD},c")
+    (row,) = csv_files.load_or_fallback(spark, str(tmp_path), order_lines(spark)).lines.collect()
+    assert (row["Region_"], row["_"], row["Revenue_"]) == ("a", "b", "c")
+    assert (row.region, row.revenue) == ("North", 100)
+
+
+def test_the_sales_report_follows_the_order_of_files_and_records(spark, tmp_path, out):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    pins = "1,Pin,1\n" * 50
+    (folder / "b.csv").write_text(f"price,product,units_sold\n50,Desk,2\n1,Rug,NA\n{pins}")
+    (folder / "a.csv").write_text("product,units_sold,price\nLamp,9,2.5\nChair,1,100")
+    version = sheet_report.run_from_path(spark, str(folder), out)
+    assert tuples(version.read("summary")) == [(54, 53, 272.5, "Chair", 100)]
+    assert tuples(version.read("columns"), "data_type") == [("text",), ("integer",), ("float",)]
+    detailed = sheet_report.with_totals(version.read("records")).orderBy("record_no").limit(3)
+    assert tuples(detailed, "record_no", "product", "total_sales", "best") == [
+        (1, "Lamp", 272.5, False),
+        (2, "Chair", 272.5, True),
+        (3, "Desk", 272.5, False),
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [2**27, 1_500], ids=["whole files", "blocks"])
@@ -256,7 +326,7 @@ def test_a_bad_export_is_refused(spark, tmp_path):
     complaints = {
         "unreadable order_date: never": "o,never",
         "surplus field: x": GOOD + ",x",
-        "stray quote in: 5": '5" nail\n"a\nb"\n6" nail',
+        "surplus field: ": GOOD + ",,LOST",
     }
     for complaint, records in complaints.items():
         bad.write_text(f"{HEADER}\n{records}")

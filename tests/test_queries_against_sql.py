@@ -4,7 +4,8 @@ import importlib
 
 import pytest
 
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, executed_plans, settings, sql_rows
+from tillwise.plans import customers, ingest, sales
 
 DOMAINS = "sales customers ingest marketing students subscribers scores streams".split()
 
@@ -21,8 +22,26 @@ def queries_with_sql():
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
 def test_query_matches_sql_with_a_scalable_plan(spark, data_dir, query, statement):
-    result = query(spark, data_dir)
-    assert_same_rows(result.collect(), sql_rows(data_dir, statement, result.columns))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    with executed_plans(spark) as plans:
+        result = query(spark, data_dir)
+        rows = result.collect()
+    assert_same_rows(rows, sql_rows(data_dir, statement, result.columns))
     for slow_node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_node not in plan
+        assert plans and slow_node not in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (sales.sales_dashboard_refresh, "order_lines", 2),
+        (customers.customer_rfm, "order_lines", 1),
+        (ingest.load_orders_csv, "order_uploads", 1),
+    ],
+    ids=["dashboard", "rfm", "ingest"],
+)
+def test_a_job_does_not_scan_its_table_again_and_again(spark, small_dir, query, table, scans):
+    # Adaptive execution would list each scan both as planned and as run.
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
+    with settings(spark, plain), executed_plans(spark) as plans:
+        query(spark, small_dir).collect()
+    assert "".join(plans).count(f"/{table}.parquet") == scans

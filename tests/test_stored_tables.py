@@ -1,7 +1,10 @@
 """Jobs that keep a stored table: replacing it, merging into it, and surviving a stop."""
 
+import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from tests.samples import HEADER, ODD_ORDERS, ORDERS, order_file, order_lines, u
 from tests.support import (
     Stopped,
     assert_same_rows,
+    executed_plans,
     settings,
     sql_rows,
     stopped_before_completion,
@@ -17,12 +21,13 @@ from tests.support import (
 )
 from tillwise.jobs import daily_sales, order_dataset
 from tillwise.jobs.dashboard_session import DashboardSession
-from tillwise.operators.ordering import number_by_serial
 from tillwise.operators.selection import Selection
 from tillwise.plans import ingest, ingest_sql, sales
+from tillwise.sources import files, outputs, scratch
 from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.scratch import shared_folder
-from tillwise.sources.uploads import order_records
+from tillwise.sources.tables import read_table
+from tillwise.sources.uploads import ARRIVAL, order_records, statuses
 
 # A file that is made up to be invalid.
 BROKEN = order_file(ORDERS[0], ["o", "never"])
@@ -44,6 +49,33 @@ def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_cluster_must_see_a_shared_folder_on_the_local_file_system(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_SEEN_BY_EXECUTORS", set())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    # Writing nothing stands for a disk that the executors do not have.
+    with patch.object(files, "write_json"), pytest.raises(RuntimeError, match="cannot read"):
+        shared_folder(spark)
+    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_working_tables_go_with_their_block(spark):
+    with scratch.working_tables(spark, "brief") as keep:
+        assert keep(spark.range(5).groupBy("id").count()).count() == 5
+        assert list(Path(shared_folder(spark)).glob("brief-*"))
+    assert not list(Path(shared_folder(spark)).glob("brief-*"))
+
+
+def test_a_new_version_does_not_list_the_history(spark, out, monkeypatch):
+    monkeypatch.setattr(outputs, "RECENT_VERSIONS", 3)
+    folder = OutputFolder(spark, out)
+    folder.publish({})
+    with patch.object(files, "paths_matching", side_effect=AssertionError):
+        assert [folder.publish({}).number for _ in range(5)] == [1, 2, 3, 4, 5]
+    assert [version.number for version in folder.versions()] == [5, 4, 3, 2, 1, 0]
+    Path(out, "_RECENT").write_text('["00')
+    assert folder.publish({}).number == folder.latest().number == 6
+
+
 def test_a_version_counts_once_and_only_when_complete(spark, out):
     folder = OutputFolder(spark, out)
     with pytest.raises(FileNotFoundError):
@@ -69,8 +101,9 @@ def test_a_rerun_replaces_the_sorted_dataset_as_a_whole(spark, out, many_slices)
     order_dataset.store_sorted(order_lines(spark, ODD_ORDERS).repartition(3), out)
     stored, expected = OutputFolder(spark, out).read("orders"), [2, 3, 6, 7, 11, 4, 5, 10, 1, 8, 9]
     assert [row.line_id for row in in_stored_order(stored)] == expected
-    numbered = tuples(number_by_serial(stored, "position"), "position", "line_id")
+    numbered = tuples(stored, "position", "line_id")
     assert sorted(numbered) == list(enumerate(expected, start=1))
+    assert stored.columns == [*order_lines(spark).columns, "revenue", "position"]
 
 
 def test_the_last_valid_upload_becomes_the_dataset(spark, out, many_slices):
@@ -118,6 +151,13 @@ def test_uploads_restate_whole_orders_and_merging_again_changes_nothing(spark, o
         assert stored.where(F.isnull("order_id")).count() == 1
 
 
+def test_lines_without_an_order_id_go_around_the_merge_join(spark, small_dir):
+    sent = order_records(uploads(spark, [order_file(ORDERS[0])]))
+    merged = order_dataset.merged_lines(read_table(spark, small_dir, "order_lines"), sent)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(order_id" in plan.partition("Join LeftAnti")[2].partition("Relation")[0]
+
+
 def test_merging_does_not_depend_on_adaptive_execution(spark, small_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         merged = ingest.upsert_uploaded_orders(spark, small_dir).collect()
@@ -139,6 +179,52 @@ def test_daily_sales_survive_late_lines_replays_and_stops(spark, out):
         daily_sales.merge_batch(first, out, 3)
 
 
+def test_a_stopped_backfill_resumes_with_lines_that_arrived_meanwhile(spark, out, tmp_path):
+    lines, merge_batch = order_lines(spark, (ORDERS * 14)[:120]), daily_sales.merge_batch
+
+    def merge_and_stop(*arguments):
+        merge_batch(*arguments)
+        raise Stopped
+
+    with patch.object(daily_sales, "merge_batch", merge_and_stop), pytest.raises(Stopped):
+        daily_sales.backfill(lines.where("line_id <= 90"), out)
+    for _ in range(2):
+        daily_sales.backfill(lines, out, batches=2)
+    daily_sales.merge_batch(lines, str(tmp_path / "fresh"), 0)
+    resumed, fresh = (tuples(daily_sales.read(spark, path)) for path in (out, f"{tmp_path}/fresh"))
+    assert sorted(resumed) == sorted(fresh) and sum(row[1] for row in resumed) == 120
+
+
+def test_a_batch_reads_only_the_history_of_its_own_months(spark, out):
+    daily_sales.merge_batch(order_lines(spark, ORDERS + ODD_ORDERS), out, 0)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "9999"}
+    with settings(spark, whole_paths), executed_plans(spark) as plans:
+        daily_sales.merge_batch(order_lines(spark, ODD_ORDERS[2:3]), out, 1)
+    assert set(re.findall(r"/month=([\d-]+)", "".join(plans))) == {"2024-04"}
+
+
+def test_a_session_starts_from_csv_and_is_replaced_from_csv(spark, small_dir, tmp_path, out):
+    contents = {"first": order_file(*ORDERS), "broken": BROKEN, "next": order_file(*ORDERS[:1:-3])}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    session, fallback = DashboardSession(spark, out), f"{small_dir}/order_lines.parquet"
+    assert session.start(str(tmp_path / "first"), fallback).origin() == {"source": "file"}
+    refused = session.replace(str(tmp_path / "broken"))
+    assert tuples(refused, "status", "reason") == [("bad_records", "unreadable order_date: never")]
+    with pytest.raises(Stopped), stopped_before_completion():
+        session.replace(str(tmp_path / "next"))
+    assert session.current().lines().count() == len(ORDERS)
+    assert tuples(session.replace(str(tmp_path / "next")), "status", "row_count") == [("ok", 3)]
+    stored = in_stored_order(session.current().lines())
+    assert [(row.order_id, row.revenue) for row in stored] == [("o2", 50), ("o5", 80), ("o8", 70)]
+
+
+def test_a_stored_fallback_is_served_from_where_it_lies(spark, small_dir, out):
+    DashboardSession(spark, out).start(f"{out}-absent", f"{small_dir}/order_lines.parquet")
+    served = DashboardSession(spark, out).current().lines().inputFiles()
+    assert served == read_table(spark, small_dir, "order_lines").inputFiles()
+
+
 def test_a_session_falls_back_and_then_serves_uploads(spark, out):
     session = DashboardSession(spark, out)
     opening = session.start(uploads(spark, [BROKEN]), order_lines(spark, ORDERS + ODD_ORDERS[7:9]))
@@ -165,3 +251,10 @@ def test_the_session_query_shows_both_stages(spark, small_dir):
     shown = {row.stage: row for row in totals.collect()}
     assert shown["start_up"].revenue == sales.sales_kpis(spark, small_dir).first().total_revenue
     assert (shown["start_up"].source, shown["after_uploads"].source) == ("fallback", "upload")
+
+
+def test_the_session_query_starts_from_a_valid_upload_of_the_given_name(spark, small_dir):
+    verdicts = statuses(read_table(spark, small_dir, "order_uploads")).orderBy(*ARRIVAL).toPandas()
+    name = verdicts.drop_duplicates("file_name").query("row_count > 0").file_name.iloc[0]
+    screens = ingest.sales_dashboard_session(spark, small_dir, name)
+    assert screens.where("stage = 'start_up' AND panel = 'totals'").first().source == "file"

@@ -1,4 +1,4 @@
-"""Run a job from a folder of input tables to an output folder."""
+"""Run a job from a folder of input tables, or from CSV files, to an output folder."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -28,7 +28,10 @@ from tillwise.streaming import churn, grades, orders, uploads
 
 
 class Job(NamedTuple):
-    """A function of input tables and an output folder, and the further parameters that it takes."""
+    """A function of input tables and an output folder, and the further parameters that it takes.
+
+    A job without tables takes the session and a CSV path in their place.
+    """
 
     run: Callable
     tables: Sequence[str]
@@ -38,6 +41,9 @@ class Job(NamedTuple):
 
 JOBS = {
     "sheet-report": Job(sheet_report.run, ["shop_sheets"]),
+    "csv-sales-report": Job(sheet_report.run_from_path, []),
+    "csv-sales-dashboard": Job(sales_dashboard.run_from_path, [], ["fallback", "selection", "top"]),
+    "csv-replace-orders": Job(order_dataset.replace_from_path, []),
     "grade-report": Job(grade_report.run, ["mark_entries"]),
     "student-report": Job(student_report.run, ["students"]),
     "marketing-report": Job(
@@ -52,7 +58,7 @@ JOBS = {
     "replace-orders": Job(order_dataset.replace_from_uploads, ["order_uploads"]),
     "merge-orders": Job(order_dataset.merge_uploads, ["order_lines", "order_uploads"]),
     "daily-sales": Job(daily_sales.merge_batch, ["order_lines"], ["batch"]),
-    "train-churn": Job(churn_training.run, ["subscribers"], ["campaign", "seed"]),
+    "train-churn": Job(churn_training.run, ["subscribers"], ["campaign", "seed", "max_rows"]),
     "score-churn": Job(churn_scoring.run, ["subscriber_intake"], ["model_dir", "campaign"]),
     "stream-trend": Job(orders.start_trend, ["order_lines"], ["every"], streaming=True),
     "stream-customers": Job(orders.start_customers, ["order_lines"], ["every"], streaming=True),
@@ -82,6 +88,8 @@ _OPTIONS = {
     "cost": {"type": float, "help": "cost of contacting a customer"},
     "gain": {"type": float, "help": "gain from keeping one who would have left"},
     "seed": {"type": int, "help": "seed of all random choices"},
+    "max_rows": {"type": int, "help": "most labelled rows to fit the model on"},
+    "fallback": {"required": True, "help": "Parquet order lines to use if the CSV is unusable"},
     "model_dir": {"required": True, "help": "folder of a saved model"},
     "every": {"help": "run at an interval such as '1 minute', instead of catching up once"},
 }
@@ -94,7 +102,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     read = read_stream if job.streaming else read_as_stored
     tables = [read(spark, given["input"], name) for name in job.tables]
-    result = job.run(*tables, given["output"], **_keywords(job, given))
+    if "fallback" in given:
+        given["fallback"] = spark.read.parquet(given["fallback"])
+    result = job.run(*(tables or (spark, given["input"])), given["output"], **_keywords(job, given))
     if job.streaming:
         result.awaitTermination()
     print(result.path if isinstance(result, Version) else given["output"])
@@ -109,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         files = " and ".join(f"{table}.parquet" for table in job.tables)
-        command.add_argument("input", help=f"folder that holds {files}")
+        source = f"folder that holds {files}" if files else "CSV file or folder of CSV files"
+        command.add_argument("input", help=source)
         command.add_argument("output", help="folder to publish the results in")
         for parameter in job.parameters:
             _, options = _COMPOSITES.get(parameter, (None, [parameter]))

@@ -2,6 +2,7 @@
 
 Each batch publishes, in one step, its own totals per day and order and the new table of days.
 Earlier lines are never read again, and an order that spans batches still counts once a day.
+To tell that, a batch looks up earlier orders only in the months that it has lines for.
 """
 
 from itertools import pairwise
@@ -10,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import with_known
+from tillwise.functions.dates import month_key
 from tillwise.functions.money import from_cents, line_cents
 from tillwise.functions.numbers import sum_or_zero
 from tillwise.operators.joins import stack_tables
-from tillwise.sources.outputs import OutputFolder
+from tillwise.sources.outputs import OutputFolder, Version
 
 BACKFILL_BATCHES = 3
+_BEFORE_ALL_LINES = -(2**63)
 _DAY_ORDER = ["order_day", "order_id"]
 
 
-def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
-    """Merge the batch with this number. Numbers must rise; replaying one changes nothing."""
+def merge_batch(
+    lines: DataFrame, output_dir: str, batch: int, last_line_id: int | None = None
+) -> None:
+    """Merge the batch with this number. Numbers must rise; replaying one changes nothing.
+
+    ``last_line_id`` records that with this batch all lines up to that id have been merged.
+    """
     folder = OutputFolder(lines.sparkSession, output_dir)
     if folder.is_complete(batch):
         return
@@ -33,28 +41,53 @@ def merge_batch(lines: DataFrame, output_dir: str, batch: int) -> None:
         .groupBy(F.to_date("order_date").alias("order_day"), "order_id")
         .agg(F.count("*").alias("line_count"), F.sum(line_cents()).alias("cents"))
     )
+    by_month = per_order.withColumn("month", month_key("order_day")).hint("rebalance", "month")
+    history = _progress(previous)["months"]
     with folder.new_version(batch) as version:
-        orders = version.write("orders", per_order)
+        orders = version.write("orders", by_month, partition_by="month")
+        months = [month for (month,) in orders.select("month").distinct().collect()]
         parts = [orders.withColumn("orders", F.isnotnull("order_id").cast("bigint"))]
         if previous:
+            parts.append(previous.read("days"))
+        if earlier := [part for month in months for part in history.get(month, [])]:
+            known = lines.sparkSession.read.parquet(*(f"{output_dir}/{part}" for part in earlier))
             # Spark knows the stored batch's size, so a small one spares the history a shuffle.
-            counted = folder.read_log("orders").join(orders, _DAY_ORDER, "left_semi")
-            corrections = counted.select(_DAY_ORDER).distinct().withColumn("orders", F.lit(-1))
-            parts += [previous.read("days"), corrections]
+            counted = known.join(orders, _DAY_ORDER, "left_semi")
+            parts.append(counted.select(_DAY_ORDER).distinct().withColumn("orders", F.lit(-1)))
         totals = (sum_or_zero(name).alias(name) for name in ("line_count", "orders", "cents"))
         version.write("days", stack_tables(parts).groupBy("order_day").agg(*totals))
+        for month in months:
+            history.setdefault(month, []).append(f"{version.name}/orders/month={month}")
+        version.write_note("progress", {"months": history, "last_line_id": last_line_id})
 
 
 def backfill(lines: DataFrame, output_dir: str, batches: int = BACKFILL_BATCHES) -> None:
-    """Load existing lines in ranges of ``line_id``. Run again after a stop, it does the rest."""
-    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    first, end = first or 0, (last or 0) + 1
-    cuts = [first + (end - first) * step // batches for step in range(batches + 1)]
-    for batch, (start, stop) in enumerate(pairwise(cuts)):
-        merge_batch(lines.where(F.col("line_id").between(start, stop - 1)), output_dir, batch)
+    """Merge, in ranges of ``line_id``, the lines after the last one that a backfill has merged.
+
+    Run again, after a stop or when lines with higher ids have arrived, it does the rest.
+    """
+    previous = OutputFolder(lines.sparkSession, output_dir).latest()
+    done = _progress(previous)["last_line_id"]
+    if previous and done is None:
+        raise ValueError(f"batch {previous.number} does not tell up to which line it went")
+    waiting = lines.where(F.col("line_id") > done) if previous else lines
+    first, last = waiting.agg(F.min("line_id"), F.max("line_id")).first()
+    if first is None:
+        if not previous:
+            merge_batch(lines.limit(0), output_dir, 0, _BEFORE_ALL_LINES)
+        return
+    cuts = [first + (last + 1 - first) * step // batches for step in range(batches + 1)]
+    for batch, (start, stop) in enumerate(pairwise(cuts), previous.number + 1 if previous else 0):
+        own = lines.where(F.col("line_id").between(start, stop - 1))
+        merge_batch(own, output_dir, batch, stop - 1)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Lines, distinct orders and revenue per day, over all batches merged so far."""
     days = OutputFolder(spark, output_dir).read("days")
     return days.select("order_day", "line_count", "orders", from_cents("cents").alias("revenue"))
+
+
+def _progress(version: Version | None) -> dict:
+    """Where each month's orders are stored, and the last line id merged, if that is known."""
+    return version.read_note("progress") if version else {"months": {}, "last_line_id": None}

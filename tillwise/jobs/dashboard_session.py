@@ -10,6 +10,7 @@ from tillwise.jobs import order_dataset, sales_dashboard
 from tillwise.operators import sales
 from tillwise.operators.joins import stack_tables
 from tillwise.operators.selection import Selection
+from tillwise.sources.csv_files import FILE_ORDER, Export, check_orders
 from tillwise.sources.outputs import OutputFolder, Version
 from tillwise.sources.tables import ORDER_COLUMNS
 from tillwise.sources.uploads import ACCEPTED, order_records, statuses
@@ -32,6 +33,12 @@ class Dataset:
         """The ``source`` of the lines (file, fallback or upload), with a reason or an upload id."""
         return self.version.read_note("origin")
 
+    def lines(self) -> DataFrame:
+        """The order lines, from the version itself or from where a fallback table already lay."""
+        if self.version.has("orders"):
+            return self.version.read("orders")
+        return sales.with_revenue(self.version.spark.read.parquet(self.origin()["location"]))
+
     def choices(self) -> dict[str, DataFrame]:
         """What the filters offer, by table name."""
         return {name: self.version.read(name) for name in _CHOICE_KEYS}
@@ -42,7 +49,7 @@ class Dataset:
         """The panels by name. A date bound that is not set opens at the dataset's own."""
         first, last = self.version.read("date_bounds").first()
         bounded = replace(selection, start=selection.start or first, end=selection.end or last)
-        return sales_dashboard.panels(self.version.read("orders"), bounded, top)
+        return sales_dashboard.panels(self.lines(), bounded, top)
 
     def screen(self, selection: Selection = Selection()) -> DataFrame:
         """All panels and filter choices as one table, with the dataset's ``source`` on each row."""
@@ -62,29 +69,49 @@ class DashboardSession:
     spark: SparkSession
     output_dir: str
 
-    def start(self, start_up_file: DataFrame, fallback: DataFrame) -> Dataset:
-        """Serve the start-up file, a table of at most one upload, or else the fallback lines."""
-        verdicts = statuses(start_up_file).take(2)
-        if len(verdicts) > 1:
-            raise ValueError("there can be only one start-up file")
-        if verdicts and verdicts[0]["status"] == ACCEPTED:
-            lines, origin = order_records(start_up_file), {"source": "file"}
-        else:
-            lines = sales.with_revenue(require_columns(fallback, ORDER_COLUMNS))
-            reason = verdicts[0]["reason"] if verdicts else "there is no start-up file"
-            origin = {"source": "fallback", "reason": reason}
+    def start(self, start_up_file: str | DataFrame, fallback: str | DataFrame) -> Dataset:
+        """Serve the start-up file if it is there and valid, and otherwise the fallback lines.
+
+        The file is a CSV path or a table of at most one upload. A fallback given as the path of a
+        Parquet table is served from there and must stay as it is; a DataFrame is stored first.
+        """
+        is_path = isinstance(start_up_file, str)
+        export = check_orders(self.spark, start_up_file) if is_path else _checked(start_up_file)
+        origin = {"source": "fallback", "reason": export.reason}
         with OutputFolder(self.spark, self.output_dir).new_version() as version:
-            version.write_all({"orders": lines, **sales.filter_choices(lines)})
+            if export.status == ACCEPTED:
+                origin = {"source": "file"}
+                version.write("orders", export.lines.drop(FILE_ORDER))
+            elif isinstance(fallback, str):
+                require_columns(self.spark.read.parquet(fallback), ORDER_COLUMNS)
+                origin["location"] = fallback
+            else:
+                lines = require_columns(fallback, ORDER_COLUMNS)
+                version.write("orders", sales.with_revenue(lines))
             version.write_note("origin", origin)
+            order_dataset.write_choices(version, Dataset(version).lines())
         return Dataset(version)
 
+    def replace(self, path: str) -> DataFrame:
+        """Serve a CSV file or folder from now on, if it is valid, and return its status."""
+        return order_dataset.replace_from_path(self.spark, path, self.output_dir).read("status")
+
     def upload(self, uploads: DataFrame) -> DataFrame:
         """Apply uploads in order of arrival and return each one's status."""
         return order_dataset.replace_from_uploads(uploads, self.output_dir).read("status")
 
     def current(self) -> Dataset:
         """The dataset now in force."""
-        version = OutputFolder(self.spark, self.output_dir).latest(having="orders")
+        version = OutputFolder(self.spark, self.output_dir).latest(having="origin.json")
         if version is None:
             raise FileNotFoundError(f"no dashboard has been started in {self.output_dir}")
         return Dataset(version)
+
+
+def _checked(upload: DataFrame) -> Export:
+    verdicts = statuses(upload).take(2)
+    if len(verdicts) > 1:
+        raise ValueError("there can be only one start-up file")
+    if not verdicts:
+        return Export("no_file", "there is no start-up file")
+    return Export(verdicts[0]["status"], verdicts[0]["reason"], order_records(upload))

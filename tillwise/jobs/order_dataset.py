@@ -4,7 +4,9 @@ Every job publishes a whole new version of the table ``orders``, so readers see
 the new one and never a mix.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import require_columns, with_known
@@ -12,17 +14,19 @@ from tillwise.functions.dates import moment
 from tillwise.functions.money import total_revenue
 from tillwise.operators import sales
 from tillwise.operators.joins import broadcast_if_small, stack_tables
-from tillwise.operators.ordering import SLICE, range_slices, with_running_max
+from tillwise.operators.ordering import SLICE, number_rows, range_slices, with_running_max
+from tillwise.session import each_concurrently, small_table
+from tillwise.sources.csv_files import FILE_ORDER, check_orders
 from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import checkpoint, working_tables
 from tillwise.sources.tables import ORDER_COLUMNS
 from tillwise.sources.uploads import ACCEPTED, ARRIVAL, order_records, statuses
 
 
 def store_sorted(lines: DataFrame, output_dir: str) -> Version:
-    """Store all lines in date order, each with its revenue."""
+    """Store all lines in date order, each with its revenue and its ``position`` from 1."""
     priced = sales.with_revenue(require_columns(lines, ORDER_COLUMNS))
-    ordered = sales.in_date_order(priced, "line_id")
+    ordered = number_rows(priced, sales.date_order("line_id"), "position")
     return OutputFolder(lines.sparkSession, output_dir).publish({"orders": ordered})
 
 
@@ -37,24 +41,58 @@ def replace_from_uploads(uploads: DataFrame, output_dir: str, number: int | None
     serving = _arrival_in_force(folder)
     verdicts = checkpoint(statuses(uploads))
     accepted = F.when(F.col("status") == ACCEPTED, F.struct(*ARRIVAL))
-    history = with_running_max(range_slices(verdicts, ARRIVAL), ARRIVAL, accepted, "in_force")
-    in_force = F.greatest("in_force", serving)["upload_id"]
-    tables = {"status": history.withColumn("active_upload_id", in_force).drop("in_force", SLICE)}
-
     newer = F.isnull(serving) | (accepted > serving)
-    winner = verdicts.agg(F.max(F.when(newer, accepted))).first()[0]
-    with folder.new_version(number) as version:
-        if winner:
+
+    def write_status(version: Version, verdicts: DataFrame) -> None:
+        history = with_running_max(range_slices(verdicts, ARRIVAL), ARRIVAL, accepted, "in_force")
+        in_force = F.greatest("in_force", serving)["upload_id"]
+        active = history.withColumn("active_upload_id", in_force)
+        version.write("status", active.drop("in_force", SLICE))
+
+    def write_winner(version: Version, uploads: DataFrame) -> None:
+        if winner := verdicts.agg(F.max(F.when(newer, accepted))).first()[0]:
             chosen = uploads.where(F.col("upload_id") == winner["upload_id"])
-            records = checkpoint(order_records(chosen))
-            tables["orders"] = sales.in_date_order(records, "record_no")
-            tables |= sales.filter_choices(records)
             origin = {"upload_id": winner["upload_id"], "uploaded_at": str(winner["uploaded_at"])}
+            _write_dataset(version, checkpoint(order_records(chosen)), "record_no")
             version.write_note("origin", {"source": "upload", **origin})
-        version.write_all(tables)
+
+    with folder.new_version(number) as version:
+        steps = (write_status, verdicts), (write_winner, uploads)
+        each_concurrently([(partial(step, version), table) for step, table in steps])
     return version
 
 
+def replace_from_path(spark: SparkSession, path: str, output_dir: str) -> Version:
+    """Replace the dataset by a CSV file or folder of any size, if every record of it is valid.
+
+    The table ``status`` has the ``path``, its ``status``, and its ``row_count`` or the reason for
+    refusing it. A refused export leaves the dataset as it was.
+    """
+    export, row_count = check_orders(spark, path), None
+    with OutputFolder(spark, output_dir).new_version() as version:
+        if export.status == ACCEPTED:
+            with working_tables(spark, "export") as keep:
+                _write_dataset(version, keep(export.lines), FILE_ORDER)
+            version.write_note("origin", {"source": "file", "path": path})
+            row_count = version.read("orders").count()
+        status = [(path, export.status, row_count, export.reason)]
+        schema = "path string, status string, row_count bigint, reason string"
+        version.write("status", small_table(spark, status, schema))
+    return version
+
+
+def write_choices(version: Version, lines: DataFrame) -> None:
+    """Write what the dashboard's filters offer for these lines."""
+    version.write_all(sales.filter_choices(lines))
+
+
+def _write_dataset(version: Version, stored: DataFrame, tiebreak: str) -> None:
+    ordered = stored.orderBy(*sales.date_order(tiebreak)).drop(FILE_ORDER)
+    each_concurrently(
+        [(partial(version.write, "orders"), ordered), (partial(write_choices, version), stored)]
+    )
+
+
 def _arrival_in_force(folder: OutputFolder) -> Column:
     """When the upload now being served arrived; null if the dataset is not from an upload."""
     current = folder.latest(having="origin.json")
@@ -93,9 +131,11 @@ def merged_lines(stored: DataFrame, restated: DataFrame) -> DataFrame:
         .where("latest.is_new")
         .select("order_id", "latest.upload_id")
     )
-    kept = stored.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_anti")
+    # Lines without an order id stay in any case, and would all meet in one task of the join.
+    named, unnamed = with_known(stored, "order_id"), stored.where(F.isnull("order_id"))
+    kept = named.join(broadcast_if_small(winners.select("order_id")), "order_id", "left_anti")
     added = restated.join(broadcast_if_small(winners), ["order_id", "upload_id"], "left_semi")
-    return stack_tables([kept.select(stored.columns), added])
+    return stack_tables([unnamed, kept, added])
 
 
 def order_totals(merged: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Recompute every panel of the sales dashboard for one selection of filters."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import require_columns
+from tillwise.jobs.order_dataset import write_choices
 from tillwise.operators import sales
 from tillwise.operators.customers import rfm_with_segment
 from tillwise.operators.joins import stack_tables
 from tillwise.operators.selection import Selection
+from tillwise.session import each_concurrently
+from tillwise.sources.csv_files import load_or_fallback
 from tillwise.sources.outputs import OutputFolder, Version
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.tables import ORDER_COLUMNS
 
 NO_DATA = "No data"
@@ -33,35 +38,78 @@ def run(
     selection: Selection = Selection(),
     top: int = sales.TOP_PRODUCTS,
 ) -> Version:
-    """Write the five panels, a ``panel_status`` for each, and the unfiltered filter choices."""
-    tables = panels(lines, selection, top) | sales.filter_choices(lines)
+    """Write the five panels, a ``panel_status`` for each, and the unfiltered filter choices.
+
+    The table ``hierarchy`` has the segment chart's rows with their subtotals. The lines are read
+    twice: once for the selection that all panels share, and once for the choices.
+    """
     with OutputFolder(lines.sparkSession, output_dir).new_version() as version:
-        version.write_all(tables)
-        version.write("panel_status", panel_status({name: version.read(name) for name in PANELS}))
+        _write_screen(version, lines, selection, top)
+    return version
+
+
+def run_from_path(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    fallback: DataFrame,
+    selection: Selection = Selection(),
+    top: int = sales.TOP_PRODUCTS,
+) -> Version:
+    """Write the dashboard of a CSV file or folder, or of the fallback if that is absent or invalid.
+
+    The note ``origin`` tells the ``source``, file or fallback, and the ``reason`` for falling back.
+    """
+    loaded = load_or_fallback(spark, path, fallback)
+    with OutputFolder(spark, output_dir).new_version() as version:
+        _write_screen(version, loaded.lines, selection, top)
+        version.write_note("origin", {"source": loaded.source, "reason": loaded.reason})
     return version
 
 
 def panels(
     lines: DataFrame, selection: Selection = Selection(), top: int = sales.TOP_PRODUCTS
 ) -> dict[str, DataFrame]:
-    """The panels by name.
+    """The panels by name, and the ``hierarchy``, from one scan of the lines."""
+    recipes = _recipes(lines, selection, top)
+    return dict(zip(recipes, each_concurrently(list(recipes.values()))))
+
+
+def _recipes(
+    lines: DataFrame, selection: Selection, top: int
+) -> dict[str, tuple[Callable[[DataFrame], DataFrame], DataFrame]]:
+    """Each table's report and the stored lines that it is made from.
 
     The product ranking and the customers ignore the product filter, and the segment chart ignores
     the segment filter, because each is there to compare across what that filter would remove.
     """
-    require_columns(lines, ORDER_COLUMNS)
-    selected = selection.apply(lines)
-    any_product = replace(selection, products=None).apply(lines)
-    any_segment = replace(selection, segment=None).apply(lines)
+    any_product, any_segment = replace(selection, products=None), replace(selection, segment=None)
+    needed = any_product.condition() | any_segment.condition()
+    shared = checkpoint(require_columns(lines, ORDER_COLUMNS).where(needed).select(*ORDER_COLUMNS))
     return {
-        "trend": sales.trend(selected),
-        "totals": sales.kpis(selected),
-        "top_products": sales.top_products(any_product, top),
-        "segments": sales.segment_breakdown(any_segment),
-        "rfm": rfm_with_segment(any_product),
+        "trend": (sales.trend, selection.apply(shared)),
+        "totals": (sales.kpis, selection.apply(shared)),
+        "top_products": (partial(sales.top_products, n=top), any_product.apply(shared)),
+        "segments": (sales.segment_breakdown, any_segment.apply(shared)),
+        "hierarchy": (sales.segment_rollup, any_segment.apply(shared)),
+        "rfm": (rfm_with_segment, any_product.apply(shared)),
     }
 
 
+def _write_screen(version: Version, lines: DataFrame, selection: Selection, top: int) -> None:
+    def write_panel(name: str, report: Callable, selected: DataFrame) -> None:
+        version.write(name, report(selected))
+
+    def write_panels(lines: DataFrame) -> None:
+        recipes = _recipes(lines, selection, top).items()
+        work = [(partial(write_panel, name, report), rows) for name, (report, rows) in recipes]
+        each_concurrently(work)
+        version.write("panel_status", panel_status({name: version.read(name) for name in PANELS}))
+
+    require_columns(lines, ORDER_COLUMNS)
+    each_concurrently([(write_panels, lines), (partial(write_choices, version), lines)])
+
+
 def panel_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The panels as one table, with up to three text keys, ``revenue``, ``n`` and ``measure``."""
     parts = []

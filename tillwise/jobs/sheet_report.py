@@ -1,36 +1,75 @@
-"""Report total sales and the best-selling product from a folder of shop sheets."""
+"""Report total sales and the best-selling product from shop sheets or from CSV on storage."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import line_cents
+from tillwise.functions.columns import require_columns
+from tillwise.functions.money import line_cents, line_revenue, total_revenue
 from tillwise.functions.numbers import sum_or_zero
-from tillwise.operators.profiling import preview, profile
+from tillwise.functions.parsing import parse_decimal
+from tillwise.operators.ordering import number_rows
+from tillwise.operators.profiling import numeric_columns, preview, profile
 from tillwise.operators.sales import best_line
+from tillwise.sources.csv_files import FILE_ORDER, scan_csv
 from tillwise.sources.outputs import OutputFolder, Version
 from tillwise.sources.sheets import RECORD_ORDER, SHEET_COLUMNS, sheet_records
 
 
 def run(sheets: DataFrame, output_dir: str) -> Version:
     """Write all ``records`` with their sales, ``first_records``, ``columns`` and ``summary``."""
-    with OutputFolder(sheets.sparkSession, output_dir).new_version() as version:
-        records = version.write("records", sheet_records(sheets))
-        version.write_all(
-            {
-                "first_records": preview(records, RECORD_ORDER),
-                "columns": profile(records.select(*SHEET_COLUMNS)),
-                "summary": summary(records),
-            }
-        )
-    return version
+    return _report(sheet_records(sheets), RECORD_ORDER, output_dir)
+
+
+def run_from_path(spark: SparkSession, path: str, output_dir: str) -> Version:
+    """Write the sales report of a CSV file or folder of any size, with records in file order.
+
+    The files need ``product``, ``units_sold`` and ``price``. Every column keeps its inferred type,
+    and a record whose units or price is no number has no sales.
+    """
+    table = require_columns(scan_csv(spark, path, with_order=True), SHEET_COLUMNS)
+    records = number_rows(table, [FILE_ORDER], "record_no").drop(FILE_ORDER)
+    sales = line_revenue(*_units_and_price(records))
+    return _report(records.withColumn("sales", sales), ["record_no"], output_dir)
+
 
+def with_totals(records: DataFrame) -> DataFrame:
+    """Add to records of ``run_from_path`` the ``total_sales`` and whether each is the ``best``."""
+    total = total_revenue(line_cents(*_units_and_price(records))).alias("total")
+    best = best_line("sales", "record_no", ["record_no"]).alias("best")
+    overall = records.agg(F.struct(total, best)).scalar()
+    is_best = F.col("record_no").eqNullSafe(overall["best"])
+    return records.withColumns({"total_sales": overall["total"], "best": is_best})
 
-def summary(records: DataFrame) -> DataFrame:
+
+def summary(records: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """One row of totals. The best product is that of the largest single record."""
     return records.agg(
         F.count("*").alias("records"),
         F.count("sales").alias("priced_records"),
-        (sum_or_zero(line_cents("units_sold", "price")) / 100).alias("total_sales"),
-        best_line("sales", "product", RECORD_ORDER).alias("best_product"),
+        (sum_or_zero(line_cents(*_units_and_price(records))) / 100).alias("total_sales"),
+        best_line("sales", "product", order).alias("best_product"),
         F.max("sales").alias("best_line_sales"),
     )
+
+
+def _report(records: DataFrame, order: Sequence[str], output_dir: str) -> Version:
+    with OutputFolder(records.sparkSession, output_dir).new_version() as version:
+        records = version.write("records", records)
+        version.write_all(
+            {
+                "first_records": preview(records, order),
+                "columns": profile(records.drop(*order, "sales")),
+                "summary": summary(records, order),
+            }
+        )
+    return version
+
+
+def _units_and_price(records: DataFrame) -> list[Column]:
+    numeric = numeric_columns(records)
+    return [
+        F.col(name) if name in numeric else parse_decimal(F.col(name).cast("string"))
+        for name in ("units_sold", "price")
+    ]

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import with_known
-from tillwise.functions.dates import moment, whole_days
+from tillwise.functions.dates import moment, month_key, whole_days
 from tillwise.functions.money import from_cents, line_cents, total_revenue
+from tillwise.operators.joins import join_back
+from tillwise.sources.scratch import checkpoint
 
 
 def recency_in(rows: DataFrame, date_column: str) -> Column:
@@ -47,8 +49,64 @@ def dominant_value(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 
 def rfm_with_segment(lines: DataFrame) -> DataFrame:
-    """``rfm`` with each customer's most frequent segment."""
-    return rfm(lines).join(dominant_value(lines, "customer_id", "segment"), "customer_id", "left")
+    """``rfm`` with each customer's most frequent segment, from a single scan and with no join.
+
+    Every line counts once towards its customer's order and once towards their segment. Lines
+    without a customer are carried along to the end, since they too can hold the latest date.
+    """
+    by_order, by_segment = ["customer_id", "order_id"], ["customer_id", "segment"]
+    parts = (
+        lines.withColumn("cents", line_cents())
+        .groupingSets([by_order, by_segment], *by_order, "segment")
+        .agg(
+            F.count("*").alias("count"),
+            F.max("order_date").alias("last_order"),
+            F.when(F.grouping("order_id") == 1, F.sum("cents")).alias("cents"),
+        )
+    )
+    customers = checkpoint(
+        parts.groupBy("customer_id").agg(
+            F.max("last_order").alias("last_order"),
+            F.count("order_id").alias("frequency"),
+            total_revenue("cents").alias("monetary"),
+            _most_counted("segment"),
+        )
+    )
+    recency = recency_in(customers, "last_order").alias("recency")
+    return with_known(customers, "customer_id").select(
+        "customer_id", recency, "frequency", "monetary", "segment"
+    )
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """For the customers who first ordered in a month, their activity in each month since.
+
+    Lines without a customer or a date are left out, and a month without lines has no row.
+    """
+    dated = with_known(lines, "customer_id", "order_date")
+    month = F.trunc(F.to_date("order_date"), "month")
+    cohorts = dated.groupBy("customer_id").agg(F.min(month).alias("cohort"))
+    since = 12 * (F.year(month) - F.year("cohort")) + F.month(month) - F.month("cohort")
+    cells = (
+        join_back(dated, cohorts, ["customer_id"])
+        .groupBy("cohort", since.alias("months_since"))
+        .agg(
+            F.count_distinct("customer_id").alias("active_customers"),
+            F.count_distinct("order_id").alias("orders"),
+            total_revenue().alias("revenue"),
+        )
+    )
+    # The whole cohort is active in its first month, and the calendar bounds this window.
+    size = F.max("active_customers").over(Window.partitionBy("cohort"))
+    return cells.select(
+        month_key("cohort").alias("cohort_month"),
+        "months_since",
+        size.alias("cohort_size"),
+        "active_customers",
+        (F.col("active_customers") / size).alias("retention"),
+        "orders",
+        "revenue",
+    )
 
 
 def customer_values(lines: DataFrame) -> DataFrame:

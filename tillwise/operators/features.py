@@ -2,14 +2,14 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_column
 from tillwise.functions.money import round_cents
 from tillwise.functions.numbers import clip, indicator, logistic_score, nan_to_null
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.operators.ordering import number_rows
+from tillwise.operators.ordering import number_rows, number_within
 from tillwise.operators.profiling import categorical_columns, numeric_columns, profile, value_counts
 from tillwise.sources.scratch import checkpoint
 
@@ -134,9 +134,9 @@ def one_hot(rows: DataFrame, key: str, known: DataFrame, attributes: Sequence[st
     One row per key and attribute gives the ``width`` of its block of indicators and the
     ``hot_index`` of the single 1, which is null for a value that ``known`` lacks.
     """
-    index = F.row_number().over(Window.partitionBy("attribute").orderBy("category")) - 1
-    counts = category_counts(known, attributes)
-    codes = checkpoint(counts.select("attribute", "category", index.alias("hot_index")))
+    categories = category_counts(known, attributes).drop("n")
+    numbered = number_within(categories, "attribute", "category", "hot_index")
+    codes = checkpoint(numbered.withColumn("hot_index", F.col("hot_index") - 1))
     widths = dict.fromkeys(attributes, 0) | dict(codes.groupBy("attribute").count().collect())
     width = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("attribute")]
     values = impute(rows, {}, attributes).unpivot(key, list(attributes), "attribute", "category")

@@ -17,8 +17,8 @@ from tillwise.functions.columns import ColumnOrName
 from tillwise.sources.scratch import checkpoint
 
 SLICE = "_slice"
-SERIAL = "_serial"
 TRAILING_BLOCK_ROWS = 100_000
+_SERIAL = "_serial"
 _SERIAL_BITS = 33
 
 
@@ -36,26 +36,25 @@ def top_rows(
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort all rows and number them from 1 without gaps. The result stays in that order."""
-    return number_by_serial(checkpoint(sort_with_serial(df, order)), name)
-
-
-def sort_with_serial(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort all rows and add a ``SERIAL`` that rises with them, with a gap after each slice."""
-    return df.orderBy(*order).withColumn(SERIAL, F.monotonically_increasing_id())
-
-
-def number_by_serial(stored: DataFrame, name: str) -> DataFrame:
-    """Turn the serials of a stored ``sort_with_serial`` into row numbers, without a shuffle.
+    """Sort all rows and number them from 1 without gaps. The result stays in that order.
 
     A serial holds its slice in the upper bits and counts from 0 in the lower ones, so it takes only
     the size of each slice to close the gaps.
     """
-    own_slice = f"int(shiftright({SERIAL}, {_SERIAL_BITS}))"
+    stored = checkpoint(df.orderBy(*order).withColumn(_SERIAL, F.monotonically_increasing_id()))
+    own_slice = f"int(shiftright({_SERIAL}, {_SERIAL_BITS}))"
     sizes = dict(stored.groupBy(F.expr(own_slice)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first = F.expr(f"array({', '.join(map(str, firsts))})[{own_slice}]")
-    return stored.withColumn(name, first + F.col(SERIAL) % 2**_SERIAL_BITS).drop(SERIAL)
+    return stored.withColumn(name, first + F.col(_SERIAL) % 2**_SERIAL_BITS).drop(_SERIAL)
+
+
+def number_within(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number the rows of each group from 1, however many of them one group has."""
+    numbered = number_rows(df, [group, order], name)
+    starts = numbered.groupBy(group).agg((F.min(name) - 1).alias("_before"))
+    own = (F.col(name) - F.col("_before")).cast("int").alias(name)
+    return numbered.join(starts, group).select(*df.columns, own)
 
 
 def with_trailing_mean(

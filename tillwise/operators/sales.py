@@ -14,7 +14,8 @@ from tillwise.functions.columns import with_known
 from tillwise.functions.money import format_money, line_cents, line_revenue, total_revenue
 from tillwise.functions.numbers import ratio_or_zero, sum_or_zero
 from tillwise.functions.text import first_word, has_word, option_label
-from tillwise.operators.ordering import sort_with_serial, top_rows, with_trailing_mean
+from tillwise.operators.ordering import number_within, top_rows, with_trailing_mean
+from tillwise.sources.scratch import checkpoint
 
 PRODUCT = ("product_id", "product_name")
 DIMENSIONS = ("region", "segment")
@@ -38,9 +39,9 @@ def with_catalog_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return named.withColumn("listed", F.isnotnull("listed"))
 
 
-def in_date_order(lines: DataFrame, tiebreak: str) -> DataFrame:
-    """The lines sorted by date, undated ones last, with a serial that records this order."""
-    return sort_with_serial(lines, [F.asc_nulls_last("order_date"), tiebreak])
+def date_order(tiebreak: str) -> list[Column | str]:
+    """The order of stored lines: by date, with undated ones last."""
+    return [F.asc_nulls_last("order_date"), tiebreak]
 
 
 def best_line(value: str, label: str, order: Sequence[str]) -> Column:
@@ -168,8 +169,7 @@ def product_options(lines: DataFrame) -> DataFrame:
 def dimension_values(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Each drop-down's distinct ``choice`` values, with their ``position`` in sorted order."""
     values = lines.unpivot([], list(dimensions), "dimension", "choice")
-    position = F.row_number().over(Window.partitionBy("dimension").orderBy("choice"))
-    return with_known(values, "choice").distinct().withColumn("position", position)
+    return number_within(with_known(values, "choice").distinct(), "dimension", "choice", "position")
 
 
 def date_bounds(lines: DataFrame) -> DataFrame:
@@ -180,9 +180,12 @@ def date_bounds(lines: DataFrame) -> DataFrame:
 
 
 def filter_choices(lines: DataFrame) -> dict[str, DataFrame]:
-    """Everything that the dashboard's filters offer for a dataset, by table name."""
+    """Everything that the dashboard's filters offer for a dataset, by table name, from one scan."""
+    extremes = F.array(F.min("order_date"), F.max("order_date")).alias("order_date")
+    combinations = lines.groupBy(*PRODUCT, *DIMENSIONS).agg(extremes)
+    seen = checkpoint(combinations.withColumn("order_date", F.explode("order_date")))
     return {
-        "date_bounds": date_bounds(lines),
-        "product_options": product_options(lines),
-        "dimension_values": dimension_values(lines),
+        "date_bounds": date_bounds(seen),
+        "product_options": product_options(seen),
+        "dimension_values": dimension_values(seen),
     }

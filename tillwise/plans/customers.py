@@ -67,6 +67,11 @@ def quarterly_rfm_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_history(_lines(spark, data_dir), QUARTER_STARTS)
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in later months, and for how much."""
+    return customers.cohort_retention(_lines(spark, data_dir))
+
+
 def customer_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the customers' total revenue within each segment."""
     values = checkpoint(customers.customer_values(_lines(spark, data_dir)).drop("customer_id"))

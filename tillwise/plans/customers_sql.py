@@ -80,3 +80,18 @@ SELECT segment, {STATISTICS}
 FROM (SELECT segment, monetary AS x FROM ({CUSTOMER_RFM}))
 WHERE segment IS NOT NULL GROUP BY segment
 """
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH {LINES},
+placed AS (
+    SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_order,
+           strftime(first_order, '%Y-%m') AS cohort_month
+    FROM dated WHERE customer_id IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY 1)
+SELECT cohort_month, date_diff('month', first_order, order_date)::INTEGER AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS active_customers,
+       active_customers / cohort_size AS retention, count(DISTINCT order_id) AS orders,
+       {REVENUE} AS revenue
+FROM placed JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3
+"""

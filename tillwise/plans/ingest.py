@@ -9,7 +9,7 @@ from tillwise.operators.joins import stack_tables
 from tillwise.session import on_all_cores
 from tillwise.sources import sheets, uploads
 from tillwise.sources.scratch import fresh_folder
-from tillwise.sources.tables import ORDER_COLUMNS, read_table
+from tillwise.sources.tables import ORDER_COLUMNS, read_table, table_path
 
 RECORD_COLUMNS = ("upload_id", "record_no", *ORDER_COLUMNS, "revenue")
 
@@ -76,14 +76,16 @@ def upsert_uploaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_dataset.order_totals(version.read("orders"))
 
 
-def sales_dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_dashboard_session(
+    spark: SparkSession, data_dir: str, start_up_name: str = START_UP_FILE
+) -> DataFrame:
     """Everything that the dashboard shows at two ``stage``s: on start-up and after all uploads.
 
     It starts from the earliest upload that has the start-up file's name, and from ``order_lines``
     if that file is absent or invalid.
     """
-    sent, stored = _uploads(spark, data_dir), read_table(spark, data_dir, "order_lines")
-    start_up_file = sent.where(F.col("file_name") == START_UP_FILE).orderBy(*uploads.ARRIVAL)
+    sent, stored = _uploads(spark, data_dir), table_path(data_dir, "order_lines")
+    start_up_file = sent.where(F.col("file_name") == start_up_name).orderBy(*uploads.ARRIVAL)
     session = DashboardSession(spark, fresh_folder(spark, "dashboard-session"))
     stages = {"start_up": session.start(start_up_file.limit(1), stored)}
     session.upload(sent)
