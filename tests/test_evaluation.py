@@ -51,6 +51,27 @@ def test_metrics_at_one_half(scored):
     assert tuples(evaluation.with_metrics(counts)) == [(3, 1, 1, 5, 10, 0.8, 0.75, 0.75, 0.75)]
 
 
+def test_the_confusion_matrix_and_the_report_per_class(scored):
+    counts = evaluation.confusion_counts(scored, Campaign().contact())
+    matrix = evaluation.confusion_matrix(counts)
+    assert tuples(matrix) == [(0, 0, 2), (0, 1, 4), (1, 0, 0), (1, 1, 4)]
+    assert_same_rows(
+        evaluation.classification_report(counts).collect(),
+        [
+            ("class_0", 1.0, 1 / 3, 0.5, 6),
+            ("class_1", 0.5, 1.0, 2 / 3, 4),
+            ("accuracy", None, None, 0.6, 10),
+            ("macro_avg", 0.75, 2 / 3, 7 / 12, 10),
+            ("weighted_avg", 0.8, 0.6, 17 / 30, 10),
+        ],
+    )
+
+
+def test_reliability_compares_scores_and_outcomes_per_band(scored):
+    bands = evaluation.reliability(scored, bands=2)
+    assert_same_rows(bands.collect(), [(1, 5, 0.114, 0.2), (2, 5, 0.72, 0.6)])
+
+
 def test_the_business_threshold_includes_equality(scored):
     found = evaluation.threshold_metrics(scored, Campaign())
     assert tuples(found) == [(0.1, 4, 4, 0, 2, 0.5, 1, pytest.approx(2 / 3))]

@@ -1,11 +1,12 @@
 """Feature preparation on rows small enough to check by hand."""
 
+import math
+
 import pytest
 
-from tests.support import NAN, tuples
-from tillwise.ml import preparation
-from tillwise.ml.preparation import Preparation
-from tillwise.operators import features
+from tests.support import NAN, assert_same_rows, table, tuples
+from tillwise.ml.preparation import Preparation, scaled_feature_values
+from tillwise.operators import drift, features
 from tillwise.session import small_table
 
 
@@ -52,8 +53,55 @@ def test_features_are_scaled_by_what_was_learned(spark):
     assert [list(row.features) for row in prepared] == [[3, 0, 4, -1, 1], [0, 2, 0, -1, -1]]
     assert prepared[1].vip is None
 
+    values = scaled_feature_values(new.selectExpr("*", "vip AS key"), "key", known)
+    assert tuples(values.where("key").orderBy("position"), "raw_value", "scaled_value") == [
+        (5, 3),
+        (0.1, 0),
+        (4, 4),
+        (0, -1),
+        (1, 1),
+    ]
+
+
+def test_every_one_of_very_many_categories_gets_its_indicator(spark, many_slices):
+    known = spark.range(10_001).selectExpr("format_string('%05d', id) AS remark")
+    new = small_table(spark, [(1, "10000"), (2, "unseen")], "id int, remark string")
+    values = scaled_feature_values(new, "id", known)
+    assert values.count() == 2 * 10_001
+    assert_same_rows(values.where("raw_value = 1").collect(), [(1, 10_000, 1.0, 100.0)])
+    encoded = features.one_hot(new, "id", known, ["remark"]).orderBy("id")
+    assert tuples(encoded, "width", "hot_index") == [(10_001, 10_000), (10_001, None)]
+
+
+def test_the_rule_adds_up_its_terms(spark):
+    risky = {"contract": "Month-to-month", "payment_method": "Electronic check"}
+    rows = [
+        {**risky, "monthly_charges": 100.0, "tenure_months": 0},
+        {"monthly_charges": 215.0, "tenure_months": 10},
+        {**risky, "monthly_charges": NAN, "tenure_months": 1},
+    ]
+    risks = tuples(table(spark, "subscribers", rows).select(features.rule_risk()))
+    assert risks == [(pytest.approx(1 / (1 + math.exp(-0.2))),), (pytest.approx(0.5),), (None,)]
+
+
+def test_label_rates_count_gaps_as_a_category(spark):
+    rows = small_table(spark, [("a", 1), *[("a", 0)] * 3, (None, 1)], "plan string, label int")
+    rates = tuples(features.label_rates(rows, ["plan"]), "category", "n", "rate")
+    assert sorted(rates) == [("Missing", 1, 1), ("a", 4, 0.25)]
+
 
-def test_free_text_is_refused_as_a_predictor(spark, monkeypatch):
-    monkeypatch.setattr(preparation, "MOST_CATEGORIES", 10)
-    with pytest.raises(ValueError, match="categories"):
-        Preparation.fit(spark.range(11).selectExpr("string(id) AS remark"))
+def test_drift_counts_gaps_and_unseen_values_and_measures_distances(spark, many_slices):
+    schema = "x double, never double, plan string"
+    known = [(1.0, 1.0, "a"), (3.0, 1.0, "a"), (3.0, 1.0, "b"), (5.0, 1.0, ""), (NAN, 1.0, None)]
+    new = [(0.0, None, "a"), (4.0, None, "A"), (5.0, NAN, None), (6.0, None, None)]
+    training, intake = (small_table(spark, rows, schema) for rows in (known, new))
+    assert_same_rows(
+        drift.input_drift(training, intake).collect(),
+        [
+            ("x", "numeric", 0.2, 0.0, 2, 0.5),
+            ("never", "numeric", 0.0, 1.0, None, None),
+            ("plan", "categorical", 0.2, 0.5, 1, 0.5),
+        ],
+    )
+    nothing = drift.input_drift(training.limit(0), intake.limit(0))
+    assert [row[2:] for row in nothing.collect()] == [(None,) * 4] * 3

@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import ODD_ORDERS, ORDERS, order_lines
-from tests.support import assert_same_rows, sql_rows, table, tuples
+from tests.support import assert_same_rows, executed_plans, sql_rows, table, tuples
 from tillwise.functions.columns import MissingColumnsError
 from tillwise.jobs import customer_dashboard, sales_dashboard
-from tillwise.operators import customers, purchases, sales
-from tillwise.operators.selection import Selection
+from tillwise.operators import choices, customers, purchases, sales, summary, warehouse
+from tillwise.operators.selection import Selection, selection_totals
 from tillwise.plans import customers as customer_queries
 from tillwise.plans import customers_sql, sales_sql
 from tillwise.plans import sales as sales_queries
+from tillwise.session import small_table
 from tillwise.sources.sample_data import sample_orders
+from tillwise.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +69,90 @@ def test_rfm_with_a_tied_segment(lines):
     ]
 
 
+def test_cohorts_count_calendar_months(spark):
+    def line(order_id, day, customer, price):
+        return (order_id, day, customer, "p1", "Desk", 1, price, "North", "Consumer")
+
+    rows = [
+        line("o1", "2024-12-31", "a", 10.0),
+        line("o1", "2024-12-01", "b", 5.0),
+        line(None, "2025-01-01", "a", None),
+        line("o2", "2025-03-01", "c", -2.0),
+        line("o3", None, "c", 99.0),
+        line("o4", "2020-01-01", None, 99.0),
+    ]
+    assert sorted(tuples(customers.cohort_retention(order_lines(spark, rows)))) == [
+        ("2024-12", 0, 2, 2, 1, 1, 15),
+        ("2024-12", 1, 2, 1, 0.5, 0, 0),
+        ("2025-03", 0, 1, 1, 1, 1, -2),
+    ]
+
+
+def test_the_catalog_names_the_products_that_it_lists(spark, lines):
+    catalog = small_table(spark, [("p1", "Oak desk"), ("p2", None)], SCHEMAS["product_catalog"])
+    named = sales.with_catalog_names(lines, catalog).groupBy("product_id", "product_name", "listed")
+    expected = [("p1", "Oak desk", True, 2), ("p2", None, True, 5), ("p3", None, False, 2)]
+    assert sorted(tuples(named.count())) == expected
+
+
+def test_the_warehouse_trend_prices_lines_at_retail(spark):
+    monday, friday = datetime(2024, 1, 1, 9), datetime(2024, 1, 5)
+    rows = {
+        "lineitem": [(1, 1, 2.0), (1, 2, 1.0), (2, 9, 5.0), (3, 1, 1.0), (4, 2, 4.0)],
+        "orders": [(1, 1, monday), (2, 1, monday), (3, 1, friday), (4, 2, friday), (5, 2, monday)],
+        "customer": [(1, 1), (2, 2)],
+        "nation": [(1, 1), (2, 2)],
+        "region": [(1, "East"), (2, "West")],
+        "part": [(1, 10.0), (2, 0.5)],
+    }
+    tables = {name: small_table(spark, own, SCHEMAS[name]) for name, own in rows.items()}
+    assert sorted(tuples(warehouse.regional_trend(**tables))) == [
+        ("East", monday.date(), 20.5, 2, 20.5),
+        ("East", friday.date(), 10, 1, 15.25),
+        ("West", friday.date(), 2, 1, 2),
+    ]
+
+
+def test_totals_of_several_selections(lines):
+    chosen = {"all": Selection(), "lamps": Selection(products=["p2"]), "no": Selection(region="x")}
+    totals = selection_totals(lines, chosen)
+    assert tuples(totals) == [("all", 9, 600), ("lamps", 5, 240), ("no", 0, 0)]
+
+
+def test_a_wide_choice_counts_an_order_of_two_segments_once(lines):
+    north = "region = 'North' AND segment = 'ALL'"
+    assert tuples(choices.kpis(lines).where(north), "revenue", "orders") == [(300, 4)]
+    days = choices.daily_trend(lines).where(north).orderBy("order_day")
+    assert_same_rows(tuples(days, "orders", "ma7"), [(1, x) for x in (120.0, 90.0, 260 / 3, 75.0)])
+    best = choices.top_products(lines, 2).where(north)
+    assert tuples(best.orderBy("place"), "product_id", "revenue") == [("p2", 120), ("p1", 100)]
+
+
+def test_scatter_cells_are_named_by_their_lower_edges(lines):
+    cells = summary.scatter_cells(customers.rfm(lines), {"recency": 14, "frequency": 2})
+    assert sorted(tuples(cells)) == [(0, 0, 1), (0, 2, 2), (14, 0, 1)]
+
+
+def test_customers_rank_by_amount_and_then_by_name(bought):
+    ranked = purchases.ranked_customers(bought).orderBy("place")
+    assert tuples(ranked) == [("Yan", 800, 1), ("Bo", 600, 2), ("Ines", 600, 3)]
+
+
+def test_the_choices_of_one_filter_are_numbered_by_many_tasks(spark, many_slices):
+    lines = spark.range(500).selectExpr("format_string('%03d', id) AS region", "'only' AS segment")
+    with executed_plans(spark) as plans:
+        numbered = sorted(tuples(sales.dimension_values(lines)))
+    assert numbered == [*(("region", f"{n:03}", n + 1) for n in range(500)), ("segment", "only", 1)]
+    assert "Window" not in "".join(plans)
+
+
+def test_trend_keys_keep_a_fraction_of_a_second(spark):
+    moments = ["2024-05-01 01:02:03", "2024-05-01 01:02:03.5"]
+    lines = order_lines(spark, [("o1", moment, *ORDERS[0][2:]) for moment in moments])
+    trend = sales_dashboard.panel_rows(sales_dashboard.panels(lines)).where("panel = 'trend'")
+    assert sorted(row.key1 for row in trend.collect()) == moments
+
+
 def test_history_equals_rfm_of_the_earlier_lines(spark):
     lines = order_lines(spark, ORDERS + ODD_ORDERS)
     days = [date(2023, 1, 1), date(2024, 1, 9), date(2024, 4, 1), date(2025, 12, 1)]
@@ -128,6 +214,8 @@ def test_each_panel_applies_its_own_filters(lines, out):
         (2, "p2"),
     ]
     assert {row.segment for row in version.read("segments").collect()} == {"Consumer", "Corporate"}
+    subtotals = version.read("hierarchy").where("depth = 1")
+    assert tuples(subtotals, "region", "revenue", "unique_customers") == [("North", 120, 3)]
     assert sorted(tuples(version.read("rfm"), "customer_id", "recency", "segment")) == [
         ("c1", 10, "Consumer"),
         ("c2", 1, "Consumer"),
@@ -158,7 +246,7 @@ def test_customer_dashboard(bought, out):
 
 
 def test_a_month_of_a_small_shop(spark):
-    # Twelve purchases that are made up: customer, product, quantity and price.
+    # The demonstration purchases of FIXTURES.md: customer, product, quantity and price.
     rows = [
         ("Aarav", "Laptop", 1, 60000),
         ("Diya", "Headphones", 2, 2000),

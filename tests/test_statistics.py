@@ -122,7 +122,7 @@ def test_degenerate_groups_give_nulls_instead_of_errors(spark):
 
 
 def test_marketing_report(spark, out):
-    # A year of monthly sales that is made up, at a spend that rises each month.
+    # The demonstration year of FIXTURES.md: monthly sales at a spend that rises each month.
     sales = [54000, 58000, 60000, 63000, 64000, 68000, 70000, 72000, 75000, 77000, 80000, 82000]
     rows = [
         {"sales_amount": amount, "marketing_spend": 15_000 + 1_000 * month}
