@@ -1,3 +1,3 @@
-"""Sales reporting, statistics and churn modelling on Apache Spark."""
+"""Sales reporting, statistics, churn modelling and corpus preparation on Apache Spark."""
 
 __version__ = "0.1.0"
