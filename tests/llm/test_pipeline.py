@@ -44,7 +44,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, out):
     assert dropped == {
         "toxicity": [doc_id for doc_id, _ in TOXIC],
         "line_dedup": [102],
-        "near_dedup": [103, 9003],
+        "near_dedup": [103, 9003, 9004],
         "decontamination": [104],
     }
     rows = {row.doc_id: row for row in docs.collect()}
