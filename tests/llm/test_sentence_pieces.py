@@ -51,6 +51,11 @@ def test_odd_rows_very_long_texts_and_clashing_columns(spark, library, model):
     assert model.round_trip(documents(spark, [])).count() == 0
 
 
+def test_bytes_that_are_not_utf8(spark, library, model):
+    (row,) = model.encode(spark.sql("SELECT string(X'61FF62') AS text")).drop("text").collect()
+    assert row.token_ids == library.encode(b"a\xffb")
+
+
 def test_ids_that_no_text_gives(spark, library, model):
     word, lead_byte = library.piece_to_id(SPACE_MARK + "a"), library.piece_to_id("<0xC3>")
     lists = [[1, word, 2], [0, word], [lead_byte, lead_byte, word], [library.piece_to_id("<0x20>")]]

@@ -39,7 +39,8 @@ class PieceModel:
     """A vocabulary, with plain spaces for space marks, that encodes and decodes columns.
 
     Each row stands by itself, and a text of any length is encoded whole. A null text counts as
-    empty and has no ids, and null ids decode to the empty text.
+    empty and has no ids, and null ids decode to the empty text. A byte that is not valid UTF-8
+    counts as a replacement character.
     """
 
     ids: dict[str, int]
@@ -127,7 +128,7 @@ class _Codec:
         breaks[offsets] = True
         bounds = np.flatnonzero(breaks)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         words = words.dictionary_encode()
         packed = map(self._word_ids.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))
         in_order = pa.array(packed, pa.binary()).take(words.indices)
@@ -174,7 +175,8 @@ class _Codec:
         automaton.make_automaton()
         return automaton
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, data: bytes) -> bytes:
+        word = _as_text(data)
         # last[i] ends the prefix up to and including word[i]. It is empty where that character is
         # no piece, as is last[-1], which stands for the empty prefix.
         last, compatible = [""] * (len(word) + 1), self._compatible
