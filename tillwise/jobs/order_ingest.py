@@ -3,26 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import with_known
 from tillwise.functions.money import total_revenue
 from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.scratch import working_tables
-from tillwise.sources.uploads import ACCEPTED, UPLOAD, bad_records, order_records
+from tillwise.sources.uploads import ACCEPTED, bad_records, order_records, records_and_statuses
 
 
 def run(uploads: DataFrame, output_dir: str) -> Version:
     """Write the accepted files' ``orders``, and all ``files`` with their status and reason."""
-    spark = uploads.sparkSession
-    with working_tables(spark, "checked-uploads") as keep:
-        checked = keep(order_records(uploads, keep_empty=True))
-        row_count = F.when(F.col("status") == ACCEPTED, F.count("record_no")).alias("row_count")
-        files = checked.groupBy(*UPLOAD, "status", "reason").agg(row_count)
-        return OutputFolder(spark, output_dir).publish(
-            {
-                "orders": with_known(checked, "record_no").drop("status", "reason"),
-                "files": files.select(*UPLOAD, "status", "row_count", "reason"),
-            }
-        )
+    orders, files = records_and_statuses(uploads)
+    folder = OutputFolder(uploads.sparkSession, output_dir)
+    return folder.publish({"orders": orders, "files": files})
 
 
 def quarantine(uploads: DataFrame, output_dir: str) -> Version:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import csv_text
 from tillwise.functions.money import line_revenue
 from tillwise.functions.parsing import parse_decimal, parse_integer, parse_timestamp
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.tables import ORDER_COLUMNS
 
 UPLOAD = ("upload_id", "file_name", "uploaded_at")
@@ -52,9 +53,7 @@ def statuses(uploads: DataFrame) -> DataFrame:
 
     The status is the first that fits of no_file, empty, missing_columns, bad_records and ok.
     """
-    row_count = F.when(F.col("status") == ACCEPTED, F.size(csv_text.data_records("csv_text")))
-    row_count = row_count.cast("bigint").alias("row_count")
-    return _with_verdict(uploads).select(*UPLOAD, "status", row_count, "reason")
+    return _statuses(_with_verdict(uploads))
 
 
 def order_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -63,25 +62,40 @@ def order_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
     Other columns of a file are kept as text in the map ``extras``. With ``keep_empty``, a file that
     gives no records has one row without a ``record_no``, and all rows have a status and a reason.
     """
+    return _order_records(_with_verdict(uploads), keep_empty)
+
+
+def records_and_statuses(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both ``order_records`` and ``statuses``, for which each file is read and judged just once."""
+    judged = checkpoint(_with_verdict(uploads).drop("suspects", "fault"))
+    return _order_records(judged, keep_empty=False), _statuses(judged)
+
+
+def bad_records(uploads: DataFrame) -> DataFrame:
+    """The faulty records of the files with a complete header, each with its first ``reason``."""
+    fault = F.array_compact(F.array(_fault(F.col("text"), F.col("fields"))))
+    records = _records(_with_verdict(uploads), "bad_records", F.posexplode)
+    return records.select(*UPLOAD, "record_no", F.inline(fault))
+
+
+def _statuses(judged: DataFrame) -> DataFrame:
+    row_count = F.when(F.col("status") == ACCEPTED, F.size(csv_text.data_records("csv_text")))
+    return judged.select(*UPLOAD, "status", row_count.cast("bigint").alias("row_count"), "reason")
+
+
+def _order_records(judged: DataFrame, keep_empty: bool) -> DataFrame:
     values = {name: _field(F.col("fields"), name) for name in ORDER_COLUMNS}
     values |= {name: typed.parse(values[name]) for name, typed in _TYPED_COLUMNS.items()}
     extras = F.transform("kept_at", lambda position: csv_text.field_at("fields", position))
     verdict = ["status", "reason"] if keep_empty else []
     return (
-        _records(uploads, ACCEPTED, F.posexplode_outer if keep_empty else F.posexplode)
+        _records(judged, ACCEPTED, F.posexplode_outer if keep_empty else F.posexplode)
         .withColumns({**values, "extras": F.map_from_arrays("kept", extras)})
         .withColumn("revenue", line_revenue())
         .select(*UPLOAD, *verdict, "record_no", *ORDER_COLUMNS, "revenue", "extras")
     )
 
 
-def bad_records(uploads: DataFrame) -> DataFrame:
-    """The faulty records of the files with a complete header, each with its first ``reason``."""
-    fault = F.array_compact(F.array(_fault(F.col("text"), F.col("fields"))))
-    records = _records(uploads, "bad_records", F.posexplode)
-    return records.select(*UPLOAD, "record_no", F.inline(fault))
-
-
 def _with_header(uploads: DataFrame) -> DataFrame:
     required = F.lit(list(ORDER_COLUMNS))
     extra = F.array_except("header", required)
@@ -130,10 +144,10 @@ def _with_verdict(uploads: DataFrame) -> DataFrame:
     return faulted.withColumns({"status": status, "reason": reason})
 
 
-def _records(uploads: DataFrame, status: str, explode: Callable[[Column], Column]) -> DataFrame:
+def _records(judged: DataFrame, status: str, explode: Callable[[Column], Column]) -> DataFrame:
     """The ``record_no``, ``text`` and ``fields`` of each record in the files with this status."""
     texts = F.when(F.col("status") == status, csv_text.data_records("csv_text"))
-    records = _with_verdict(uploads).select("*", explode(texts).alias("index", "text"))
+    records = judged.select("*", explode(texts).alias("index", "text"))
     return records.withColumns(
         {"record_no": F.expr("bigint(index + 1)"), "fields": csv_text.fields("text")}
     )
