@@ -321,6 +321,17 @@ def test_any_csv_is_scanned_with_inferred_types(spark, tmp_path):
     )
 
 
+def test_integers_beyond_64_bits_keep_all_their_digits(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text(f"code\n1\n{10**20}")
+    assert tuples(csv_files.scan_csv(spark, str(tmp_path))) == [("1",), (str(10**20),)]
+
+
+def test_a_damaged_archive_gives_way_to_the_fallback(spark, tmp_path):
+    (tmp_path / "sales.csv.gz").write_text("not compressed at all")
+    loaded = csv_files.load_or_fallback(spark, str(tmp_path), order_lines(spark))
+    assert loaded.source == "fallback" and "cannot be read" in loaded.reason
+
+
 def test_a_bad_export_is_refused(spark, tmp_path):
     bad = tmp_path / "bad.csv"
     complaints = {

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,7 +108,7 @@ def scan_csv(
     fields = _read_fields(spark, path, date_columns)
     if fields is None:
         raise MalformedCsvError(f"{path} is empty")
-    inferred = fields.rows.agg(*(parsing.inferred_type(fields.text(name)) for name in fields.names))
+    inferred = fields.rows.agg(*(_inferred_type(fields.text(name)) for name in fields.names))
     types = dict(zip(fields.names, inferred.first())) | dict.fromkeys(date_columns, "timestamp")
     table = fields.typed(types, date_columns)
     return table if with_order else table.drop(FILE_ORDER)
@@ -169,7 +170,12 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fields | None:
     """Bind each record to its file's header, by a join. None if no file has a header."""
-    records = read_records(spark, path)
+    try:
+        records = read_records(spark, path)
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        raise MalformedCsvError(f"a file in {path} cannot be read") from error
     firsts = records.rows.groupBy("file").agg(F.min(F.struct("place", "text")).alias("first"))
     header = csv_text.fields(F.col("first.text")).alias("header")
     headers = checkpoint(firsts.select("file", F.col("first.place").alias("start"), header))
@@ -199,6 +205,13 @@ def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fi
     return _Fields(rows, names)
 
 
+def _inferred_type(text: Column) -> Column:
+    """The aggregate type of a column, where integers that outgrow 64 bits stay text."""
+    kind = parsing.inferred_type(text)
+    too_long = F.count(parsing.parse_integer(text)) < F.count(text)
+    return F.when((kind == "integer") & too_long, "text").otherwise(kind)
+
+
 def _order_lines(fields: _Fields, extra_types: Mapping[str, str]) -> DataFrame:
     typed = fields.typed({**extra_types, **_ORDER_TYPES}, (*ORDER_COLUMNS, "revenue"))
     return typed.withColumn("revenue", line_revenue())
