@@ -62,6 +62,14 @@ def test_the_forest_reaches_its_recall_at_the_threshold():
     assert not any(a & b for a, b in zip(reached[1::2], reached[2::2]))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85])
+def test_no_two_paths_lead_to_the_same_node(threshold):
+    forest = PathForest(threshold, 0.999, depth=15)
+    shingles = np.random.default_rng(8).integers(2**64, size=50, dtype=np.uint64)
+    nodes, _ = forest.descend(shingles, np.array([50]), *forest.roots(1), 5)
+    assert len(set(nodes)) == len(nodes)
+
+
 @pytest.mark.parametrize(
     ("similarity", "tile"),
     [(Similarity(), near_dedup.TILE_SHINGLES), (Similarity(leaf_size=2, levels=1), 9_000)],

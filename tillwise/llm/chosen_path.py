@@ -49,7 +49,9 @@ class PathForest:
 
     def roots(self, sets: int) -> tuple[np.ndarray, np.ndarray]:
         """The root of every tree for each of so many sets, and their number per set."""
-        return np.tile(hash_numbers(np.arange(self.trees)), sets), np.full(sets, self.trees)
+        # Hashed once more than the numbers of picks, or tree a's pick b would be tree b's pick a.
+        names = mix(hash_numbers(np.arange(self.trees)))
+        return np.tile(names, sets), np.full(sets, self.trees)
 
     def descend(
         self,
