@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import join_back
+
 # A link points from a document to one with a smaller id.
 LINKS = "doc_id long, root long"
 LINKS_PER_TASK = 1_000_000
@@ -55,7 +57,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _jump(links: DataFrame) -> DataFrame:
     """Point each link at its target's parent, and hand a document's spare links to its parent."""
     parents = links.groupBy("doc_id").agg(F.min("root").alias("parent"))
-    joined = links.join(parents, "doc_id").join(parents.toDF("root", "above"), "root", "left")
+    joined = join_back(links, parents, ["doc_id"])
+    joined = join_back(joined, parents.toDF("root", "above"), ["root"], "left")
     source = F.when(F.col("root") == F.col("parent"), F.col("doc_id")).otherwise(F.col("parent"))
     target = F.coalesce("above", "root")
     moved = joined.select(F.greatest(source, target), F.least(source, target))

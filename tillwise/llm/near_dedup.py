@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents with a chosen-path set similarity join.
 
 Documents with equal shingle sets collapse to one, which then descends the trees of a
-``PathForest``, a few levels per round. In each round:
+``PathForest``, a few levels per pass. In each pass:
 
 - a node whose members are all connected already has nothing more to tell;
 - a node with few members outside its largest component compares those with all members;
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import mix, offsets_of
@@ -25,6 +25,7 @@ from tillwise.llm.batches import list_column, list_lengths, map_slices
 from tillwise.llm.chosen_path import PathForest, similar_pairs
 from tillwise.llm.components import LINKS, connected_components, stars
 from tillwise.llm.words import NOT_SPACE, Texts, distinct
+from tillwise.operators.joins import join_back
 from tillwise.operators.ordering import top_rows
 from tillwise.session import small_table
 from tillwise.sources.scratch import store, working_tables
@@ -44,7 +45,7 @@ class Similarity:
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles reaches
     ``threshold``. ``recall`` is the least probability of finding a link; it applies to a pair right
-    at the threshold in nodes that stay crowded through all ``rounds`` of ``levels`` each. A node is
+    at the threshold in nodes that stay crowded through all ``passes`` of ``levels`` each. A node is
     crowded with more than ``leaf_size`` members outside its largest component.
     """
 
@@ -53,13 +54,13 @@ class Similarity:
     recall: float = 0.999
     leaf_size: int = 250
     levels: int = 5
-    rounds: int = 3
+    passes: int = 3
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
-        if min(self.shingle_words, self.leaf_size, self.levels, self.rounds) < 1:
-            raise ValueError("shingle_words, leaf_size, levels and rounds must be positive")
+        if min(self.shingle_words, self.leaf_size, self.levels, self.passes) < 1:
+            raise ValueError("shingle_words, leaf_size, levels and passes must be positive")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,18 +72,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with the links of all its texts. A row without an id links with nothing, has a null component
     and is kept.
     """
-    depth = similarity.levels * similarity.rounds
+    depth = similarity.levels * similarity.passes
     forest = PathForest(similarity.threshold, similarity.recall, depth)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with working_tables(docs.sparkSession, "near-dedup") as keep:
         sketches = keep(map_slices(texts, partial(_sketch, similarity, forest), _SKETCHES))
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = linkable.groupBy("high", "low").agg(F.min("doc_id").alias("root"))
-        classes = linkable.join(originals, ["high", "low"])
-        copies = keep(classes.where("doc_id != root").select("doc_id", "root"))
-        paths = classes.where("doc_id = root").select("doc_id", "n_shingles", "nodes")
-        links = _join(paths, texts, similarity, forest, keep)
-        roots = connected_components(links.unionByName(copies), keep)
+        originals, copies = _collapse_copies(sketches, keep)
+        links = _join(originals, texts, similarity, forest, keep)
+        roots = connected_components(links.union(copies), keep)
         named = sketches.where("doc_id IS NOT NULL").join(roots, "doc_id", "left")
         rows = named.unionByName(sketches.where("doc_id IS NULL"), allowMissingColumns=True)
         component = F.coalesce("root", "doc_id").alias("component_id")
@@ -91,13 +88,25 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, and of those with one id only the first by text."""
+    """The rows that ``near_duplicate_groups`` keeps; of those with one id, the first by text."""
     later = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     kept = top_rows(rows, ["row.text"], 1, by=["doc_id"]).join(later, "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _collapse_copies(
+    sketches: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The paths of the first document with each set, and links to it from the others."""
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "nodes"))
+    originals = keep(linkable.groupBy("high", "low").agg(F.min("doc_id").alias("root"), *alike))
+    copies = linkable.join(originals, ["high", "low"]).where("doc_id != root")
+    paths = originals.selectExpr("root AS doc_id", "n_shingles", "nodes")
+    return paths, keep(copies.select("doc_id", "root"))
+
+
 def _join(
     paths: DataFrame,
     texts: DataFrame,
@@ -106,13 +115,15 @@ def _join(
     keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Links that connect all similar documents, given the nodes that each has reached so far."""
-    members = keep(_in_mixed_nodes(paths.withColumn("label", F.col("doc_id"))))
+    # A member's label names its component, which at first is the document alone.
+    members = keep(_members(paths, having=F.count("*") > 1)).withColumn("label", F.col("doc_id"))
     needed = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
     sets = keep(map_slices(needed, partial(_whole_sets, similarity), _SETS))
     links = small_table(texts.sparkSession, [], LINKS)
-    for rounds_left in reversed(range(similarity.rounds)):
-        crowded = (F.col("outsiders") > similarity.leaf_size) & F.lit(rounds_left > 0)
-        members = keep(members.join(_pivots(members), "node").withColumn("crowded", crowded))
+    for passes_left in reversed(range(similarity.passes)):
+        crowded = (F.col("outsiders") > similarity.leaf_size) & F.lit(passes_left > 0)
+        members = join_back(members, _pivots(members), ["node"])
+        members = keep(members.withColumn("crowded", crowded))
         links = links.unionByName(keep(_compare(members, sets, similarity.threshold)))
         waiting = members.where("crowded")
         if not waiting.count():
@@ -122,20 +133,20 @@ def _join(
         deeper = map_slices(
             reached.join(sets, "doc_id"), partial(_branch, similarity, forest), _PATHS, "shingles"
         )
-        labelled = deeper.join(links, "doc_id", "left")
-        members = _in_mixed_nodes(keep(labelled.withColumn("label", F.coalesce("root", "doc_id"))))
+        labelled = deeper.join(links, "doc_id", "left").withColumn("label", F.nvl("root", "doc_id"))
+        members = _members(keep(labelled.drop("root")), having=F.min("label") < F.max("label"))
     return links
 
 
-def _in_mixed_nodes(paths: DataFrame) -> DataFrame:
-    """One row per document and node, for the nodes that hold more than one component ``label``."""
-    members = paths.select("doc_id", "n_shingles", "label", F.explode("nodes").alias("node"))
-    mixed = members.groupBy("node").agg((F.min("label") < F.max("label")).alias("mixed"))
-    return members.join(mixed.where("mixed"), "node", "left_semi")
+def _members(paths: DataFrame, having: Column) -> DataFrame:
+    """One row per document and node, for the nodes whose members meet an aggregate condition."""
+    members = paths.withColumn("node", F.explode("nodes")).drop("nodes")
+    chosen = members.groupBy("node").agg(having.alias("chosen")).where("chosen").select("node")
+    return join_back(members, chosen, ["node"], "left_semi")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
-    """Each node's largest component ``main``, its first member ``pivot``, and how many lie outside."""
+    """Each node's largest component ``main``, its first member ``pivot``, and the rest's size."""
     parts = members.groupBy("node", "label").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("first")
     )
@@ -168,7 +179,7 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     in_column = F.sequence(column, rows * columns - 1, columns)
     in_row = F.sequence(row * columns, (row + 1) * columns - 1)
     tiles = F.when(F.col("probe"), F.array_union(in_column, in_row)).otherwise(in_column)
-    tiled = pooled.join(blocks, pool).withColumn("tile", F.explode(tiles))
+    tiled = join_back(pooled, blocks, pool).withColumn("tile", F.explode(tiles))
     roles = tiled.select(
         *pool,
         "tile",
@@ -187,7 +198,7 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _sketch(similarity: Similarity, forest: PathForest, rows: pa.RecordBatch) -> list:
-    """Each set's size, the nodes it reaches in the first round, and its 128-bit fingerprint."""
+    """Each set's size, the nodes it reaches in the first pass, and its 128-bit fingerprint."""
     shingles, sizes = _shingle_sets(similarity, rows["text"])
     filled = np.flatnonzero(sizes)
     counts, high, low = np.zeros((3, len(sizes)), np.int64)
