@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs repeat their plans from batch to batch, which should not have to be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes of its own. Isolation would have the compiler ask for each class remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operator slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
