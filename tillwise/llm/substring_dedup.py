@@ -34,7 +34,7 @@ from tillwise.llm.documents import KEY, keyed_texts, with_findings
 from tillwise.llm.expressions import let, merge_spans
 from tillwise.llm.suffix_array import suffix_arrays
 from tillwise.llm.words import Texts
-from tillwise.operators.joins import stack_tables
+from tillwise.operators.joins import join_back, stack_tables
 from tillwise.sources.scratch import store, working_tables
 
 SHARD_PASSAGES = 16
@@ -106,7 +106,7 @@ def _suspects(
     with working_tables(blocks.sparkSession, "anchors") as keep_briefly:
         anchor = partial(_anchor, width, places)
         passages = keep_briefly(map_slices(blocks, anchor, _PASSAGES, "bytes", _BYTES_AT_ONCE))
-        repeated = passages.groupBy("shard").count().where("count > 1")
+        repeated = keep_briefly(passages.groupBy("shard").count().where("count > 1").drop("count"))
         return keep(_by_block(passages.join(repeated, "shard", "left_semi"), "suspects"))
 
 
@@ -153,11 +153,12 @@ def _bounded_shards(
     settled = []
     while True:
         with working_tables(passages.sparkSession, "passages") as keep_briefly:
-            equal = passages.groupBy("shard", "lead", "windows", "bytes")
+            # Storing the passages first frees the disk that the shuffled texts took up.
+            equal = keep_briefly(passages).groupBy("shard", "lead", "windows", "bytes")
             first = equal.agg(F.min(F.struct(*KEY, "start")).alias("first"))
             unique = keep_briefly(first.select("*", "first.*").drop("first"))
             sizes = unique.groupBy("shard").agg(F.count("*").alias("passages"))
-            counted = keep(unique.join(sizes, "shard"))
+            counted = keep(join_back(unique, sizes, ["shard"]))
         is_crowded = (F.col("passages") > SHARD_PASSAGES) & F.lit(places > 1)
         settled.append(counted.where(~is_crowded))
         if not counted.where(is_crowded).count():
@@ -188,7 +189,7 @@ def _split(passages: DataFrame, width: int, places: int) -> DataFrame:
 
 
 def _originals(passages: DataFrame, width: int) -> DataFrame:
-    """The runs of windows that occur nowhere earlier. A lone passage has nothing to be sorted with."""
+    """The runs of windows that occur nowhere earlier. A lone passage needs no sorting for that."""
     in_order = F.sort_array(F.collect_list(F.struct(*KEY, "start", "bytes"))).alias("members")
     shards = passages.where("passages > 1").groupBy("shard").agg(in_order)
     # Shards are sorted side by side, which goes best when they are equally long.
