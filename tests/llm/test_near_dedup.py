@@ -126,3 +126,12 @@ def test_the_query_matches_sql(spark, data_dir):
     found = queries.near_duplicates(spark, data_dir)
     expected = sql_rows(data_dir, queries_sql.NEAR_DUPLICATES, found.columns)
     assert_same_rows(found.collect(), expected)
+
+
+def test_rows_that_tie_on_id_and_text_keep_the_same_one_in_any_order(spark):
+    rows = [(1, "the same text", source) for source in ("feed", "crawl", None)]
+    survivors = []
+    for ordered in (rows, rows[::-1]):
+        docs = small_table(spark, ordered, "doc_id long, text string, source string").coalesce(1)
+        survivors += drop_near_duplicates(docs.selectExpr("*", "map(1, source) AS tags")).collect()
+    assert len(survivors) == 2 and survivors[0] == survivors[1]

@@ -88,10 +88,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps; of those with one id, the first by text."""
+    """The rows that ``near_duplicate_groups`` keeps, and of those with one id just the first.
+
+    They go by text and then by a hash of their other columns, so the choice repeats on any layout.
+    """
     later = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = top_rows(rows, ["row.text"], 1, by=["doc_id"]).join(later, "doc_id", "left_anti")
+    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    kept = top_rows(rows, ["row.text", others], 1, by=["doc_id"]).join(later, "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
