@@ -6,6 +6,9 @@ columns they were given. Every stage takes an empty table, null ids and null or
 its operator makes of these is told in that operator's docstring.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,14 @@ from tillwise.llm.near_dedup import drop_near_duplicates
 from tillwise.llm.queries import PIECE_MODEL, token_digests
 from tillwise.llm.sentence_pieces import PieceModel
 from tillwise.llm.toxicity import train_toxicity
+from tillwise.operators.joins import stack_tables
+from tillwise.session import build_session
+from tillwise.sources.outputs import OutputFolder
 from tillwise.sources.scratch import store, working_tables
 from tillwise.sources.tables import read_as_stored
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents calls toxic. Null and empty texts stay."""
@@ -83,3 +91,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = keep(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir), "corpus")
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> OutputFolder:
+    """Like ``run``, but keep each stage's table under its name, so that a stopped job can resume.
+
+    Stages that are complete in ``output_dir`` are not run again. Their tables would be out of date
+    if an input file had been added, removed or rewritten since, so that is refused.
+    """
+    folder, inputs = OutputFolder(spark, output_dir), _input_fingerprint(spark, sf_dir)
+    if (begun := folder.latest()) and begun.read_note("inputs") != inputs:
+        raise ValueError(f"{output_dir} was made from other input files; choose a new folder")
+    docs = read_as_stored(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES):
+        if not folder.is_complete(number):
+            with folder.new_version(number) as version:
+                version.write(name, stage(spark, docs, sf_dir))
+                version.write_note("inputs", inputs)
+        docs = folder.read(name)
+    return folder
+
+
+def _input_fingerprint(spark: SparkSession, sf_dir: str) -> int | None:
+    """A hash of the paths, sizes and times of the input files with rows. It reads no column."""
+    identity = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+    file = F.xxhash64(*identity).alias("file")
+    files = stack_tables(read_as_stored(spark, sf_dir, name).select(file) for name in INPUT_TABLES)
+    return files.distinct().agg(F.bit_xor("file")).first()[0]
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Start or resume the pipeline, and print how many documents each stage kept and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help=f"folder of the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="folder to publish the stages' tables in")
+    given = parser.parse_args(argv)
+    folder = publish(spark or build_session(), given.input, given.output)
+    for name, _ in STAGES:
+        version = folder.latest(having=name)
+        print(name, version.read(name).count(), f"{version.path}/{name}", sep="\t")
+
+
+if __name__ == "__main__":
+    main()
