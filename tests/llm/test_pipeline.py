@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, assert_untouched, documents, prose, stored, with_clashes
+from tests.support import Stopped
 from tillwise.session import small_table
 from tillwise.sources.scratch import store
 
@@ -58,6 +59,31 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, out):
     assert_untouched(encoded)
 
 
+def test_a_stopped_job_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise Stopped
+
+    def run_only(*names):
+        replaced = [(name, stage if name in names else stop) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", replaced)
+        corpus_pipeline.main([source, str(tmp_path / "out")], spark)
+
+    source, stages = str(tmp_path / "in"), corpus_pipeline.STAGES
+    write_corpus(spark, source, CLEAN + TOXIC + PLANTED)
+    with pytest.raises(Stopped):
+        run_only("toxicity", "line_dedup")
+    run_only("near_dedup", "decontamination", "sentencepiece")
+    _, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert counts == ("45", "44", "43", "42", "42")
+    encoded = spark.read.parquet(paths[-1]).where("lossless").collect()
+    assert sorted(row.doc_id for row in encoded) == [*range(40), 100, 101]
+
+    late = stored(spark, source).limit(1).withColumn("doc_id", F.lit(200).cast("long"))
+    late.write.mode("append").parquet(f"{source}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        run_only()
+
+
 def test_an_empty_corpus(spark, out):
     write_corpus(spark, out, [])
     assert corpus_pipeline.run(spark, out).count() == 0
