@@ -1,9 +1,10 @@
 """Estimating queries stay within their stated error of the exact results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import ODD_ORDERS, ORDERS, order_lines
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import assert_same_rows, executed_plans, sql_rows, tuples
 from tillwise.operators import sales as reports
 from tillwise.operators import sketches
 from tillwise.plans import sales, sales_sql, scores, scores_sql
@@ -58,6 +59,19 @@ def test_an_estimate_ignores_repeats_order_and_partitioning(spark, size):
     assert len(found) == 1 and close(found.pop(), size)
 
 
+def test_merging_in_bundles_changes_no_figure_and_keeps_the_scan_wide(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_BUNDLE", 3)
+    rows = spark.range(0, 60_000, 1, 16).selectExpr("id < 900 AS rare", "id % 25000 AS buyer")
+    bundled = sketches.sketch_groups(rows, ["rare"], {"n": F.lit(1)}, {"buyers": "buyer"})
+    at_once = rows.groupBy("rare").agg(
+        F.count("*"), sketches.estimate(sketches.distinct_sketch("buyer"))
+    )
+    with executed_plans(spark) as plans:
+        found = bundled.select("rare", "n", sketches.estimate("buyers")).collect()
+    assert_same_rows(found, at_once.collect())
+    assert plans and "Coalesce" not in "".join(plans)
+
+
 def test_every_range_of_months(spark, data_dir, lines):
     ranges = sales.approx_date_range_kpis(spark, data_dir).collect()
     months = lines.month.nunique()

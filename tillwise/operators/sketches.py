@@ -4,6 +4,8 @@ Only sketches are shuffled, never ids. The relative standard error is 0.8%, and
 a thousand are all but exact.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from tillwise.functions.dates import month_key
 from tillwise.functions.money import from_cents, line_cents
 from tillwise.functions.numbers import ratio_or_zero
 from tillwise.operators.sales import HIERARCHY, in_hierarchy, roll_up_hierarchy
-from tillwise.operators.summary import for_sketching
 
 LOG2_REGISTERS = 14
+PARTITIONS_PER_BUNDLE = 1_000
 
 
 def distinct_sketch(column: str) -> Column:
@@ -34,12 +36,29 @@ def estimate(sketch: ColumnOrName) -> Column:
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
+def sketch_groups(
+    df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
+) -> DataFrame:
+    """Each group's named ``sums``, and named sketches of its ``distinct`` columns.
+
+    Sketches are merged within bundles of input partitions first. So the scan keeps all its tasks,
+    and yet no task has to merge one sketch from each of them.
+    """
+    bundle = F.floor(F.spark_partition_id() / PARTITIONS_PER_BUNDLE)
+    bundles = df.withColumn("_bundle", bundle).groupBy(*keys, "_bundle").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(distinct_sketch(column).alias(name) for name, column in distinct.items()),
+    )
+    return bundles.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.hll_union_agg(name).alias(name) for name in distinct),
+    )
+
+
 def segment_customers(lines: DataFrame) -> DataFrame:
     """Exact lines and estimated customers at every level of region, segment and category."""
-    leaves = (
-        for_sketching(in_hierarchy(lines))
-        .groupBy(*HIERARCHY)
-        .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("customers"))
+    leaves = sketch_groups(
+        in_hierarchy(lines), HIERARCHY, {"lines": F.lit(1)}, {"customers": "customer_id"}
     )
     return roll_up_hierarchy(
         leaves,
@@ -50,15 +69,9 @@ def segment_customers(lines: DataFrame) -> DataFrame:
 
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """One small row per month: its revenue in cents and sketches of its orders and customers."""
-    return (
-        for_sketching(with_known(lines, "order_date"))
-        .groupBy(month_key("order_date").alias("month_key"))
-        .agg(
-            F.sum(line_cents()).alias("cents"),
-            distinct_sketch("order_id").alias("orders"),
-            distinct_sketch("customer_id").alias("customers"),
-        )
-    )
+    dated = with_known(lines, "order_date").withColumn("month_key", month_key("order_date"))
+    distinct = {"orders": "order_id", "customers": "customer_id"}
+    return sketch_groups(dated, ["month_key"], {"cents": line_cents()}, distinct)
 
 
 def range_kpis(summaries: DataFrame, from_month: str, to_month: str) -> DataFrame:

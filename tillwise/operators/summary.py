@@ -106,8 +106,8 @@ def scatter_cells(df: DataFrame, widths: Mapping[str, float], *measures: Column)
 def for_sketching(df: DataFrame) -> DataFrame:
     """The same rows in at most a few partitions per core.
 
-    One task merges all partial sketches of a group, so their number should follow the size of the
-    cluster and not that of the input.
+    ``percentile_approx`` does not hand out its sketch, so one task has to merge all of a group's
+    partial ones. Their number should follow the size of the cluster and not that of the input.
     """
     return df.coalesce(max(1_000, 4 * df.sparkSession.sparkContext.defaultParallelism))
 
@@ -153,7 +153,7 @@ def _with_exact_quantiles(
     while widest > MOST_BRACKETED_VALUES:
         brackets = checkpoint(_narrow(values, brackets, keys, fractions))
         widest *= 8 / _CELLS
-    groups = for_sketching(values).join(broadcast_if_small(brackets), keys).groupBy(*keys)
+    groups = values.join(broadcast_if_small(brackets), keys).groupBy(*keys)
     quantiles = (_bracketed_quantile(name, fraction) for name, fraction in fractions.items())
     return groups.agg(F.count("value").alias("n"), *others, *quantiles)
 
