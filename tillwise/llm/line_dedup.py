@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
-    covered = F.sort_array(F.collect_list(span(F.col("line"), F.col("line") + window)))
+    # As a set, a document's spans are bounded by its lines however often its row is repeated.
+    covered = F.sort_array(F.collect_set(span(F.col("line"), F.col("line") + window)))
     cuts = (
         join_back(windows, firsts, ["high", "low"])
         .where(place != F.col("first"))
