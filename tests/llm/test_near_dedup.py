@@ -135,3 +135,19 @@ def test_rows_that_tie_on_id_and_text_keep_the_same_one_in_any_order(spark):
         docs = small_table(spark, ordered, "doc_id long, text string, source string").coalesce(1)
         survivors += drop_near_duplicates(docs.selectExpr("*", "map(1, source) AS tags")).collect()
     assert len(survivors) == 2 and survivors[0] == survivors[1]
+
+
+def test_an_id_with_a_third_of_all_texts_fills_no_tile(spark, monkeypatch):
+    compare = near_dedup.similar_pairs
+
+    def in_small_tiles(shingles, sizes, *rest):
+        if len(sizes) > 10:
+            raise MemoryError(f"a tile of {len(sizes)} sets")
+        return compare(shingles, sizes, *rest)
+
+    monkeypatch.setattr(near_dedup, "similar_pairs", in_small_tiles)
+    rows = [(0 if n < 300 else n, prose(n, 80)) for n in range(800)]
+    rows += [(1_000 + n, prose(n, 80) + " postscript") for n in range(100)]
+    expected = [(doc_id, doc_id if doc_id < 1_000 else 0) for doc_id, _ in rows]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(tuples(groups, "doc_id", "component_id"), expected)

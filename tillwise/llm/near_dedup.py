@@ -34,9 +34,11 @@ from tillwise.sources.scratch import store, working_tables
 TILE_SHINGLES = 500_000
 _SET_OVERHEAD = 1_000
 
-_PATHS = "doc_id long, n_shingles long, nodes array<long>"
+# Texts that share an id descend the trees as separate members, so that no id is a hot key.
+_MEMBER = ["doc_id", "variant"]
+_PATHS = "doc_id long, variant int, n_shingles long, nodes array<long>"
 _SKETCHES = f"{_PATHS}, high long, low long"
-_SETS = "doc_id long, shingles array<long>"
+_SETS = "doc_id long, variant int, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     depth = similarity.levels * similarity.passes
     forest = PathForest(similarity.threshold, similarity.recall, depth)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
     with working_tables(docs.sparkSession, "near-dedup") as keep:
         sketches = keep(map_slices(texts, partial(_sketch, similarity, forest), _SKETCHES))
         originals, copies = _collapse_copies(sketches, keep)
@@ -105,9 +107,10 @@ def _collapse_copies(
     """The paths of the first document with each set, and links to it from the others."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "nodes"))
-    originals = keep(linkable.groupBy("high", "low").agg(F.min("doc_id").alias("root"), *alike))
+    first = F.min("doc_id").alias("root"), F.min_by("variant", "doc_id").alias("variant")
+    originals = keep(linkable.groupBy("high", "low").agg(*first, *alike))
     copies = linkable.join(originals, ["high", "low"]).where("doc_id != root")
-    paths = originals.selectExpr("root AS doc_id", "n_shingles", "nodes")
+    paths = originals.selectExpr("root AS doc_id", "variant", "n_shingles", "nodes")
     return paths, keep(copies.select("doc_id", "root"))
 
 
@@ -121,7 +124,7 @@ def _join(
     """Links that connect all similar documents, given the nodes that each has reached so far."""
     # A member's label names its component, which at first is the document alone.
     members = keep(_members(paths, having=F.count("*") > 1)).withColumn("label", F.col("doc_id"))
-    needed = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    needed = texts.join(members.select(_MEMBER).distinct(), _MEMBER, "left_semi").distinct()
     sets = keep(map_slices(needed, partial(_whole_sets, similarity), _SETS))
     links = small_table(texts.sparkSession, [], LINKS)
     for passes_left in reversed(range(similarity.passes)):
@@ -133,9 +136,9 @@ def _join(
         if not waiting.count():
             break
         links = connected_components(links, keep)
-        reached = waiting.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        reached = waiting.groupBy(_MEMBER).agg(F.collect_set("node").alias("nodes"))
         deeper = map_slices(
-            reached.join(sets, "doc_id"), partial(_branch, similarity, forest), _PATHS, "shingles"
+            reached.join(sets, _MEMBER), partial(_branch, similarity, forest), _PATHS, "shingles"
         )
         labelled = deeper.join(links, "doc_id", "left").withColumn("label", F.nvl("root", "doc_id"))
         members = _members(keep(labelled.drop("root")), having=F.min("label") < F.max("label"))
@@ -150,14 +153,14 @@ def _members(paths: DataFrame, having: Column) -> DataFrame:
 
 
 def _pivots(members: DataFrame) -> DataFrame:
-    """Each node's largest component ``main``, its first member ``pivot``, and the rest's size."""
+    """Each node's largest component ``main``, its first member's hash, and the rest's size."""
     parts = members.groupBy("node", "label").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("first")
+        F.count("*").alias("size"), F.min(F.struct(_MEMBER)).alias("first")
     )
     rank = F.struct(-F.col("size"), "first")
     return parts.groupBy("node").agg(
         F.min_by("label", rank).alias("main"),
-        F.min_by("first", rank).alias("pivot"),
+        F.xxhash64(F.min_by("first", rank)).alias("pivot"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
     )
 
@@ -169,9 +172,9 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     pooled and a set travels once per pool. Probes and members are cut into blocks, and each pair of
     blocks is one tile.
     """
-    pool = ["pivot", "crowded"]
-    probe = F.expr("IF(crowded, doc_id = pivot, label != main)")
-    pooled = members.groupBy(*pool, "doc_id").agg(
+    pool, member = ["pivot", "crowded"], F.xxhash64(F.struct(_MEMBER))
+    probe = F.when(F.col("crowded"), member == F.col("pivot")).otherwise(F.expr("label != main"))
+    pooled = members.groupBy(*pool, *_MEMBER).agg(
         F.max(probe).alias("probe"), (F.max("n_shingles") + _SET_OVERHEAD).alias("weight")
     )
     blocks = pooled.groupBy(*pool).agg(
@@ -179,7 +182,7 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
-    row, column = F.pmod(F.xxhash64("doc_id"), rows), F.pmod(F.xxhash64("doc_id"), columns)
+    row, column = F.pmod(member, rows), F.pmod(member, columns)
     in_column = F.sequence(column, rows * columns - 1, columns)
     in_row = F.sequence(row * columns, (row + 1) * columns - 1)
     tiles = F.when(F.col("probe"), F.array_union(in_column, in_row)).otherwise(in_column)
@@ -187,7 +190,7 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     roles = tiled.select(
         *pool,
         "tile",
-        "doc_id",
+        *_MEMBER,
         (F.col("probe") & (F.expr("tile div columns") == row)).alias("left"),
         (F.col("tile") % columns == column).alias("right"),
     )
@@ -198,7 +201,7 @@ def _compare(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         ids = tile["doc_id"].to_numpy()
         return stars(ids[left], ids[right])
 
-    return roles.join(sets, "doc_id").groupBy(*pool, "tile").applyInArrow(link, LINKS)
+    return roles.join(sets, _MEMBER).groupBy(*pool, "tile").applyInArrow(link, LINKS)
 
 
 def _sketch(similarity: Similarity, forest: PathForest, rows: pa.RecordBatch) -> list:
@@ -211,18 +214,18 @@ def _sketch(similarity: Similarity, forest: PathForest, rows: pa.RecordBatch) ->
     starts = offsets_of(sizes)[filled]
     high[filled] = np.add.reduceat(shingles, starts).view(np.int64)
     low[filled] = np.add.reduceat(mix(shingles), starts).view(np.int64)
-    return [rows["doc_id"], sizes, list_column(counts, nodes.view(np.int64)), high, low]
+    return [*map(rows.column, _MEMBER), sizes, list_column(counts, nodes.view(np.int64)), high, low]
 
 
 def _branch(similarity: Similarity, forest: PathForest, rows: pa.RecordBatch) -> list:
     shingles, sizes = _unpack(rows["shingles"])
     nodes, counts = forest.descend(shingles, sizes, *_unpack(rows["nodes"]), similarity.levels)
-    return [rows["doc_id"], sizes, list_column(counts, nodes.view(np.int64))]
+    return [*map(rows.column, _MEMBER), sizes, list_column(counts, nodes.view(np.int64))]
 
 
 def _whole_sets(similarity: Similarity, rows: pa.RecordBatch) -> list:
     shingles, sizes = _shingle_sets(similarity, rows["text"])
-    return [rows["doc_id"], list_column(sizes, shingles.view(np.int64))]
+    return [*map(rows.column, _MEMBER), list_column(sizes, shingles.view(np.int64))]
 
 
 def _shingle_sets(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
