@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.samples import HEADER, ORDERS, order_file, order_lines, sheets, uploads
-from tests.support import NAN, assert_same_rows, settings, table, tuples
+from tests.support import NAN, assert_same_rows, executed_plans, settings, table, tuples
 from tillwise.functions import csv_text
 from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.parsing import MISSING_TOKENS
@@ -368,3 +368,14 @@ def test_an_unusable_export_gives_way_to_the_fallback(spark, tmp_path, content,
     assert loaded.lines.where("revenue > 0").count() == rows
     assert loaded.source == ("fallback" if reason else "file")
     assert reason in loaded.reason if reason else loaded.reason is None
+
+
+def test_headers_are_looked_up_without_sorting_the_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b" \t\r\n" * 20 + b'"x\n\ny",z\r1,2\n' + b"3,4\n" * 50)
+    (tmp_path / "b.csv").write_bytes(b"z\n5")
+    (tmp_path / "c.csv").write_bytes(b"\r\n")
+    with read_in_blocks(spark, 41):
+        headers = csv_records.read_records(spark, str(tmp_path)).headers
+    with executed_plans(spark) as plans:
+        assert sorted(tuples(headers, "text")) == [('"x\n\ny",z',), ("z",)]
+    assert "BroadcastHashJoin LeftSemi" in plans[0] and "SortMergeJoin" not in plans[0]

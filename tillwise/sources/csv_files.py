@@ -176,9 +176,8 @@ def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fi
         if "FAILED_READ_FILE" not in str(error):
             raise
         raise MalformedCsvError(f"a file in {path} cannot be read") from error
-    firsts = records.rows.groupBy("file").agg(F.min(F.struct("place", "text")).alias("first"))
-    header = csv_text.fields(F.col("first.text")).alias("header")
-    headers = checkpoint(firsts.select("file", F.col("first.place").alias("start"), header))
+    header = csv_text.fields("text").alias("header")
+    headers = checkpoint(records.headers.select("file", F.col("place").alias("start"), header))
     named = headers.select("file", F.posexplode("header").alias("position", "name"))
     uses = named.groupBy("name").agg(F.min(F.struct("file", "position")), F.count_distinct("file"))
     files_with = {name: n for name, _, n in sorted(uses.collect(), key=lambda use: use[1])}

@@ -20,9 +20,13 @@ _BLOCK = ["file", SLICE]
 
 
 class Records(NamedTuple):
-    """Records as ``file``, rising ``place`` and ``text``; and any file that ends inside quotes."""
+    """Records as ``file``, rising ``place`` and ``text``; and any file that ends inside quotes.
+
+    ``headers`` has each file's first record once more.
+    """
 
     rows: DataFrame
+    headers: DataFrame
     cut_off_file: str | None
 
 
@@ -37,31 +41,47 @@ def read_records(spark: SparkSession, path: str) -> Records:
         text.alias("text"),
         from_outside.alias("opens"),
         from_inside.alias("stays_open"),
+        (F.ltrim(text, F.lit(" \t\r")) != "").alias("filled"),
     )
     lines, cut_off_file = store(scanned, "csv-lines"), None
-    if not lines.where("opens").isEmpty():
-        lines = _numbered_per_file(lines)
-        spans = checkpoint(_quoted_spans(lines))
+    blocks = checkpoint(_blocks(lines))
+    if not blocks.where("opens").isEmpty():
+        spans = checkpoint(_quoted_spans(lines, blocks))
         cut_off_file = spans.where("last IS NULL").agg(F.min("file")).first()[0]
-        lines = _with_spans_joined(lines, spans.where("last IS NOT NULL"))
+        lines = _with_spans_joined(lines, _members(spans.where("last IS NOT NULL"), blocks))
+    return Records(_records(lines), _first_records(lines, blocks), cut_off_file)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's number in its file and its range of lines, which count without gaps."""
+    ranges = lines.groupBy(*_BLOCK).agg(
+        F.min("line").alias("lowest"),
+        F.max("line").alias("highest"),
+        F.min(F.when(F.col("filled"), F.col("line"))).alias("first_filled"),
+        F.bool_or("opens").alias("opens"),
+    )
+    return ranges.withColumn("block", F.row_number().over(_across_blocks()))
+
+
+def _records(lines: DataFrame) -> DataFrame:
     # A carriage return outside quotes ends a record too.
     split = csv_text.records(F.concat(F.lit("\n"), "text"))
     records = F.when(F.contains("text", F.lit("\r")), split).otherwise(F.array("text"))
     rows = lines.select(*_BLOCK, "line", F.posexplode(records).alias("index", "text"))
     filled = rows.where(F.ltrim("text", F.lit(" \t")) != "")
-    place = F.struct(SLICE, "line", "index").alias("place")
-    return Records(filled.select("file", place, "text"), cut_off_file)
+    return filled.select("file", F.struct(SLICE, "line", "index").alias("place"), "text")
 
 
-def _numbered_per_file(lines: DataFrame) -> DataFrame:
-    """Make ``line``, which counts without gaps within a block, do so within the file."""
-    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("line").alias("last"))
-    shift = F.sum("size").over(_across_blocks()) - F.col("last")
-    shifts = broadcast_if_small(checkpoint(blocks.select(*_BLOCK, shift.alias("shift"))))
-    return lines.join(shifts, _BLOCK).withColumn("line", F.col("line") + F.col("shift"))
+def _first_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Looked up by line, since Spark would sort all records to take a minimum that holds text."""
+    filled = blocks.where("first_filled IS NOT NULL")
+    wanted = filled.groupBy("file").agg(F.min_by("first_filled", SLICE).alias("line"))
+    records = _records(lines.join(broadcast_if_small(wanted.select("line")), "line", "left_semi"))
+    firsts = records.groupBy("file").agg(F.min(F.struct("place", "text")).alias("first"))
+    return firsts.select("file", "first.*")
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
+def _quoted_spans(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each record that has several; no last if it never ends."""
     effects = lines.where("opens OR NOT stays_open").selectExpr(
         *_BLOCK,
@@ -71,19 +91,20 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
     )
     within_block = Window.partitionBy(*_BLOCK).orderBy("line")
     so_far = _composed(effects, within_block)
-    blocks = so_far.groupBy(*_BLOCK).agg(
+    totals = so_far.groupBy(*_BLOCK).agg(
         *(F.max_by(name, "line").alias(name) for name in ("forces", "flips"))
     )
     entered_inside = F.lag(F.coalesce("forces", "flips"), 1, False).over(_across_blocks())
-    entries = _composed(blocks, _across_blocks()).select(*_BLOCK, entered_inside.alias("entry"))
+    entries = _composed(totals, _across_blocks()).select(*_BLOCK, entered_inside.alias("entry"))
     changes = (
-        so_far.join(entries, _BLOCK)
+        so_far.join(entries.join(blocks.select(*_BLOCK, "block"), _BLOCK), _BLOCK)
         .withColumn("inside", F.expr("coalesce(forces, entry != flips)"))
         .withColumn("was_inside", F.coalesce(F.lag("inside").over(within_block), "entry"))
         .where("inside != was_inside")
     )
-    paired = with_running_totals(checkpoint(changes), "line", ["line"], ["file"])
-    return paired.where("inside").selectExpr("file", "line AS first", "next_line AS last")
+    paired = with_running_totals(checkpoint(changes), "line", ["line", "block"], ["file"])
+    ends = "line AS first", "block AS first_block", "next_line AS last", "next_block AS last_block"
+    return paired.where("inside").selectExpr("file", *ends)
 
 
 def _composed(effects: DataFrame, order: WindowSpec) -> DataFrame:
@@ -94,16 +115,24 @@ def _composed(effects: DataFrame, order: WindowSpec) -> DataFrame:
     return effects.withColumn("flips", odd).withColumn("forces", unflipped != F.col("flips"))
 
 
-def _with_spans_joined(lines: DataFrame, spans: DataFrame) -> DataFrame:
-    members = spans.select("file", "first", F.explode(F.sequence("first", "last")).alias("line"))
-    members, key = broadcast_if_small(members), ["file", "line"]
-    pieces = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+def _members(spans: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every ``line`` of the spans, with the ``first`` one of its span."""
+    crossed = spans.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+    bounds = "IF(block = first_block, first, lowest), IF(block = last_block, last, highest)"
+    placed = crossed.join(blocks, ["file", "block"])
+    return checkpoint(placed.selectExpr("first", f"explode(sequence({bounds})) AS line"))
+
+
+def _with_spans_joined(lines: DataFrame, members: DataFrame) -> DataFrame:
+    broken = broadcast_if_small(members.select("line"))
+    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "line", "text")))["text"]
     joined = (
-        lines.join(members, key)
+        lines.join(broken, "line", "left_semi")
+        .join(members, "line")
         .groupBy("file", F.col("first").alias("line"))
         .agg(F.min(SLICE).alias(SLICE), F.array_join(pieces, "\n").alias("text"))
     )
-    return lines.join(members, key, "left_anti").select(joined.columns).union(checkpoint(joined))
+    return lines.join(broken, "line", "left_anti").select(joined.columns).union(checkpoint(joined))
 
 
 def _across_blocks() -> WindowSpec:
