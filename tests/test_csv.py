@@ -19,7 +19,7 @@ from tests.support import NAN, assert_same_rows, executed_plans, settings, table
 from tillwise.functions import csv_text
 from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.parsing import MISSING_TOKENS
-from tillwise.jobs import order_ingest, sheet_report
+from tillwise.jobs import order_ingest, sales_dashboard, sheet_report
 from tillwise.session import small_table
 from tillwise.sources import csv_files, csv_records
 from tillwise.sources import sheets as sheet_source
@@ -379,3 +379,12 @@ def test_headers_are_looked_up_without_sorting_the_records(spark, tmp_path):
     with executed_plans(spark) as plans:
         assert sorted(tuples(headers, "text")) == [('"x\n\ny",z',), ("z",)]
     assert "BroadcastHashJoin LeftSemi" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_a_dashboard_start_parses_its_export_once(spark, tmp_path, out):
+    path = tmp_path / "orders.csv"
+    path.write_text(order_file(*ORDERS))
+    with executed_plans(spark) as plans:
+        version = sales_dashboard.run_from_path(spark, str(path), out, order_lines(spark, []))
+    assert tuples(version.read("totals")) == [(600, 8, 75)]
+    assert sum("try_cast(" in plan for plan in plans) == 1

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions import csv_text, parsing
-from tillwise.functions.columns import MissingColumnsError
+from tillwise.functions.columns import MissingColumnsError, as_column
 from tillwise.functions.money import line_revenue
 from tillwise.functions.numbers import nan_to_null
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources import files
 from tillwise.sources.csv_records import read_records
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import checkpoint, store, working_tables
 from tillwise.sources.tables import ORDER_COLUMNS
 from tillwise.sources.uploads import ACCEPTED
 
@@ -38,6 +38,7 @@ _PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "timestamp": partial(parsing.parse_timestamp, precise=True),
 }
 _ORDER_TYPES = {"order_date": "timestamp", "quantity": "integer", "unit_price": "float"}
+_EXACT_ORDER_NAMES = (*ORDER_COLUMNS, "revenue")
 
 
 class MalformedCsvError(ValueError):
@@ -70,29 +71,39 @@ class _Fields:
     def text(self, name: str) -> Column:
         return F.col(f"field_{self.names.index(name)}")
 
-    def fault(self, types: Mapping[str, str]) -> Column:
-        """What is wrong with a record; null if nothing is."""
-        unreadable = (
-            F.when(F.isnull(_PARSERS[kind](self.text(name))), self._complaint(name))
-            for name, kind in types.items()
-        )
-        return F.coalesce(F.concat(F.lit("surplus field: "), "surplus"), *unreadable)
-
     def typed(self, types: Mapping[str, str], exact: Sequence[str]) -> DataFrame:
-        """The columns by name, with ``FILE_ORDER``. A bad record fails the action that meets it.
+        """The columns by name, with ``FILE_ORDER``. A bad record fails the action that meets it."""
+        values = [
+            F.coalesce(value, _refuse(self._complaint(name))) if name in types else value
+            for name, value in zip(self.names, self._values(types))
+        ]
+        rows = self.rows.where(F.isnull(_refuse(_surplus())))
+        return self.named(rows.select(*values, FILE_ORDER), exact)
+
+    def judged(self, types: Mapping[str, str]) -> DataFrame:
+        """The parsed columns by number, with ``FILE_ORDER`` and each record's ``fault``."""
+        numbered = {name: f"value_{n}" for n, name in enumerate(self.names)}
+        parsed = self.rows.withColumns(dict(zip(numbered.values(), self._values(types))))
+        unreadable = (F.when(F.isnull(numbered[name]), self._complaint(name)) for name in types)
+        fault = F.coalesce(_surplus(), *unreadable).alias("fault")
+        return parsed.select(*numbered.values(), FILE_ORDER, fault)
+
+    def named(self, values: DataFrame, exact: Sequence[str]) -> DataFrame:
+        """Give the columns before ``FILE_ORDER`` the names of the headers.
 
         Spark ignores case in names, so any but the ``exact`` ones that would clash get a suffix.
         """
-        taken, columns = {"", FILE_ORDER, *map(str.lower, exact)}, []
+        taken, aliases = {"", FILE_ORDER, *map(str.lower, exact)}, []
         for name in self.names:
-            value, alias = self.text(name), name
-            if types.get(name) in _PARSERS:
-                value = F.coalesce(_PARSERS[types[name]](value), _refuse(self._complaint(name)))
+            alias = name
             while name not in exact and alias.lower() in taken:
                 alias += "_"
             taken.add(alias.lower())
-            columns.append(value.alias(alias))
-        return self.rows.where(F.isnull(_refuse(self.fault({})))).select(*columns, FILE_ORDER)
+            aliases.append(alias)
+        return values.toDF(*aliases, FILE_ORDER)
+
+    def _values(self, types: Mapping[str, str]) -> list[Column]:
+        return [_PARSERS.get(types.get(name), as_column)(self.text(name)) for name in self.names]
 
     def _complaint(self, name: str) -> Column:
         return F.concat(F.lit(f"unreadable {name}: "), self.text(name))
@@ -126,24 +137,31 @@ def load_orders(
     fields = _read_fields(spark, path, ORDER_COLUMNS)
     if fields is None:
         raise MissingColumnsError(ORDER_COLUMNS)
-    return _order_lines(fields, extra_types or {}).drop(FILE_ORDER)
+    typed = fields.typed({**(extra_types or {}), **_ORDER_TYPES}, _EXACT_ORDER_NAMES)
+    return typed.withColumn("revenue", line_revenue()).drop(FILE_ORDER)
 
 
 def check_orders(spark: SparkSession, path: str) -> Export:
-    """Judge every record of an order export. The lines of a valid one come with ``FILE_ORDER``."""
+    """Judge every record of an order export. The lines of a valid one come with ``FILE_ORDER``.
+
+    They are stored as they are judged, so that no later step has to parse them again.
+    """
     if not any(files.paths_matching(spark, path)):
         return Export("no_file", "the file does not exist")
-    try:
-        fields = _read_fields(spark, path, ORDER_COLUMNS)
-    except MissingColumnsError as error:
-        return Export("missing_columns", str(error))
-    except MalformedCsvError as error:
-        return Export("bad_records", str(error))
-    if fields is None:
-        return Export("empty", str(MissingColumnsError(ORDER_COLUMNS)))
-    if fault := fields.rows.agg(F.min(fields.fault(_ORDER_TYPES))).first()[0]:
+    with working_tables(spark, "csv-lines") as keep:
+        try:
+            fields = _read_fields(spark, path, ORDER_COLUMNS, keep)
+        except MissingColumnsError as error:
+            return Export("missing_columns", str(error))
+        except MalformedCsvError as error:
+            return Export("bad_records", str(error))
+        if fields is None:
+            return Export("empty", str(MissingColumnsError(ORDER_COLUMNS)))
+        judged = store(fields.judged(_ORDER_TYPES), "csv-orders")
+    if fault := judged.where("fault IS NOT NULL").agg(F.min("fault")).first()[0]:
         return Export("bad_records", fault)
-    return Export(ACCEPTED, lines=_order_lines(fields, {}))
+    lines = fields.named(judged.drop("fault"), _EXACT_ORDER_NAMES)
+    return Export(ACCEPTED, lines=lines.withColumn("revenue", line_revenue()))
 
 
 def load_or_fallback(spark: SparkSession, path: str, fallback: DataFrame) -> Loaded:
@@ -168,10 +186,15 @@ def export_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fields | None:
+def _read_fields(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> _Fields | None:
     """Bind each record to its file's header, by a join. None if no file has a header."""
     try:
-        records = read_records(spark, path)
+        records = read_records(spark, path, keep)
     except Py4JJavaError as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
@@ -195,13 +218,14 @@ def _read_fields(spark: SparkSession, path: str, required: Sequence[str]) -> _Fi
     body = records.rows.join(broadcast_if_small(layouts), "file").where("place > start")
     # Exploding keeps Spark from splitting a record once more for every filter on its fields.
     split = body.withColumn("fields", F.explode(F.array(csv_text.fields("text"))))
-    values = (csv_text.field_at("fields", F.get("at", n)) for n in range(len(names)))
-    rows = split.select(
-        *(value.alias(f"field_{n}") for n, value in enumerate(values)),
+    # One expression per field would make a method too long for the JVM to compile.
+    bound = split.select(
+        F.transform("at", lambda position: csv_text.field_at("fields", position)).alias("values"),
         F.get("fields", "width").alias("surplus"),
         F.struct("file", "place").alias(FILE_ORDER),
     )
-    return _Fields(rows, names)
+    values = (F.get("values", n).alias(f"field_{n}") for n in range(len(names)))
+    return _Fields(bound.select(*values, "surplus", FILE_ORDER), names)
 
 
 def _inferred_type(text: Column) -> Column:
@@ -211,9 +235,8 @@ def _inferred_type(text: Column) -> Column:
     return F.when((kind == "integer") & too_long, "text").otherwise(kind)
 
 
-def _order_lines(fields: _Fields, extra_types: Mapping[str, str]) -> DataFrame:
-    typed = fields.typed({**extra_types, **_ORDER_TYPES}, (*ORDER_COLUMNS, "revenue"))
-    return typed.withColumn("revenue", line_revenue())
+def _surplus() -> Column:
+    return F.concat(F.lit("surplus field: "), "surplus")
 
 
 def _refuse(complaint: Column) -> Column:

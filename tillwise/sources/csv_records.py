@@ -6,6 +6,7 @@ of four things to that state: it keeps, flips, sets or clears it. These effects
 within blocks and then across them, and only the effects and the broken lines are ever shuffled.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
@@ -30,8 +31,13 @@ class Records(NamedTuple):
     cut_off_file: str | None
 
 
-def read_records(spark: SparkSession, path: str) -> Records:
-    """The records of a file, folder or glob pattern, headers included, as ``csv_text`` has them."""
+def read_records(
+    spark: SparkSession, path: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> Records:
+    """The records of a file, folder or glob pattern, headers included, as ``csv_text`` has them.
+
+    They are read from a table of lines, which ``keep`` stores if it is given.
+    """
     text = F.col("value")
     from_outside, from_inside = (csv_text.ends_in_quotes(text, inside) for inside in (False, True))
     scanned = spark.read.text(path, lineSep="\n").select(
@@ -43,7 +49,7 @@ def read_records(spark: SparkSession, path: str) -> Records:
         from_inside.alias("stays_open"),
         (F.ltrim(text, F.lit(" \t\r")) != "").alias("filled"),
     )
-    lines, cut_off_file = store(scanned, "csv-lines"), None
+    lines, cut_off_file = (keep(scanned) if keep else store(scanned, "csv-lines")), None
     blocks = checkpoint(_blocks(lines))
     if not blocks.where("opens").isEmpty():
         spans = checkpoint(_quoted_spans(lines, blocks))
