@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from calendar import monthrange
 from datetime import datetime
 from itertools import product
@@ -19,7 +20,7 @@ from tests.support import NAN, assert_same_rows, executed_plans, settings, table
 from tillwise.functions import csv_text
 from tillwise.functions.columns import MissingColumnsError
 from tillwise.functions.parsing import MISSING_TOKENS
-from tillwise.jobs import order_ingest, sales_dashboard, sheet_report
+from tillwise.jobs import order_dataset, order_ingest, sales_dashboard, sheet_report
 from tillwise.session import small_table
 from tillwise.sources import csv_files, csv_records
 from tillwise.sources import sheets as sheet_source
@@ -388,3 +389,17 @@ def test_a_dashboard_start_parses_its_export_once(spark, tmp_path, out):
         version = sales_dashboard.run_from_path(spark, str(path), out, order_lines(spark, []))
     assert tuples(version.read("totals")) == [(600, 8, 75)]
     assert sum("try_cast(" in plan for plan in plans) == 1
+
+
+def test_a_replacement_keeps_the_order_of_files_without_sorting_by_name(spark, tmp_path, out):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    for name, size in [("b", 30), ("a", 2), ("c", 5)]:
+        records = named(*(f"{name}{n:02}" for n in range(size)))
+        (folder / f"{name}.csv").write_text("\n".join([HEADER, *records]))
+    with executed_plans(spark) as plans:
+        version = order_dataset.replace_from_path(spark, str(folder), out)
+    names = tuples(version.read("orders"), "product_name")
+    assert names == sorted(names) and len(names) == 37
+    sort_keys = re.findall(rf"{csv_files.FILE_ORDER}:struct<([^>]*)>", "".join(plans))
+    assert sort_keys and not any("string" in key for key in sort_keys)

@@ -18,7 +18,7 @@ from tillwise.operators.ordering import SLICE, number_rows, range_slices, with_r
 from tillwise.session import each_concurrently, small_table
 from tillwise.sources.csv_files import FILE_ORDER, check_orders
 from tillwise.sources.outputs import OutputFolder, Version
-from tillwise.sources.scratch import checkpoint, working_tables
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.tables import ORDER_COLUMNS
 from tillwise.sources.uploads import ACCEPTED, ARRIVAL, order_records, statuses
 
@@ -71,8 +71,7 @@ def replace_from_path(spark: SparkSession, path: str, output_dir: str) -> Versio
     export, row_count = check_orders(spark, path), None
     with OutputFolder(spark, output_dir).new_version() as version:
         if export.status == ACCEPTED:
-            with working_tables(spark, "export") as keep:
-                _write_dataset(version, keep(export.lines), FILE_ORDER)
+            _write_dataset(version, export.lines, FILE_ORDER)
             version.write_note("origin", {"source": "file", "path": path})
             row_count = version.read("orders").count()
         status = [(path, export.status, row_count, export.reason)]

@@ -20,6 +20,7 @@ from tillwise.functions.columns import MissingColumnsError, as_column
 from tillwise.functions.money import line_revenue
 from tillwise.functions.numbers import nan_to_null
 from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.ordering import number_rows
 from tillwise.sources import files
 from tillwise.sources.csv_records import read_records
 from tillwise.sources.scratch import checkpoint, store, working_tables
@@ -215,6 +216,8 @@ def _read_fields(
     names = list(files_with)
     positions = csv_text.positions("header", F.lit(names)).alias("at")
     layouts = headers.select("file", "start", F.size("header").alias("width"), positions)
+    # A number stands in for the file's name, which is long to store, shuffle and compare.
+    layouts = number_rows(layouts, ["file"], "file_no")
     body = records.rows.join(broadcast_if_small(layouts), "file").where("place > start")
     # Exploding keeps Spark from splitting a record once more for every filter on its fields.
     split = body.withColumn("fields", F.explode(F.array(csv_text.fields("text"))))
@@ -222,7 +225,7 @@ def _read_fields(
     bound = split.select(
         F.transform("at", lambda position: csv_text.field_at("fields", position)).alias("values"),
         F.get("fields", "width").alias("surplus"),
-        F.struct("file", "place").alias(FILE_ORDER),
+        F.struct("file_no", "place.*").alias(FILE_ORDER),
     )
     values = (F.get("values", n).alias(f"field_{n}") for n in range(len(names)))
     return _Fields(bound.select(*values, "surplus", FILE_ORDER), names)
